@@ -67,7 +67,7 @@ def profile(df: DataFrame) -> DataFrame:
         *(f"coalesce({count}, 0) AS {count}" for count in ("n", "missing", "n_distinct")),
         "IF(is_numeric, coalesce(zeros, 0), NULL) AS zeros",
         "mean",
-        f"CASE WHEN {varies} THEN sqrt(m2 * n / (n - 1)) WHEN n > 1 THEN 0 END AS sd",
+        f"CASE WHEN {varies} THEN sqrt(m2 * n / (n - 1)) WHEN is_numeric AND n > 1 THEN 0 END AS sd",
         f"IF(n > 2 AND {varies}, {skewness}, NULL) AS skewness",
         f"IF(n > 3 AND {varies}, {kurtosis}, NULL) AS kurtosis",
         "min_value",
