@@ -52,7 +52,7 @@ def test_cleaning_merges_spellings_and_keeps_unusable_results(table):
 
 @pytest.mark.usefixtures("any_size")
 def test_baseline_is_the_admission_day_or_one_nearest_result(admissions, results):
-    baseline = labs.baseline_results(admissions, results)
+    baseline = labs.baseline_results(admissions, results, ["crp", "iron", "urea"])
     assert rows_of(baseline, "id", "gap_days", "lab", "lab_value") == [
         ("hot", 0, "crp", 1.0),
         ("junk first", 1, "crp", None),

@@ -51,10 +51,13 @@ def decimal_number(text: str) -> Column:
     Stricter than a cast, which also takes ``1d``, ``NaN`` and hexadecimal notation. An exponent
     beyond the range of a double gives an infinity.
     """
-    bare = _trim(text)
-    return F.expr(
-        f"IF({bare} RLIKE {literal(_NUMBER)}, try_cast(replace({bare}, ',', '.') AS DOUBLE), NULL)"
-    )
+    # Nearly all values start and end in a digit. Hexadecimal aside, the cast is exact for those.
+    last_byte = f"substring(binary({text}), -1)"
+    starts_well = f"({text} >= '0' AND {text} < '0X' OR {text} >= '1' AND {text} < ':')"
+    plain = f"{starts_well} AND {last_byte} BETWEEN binary('0') AND binary('9')"
+    bare = f"btrim({text}, {literal(WHITE_SPACE)})"
+    digits = f"CASE WHEN {plain} THEN {text} WHEN {bare} RLIKE {literal(_NUMBER)} THEN {bare} END"
+    return F.expr(f"try_cast(replace({digits}, ',', '.') AS DOUBLE)")
 
 
 def usable_measurement(number: str) -> Column:

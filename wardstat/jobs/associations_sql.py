@@ -1,7 +1,7 @@
 """The results of the ``associations`` jobs, stated in DuckDB's SQL."""
 
 from wardstat.jobs.cohort_sql import ANALYSIS_TABLE, COHORT, STUDY_COHORT, STUDY_COHORT_WITH_LABS
-from wardstat.jobs.common_sql import chi_squared_p, long_form, upper_gamma
+from wardstat.jobs.common_sql import chi_squared_p, long_form, upper_gamma, with_blank_row
 from wardstat.plans.protocol import CATEGORICAL, NUMERIC
 
 
@@ -52,7 +52,7 @@ def fisher_p(cell: str, row: str, column: str, total: str) -> str:
 _CATEGORIES = long_form("patients", ("hospital_outcome", *CATEGORICAL), "VARCHAR")
 
 CHI_SQUARED_TESTS = f"""
-    WITH patients AS MATERIALIZED ({ANALYSIS_TABLE}),
+    WITH patients AS MATERIALIZED ({with_blank_row(ANALYSIS_TABLE)}),
     levels AS ({_CATEGORIES}),
     pairs AS (
         SELECT l.variable AS a, r.variable AS b, l.value AS x, r.value AS y
@@ -64,7 +64,7 @@ CHI_SQUARED_TESTS = f"""
     FROM ({contingency_tables("pairs")})"""
 
 CRAMERS_V_MATRIX = f"""
-    WITH patients AS MATERIALIZED ({STUDY_COHORT}),
+    WITH patients AS MATERIALIZED ({with_blank_row(STUDY_COHORT)}),
     levels AS ({_CATEGORIES}),
     pairs AS (
         SELECT l.variable AS a, r.variable AS b, l.value AS x, r.value AS y
@@ -89,7 +89,7 @@ FISHER_EXACT_BY_CENTER = f"""
     FROM counts"""
 
 SPEARMAN_MATRIX = f"""
-    WITH patients AS MATERIALIZED ({STUDY_COHORT_WITH_LABS}),
+    WITH patients AS MATERIALIZED ({with_blank_row(STUDY_COHORT_WITH_LABS)}),
     cells AS ({long_form("patients", NUMERIC, "DOUBLE")}),
     pairs AS (
         SELECT l.variable AS a, r.variable AS b, l.value AS x, r.value AS y, x + y IS NOT NULL AS known
@@ -108,7 +108,7 @@ SPEARMAN_MATRIX = f"""
     FROM ranked GROUP BY a, b"""
 
 NORMALITY_SCREEN = f"""
-    WITH patients AS MATERIALIZED ({STUDY_COHORT_WITH_LABS}),
+    WITH patients AS MATERIALIZED ({with_blank_row(STUDY_COHORT_WITH_LABS)}),
     cells AS ({long_form("patients", NUMERIC, "DOUBLE")}),
     scores AS (
         SELECT variable, FALSE AS standardised, value, value AS z FROM cells

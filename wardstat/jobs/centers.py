@@ -16,7 +16,7 @@ from wardstat.operators.keys import with_presence
 from wardstat.operators.stays import link_persons, tidy_stays
 from wardstat.plans.cohort import Cohort, eligibility_rules, last_stays
 from wardstat.plans.protocol import DEFAULT_PROTOCOL, Protocol
-from wardstat.session import materialise
+from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
 from wardstat.sources.store import Store
 
@@ -37,7 +37,7 @@ def center_coverage_gate(
 ) -> DataFrame:
     """Per hospital, the patients without diagnosis records; stores the patients that pass."""
     registry = Registry(spark, data_dir)
-    patients = materialise(
+    patients = scratch_table(
         link_persons(last_stays(registry, protocol), registry["persons"])
         .transform(with_presence, registry["conditions"], "has_conditions")
         .transform(with_province, registry["center_provinces"])

@@ -35,6 +35,12 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(name) for name in names)
 
 
+def with_blank_row(query: str) -> str:
+    """A query's rows and one of nulls, numbered by ``id``, so no variable vanishes with the rows."""
+    rows = f"FROM ({query}) UNION ALL BY NAME SELECT NULL AS id"
+    return f"SELECT * REPLACE (row_number() OVER () AS id) FROM ({rows})"
+
+
 def long_form(table: str, columns: Iterable[str], data_type: str, keep: str = "id") -> str:
     """One row per row and column of a table, as ``variable`` and ``value``."""
     select = f"SELECT {keep}, '{{0}}' AS variable, {{0}}::{data_type} AS value FROM {table}"

@@ -10,7 +10,7 @@ from wardstat.jobs.cohort_sql import (
     STUDY_COHORT,
     UNTRIMMED,
 )
-from wardstat.jobs.common_sql import chi_squared_p, each, long_form
+from wardstat.jobs.common_sql import chi_squared_p, each, long_form, with_blank_row
 from wardstat.jobs.labs_sql import kruskal_wallis
 from wardstat.plans.protocol import CATEGORICAL, COHORT_COLUMNS, LABS, STUDY_COLUMNS, STUDY_LABS
 
@@ -117,6 +117,7 @@ COHORT_TOP_VALUES = f"""
 
 _NOT_NUMBERS = ("center", "province", "type_center", "admission_date", "discharge_date", "death_date")
 _PROFILED = [name for name in COHORT_COLUMNS if name not in ("id", "wave_1", "wave_2")]
+_PROFILED_NUMBERS = [name for name in _PROFILED if name not in _NOT_NUMBERS]
 _COLUMN_COUNTS = """
     SELECT '{0}' AS variable,
         CASE typeof(min({0})) WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
@@ -126,6 +127,7 @@ _COLUMN_COUNTS = """
 
 COHORT_PROFILE = f"""
     WITH patients AS MATERIALIZED (SELECT * FROM ({COHORT_WITH_LABS}) WHERE wave_1 = 0 AND wave_2 = 0),
+    padded AS MATERIALIZED ({with_blank_row("FROM patients")}),
     numbers AS (
         SELECT variable, count(*) FILTER (value = 0) AS zeros, avg(value) AS mean,
             stddev_samp(value) AS sd,
@@ -136,7 +138,7 @@ COHORT_PROFILE = f"""
             quantile_cont(value, 0.75) AS q3, quantile_cont(value, 0.95) AS p95, max(value) AS max_value
         FROM (
             SELECT *, value - avg(value) OVER (PARTITION BY variable) AS centred
-            FROM ({long_form("patients", [c for c in _PROFILED if c not in _NOT_NUMBERS], "DOUBLE")})
+            FROM ({long_form("padded", _PROFILED_NUMBERS, "DOUBLE")})
         )
         GROUP BY variable
     )

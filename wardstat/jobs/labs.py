@@ -17,10 +17,11 @@ from wardstat.operators.outliers import clipped, winsor_effect, winsor_limits
 from wardstat.operators.periods import with_period
 from wardstat.operators.rank_tests import kruskal_wallis
 from wardstat.operators.ranks import Tally
+from wardstat.operators.shaping import drop_unknown
 from wardstat.operators.stays import admission_days
 from wardstat.plans.cohort import lab_results, last_stays
 from wardstat.plans.protocol import DEFAULT_PROTOCOL, LABS, Protocol
-from wardstat.session import materialise
+from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
 from wardstat.sources.store import Store
 
@@ -33,6 +34,10 @@ def _last_admissions(registry: Registry) -> DataFrame:
     return restrict_to(last_stays(registry).select("id", "admission_date"), registry["persons"])
 
 
+def _all_labs(registry: Registry) -> list[str]:
+    return sorted({*LABS, *listed_labs(registry["analyte_names"])})
+
+
 def lab_results_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated results of listed tests, each once, with standard names and numeric values."""
     return distinct_results(lab_results(Registry(spark, data_dir)))
@@ -44,7 +49,10 @@ def admission_labs_nearest(
     """Each patient's baseline results: all of the admission day, else the one nearest in time."""
     registry = Registry(spark, data_dir)
     return baseline_results(
-        _last_admissions(registry), lab_results(registry), days_after=protocol.lab_days_after
+        _last_admissions(registry),
+        lab_results(registry),
+        _all_labs(registry),
+        days_after=protocol.lab_days_after,
     )
 
 
@@ -67,7 +75,7 @@ def admission_labs_per_analyte(
     return nearest_per_lab(
         admission_days(registry["admissions"]),
         lab_results(registry),
-        listed_labs(registry["analyte_names"]) or LABS,
+        _all_labs(registry),
         days_before=protocol.lab_days_before,
         days_after=protocol.lab_days_after,
     )
@@ -80,7 +88,7 @@ def lab_history_winsorised(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Store the whole lab history winsorised at exact percentiles; gives the limits and effect."""
-    history = materialise(lab_results_clean(spark, data_dir))
+    history = scratch_table(lab_results_clean(spark, data_dir))
     tally = Tally.of(history, ["lab"], "lab_value")
     limits = broadcast_if_small(winsor_limits(tally, ["lab"], protocol.lab_central_share))
     winsorised = history.join(limits, "lab", "left").withColumn("lab_value", clipped("lab_value"))
@@ -91,7 +99,7 @@ def lab_history_winsorised(
 def kruskal_wallis_labs_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lab, whether its distribution shifts between the waves, over the whole history."""
     registry = Registry(spark, data_dir)
-    usable = distinct_results(lab_results(registry).where("lab_value IS NOT NULL"))
+    usable = distinct_results(lab_results(registry), usable_only=True)
     dated = with_period(usable, registry["periods"], "sample_date").where("period_name IS NOT NULL")
     return kruskal_wallis(Tally.of(dated, ["lab", "period_name"], "lab_value"), "lab", "period_name")
 
@@ -101,7 +109,7 @@ def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Mergeable sketches over the raw rows need no deduplication and shuffle almost nothing.
     """
-    usable = lab_results(Registry(spark, data_dir)).where("lab_value IS NOT NULL")
+    usable = drop_unknown(lab_results(Registry(spark, data_dir)), ["lab_value"])
     probabilities = literal([permille / 1000 for permille in _PERMILLES])
     estimates = f"percentile_approx(lab_value, {probabilities}, {_SKETCH_ACCURACY})"
     return (

@@ -10,12 +10,12 @@ from wardstat.operators.comorbidities import flags_as_of, spread_history, with_h
 from wardstat.operators.doses import with_doses
 from wardstat.operators.outcomes import faulty_death, with_followup, with_outcome
 from wardstat.operators.periods import UNKNOWN_WAVE, with_wave
-from wardstat.operators.shaping import preview
+from wardstat.operators.shaping import drop_unknown, preview
 from wardstat.operators.stays import admission_days, link_persons, repeated_stays, tidy_stays
 from wardstat.operators.transfers import resolve_transfers
 from wardstat.plans.cohort import last_stays
 from wardstat.plans.protocol import CONDITION_FLAGS, DEFAULT_PROTOCOL, WAVES, Protocol
-from wardstat.session import materialise
+from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
 from wardstat.sources.store import Store
 
@@ -41,7 +41,7 @@ def latest_stay_per_patient(
     registry = Registry(spark, data_dir)
     linked = link_persons(last_stays(registry, protocol), registry["persons"])
     located = with_province(linked, registry["center_provinces"])
-    patients = materialise(located.selectExpr(*_LINKED_COLUMNS, "reinfected"))
+    patients = scratch_table(located.selectExpr(*_LINKED_COLUMNS, "reinfected"))
     total, reinfected = patients.selectExpr("count(*)", "count_if(reinfected = 1)").collect()[0]
     share = 100 * reinfected / max(total, 1)
     log.info("%d of %d patients were reinfected (%.3f%%)", reinfected, total, share)
@@ -54,7 +54,8 @@ def stay_outcomes(
     """The outcome, length and censored follow-up of every fully dated stay, not only the last."""
     registry = Registry(spark, data_dir)
     key = ("id", "admission_date", "discharge_date")
-    stays = link_persons(registry["admissions"].select(*key).dropna().distinct(), registry["persons"])
+    dated = drop_unknown(registry["admissions"].select(*key), key[1:]).distinct()
+    stays = link_persons(dated, registry["persons"])
     outcomes = with_outcome(
         stays, outcome_days=protocol.outcome_days, tolerated_days=protocol.tolerated_days
     )

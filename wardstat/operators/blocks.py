@@ -100,5 +100,5 @@ class RowBlocks:
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             summaries = summaries.repartition(count).mapInArrow(merge_task, _PAYLOAD)
-        merged = _fold((pickle.loads(row.payload) for row in summaries.collect()), merge)
+        merged = _fold(_unwrap(summaries.toArrow().to_batches()), merge)
         return merged[0] if merged else None

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardstat.functions.sql import literal, quoted
-from wardstat.session import materialise
+from wardstat.session import scratch_table
 
 BROADCAST_ROWS_SETTING = "spark.wardstat.broadcastRows"
 TASK_ROWS_SETTING = "spark.wardstat.taskRows"
@@ -75,7 +75,7 @@ def salted_join(
     """
     keys = list(keys)
     shares = F.expr(f"int(ceil({quoted(size)} / {task_rows(rows.sparkSession)}))")
-    summary = materialise(summary)
+    summary = scratch_table(summary)
     hot = summary.select(*keys, shares.alias("_shares")).where("_shares > 1")
     if hot.count() == 0:
         return rows.join(summary, keys, how)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardstat.functions.sql import literal, quoted
 from wardstat.functions.text import decimal_number, trimmed, usable_measurement
 from wardstat.operators.joins import salted_join
+from wardstat.operators.shaping import drop_unknown
 
 _MAX_LABS = 1000
 
@@ -34,40 +35,49 @@ def parse_results(labs: DataFrame, analyte_names: DataFrame) -> DataFrame:
 
     Junk and negative values become null. Repeats and unknown dates stay.
     """
-    listed = labs.withColumn("analyte", trimmed("analyte")).join(analyte_names, "analyte")
-    # The generator keeps later filters from being rewritten into a second parse of the same text.
-    parsed = F.stack(F.lit(1), F.col("sample_date"), decimal_number("value_text"))
-    return listed.select("id", "lab", parsed.alias("sample_date", "number")).select(
-        "id", "sample_date", "lab", usable_measurement("number").alias("lab_value")
+    # A key that cannot be null spares the join a null filter, which would trim every name twice.
+    named = labs.where("analyte IS NOT NULL").withColumn(
+        "analyte", F.coalesce(trimmed("analyte"), F.lit(""))
     )
+    return (
+        named.join(analyte_names, "analyte")
+        .withColumn("number", decimal_number("value_text"))
+        .select("id", "sample_date", "lab", usable_measurement("number").alias("lab_value"))
+    )
+
 
+def distinct_results(results: DataFrame, *, usable_only: bool = False) -> DataFrame:
+    """The parsed results that have a date, and a value if asked, each once. Works on streams too."""
+    needed = ["sample_date", "lab_value"] if usable_only else ["sample_date"]
+    return drop_unknown(results, needed).dropDuplicates()
 
-def distinct_results(results: DataFrame) -> DataFrame:
-    """The parsed results that have a date, each once. Works on streams too."""
-    return results.where("sample_date IS NOT NULL").dropDuplicates()
+
+def _ranked(results: DataFrame, labs: Sequence[str]) -> DataFrame:
+    """Add ``rank``, which sorts as ``lab`` does but lets an aggregation stay in a hash table.
+
+    The sorted ``labs`` take the odd ranks, and all others the even ranks between them.
+    """
+    listed = f"2 * nullif(array_position({literal(labs)}, lab), 0) - 1"
+    unlisted = f"2 * array_position(sort_array({literal(labs)} || array(lab)), lab) - 2"
+    return results.selectExpr("*", f"coalesce({listed}, {unlisted}) AS rank")
 
 
 def daily_panels(results: DataFrame, labs: Sequence[str]) -> DataFrame:
     """One row per patient and day, with the smallest usable value of each of ``labs``.
 
-    ``first_lab`` is the day's alphabetically first lab, or null if that is not one of ``labs``.
+    ``results`` counts the day's rows. ``first_lab`` is its alphabetically first lab, or null if
+    that is not one of ``labs``.
     """
     names = sorted(labs)
-    # Listed labs take the odd ranks and all others the even ranks between them. Comparing numbers
-    # instead of names keeps the aggregation in a hash table.
-    ranks = " ".join(
-        f"WHEN lab <= {literal(name)} THEN {2 * i} + int(lab = {literal(name)})"
-        for i, name in enumerate(names)
-    )
     smallest = [
         F.expr(f"min(lab_value) FILTER (WHERE rank = {2 * i + 1}) AS {quoted(name)}")
         for i, name in enumerate(names)
     ]
     first = f"IF(min(rank) % 2 = 1, get({literal(names)}, int(min(rank) DIV 2)), NULL)"
     return (
-        results.selectExpr("*", f"CASE {ranks} ELSE {2 * len(names)} END AS rank")
+        _ranked(drop_unknown(results, ["sample_date"]), names)
         .groupBy("id", "sample_date")
-        .agg(F.expr(f"{first} AS first_lab"), *smallest)
+        .agg(F.expr("count(*) AS results"), F.expr(f"{first} AS first_lab"), *smallest)
     )
 
 
@@ -96,38 +106,29 @@ def with_baseline_labs(
     )
 
 
-def baseline_results(patients: DataFrame, results: DataFrame, *, days_after: int = 2) -> DataFrame:
-    """The distinct results behind ``with_baseline_labs``, one per row, unusable ones included."""
+def baseline_results(
+    patients: DataFrame, results: DataFrame, labs: Sequence[str], *, days_after: int = 2
+) -> DataFrame:
+    """The distinct results behind ``with_baseline_labs``, one per row, unusable ones included.
+
+    ``labs`` lists all labs that occur. A first pass, which reads no values, picks each patient's day.
+    """
+    picks = ("sample_date", "results", "first_lab")
     nearest_days = (
-        results.groupBy("id", "sample_date")
-        .agg(F.expr("count(*) AS results"))
+        daily_panels(results, labs)
         .join(patients.select("id", "admission_date"), "id")
         .where(f"{_GAP} <= {days_after}")
-        .groupBy("id", "admission_date")
-        .agg(
-            F.expr(f"min_by(sample_date, {_NEARNESS}) AS sample_date"),
-            F.expr(f"min_by(results, {_NEARNESS}) AS results"),
-        )
+        .selectExpr("*", f"row_number() OVER (PARTITION BY id ORDER BY {_NEARNESS}) AS place")
+        .where("place = 1")
+        .selectExpr("id", "admission_date", *picks, f"{_GAP} AS gap_days")
     )
-    # Every distinct result of the admission day is a group of its own; another day is one group.
+    keys = ("id", "admission_date", "sample_date", "gap_days", "lab")
     return (
         salted_join(results, nearest_days, ["id", "sample_date"], "results")
-        .groupBy(
-            "id",
-            "admission_date",
-            "sample_date",
-            F.expr(f"IF({_GAP} = 0, lab, NULL)"),
-            F.expr(f"IF({_GAP} = 0, lab_value, NULL)"),
-        )
-        .agg(F.expr("min(struct(lab, lab_value IS NULL, lab_value)) AS pick"))
-        .selectExpr(
-            "id",
-            "admission_date",
-            "sample_date",
-            f"{_GAP} AS gap_days",
-            "pick.lab",
-            "pick.lab_value",
-        )
+        .where("gap_days = 0 OR lab = first_lab")
+        .groupBy(*keys, F.expr("IF(gap_days = 0, lab_value, NULL)"))
+        .agg(F.expr("min(lab_value) AS lab_value"))
+        .select(*keys, "lab_value")
     )
 
 

@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal, quoted
@@ -27,8 +27,9 @@ class Tally:
     @classmethod
     def store(cls, counts: DataFrame) -> "Tally":
         """Compute and measure a table of counts."""
-        stored = materialise(counts)
-        return cls(stored, stored.count())
+        seen = Observation()
+        stored = materialise(counts.observe(seen, F.expr("count(*) AS size")))
+        return cls(stored, seen.get["size"])
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], value: str = "value") -> "Tally":

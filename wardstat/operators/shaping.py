@@ -71,6 +71,18 @@ def round_all(df: DataFrame, decimals: int) -> DataFrame:
     )
 
 
+def drop_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with no null in ``columns``, for columns that are costly to compute.
+
+    Spark would push a plain filter below the parsing of such a column and so parse it twice. It
+    cannot push a filter through the generator that hands the values on here.
+    """
+    names = ", ".join(map(quoted, columns))
+    handed_on = df.selectExpr(f"* EXCEPT ({names})", f"stack(1, {names}) AS ({names})")
+    known = handed_on.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    return known.selectExpr(*map(quoted, df.columns))
+
+
 def melt(
     df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from wardstat.functions.dates import age_in_years
 from wardstat.functions.sql import quoted
 from wardstat.functions.text import trimmed
 from wardstat.operators.joins import salted_join
+from wardstat.operators.shaping import drop_unknown
 
 # The columns of a stay, in the order that decides which of a patient's stays is the latest.
 STAY_COLUMNS = ("admission_date", "discharge_date", "center", "icu", "icu_days")
@@ -22,7 +23,7 @@ def tidy_stays(admissions: DataFrame) -> DataFrame:
 
 def admission_days(admissions: DataFrame) -> DataFrame:
     """One row per patient and known admission date, so no patient has more rows than days."""
-    return admissions.where("admission_date IS NOT NULL").select("id", "admission_date").distinct()
+    return drop_unknown(admissions.select("id", "admission_date"), ["admission_date"]).distinct()
 
 
 def link_persons(stays: DataFrame, persons: DataFrame, *, keep_unlinked: bool = False) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.operators.joins import salted_join
+from wardstat.operators.shaping import drop_unknown
 
-_STAY_KEY = ("id", "center", "admission_date", "discharge_date")
+_STAY = ("center", "admission_date", "discharge_date")
 
 
 def _histories(stays: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def resolve_transfers(
     * ``death_cleared``: death came too long after the first stay to count for it.
     * ``none``: separate stays, left as they are.
     """
-    complete = stays.select(*_STAY_KEY).dropna().distinct()
+    complete = drop_unknown(stays.select("id", *_STAY), _STAY).distinct()
     deaths = persons.select("id", "death_date")
     case = f"""
         CASE

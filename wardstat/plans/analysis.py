@@ -23,7 +23,7 @@ from wardstat.plans.protocol import (
     WAVES,
     Protocol,
 )
-from wardstat.session import materialise
+from wardstat.session import scratch_table
 
 VACCINE_ERA = Exclusion("early_waves", " AND ".join(f"{flag} = 0" for flag in EARLY_WAVE_FLAGS))
 
@@ -90,7 +90,7 @@ class Analysis:
         """The analysis with imputed labs. The whole cohort, early waves too, informs them."""
         patients = Cohort.read(spark, data_dir, protocol, with_labs=True).patients
         imputed = fit_imputer(patients, LABS).transform(study_patients(patients))
-        return cls(materialise(round_all(imputed, IMPUTED_DECIMALS)), protocol)
+        return cls(scratch_table(round_all(imputed, IMPUTED_DECIMALS)), protocol)
 
     @cached_property
     def limit(self) -> float | None:

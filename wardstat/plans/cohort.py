@@ -26,7 +26,7 @@ from wardstat.plans.protocol import (
     WAVES,
     Protocol,
 )
-from wardstat.session import materialise
+from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
 
 
@@ -110,7 +110,7 @@ class Cohort:
         by ``id``, so the joins share one partitioning and cannot be skewed. Nobody is excluded yet,
         which lets the hospital gate and the flow chart read the same stored rows as the cohort.
         """
-        rows = materialise(self._gather()).withColumn("is_latest", F.lit(True))
+        rows = scratch_table(self._gather()).withColumn("is_latest", F.lit(True))
         coverage = center_coverage(
             rows.where("registered"), max_absent_pct=self.protocol.max_absent_pct
         )

@@ -8,11 +8,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.sources import files
+
 SQL_DEFAULTS = {
     # Extracts compress well and are costly to parse, so even a few megabytes deserve every core.
     "spark.sql.files.openCostInBytes": "512k",
     # A catch-all patient key is worth splitting even when that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets stages that recur under another number reuse their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, and wide patient rows can make Spark generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -58,11 +64,23 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, where it survives the loss of any executor."""
+    """Compute a summary once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``materialise``, for large tables: as Parquet, so later passes read only their columns.
+
+    The table has a fresh folder of its own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark)
+    df.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run made removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)

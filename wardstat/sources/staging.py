@@ -1,14 +1,13 @@
 """Staging: typing and deduplicating the extracts once, so that later runs can start from tables."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardstat.functions.dates import is_blank_date, registry_date
+from wardstat.functions.dates import is_blank_date
 from wardstat.functions.sql import literal
 from wardstat.operators.shaping import stack_tables
 from wardstat.session import run_together
@@ -39,8 +38,10 @@ def staged_name(source: str) -> str:
 
 def _ingest_one(registry: Registry, store: Store, name: str) -> Ingested:
     raw = registry.raw(name)
-    malformed = (~is_blank_date(c) & registry_date(c).isNull() for c in DATE_COLUMNS.get(name, ()))
-    rows = typed(raw.withColumn("_bad", reduce(or_, malformed, F.lit(False))), name)
+    dates = DATE_COLUMNS.get(name, ())
+    blanks = {f"_blank_{column}": is_blank_date(column) for column in dates}
+    malformed = " OR ".join(f"({column} IS NULL AND NOT _blank_{column})" for column in dates)
+    rows = typed(raw.withColumns(blanks), name).withColumn("_bad", F.expr(malformed or "FALSE"))
     if name in EVENT_EXTRACTS:
         rows = rows.groupBy(*raw.columns).agg(
             F.expr("count(*) AS _rows"), F.expr("count_if(_bad) AS _bad_rows")
