@@ -149,6 +149,19 @@ def test_a_newer_delivery_replaces_the_stored_cohort(spark, odd_delivery, small_
     assert deleted["admission_date"].isna().all()
 
 
+def test_the_study_carries_on_from_an_imported_cohort(spark, tmp_path):
+    (tmp_path / "older.csv").write_text(
+        ",NUHSA_ENCRIPTADO,centro,provincia,type_center,num_shots,periodo_2,periodo_4,pmhx_htn,lab_crp\n"
+        '0,a,"North, upper",Uplands,Hospital regional,2.0,0,1,,.\n'
+        "1,b,South,Coast,Hospital comarcal,0,1,0,1,3.5\n"
+    )
+    output = str(tmp_path / "output")
+    cohort.cohort_csv_import(spark, str(tmp_path / "older.csv"), output)
+    corrected = cohort.study_cohort(spark, str(tmp_path / "no such delivery"), output)
+    columns = ("id", "type_center", "num_shots", "vaccinated", "wave_3", "wave_4", "pmhx_htn", "lab_crp")
+    assert rows_of(corrected, *columns) == [("a", "Regional Hospital", 2, 1, 0, 1, 0, None)]
+
+
 def test_the_command_line_runs_a_job_with_other_thresholds(spark, odd_delivery, tmp_path):
     target = str(tmp_path / "result")
     cli.main(["stay_outcomes", "--data-dir", odd_delivery, "--protocol", "outcome_days=7", "--save", target])

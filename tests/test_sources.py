@@ -53,12 +53,13 @@ def test_delimited_files_keep_text_as_it_is(spark, table, tmp_path):
     assert rows_of(read_delimited(spark, str(tmp_path), "labs", multi_line=True)) == rows_of(labs)
 
 
-def test_files_with_other_headers_are_read_by_name_or_refused(spark, tmp_path):
-    (tmp_path / "doses.txt").write_text("given_on|lot|patient\r\n20210601|7|a\r\n")
-    headers = {"doses": {"id": "patient", "dose_date": "given_on"}}
-    assert rows_of(Registry(spark, str(tmp_path), headers=headers)["doses"]) == [("a", day(0))]
-    with pytest.raises(Exception, match="header"):
-        Registry(spark, str(tmp_path))["doses"].collect()
+def test_columns_are_found_by_the_registrys_own_headers(spark, tmp_path):
+    (tmp_path / "doses.txt").write_text("FEC_VACUNACION|LOTE|NUHSA_ENCRIPTADO\r\n20210601|7|a\r\n")
+    (tmp_path / "labs.txt").write_text("id|sample_date|analyte\n")
+    registry = Registry(spark, str(tmp_path))
+    assert rows_of(registry["doses"]) == [("a", day(0))]
+    with pytest.raises(ValueError, match="no header for value_text"):
+        registry.raw("labs")
 
 
 def test_ingest_types_and_deduplicates_events_only(spark, text_delivery, store):

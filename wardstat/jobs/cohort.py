@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstat.operators.shaping import stack_tables
 from wardstat.plans.analysis import Analysis, age_group_members, flow_chart, with_immunisation
 from wardstat.plans.cohort import Cohort
+from wardstat.plans.imported import conform_cohort
 from wardstat.plans.protocol import DEFAULT_PROTOCOL, LABS, Protocol
 from wardstat.session import run_together
 from wardstat.sources.registry import Registry
@@ -42,6 +43,12 @@ def cohort_build_with_labs(
     return cohort_build(spark, data_dir, output_dir, protocol, with_labs=True)
 
 
+def cohort_csv_import(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Store a cohort that exists only as CSV, so that ``study_cohort`` can carry on from it."""
+    text = spark.read.csv(csv_path, header=True, escape='"', multiLine=True)
+    return Store(spark, output_dir).save("cohort", conform_cohort(text))
+
+
 def cohort_impute_labs(
     spark: SparkSession,
     data_dir: str,

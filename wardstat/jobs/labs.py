@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal
+from wardstat.operators.comorbidities import spread_history, with_history
 from wardstat.operators.joins import broadcast_if_small
-from wardstat.operators.keys import restrict_to
+from wardstat.operators.keys import missing_keys, restrict_to
 from wardstat.operators.labs import (
     baseline_results,
     distinct_results,
@@ -20,8 +21,8 @@ from wardstat.operators.ranks import Tally
 from wardstat.operators.shaping import drop_unknown
 from wardstat.operators.stays import admission_days
 from wardstat.plans.cohort import lab_results, last_stays
-from wardstat.plans.protocol import DEFAULT_PROTOCOL, LABS, Protocol
-from wardstat.session import scratch_table
+from wardstat.plans.protocol import CONDITION_FLAGS, DEFAULT_PROTOCOL, LABS, Protocol
+from wardstat.session import run_together, scratch_table
 from wardstat.sources.registry import Registry
 from wardstat.sources.store import Store
 
@@ -67,6 +68,25 @@ def admission_labs_wide(
     return patients.where("has_labs").drop("has_labs")
 
 
+def admission_labs_with_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    protocol: Protocol = DEFAULT_PROTOCOL,
+) -> DataFrame:
+    """Every patient with baseline labs, with their comorbidities; notes who has only one of both."""
+    registry, store = Registry(spark, data_dir), Store(spark, output_dir)
+    conditions = registry["conditions"]
+    tested = admission_labs_wide(spark, data_dir, protocol)
+    histories = with_history(tested, conditions, registry["condition_groups"], CONDITION_FLAGS)
+    stored = store.save("labs_with_history", spread_history(histories, CONDITION_FLAGS))
+    labs_only, diagnoses_only = run_together(
+        spark, stored.where("NOT has_conditions").count, missing_keys(conditions, stored).count
+    )
+    store.note("labs_with_history", {"labs_only": labs_only, "diagnoses_only": diagnoses_only})
+    return stored
+
+
 def admission_labs_per_analyte(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:

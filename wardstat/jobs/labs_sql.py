@@ -1,7 +1,7 @@
 """The results of the ``labs`` jobs, stated in DuckDB's SQL."""
 
 from wardstat.jobs.common_sql import ADMISSION_DAYS, chi_squared_p, day, each, number, period_of, trim
-from wardstat.jobs.stays_sql import LATEST_STAY_PER_PATIENT
+from wardstat.jobs.stays_sql import COMORBIDITY_FLAGS, LATEST_STAY_PER_PATIENT
 from wardstat.plans.protocol import LABS
 
 LAB_RESULTS_CLEAN = f"""
@@ -27,6 +27,9 @@ ADMISSION_LABS_WIDE = f"""
     WHERE lab_value IS NOT NULL AND lab IN ({each("'{0}'", LABS)})
     GROUP BY id, admission_date"""
 
+ADMISSION_LABS_WITH_HISTORY = f"""
+    SELECT * FROM ({ADMISSION_LABS_WIDE}) JOIN ({COMORBIDITY_FLAGS}) USING (id)"""
+
 ADMISSION_LABS_PER_ANALYTE = f"""
     SELECT id, admission_date, lab, sample_date, (sample_date - admission_date)::INT AS gap_days,
         lab_value

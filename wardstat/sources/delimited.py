@@ -1,12 +1,9 @@
 """The registry's text format: UTF-8 with a header, quoted where needed."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wardstat.functions.sql import quoted
-from wardstat.sources.schemas import EXTRACTS, SCHEMAS
+from wardstat.sources.schemas import EXTRACTS, REGISTRY_HEADERS, SCHEMAS
 
 
 def file_name(name: str) -> str:
@@ -25,34 +22,30 @@ def _options(name: str) -> dict:
 
 
 def read_delimited(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    *,
-    multi_line: bool = False,
-    headers: Mapping[str, str] | None = None,
+    spark: SparkSession, folder: str, name: str, *, multi_line: bool = False
 ) -> DataFrame:
     """Read one table with its declared schema. Empty text is null; other text is left as it is.
 
-    Args:
-        multi_line: Allow line breaks inside quotes. Spark cannot split such a file between tasks,
-            so use it only for deliveries that come in many files.
-        headers: The file's own name for each column, for files whose columns are named or ordered
-            differently, or that have more. Without it, the header must match the schema.
+    Columns are found by their header, which may be the registry's own; others are skipped.
+    ``multi_line`` allows line breaks inside quotes. Spark cannot split such a file between tasks,
+    so use it only for deliveries that come in many files.
     """
     path = f"{folder}/{file_name(name)}"
-    reader = spark.read.options(**_options(name), multiLine=multi_line, enforceSchema=False)
+    options = _options(name) | {"enforceSchema": False}
     if multi_line:
-        reader = reader.option("lineSep", "\n")
-    if headers is None:
-        return reader.schema(SCHEMAS[name]).csv(path)
-    return reader.csv(path).selectExpr(
-        *(
-            f"try_cast({quoted(headers.get(field.name, field.name))}"
-            f" AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(SCHEMAS[name])
-        )
+        options |= {"multiLine": True, "lineSep": "\n"}
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
+    columns = {
+        header: REGISTRY_HEADERS.get(header, header)
+        for header in spark.read.options(**options).csv(path).columns
+    }
+    if absent := sorted(set(types) - set(columns.values())):
+        raise ValueError(f"{path} has no header for {', '.join(absent)}")
+    as_delivered = StructType(
+        [StructField(header, types.get(column, StringType())) for header, column in columns.items()]
     )
+    rows = spark.read.options(**options).schema(as_delivered).csv(path)
+    return rows.toDF(*columns.values()).select(*types)
 
 
 def write_delimited(raw: DataFrame, folder: str, name: str) -> None:

@@ -26,22 +26,14 @@ class Registry:
     """The tables in one folder; ``registry[name]`` gives one of them, typed.
 
     A table is read from ``<name>.parquet`` if that exists, and else from its delimited file.
-    ``multi_line`` and the per-table ``headers`` are those of ``read_delimited``.
+    ``multi_line`` is that of ``read_delimited``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        *,
-        multi_line: bool = False,
-        headers: Mapping[str, Mapping[str, str]] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, *, multi_line: bool = False):
         apply_sql_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._multi_line = multi_line
-        self._headers = headers or {}
         self._replaced: dict[str, DataFrame] = {}
 
     @cached_property
@@ -52,9 +44,7 @@ class Registry:
         """A table as delivered, with its dates still text."""
         if f"{name}.parquet" in self._file_names:
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return read_delimited(
-            self.spark, self.folder, name, multi_line=self._multi_line, headers=self._headers.get(name)
-        )
+        return read_delimited(self.spark, self.folder, name, multi_line=self._multi_line)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._replaced[name] if name in self._replaced else typed(self.raw(name), name)

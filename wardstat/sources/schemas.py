@@ -34,3 +34,31 @@ DATE_COLUMNS = {
 
 # Extracts in which a repeated row is the same event delivered twice.
 EVENT_EXTRACTS = ("conditions", "labs", "doses")
+
+# The registry's own column headers, and the names used here.
+REGISTRY_HEADERS = {
+    "NUHSA_ENCRIPTADO": "id",
+    "COD_FEC_NACIMIENTO": "birth_date",
+    "COD_SEXO": "sex",
+    "DESC_SEXO": "sex_label",
+    "COD_FEC_FALLECIMIENTO": "death_date",
+    "COD_HOSPITAL_NORMALIZADO": "center_code",
+    "DESC_HOSPITAL_NORMALIZADO": "center",
+    "COD_FEC_INGRESO": "admission_date",
+    "COD_FEC_ALTA": "discharge_date",
+    "IND_INGRESO_UCI": "icu",
+    "NUM_DIAS_UCI": "icu_days",
+    "COD_PATOLOGIA_BPS": "code",
+    "DESC_PATOLOGIA_CRONICA": "description",
+    "COD_FEC_INI_PATOLOGIA": "start_date",
+    "COD_FEC_FIN_PATOLOGIA": "end_date",
+    "FEC_EXTRAE": "sample_date",
+    "DESC_CLC": "analyte",
+    "VALOR_CONVENCIONAL": "value_text",
+    "FEC_VACUNACION": "dose_date",
+    "nombre_periodo": "period_name",
+    "fecha_inicio": "start_date",
+    "fecha_fin": "end_date",
+    "Hospital": "hospital",
+    "Categoría": "type_center",
+}
