@@ -24,11 +24,19 @@ def admissions(table):
     return table([(patient, day(0)) for patient in HISTORIES], "id string, admission_date date")
 
 
+def history_of(table, rows):
+    extract = table(
+        [(patient, "-1" if n is None else day_text(n), lab, str(value)) for patient, n, lab, value in rows],
+        "id string, sample_date string, analyte string, value_text string",
+    )
+    names = table([(lab, lab) for lab in ("crp", "iron", "urea")], "analyte string, lab string")
+    return labs.LabHistory(extract, names)
+
+
 @pytest.fixture
 def results(table):
-    rows = [(p, day(gap), lab, value) for p, found in HISTORIES.items() for gap, lab, value in found]
-    rows.append(("none", None, "crp", 1.0))
-    return table(rows, "id string, sample_date date, lab string, lab_value double")
+    rows = [(patient, *result) for patient, found in HISTORIES.items() for result in found]
+    return history_of(table, [*rows, ("none", None, "crp", 1.0)])
 
 
 def test_cleaning_merges_spellings_and_keeps_unusable_results(table):
@@ -45,9 +53,9 @@ def test_cleaning_merges_spellings_and_keeps_unusable_results(table):
         "id string, sample_date date, analyte string, value_text string",
     )
     names = table([("PCR", "crp"), ("C protein", "crp")], "analyte string, lab string")
-    clean = labs.distinct_results(labs.parse_results(raw, names))
-    assert rows_of(clean) == [("a", day(0), "crp", 1.5), ("a", day(0), "crp", None)]
-    assert labs.listed_labs(names) == ["crp"]
+    history = labs.LabHistory(raw, names)
+    assert rows_of(history.distinct_results()) == [("a", day(0), "crp", 1.5), ("a", day(0), "crp", None)]
+    assert history.listed_labs() == ["crp"]
 
 
 @pytest.mark.usefixtures("any_size")
@@ -81,8 +89,7 @@ def test_wide_baseline_never_falls_back_to_another_result(admissions, results):
 def test_nearest_result_per_lab_sees_the_whole_window_from_any_day(table):
     admissions = table([("a", day(n)) for n in range(-10, 80)], "id string, admission_date date")
     samples = {0: 1.0, 4: 2.0, 40: 3.0}
-    rows = [("a", day(n), "crp", value) for n, value in samples.items()] + [("a", day(20), "crp", None)]
-    results = table(rows, "id string, sample_date date, lab string, lab_value double")
+    results = history_of(table, [("a", n, "crp", value) for n, value in samples.items()] + [("a", 20, "crp", None)])
     expected = []
     for admitted in range(-10, 80):
         gaps = [n - admitted for n in samples if -30 <= n - admitted <= 2]

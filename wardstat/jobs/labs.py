@@ -7,20 +7,14 @@ from wardstat.functions.sql import literal
 from wardstat.operators.comorbidities import spread_history, with_history
 from wardstat.operators.joins import broadcast_if_small
 from wardstat.operators.keys import missing_keys, restrict_to
-from wardstat.operators.labs import (
-    baseline_results,
-    distinct_results,
-    listed_labs,
-    nearest_per_lab,
-    with_baseline_labs,
-)
+from wardstat.operators.labs import baseline_results, nearest_per_lab, with_baseline_labs
 from wardstat.operators.outliers import clipped, winsor_effect, winsor_limits
 from wardstat.operators.periods import with_period
 from wardstat.operators.rank_tests import kruskal_wallis
 from wardstat.operators.ranks import Tally
 from wardstat.operators.shaping import drop_unknown
 from wardstat.operators.stays import admission_days
-from wardstat.plans.cohort import lab_results, last_stays
+from wardstat.plans.cohort import lab_history, last_stays
 from wardstat.plans.protocol import CONDITION_FLAGS, DEFAULT_PROTOCOL, LABS, Protocol
 from wardstat.session import run_together, scratch_table
 from wardstat.sources.registry import Registry
@@ -36,12 +30,12 @@ def _last_admissions(registry: Registry) -> DataFrame:
 
 
 def _all_labs(registry: Registry) -> list[str]:
-    return sorted({*LABS, *listed_labs(registry["analyte_names"])})
+    return sorted({*LABS, *lab_history(registry).listed_labs()})
 
 
 def lab_results_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated results of listed tests, each once, with standard names and numeric values."""
-    return distinct_results(lab_results(Registry(spark, data_dir)))
+    return lab_history(Registry(spark, data_dir)).distinct_results()
 
 
 def admission_labs_nearest(
@@ -51,7 +45,7 @@ def admission_labs_nearest(
     registry = Registry(spark, data_dir)
     return baseline_results(
         _last_admissions(registry),
-        lab_results(registry),
+        lab_history(registry),
         _all_labs(registry),
         days_after=protocol.lab_days_after,
     )
@@ -63,7 +57,7 @@ def admission_labs_wide(
     """The baseline results as one row per patient that has any, and one column per lab."""
     registry = Registry(spark, data_dir)
     patients = with_baseline_labs(
-        _last_admissions(registry), lab_results(registry), LABS, days_after=protocol.lab_days_after
+        _last_admissions(registry), lab_history(registry), LABS, days_after=protocol.lab_days_after
     )
     return patients.where("has_labs").drop("has_labs")
 
@@ -94,7 +88,7 @@ def admission_labs_per_analyte(
     registry = Registry(spark, data_dir)
     return nearest_per_lab(
         admission_days(registry["admissions"]),
-        lab_results(registry),
+        lab_history(registry),
         _all_labs(registry),
         days_before=protocol.lab_days_before,
         days_after=protocol.lab_days_after,
@@ -119,7 +113,7 @@ def lab_history_winsorised(
 def kruskal_wallis_labs_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lab, whether its distribution shifts between the waves, over the whole history."""
     registry = Registry(spark, data_dir)
-    usable = distinct_results(lab_results(registry), usable_only=True)
+    usable = lab_history(registry).distinct_results(usable_only=True)
     dated = with_period(usable, registry["periods"], "sample_date").where("period_name IS NOT NULL")
     return kruskal_wallis(Tally.of(dated, ["lab", "period_name"], "lab_value"), "lab", "period_name")
 
@@ -129,7 +123,7 @@ def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Mergeable sketches over the raw rows need no deduplication and shuffle almost nothing.
     """
-    usable = drop_unknown(lab_results(Registry(spark, data_dir)), ["lab_value"])
+    usable = drop_unknown(lab_history(Registry(spark, data_dir)).results(), ["lab_value"])
     probabilities = literal([permille / 1000 for permille in _PERMILLES])
     estimates = f"percentile_approx(lab_value, {probabilities}, {_SKETCH_ACCURACY})"
     return (

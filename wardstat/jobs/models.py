@@ -77,17 +77,15 @@ def cox_refined_model(
     store, models = Store(spark, output_dir), Models.read(spark, data_dir, protocol, STUDY_LABS)
     full = stages.store_vaccination_model(store, models)
     refit = stages.store_refined_model(store, models, stages.refine(models, full))
-    term, patients, deaths, *estimates = refit.columns
-    return (
-        full.selectExpr(term, "p_value AS full_p_value")
-        .join(refit, term, "left")
-        .selectExpr(
-            term,
-            f"{patients} IS NOT NULL AS kept",
-            "full_p_value",
-            *(f"max({count}) OVER () AS {count}" for count in (patients, deaths)),
-            *estimates,
-        )
+    patients, deaths = refit.select("patients", "deaths").first()
+    all_terms = full.selectExpr("term", "p_value AS full_p_value")
+    return all_terms.join(refit.drop("patients", "deaths"), "term", "left").selectExpr(
+        "term",
+        "effect IS NOT NULL AS kept",
+        "full_p_value",
+        f"{patients}L AS patients",
+        f"{deaths}L AS deaths",
+        "* EXCEPT (term, full_p_value)",
     )
 
 

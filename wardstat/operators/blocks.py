@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from wardstat.session import materialise
+
 Summary = tuple[np.ndarray, ...]
 Merge = Callable[[Summary, Summary], Summary]
 
@@ -63,8 +65,8 @@ def _fold(summaries: Iterable[Summary], merge: Merge) -> list[Summary]:
 class RowBlocks:
     """Numeric expressions over a table, seen as distributed matrices.
 
-    Used as a context manager, the blocks stay cached on the executors between passes. The cache
-    keeps its lineage, so the blocks of a lost executor are simply built again.
+    Used as a context manager, the blocks stay cached on the executors between passes. They are
+    checkpointed too, so a pass carries no lineage and a lost executor's blocks are simply read again.
     """
 
     def __init__(self, df: DataFrame, expressions: Sequence[str]):
@@ -73,7 +75,7 @@ class RowBlocks:
 
     def __enter__(self) -> "RowBlocks":
         packed = self._source.mapInArrow(lambda rows: map(_wrap, _gather_blocks(rows)), _PAYLOAD)
-        self._source = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._source = materialise(packed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._read = _unwrap
         return self
 

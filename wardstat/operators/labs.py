@@ -6,10 +6,12 @@ panel then travels as one row, and no id can have more rows than the calendar ha
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.functions.dates import registry_date
 from wardstat.functions.sql import literal, quoted
 from wardstat.functions.text import decimal_number, trimmed, usable_measurement
 from wardstat.operators.joins import salted_join
@@ -20,69 +22,81 @@ _MAX_LABS = 1000
 _GAP = "datediff(sample_date, admission_date)"
 # Orders days by their distance from admission, the earlier day first: 0, -1, +1, -2, +2, ...
 _NEARNESS = f"2 * abs({_GAP}) + int({_GAP} > 0)"
+_PLACE = f"row_number() OVER (PARTITION BY id ORDER BY {_NEARNESS}) AS _place"
 
 
-def listed_labs(analyte_names: DataFrame) -> list[str]:
-    """The dictionary's lab variables, for operators that give each one a column."""
-    names = [lab for (lab,) in analyte_names.select("lab").distinct().head(_MAX_LABS + 1)]
-    if len(names) > _MAX_LABS:
-        raise ValueError(f"the dictionary lists over {_MAX_LABS} labs; name the ones you need")
-    return sorted(names)
+@dataclass(frozen=True)
+class LabHistory:
+    """The labs extract, or a stream of it, with the dictionary of its tests.
 
-
-def parse_results(labs: DataFrame, analyte_names: DataFrame) -> DataFrame:
-    """The results of listed tests as ``id``, ``sample_date``, ``lab`` and ``lab_value``.
-
-    Junk and negative values become null. Repeats and unknown dates stay.
-    """
-    # A key that cannot be null spares the join a null filter, which would trim every name twice.
-    named = labs.where("analyte IS NOT NULL").withColumn(
-        "analyte", F.coalesce(trimmed("analyte"), F.lit(""))
-    )
-    return (
-        named.join(analyte_names, "analyte")
-        .withColumn("number", decimal_number("value_text"))
-        .select("id", "sample_date", "lab", usable_measurement("number").alias("lab_value"))
-    )
-
-
-def distinct_results(results: DataFrame, *, usable_only: bool = False) -> DataFrame:
-    """The parsed results that have a date, and a value if asked, each once. Works on streams too."""
-    needed = ["sample_date", "lab_value"] if usable_only else ["sample_date"]
-    return drop_unknown(results, needed).dropDuplicates()
-
-
-def _ranked(results: DataFrame, labs: Sequence[str]) -> DataFrame:
-    """Add ``rank``, which sorts as ``lab`` does but lets an aggregation stay in a hash table.
-
-    The sorted ``labs`` take the odd ranks, and all others the even ranks between them.
+    ``sample_date`` may still be the registry's text. Panels then parse it once per patient and day
+    rather than once per result.
     """
-    listed = f"2 * nullif(array_position({literal(labs)}, lab), 0) - 1"
-    unlisted = f"2 * array_position(sort_array({literal(labs)} || array(lab)), lab) - 2"
-    return results.selectExpr("*", f"coalesce({listed}, {unlisted}) AS rank")
 
+    extract: DataFrame
+    analyte_names: DataFrame
+
+    def _parsed(self, dictionary: DataFrame) -> DataFrame:
+        # A key that cannot be null spares the join a null filter, which would trim each name twice.
+        key = F.coalesce(trimmed("analyte"), F.lit(""))
+        return (
+            self.extract.where("analyte IS NOT NULL")
+            .withColumn("analyte", key)
+            .join(dictionary, "analyte")
+            .withColumn("number", decimal_number("value_text"))
+            .withColumn("lab_value", usable_measurement("number"))
+        )
 
-def daily_panels(results: DataFrame, labs: Sequence[str]) -> DataFrame:
-    """One row per patient and day, with the smallest usable value of each of ``labs``.
-
-    ``results`` counts the day's rows. ``first_lab`` is its alphabetically first lab, or null if
-    that is not one of ``labs``.
-    """
-    names = sorted(labs)
-    smallest = [
-        F.expr(f"min(lab_value) FILTER (WHERE rank = {2 * i + 1}) AS {quoted(name)}")
-        for i, name in enumerate(names)
-    ]
-    first = f"IF(min(rank) % 2 = 1, get({literal(names)}, int(min(rank) DIV 2)), NULL)"
-    return (
-        _ranked(drop_unknown(results, ["sample_date"]), names)
-        .groupBy("id", "sample_date")
-        .agg(F.expr("count(*) AS results"), F.expr(f"{first} AS first_lab"), *smallest)
-    )
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        if dict(self.extract.dtypes)["sample_date"] == "date":
+            return rows
+        return rows.withColumn("sample_date", registry_date("sample_date"))
+
+    def listed_labs(self) -> list[str]:
+        """The dictionary's lab variables, for operators that give each one a column."""
+        names = [lab for (lab,) in self.analyte_names.select("lab").distinct().head(_MAX_LABS + 1)]
+        if len(names) > _MAX_LABS:
+            raise ValueError(f"the dictionary lists over {_MAX_LABS} labs; name the ones you need")
+        return sorted(names)
+
+    def results(self) -> DataFrame:
+        """The results of listed tests as ``id``, ``sample_date``, ``lab`` and ``lab_value``.
+
+        Junk and negative values become null. Repeats and unknown dates stay.
+        """
+        return self._dated(self._parsed(self.analyte_names).select("id", "sample_date", "lab", "lab_value"))
+
+    def distinct_results(self, *, usable_only: bool = False) -> DataFrame:
+        """The results that have a date, and a value if asked, each once."""
+        needed = ["sample_date", "lab_value"] if usable_only else ["sample_date"]
+        return drop_unknown(self.results(), needed).dropDuplicates()
+
+    def panels(self, labs: Sequence[str]) -> DataFrame:
+        """One row per patient and known day, with the smallest usable value of each of ``labs``.
+
+        ``results`` counts the day's rows. ``first_lab`` is its alphabetically first lab, or null if
+        that is not one of ``labs``.
+        """
+        names = sorted(labs)
+        # A rank sorts as its lab does, but keeps the aggregation in a hash table. The given labs take
+        # the odd ranks, and the dictionary's other labs the even ranks between them.
+        place = f"array_position(sort_array({literal(names)} || array(lab)), lab)"
+        rank = f"int(2 * {place} - IF(array_contains({literal(names)}, lab), 1, 2)) AS rank"
+        smallest = [
+            F.expr(f"min(lab_value) FILTER (WHERE rank = {2 * i + 1}) AS {quoted(name)}")
+            for i, name in enumerate(names)
+        ]
+        first = f"IF(min(rank) % 2 = 1, get({literal(names)}, int(min(rank) DIV 2)), NULL)"
+        days = (
+            self._parsed(self.analyte_names.selectExpr("analyte", rank))
+            .groupBy("id", "sample_date")
+            .agg(F.expr("count(*) AS results"), F.expr(f"{first} AS first_lab"), *smallest)
+        )
+        return drop_unknown(self._dated(days), ["sample_date"])
 
 
 def with_baseline_labs(
-    patients: DataFrame, results: DataFrame, labs: Sequence[str], *, days_after: int = 2
+    patients: DataFrame, history: LabHistory, labs: Sequence[str], *, days_after: int = 2
 ) -> DataFrame:
     """Add one column per lab with the patient's baseline value, and ``has_labs`` if any is known.
 
@@ -90,15 +104,14 @@ def with_baseline_labs(
     alphabetically first lab on the nearest day, up to ``days_after`` admission and however long
     before. ``patients`` has one row per ``id``.
     """
-    panels = daily_panels(results, labs).withColumnRenamed("id", "_id")
+    panels = history.panels(labs).withColumnRenamed("id", "_id")
     nearest = (
         patients.join(panels, F.expr(f"id = _id AND {_GAP} <= {days_after}"), "left")
-        .withColumn("_place", F.expr(f"row_number() OVER (PARTITION BY id ORDER BY {_NEARNESS})"))
+        .selectExpr("*", _PLACE)
         .where("_place = 1")
     )
     values = [
-        f"IF(sample_date = admission_date OR first_lab = {literal(lab)}, {quoted(lab)}, NULL)"
-        f" AS {quoted(lab)}"
+        f"IF(sample_date = admission_date OR first_lab = {literal(lab)}, {quoted(lab)}, NULL) AS {quoted(lab)}"
         for lab in labs
     ]
     return nearest.selectExpr(*map(quoted, patients.columns), *values).selectExpr(
@@ -107,24 +120,23 @@ def with_baseline_labs(
 
 
 def baseline_results(
-    patients: DataFrame, results: DataFrame, labs: Sequence[str], *, days_after: int = 2
+    patients: DataFrame, history: LabHistory, labs: Sequence[str], *, days_after: int = 2
 ) -> DataFrame:
     """The distinct results behind ``with_baseline_labs``, one per row, unusable ones included.
 
     ``labs`` lists all labs that occur. A first pass, which reads no values, picks each patient's day.
     """
-    picks = ("sample_date", "results", "first_lab")
     nearest_days = (
-        daily_panels(results, labs)
+        history.panels(labs)
         .join(patients.select("id", "admission_date"), "id")
         .where(f"{_GAP} <= {days_after}")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY id ORDER BY {_NEARNESS}) AS place")
-        .where("place = 1")
-        .selectExpr("id", "admission_date", *picks, f"{_GAP} AS gap_days")
+        .selectExpr("*", _PLACE)
+        .where("_place = 1")
+        .selectExpr("id", "admission_date", "sample_date", f"{_GAP} AS gap_days", "first_lab", "results")
     )
     keys = ("id", "admission_date", "sample_date", "gap_days", "lab")
     return (
-        salted_join(results, nearest_days, ["id", "sample_date"], "results")
+        salted_join(history.results(), nearest_days, ["id", "sample_date"], "results")
         .where("gap_days = 0 OR lab = first_lab")
         .groupBy(*keys, F.expr("IF(gap_days = 0, lab_value, NULL)"))
         .agg(F.expr("min(lab_value) AS lab_value"))
@@ -134,7 +146,7 @@ def baseline_results(
 
 def nearest_per_lab(
     admissions: DataFrame,
-    results: DataFrame,
+    history: LabHistory,
     labs: Sequence[str],
     *,
     days_before: int = 30,
@@ -148,21 +160,17 @@ def nearest_per_lab(
     """
     width = days_before + days_after + 1
     first_block, last_block = (
-        f"floor((unix_date(admission_date) + {shift}) / {width})"
-        for shift in (-days_before, days_after)
-    )
-    windows = admissions.selectExpr(
-        "id", "admission_date", f"explode(sequence({first_block}, {last_block})) AS block"
-    )
-    panels = daily_panels(results, labs).withColumn(
-        "block", F.expr(f"floor(unix_date(sample_date) / {width})")
+        f"floor((unix_date(admission_date) + {shift}) / {width})" for shift in (-days_before, days_after)
     )
+    windows = admissions.selectExpr("id", "admission_date", f"explode(sequence({first_block}, {last_block})) AS block")
+    panels = history.panels(labs).withColumn("block", F.expr(f"floor(unix_date(sample_date) / {width})"))
     picks = ", ".join(
         f"struct({literal(lab)} AS lab,"
-        f" min_by(sample_date, IF({name} IS NULL, NULL, nearness)) AS sample_date,"
-        f" min_by({name}, IF({name} IS NULL, NULL, nearness)) AS lab_value)"
+        f" min(nearness) FILTER (WHERE {name} IS NOT NULL) AS nearness,"
+        f" min_by({name}, nearness) FILTER (WHERE {name} IS NOT NULL) AS lab_value)"
         for lab, name in zip(labs, map(quoted, labs), strict=True)
     )
+    gap = "IF(nearness % 2 = 1, 1, -1) * int(nearness DIV 2)"
     return (
         windows.join(panels, ["id", "block"])
         .where(f"{_GAP} BETWEEN {-days_before} AND {days_after}")
@@ -172,6 +180,11 @@ def nearest_per_lab(
         .selectExpr("id", "admission_date", "inline(picks)")
         .where("lab_value IS NOT NULL")
         .selectExpr(
-            "id", "admission_date", "lab", "sample_date", f"{_GAP} AS gap_days", "lab_value"
+            "id",
+            "admission_date",
+            "lab",
+            f"date_add(admission_date, {gap}) AS sample_date",
+            f"{gap} AS gap_days",
+            "lab_value",
         )
     )

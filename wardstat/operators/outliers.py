@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal, quoted
 from wardstat.operators.ranks import Tally, quantiles
-from wardstat.operators.shaping import melt
+from wardstat.operators.shaping import value_counts
 
 
 def trimming_limit(df: DataFrame, days: str, probability: float = 0.995) -> float | None:
@@ -59,6 +59,6 @@ def winsorised_columns(
     The result is meant for ``withColumns``, on the population or on any part of it. One pass finds
     the limits of all columns, and one row per column is collected.
     """
-    tally = Tally.of(melt(population, columns, "double"), ["variable"])
+    tally = Tally.store(value_counts(population, columns, "double").dropna())
     limits = winsor_limits(tally, ["variable"], keep).collect()
     return {name: clipped(quoted(name), literal(low), literal(high)) for name, low, high in limits}

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardstat.operators.joins import local_table
-from wardstat.operators.ranks import Tally, interpolated_quantile
-from wardstat.operators.shaping import melt, stack_tables
+from wardstat.operators.ranks import Tally, interpolated_quantile, set_nulls_apart
+from wardstat.operators.shaping import stack_tables, value_counts
 
 _QUANTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 _COUNTS = ("sum(n) AS n", "sum(missing) AS missing", "count(value) AS n_distinct")
 
 
 def _value_counts(df: DataFrame, columns: list[str], data_type: str) -> DataFrame:
-    values = melt(df, columns, data_type).groupBy("variable", "value")
-    return values.agg(F.expr("count(value) AS n"), F.expr("count_if(value IS NULL) AS missing"))
+    return set_nulls_apart(value_counts(df, columns, data_type))
 
 
 def _numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:

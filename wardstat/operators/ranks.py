@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal, quoted
-from wardstat.operators.joins import task_rows
+from wardstat.operators.joins import broadcast_rows, task_rows
 from wardstat.session import materialise
 
 
+def set_nulls_apart(counts: DataFrame) -> DataFrame:
+    """Move the count of a null ``value`` from ``n`` to ``missing``, so that it takes no rank."""
+    return counts.withColumns({"n": F.expr("IF(value IS NULL, 0, n)"), "missing": F.expr("IF(value IS NULL, n, 0)")})
+
+
 @dataclass(frozen=True)
 class Tally:
     """A stored table with a ``value`` and counts such as ``n``, of at most ``size`` rows."""
@@ -29,7 +34,9 @@ class Tally:
         """Compute and measure a table of counts."""
         seen = Observation()
         stored = materialise(counts.observe(seen, F.expr("count(*) AS size")))
-        return cls(stored, seen.get["size"])
+        size = seen.get["size"]
+        # A short tally is put in one partition, where no later step needs a shuffle.
+        return cls(stored.coalesce(1) if size <= broadcast_rows(counts.sparkSession) else stored, size)
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], value: str = "value") -> "Tally":

@@ -83,15 +83,25 @@ def drop_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return known.selectExpr(*map(quoted, df.columns))
 
 
-def melt(
-    df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
-) -> DataFrame:
+def _cells(df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
+    row = f"CAST(array({values}) AS ARRAY<{data_type}>)"
+    return df.selectExpr(*map(quoted, keep), f"posexplode({row}) AS (variable, value)")
+
+
+def _name_variables(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return cells.withColumn("variable", F.expr(f"string({literal(columns)}[variable])"))
+
+
+def melt(df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """Long form: ``keep``, ``variable`` and ``value``, so that one aggregation serves all columns."""
-    if not columns:
-        no_value = f"CAST(NULL AS {data_type}) AS value"
-        return df.selectExpr(*map(quoted, keep), "'' AS variable", no_value).where("FALSE")
-    cells = ", ".join(f"{literal(name)}, CAST({quoted(name)} AS {data_type})" for name in columns)
-    return df.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {cells}) AS (variable, value)")
+    return _name_variables(_cells(df, columns, data_type, keep), columns)
+
+
+def value_counts(df: DataFrame, columns: Sequence[str], data_type: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows ``n`` per group, ``variable`` and ``value``, null included, for all columns in one pass."""
+    counts = _cells(df, columns, data_type, by).groupBy(*by, "variable", "value").agg(F.expr("count(*) AS n"))
+    return _name_variables(counts, columns)
 
 
 def with_overall(df: DataFrame, group: str) -> DataFrame:

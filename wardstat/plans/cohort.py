@@ -12,7 +12,7 @@ from wardstat.operators.comorbidities import spread_history, with_history
 from wardstat.operators.doses import with_doses
 from wardstat.operators.eligibility import Exclusion, apply_exclusions, attrition
 from wardstat.operators.joins import with_membership
-from wardstat.operators.labs import parse_results, with_baseline_labs
+from wardstat.operators.labs import LabHistory, with_baseline_labs
 from wardstat.operators.outcomes import faulty_death, with_outcome
 from wardstat.operators.outliers import winsorised_columns
 from wardstat.operators.periods import with_wave
@@ -30,9 +30,9 @@ from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
 
 
-def lab_results(registry: Registry) -> DataFrame:
-    """The delivery's parsed laboratory results, repeats and unknown dates included."""
-    return parse_results(registry["labs"], registry["analyte_names"])
+def lab_history(registry: Registry) -> LabHistory:
+    """The delivery's laboratory results."""
+    return LabHistory(registry.as_stored("labs"), registry["analyte_names"])
 
 
 def last_stays(registry: Registry, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:
@@ -88,8 +88,7 @@ class Cohort:
         registry, protocol = self.registry, self.protocol
         rows = last_stays(registry, protocol)
         if self.with_labs:
-            results = lab_results(registry)
-            rows = with_baseline_labs(rows, results, LABS, days_after=protocol.lab_days_after)
+            rows = with_baseline_labs(rows, lab_history(registry), LABS, days_after=protocol.lab_days_after)
         rows = link_persons(rows, registry["persons"], keep_unlinked=True)
         rows = with_history(
             rows, registry["conditions"], registry["condition_groups"], CONDITION_FLAGS

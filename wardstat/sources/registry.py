@@ -46,6 +46,10 @@ class Registry:
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return read_delimited(self.spark, self.folder, name, multi_line=self._multi_line)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table without any conversion: as staged if it was replaced, else as delivered."""
+        return self._replaced[name] if name in self._replaced else self.raw(name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._replaced[name] if name in self._replaced else typed(self.raw(name), name)
 

@@ -57,6 +57,10 @@ class Store:
         log.info("wrote %s", folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def save_summary(self, name: str, summary: DataFrame) -> DataFrame:
+        """Like ``save``, for a table of results whose size does not depend on the data: one file."""
+        return self.save(name, summary.coalesce(1)).coalesce(1)
+
     def load(self, name: str) -> DataFrame:
         """Read a stored table; a half-written one is refused."""
         if self.completed_at(name) is None:
@@ -101,7 +105,7 @@ class Store:
         Columns whose name starts with an underscore only serve ``order`` and are left out.
         """
         folder = self.path("reports", name)
-        rows = summary.repartition(1)
+        rows = summary.coalesce(1)
         if order:
             rows = rows.sortWithinPartitions(*map(quoted, order))
         rows = rows.drop(*(column for column in summary.columns if column.startswith("_")))

@@ -50,7 +50,7 @@ def _report_fit(store: Store, name: str, fit: CoxFit, **facts: object) -> None:
 def _store_fit(store: Store, table: str, report: str, fit: CoxFit, **facts: object) -> DataFrame:
     stored, _ = run_together(
         store.spark,
-        lambda: store.save(table, coefficient_table(store.spark, fit)),
+        lambda: store.save_summary(table, coefficient_table(store.spark, fit)),
         lambda: _report_fit(store, report, fit, **facts),
     )
     return stored
@@ -99,7 +99,7 @@ def store_subcohort_models(store: Store, models: Models) -> DataFrame:
     ]
     table = coefficient_tables(store.spark, fits, "subcohort")
     stored, *_ = run_together(
-        store.spark, lambda: store.save("cox_subcohort_models", table), *reports
+        store.spark, lambda: store.save_summary("cox_subcohort_models", table), *reports
     )
     return stored
 
@@ -115,14 +115,14 @@ def store_immunisation_model(store: Store, models: Models) -> DataFrame:
 
 def store_vaccination_curves(store: Store, models: Models) -> DataFrame:
     """The adjusted curves by vaccination status, and their chart data."""
-    stored = store.save("adjusted_curves_by_vaccination", models.vaccination_curves())
+    stored = store.save_summary("adjusted_curves_by_vaccination", models.vaccination_curves())
     store.report("Curves_Vaccination", stored, ["stratum", "followup_day"])
     return stored
 
 
 def store_subcohort_curves(store: Store, models: Models) -> DataFrame:
     """The adjusted curves within each age group, and the chart data of each."""
-    stored = store.save("adjusted_curves_by_subcohort", models.subcohort_curves())
+    stored = store.save_summary("adjusted_curves_by_subcohort", models.subcohort_curves())
     groups = [group.name for group in models.protocol.age_groups]
     _report_each(store, stored, "subcohort", groups, "Curves_Group")
     return stored
@@ -130,14 +130,14 @@ def store_subcohort_curves(store: Store, models: Models) -> DataFrame:
 
 def store_immunisation_curves(store: Store, models: Models) -> DataFrame:
     """The adjusted curves by immunisation stratum, and their chart data."""
-    stored = store.save("adjusted_curves_by_immunisation", models.immunisation_curves())
+    stored = store.save_summary("adjusted_curves_by_immunisation", models.immunisation_curves())
     store.report("Curves_Immunisation", stored, ["stratum", "followup_day"])
     return stored
 
 
 def store_risk_tables(store: Store, models: Models) -> DataFrame:
     """The numbers at risk, and one report per analysis."""
-    stored = store.save("risk_tables", models.risk_tables())
+    stored = store.save_summary("risk_tables", models.risk_tables())
     _report_each(store, stored, "analysis", ["vaccination", "immunisation"], "Risk_Table")
     return stored
 
@@ -156,7 +156,7 @@ def store_hazard_ratio_tables(store: Store) -> DataFrame:
         "term",
         *(F.expr(f"round({column}, 2) AS {column}") for column in headings),
     )
-    stored = store.save("hazard_ratio_tables", ratios)
+    stored = store.save_summary("hazard_ratio_tables", ratios)
     printable = stored.select(
         F.expr("title AS _title"),
         F.expr(_TERM_PLACE),
