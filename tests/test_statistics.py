@@ -8,9 +8,8 @@ import pandas as pd
 import pytest
 
 from tests.support import rows_of
-from wardstat.operators import contingency, durations, frequencies, outliers
+from wardstat.operators import contingency, correlation, durations, frequencies, outliers
 from wardstat.operators.baseline_table import TableLayout, baseline_table, print_layout
-from wardstat.operators.correlation import spearman
 from wardstat.operators.profile import profile
 from wardstat.operators.rank_tests import kruskal_wallis, normality_tests
 from wardstat.operators.ranks import Tally, quantiles
@@ -97,9 +96,11 @@ def test_profile_matches_pandas(measures, sample):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_spearman_ranks_each_pair_among_its_own_rows(measures, sample):
+@pytest.mark.parametrize("broadcast_ranks", [10**6, 0])
+def test_spearman_ranks_each_pair_among_its_own_rows(measures, sample, monkeypatch, broadcast_ranks):
+    monkeypatch.setattr(correlation, "MAX_BROADCAST_RANKS", broadcast_ranks)
     expected = sample[MEASURES].corr("spearman")
-    pairs = spearman(measures, MEASURES).collect()
+    pairs = correlation.spearman(measures, MEASURES).collect()
     assert len(pairs) == 10
     for a, b, n, rho in pairs:
         assert n == len(sample[[a, b]].dropna())

@@ -8,7 +8,6 @@ rows or tasks.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,13 @@ def add_summaries(left: Summary, right: Summary) -> Summary:
 
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Arrow columns of doubles as one matrix, null becoming NaN."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    """Arrow columns of numbers, or of equally long lists of them, as one matrix; null becomes NaN."""
+
+    def numbers(column: pa.Array) -> np.ndarray:
+        flat = column.flatten() if pa.types.is_list(column.type) else column
+        return flat.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+    return np.hstack([numbers(column) for column in columns])
 
 
 def _wrap(value: object) -> pa.RecordBatch:
@@ -67,10 +71,13 @@ class RowBlocks:
 
     Used as a context manager, the blocks stay cached on the executors between passes. They are
     checkpointed too, so a pass carries no lineage and a lost executor's blocks are simply read again.
+
+    Give ``partitions`` for a table that comes straight from a shuffle, which counting them would run.
     """
 
-    def __init__(self, df: DataFrame, expressions: Sequence[str]):
-        self._source = df.selectExpr(*(f"double({e}) AS x{i}" for i, e in enumerate(expressions)))
+    def __init__(self, df: DataFrame, expressions: Sequence[str], partitions: int | None = None):
+        self._source = df.selectExpr(*(f"{expression} AS x{i}" for i, expression in enumerate(expressions)))
+        self._partitions = partitions
         self._read = _gather_blocks
 
     def __enter__(self) -> "RowBlocks":
@@ -82,14 +89,12 @@ class RowBlocks:
     def __exit__(self, *error: object) -> None:
         self._source.unpersist()
 
-    @cached_property
-    def _partitions(self) -> int:
-        return self._source.rdd.getNumPartitions()
-
     def reduce(
         self, summarise: Callable[[np.ndarray], Summary], merge: Merge = add_summaries
     ) -> Summary | None:
         """One pass: summarise every block and merge the results. None for an empty table."""
+        if self._partitions is None:
+            self._partitions = self._source.rdd.getNumPartitions()
         read = self._read
 
         def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.sql import quoted
 from wardstat.operators.blocks import RowBlocks, Summary
-from wardstat.operators.joins import broadcast_rows, local_table
+from wardstat.operators.joins import local_table
 from wardstat.operators.ranks import Tally
 
+# 128 MB of ranks. Any more are joined to the rows instead.
+MAX_BROADCAST_RANKS = 16_000_000
+
 _CHUNK_ROWS = 500
 
 
 def _cells(columns: Sequence[str]) -> str:
-    cells = ", ".join(f"{i}, double({quoted(name)})" for i, name in enumerate(columns))
-    return f"stack({len(columns)}, {cells}) AS (variable, value)"
+    cells = ", ".join(f"double({quoted(name)})" for name in columns)
+    return f"posexplode(array({cells})) AS (variable, value)"
 
 
 def _rank_vectors(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
@@ -88,16 +91,16 @@ def _sums_by_join(
     """Join every cell to its rank vector and put the rows together again."""
     width = len(columns)
     no_ranks = f"array_repeat(double(NULL), {width})"
-    by_variable = ", ".join(
-        f"coalesce(max(ranks) FILTER (WHERE variable = {i}), {no_ranks})" for i in range(width)
-    )
+    in_order = ", ".join(f"coalesce(by_variable[{i}], {no_ranks})" for i in range(width))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         df.selectExpr(f"{quoted(key)} AS key", _cells(columns))
         .join(vectors.hint("merge"), ["variable", "value"])
+        .repartition(partitions, "key")
         .groupBy("key")
-        .agg(F.expr(f"concat({by_variable}) AS ranks"))
+        .agg(F.expr("map_from_entries(collect_list(struct(variable, ranks))) AS by_variable"))
     )
-    blocks = RowBlocks(rows, [f"ranks[{i}]" for i in range(width * width)])
+    blocks = RowBlocks(rows, [f"concat({in_order})"], partitions)
     return blocks.reduce(lambda block: (_rank_sums(block.reshape(-1, width, width)),))
 
 
@@ -109,7 +112,7 @@ def spearman(df: DataFrame, columns: Sequence[str], key: str = "id") -> DataFram
     """
     names = sorted(columns)
     vectors, size = _rank_vectors(df, names)
-    if size <= broadcast_rows(df.sparkSession):
+    if size * len(names) <= MAX_BROADCAST_RANKS:
         sums = _sums_by_lookup(df, names, vectors)
     else:
         sums = _sums_by_join(df, key, names, vectors)

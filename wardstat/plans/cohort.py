@@ -41,6 +41,26 @@ def last_stays(registry: Registry, protocol: Protocol = DEFAULT_PROTOCOL) -> Dat
     return latest_stays(stays, reinfection_days=protocol.reinfection_days)
 
 
+def gather_candidates(
+    registry: Registry, protocol: Protocol = DEFAULT_PROTOCOL, *, with_labs: bool = False
+) -> DataFrame:
+    """Every admitted id, with all the facts that the eligibility rules and the analyses need.
+
+    This is the only pass over the extracts. Each is reduced to one row per patient and shuffled by
+    ``id``, so the joins share one partitioning and cannot be skewed.
+    """
+    rows = last_stays(registry, protocol)
+    if with_labs:
+        rows = with_baseline_labs(rows, lab_history(registry), LABS, days_after=protocol.lab_days_after)
+    rows = link_persons(rows, registry["persons"], keep_unlinked=True)
+    rows = with_history(rows, registry["conditions"], registry["condition_groups"], CONDITION_FLAGS)
+    rows = with_doses(rows, registry["doses"], lag_days=protocol.dose_lag_days)
+    rows = with_province(rows, registry["center_provinces"])
+    rows = with_center_type(rows, registry["center_types"], registry["center_aliases"])
+    rows = with_wave(rows, registry["periods"])
+    return with_outcome(rows, outcome_days=protocol.outcome_days, tolerated_days=protocol.tolerated_days)
+
+
 def eligibility_rules(protocol: Protocol, with_labs: bool) -> list[Exclusion]:
     """What a candidate must meet to enter the cohort, in the order of the study's flow chart."""
     return [
@@ -84,35 +104,15 @@ class Cohort:
         """The cohort of the delivery in ``data_dir``."""
         return cls(Registry(spark, data_dir), protocol, with_labs=with_labs)
 
-    def _gather(self) -> DataFrame:
-        registry, protocol = self.registry, self.protocol
-        rows = last_stays(registry, protocol)
-        if self.with_labs:
-            rows = with_baseline_labs(rows, lab_history(registry), LABS, days_after=protocol.lab_days_after)
-        rows = link_persons(rows, registry["persons"], keep_unlinked=True)
-        rows = with_history(
-            rows, registry["conditions"], registry["condition_groups"], CONDITION_FLAGS
-        )
-        rows = with_doses(rows, registry["doses"], lag_days=protocol.dose_lag_days)
-        rows = with_province(rows, registry["center_provinces"])
-        rows = with_center_type(rows, registry["center_types"], registry["center_aliases"])
-        rows = with_wave(rows, registry["periods"])
-        return with_outcome(
-            rows, outcome_days=protocol.outcome_days, tolerated_days=protocol.tolerated_days
-        )
-
     @cached_property
     def candidates(self) -> DataFrame:
-        """Every admitted id, with all the facts that the rules and the analyses need.
+        """The stored ``gather_candidates``, with the verdict of the hospital coverage gate.
 
-        This is the only pass over the extracts. Each is reduced to one row per patient and shuffled
-        by ``id``, so the joins share one partitioning and cannot be skewed. Nobody is excluded yet,
-        which lets the hospital gate and the flow chart read the same stored rows as the cohort.
+        Nobody is excluded yet, so the gate and the flow chart read the same rows as the cohort.
         """
-        rows = scratch_table(self._gather()).withColumn("is_latest", F.lit(True))
-        coverage = center_coverage(
-            rows.where("registered"), max_absent_pct=self.protocol.max_absent_pct
-        )
+        gathered = gather_candidates(self.registry, self.protocol, with_labs=self.with_labs)
+        rows = scratch_table(gathered).withColumn("is_latest", F.lit(True))
+        coverage = center_coverage(rows.where("registered"), max_absent_pct=self.protocol.max_absent_pct)
         return with_membership(rows, coverage.where("dropped"), "center", "center_dropped")
 
     @cached_property

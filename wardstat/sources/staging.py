@@ -46,6 +46,8 @@ def _ingest_one(registry: Registry, store: Store, name: str) -> Ingested:
         rows = rows.groupBy(*raw.columns).agg(
             F.expr("count(*) AS _rows"), F.expr("count_if(_bad) AS _bad_rows")
         )
+        # Deduplication scatters a patient's rows. Stored together, they combine before later shuffles.
+        rows = rows.hint("rebalance", "id")
     else:
         rows = rows.selectExpr("*", "1 AS _rows", "int(_bad) AS _bad_rows")
     # Counted after the shuffle, in the stage that writes, where a retried task counts only once.
