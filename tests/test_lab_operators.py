@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import day, rows_of
+from tests.support import day, day_text, rows_of
 from wardstat.operators import labs
 
 # Per patient: days after admission, lab and value.

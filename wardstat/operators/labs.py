@@ -75,7 +75,7 @@ class LabHistory:
         """One row per patient and known day, with the smallest usable value of each of ``labs``.
 
         ``results`` counts the day's rows. ``first_lab`` is its alphabetically first lab, or null if
-        that is not one of ``labs``.
+        that is not one of ``labs``; ``first_usable_lab`` is the first of ``labs`` to have a value.
         """
         names = sorted(labs)
         # A rank sorts as its lab does, but keeps the aggregation in a hash table. The given labs take
@@ -86,11 +86,18 @@ class LabHistory:
             F.expr(f"min(lab_value) FILTER (WHERE rank = {2 * i + 1}) AS {quoted(name)}")
             for i, name in enumerate(names)
         ]
-        first = f"IF(min(rank) % 2 = 1, get({literal(names)}, int(min(rank) DIV 2)), NULL)"
+        lowest_ranks = {
+            "first_lab": "min(rank)",
+            "first_usable_lab": "min(rank) FILTER (WHERE lab_value IS NOT NULL AND rank % 2 = 1)",
+        }
+        firsts = [
+            F.expr(f"IF({lowest} % 2 = 1, get({literal(names)}, int({lowest} DIV 2)), NULL) AS {name}")
+            for name, lowest in lowest_ranks.items()
+        ]
         days = (
             self._parsed(self.analyte_names.selectExpr("analyte", rank))
             .groupBy("id", "sample_date")
-            .agg(F.expr("count(*) AS results"), F.expr(f"{first} AS first_lab"), *smallest)
+            .agg(F.expr("count(*) AS results"), *firsts, *smallest)
         )
         return drop_unknown(self._dated(days), ["sample_date"])
 
@@ -114,9 +121,9 @@ def with_baseline_labs(
         f"IF(sample_date = admission_date OR first_lab = {literal(lab)}, {quoted(lab)}, NULL) AS {quoted(lab)}"
         for lab in labs
     ]
-    return nearest.selectExpr(*map(quoted, patients.columns), *values).selectExpr(
-        "*", f"coalesce({', '.join(map(quoted, labs))}) IS NOT NULL AS has_labs"
-    )
+    # Not derived from the values: Spark infers exponentially many constraints from a filter on them all.
+    has_labs = "first_usable_lab IS NOT NULL AND (sample_date = admission_date OR first_usable_lab <=> first_lab)"
+    return nearest.selectExpr(*map(quoted, patients.columns), *values, f"{has_labs} AS has_labs")
 
 
 def baseline_results(
