@@ -74,20 +74,29 @@ def test_ingest_types_and_deduplicates_events_only(spark, text_delivery, store):
     assert rows_of(store.load(staged_name("admissions")))[0] == ("a", None, ' H | "N" ', day(0), None, 1, 2.5)
 
 
-def test_staging_starts_over_after_a_stop_and_is_then_reused(spark, text_delivery, store, tmp_path):
+def test_staging_starts_over_after_a_stop_and_is_then_reused(spark, text_delivery, store):
     registry = Registry(spark, text_delivery)
     ingest(registry, store, ["persons", "admissions"])
     leave_half_written(store, staged_name("conditions"))
 
     fresh = stage_extracts(registry, store)
-    reused = stage_extracts(Registry(spark, str(tmp_path / "no such delivery")), store)
+    for name in EXTRACTS:
+        Path(text_delivery, f"{name}.txt").write_text("no longer readable\n")
+    reused = stage_extracts(registry, store)
     assert (fresh.action, reused.action) == ("ingested", "reused")
     for name in EXTRACTS:
         assert reused.tables[name].dtypes == fresh.tables[name].dtypes
         assert rows_of(reused.tables[name]) == rows_of(fresh.tables[name])
 
-    ingest(registry, store, ["persons"])
-    assert set(rows_of(resume_staged_extracts(spark, text_delivery, store.root), "action")) == {("ingested",)}
+
+def test_staging_never_mixes_runs_or_deliveries(spark, text_delivery, empty_delivery, store):
+    def start(delivery):
+        return resume_staged_extracts(spark, delivery, store.root).first().action
+
+    assert [start(empty_delivery), start(text_delivery), start(empty_delivery)] == ["ingested"] * 3
+    assert start(empty_delivery) == "reused"
+    ingest(Registry(spark, text_delivery), store, ["persons"])
+    assert start(empty_delivery) == "ingested"
 
 
 def test_half_written_tables_are_refused(store):

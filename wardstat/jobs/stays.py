@@ -1,7 +1,5 @@
 """Jobs on hospital stays and what was known at their start."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.coding import one_hot
@@ -15,12 +13,9 @@ from wardstat.operators.stays import admission_days, link_persons, repeated_stay
 from wardstat.operators.transfers import resolve_transfers
 from wardstat.plans.cohort import last_stays
 from wardstat.plans.protocol import CONDITION_FLAGS, DEFAULT_PROTOCOL, WAVES, Protocol
-from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
 from wardstat.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 _LINKED_COLUMNS = (
     *("id", "sex", "birth_date", "death_date", "center", "province"),
     *("admission_date", "discharge_date", "icu", "icu_days"),
@@ -35,16 +30,20 @@ def linked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_stay_per_patient(
-    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
-    """Each registered patient's latest stay and reinfection flag; logs how many were reinfected."""
-    registry = Registry(spark, data_dir)
+    """Each registered patient's latest stay and reinfection flag; notes how many were reinfected."""
+    registry, store = Registry(spark, data_dir), Store(spark, output_dir)
     linked = link_persons(last_stays(registry, protocol), registry["persons"])
     located = with_province(linked, registry["center_provinces"])
-    patients = scratch_table(located.selectExpr(*_LINKED_COLUMNS, "reinfected"))
-    total, reinfected = patients.selectExpr("count(*)", "count_if(reinfected = 1)").collect()[0]
-    share = 100 * reinfected / max(total, 1)
-    log.info("%d of %d patients were reinfected (%.3f%%)", reinfected, total, share)
+    patients = store.save("latest_stay_per_patient", located.selectExpr(*_LINKED_COLUMNS, "reinfected"))
+    counts = patients.selectExpr(
+        "count(*) AS patients", "count_if(reinfected = 1) AS reinfections", "100 * avg(reinfected) AS pct"
+    )
+    store.note("reinfections", counts.collect()[0].asDict())
     return patients
 
 

@@ -77,13 +77,13 @@ def ingest(registry: Registry, store: Store, names: Sequence[str]) -> dict[str,
 def stage_extracts(registry: Registry, store: Store, names: Sequence[str] = EXTRACTS) -> Staging:
     """Reuse the staged extracts if one run completed them all; otherwise ingest them all again.
 
-    Tables of different runs are never mixed, as they might come from different deliveries.
+    Tables of different runs are never mixed, and those staged from another folder are never reused.
     """
-    step = "-".join(("staging", *names))
-    if store.is_sealed(step, [staged_name(name) for name in names]):
+    settings = (registry.folder, *names)
+    if store.is_sealed("staging", settings, [staged_name(name) for name in names]):
         return Staging({name: store.load(staged_name(name)) for name in names}, "reused")
     results = ingest(registry, store, names)
-    store.seal(step)
+    store.seal("staging", settings)
     return Staging({name: result.table for name, result in results.items()}, "ingested")
 
 

@@ -1,5 +1,6 @@
 """The output folder of a job: Parquet tables, CSV exports, readable reports and run notes."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Mapping, Sequence
@@ -71,13 +72,16 @@ class Store:
         """When a table's write was committed; None for a missing or half-written table."""
         return files.modified_at(self.spark, self.path("tables", name, "_SUCCESS"))
 
-    def seal(self, step: str) -> None:
-        """Record that a step has written all of its output."""
-        files.write_text(self.spark, self.path("done", step), "")
+    def _seal_path(self, step: str, settings: tuple) -> str:
+        return self.path("done", f"{step}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}")
 
-    def is_sealed(self, step: str, tables: Sequence[str]) -> bool:
-        """Whether a step finished, and the tables it read and wrote are complete and unchanged."""
-        sealed_at = files.modified_at(self.spark, self.path("done", step))
+    def seal(self, step: str, settings: tuple) -> None:
+        """Record that a step has written all of its output under the given settings."""
+        files.write_text(self.spark, self._seal_path(step, settings), f"{settings!r}\n")
+
+    def is_sealed(self, step: str, settings: tuple, tables: Sequence[str]) -> bool:
+        """Whether a step finished under these settings, and its tables are complete and unchanged since."""
+        sealed_at = files.modified_at(self.spark, self._seal_path(step, settings))
         times = [sealed_at, *map(self.completed_at, tables)]
         return None not in times and sealed_at == max(times)
 

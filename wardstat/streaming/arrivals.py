@@ -1,7 +1,8 @@
 """Reading arriving extract files, and running streams until they have caught up."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,6 +31,20 @@ def read_arrivals(
     return reader.parquet(f"{inbox}/{name}")
 
 
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    Spark's streaming deduplication shuffles every row, so a row delivered a billion times would
+    swamp one task. Copies that lie close together are therefore dropped before the shuffle.
+    """
+    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates()
+
+
 def catch_up(store: Store, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the named streams side by side over everything that has arrived, then stop them."""
     spark = store.spark

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.dates import registry_date
+from wardstat.operators.shaping import drop_unknown
 from wardstat.sources.registry import typed
 from wardstat.sources.store import Store
-from wardstat.streaming.arrivals import append_streams, read_arrivals
+from wardstat.streaming.arrivals import append_streams, first_arrivals, read_arrivals
 
 
 def stream_dose_ledger(
@@ -18,7 +19,7 @@ def stream_dose_ledger(
     """
     raw = read_arrivals(spark, inbox, "doses", files_per_batch)
     streams = {
-        "dose_ledger": typed(raw, "doses").where("dose_date IS NOT NULL").dropDuplicates(),
+        "dose_ledger": first_arrivals(drop_unknown(typed(raw, "doses"), ["dose_date"])),
         "undated_doses": raw.where(registry_date("dose_date").isNull()),
     }
     ledger = append_streams(Store(spark, output_dir), streams)["dose_ledger"]
