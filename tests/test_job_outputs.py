@@ -118,6 +118,12 @@ def test_the_imputed_report_carries_one_selection_everywhere(spark, small_delive
     assert curves.groupby(["analysis", "item"])["estimate"].is_monotonic_decreasing.all()
     assert len(list((tmp_path / "hazard_ratios" / "reports").iterdir())) == 8
 
+    staged = Store(spark, str(tmp_path / "staged"))
+    assert len(computed(study.study_with_labs(spark, small_delivery, staged.root))) == 15
+    direct = summary.query("analysis == 'immunisation' and measure == 'hazard_ratio'")
+    ratios = dict(rows_of(staged.load("cox_immunisation_model"), "term", "hazard_ratio"))
+    assert ratios == pytest.approx(dict(zip(direct["item"], direct["estimate"])))
+
 
 def test_gates_hand_on_the_patients_that_pass(spark, odd_delivery, tmp_path):
     store = Store(spark, str(tmp_path))
