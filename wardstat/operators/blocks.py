@@ -58,6 +58,18 @@ def _gather_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks for the cache. Flags, ages and days fit two bytes each, a quarter of a double."""
+    for block in _gather_blocks(batches):
+        with np.errstate(invalid="ignore"):
+            narrow = block.astype(np.int16)
+        yield _wrap(narrow if np.array_equal(narrow, block) else block)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (block.astype(np.float64, copy=False) for block in _unwrap(batches))
+
+
 def _fold(summaries: Iterable[Summary], merge: Merge) -> list[Summary]:
     """The merged summary in a list, which is empty if there was nothing to merge."""
     merged = []
@@ -81,9 +93,9 @@ class RowBlocks:
         self._read = _gather_blocks
 
     def __enter__(self) -> "RowBlocks":
-        packed = self._source.mapInArrow(lambda rows: map(_wrap, _gather_blocks(rows)), _PAYLOAD)
+        packed = self._source.mapInArrow(_pack, _PAYLOAD)
         self._source = materialise(packed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._read = _unwrap
+        self._read = _unpack
         return self
 
     def __exit__(self, *error: object) -> None:
