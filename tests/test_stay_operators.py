@@ -1,5 +1,7 @@
 """The rules that turn stays into patients, each at its boundaries."""
 
+import datetime
+
 import pytest
 
 from tests.support import day, rows_of
@@ -104,12 +106,15 @@ def test_waves_include_both_ends_and_the_earliest_period_wins(table):
             ("Wave 9", day(10), day(20)),
             ("Nameless", day(30), day(30)),
             ("Wave backwards", day(50), day(40)),
+            ("Wave 7 still open", day(60), datetime.date.max),
+            ("Wave 8 inside", day(70), day(80)),
         ],
         "period_name string, start_date date, end_date date",
     )
-    days = [(day(n),) for n in (-1, 0, 10, 11, 20, 30, 45)] + [(None,)]
+    days = [(day(n),) for n in (-1, 0, 10, 11, 20, 30, 45, 75, 9000)] + [(None,)]
     waves = periods.with_wave(table(days, "admission_date date"), calendar)
-    assert [wave for _, wave in rows_of(waves)] == ["Unknown", "1", "1", "2", "2"] + ["Unknown"] * 3
+    expected = ["Unknown", "1", "1", "2", "2", "Unknown", "Unknown", "7", "7", "Unknown"]
+    assert [wave for _, wave in rows_of(waves)] == expected
 
 
 def test_doses_and_immunisation_strata(table):

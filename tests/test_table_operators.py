@@ -65,6 +65,14 @@ def test_membership_is_false_for_null_keys(table):
     assert rows_of(flagged) == [(1, "it's", True), (2, "b", False), (3, None, False)]
 
 
+@pytest.mark.parametrize(("rows", "hinted"), [(10, True), (300_000, False)])
+def test_only_small_dictionaries_are_broadcast(spark, tmp_path, capsys, rows, hinted):
+    folder = str(tmp_path / "a name with spaces, 100%")
+    spark.range(rows).selectExpr("md5(string(id)) AS entry").write.parquet(folder)
+    joins.broadcast_dictionary(spark.read.parquet(folder)).explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
 def test_salting_spreads_identical_rows_of_a_hot_key(spark):
     rows = spark.range(0, 6000, numPartitions=12).selectExpr("IF(id % 3 = 0, -1, id) AS key")
     settings = {

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.coding import percent
 from wardstat.functions.formatting import dotted_thousands
+from wardstat.operators.joins import broadcast_dictionary
 
 
 def with_province(df: DataFrame, center_provinces: DataFrame) -> DataFrame:
     """Add the ``province`` of each row's ``center``; an unlisted hospital is its own province."""
-    located = df.join(center_provinces, "center", "left")
+    located = df.join(broadcast_dictionary(center_provinces), "center", "left")
     return located.withColumn("province", F.expr("coalesce(province, center)"))
 
 
@@ -24,7 +25,7 @@ def with_center_type(df: DataFrame, center_types: DataFrame, aliases: DataFrame)
         .groupBy(F.expr("coalesce(center, hospital) AS center"))
         .agg(F.expr("count(*) > 0 AS matched"), F.expr("min(type_center) AS type_center"))
     )
-    typed = df.join(directory, "center", "left")
+    typed = df.join(broadcast_dictionary(directory), "center", "left")
     return typed.withColumn("matched", F.expr("coalesce(matched, FALSE)"))
 
 

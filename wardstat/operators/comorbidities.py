@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal, quoted
+from wardstat.operators.joins import broadcast_dictionary
 
 _MASK_BITS = 64
 
@@ -25,7 +26,7 @@ def with_history(
     bits = " ".join(f"WHEN {literal(flag)} THEN shiftleft(1L, {i})" for i, flag in enumerate(flags))
     group_bits = groups.selectExpr("description", f"CASE flag {bits} END AS bit")
     histories = (
-        conditions.join(group_bits, "description", "left")
+        conditions.join(broadcast_dictionary(group_bits), "description", "left")
         .groupBy("id")
         .agg(F.expr("bit_or(coalesce(bit, 0L)) AS history"))
     )
@@ -57,7 +58,7 @@ def flags_as_of(
         F.expr(f"min(IF(flag = {literal(flag)}, day, NULL)) AS {quoted(flag)}") for flag in flags
     ]
     onsets = (
-        conditions.join(groups, "description")
+        conditions.join(broadcast_dictionary(groups), "description")
         .selectExpr("id", "flag", f"{day} AS day")
         .groupBy("id")
         .agg(*first_days)

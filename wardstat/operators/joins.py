@@ -1,11 +1,11 @@
 """Joins that stay safe when a side is larger, or a key hotter, than expected.
 
-Dictionary joins carry no hint: Spark broadcasts a dictionary only while its measured size is under
-the session's threshold, and otherwise shuffles it and splits skewed partitions. The helpers here
-cover what Spark cannot measure in advance, namely aggregates that are joined back to their rows.
+A side is broadcast only after it has been measured. One that is too large is left to Spark, which
+shuffles it and splits skewed partitions.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from wardstat.functions.sql import literal, quoted
 from wardstat.session import scratch_table
+from wardstat.sources import files
 
 BROADCAST_ROWS_SETTING = "spark.wardstat.broadcastRows"
 TASK_ROWS_SETTING = "spark.wardstat.taskRows"
 
 _INLINE_KEYS = 1000
+_DICTIONARY_BYTES = 4 * 2**20
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -39,6 +41,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def broadcast_dictionary(dictionary: DataFrame) -> DataFrame:
+    """A lookup table marked for broadcast if it comes from a few small files, else unchanged.
+
+    Spark's own estimate multiplies up when dictionaries are joined to each other, and streams have
+    no adaptive execution to correct it.
+    """
+    paths = dictionary.inputFiles()
+    sizes = accumulate(files.size_of(dictionary.sparkSession, path) for path in paths)
+    return F.broadcast(dictionary) if paths and all(size <= _DICTIONARY_BYTES for size in sizes) else dictionary
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """The summary as a broadcast table if it proves small when computed, else unchanged."""
     spark = summary.sparkSession

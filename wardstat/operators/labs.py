@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardstat.functions.dates import registry_date
 from wardstat.functions.sql import literal, quoted
 from wardstat.functions.text import decimal_number, trimmed, usable_measurement
-from wardstat.operators.joins import salted_join
+from wardstat.operators.joins import broadcast_dictionary, salted_join
 from wardstat.operators.shaping import drop_unknown
 
 _MAX_LABS = 1000
@@ -42,7 +42,7 @@ class LabHistory:
         return (
             self.extract.where("analyte IS NOT NULL")
             .withColumn("analyte", key)
-            .join(dictionary, "analyte")
+            .join(broadcast_dictionary(dictionary), "analyte")
             .withColumn("number", decimal_number("value_text"))
             .withColumn("lab_value", usable_measurement("number"))
         )

@@ -5,23 +5,42 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.sql import quoted
 from wardstat.functions.text import second_word
+from wardstat.operators.joins import broadcast_dictionary
 
 UNKNOWN_WAVE = "Unknown"
 
+_BLOCK_DAYS = 64
+
+
+def _block(day: str) -> str:
+    return f"floor(unix_date({day}) / {_BLOCK_DAYS})"
+
+
+def _stretches(periods: DataFrame) -> DataFrame:
+    """The calendar per block of days, cut into stretches that do not overlap and have one period each."""
+    blocks = f"explode(sequence({_block('start_date')}, {_block('end_date')})) AS _block"
+    cuts = "array_sort(array_distinct(periods.start_date || transform(periods.end_date, day -> day + 1)))"
+    winner = "get(filter(periods, period -> _from >= period.start_date AND _from <= period.end_date), 0)"
+    return (
+        periods.where("start_date <= end_date")
+        .selectExpr(blocks, "struct(start_date, period_name, end_date) AS period")
+        .groupBy("_block")
+        .agg(F.expr("array_sort(collect_list(period)) AS periods"))
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("*", "posexplode(cuts) AS (place, _from)")
+        .selectExpr("_block", "_from", "get(cuts, place + 1) AS _until", f"{winner}.period_name AS period_name")
+    )
+
 
 def with_period(df: DataFrame, periods: DataFrame, day: str) -> DataFrame:
     """Add the ``period_name`` of the period that contains ``day``, ends included, or null.
 
-    Among overlapping periods the earliest start wins, then the smallest name. The calendar is
-    spread into one row per day, which turns the interval join into a plain equi-join.
+    Among overlapping periods the earliest start wins, then the smallest name. Joining on blocks of
+    days turns the interval join into an equi-join.
     """
-    calendar = (
-        periods.where("start_date <= end_date")
-        .selectExpr("explode(sequence(start_date, end_date)) AS _day", "start_date", "period_name")
-        .groupBy("_day")
-        .agg(F.expr("min(struct(start_date, period_name)).period_name AS period_name"))
-    )
-    return df.join(calendar, F.expr(f"{quoted(day)} = _day"), "left").drop("_day")
+    day = quoted(day)
+    inside = F.expr(f"{_block(day)} = _block AND {day} >= _from AND {day} < _until")
+    return df.join(broadcast_dictionary(_stretches(periods)), inside, "left").drop("_block", "_from", "_until")
 
 
 def with_wave(df: DataFrame, periods: DataFrame, day: str = "admission_date") -> DataFrame:
