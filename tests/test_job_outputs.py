@@ -17,6 +17,7 @@ from wardstat.jobs import (
     labs,
     models,
     study,
+    survival,
     survival_sql,
 )
 from wardstat.plans.protocol import DEFAULT_PROTOCOL
@@ -60,6 +61,17 @@ def test_results_handed_through_storage_are_right(spark, small_delivery, finishe
     assert_same_rows(Store(spark, str(finished)).load(name).toArrow(), expected)
 
 
+def test_further_jobs_start_from_the_built_cohort(spark, small_delivery, finished):
+    elderly = dataclasses.replace(DEFAULT_PROTOCOL, min_age=65)
+    reused, rebuilt = (survival.kaplan_meier_curves(spark, folder, elderly) for folder in (finished, small_delivery))
+    assert rows_of(reused) == rows_of(rebuilt)
+    assert all("/tables/candidates/" in file for file in reused.inputFiles())
+    with pytest.raises(ValueError, match="other thresholds"):
+        survival.kaplan_meier_curves(spark, str(finished), dataclasses.replace(DEFAULT_PROTOCOL, outcome_days=7))
+    with pytest.raises(ValueError, match="without labs"):
+        cohort.attrition_funnel(spark, str(finished))
+
+
 def test_the_notes_account_for_every_patient(spark, finished):
     store = Store(spark, str(finished))
     trimming, model = note(finished, "trimming"), note(finished, "Table_6_Cox_Model_Report")

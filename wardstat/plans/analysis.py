@@ -79,7 +79,7 @@ class Analysis:
         *,
         with_labs: bool = False,
     ) -> "Analysis":
-        """The analysis of the delivery in ``data_dir``, straight from its extracts."""
+        """The analysis of the cohort that ``Cohort.read`` finds in ``data_dir``."""
         cohort = Cohort.read(spark, data_dir, protocol, with_labs=with_labs)
         return cls(study_patients(cohort.patients), protocol)
 

@@ -28,6 +28,9 @@ from wardstat.plans.protocol import (
 )
 from wardstat.session import scratch_table
 from wardstat.sources.registry import Registry
+from wardstat.sources.store import Store
+
+_CANDIDATES = "candidates"
 
 
 def lab_history(registry: Registry) -> LabHistory:
@@ -81,37 +84,65 @@ def stay_attrition(candidates: DataFrame, rules: Sequence[Exclusion]) -> DataFra
     return attrition(stays, rules, weight="IF(is_latest, 1, stay_count - 1)")
 
 
+def _gather_settings(protocol: Protocol) -> tuple:
+    """The thresholds that are built into the candidates. All others apply later."""
+    return (
+        protocol.reinfection_days,
+        protocol.lab_days_after,
+        protocol.dose_lag_days,
+        protocol.outcome_days,
+        protocol.tolerated_days,
+    )
+
+
 class Cohort:
-    """The cohort of one delivery. Each part is computed once, when it is first asked for."""
+    """The cohort among stored ``gather_candidates``. Each part is computed when first asked for."""
 
-    def __init__(
-        self, registry: Registry, protocol: Protocol = DEFAULT_PROTOCOL, *, with_labs: bool = False
-    ):
-        self.registry = registry
+    def __init__(self, gathered: DataFrame, protocol: Protocol = DEFAULT_PROTOCOL):
+        self._gathered = gathered
         self.protocol = protocol
-        self.with_labs = with_labs
-        self.rules = eligibility_rules(protocol, with_labs)
+        self.with_labs = "has_labs" in gathered.columns
+        self.rules = eligibility_rules(protocol, self.with_labs)
 
     @classmethod
-    def read(
+    def build(
         cls,
-        spark: SparkSession,
-        data_dir: str,
+        registry: Registry,
         protocol: Protocol = DEFAULT_PROTOCOL,
         *,
         with_labs: bool = False,
+        store: Store | None = None,
+    ) -> "Cohort":
+        """The cohort of a delivery. Given a ``store``, it is kept there for ``read`` to pick up."""
+        gathered = gather_candidates(registry, protocol, with_labs=with_labs)
+        if store is None:
+            return cls(scratch_table(gathered), protocol)
+        stored = store.save(_CANDIDATES, gathered)
+        store.seal(_CANDIDATES, _gather_settings(protocol))
+        return cls(stored, protocol)
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL, *, with_labs: bool = False
     ) -> "Cohort":
-        """The cohort of the delivery in ``data_dir``."""
-        return cls(Registry(spark, data_dir), protocol, with_labs=with_labs)
+        """The cohort in ``data_dir``: a delivery, or an output folder in which one has been built."""
+        built = Store(spark, data_dir)
+        if built.completed_at(_CANDIDATES) is None:
+            return cls.build(Registry(spark, data_dir), protocol, with_labs=with_labs)
+        if not built.is_sealed(_CANDIDATES, _gather_settings(protocol), [_CANDIDATES]):
+            raise ValueError(f"the cohort in {data_dir} was built with other thresholds")
+        gathered = built.load(_CANDIDATES)
+        if with_labs and "has_labs" not in gathered.columns:
+            raise ValueError(f"the cohort in {data_dir} was built without labs")
+        return cls(gathered if with_labs else gathered.drop("has_labs", *LABS), protocol)
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The stored ``gather_candidates``, with the verdict of the hospital coverage gate.
+        """The candidates with the verdict of the hospital coverage gate.
 
         Nobody is excluded yet, so the gate and the flow chart read the same rows as the cohort.
         """
-        gathered = gather_candidates(self.registry, self.protocol, with_labs=self.with_labs)
-        rows = scratch_table(gathered).withColumn("is_latest", F.lit(True))
+        rows = self._gathered.withColumn("is_latest", F.lit(True))
         coverage = center_coverage(rows.where("registered"), max_absent_pct=self.protocol.max_absent_pct)
         return with_membership(rows, coverage.where("dropped"), "center", "center_dropped")
 

@@ -51,7 +51,7 @@ class Models:
         protocol: Protocol = DEFAULT_PROTOCOL,
         labs: Sequence[str] = (),
     ) -> "Models":
-        """The models of the delivery in ``data_dir``, straight from its extracts."""
+        """The models of the cohort that ``Cohort.read`` finds in ``data_dir``."""
         analysis = Analysis.read(spark, data_dir, protocol, with_labs=bool(labs))
         return cls(analysis.patients, protocol, labs)
 
