@@ -95,12 +95,12 @@ def test_salting_spreads_identical_rows_of_a_hot_key(spark):
 
 
 def test_block_sums_merge_through_a_tree_of_many_tasks(spark):
-    numbers = spark.range(0, 50_000, numPartitions=20)
-    with RowBlocks(numbers, ["1", "id"]) as blocks:
+    numbers = spark.range(0, 400_000, numPartitions=20)
+    with RowBlocks.cached(numbers, ["1", "id % 50000"], rows=400_000) as blocks:
         (products,) = blocks.reduce(lambda block: (block.T @ block,))
         spark.catalog.clearCache()
         (after_losing_the_cache,) = blocks.reduce(lambda block: (block.T @ block,))
-    matrix = np.column_stack([np.ones(50_000), np.arange(50_000)])
+    matrix = np.column_stack([np.ones(400_000), np.arange(400_000) % 50_000])
     assert np.array_equal(products, matrix.T @ matrix)
     assert np.array_equal(products, after_losing_the_cache)
-    assert RowBlocks(numbers.limit(0), ["id"]).reduce(lambda block: (block.sum(axis=0),)) is None
+    assert RowBlocks.of(numbers.limit(0), ["id"]).reduce(lambda block: (block.sum(axis=0),)) is None

@@ -8,6 +8,8 @@ rows or tasks.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -78,35 +80,45 @@ def _fold(summaries: Iterable[Summary], merge: Merge) -> list[Summary]:
     return merged
 
 
-class RowBlocks:
-    """Numeric expressions over a table, seen as distributed matrices.
-
-    Used as a context manager, the blocks stay cached on the executors between passes. They are
-    checkpointed too, so a pass carries no lineage and a lost executor's blocks are simply read again.
-
-    Give ``partitions`` for a table that comes straight from a shuffle, which counting them would run.
-    """
+def _numbered(df: DataFrame, expressions: Sequence[str]) -> DataFrame:
+    return df.selectExpr(*(f"{expression} AS x{i}" for i, expression in enumerate(expressions)))
 
-    def __init__(self, df: DataFrame, expressions: Sequence[str], partitions: int | None = None):
-        self._source = df.selectExpr(*(f"{expression} AS x{i}" for i, expression in enumerate(expressions)))
-        self._partitions = partitions
-        self._read = _gather_blocks
 
-    def __enter__(self) -> "RowBlocks":
-        packed = self._source.mapInArrow(_pack, _PAYLOAD)
-        self._source = materialise(packed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._read = _unpack
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._source.unpersist()
-
-    def reduce(
-        self, summarise: Callable[[np.ndarray], Summary], merge: Merge = add_summaries
-    ) -> Summary | None:
+@dataclass(frozen=True)
+class RowBlocks:
+    """A numeric table seen as distributed matrices."""
+
+    _source: DataFrame
+    _read: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
+    _partitions: int
+
+    @classmethod
+    def of(cls, df: DataFrame, expressions: Sequence[str], partitions: int | None = None) -> "RowBlocks":
+        """The blocks of some SQL expressions over a table.
+
+        Give ``partitions`` for a table that comes straight from a shuffle, which counting them would run.
+        """
+        source = _numbered(df, expressions)
+        return cls(source, _gather_blocks, partitions or source.rdd.getNumPartitions())
+
+    @classmethod
+    @contextmanager
+    def cached(cls, df: DataFrame, expressions: Sequence[str], rows: int) -> Iterator["RowBlocks"]:
+        """The same for many passes over about ``rows`` rows, kept on the executors until the context ends.
+
+        The blocks are checkpointed too, so a pass carries no lineage and a lost executor's blocks are
+        simply read again.
+        """
+        stored = materialise(_numbered(df, expressions).mapInArrow(_pack, _PAYLOAD))
+        partitions = max(min(stored.rdd.getNumPartitions(), math.ceil(rows / _BLOCK_ROWS)), 1)
+        blocks = stored.coalesce(partitions).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            yield cls(blocks, _unpack, partitions)
+        finally:
+            blocks.unpersist()
+
+    def reduce(self, summarise: Callable[[np.ndarray], Summary], merge: Merge = add_summaries) -> Summary | None:
         """One pass: summarise every block and merge the results. None for an empty table."""
-        if self._partitions is None:
-            self._partitions = self._source.rdd.getNumPartitions()
         read = self._read
 
         def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,7 @@ def _sums_by_lookup(df: DataFrame, columns: Sequence[str], vectors: DataFrame) -
         return (sum(_rank_sums(ranks_of(block[at : at + _CHUNK_ROWS])) for at in starts),)
 
     try:
-        return RowBlocks(df, list(map(quoted, columns))).reduce(summarise)
+        return RowBlocks.of(df, list(map(quoted, columns))).reduce(summarise)
     finally:
         lookups.unpersist()
 
@@ -100,7 +100,7 @@ def _sums_by_join(
         .groupBy("key")
         .agg(F.expr("map_from_entries(collect_list(struct(variable, ranks))) AS by_variable"))
     )
-    blocks = RowBlocks(rows, [f"concat({in_order})"], partitions)
+    blocks = RowBlocks.of(rows, [f"concat({in_order})"], partitions)
     return blocks.reduce(lambda block: (_rank_sums(block.reshape(-1, width, width)),))
 
 

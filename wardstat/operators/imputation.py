@@ -216,6 +216,6 @@ def fit_imputer(
     if not names:
         return Imputer((), np.zeros(0), np.zeros((0, 1)), floor)
     _, means, scales, largest = np.array([found[name] for name in names]).T
-    with RowBlocks(df, list(map(quoted, names))) as blocks:
+    with RowBlocks.cached(df, list(map(quoted, names)), rows=found[0]) as blocks:
         weights = _settle_chain(blocks, means, scales, floor, max_sweeps, tolerance * largest.max())
     return Imputer(tuple(names), means, weights, floor)

@@ -273,7 +273,7 @@ def fit_cox_models(
         return {}
     slots = F.broadcast(df.sparkSession.createDataFrame(index.keys))
     cells = rows.join(slots, ["_model", "_stratum", "_day"]).sortWithinPartitions("_slot", "_died")
-    with RowBlocks(cells, ["2 * _slot + _died", *map(quoted, terms)]) as blocks:
+    with RowBlocks.cached(cells, ["2 * _slot + _died", *map(quoted, terms)], index.leaving.sum()) as blocks:
         searches = _maximise(_Likelihood(blocks, index), index)
     return {
         model: _summarise(search, terms, center, own if strata else {None: own[0]}, index)

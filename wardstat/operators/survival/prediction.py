@@ -11,6 +11,7 @@ from wardstat.functions.sql import literal, quoted
 from wardstat.operators.blocks import RowBlocks, Summary
 from wardstat.operators.joins import local_table
 from wardstat.operators.survival.cox import CoxFit
+from wardstat.operators.survival.design import is_complete
 
 
 def typical_patient(fit: CoxFit, at_mean: Sequence[str]) -> np.ndarray:
@@ -42,12 +43,13 @@ def survival_if(fit: CoxFit, stratum: object, day: int) -> Column:
     return F.expr(f"exp(-double({literal(hazard)}) * exp({fit.linear_predictor()}))")
 
 
-def _survival_sums(block: np.ndarray, hazards: list[np.ndarray]) -> Summary:
-    """Per model, the rows' summed survival under each of its cumulative ``hazards``."""
+def _survival_sums(block: np.ndarray, models: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Summary:
+    """Per model, its rows' summed survival under each of its cumulative hazards."""
     sums = []
-    for model, levels in enumerate(hazards):
-        risks, counts = np.unique(block[block[:, 0] == model, 1], return_counts=True)
-        sums.append(counts @ np.exp(-np.outer(risks, levels)))
+    for number, (center, coef, hazards) in enumerate(models):
+        own = block[block[:, 0] == number, 1:]
+        risks, counts = np.unique(np.exp((own - center) @ coef), return_counts=True)
+        sums.append(counts @ np.exp(-np.outer(risks, hazards)))
     return tuple(sums)
 
 
@@ -56,24 +58,19 @@ def adjusted_curves_by_model(
 ) -> DataFrame:
     """The ``adjusted_curves`` of each group of ``by`` under its own fit, all from one pass.
 
-    The group is given as text in the column ``model``.
+    ``fits`` are those of ``fit_cox_models``. The group is given as text in the column ``model``.
     """
-    grids = [
-        np.array([baseline.through(np.array(days)) for baseline in fit.baselines.values()])
-        for fit in fits.values()
-    ]
+    schema = "model string, stratum string, followup_day int, survival double"
+    if not fits:
+        return local_table(df.sparkSession, [], schema)
+    terms = next(iter(fits.values())).terms
+    grids = [np.array([own.through(np.array(days)) for own in fit.baselines.values()]) for fit in fits.values()]
     # Survival under a hazard of 0 is 1, so the first sum of each model counts its patients.
     hazards = [np.unique(np.append(0, grid)) for grid in grids]
-    tests = [f"{quoted(by)} = {literal(model)}" if by else "TRUE" for model in fits]
-    numbers = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests))
-    risks = " ".join(
-        f"WHEN {test} THEN exp({fit.linear_predictor()})"
-        for test, fit in zip(tests, fits.values(), strict=True)
-    )
-    sums = None
-    if fits:
-        scored = df.selectExpr(f"CASE {numbers} END AS model", f"CASE {risks} END AS risk").dropna()
-        sums = RowBlocks(scored, ["model", "risk"]).reduce(partial(_survival_sums, hazards=hazards))
+    models = [(fit.center, fit.coef, levels) for fit, levels in zip(fits.values(), hazards, strict=True)]
+    number = f"array_position({literal(fits)}, {quoted(by)}) - 1" if by else "0"
+    blocks = RowBlocks.of(df.where(is_complete(terms)), [number, *map(quoted, terms)])
+    sums = blocks.reduce(partial(_survival_sums, models=models))
 
     rows = []
     for (model, fit), grid, levels, total in zip(fits.items(), grids, hazards, sums or ()):
@@ -81,7 +78,6 @@ def adjusted_curves_by_model(
         survival = np.minimum.accumulate(total / total[0])[np.searchsorted(levels, grid)]
         for stratum, curve in zip(fit.baselines, survival, strict=True):
             rows += [(str(model), str(stratum), *point) for point in zip(days, curve, strict=True)]
-    schema = "model string, stratum string, followup_day int, survival double"
     return local_table(df.sparkSession, rows, schema)
 
 
