@@ -16,11 +16,12 @@ from wardstat.jobs import (
     descriptive_sql,
     labs,
     models,
+    stays,
     study,
     survival,
     survival_sql,
 )
-from wardstat.plans.protocol import DEFAULT_PROTOCOL
+from wardstat.plans.protocol import DEFAULT_PROTOCOL, LABS
 from wardstat.sources.store import Store
 
 
@@ -158,6 +159,23 @@ def test_the_winsorised_history_keeps_every_row(spark, odd_delivery, tmp_path):
     assert (ranges.values == limits.loc[ranges.index, ["n", "lower_limit", "upper_limit"]].values).all()
 
 
+def test_only_patients_with_over_two_stays_are_listed_for_review(spark, odd_delivery, tmp_path):
+    repeated = stays.repeat_stays(spark, odd_delivery, str(tmp_path))
+    listed = Store(spark, str(tmp_path)).read_export("stays_to_review", repeated.schema)
+    assert rows_of(listed) == rows_of(repeated.where("stay_count > 2")) != []
+
+
+def test_the_imputed_cohort_is_rounded_and_keeps_its_other_nulls(spark, small_delivery, tmp_path):
+    store = Store(spark, str(tmp_path))
+    filled = cohort.cohort_impute_labs(spark, small_delivery, store.root).toPandas().set_index("id")
+    stored, nulls = store.load("imputed_cohort"), note(tmp_path, "imputation")
+    assert rows_of(store.read_export("imputed_cohort", stored.schema)) == rows_of(stored)
+    assert stored.toPandas().set_index("id").loc[filled.index, list(LABS)].equals(filled[list(LABS)].round(2))
+    assert nulls["nulls_after"] == {name: n for name, n in nulls["nulls_before"].items() if name not in LABS}
+    assert filled["cells_imputed"].sum() == sum(nulls["nulls_before"][lab] for lab in LABS)
+    assert nulls["nulls_after"]["death_date"] > 0
+
+
 def test_a_newer_delivery_replaces_the_stored_cohort(spark, odd_delivery, small_delivery, tmp_path):
     first = cohort.cohort_refresh_upsert(spark, odd_delivery, str(tmp_path)).toPandas()
     second = cohort.cohort_refresh_upsert(spark, small_delivery, str(tmp_path)).toPandas()
