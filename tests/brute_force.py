@@ -21,12 +21,13 @@ def _efron(x, time, died, strata, coef):
     for stratum, t in set(zip(strata[died], time[died])):
         at_risk = (strata == stratum) & (time >= t)
         rows, dying = x[at_risk], (died & (time == t))[at_risk]
-        for k in range(dying.sum()):
-            weights = risk[at_risk] * (1 - dying * k / dying.sum())
-            mean = weights @ rows / weights.sum()
-            loglik -= np.log(weights.sum())
-            gradient -= mean
-            information += ((rows - mean).T * weights) @ (rows - mean) / weights.sum()
+        # One row of weights per death: the k-th sees the dying at the share 1 - k/d.
+        weights = risk[at_risk] * (1 - np.outer(np.arange(dying.sum()) / dying.sum(), dying))
+        shares = weights / weights.sum(axis=1, keepdims=True)
+        means = shares @ rows
+        loglik -= np.log(weights.sum(axis=1)).sum()
+        gradient -= means.sum(axis=0)
+        information += (rows.T * shares.sum(axis=0)) @ rows - means.T @ means
     return loglik, gradient, information
 
 
