@@ -36,6 +36,12 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_now(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run made."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)
