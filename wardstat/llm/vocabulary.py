@@ -1,0 +1,124 @@
+"""The words that each language's n-gram model knows, and texts as trigrams of their ids."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardstat.llm.arrays import mix, offsets_of, owners_of, ragged_range
+from wardstat.llm.texts import Words, text_blocks
+from wardstat.llm.workspace import Workspace
+
+# An n-gram is one 63-bit number: a model's number above three word ids, of which the first may be 0.
+WORD_BITS = 17
+WORD_MASK = (1 << WORD_BITS) - 1
+MODEL_SHIFT = 3 * WORD_BITS
+UNKNOWN, START, END = 0, 1, 2
+
+_FIRST_WORD = 3
+_OWN_MODELS = 4095
+_SPELLS_WORDS = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
+
+
+class Trigrams(NamedTuple):
+    """The trigrams of a block of texts with the row of each, and every text's model and unknown words.
+
+    A text is three start marks, its words and an end mark, so its first trigram predicts nothing.
+    """
+
+    gram: np.ndarray
+    row: np.ndarray
+    model: np.ndarray
+    n_unknown: np.ndarray
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Word ids in a sorted hash array. Model ``n`` is that of ``languages[n - 1]``; 0 pools all others.
+
+    ``sizes`` counts the tokens that each model predicts, and ``unknown_words`` the distinct words
+    that its unknown token stands for.
+    """
+
+    languages: list[str]
+    hashes: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+    unknown_words: np.ndarray
+    n_tokens: int
+
+    def trigrams(self, block: pa.RecordBatch) -> Trigrams:
+        """Encode a block with the columns ``language`` and ``text``."""
+        model = _model_numbers(block["language"], self.languages)
+        hashes, row = _model_words(block["text"], model)
+        occurrence, distinct = pd.factorize(hashes)
+        ids = look_up(self.hashes, self.ids, distinct, UNKNOWN)[occurrence]
+        counts = np.bincount(row, minlength=len(block))
+        bounds = offsets_of(counts + 4)
+        tokens = np.full(bounds[-1], START)
+        tokens[np.arange(len(row)) + 4 * row + 3] = ids
+        tokens[bounds[1:] - 1] = END
+        grams = tokens[:-2] << 2 * WORD_BITS | tokens[1:-1] << WORD_BITS | tokens[2:]
+        grams = grams[ragged_range(bounds[:-1], counts + 2)] | np.repeat(model << MODEL_SHIFT, counts + 2)
+        return Trigrams(grams, owners_of(counts + 2), model, np.bincount(row[ids == UNKNOWN], minlength=len(block)))
+
+
+def look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """The values stored beside some of a sorted array of hashes."""
+    if not len(hashes):
+        return np.full(len(wanted), default, values.dtype)
+    place = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    return np.where(hashes[place] == wanted, values[place], default)
+
+
+def count_vocabulary(texts: DataFrame, min_share: float, workspace: Workspace) -> Vocabulary:
+    """Count all words of ``language`` and ``text``, and keep those frequent enough in their language.
+
+    A word is known if it occurs twice and makes up ``min_share`` of its language, so a language
+    has at most ``1 / min_share`` words however large the corpus is. That bounds what is broadcast.
+    """
+    if min_share * (WORD_MASK - _FIRST_WORD) < 1:
+        raise ValueError(f"min_share must be at least 1 / {WORD_MASK - _FIRST_WORD}")
+    by_size = texts.groupBy("language").count().orderBy(F.desc("count"), "language")
+    languages = sorted(row.language for row in by_size.limit(_OWN_MODELS).collect())
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            model = _model_numbers(block["language"], languages)
+            hashes, row = _model_words(block["text"], model)
+            occurrence, distinct = pd.factorize(hashes)
+            owner = np.empty(len(distinct), np.int64)
+            owner[occurrence] = model[row]
+            yield pa.record_batch({"model": owner, "word": distinct.view(np.int64), "n": np.bincount(occurrence)})
+
+    partial = texts.select("language", "text").mapInArrow(count, "model long, word long, n long")
+    counts = workspace.step(partial.groupBy("model", "word").agg(F.sum("n").alias("n")))
+    totals = counts.groupBy("model").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toArrow()
+    frequent = counts.join(F.broadcast(texts.sparkSession.createDataFrame(totals)), "model").where(
+        F.col("n") >= F.greatest(F.lit(2), F.col("tokens") * min_share)
+    )
+    known = frequent.toArrow().sort_by([("model", "ascending"), ("n", "descending"), ("word", "ascending")])
+    sizes = np.bincount(known["model"].to_numpy(), minlength=len(languages) + 1)
+    words = np.bincount(totals["model"].to_numpy(), totals["words"].to_numpy(), len(sizes))
+    hashes, ids = known["word"].to_numpy().view(np.uint64), ragged_range(np.full(len(sizes), _FIRST_WORD), sizes)
+    order = np.argsort(hashes)
+    n_tokens = int(totals["tokens"].to_numpy().sum())
+    return Vocabulary(languages, hashes[order], ids[order], sizes + 2, np.maximum(words - sizes, 1), n_tokens)
+
+
+def _model_numbers(column: pa.Array, languages: list[str]) -> np.ndarray:
+    return pc.index_in(column, pa.array(languages, column.type)).fill_null(-1).to_numpy().astype(np.int64) + 1
+
+
+def _model_words(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word and its model, and its row. Bare ASCII punctuation is no word of a language."""
+    words = Words(texts)
+    is_word = np.logical_or.reduceat(_SPELLS_WORDS[words.data], words.start)
+    row = owners_of(words.counts)[is_word]
+    return words.hashes()[is_word] ^ mix(model)[row], row
