@@ -59,12 +59,16 @@ class KeyedRows:
         return self.table.select(F.col(self.key).cast("long").alias("key"), *named)
 
     def attach(self, results: DataFrame) -> DataFrame:
-        """The rows with the columns of ``results``, which holds at most one row per ``key``."""
+        """The rows with the columns of ``results``, which holds at most one row per ``key``.
+
+        Results grow with the table and compress very well, so Spark is not left to broadcast them
+        on the strength of their file size.
+        """
         name = unused_name(self.table)
         rows = self.table.withColumn(name, F.col(self.key).cast("long"))
         struct = unused_name(rows)
         packed = results.select(F.col("key").alias(name), F.struct(*results.drop("key").columns).alias(struct))
-        joined = _unpack(rows.join(packed, name, "left").drop(name), struct)
+        joined = _unpack(rows.join(packed.hint("merge"), name, "left").drop(name), struct)
         return joined if self.key == self.id else joined.drop(self.key)
 
     def keys_to_ids(self, df: DataFrame, column: str) -> DataFrame:
