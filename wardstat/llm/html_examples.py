@@ -22,6 +22,9 @@ _LAYOUTS = (
     "<table><tr><td>{line}</td></tr><tr><td>{menu}</td><td>{story}{more}</td></tr></table><p>{links}</p><div>{line}</div>",
     "<nav>{links}</nav>{story}{more}<div class='comments'>{comments}</div><footer><p>{blurb}</p></footer>",
     "<div>{links}</div><div>{bare_story}</div><div>{links}</div><div>{line}</div>",
+    "<article>{story}{more}</article>",
+    "<div>{links}</div><main>{more}<div class='share'>{links}</div>{more}</main>",
+    "{story}{more}",
 )
 
 
@@ -42,7 +45,7 @@ class _Page:
         self._marked = False
 
     def fill(self, layout: str) -> tuple[str, str]:
-        self._marked = "<article>" in layout or "'post'" in layout
+        self._marked = any(mark in layout for mark in ("<article>", "<main>", "'post'"))
         return layout.format_map(self), "\n".join(self._story)
 
     def __getitem__(self, slot: str) -> str:
@@ -51,7 +54,8 @@ class _Page:
             case "story":
                 return f"<h1>{self._told(1, 12)}</h1>{self['more']}"
             case "more":
-                return "".join(self._story_part() for _ in several) + f"<p>{self._told(5, 90)}</p>"
+                parts = "".join(self._story_part() for _ in several)
+                return parts if self._marked else f"{parts}<p>{self._told(5, 90)}</p>"
             case "bare_story":
                 return "<br><br>".join(self._told(18, 120) for _ in several)
             case "menu":
