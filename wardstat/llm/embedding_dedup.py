@@ -99,7 +99,7 @@ def link_similar_embeddings(
     with Workspace(embeddings.sparkSession) as workspace:
         classes = workspace.step(copy_classes(workspace.step(_encoded(vectors, quantiser))))
         members = deal_tiles(classes.where("key = representative"), ["label", "size"], chunk_rows)
-        links = map_tiles(members.join(vectors.drop("label"), "key"), link, LINKS)
+        links = map_tiles(members.join(vectors.drop("label").hint("merge"), "key"), link, LINKS)
         return with_groups(rows, classes, links, "component_id", workspace)
 
 

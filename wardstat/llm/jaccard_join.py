@@ -68,8 +68,8 @@ def link_near_duplicates(
         representatives = classes.where("key = representative").select("key", "weight", "signature")
         candidates = _candidate_tiles(representatives, search).join(representatives.drop("weight"), "key")
         survivors = workspace.step(map_tiles(candidates, comparison.prune, "tile long, side byte, band int, key long"))
-        links = map_tiles(survivors.join(representatives, "key").join(texts, "key"), comparison.verify, LINKS)
-        return with_groups(rows, classes, links, "class_id", workspace)
+        with_texts = survivors.join(representatives.hint("merge"), "key").join(texts.hint("merge"), "key")
+        return with_groups(rows, classes, map_tiles(with_texts, comparison.verify, LINKS), "class_id", workspace)
 
 
 def _sketches(texts: DataFrame, search: JaccardSearch) -> DataFrame:

@@ -58,7 +58,7 @@ def pack_documents(
         pieces = workspace.result(_pieces(texts, WordTokenizer(tokenizer_path), capacity, end_id))
         lengths = pieces.select(*_PIECE, "length")
         places = workspace.result(place_pieces(lengths, capacity, partition_pieces, exchanges, workspace))
-    return pieces.join(places, _PIECE).select(
+    return pieces.join(places.hint("merge"), _PIECE).select(
         F.col("id").alias(id), "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset", "certified"
     )
 
