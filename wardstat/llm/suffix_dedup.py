@@ -55,9 +55,17 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50, id: str = "doc
         removed = workspace.result(_per_document(segments.where("text IS NULL").union(edges), buckets))
     marked = rows.attach(removed.withColumnRenamed("spans", "removed_spans"))
     marked = marked.withColumn("removed_spans", spans_or_none("removed_spans"))
-    cut = F.arrow_udf(_cut_bytes, "kept_bytes binary, kept_text string")
-    marked = with_fields(marked, cut(text_or_empty(text).cast("binary"), "removed_spans"))
-    return marked.withColumn("n_removed", covered("removed_spans"))
+    # Only the texts that lose something pass through Python.
+    whole = text_or_empty(text).cast("binary")
+    affected = F.when(F.size("removed_spans") > 0, whole)
+    cut = F.arrow_udf(_cut_bytes, "kept_bytes binary, kept_text binary")(affected, "removed_spans")
+    return with_fields(marked, cut).withColumns(
+        {
+            "kept_bytes": F.coalesce("kept_bytes", whole),
+            "kept_text": F.coalesce("kept_text", "kept_bytes", whole).cast("string"),
+            "n_removed": covered("removed_spans"),
+        }
+    )
 
 
 def _passages(marked: DataFrame, length: int) -> DataFrame:
@@ -87,17 +95,16 @@ def _per_document(spans: DataFrame, buckets: int) -> DataFrame:
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    results = []
-    for part in block_slices(texts):
-        kept_bytes, kept_texts = texts[part].to_pylist(), texts[part].to_pylist()
-        for row, own in enumerate(spans[part].to_pylist()):
-            if own:
-                data, cuts = kept_bytes[row], [(span["start"], span["end"]) for span in own]
-                kept_bytes[row] = without(data, cuts)
-                kept_texts[row] = without(data, (_whole_characters(data, *cut) for cut in cuts))
-        columns = pa.array(kept_bytes, pa.binary()), pa.array(kept_texts, pa.binary()).view(pa.string())
-        results.append(pa.StructArray.from_arrays(columns, ["kept_bytes", "kept_text"]))
-    return pa.concat_arrays(results)
+    """What is left of each text, and a second version only if a cut went through a character."""
+
+    def cut(text: pa.Scalar, own: pa.Scalar) -> tuple[bytes | None, bytes | None]:
+        if not text.is_valid:
+            return None, None
+        data, cuts = text.as_py(), [(span["start"], span["end"]) for span in own.as_py()]
+        exact, readable = without(data, cuts), without(data, (_whole_characters(data, *each) for each in cuts))
+        return exact, None if readable == exact else readable
+
+    return pa.array(map(cut, texts, spans), pa.struct([("kept_bytes", pa.binary()), ("kept_text", pa.binary())]))
 
 
 def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:

@@ -24,10 +24,10 @@ from wardstat.llm.suffixes import AllSuffixes, AnchoredSuffixes
 from wardstat.llm.texts import text_blocks
 
 _RUNS = Channel("runs", {"shared": "u1", "key": "i8", "rank_offset": "i8", "start": "i4", "length": "u1"})
-_RUN_SUFFIXES = 250_000
-_SAMPLES_PER_RANGE = 48
+_RUN_SUFFIXES = 150_000
+_SAMPLES_PER_RANGE = 96
 # A suffix takes the memory of about this many ordinary records.
-_SUFFIX_WEIGHT = 5
+_SUFFIX_WEIGHT = 10
 
 Scheme = AllSuffixes | AnchoredSuffixes
 
@@ -62,7 +62,7 @@ def sort_suffixes(passages: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _suffix_blocks(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[tuple[np.ndarray, Records]]:
-    """The suffixes of passages with their records, gathered until they fill a run."""
+    """The suffixes of passages with their records, gathered until another block would overfill a run."""
     pending: list[Records] = []
 
     def gathered() -> tuple[np.ndarray, Records]:
@@ -74,14 +74,14 @@ def _suffix_blocks(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterato
         strings, row, start, length = scheme.of(block["text"])
         key, rank, origin = (block[name].to_numpy()[row] for name in ("key", "rank", "start"))
         pending.append({"strings": strings, "key": key, "rank": rank, "start": origin + start, "length": length})
-        if sum(len(part["key"]) for part in pending) >= _RUN_SUFFIXES:
+        if sum(len(part["key"]) for part in pending) + len(key) > _RUN_SUFFIXES:
             yield gathered()
     if pending:
         yield gathered()
 
 
 def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float) -> np.ndarray:
-    """Strings that cut the distinct suffixes into even ranges, from a few dozen samples per range."""
+    """Strings that cut the distinct suffixes into even ranges, from about a hundred samples per range."""
     share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(expected, 1))
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,9 @@ def text_or_empty(column: str) -> Column:
 
 def block_slices(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of non-null texts that hold at most ``max_bytes``, or a single longer text."""
-    return slices_within(pc.binary_length(texts).to_numpy(), max_bytes)
+    yield from slices_within(pc.binary_length(texts).to_numpy(), max_bytes)
+    # A worker lives on between tasks, and what Arrow keeps for reuse is of no use to NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
