@@ -76,16 +76,17 @@ def fit_language_model(
     the back-off, which also keeps a text from being predicted by itself.
     """
     spark = texts.sparkSession
-    vocabulary = count_vocabulary(texts, min_word_share, workspace)
-    shards = bucket_count(spark, vocabulary.n_tokens / 2)
-    counts = _count_ngrams(texts, share(spark, vocabulary), shards, workspace)
-    discounts = _discounts(counts, len(vocabulary.sizes))
-    entries = (_scan(counts[n], partial(_entries, n, discounts[n], min_count, shards), PARCELS) for n in (3, 2))
-    return LanguageModel(
-        share(spark, _word_tables(vocabulary, counts, discounts, min_count)),
-        workspace.step(exchange(reduce(DataFrame.union, entries), _sorted_shard)),
-        _replicas(counts[3], shards),
-    )
+    with Workspace(spark) as counting:
+        vocabulary = count_vocabulary(texts, min_word_share, counting)
+        shards = bucket_count(spark, vocabulary.n_tokens / 2)
+        counts = _count_ngrams(texts, share(spark, vocabulary), shards, counting)
+        discounts = _discounts(counts, len(vocabulary.sizes))
+        entries = (_scan(counts[n], partial(_entries, n, discounts[n], min_count, shards), PARCELS) for n in (3, 2))
+        return LanguageModel(
+            share(spark, _word_tables(vocabulary, counts, discounts, min_count)),
+            workspace.step(exchange(reduce(DataFrame.union, entries), _sorted_shard)),
+            _replicas(counts[3], shards),
+        )
 
 
 def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
