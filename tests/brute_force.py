@@ -14,7 +14,8 @@ class Cox(NamedTuple):
     score: float
 
 
-def _efron(x, time, died, strata, coef):
+def efron(x, time, died, strata, coef):
+    """The partial log-likelihood, its gradient and the information."""
     risk = np.exp(x @ coef)
     loglik, gradient = (x[died] @ coef).sum(), x[died].sum(axis=0)
     information = np.zeros((len(coef), len(coef)))
@@ -37,11 +38,11 @@ def cox(x, time, died, strata=None) -> Cox:
     strata = np.zeros(len(x)) if strata is None else np.asarray(strata)
     data = (x - x.mean(axis=0), np.asarray(time), np.asarray(died) == 1, strata)
     coef = np.zeros(x.shape[1])
-    loglik_null, gradient, information = _efron(*data, coef)
+    loglik_null, gradient, information = efron(*data, coef)
     loglik, step = loglik_null, np.linalg.solve(information, gradient)
     score = gradient @ step
     while np.abs(step).max() > 1e-11:
-        found = _efron(*data, coef + step)
+        found = efron(*data, coef + step)
         if found[0] < loglik - 1e-8:
             step = step / 2
             continue
@@ -51,6 +52,20 @@ def cox(x, time, died, strata=None) -> Cox:
     return Cox(coef, se, loglik_null, loglik, coef @ information @ coef, score)
 
 
+def drift_tests(x, time, died, coef) -> list[float]:
+    """Score tests of a drift in each coefficient and in all, by making the covariates anew on every day."""
+    x, time, died = np.asarray(x, float), np.asarray(time), np.asarray(died) == 1
+    x, size = x - x.mean(axis=0), len(coef)
+    survival, gradient, information = 1.0, 0, 0
+    for t in np.unique(time[died]):
+        extended = np.hstack([x, x * (1 - survival)])
+        _, score, curvature = efron(extended, time, died & (time == t), np.zeros(len(x)), np.append(coef, 0 * coef))
+        gradient, information = gradient + score, information + curvature
+        survival *= 1 - (died & (time == t)).sum() / (time >= t).sum()
+    tested = [[*range(size), size + term] for term in range(size)] + [list(range(2 * size))]
+    return [gradient[own] @ np.linalg.solve(information[np.ix_(own, own)], gradient[own]) for own in tested]
+
+
 def cumulative_hazard(risk, time, died, days) -> np.ndarray:
     """Efron's baseline hazard of one stratum through each of ``days``."""
     risk, time, died = np.asarray(risk), np.asarray(time), np.asarray(died) == 1

@@ -6,12 +6,14 @@ import pytest
 
 from tests import brute_force
 from tests.support import rows_of
+from wardstat.operators.ranks import Tally
 from wardstat.operators.survival import cox, inference, prediction
-from wardstat.operators.survival.concordance import concordance
+from wardstat.operators.survival.concordance import concordance, count_pairs
 from wardstat.operators.survival.design import with_dummies
 from wardstat.operators.survival.efron import tie_sums
 from wardstat.operators.survival.life_table import kaplan_meier, life_table, risk_table, survival_at
 from wardstat.operators.survival.log_rank import log_rank
+from wardstat.operators.survival.proportionality import proportional_hazards_tests
 
 PATIENTS = "x int, followup_days int, hospital_outcome int"
 
@@ -115,8 +117,8 @@ def test_tie_sums_match_adding_every_term(deaths):
 
 @pytest.mark.parametrize(
     ("strata", "partitions", "summary_numbers"),
-    [(None, 1, 10**6), ("ward", 7, 10**6), ("ward", 3, 0)],
-    ids=["plain", "stratified", "two passes per step"],
+    [(None, 1, 10**6), ("ward", 7, 10**6), ("ward", 3, 400), ("ward", 3, 0)],
+    ids=["plain", "stratified", "two passes per step", "stratum by stratum"],
 )
 def test_cox_matches_forming_every_risk_set(spark, cohort, monkeypatch, strata, partitions, summary_numbers):
     monkeypatch.setattr(cox, "MAX_SUMMARY_NUMBERS", summary_numbers)
@@ -129,6 +131,34 @@ def test_cox_matches_forming_every_risk_set(spark, cohort, monkeypatch, strata,
     np.testing.assert_allclose(statistics, expected[2:], rtol=1e-7)
 
 
+def test_cox_with_over_half_a_million_strata_and_days(spark):
+    """Copies of one site as further strata multiply the likelihood, and leave its maximum where it was."""
+    random, sites = np.random.default_rng(4), 2100
+    x, days = random.normal(size=300), np.arange(300) % 250
+    died = (random.random(300) < 1 / (1 + np.exp(-x))).astype(int)
+    site = pd.DataFrame({"x": x, "followup_days": days, "hospital_outcome": died})
+    copies = spark.createDataFrame(site).selectExpr("*", f"explode(sequence(1, {sites})) AS site")
+    fit, expected = cox.fit_cox(copies, ["x"], strata="site"), by_hand(site, ["x"])
+    assert (fit.patients, len(fit.baselines)) == (300 * sites, sites)
+    np.testing.assert_allclose([fit.coef[0], fit.loglik / sites], [expected.coef[0], expected.loglik], rtol=1e-8)
+    np.testing.assert_allclose(np.sqrt(fit.covariance.diagonal() * sites), expected.se, rtol=1e-7)
+    hazard = brute_force.cumulative_hazard(np.exp((x - x.mean()) * expected.coef[0]), days, died, range(250))
+    np.testing.assert_allclose(fit.baselines[34].cum_hazard, hazard, rtol=1e-7)
+    curve = prediction.baseline_curves(spark, fit, fit.center).where("stratum = '7'").toPandas()
+    np.testing.assert_allclose(curve["survival"], np.exp(-hazard), rtol=1e-7)
+
+
+def test_proportional_hazards_tests_match_time_varying_covariates(spark, cohort):
+    df = spark.createDataFrame(cohort).selectExpr("*", "1 AS constant")
+    tests = proportional_hazards_tests(df, cox.fit_cox(df, ["constant", *TERMS])).collect()
+    expected = brute_force.drift_tests(cohort[TERMS], cohort["followup_days"], cohort["hospital_outcome"], by_hand(cohort).coef)
+    assert tuple(tests[0]) == ("constant", 0, None, None)
+    assert [(test.term, test.dof) for test in tests[1:]] == [("age", 1), ("flag", 1), ("lab", 1), ("global", 3)]
+    assert [test.statistic for test in tests[1:]] == pytest.approx(expected, rel=1e-6)
+    one_day = df.withColumn("hospital_outcome", df["hospital_outcome"] * (df["followup_days"] == 1).cast("int"))
+    assert proportional_hazards_tests(one_day, cox.fit_cox(one_day, ["age"])).first()[1:] == (1, None, None)
+
+
 def test_terms_without_information_of_their_own_are_not_fitted(spark, cohort):
     redundant = {"constant": "0.1D", "sum": "2 * age - flag", "in_ward": "int(ward = 'east')"}
     df = spark.createDataFrame(cohort).selectExpr("*", *(f"{e} AS {name}" for name, e in redundant.items()))
@@ -140,7 +170,7 @@ def test_terms_without_information_of_their_own_are_not_fitted(spark, cohort):
     assert inference.refined_terms(coefficients, ["flag", "sum", "lab"]) == ["constant", "age", "flag", "in_ward"]
 
 
-def test_one_failing_group_leaves_the_others_alone(table, trial):
+def test_one_failing_group_leaves_the_others_alone(table, trial, caplog):
     separated = table([(1, 1, 1), (1, 2, 1), (0, 3, 1), (0, 4, 0)], PATIENTS)
     groups = (
         trial.selectExpr("'trial' AS g", "*")
@@ -152,6 +182,8 @@ def test_one_failing_group_leaves_the_others_alone(table, trial):
     assert set(fits) == {"trial", "infinite", "no deaths"}
     assert fits["trial"].converged and fits["trial"].coef[0] == pytest.approx(1.5721, abs=1e-4)
     assert not fits["infinite"].converged
+    (warning,) = (message for message in caplog.messages if "did not converge" in message)
+    assert "'infinite'" in warning
     assert fits["no deaths"].unfitted_terms == ["x"]
 
 
@@ -185,6 +217,13 @@ def test_concordance_matches_looking_at_every_pair(spark, cohort):
         assert line[1:5] == (sum(expected), *expected)
 
 
+def test_pair_counts_beyond_a_bigint_stay_exact(table):
+    many = 4 * 10**9
+    schema = "variable string, digit int, above long, value double, deaths long, n long"
+    splits = Tally.store(table([("age", 0, 0, 1.0, 0, many), ("age", 0, 0, 2.0, many, 1)], schema))
+    assert count_pairs(splits, ["age"]).first()[1:5] == (many * (many + 1), many * many, 0, many)
+
+
 def test_dummies_are_null_for_an_unknown_level(table):
     levels = table([("low",), ("high",), (None,)], "grade string")
     assert rows_of(with_dummies(levels, "grade", {"is_high": "high"})) == [("high", 1), ("low", 0), (None, None)]

@@ -15,12 +15,15 @@ from wardstat.operators.ranks import Tally
 from wardstat.operators.shaping import melt
 from wardstat.operators.survival.life_table import EVENT, TIME
 
+PAIR_COUNTS = ("comparable", "concordant", "discordant", "tied")
+
 
 def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str = EVENT) -> DataFrame:
     """Per score column, its ``comparable``, ``concordant``, ``discordant`` and ``tied`` pairs.
 
     A death is compared with everyone followed longer or censored on the same day, and the pair is
-    concordant if the death has the higher score. ``c_index`` counts a tie as half.
+    concordant if the death has the higher score. ``c_index`` counts a tie as half. The counts are
+    decimals, since billions of patients have more pairs than a bigint holds.
     """
     day = quoted(time)
     first, last = df.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").collect()[0]
@@ -35,6 +38,11 @@ def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str =
         .groupBy("variable", "digit", F.expr("shiftright(level, digit + 1) AS above"), "value")
         .agg(F.expr("count_if(NOT is_partner) AS deaths"), F.expr("count_if(is_partner) AS n"))
     )
+    return count_pairs(splits, scores)
+
+
+def count_pairs(splits: Tally, scores: list[str]) -> DataFrame:
+    """The result of ``concordance`` from the ``deaths`` and their ``n`` partners per split and score value."""
     pairs = (
         splits.running_totals(["variable", "digit", "above"])
         .groupBy("variable")
@@ -45,11 +53,9 @@ def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str =
             F.expr("sum(CAST(deaths AS DECIMAL(19)) * n) AS tied"),
         )
     )
-    names = local_table(df.sparkSession, [(name,) for name in scores], "variable string")
-    # Billions of patients have more pairs than a bigint holds: the counts are null, the index exact.
-    counts = ("comparable", "concordant", "discordant", "tied")
+    names = local_table(pairs.sparkSession, [(name,) for name in scores], "variable string")
     return names.join(pairs, "variable", "left").selectExpr(
         "variable AS score_name",
-        *(f"try_cast(coalesce({count}, 0) AS BIGINT) AS {count}" for count in counts),
+        *(f"coalesce({count}, 0) AS {count}" for count in PAIR_COUNTS),
         "try_divide(double(concordant) + double(tied) / 2, double(comparable)) AS c_index",
     )

@@ -2,108 +2,63 @@
 
 The likelihood depends on the patients only through weighted sums of 1, x and xx' per stratum, day
 and outcome. Each Newton step is one pass in which executors add those up from cached blocks. No
-patient is ever shuffled or collected, and several models can share the same passes.
+patient is ever collected, and several models can share the same passes. While the sums are few they
+are evaluated together; beyond that, ``many_strata`` evaluates each stratum on the executors.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.functions.sql import literal, quoted
+from wardstat.functions.sql import quoted
 from wardstat.operators.blocks import RowBlocks, Summary
+from wardstat.operators.survival.day_sums import products_by_run
 from wardstat.operators.survival.design import is_complete
 from wardstat.operators.survival.efron import risk_sets
+from wardstat.operators.survival.fits import Baseline, CoxFit, ModelRows
 from wardstat.operators.survival.life_table import EVENT, TIME
+from wardstat.operators.survival.many_strata import StratumWiseLikelihood
 from wardstat.operators.survival.newton import Evaluation, NewtonSearch, identifiable_terms
 
-# Beyond this many numbers, xx' is summed per model in a second pass rather than per day in one.
+log = logging.getLogger(__name__)
+
+# The most numbers in a summary of all days. If xx' per day would exceed it, that is summed per model
+# in a second pass; if even x per day would, no such summary is made.
 MAX_SUMMARY_NUMBERS = 2_000_000
 
-_MAX_DAYS = 500_000
 _MAX_PASSES = 40
+_SLOT = ["_model", "_stratum", "_day"]
 
 
-class Baseline(NamedTuple):
-    """One stratum's days, with the cumulative hazard of a patient at the model's ``center``."""
-
-    days: np.ndarray
-    at_risk: np.ndarray
-    deaths: np.ndarray
-    cum_hazard: np.ndarray
-
-    def through(self, days: np.ndarray | int) -> np.ndarray:
-        """The cumulative hazard on any days."""
-        return np.append(0, self.cum_hazard)[np.searchsorted(self.days, days, side="right")]
-
-
-@dataclass(frozen=True)
-class CoxFit:
-    """A fitted model. A term that is not ``fitted`` has the coefficient 0.
-
-    ``center`` holds the terms' means, and ``baselines`` one entry per stratum, under None for a
-    model without strata. A fit that has not ``converged`` usually has no finite maximum.
-    """
-
-    terms: tuple[str, ...]
-    fitted: np.ndarray
-    coef: np.ndarray
-    covariance: np.ndarray
-    center: np.ndarray
-    patients: int = 0
-    deaths: int = 0
-    loglik_null: float = 0.0
-    loglik: float = 0.0
-    wald_statistic: float = 0.0
-    score_statistic: float = 0.0
-    converged: bool = True
-    baselines: Mapping[object, Baseline] = field(default_factory=dict)
-
-    @property
-    def unfitted_terms(self) -> list[str]:
-        """The terms that are constant, or follow from earlier ones."""
-        return [term for term, fitted in zip(self.terms, self.fitted, strict=True) if not fitted]
-
-    def linear_predictor(self, origin: np.ndarray | None = None) -> str:
-        """The SQL for a row's log hazard ratio against a patient at ``origin``, or the center."""
-        origin = self.center if origin is None else origin
-        return " + ".join(
-            f"{literal(coef)} * ({quoted(term)} - {literal(value)})"
-            for term, coef, value in zip(self.terms, self.coef, origin, strict=True)
-        )
+def _day_counts(rows: DataFrame, terms: Sequence[str]) -> pa.Table | None:
+    """Patients, deaths and totals per model, stratum and day; None if those are too many for a summary."""
+    totals = ", ".join(f"sum(double({quoted(term)}))" for term in terms)
+    counts = rows.groupBy(*_SLOT).agg(
+        F.expr("count(*) AS leaving"), F.expr("sum(_died) AS deaths"), F.expr(f"array({totals}) AS totals")
+    )
+    most = MAX_SUMMARY_NUMBERS // (2 * (len(terms) + 1))
+    table = counts.limit(most + 1).toArrow()
+    return table.sort_by([(key, "ascending") for key in _SLOT]) if table.num_rows <= most else None
 
 
 class _DayIndex:
     """A number, the slot, for every model, stratum and day that has patients, in that order."""
 
-    def __init__(self, rows: DataFrame, terms: Sequence[str]):
-        keys = ["_model", "_stratum", "_day"]
-        totals = ", ".join(f"sum(double({quoted(term)}))" for term in terms)
-        counts = rows.groupBy(*keys).agg(
-            F.expr("count(*) AS leaving"),
-            F.expr("sum(_died) AS deaths"),
-            F.expr(f"array({totals}) AS totals"),
-        )
-        table = counts.limit(_MAX_DAYS + 1).toArrow().sort_by([(key, "ascending") for key in keys])
-        if table.num_rows > _MAX_DAYS:
-            raise ValueError(
-                f"models, strata and times have over {_MAX_DAYS} combinations;"
-                " times must be whole days, and models and strata categories"
-            )
+    def __init__(self, table: pa.Table):
         self.size = table.num_rows
-        self.keys = table.select(keys).append_column("_slot", pa.array(range(self.size), pa.int32()))
+        self.keys = table.select(_SLOT).append_column("_slot", pa.array(range(self.size), pa.int32()))
         self.days, self.leaving, self.deaths = (
             table[name].to_numpy() for name in ("_day", "leaving", "deaths")
         )
         self.strata: dict[object, dict[object, slice]] = {}
         start = 0
-        for (model, stratum), run in groupby(zip(*table.select(keys[:2]).to_pydict().values())):
+        for (model, stratum), run in groupby(zip(*table.select(_SLOT[:2]).to_pydict().values())):
             stop = start + len(list(run))
             self.strata.setdefault(model, {})[stratum] = slice(start, stop)
             start = stop
@@ -112,7 +67,7 @@ class _DayIndex:
             for own in self.strata.values()
         ]
         self.model_of = np.repeat(range(len(self.spans)), [s.stop - s.start for s in self.spans])
-        sums = table["totals"].combine_chunks().flatten().to_numpy().reshape(-1, len(terms))
+        sums = table["totals"].combine_chunks().flatten().to_numpy().reshape(self.size, -1)
         self.centers = np.array([sums[s].sum(axis=0) / self.leaving[s].sum() for s in self.spans])
 
 
@@ -126,22 +81,11 @@ def _weighted_rows(
     return cells, rows, np.exp(np.einsum("ij,ij->i", rows[:, 1:], coefs[models]))
 
 
-def _products_by_run(
-    labels: np.ndarray, left: np.ndarray, right: np.ndarray, size: int
-) -> np.ndarray:
-    """Per label, the matrix product of its rows of ``left`` and ``right``; labels come in runs."""
-    products = np.zeros((size, left.shape[1], right.shape[1]))
-    starts = np.flatnonzero(np.diff(labels, prepend=-1))
-    for start, stop in zip(starts, [*starts[1:], len(labels)], strict=True):
-        products[labels[start]] += left[start:stop].T @ right[start:stop]
-    return products
-
-
 def _cell_sums(block: np.ndarray, model: tuple, with_squares: bool) -> Summary:
     with np.errstate(all="ignore"):
         cells, rows, risks = _weighted_rows(block, *model)
         weighted = risks[:, None] * rows if with_squares else risks[:, None]
-        return (_products_by_run(cells, weighted, rows, 2 * len(model[0])),)
+        return (products_by_run(cells, weighted, rows, 2 * len(model[0])),)
 
 
 def _exposed_squares(block: np.ndarray, model: tuple, exposure: np.ndarray) -> Summary:
@@ -149,7 +93,7 @@ def _exposed_squares(block: np.ndarray, model: tuple, exposure: np.ndarray) -> S
     with np.errstate(all="ignore"):
         cells, rows, risks = _weighted_rows(block, *model)
         weighted = (risks * exposure[cells])[:, None] * rows
-        return (_products_by_run(model_of[cells // 2], weighted, rows, len(centers)),)
+        return (products_by_run(model_of[cells // 2], weighted, rows, len(centers)),)
 
 
 class _Likelihood:
@@ -159,6 +103,21 @@ class _Likelihood:
         self._blocks, self._index = blocks, index
         self._death_totals: list[np.ndarray] = []
         self.magnitudes: list[np.ndarray] = []
+        self.models = [
+            ModelRows(name, int(index.leaving[span].sum()), int(index.deaths[span].sum()), center)
+            for name, span, center in zip(index.strata, index.spans, index.centers, strict=True)
+        ]
+
+    def baselines(self, best: Sequence[Evaluation]) -> list[Mapping[object, Baseline]]:
+        """Each model's baselines at its evaluation."""
+        index = self._index
+        return [
+            {
+                stratum: Baseline(index.days[part], index.leaving[part][::-1].cumsum()[::-1], index.deaths[part], hazard)
+                for (stratum, part), hazard in zip(strata.items(), found.cum_hazards, strict=True)
+            }
+            for strata, found in zip(index.strata.values(), best, strict=True)
+        ]
 
     def at(self, coefs: np.ndarray) -> list[Evaluation]:
         """Evaluate every model at its row of ``coefs``."""
@@ -192,15 +151,11 @@ class _Likelihood:
         ]
 
 
-def _maximise(likelihood: _Likelihood, index: _DayIndex) -> list[NewtonSearch]:
-    starts = likelihood.at(np.zeros_like(index.centers))
+def _maximise(likelihood: _Likelihood | StratumWiseLikelihood) -> list[NewtonSearch]:
+    starts = likelihood.at(np.zeros_like([model.center for model in likelihood.models]))
     searches = [
-        NewtonSearch(
-            start,
-            identifiable_terms(start.information, magnitudes),
-            np.sqrt(magnitudes / max(index.deaths[span].sum(), 1)),
-        )
-        for start, magnitudes, span in zip(starts, likelihood.magnitudes, index.spans, strict=True)
+        NewtonSearch(start, identifiable_terms(start.information, magnitudes), np.sqrt(magnitudes / max(model.deaths, 1)))
+        for start, magnitudes, model in zip(starts, likelihood.magnitudes, likelihood.models, strict=True)
     ]
     for _ in range(_MAX_PASSES):
         if all(search.trial is None for search in searches):
@@ -215,35 +170,29 @@ def _maximise(likelihood: _Likelihood, index: _DayIndex) -> list[NewtonSearch]:
     return searches
 
 
-def _summarise(
-    search: NewtonSearch,
-    terms: Sequence[str],
-    center: np.ndarray,
-    strata: Mapping[object, slice],
-    index: _DayIndex,
-) -> CoxFit:
-    baselines = {
-        stratum: Baseline(
-            index.days[part], index.leaving[part][::-1].cumsum()[::-1], index.deaths[part], hazard
+def _fit(likelihood: _Likelihood | StratumWiseLikelihood, terms: Sequence[str], stratified: bool) -> dict[object, CoxFit]:
+    searches, fits = _maximise(likelihood), {}
+    baselines = likelihood.baselines([search.best for search in searches])
+    for model, search, own in zip(likelihood.models, searches, baselines, strict=True):
+        if not search.converged:
+            log.warning("the Cox model %r on %s did not converge; a coefficient may be infinite", model.name, terms)
+        coef = search.estimate
+        fits[model.name] = CoxFit(
+            tuple(terms),
+            search.fitted,
+            coef,
+            search.covariance,
+            model.center,
+            patients=model.patients,
+            deaths=model.deaths,
+            loglik_null=search.start.loglik,
+            loglik=search.best.loglik,
+            wald_statistic=float(coef @ search.best.information @ coef),
+            score_statistic=search.score_statistic,
+            converged=search.converged,
+            baselines=own if stratified else {None: own[0]},
         )
-        for (stratum, part), hazard in zip(strata.items(), search.best.cum_hazards, strict=True)
-    }
-    coef = search.estimate
-    return CoxFit(
-        tuple(terms),
-        search.fitted,
-        coef,
-        search.covariance,
-        center,
-        patients=int(sum(baseline.at_risk[0] for baseline in baselines.values())),
-        deaths=int(sum(baseline.deaths.sum() for baseline in baselines.values())),
-        loglik_null=search.start.loglik,
-        loglik=search.best.loglik,
-        wald_statistic=float(coef @ search.best.information @ coef),
-        score_statistic=search.score_statistic,
-        converged=search.converged,
-        baselines=baselines,
-    )
+    return fits
 
 
 def fit_cox_models(
@@ -258,7 +207,8 @@ def fit_cox_models(
     """Fit the same terms separately in every group of ``by`` that has complete rows.
 
     With ``strata``, each level of that column has its own risk sets and baseline hazard. Rows with
-    a null in any column used are left out. One group's failure does not affect the others.
+    a null in any column used are left out. A group that does not converge is logged as a warning
+    and does not affect the others.
     """
     used = [name for name in (*terms, by, strata, time, event) if name is not None]
     rows = df.where(is_complete(used)).selectExpr(
@@ -268,17 +218,15 @@ def fit_cox_models(
         f"int({quoted(event)} = 1) AS _died",
         *map(quoted, terms),
     )
-    index = _DayIndex(rows, terms)
-    if not index.size:
+    counts = _day_counts(rows, terms)
+    if counts is None:
+        return _fit(StratumWiseLikelihood(rows, terms), terms, bool(strata))
+    if not counts.num_rows:
         return {}
-    slots = F.broadcast(df.sparkSession.createDataFrame(index.keys))
-    cells = rows.join(slots, ["_model", "_stratum", "_day"]).sortWithinPartitions("_slot", "_died")
+    index = _DayIndex(counts)
+    cells = rows.join(F.broadcast(df.sparkSession.createDataFrame(index.keys)), _SLOT).sortWithinPartitions("_slot", "_died")
     with RowBlocks.cached(cells, ["2 * _slot + _died", *map(quoted, terms)], index.leaving.sum()) as blocks:
-        searches = _maximise(_Likelihood(blocks, index), index)
-    return {
-        model: _summarise(search, terms, center, own if strata else {None: own[0]}, index)
-        for (model, own), search, center in zip(index.strata.items(), searches, index.centers)
-    }
+        return _fit(_Likelihood(blocks, index), terms, bool(strata))
 
 
 def fit_cox(

@@ -55,11 +55,11 @@ def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     )
 
 
-def risk_sets(sums: np.ndarray, deaths: np.ndarray) -> RiskSets:
+def risk_sets(sums: np.ndarray, deaths: np.ndarray, weights: np.ndarray | None = None) -> RiskSets:
     """Evaluate one stratum whose days are in ascending order.
 
     ``sums[day, died]`` totals ``w * [1, *covariates]`` over the patients who leave on that day
-    censored (0) or dead (1), w being their relative risk.
+    censored (0) or dead (1), w being their relative risk. ``weights`` multiply each day's part.
     """
     outliving = sums[:, 0].copy()
     outliving[:-1] += sums.sum(axis=1)[:0:-1].cumsum(axis=0)[::-1]
@@ -71,6 +71,11 @@ def risk_sets(sums: np.ndarray, deaths: np.ndarray) -> RiskSets:
     logs, inverses, squares = tie_sums(c, count)
     # The living hold the share c/(c + j) of risk set j; these are its sum and its sum of squares.
     share, share_squared = c * inverses, c * c * squares
+    log_weights = count * np.log(unit) + logs
+    if weights is not None:
+        count, inverses, share, share_squared, log_weights = weights[fatal] * np.array(
+            [count, inverses, share, share_squared, log_weights]
+        )
 
     hazard = np.zeros(len(sums))
     hazard[fatal] = inverses / unit
@@ -84,4 +89,4 @@ def risk_sets(sums: np.ndarray, deaths: np.ndarray) -> RiskSets:
     mean_products = (
         (dying_mean.T * count) @ dying_mean + mixed + mixed.T + (contrast.T * share_squared) @ contrast
     )
-    return RiskSets((count * np.log(unit) + logs).sum(), cum_hazard, exposure, mean_products)
+    return RiskSets(log_weights.sum(), cum_hazard, exposure, mean_products)

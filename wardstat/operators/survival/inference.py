@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.distributions import Z_95, chi_squared_p_value, normal_p_value
-from wardstat.functions.sql import quoted
+from wardstat.functions.sql import literal, quoted
 from wardstat.operators.joins import local_table
-from wardstat.operators.survival.cox import CoxFit
+from wardstat.operators.survival.concordance import concordance
+from wardstat.operators.survival.fits import CoxFit
 
 _ESTIMATES = "term string, patients bigint, deaths bigint, coef double, se double"
 _EFFECT = """
@@ -69,6 +70,20 @@ def global_tests(spark: SparkSession, fit: CoxFit) -> DataFrame:
     return tests.withColumn("p_value", chi_squared_p_value("statistic", "dof"))
 
 
+def model_summary(patients: DataFrame, fit: CoxFit) -> DataFrame:
+    """One row on a fit as a whole: its ``global_tests`` side by side, and its concordance on ``patients``."""
+    ranking = concordance(patients.withColumn("score", F.expr(fit.linear_predictor())), ["score"]).first()
+    side_by_side = (
+        F.expr(f"max({value}) FILTER (WHERE test_name = '{test}') AS {prefix}_{value}")
+        for prefix, test in {"lr": "likelihood_ratio", "wald": "wald", "score": "score"}.items()
+        for value in ("statistic", "p_value")
+    )
+    tests = global_tests(patients.sparkSession, fit).groupBy("patients", "deaths", "dof", "loglik_null", "loglik")
+    return tests.agg(*side_by_side).selectExpr(
+        "*", f"{int(ranking.comparable)}L AS comparable", f"double({literal(ranking.c_index)}) AS c_index"
+    )
+
+
 def refined_terms(
     coefficients: DataFrame, candidates: Collection[str], alpha: float = 0.05
 ) -> list[str]:

@@ -1,0 +1,150 @@
+"""The Cox likelihood when there are too many strata and days to sum them all in one place.
+
+The patients are sorted once by model, stratum and day, so most strata lie whole inside one batch and
+are finished there. A batch's first and last stratum may go on in another; only their sums per day
+are shuffled. A pass returns one likelihood, gradient and information matrix per model.
+"""
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardstat.functions.sql import quoted
+from wardstat.operators.blocks import as_matrix
+from wardstat.operators.survival.day_sums import DaySums
+from wardstat.operators.survival.fits import Baseline, ModelRows
+from wardstat.operators.survival.newton import Evaluation
+from wardstat.session import materialise, scratch_table
+
+_KEYS = ["_number", "_stratum"]
+
+Stratum = tuple[int, object, DaySums]
+
+
+class StoredBaselines(Mapping):
+    """The baselines of one model in a ``table``; a stratum's own is fetched only when asked for."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    def __getitem__(self, stratum: object) -> Baseline:
+        row = self.table.where(F.col("stratum") == F.lit(stratum)).first()
+        if row is None:
+            raise KeyError(stratum)
+        return Baseline(*map(np.array, row[1:]))
+
+    def __iter__(self) -> Iterator[object]:
+        return (row.stratum for row in self.table.select("stratum").orderBy("stratum").toLocalIterator())
+
+    def __len__(self) -> int:
+        return self.table.count()
+
+    def values(self) -> Iterator[Baseline]:
+        return (Baseline(*map(np.array, row[1:])) for row in self.table.orderBy("stratum").toLocalIterator())
+
+
+class StratumWiseLikelihood:
+    """The partial likelihoods of all models of ``_model``, ``_stratum``, ``_day``, ``_died`` and the terms."""
+
+    def __init__(self, rows: DataFrame, terms: Sequence[str]):
+        names = list(map(quoted, terms))
+        means = F.array(*(F.expr(f"avg(double({name}))") for name in names))
+        found = rows.groupBy("_model").agg(F.count("*"), F.sum("_died"), means).toArrow().sort_by("_model")
+        self.models = [ModelRows(*row[:3], np.array(row[3])) for row in zip(*found.to_pydict().values())]
+        self.magnitudes: list[np.ndarray] = []
+        numbers = found.select(["_model"]).append_column("_number", pa.array(range(len(found)), pa.int32()))
+        numbered = rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbers)), "_model")
+        # The last sort key lets even a single day of a single stratum spread over many tasks.
+        ranged = numbered.repartitionByRange(*_KEYS, "_day", F.spark_partition_id())
+        self._patients = materialise(ranged.sortWithinPartitions(*_KEYS, "_day").select(*_KEYS, "_day", "_died", *names))
+
+    def at(self, coefs: np.ndarray) -> list[Evaluation]:
+        """Evaluate every model at its row of ``coefs``. The first call must be at 0."""
+
+        def contributions(strata: list[Stratum]) -> Iterator[tuple]:
+            for number, own in groupby(strata, key=lambda stratum: stratum[0]):
+                yield number, sum(_contribution(sums, coefs[number]) for _, _, sums in own)
+
+        parts = self._each_stratum(coefs, contributions, "number int, sums array<double>")
+        cells = parts.selectExpr("number", "posexplode(sums)").groupBy("number", "pos").agg(F.sum("col").alias("total"))
+        totals = cells.toArrow().sort_by([("number", "ascending"), ("pos", "ascending")])["total"].to_numpy()
+        size = coefs.shape[1]
+        loglik, gradient, magnitudes, information = np.split(totals.reshape(len(coefs), -1), 1 + size * np.arange(3), 1)
+        self.magnitudes = self.magnitudes or list(magnitudes)
+        return [
+            Evaluation(coef, loglik[number, 0].item(), gradient[number], information[number].reshape(size, size), [])
+            for number, coef in enumerate(coefs)
+        ]
+
+    def baselines(self, best: Sequence[Evaluation]) -> list[Mapping[object, Baseline]]:
+        """Each model's baselines at its evaluation, stored as a table."""
+
+        def curves(strata: list[Stratum]) -> Iterator[tuple]:
+            for number, stratum, sums in strata:
+                yield number, stratum, sums.days, sums.at_risk, sums.deaths, sums.risk_sets().cum_hazard
+
+        types = dict(self._patients.dtypes)
+        schema = (
+            f"number int, stratum {types['_stratum']}, days array<{types['_day']}>,"
+            " at_risk array<bigint>, deaths array<bigint>, cum_hazard array<double>"
+        )
+        table = scratch_table(self._each_stratum(np.array([found.coef for found in best]), curves, schema))
+        return [StoredBaselines(table.where(f"number = {number}").drop("number")) for number in range(len(best))]
+
+    def _each_stratum(self, coefs: np.ndarray, finish: Callable[[list[Stratum]], Iterable[tuple]], schema: str) -> DataFrame:
+        """The rows that ``finish`` makes of lists of complete strata, which hold every stratum once."""
+        centers = [model.center for model in self.models]
+        fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+        def within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                with np.errstate(all="ignore"):
+                    strata = _strata_of(batch, centers, coefs)
+                    # The finished rows of the inner strata ride along with the first one's sums.
+                    loads = [(tuple(strata[0][2]), list(finish(strata[1:-1]))), (tuple(strata[-1][2]), [])][: len(strata)]
+                keys = batch.select(_KEYS).take([0, len(batch) - 1][: len(loads)])
+                yield keys.append_column("load", pa.array(map(pickle.dumps, loads), pa.binary()))
+
+        def across_batches(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows: list[tuple] = []
+
+            def parts() -> Iterator[DaySums]:
+                for batch in batches:
+                    for sums, finished in (pickle.loads(load.as_buffer()) for load in batch["load"]):
+                        rows.extend(finished)
+                        yield DaySums(*sums)
+
+            with np.errstate(all="ignore"):
+                whole = reduce(DaySums.merged, parts())
+                rows.extend(finish([(key[0].as_py(), key[1].as_py(), whole)]))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, fields))
+
+        loads = self._patients.select(*_KEYS, F.lit(None).cast("binary").alias("load")).schema
+        return self._patients.mapInArrow(within_batches, loads).groupBy(*_KEYS).applyInArrow(across_batches, schema)
+
+
+def _strata_of(batch: pa.RecordBatch, centers: Sequence[np.ndarray], coefs: np.ndarray) -> list[Stratum]:
+    numbers, strata, day, died = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:4])
+    covariates = as_matrix(batch.columns[4:])
+    bounds = [0, *np.flatnonzero((numbers[1:] != numbers[:-1]) | (strata[1:] != strata[:-1])) + 1, len(batch)]
+    found = []
+    for part in map(slice, bounds, bounds[1:]):
+        number = int(numbers[part.start])
+        sums = DaySums.of(day[part], died[part], covariates[part] - centers[number], coefs[number])
+        found.append((number, batch["_stratum"][part.start].as_py(), sums))
+    return found
+
+
+def _contribution(sums: DaySums, coef: np.ndarray) -> np.ndarray:
+    """A stratum's log-likelihood, gradient, magnitudes of rounding and information, end to end."""
+    loglik, gradient, information = sums.likelihood(coef)
+    magnitudes = np.einsum("dk,dkii->i", sums.risk_sets().exposure, sums.moments)[1:] if not coef.any() else 0 * coef
+    return np.concatenate([[loglik], gradient, magnitudes, information.ravel()])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wardstat.functions.sql import literal, quoted
 from wardstat.operators.blocks import RowBlocks, Summary
 from wardstat.operators.joins import local_table
-from wardstat.operators.survival.cox import CoxFit
 from wardstat.operators.survival.design import is_complete
+from wardstat.operators.survival.fits import CoxFit
+from wardstat.operators.survival.many_strata import StoredBaselines
 
 
 def typical_patient(fit: CoxFit, at_mean: Sequence[str]) -> np.ndarray:
@@ -22,13 +23,17 @@ def typical_patient(fit: CoxFit, at_mean: Sequence[str]) -> np.ndarray:
 def baseline_curves(spark: SparkSession, fit: CoxFit, patient: np.ndarray) -> DataFrame:
     """Per stratum and day that occurs in it, the cumulative hazard and survival of ``patient``."""
     risk = np.exp(fit.coef @ (patient - fit.center))
-    rows = [
-        (None if stratum is None else str(stratum), day, at_risk, deaths, hazard * risk)
-        for stratum, baseline in fit.baselines.items()
-        for day, at_risk, deaths, hazard in zip(*baseline, strict=True)
-    ]
-    schema = "stratum string, followup_day int, at_risk bigint, deaths bigint, cum_hazard double"
-    return local_table(spark, rows, schema).selectExpr("*", "exp(-cum_hazard) AS survival")
+    if isinstance(fit.baselines, StoredBaselines):
+        days = fit.baselines.table.selectExpr("string(stratum)", "inline(arrays_zip(days, at_risk, deaths, cum_hazard))")
+    else:
+        rows = [
+            (None if stratum is None else str(stratum), *day)
+            for stratum, baseline in fit.baselines.items()
+            for day in zip(*baseline, strict=True)
+        ]
+        days = local_table(spark, rows, "stratum string, days int, at_risk bigint, deaths bigint, cum_hazard double")
+    curves = days.withColumnRenamed("days", "followup_day").withColumn("cum_hazard", F.col("cum_hazard") * float(risk))
+    return curves.selectExpr("*", "exp(-cum_hazard) AS survival")
 
 
 def relative_risk(fit: CoxFit, patient: np.ndarray) -> Column:
