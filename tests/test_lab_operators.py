@@ -24,12 +24,12 @@ def admissions(table):
     return table([(patient, day(0)) for patient in HISTORIES], "id string, admission_date date")
 
 
-def history_of(table, rows):
+def history_of(table, rows, listed=("crp", "iron", "urea")):
     extract = table(
         [(patient, "-1" if n is None else day_text(n), lab, str(value)) for patient, n, lab, value in rows],
         "id string, sample_date string, analyte string, value_text string",
     )
-    names = table([(lab, lab) for lab in ("crp", "iron", "urea")], "analyte string, lab string")
+    names = table([(lab, lab) for lab in listed], "analyte string, lab string")
     return labs.LabHistory(extract, names)
 
 
@@ -55,12 +55,12 @@ def test_cleaning_merges_spellings_and_keeps_unusable_results(table):
     names = table([("PCR", "crp"), ("C protein", "crp")], "analyte string, lab string")
     history = labs.LabHistory(raw, names)
     assert rows_of(history.distinct_results()) == [("a", day(0), "crp", 1.5), ("a", day(0), "crp", None)]
-    assert history.listed_labs() == ["crp"]
+    assert history.panel_labs() == ["crp"]
 
 
 @pytest.mark.usefixtures("any_size")
 def test_baseline_is_the_admission_day_or_one_nearest_result(admissions, results):
-    baseline = labs.baseline_results(admissions, results, ["crp", "iron", "urea"])
+    baseline = labs.baseline_results(admissions, results)
     assert rows_of(baseline, "id", "gap_days", "lab", "lab_value") == [
         ("hot", 0, "crp", 1.0),
         ("junk first", 1, "crp", None),
@@ -96,5 +96,14 @@ def test_nearest_result_per_lab_sees_the_whole_window_from_any_day(table):
         if gaps:
             gap = min(gaps, key=lambda gap: (abs(gap), gap))
             expected.append((day(admitted), gap, samples[admitted + gap]))
-    nearest = labs.nearest_per_lab(admissions, results, ["crp", "urea"])
+    nearest = labs.nearest_per_lab(admissions, results)
     assert rows_of(nearest, "admission_date", "gap_days", "lab_value") == expected
+
+
+def test_a_dictionary_of_over_a_thousand_labs(table):
+    listed = [f"lab{number:04}" for number in range(1001)]
+    rows = [("a", gap, lab, abs(gap) + extra) for lab in listed for gap in (-3, 0, 1) for extra in (1.0, 0.5)]
+    history, admissions = history_of(table, rows, listed), table([("a", day(0))], "id string, admission_date date")
+    nearest = rows_of(labs.nearest_per_lab(admissions, history), "lab", "gap_days", "lab_value")
+    assert nearest == [(lab, 0, 0.5) for lab in listed]
+    assert labs.baseline_results(admissions, history).count() == 2 * len(listed)

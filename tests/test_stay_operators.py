@@ -206,3 +206,13 @@ def test_subcohorts_overlap_and_open_after_the_lag(table):
         (82, "adult"),
         (82, "old"),
     ]
+
+
+def test_a_history_of_more_flags_than_one_mask_holds(table):
+    flags = [f"flag{number}" for number in range(130)]
+    groups = table([(flag, flag) for flag in [*flags, "unlisted"]], "description string, flag string")
+    had = ["flag0", "flag63", "flag64", "flag129"]
+    conditions = table([("a", name) for name in had] + [("b", "unlisted")], "id string, description string")
+    histories = comorbidities.with_history(table([("a",), ("b",), ("c",)], "id string"), conditions, groups, flags)
+    spread = {row.id: [flag for flag in flags if row[flag]] for row in comorbidities.spread_history(histories, flags).collect()}
+    assert spread == {"a": had, "b": [], "c": []}

@@ -29,10 +29,6 @@ def _last_admissions(registry: Registry) -> DataFrame:
     return restrict_to(last_stays(registry).select("id", "admission_date"), registry["persons"])
 
 
-def _all_labs(registry: Registry) -> list[str]:
-    return sorted({*LABS, *lab_history(registry).listed_labs()})
-
-
 def lab_results_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated results of listed tests, each once, with standard names and numeric values."""
     return lab_history(Registry(spark, data_dir)).distinct_results()
@@ -43,12 +39,7 @@ def admission_labs_nearest(
 ) -> DataFrame:
     """Each patient's baseline results: all of the admission day, else the one nearest in time."""
     registry = Registry(spark, data_dir)
-    return baseline_results(
-        _last_admissions(registry),
-        lab_history(registry),
-        _all_labs(registry),
-        days_after=protocol.lab_days_after,
-    )
+    return baseline_results(_last_admissions(registry), lab_history(registry), days_after=protocol.lab_days_after)
 
 
 def admission_labs_wide(
@@ -89,7 +80,6 @@ def admission_labs_per_analyte(
     return nearest_per_lab(
         admission_days(registry["admissions"]),
         lab_history(registry),
-        _all_labs(registry),
         days_before=protocol.lab_days_before,
         days_after=protocol.lab_days_after,
     )

@@ -17,30 +17,29 @@ _MASK_BITS = 64
 def with_history(
     patients: DataFrame, conditions: DataFrame, groups: DataFrame, flags: Sequence[str]
 ) -> DataFrame:
-    """Add ``has_conditions`` and ``history``, a mask with one bit for each of ``flags``.
+    """Add ``has_conditions`` and ``history``, a list of 64-bit masks with one bit for each of ``flags``.
 
     Descriptions match ``groups`` exactly, and diagnosis dates are ignored.
     """
-    if len(flags) > _MASK_BITS:
-        raise ValueError(f"a history holds at most {_MASK_BITS} flags, got {len(flags)}")
-    bits = " ".join(f"WHEN {literal(flag)} THEN shiftleft(1L, {i})" for i, flag in enumerate(flags))
-    group_bits = groups.selectExpr("description", f"CASE flag {bits} END AS bit")
+    places = groups.selectExpr("description", f"int(array_position({literal(flags)}, flag)) - 1 AS place")
+    masks = ", ".join(
+        f"bit_or(IF(place DIV {_MASK_BITS} = {word}, shiftleft(1L, place % {_MASK_BITS}), 0L))"
+        for word in range(len(flags) // _MASK_BITS + 1)
+    )
     histories = (
-        conditions.join(broadcast_dictionary(group_bits), "description", "left")
+        conditions.join(broadcast_dictionary(places.where("place >= 0")), "description", "left")
         .groupBy("id")
-        .agg(F.expr("bit_or(coalesce(bit, 0L)) AS history"))
-    )
-    return patients.join(histories, "id", "left").withColumns(
-        {
-            "has_conditions": F.expr("history IS NOT NULL"),
-            "history": F.expr("coalesce(history, 0L)"),
-        }
+        .agg(F.expr(f"array({masks}) AS history"), F.expr("TRUE AS has_conditions"))
     )
+    return patients.join(histories, "id", "left").fillna({"has_conditions": False})
 
 
 def spread_history(patients: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Replace the mask made by ``with_history`` with one 0/1 column per flag."""
-    columns = [f"int(getbit(history, {i})) AS {quoted(flag)}" for i, flag in enumerate(flags)]
+    """Replace the masks made by ``with_history`` with one 0/1 column per flag."""
+    columns = [
+        f"int(getbit(coalesce(history[{place // _MASK_BITS}], 0L), {place % _MASK_BITS})) AS {quoted(flag)}"
+        for place, flag in enumerate(flags)
+    ]
     return patients.selectExpr("* EXCEPT (history)", *columns)
 
 

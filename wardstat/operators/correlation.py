@@ -16,8 +16,9 @@ from wardstat.functions.sql import quoted
 from wardstat.operators.blocks import RowBlocks, Summary
 from wardstat.operators.joins import local_table
 from wardstat.operators.ranks import Tally
+from wardstat.session import scratch_table
 
-# 128 MB of ranks. Any more are joined to the rows instead.
+# 128 MB of ranks. Beyond that, only frequent values are looked up, and rare ones are joined to the rows.
 MAX_BROADCAST_RANKS = 16_000_000
 
 _CHUNK_ROWS = 500
@@ -29,7 +30,7 @@ def _cells(columns: Sequence[str]) -> str:
 
 
 def _rank_vectors(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """Each variable's distinct values with their centred mid-``ranks``, and how many there are."""
+    """Each variable's distinct values with their count ``n`` and centred mid-``ranks``, and how many there are."""
     counts = [f"with_{i}" for i in range(len(columns))]
     known = [f"int({quoted(c)} IS NOT NULL) AS {n}" for c, n in zip(columns, counts, strict=True)]
     tally = Tally.store(
@@ -40,7 +41,8 @@ def _rank_vectors(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int
     )
     ranks = ", ".join(f"{n}_through - ({n} + {n}_total) / 2" for n in counts)
     totals = tally.running_totals(["variable"], counts)
-    return totals.selectExpr("variable", "value", f"array({ranks}) AS ranks"), tally.size
+    own_count = f"array({', '.join(counts)})[variable] AS n"
+    return totals.selectExpr("variable", "value", own_count, f"array({ranks}) AS ranks"), tally.size
 
 
 def _rank_sums(ranks: np.ndarray) -> np.ndarray:
@@ -54,54 +56,60 @@ def _rank_sums(ranks: np.ndarray) -> np.ndarray:
     return np.stack([rows, np.einsum("rab,rba->ab", own, own), np.einsum("rab,rab->ab", own, own)])
 
 
-def _sums_by_lookup(df: DataFrame, columns: Sequence[str], vectors: DataFrame) -> Summary | None:
-    """Send the rank vectors to every task, so the rows need no shuffle."""
-    width = len(columns)
-    table = vectors.toArrow().sort_by("value")
+def _sums(blocks: RowBlocks, width: int, frequent: DataFrame) -> Summary | None:
+    """Multiply up the rank vectors of all rows, sending those of ``frequent`` values to every task.
+
+    A block holds the values of the variables, and after them any vectors that were joined to them.
+    """
+    table = frequent.drop("n").toArrow().sort_by("value")
     variables, values = table["variable"].to_numpy(), table["value"].to_numpy()
     ranks = table["ranks"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     # NaN sorts after every value, so a null finds the extra row of NaN at the end.
-    lookups = df.sparkSession.sparkContext.broadcast(
+    lookups = frequent.sparkSession.sparkContext.broadcast(
         [
-            (values[variables == i], np.vstack([ranks[variables == i], np.full(width, np.nan)]))
+            (np.append(values[variables == i], np.nan), np.vstack([ranks[variables == i], np.full(width, np.nan)]))
             for i in range(width)
         ]
     )
 
     def ranks_of(rows: np.ndarray) -> np.ndarray:
-        found = (
-            vectors_by_value[np.searchsorted(levels, column)]
-            for column, (levels, vectors_by_value) in zip(rows.T, lookups.value, strict=True)
-        )
-        return np.stack(list(found), axis=1)
+        found = (vectors[np.searchsorted(levels, column)] for column, (levels, vectors) in zip(rows.T, lookups.value))
+        looked_up, joined = np.stack(list(found), axis=1), rows[:, width:].reshape(len(rows), -1, width)
+        return np.where(np.isnan(joined), looked_up, joined) if joined.size else looked_up
 
     def summarise(block: np.ndarray) -> Summary:
         starts = range(0, len(block), _CHUNK_ROWS)
         return (sum(_rank_sums(ranks_of(block[at : at + _CHUNK_ROWS])) for at in starts),)
 
     try:
-        return RowBlocks.of(df, list(map(quoted, columns))).reduce(summarise)
+        return blocks.reduce(summarise)
     finally:
         lookups.unpersist()
 
 
-def _sums_by_join(
-    df: DataFrame, key: str, columns: Sequence[str], vectors: DataFrame
-) -> Summary | None:
-    """Join every cell to its rank vector and put the rows together again."""
-    width = len(columns)
-    no_ranks = f"array_repeat(double(NULL), {width})"
-    in_order = ", ".join(f"coalesce(by_variable[{i}], {no_ranks})" for i in range(width))
+def _rare_cells(df: DataFrame, key: str, columns: Sequence[str], frequent: DataFrame) -> DataFrame:
+    """The cells whose value is not frequent. Only they are shuffled, so no value can be a hot key."""
+    cells = df.selectExpr(f"{quoted(key)} AS _key", _cells(columns)).where("value IS NOT NULL")
+    return cells.join(F.broadcast(frequent.select("variable", "value")), ["variable", "value"], "left_anti")
+
+
+def _sums_with_rare_values(df: DataFrame, key: str, columns: Sequence[str], vectors: DataFrame) -> Summary | None:
+    """A value is frequent above a share of all cells that bounds how many such values there can be."""
+    width, vectors = len(columns), scratch_table(vectors)
+    (cells,) = vectors.agg(F.sum("n")).first()
+    is_frequent = f"double(n) * {MAX_BROADCAST_RANKS // width} > {cells}"
+    frequent = vectors.where(is_frequent)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        df.selectExpr(f"{quoted(key)} AS key", _cells(columns))
-        .join(vectors.hint("merge"), ["variable", "value"])
-        .repartition(partitions, "key")
-        .groupBy("key")
-        .agg(F.expr("map_from_entries(collect_list(struct(variable, ranks))) AS by_variable"))
+    joined = (
+        _rare_cells(df, key, columns, frequent)
+        .join(vectors.where(f"NOT {is_frequent}").hint("merge"), ["variable", "value"])
+        .repartition(partitions, "_key")
+        .groupBy("_key")
+        .agg(F.expr("map_from_entries(collect_list(struct(variable, ranks))) AS _ranks"))
     )
-    blocks = RowBlocks.of(rows, [f"concat({in_order})"], partitions)
-    return blocks.reduce(lambda block: (_rank_sums(block.reshape(-1, width, width)),))
+    in_order = ", ".join(f"coalesce(_ranks[{i}], array_repeat(double(NULL), {width}))" for i in range(width))
+    rows = df.join(joined.hint("merge"), F.expr(f"{quoted(key)} = _key"), "left")
+    return _sums(RowBlocks.of(rows, [*map(quoted, columns), f"concat({in_order})"], partitions), width, frequent)
 
 
 def spearman(df: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
@@ -113,9 +121,9 @@ def spearman(df: DataFrame, columns: Sequence[str], key: str = "id") -> DataFram
     names = sorted(columns)
     vectors, size = _rank_vectors(df, names)
     if size * len(names) <= MAX_BROADCAST_RANKS:
-        sums = _sums_by_lookup(df, names, vectors)
+        sums = _sums(RowBlocks.of(df, list(map(quoted, names))), len(names), vectors)
     else:
-        sums = _sums_by_join(df, key, names, vectors)
+        sums = _sums_with_rare_values(df, key, names, vectors)
     rows, products, squares = sums[0] if sums else np.zeros((3, len(names), len(names)))
     spreads = np.sqrt(squares * squares.T)
 

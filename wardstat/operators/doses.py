@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNCLASSIFIED = "Unclassified"
+DOSE_HISTORY = ("num_shots", "days_since_dose", "ever_dosed")
 
 
 def with_doses(admissions: DataFrame, doses: DataFrame, *, lag_days: int = 14) -> DataFrame:
@@ -33,7 +34,7 @@ def with_doses(admissions: DataFrame, doses: DataFrame, *, lag_days: int = 14) -
 
 
 def immunisation_stratum(*, full_course: int = 3, recent_days: int = 180) -> Column:
-    """The protection class, from the columns that ``with_doses`` adds.
+    """The protection class, from the ``DOSE_HISTORY`` that ``with_doses`` adds.
 
     Only the clear cases are classed: never vaccinated, a recent full course, or a partial course
     that has worn off. Everyone else is ``Unclassified``.

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from wardstat.functions.dates import registry_date
 from wardstat.functions.sql import literal, quoted
 from wardstat.functions.text import decimal_number, trimmed, usable_measurement
-from wardstat.operators.joins import broadcast_dictionary, salted_join
+from wardstat.operators.joins import broadcast_dictionary, salted_join, sifted
 from wardstat.operators.shaping import drop_unknown
+from wardstat.session import scratch_table
 
-_MAX_LABS = 1000
+# With more labs than this, a column per lab is mostly null and results travel as rows instead.
+_PANEL_LABS = 64
 
 _GAP = "datediff(sample_date, admission_date)"
 # Orders days by their distance from admission, the earlier day first: 0, -1, +1, -2, +2, ...
@@ -52,12 +54,15 @@ class LabHistory:
             return rows
         return rows.withColumn("sample_date", registry_date("sample_date"))
 
-    def listed_labs(self) -> list[str]:
-        """The dictionary's lab variables, for operators that give each one a column."""
-        names = [lab for (lab,) in self.analyte_names.select("lab").distinct().head(_MAX_LABS + 1)]
-        if len(names) > _MAX_LABS:
-            raise ValueError(f"the dictionary lists over {_MAX_LABS} labs; name the ones you need")
-        return sorted(names)
+    def panel_labs(self) -> list[str] | None:
+        """The dictionary's lab variables, if they are few enough to give each a column."""
+        names = [lab for (lab,) in self.analyte_names.select("lab").distinct().head(_PANEL_LABS + 1)]
+        return sorted(names) if len(names) <= _PANEL_LABS else None
+
+    def days(self) -> DataFrame:
+        """One row per patient and known day, with the count of its ``results``. No value is read."""
+        days = self._parsed(self.analyte_names).groupBy("id", "sample_date").agg(F.expr("count(*) AS results"))
+        return drop_unknown(self._dated(days), ["sample_date"])
 
     def results(self) -> DataFrame:
         """The results of listed tests as ``id``, ``sample_date``, ``lab`` and ``lab_value``.
@@ -126,38 +131,31 @@ def with_baseline_labs(
     return nearest.selectExpr(*map(quoted, patients.columns), *values, f"{has_labs} AS has_labs")
 
 
-def baseline_results(
-    patients: DataFrame, history: LabHistory, labs: Sequence[str], *, days_after: int = 2
-) -> DataFrame:
+def baseline_results(patients: DataFrame, history: LabHistory, *, days_after: int = 2) -> DataFrame:
     """The distinct results behind ``with_baseline_labs``, one per row, unusable ones included.
 
-    ``labs`` lists all labs that occur. A first pass, which reads no values, picks each patient's day.
+    A first pass, which reads no values, picks each patient's day. The second drops the results of
+    other days before it shuffles any.
     """
-    nearest_days = (
-        history.panels(labs)
+    nearest_days = scratch_table(
+        history.days()
         .join(patients.select("id", "admission_date"), "id")
         .where(f"{_GAP} <= {days_after}")
         .selectExpr("*", _PLACE)
         .where("_place = 1")
-        .selectExpr("id", "admission_date", "sample_date", f"{_GAP} AS gap_days", "first_lab", "results")
+        .selectExpr("id", "admission_date", "sample_date", f"{_GAP} AS gap_days", "results")
     )
-    keys = ("id", "admission_date", "sample_date", "gap_days", "lab")
+    day = ["id", "sample_date"]
     return (
-        salted_join(history.results(), nearest_days, ["id", "sample_date"], "results")
-        .where("gap_days = 0 OR lab = first_lab")
-        .groupBy(*keys, F.expr("IF(gap_days = 0, lab_value, NULL)"))
-        .agg(F.expr("min(lab_value) AS lab_value"))
-        .select(*keys, "lab_value")
+        salted_join(sifted(history.results(), nearest_days, day), nearest_days, day, "results")
+        .groupBy("id", "admission_date", "sample_date", "gap_days", F.expr("IF(gap_days = 0, struct(lab, lab_value), NULL)"))
+        .agg(F.expr("min(struct(lab, lab_value IS NULL, lab_value)) AS first"))
+        .select("id", "admission_date", "sample_date", "gap_days", "first.lab", "first.lab_value")
     )
 
 
 def nearest_per_lab(
-    admissions: DataFrame,
-    history: LabHistory,
-    labs: Sequence[str],
-    *,
-    days_before: int = 30,
-    days_after: int = 2,
+    admissions: DataFrame, history: LabHistory, *, days_before: int = 30, days_after: int = 2
 ) -> DataFrame:
     """For each admission and lab, the nearest usable result inside the window around it.
 
@@ -170,28 +168,31 @@ def nearest_per_lab(
         f"floor((unix_date(admission_date) + {shift}) / {width})" for shift in (-days_before, days_after)
     )
     windows = admissions.selectExpr("id", "admission_date", f"explode(sequence({first_block}, {last_block})) AS block")
-    panels = history.panels(labs).withColumn("block", F.expr(f"floor(unix_date(sample_date) / {width})"))
+
+    def in_window(days: DataFrame) -> DataFrame:
+        blocks = days.withColumn("block", F.expr(f"floor(unix_date(sample_date) / {width})"))
+        near = windows.join(blocks, ["id", "block"]).where(f"{_GAP} BETWEEN {-days_before} AND {days_after}")
+        return near.withColumn("nearness", F.expr(_NEARNESS))
+
+    if labs := history.panel_labs():
+        nearest = _nearest_in_panels(in_window(history.panels(labs)), labs)
+    else:
+        usable = drop_unknown(history.results(), ["sample_date", "lab_value"])
+        smallest = usable.groupBy("id", "sample_date", "lab").agg(F.expr("min(lab_value) AS lab_value"))
+        per_lab = in_window(smallest).groupBy("id", "admission_date", "lab")
+        nearest = per_lab.agg(F.expr("min(nearness) AS nearness"), F.expr("min_by(lab_value, nearness) AS lab_value"))
+    gap = "IF(nearness % 2 = 1, 1, -1) * int(nearness DIV 2)"
+    return nearest.selectExpr(
+        "id", "admission_date", "lab", f"date_add(admission_date, {gap}) AS sample_date", f"{gap} AS gap_days", "lab_value"
+    )
+
+
+def _nearest_in_panels(panels: DataFrame, labs: Sequence[str]) -> DataFrame:
     picks = ", ".join(
         f"struct({literal(lab)} AS lab,"
         f" min(nearness) FILTER (WHERE {name} IS NOT NULL) AS nearness,"
         f" min_by({name}, nearness) FILTER (WHERE {name} IS NOT NULL) AS lab_value)"
         for lab, name in zip(labs, map(quoted, labs), strict=True)
     )
-    gap = "IF(nearness % 2 = 1, 1, -1) * int(nearness DIV 2)"
-    return (
-        windows.join(panels, ["id", "block"])
-        .where(f"{_GAP} BETWEEN {-days_before} AND {days_after}")
-        .withColumn("nearness", F.expr(_NEARNESS))
-        .groupBy("id", "admission_date")
-        .agg(F.expr(f"array({picks}) AS picks"))
-        .selectExpr("id", "admission_date", "inline(picks)")
-        .where("lab_value IS NOT NULL")
-        .selectExpr(
-            "id",
-            "admission_date",
-            "lab",
-            f"date_add(admission_date, {gap}) AS sample_date",
-            f"{gap} AS gap_days",
-            "lab_value",
-        )
-    )
+    per_admission = panels.groupBy("id", "admission_date").agg(F.expr(f"array({picks}) AS picks"))
+    return per_admission.selectExpr("id", "admission_date", "inline(picks)").where("lab_value IS NOT NULL")

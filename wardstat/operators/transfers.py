@@ -10,7 +10,7 @@ _STAY = ("center", "admission_date", "discharge_date")
 
 
 def _histories(stays: DataFrame) -> DataFrame:
-    """The facts about each multi-stay patient that decide their case."""
+    """The facts about each patient that decide their case."""
     spans = stays.groupBy("id").agg(
         F.expr("count(*) AS stay_count"),
         F.expr("min(struct(admission_date, discharge_date, center)) AS first_stay"),
@@ -26,7 +26,7 @@ def _histories(stays: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("min(center) <> max(center) AS moved"))
     )
-    return spans.where("stay_count > 1").join(moves, "id")
+    return spans.join(moves, "id")
 
 
 def resolve_transfers(
@@ -44,10 +44,11 @@ def resolve_transfers(
     * ``none``: separate stays, left as they are.
     """
     complete = drop_unknown(stays.select("id", *_STAY), _STAY).distinct()
-    deaths = persons.select("id", "death_date")
+    # The death comes in through the summary, so the stays are never shuffled by id alone.
+    patients = _histories(complete).join(persons.select("id", "death_date"), "id")
     case = f"""
         CASE
-            WHEN stay_count IS NULL THEN 'single'
+            WHEN stay_count = 1 THEN 'single'
             WHEN last_admission = first_discharge THEN IF(moved, 'dropped', 'none')
             WHEN datediff(last_admission, first_stay.admission_date) <= {readmission_days}
                 THEN IF(moved, 'dropped', 'merged')
@@ -58,7 +59,7 @@ def resolve_transfers(
     is_first = "struct(admission_date, discharge_date, center) = first_stay"
     clears_death = "resolution = 'death_cleared' AND admission_date = first_stay.admission_date"
     return (
-        salted_join(complete.join(deaths, "id"), _histories(complete), ["id"], "stay_count", "left")
+        salted_join(complete, patients, ["id"], "stay_count")
         .withColumn("resolution", F.expr(case))
         .where(f"resolution <> 'dropped' AND (resolution <> 'merged' OR {is_first})")
         .selectExpr(
