@@ -2,16 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_delivery import DICTIONARIES, write_odd_delivery
-from tests.support import write_delivery
-from wardstat.operators.joins import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, local_table
-from wardstat.session import session_builder
+from tests.support import TINY_LIMITS, write_delivery
+from wardstat.operators.joins import local_table
+from wardstat.session import session_builder, settings_in_force
 
 
 @pytest.fixture(scope="session")
@@ -36,14 +35,20 @@ def table(spark: SparkSession) -> Callable:
     return partial(local_table, spark)
 
 
+def _sample_delivery(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample deliveries", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_delivery() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_delivery("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_delivery() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_delivery("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,27 +61,11 @@ def empty_delivery(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_delivery(tmp_path_factory.mktemp("empty"), **DICTIONARIES)
 
 
-@contextmanager
-def _tiny_limits(spark: SparkSession) -> Iterator[None]:
-    settings = {
-        BROADCAST_ROWS_SETTING: "0",
-        TASK_ROWS_SETTING: "40",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.fixture(params=["fits one task", "too large for one task"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice: as is, and with limits so low that it takes the paths for huge data."""
     if request.param == "fits one task":
         yield
     else:
-        with _tiny_limits(spark):
+        with settings_in_force(spark, TINY_LIMITS):
             yield

@@ -1,17 +1,22 @@
 """Helpers shared by the tests."""
 
 import datetime
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wardstat.operators.joins import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 from wardstat.sources.schemas import SCHEMAS
 
+TINY_LIMITS = {BROADCAST_ROWS_SETTING: "0", TASK_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "date": pa.date32()}
 _DAY_ZERO = datetime.date(2021, 6, 1)
 
@@ -32,6 +37,17 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def report(folder: Path, name: str) -> pd.DataFrame:
+    """A stored report, as text."""
+    (file,) = (folder / "reports" / name).glob("*.csv")
+    return pd.read_csv(file, dtype=str, keep_default_na=False)
+
+
+def note(folder: Path, name: str) -> dict:
+    """A stored note."""
+    return json.loads((folder / "notes" / f"{name}.json").read_text())
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write rows as one Parquet file with the schema of the registry table ``name``."""
     fields = [field.split() for field in SCHEMAS[name].split(",")]

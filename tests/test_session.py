@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from wardstat import session
+from wardstat.jobs import stays
 
 
 def session_without_checkpoints(master: str) -> Mock:
@@ -34,14 +35,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(session.shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
-def test_the_callers_settings_win_over_the_defaults(spark):
-    key = "spark.sql.files.openCostInBytes"
-    spark.conf.set(key, "8m")
-    try:
-        session.apply_sql_defaults(spark)
-        assert spark.conf.get(key) == "8m"
-    finally:
-        spark.conf.set(key, session.SQL_DEFAULTS[key])
+def test_a_job_leaves_the_callers_settings_alone(spark, odd_delivery):
+    other = spark.newSession()
+    for key in session.SQL_DEFAULTS:
+        other.conf.unset(key)
+    before = other.conf.getAll
+    stays.stay_waves(other, odd_delivery).count()
+    with session.settings_in_force(other, {"spark.sql.shuffle.partitions": "1", "spark.wardstat.taskRows": "1"}):
+        assert other.conf.get("spark.wardstat.taskRows") == "1"
+    assert other.conf.getAll == before
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):

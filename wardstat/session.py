@@ -37,13 +37,6 @@ def session_builder(app_name: str = "wardstat") -> SparkSession.Builder:
     )
 
 
-def apply_sql_defaults(spark: SparkSession) -> None:
-    """Fill in those of ``SQL_DEFAULTS`` that the session leaves unset."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, and leave the session as it was afterwards."""

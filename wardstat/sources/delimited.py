@@ -1,9 +1,14 @@
 """The registry's text format: UTF-8 with a header, quoted where needed."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardstat.sources.schemas import EXTRACTS, REGISTRY_HEADERS, SCHEMAS
+from wardstat.sources import files
+from wardstat.sources.csv_text import read_csv_text
+from wardstat.sources.schemas import EXTRACTS, REGISTRY_HEADERS, column_types
+
+# Spark numbers the rows of each task from a multiple of this.
+_IDS_PER_TASK = 2**33
 
 
 def file_name(name: str) -> str:
@@ -11,43 +16,55 @@ def file_name(name: str) -> str:
     return f"{name}.txt" if name in EXTRACTS else f"{name}.csv"
 
 
-def _options(name: str) -> dict:
-    return {
-        "sep": "|" if name in EXTRACTS else ";",
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
+def _separator(name: str) -> str:
+    return "|" if name in EXTRACTS else ";"
 
 
-def read_delimited(
-    spark: SparkSession, folder: str, name: str, *, multi_line: bool = False
-) -> DataFrame:
-    """Read one table with its declared schema. Empty text is null; other text is left as it is.
+def read_delimited(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The columns of one table as the text that was delivered, and whether each row is ``malformed``.
 
-    Columns are found by their header, which may be the registry's own; others are skipped.
-    ``multi_line`` allows line breaks inside quotes. Spark cannot split such a file between tasks,
-    so use it only for deliveries that come in many files.
+    Columns are found by their header, which may be the registry's own; others are skipped. Empty
+    text is null. A malformed row has too few or too many values, or one that its type cannot hold.
     """
-    path = f"{folder}/{file_name(name)}"
-    options = _options(name) | {"enforceSchema": False}
-    if multi_line:
-        options |= {"multiLine": True, "lineSep": "\n"}
-    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
-    columns = {
-        header: REGISTRY_HEADERS.get(header, header)
-        for header in spark.read.options(**options).csv(path).columns
-    }
-    if absent := sorted(set(types) - set(columns.values())):
+    text, types = read_csv_text(spark, path, _separator(name)), column_types(name)
+    places = {REGISTRY_HEADERS.get(header, header): number for number, header in enumerate(text.headers)}
+    if absent := sorted(set(types) - set(places)):
         raise ValueError(f"{path} has no header for {', '.join(absent)}")
-    as_delivered = StructType(
-        [StructField(header, types.get(column, StringType())) for header, column in columns.items()]
-    )
-    rows = spark.read.options(**options).schema(as_delivered).csv(path)
-    return rows.toDF(*columns.values()).select(*types)
+    rows = text.rows.selectExpr(*(f"nullif(c{places[column]}, '') AS {column}" for column in types), "ragged")
+    malformed = F.col("ragged")
+    for column, value in _conversions(name).items():
+        malformed |= F.col(column).isNotNull() & value.isNull()
+    return rows.select(*types, malformed.alias("malformed"))
+
+
+def with_declared_types(rows: DataFrame, name: str) -> DataFrame:
+    """Convert the text of ``read_delimited``. A number may have a decimal comma, and ``1.0`` is 1."""
+    return rows.withColumns(_conversions(name))
+
+
+def _conversions(name: str) -> dict[str, Column]:
+    def convert(column: str, data_type: str) -> str:
+        number = f"try_cast(replace({column}, ',', '.') AS DOUBLE)"
+        by_type = {"double": number, "int": f"IF({number} % 1 = 0, try_cast({number} AS INT), NULL)"}
+        return by_type.get(data_type, f"try_cast({column} AS {data_type})")
+
+    return {column: F.expr(convert(column, kind)) for column, kind in column_types(name).items() if kind != "string"}
+
+
+def write_delimited(raw: DataFrame, path: str, name: str, line_end: str = "\n") -> None:
+    """Write one table in the registry's format, one file per task; the path must not exist yet.
+
+    The lines are spelt out here because Spark's CSV writer would also rewrite line breaks inside values.
+    One more file holds just the header, so that an empty table has one too.
+    """
 
+    def value(column: str) -> Column:
+        text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(f'[{_separator(name)}"\r\n]'), in_quotes).otherwise(text)
 
-def write_delimited(raw: DataFrame, folder: str, name: str) -> None:
-    """Write one table in the registry's format, one file per task; it must not exist yet."""
-    raw.write.options(**_options(name), lineSep="\n").csv(f"{folder}/{file_name(name)}")
+    header, line = _separator(name).join(raw.columns), F.concat_ws(_separator(name), *map(value, raw.columns))
+    headed = raw.select(F.posexplode(F.array(F.lit(header), line)))
+    lines = headed.where(f"pos = 1 OR monotonically_increasing_id() % {_IDS_PER_TASK} = 0")
+    lines.select("col").write.text(path, lineSep=line_end)
+    files.write_text(raw.sparkSession, f"{path}/header.txt", header + line_end)

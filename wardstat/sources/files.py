@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import hashlib
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of a file or a folder's files; None if it does not exist."""
+    system, location = _locate(spark, path)
+
+    def entries(place: object) -> Iterator[tuple[str, int, int]]:
+        for entry in system.listStatus(place):
+            if entry.isDirectory():
+                yield from entries(entry.getPath())
+            else:
+                yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+    return hashlib.sha256(repr(sorted(entries(location))).encode()).hexdigest() if system.exists(location) else None
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run made removed when the application ends."""
     system, location = _locate(spark, own_folder)
@@ -50,3 +71,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small UTF-8 file; None if it does not exist."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

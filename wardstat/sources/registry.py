@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.dates import registry_date
-from wardstat.session import apply_sql_defaults
 from wardstat.sources import files
-from wardstat.sources.delimited import read_delimited
+from wardstat.sources.delimited import file_name, read_delimited, with_declared_types
 from wardstat.sources.schemas import DATE_COLUMNS, SCHEMAS
 
+Paths = Mapping[str, str] | None
+
 
 def typed(raw: DataFrame, name: str) -> DataFrame:
     """The table ``name`` with real dates, and null for every way of saying "not known"."""
@@ -23,31 +24,57 @@ def typed(raw: DataFrame, name: str) -> DataFrame:
 
 
 class Registry:
-    """The tables in one folder; ``registry[name]`` gives one of them, typed.
+    """The tables of a delivery; ``registry[name]`` gives one of them, typed.
 
-    A table is read from ``<name>.parquet`` if that exists, and else from its delimited file.
-    ``multi_line`` is that of ``read_delimited``.
+    A table is read from its entry in ``paths``, else from ``<name>.parquet`` in the folder, else from
+    its delimited file there. Any path that does not end in ``.parquet`` is delimited text.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, multi_line: bool = False):
-        apply_sql_defaults(spark)
+    def __init__(self, spark: SparkSession, folder: str | None = None, paths: Paths = None):
+        if unknown := sorted(set(paths or ()) - set(SCHEMAS)):
+            raise ValueError(f"no table is called {', '.join(unknown)}; choose from {', '.join(SCHEMAS)}")
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._multi_line = multi_line
+        self.folder = folder and str(folder).rstrip("/")
+        self._paths = {name: str(path).rstrip("/") for name, path in (paths or {}).items()}
+        self._texts: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
 
     @cached_property
     def _file_names(self) -> list[str]:
         return files.list_names(self.spark, self.folder)
 
+    def path(self, name: str) -> str:
+        """Where a table is looked for."""
+        if name in self._paths:
+            return self._paths[name]
+        if self.folder is None:
+            raise ValueError(f"give a folder or a path for {name}")
+        return f"{self.folder}/{name + '.parquet' if name + '.parquet' in self._file_names else file_name(name)}"
+
+    def fingerprint(self, *names: str) -> tuple[str | None, ...]:
+        """Per table, a value that changes when any of its files does; None if it has none."""
+        return tuple(files.fingerprint(self.spark, self.path(name)) for name in names)
+
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table without any conversion, and whether each of its rows is ``malformed``."""
+        path = self.path(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path).withColumn("malformed", F.lit(False))
+        if name not in self._texts:
+            self._texts[name] = read_delimited(self.spark, path, name)
+        return self._texts[name]
+
+    def checked(self, name: str) -> DataFrame:
+        """A table in its declared schema, with its dates still text, and ``malformed``."""
+        rows = self.as_delivered(name)
+        return rows if self.path(name).endswith(".parquet") else with_declared_types(rows, name)
+
     def raw(self, name: str) -> DataFrame:
-        """A table as delivered, with its dates still text."""
-        if f"{name}.parquet" in self._file_names:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return read_delimited(self.spark, self.folder, name, multi_line=self._multi_line)
+        """A table in its declared schema, with its dates still text."""
+        return self.checked(name).drop("malformed")
 
     def as_stored(self, name: str) -> DataFrame:
-        """A table without any conversion: as staged if it was replaced, else as delivered."""
+        """A table whose dates have not been touched: as staged if it was replaced, else ``raw``."""
         return self._replaced[name] if name in self._replaced else self.raw(name)
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -23,6 +23,12 @@ DICTIONARY_SCHEMAS = {
 SCHEMAS = EXTRACT_SCHEMAS | DICTIONARY_SCHEMAS
 EXTRACTS = tuple(EXTRACT_SCHEMAS)
 
+
+def column_types(name: str) -> dict[str, str]:
+    """The columns of a table with their SQL types."""
+    return dict(field.split() for field in SCHEMAS[name].split(","))
+
+
 # Columns that the registry delivers as yyyyMMdd text.
 DATE_COLUMNS = {
     "persons": ("birth_date", "death_date"),

@@ -1,5 +1,7 @@
 """Staging: typing and deduplicating the extracts once, so that later runs can start from tables."""
 
+import json
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -9,19 +11,26 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.dates import is_blank_date
 from wardstat.functions.sql import literal
+from wardstat.operators.joins import distinct_by_key
 from wardstat.operators.shaping import stack_tables
 from wardstat.session import run_together
+from wardstat.sources import files
 from wardstat.sources.registry import Registry, typed
 from wardstat.sources.schemas import DATE_COLUMNS, EVENT_EXTRACTS, EXTRACTS
-from wardstat.sources.store import Store
+from wardstat.sources.store import STAGED, Store
+
+log = logging.getLogger(__name__)
+
+_TALLIES = ("rows_read", "bad_date_rows", "malformed_rows")
 
 
 class Ingested(NamedTuple):
-    """A staged table, with the rows that were read and those among them with a malformed date."""
+    """A staged table, with the rows read, those with a malformed date, and those otherwise malformed."""
 
     table: DataFrame
     rows_read: int
     bad_date_rows: int
+    malformed_rows: int
 
 
 class Staging(NamedTuple):
@@ -33,58 +42,65 @@ class Staging(NamedTuple):
 
 def staged_name(source: str) -> str:
     """The name under which a source is staged in a store."""
-    return f"staged/{source}"
+    return f"{STAGED}/{source}"
 
 
-def _ingest_one(registry: Registry, store: Store, name: str) -> Ingested:
-    raw = registry.raw(name)
-    dates = DATE_COLUMNS.get(name, ())
+def staged_rows(checked: DataFrame, name: str) -> DataFrame:
+    """A source with real dates and each event once, beside the tallies of the rows behind it."""
+    dates, columns = DATE_COLUMNS.get(name, ()), checked.drop("malformed").columns
     blanks = {f"_blank_{column}": is_blank_date(column) for column in dates}
-    malformed = " OR ".join(f"({column} IS NULL AND NOT _blank_{column})" for column in dates)
-    rows = typed(raw.withColumns(blanks), name).withColumn("_bad", F.expr(malformed or "FALSE"))
-    if name in EVENT_EXTRACTS:
-        rows = rows.groupBy(*raw.columns).agg(
-            F.expr("count(*) AS _rows"), F.expr("count_if(_bad) AS _bad_rows")
-        )
-        # Deduplication scatters a patient's rows. Stored together, they combine before later shuffles.
-        rows = rows.hint("rebalance", "id")
-    else:
-        rows = rows.selectExpr("*", "1 AS _rows", "int(_bad) AS _bad_rows")
+    bad_date = " OR ".join(f"({column} IS NULL AND NOT _blank_{column})" for column in dates)
+    tallies = map("bigint({}) AS {}".format, ("1", bad_date or "0", "malformed"), _TALLIES)
+    rows = typed(checked.withColumns(blanks), name).selectExpr(*columns, *tallies)
+    # Stored together, a patient's rows combine before later shuffles.
+    return distinct_by_key(rows, "id", summing=_TALLIES) if name in EVENT_EXTRACTS else rows
+
+
+def _ingest_one(registry: Registry, store: Store, name: str) -> Ingested:
     # Counted after the shuffle, in the stage that writes, where a retried task counts only once.
     seen = Observation()
-    rows = rows.observe(seen, F.expr("sum(_rows) AS rows"), F.expr("sum(_bad_rows) AS bad_rows"))
-    table = store.save(staged_name(name), rows.select(*raw.columns))
-    return Ingested(table, seen.get["rows"] or 0, seen.get["bad_rows"] or 0)
+    rows = staged_rows(registry.checked(name), name).observe(seen, *(F.sum(each).alias(each) for each in _TALLIES))
+    result = Ingested(store.save(staged_name(name), rows.drop(*_TALLIES)), *(seen.get[each] or 0 for each in _TALLIES))
+    if result.malformed_rows:
+        log.warning("%s has %d malformed rows, whose unreadable values are null", name, result.malformed_rows)
+    return result
+
+
+def _manifest_path(store: Store) -> str:
+    return store.main.path("done", "staging.json")
 
 
 def ingest(registry: Registry, store: Store, names: Sequence[str]) -> dict[str, Ingested]:
     """Stage the named sources with real dates and without repeated events.
 
-    A row with a malformed date stays, with that date null, and is counted in the ``ingest`` note.
+    A malformed row or one with a malformed date stays, with what cannot be read as null, and is
+    counted in the ``ingest`` note. Last comes a manifest of which files went into which tables.
     """
+    deliveries = registry.fingerprint(*names)
     actions = (partial(_ingest_one, registry, store, name) for name in names)
     results = dict(zip(names, run_together(registry.spark, *actions), strict=True))
-    store.note(
-        "ingest",
-        {
-            name: {"rows_read": result.rows_read, "bad_date_rows": result.bad_date_rows}
-            for name, result in results.items()
-        },
-    )
+    store.main.note("ingest", {name: dict(zip(_TALLIES, result[1:], strict=True)) for name, result in results.items()})
+    manifest = {name: [source, store.completed_at(staged_name(name))] for name, source in zip(names, deliveries)}
+    files.write_text(store.spark, _manifest_path(store), json.dumps(manifest))
     return results
 
 
+def _is_staged(registry: Registry, store: Store, names: Sequence[str]) -> bool:
+    try:
+        manifest = json.loads(files.read_text(store.spark, _manifest_path(store)) or "{}")
+    except json.JSONDecodeError:
+        return False
+    return all(manifest.get(name) == [*registry.fingerprint(name), store.completed_at(staged_name(name))] for name in names)
+
+
 def stage_extracts(registry: Registry, store: Store, names: Sequence[str] = EXTRACTS) -> Staging:
-    """Reuse the staged extracts if one run completed them all; otherwise ingest them all again.
+    """Reuse the named extracts if the last ingest, by any job, completed them; else ingest them all.
 
-    Tables of different runs are never mixed, and those staged from another folder are never reused.
+    Tables of different runs are never mixed, and none is reused once a file behind it has changed.
     """
-    settings = (registry.folder, *names)
-    if store.is_sealed("staging", settings, [staged_name(name) for name in names]):
+    if _is_staged(registry, store, names):
         return Staging({name: store.load(staged_name(name)) for name in names}, "reused")
-    results = ingest(registry, store, names)
-    store.seal("staging", settings)
-    return Staging({name: result.table for name, result in results.items()}, "ingested")
+    return Staging({name: result.table for name, result in ingest(registry, store, names).items()}, "ingested")
 
 
 def staged_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

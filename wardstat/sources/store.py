@@ -15,6 +15,9 @@ from wardstat.sources import files
 
 log = logging.getLogger(__name__)
 
+STAGED = "staged"
+EXPORTED_NULL = "NA"
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _CSV = {
     "header": True,
@@ -23,7 +26,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_EXPORT_CSV = _CSV | {"nullValue": "NA"}
+_EXPORT_CSV = _CSV | {"nullValue": EXPORTED_NULL}
 
 
 def _rewrite_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -37,24 +40,49 @@ def _rewrite_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     )
 
 
+def restore_exported_text(df: DataFrame) -> DataFrame:
+    """Take off the backslash that ``Store.export`` puts before text that reads like its null."""
+    return _rewrite_text(df, r"^\\(\\*NA)\z", "$1")
+
+
 class Store:
     """A folder of named results. Writing a name again replaces that result and nothing else.
 
-    Without a ``root``, the results go to a fresh folder in the session's shared scratch space.
+    Without a ``root``, the results go to a fresh folder in the session's shared scratch space, which
+    is removed when the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = fresh_folder(spark) if root is None else str(root).rstrip("/")
+        self.main = self
+        if root is None:
+            files.make_folder(spark, self.root)
+            files.remove_at_exit(spark, self.root)
+
+    def variant(self, *, with_labs: bool, imputed: bool = False) -> "Store":
+        """Where a variant of the study keeps its results, so that it never replaces another's.
+
+        The plain study uses the main folder, and the others its subfolders ``labs`` and
+        ``imputed_labs``. All share the staged extracts.
+        """
+        if not with_labs:
+            return self.main
+        variant = Store(self.spark, self.main.path("imputed_labs" if imputed else "labs"))
+        variant.main = self.main
+        return variant
 
     def path(self, *parts: str) -> str:
         """A path inside the store."""
         return "/".join((self.root, *parts))
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
+    def _table_folder(self, name: str) -> str:
+        return (self.main if name.startswith(f"{STAGED}/") else self).path("tables", name)
+
+    def save(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and hand on the stored rows."""
-        folder = self.path("tables", name)
-        df.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder)
+        folder = self._table_folder(name)
+        df.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(folder, partitionBy=list(partition_by) or None)
         log.info("wrote %s", folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
@@ -66,11 +94,11 @@ class Store:
         """Read a stored table; a half-written one is refused."""
         if self.completed_at(name) is None:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
-        return self.spark.read.parquet(self.path("tables", name))
+        return self.spark.read.parquet(self._table_folder(name))
 
     def completed_at(self, name: str) -> int | None:
         """When a table's write was committed; None for a missing or half-written table."""
-        return files.modified_at(self.spark, self.path("tables", name, "_SUCCESS"))
+        return files.modified_at(self.spark, f"{self._table_folder(name)}/_SUCCESS")
 
     def _seal_path(self, step: str, settings: tuple) -> str:
         return self.path("done", f"{step}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}")
@@ -100,8 +128,7 @@ class Store:
     def read_export(self, name: str, schema: StructType | str) -> DataFrame:
         """Read the CSV files written by ``export``."""
         reader = self.spark.read.schema(schema).options(**_EXPORT_CSV, multiLine=True)
-        rows = reader.csv(self.path("exports", name), mode="FAILFAST")
-        return _rewrite_text(rows, r"^\\(\\*NA)\z", "$1")
+        return restore_exported_text(reader.csv(self.path("exports", name), mode="FAILFAST"))
 
     def report(self, name: str, summary: DataFrame, order: Sequence[str] = ()) -> None:
         """Write an aggregated table as one CSV file for people to read.
