@@ -42,22 +42,30 @@ def admission(patient, admitted, center="North", icu=0):
     return (patient, None, center, "-1" if admitted is None else day_text(admitted), None, icu, None)
 
 
-def test_a_crash_after_the_write_does_not_count_a_batch_twice(
-    spark, deliver, folders, dictionaries, monkeypatch
-):
-    run = partial(admissions.stream_admissions_by_wave, spark, dictionaries, **folders)
-    deliver("admissions", admission("a", 9, " North"), admission("b", None, None))
-    run()
-    deliver("admissions", admission("a", 9), admission("c", 1, icu=1))
+@pytest.fixture
+def crash_after_the_write(monkeypatch) -> Callable:
     upsert = KeyedTable.upsert
 
     def write_then_crash(self, rows, version):
         upsert(self, rows, version)
         raise OSError("made-up crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", write_then_crash)
-        run()
+    def crash(run):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(KeyedTable, "upsert", write_then_crash)
+            run()
+
+    return crash
+
+
+def test_a_crash_after_the_write_does_not_count_a_batch_twice(
+    spark, deliver, folders, dictionaries, crash_after_the_write
+):
+    run = partial(admissions.stream_admissions_by_wave, spark, dictionaries, **folders)
+    deliver("admissions", admission("a", 9, " North"), admission("b", None, None))
+    run()
+    deliver("admissions", admission("a", 9), admission("c", 1, icu=1))
+    crash_after_the_write(run)
     assert rows_of(run()) == [("4", "Uplands", 3, 1, day(9)), ("Unknown", "", 1, 0, None)]
 
 
@@ -78,18 +86,21 @@ def test_each_dose_enters_the_ledger_once(spark, deliver, folders):
     assert rows_of(set_aside) == [("b", "20210230")]
 
 
-def test_late_results_update_their_day(spark, deliver, folders, dictionaries):
+def test_late_results_update_their_day(spark, deliver, folders, dictionaries, crash_after_the_write):
     run = partial(labs.stream_lab_daily_summary, spark, dictionaries, **folders)
     deliver("labs", ("a", day_text(0), "PCR", "1,0"), ("a", day_text(300), "PCR", "<5"))
     run()
     deliver("labs", ("a", day_text(0), "PCR ", "1"), ("b", day_text(0), "PCR", "4"), ("b", "", "PCR", "9"))
+    deliver("labs", ("a", day_text(300), "PCR", "junk"))
+    crash_after_the_write(run)
+    assert not list(Path(folders["output_dir"]).glob("checkpoints/*/state"))
     assert rows_of(run()) == [
         (day(0), "lab_crp", 2, 0, 2.5, 1.0, 4.0),
         (day(300), "lab_crp", 1, 1, None, None, None),
     ]
 
 
-def test_matches_are_found_whichever_side_comes_first(spark, deliver, folders, dictionaries):
+def test_matches_are_found_whichever_side_comes_first(spark, deliver, folders, dictionaries, crash_after_the_write):
     run = partial(labs.stream_admission_lab_matches, spark, dictionaries, **folders)
     deliver("admissions", admission("a", 0), admission("a", None))
     deliver("labs", *(("b", day_text(n), "PCR", "1") for n in (-1, 2, 3)))
@@ -97,6 +108,8 @@ def test_matches_are_found_whichever_side_comes_first(spark, deliver, folders, d
     deliver("admissions", admission("a", 0), admission("b", 0), admission("b", 2))
     deliver("labs", ("b", day_text(2), "PCR", "1"), ("a", day_text(0), "PCR", "junk"))
     deliver("labs", ("a", day_text(1), "PCR", "2"), ("a", day_text(2), "Urea", "2"))
+    crash_after_the_write(run)
+    assert not list(Path(folders["output_dir"]).glob("checkpoints/*/state"))
     assert rows_of(run()) == [
         ("a", day(0), 2, 2, day(1)),
         ("b", day(0), 1, 1, day(2)),
@@ -104,8 +117,9 @@ def test_matches_are_found_whichever_side_comes_first(spark, deliver, folders, d
     ]
 
 
-def test_nothing_has_arrived_yet(spark, folders):
-    for name in ("admissions", "doses"):
+def test_nothing_has_arrived_yet(spark, folders, dictionaries):
+    for name in ("admissions", "doses", "labs"):
         Path(folders["inbox"], name).mkdir(parents=True)
     assert admissions.stream_latest_stay_upsert(spark, **folders).isEmpty()
     assert doses.stream_dose_ledger(spark, **folders).isEmpty()
+    assert labs.stream_admission_lab_matches(spark, dictionaries, **folders).isEmpty()

@@ -1,14 +1,16 @@
 """Reading arriving extract files, and running streams until they have caught up."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardstat.session import settings_in_force
 from wardstat.sources.keyed_table import KeyedTable
 from wardstat.sources.schemas import SCHEMAS
 from wardstat.sources.store import Store
+from wardstat.streaming.ledger import Ledger
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,61 +33,41 @@ def read_arrivals(
     return reader.parquet(f"{inbox}/{name}")
 
 
-def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, when it first arrives.
-
-    Spark's streaming deduplication shuffles every row, so a row delivered a billion times would
-    swamp one task. Copies that lie close together are therefore dropped before the shuffle.
-    """
-    return stream.mapInArrow(_without_copies, stream.schema).dropDuplicates()
-
-
 def catch_up(store: Store, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the named streams side by side over everything that has arrived, then stop them."""
     spark = store.spark
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     queries = []
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        for name, writer in writers.items():
-            checkpointed = writer.option("checkpointLocation", store.path("checkpoints", name))
-            queries.append(checkpointed.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-        for query in queries:
-            query.stop()
+    with settings_in_force(spark, unset):
+        try:
+            for name, writer in writers.items():
+                checkpointed = writer.option("checkpointLocation", store.path("checkpoints", name))
+                queries.append(checkpointed.trigger(availableNow=True).start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def _rows_so_far(table: KeyedTable, like: DataFrame) -> DataFrame:
+    if table.version is None:
+        return table.store.spark.createDataFrame([], like.schema)
+    table.compact()
+    return table.read()
 
 
 def upsert_stream(updates: DataFrame, table: KeyedTable) -> DataFrame:
     """Bring a keyed table up to date with a streaming aggregate, and return its rows."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert)
-    catch_up(table.store, {table.name: writer})
-    if table.version is None:
-        return table.store.spark.createDataFrame([], updates.schema)
-    table.compact()
-    return table.read()
+    catch_up(table.store, {table.name: updates.writeStream.outputMode("update").foreachBatch(table.upsert)})
+    return _rows_so_far(table, updates)
+
 
+def summarise_ledger(ledger: Ledger, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring a ledger and a keyed summary of it up to date, and return the summary.
 
-def append_streams(store: Store, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Append each stream to the table of its name, exactly once, and return the tables."""
-    folders = {name: store.path("tables", name) for name in streams}
-    catch_up(
-        store,
-        {
-            name: rows.writeStream.format("parquet").option("path", folders[name])
-            for name, rows in streams.items()
-        },
-    )
-    return {
-        name: store.spark.read.schema(rows.schema).parquet(folders[name])
-        for name, rows in streams.items()
-    }
+    ``changes`` gets the rows of the months that a batch added to, and gives the summary's rows anew
+    for every key that has a ``new`` one.
+    """
+    catch_up(table.store, {ledger.name: ledger.writer(lambda rows, batch: table.upsert(changes(rows), batch))})
+    return _rows_so_far(table, changes(ledger.read().withColumn("new", F.lit(False))))

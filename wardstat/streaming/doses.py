@@ -7,7 +7,8 @@ from wardstat.functions.dates import registry_date
 from wardstat.operators.shaping import drop_unknown
 from wardstat.sources.registry import typed
 from wardstat.sources.store import Store
-from wardstat.streaming.arrivals import append_streams, first_arrivals, read_arrivals
+from wardstat.streaming.arrivals import catch_up, read_arrivals
+from wardstat.streaming.ledger import Ledger
 
 
 def stream_dose_ledger(
@@ -17,13 +18,12 @@ def stream_dose_ledger(
 
     Rows without a usable date go, as delivered, to the table ``undated_doses``.
     """
-    raw = read_arrivals(spark, inbox, "doses", files_per_batch)
-    streams = {
-        "dose_ledger": first_arrivals(drop_unknown(typed(raw, "doses"), ["dose_date"])),
-        "undated_doses": raw.where(registry_date("dose_date").isNull()),
-    }
-    ledger = append_streams(Store(spark, output_dir), streams)["dose_ledger"]
-    return ledger.groupBy("id").agg(
+    store, raw = Store(spark, output_dir), read_arrivals(spark, inbox, "doses", files_per_batch)
+    ledger = Ledger(store, "dose_ledger", drop_unknown(typed(raw, "doses"), ["dose_date"]), "dose_date")
+    undated = raw.where(registry_date("dose_date").isNull()).writeStream.format("parquet")
+    set_aside = undated.option("path", store.path("tables", "undated_doses"))
+    catch_up(store, {ledger.name: ledger.writer(), "undated_doses": set_aside})
+    return ledger.read().groupBy("id").agg(
         F.expr("int(count(*)) AS dose_count"),
         F.expr("min(dose_date) AS first_dose_date"),
         F.expr("max(dose_date) AS last_dose_date"),
