@@ -1,18 +1,18 @@
 """What the jobs leave in their output folder, and how the whole study resumes."""
 
 import dataclasses
-import json
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, duckdb_over, rows_of
+from tests.support import assert_same_rows, duckdb_over, note, report, rows_of
 from wardstat import cli
 from wardstat.jobs import (
+    associations,
     centers,
     cohort,
     cohort_sql,
+    descriptive,
     descriptive_sql,
     labs,
     models,
@@ -25,15 +25,6 @@ from wardstat.plans.protocol import DEFAULT_PROTOCOL, LABS
 from wardstat.sources.store import Store
 
 
-def report(folder: Path, name: str) -> pd.DataFrame:
-    (file,) = (folder / "reports" / name).glob("*.csv")
-    return pd.read_csv(file, dtype=str, keep_default_na=False)
-
-
-def note(folder: Path, name: str) -> dict:
-    return json.loads((folder / "notes" / f"{name}.json").read_text())
-
-
 def computed(stages) -> set[str]:
     return {row.stage for row in stages.collect() if row.action == "computed"}
 
@@ -41,7 +32,8 @@ def computed(stages) -> set[str]:
 @pytest.fixture(scope="module")
 def finished(spark, small_delivery, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("study")
-    stages = study.study_end_to_end(spark, small_delivery, str(folder))
+    study.run_study(spark, small_delivery, str(folder), stop_after="analysis_table")
+    stages = study.run_study(spark, small_delivery, str(folder))
     assert [row.action for row in stages.collect()] == ["reused"] * 3 + ["computed"] * 10
     return folder
 
@@ -104,6 +96,77 @@ def test_the_reports_read_like_a_paper(spark, finished):
     assert list(printed["Hazard Ratio"]) == [f"{float(ratio):.2f}" for ratio in full["hazard_ratio"]]
 
 
+def test_every_report_holds_the_rows_of_its_table(spark, finished):
+    store = Store(spark, str(finished))
+
+    def assert_reported(name, table, condition, *columns):
+        expected = rows_of(store.load(table).where(condition).selectExpr(*(f"string({each})" for each in columns)))
+        assert sorted(map(tuple, report(finished, name).to_numpy())) == expected != []
+
+    assert_reported("Table_4_Centers", "center_province_tables", "dimension = 'center'", "place", "patients")
+    assert_reported("Table_5_Provinces", "center_province_tables", "dimension = 'province'", "place", "patients")
+    chart = "variable", "wave", "category", "CAST(pct AS DECIMAL(9, 3))"
+    assert_reported("Chart_Waves", "wave_tables", "wave <> 'Overall'", *chart)
+    daily = "stratum", "followup_day"
+    for by in ("vaccination", "immunisation"):
+        assert_reported(f"Curves_{by.title()}", f"adjusted_curves_by_{by}", "TRUE", *daily, "survival")
+        assert_reported(f"Risk_Table_{by.title()}", "risk_tables", f"analysis = '{by}'", *daily, "at_risk")
+    for group in "ABCDE":
+        assert_reported(f"Curves_Group_{group}", "adjusted_curves_by_subcohort", f"subcohort = '{group}'", *daily, "survival")
+    n, pct = store.load("wave_tables").where("category = 'Vaccinated' AND wave = 'Wave 6'").select("n", "pct").first()
+    assert report(finished, "Table_3_Vaccinated_Per_Wave").set_index("Vaccinated")["Wave 6"]["Vaccinated"] == f"{n} ({pct:.1f})"
+
+
+def test_variants_in_one_folder_never_replace_each_other(spark, small_delivery, tmp_path):
+    model_jobs = (models.cox_vaccination_model, models.cox_lab_model, models.cox_imputed_lab_model)
+    table_jobs = (descriptive.table_one, descriptive.table_one_with_labs)
+    plain, with_labs, imputed, *tables = [job(spark, small_delivery, str(tmp_path)) for job in model_jobs + table_jobs]
+    assert [plain.count(), with_labs.count(), imputed.count()] == [19, 41, 41]
+    assert with_labs.first().patients < imputed.first().patients
+    assert 0 < tables[0].count() < tables[1].count()
+
+    expected = rows_of(plain.selectExpr("term", "round(hazard_ratio, 2)"))
+    ratios = models.hazard_ratio_tables(spark, small_delivery, str(tmp_path))
+    assert rows_of(ratios.where("table_no = 6"), "term", "hazard_ratio") == expected
+    assert rows_of(ratios.groupBy("table_no").count()) == [(n, 19) for n in (6, 8, 9, 10, 11, 12)] + [(13, 20)]
+
+
+def test_the_unimputed_study_uses_complete_cases(spark, small_delivery, tmp_path):
+    study.run_study(spark, small_delivery, str(tmp_path), with_labs=True, stop_after="study_cohort")
+    results = study.study_unimputed_labs(spark, small_delivery, str(tmp_path)).toPandas()
+    patients = Store(spark, str(tmp_path / "labs")).load("analysis_table")
+    with duckdb_over(small_delivery) as database:
+        assert_same_rows(patients.toArrow(), database.sql(cohort_sql.ANALYSIS_TABLE_WITH_LABS).to_arrow_table())
+    assert not results.duplicated(["analysis", "measure", "item", "followup_day"]).any()
+
+    refined = results.query("analysis == 'refined'")
+    kept = [term for term in refined["item"] if term in LABS]
+    complete = patients.dropna(subset=["sex", "icu", "type_center", *kept]).count()
+    assert set(refined["patients"]) == {complete} == {results["patients"].max()}
+    assert results.query("analysis == 'vaccination' and followup_day == 0")["at_risk"].sum() == complete
+    facts = note(tmp_path / "labs", "Table_7_Cox_Model_Refined_Report")
+    assert (len(facts["removed_labs"]), facts["incomplete_rows"]) == (22 - len(kept), patients.count() - complete)
+
+
+def test_the_exploration_stores_the_data_of_each_figure(spark, small_delivery, tmp_path):
+    rows = descriptive.exploration_report(spark, small_delivery, str(tmp_path)).toPandas()
+    values = rows.set_index(["report", "stage", "stratum", "item"], verify_integrity=True)["value"].sort_index()
+    screen = associations.normality_screen(spark, small_delivery).where("NOT standardised")
+    assert values["normality", "untrimmed", "Overall"].to_dict() == dict(rows_of(screen, "variable", "statistic"))
+    with duckdb_over(small_delivery) as database:
+        days = database.sql(cohort_sql.ANALYSIS_TABLE_WITH_LABS).df()["followup_days"]
+    statistics = ["n", "mean", "sd", "min_days", "q1", "median", "q3", "max_days"]
+    assert list(values["summary", "trimmed", "Overall"][statistics]) == pytest.approx(list(days.describe()))
+
+    everyone = len(days) + len(values["outliers"])
+    assert values["histogram"].sum() == everyone
+    assert values["mortality"].groupby("item").sum().to_dict() == pytest.approx({"n": everyone, "pct": 100})
+    sizes = {"Normality_Screen": 52, "Followup_Summary": 6, "Chart_Mortality": 2, "Chart_Followup_Histogram": 60}
+    sizes |= {"Chart_Violin_Untrimmed": 200, "Chart_Violin_Trimmed": 200}
+    assert {name: len(report(tmp_path / "labs", name)) for name in sizes} == sizes
+    assert len(note(tmp_path / "labs", "normality")["non_normal"]) == 26
+
+
 def test_only_broken_and_outdated_stages_are_redone(spark, small_delivery, finished):
     store = Store(spark, str(finished))
     (finished / "tables" / "wave_tables" / "_SUCCESS").unlink()
@@ -126,15 +189,16 @@ def test_the_imputed_report_carries_one_selection_everywhere(spark, small_delive
     selected = set(lab_terms.get_group("all_labs").query("p_value < 0.05")["item"])
     assert lab_terms.ngroups == 8
     assert all(set(terms["item"]) == selected for name, terms in lab_terms if name != "all_labs")
-    assert len(note(tmp_path, "Table_7_Cox_Model_Refined_Report")["removed_labs"]) == 22 - len(selected)
+    assert len(note(tmp_path / "imputed_labs", "Table_7_Cox_Model_Refined_Report")["removed_labs"]) == 22 - len(selected)
     curves = summary.query("measure == 'survival'").sort_values("followup_day")
     assert curves.groupby(["analysis", "item"])["estimate"].is_monotonic_decreasing.all()
-    assert len(list((tmp_path / "hazard_ratios" / "reports").iterdir())) == 8
+    assert len(list((tmp_path / "imputed_labs" / "hazard_ratios" / "reports").iterdir())) == 8
 
     staged = Store(spark, str(tmp_path / "staged"))
     assert len(computed(study.study_with_labs(spark, small_delivery, staged.root))) == 15
     direct = summary.query("analysis == 'immunisation' and measure == 'hazard_ratio'")
-    ratios = dict(rows_of(staged.load("cox_immunisation_model"), "term", "hazard_ratio"))
+    stored = staged.variant(with_labs=True, imputed=True).load("cox_immunisation_model")
+    ratios = dict(rows_of(stored, "term", "hazard_ratio"))
     assert ratios == pytest.approx(dict(zip(direct["item"], direct["estimate"])))
 
 
@@ -166,9 +230,9 @@ def test_only_patients_with_over_two_stays_are_listed_for_review(spark, odd_deli
 
 
 def test_the_imputed_cohort_is_rounded_and_keeps_its_other_nulls(spark, small_delivery, tmp_path):
-    store = Store(spark, str(tmp_path))
-    filled = cohort.cohort_impute_labs(spark, small_delivery, store.root).toPandas().set_index("id")
-    stored, nulls = store.load("imputed_cohort"), note(tmp_path, "imputation")
+    store = Store(spark, str(tmp_path / "imputed_labs"))
+    filled = cohort.cohort_impute_labs(spark, small_delivery, str(tmp_path)).toPandas().set_index("id")
+    stored, nulls = store.load("imputed_cohort"), note(tmp_path / "imputed_labs", "imputation")
     assert rows_of(store.read_export("imputed_cohort", stored.schema)) == rows_of(stored)
     assert stored.toPandas().set_index("id").loc[filled.index, list(LABS)].equals(filled[list(LABS)].round(2))
     assert nulls["nulls_after"] == {name: n for name, n in nulls["nulls_before"].items() if name not in LABS}
@@ -189,13 +253,14 @@ def test_the_study_carries_on_from_an_imported_cohort(spark, tmp_path):
     (tmp_path / "older.csv").write_text(
         ",NUHSA_ENCRIPTADO,centro,provincia,type_center,num_shots,periodo_2,periodo_4,pmhx_htn,lab_crp\n"
         '0,a,"North, upper",Uplands,Hospital regional,2.0,0,1,,.\n'
-        "1,b,South,Coast,Hospital comarcal,0,1,0,1,3.5\n"
+        "1,b,South,Coast,Hospital comarcal,0,1,0,1,high\n"
     )
     output = str(tmp_path / "output")
     cohort.cohort_csv_import(spark, str(tmp_path / "older.csv"), output)
     corrected = cohort.study_cohort(spark, str(tmp_path / "no such delivery"), output)
     columns = ("id", "type_center", "num_shots", "vaccinated", "wave_3", "wave_4", "pmhx_htn", "lab_crp")
     assert rows_of(corrected, *columns) == [("a", "Regional Hospital", 2, 1, 0, 1, 0, None)]
+    assert note(tmp_path / "output", "import") == {"discarded_cells": {"lab_crp": 1}}
 
 
 def test_the_command_line_runs_a_job_with_other_thresholds(spark, odd_delivery, tmp_path):
@@ -203,3 +268,5 @@ def test_the_command_line_runs_a_job_with_other_thresholds(spark, odd_delivery,
     cli.main(["stay_outcomes", "--data-dir", odd_delivery, "--protocol", "outcome_days=7", "--save", target])
     assert spark.read.parquet(target).where("hospital_outcome = 1").agg({"gap_days": "max"}).first()[0] <= 7
     assert "kaplan_meier_curves" in cli.build_parser().format_help()
+    options = cli.build_parser().parse_args(["run_study", "--data-dir", "d", "--no-impute", "--paths", "labs=/a=b.dat"])
+    assert (options.impute, options.with_labs, options.paths) == (False, False, [("labs", "/a=b.dat")])

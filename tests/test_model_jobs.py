@@ -87,6 +87,9 @@ def test_vaccination_model_with_its_tests_and_concordance(run, design):
     ratio = 2 * (expected.loglik - expected.loglik_null)
     assert tests == pytest.approx({"likelihood_ratio": ratio, "wald": expected.wald, "score": expected.score})
 
+    drifts = brute_force.drift_tests(design[TERMS], design["followup_days"], design["hospital_outcome"], expected.coef)
+    np.testing.assert_allclose(run(models.cox_proportional_hazards_check)["statistic"], drifts, rtol=1e-5)
+
     pairs = run(models.cox_concordance).set_index("score_name")[["concordant", "discordant", "tied"]]
     scores = {"age": design["age"], "cox_model": (design[TERMS] @ expected.coef).round(10)}
     for name, score in scores.items():
@@ -142,6 +145,23 @@ def test_refining_drops_insignificant_labs_and_regains_patients(run, lab_design)
     assert (refined["patients"] > len(complete)).all()
     assert_same_fit(refined, lab_design.dropna(subset=kept), kept)
 
+    summaries = run(models.cox_lab_model_summaries).set_index("model")
+    for name, own in (("full", terms), ("refined", kept)):
+        rows = lab_design.dropna(subset=own)
+        expected = fit(rows, own)
+        score = rows[own].astype(float) @ expected.coef
+        pairs = brute_force.concordance_counts(score, rows["followup_days"], rows["hospital_outcome"])
+        facts = {
+            "incomplete": len(lab_design) - len(rows),
+            "dof": len(own),
+            "lr_statistic": 2 * (expected.loglik - expected.loglik_null),
+            "wald_statistic": expected.wald,
+            "score_statistic": expected.score,
+            "comparable": sum(pairs),
+            "c_index": (pairs[0] + pairs[2] / 2) / sum(pairs),
+        }
+        assert summaries.loc[name, list(facts)].to_dict() == pytest.approx(facts)
+
 
 def test_imputed_labs_and_their_model(run, imputed, lab_design):
     found = run(cohort.cohort_impute_labs).set_index("id").loc[imputed.index, list(LABS)]

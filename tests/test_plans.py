@@ -4,10 +4,17 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, duckdb_over
-from wardstat.jobs import audits, cohort_sql, labs, stays
+from tests.support import TINY_LIMITS, assert_same_rows, day, duckdb_over, rows_of
+from wardstat.jobs import audits, centers, cohort, cohort_sql, labs, stays, survival
+from wardstat.operators import correlation
+from wardstat.operators.transfers import resolve_transfers
+from wardstat.plans import cohort as cohort_plan
 from wardstat.plans.cohort import Cohort, gather_candidates
+from wardstat.session import scratch_table, settings_in_force
 from wardstat.sources.registry import Registry
+from wardstat.sources.staging import staged_rows
+
+NO_MERGING = TINY_LIMITS | {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
@@ -46,3 +53,50 @@ def test_the_cohort_is_the_same_when_nothing_fits_a_broadcast(spark, odd_deliver
     with duckdb_over(odd_delivery) as database:
         expected = database.sql(cohort_sql.COHORT_WITH_LABS).to_arrow_table()
     assert_same_rows(Cohort.read(spark, odd_delivery, with_labs=True).table.toArrow(), expected)
+
+
+@pytest.mark.parametrize("job", [cohort.attrition_funnel, centers.center_scorecard, survival.kaplan_meier_curves])
+def test_a_job_builds_only_the_columns_it_names(spark, odd_delivery, plan, monkeypatch, job):
+    written = []
+    monkeypatch.setattr(cohort_plan, "scratch_table", lambda df: written.append(df) or scratch_table(df))
+    job(spark, odd_delivery)
+    (candidates,) = written
+    assert not {"id", "history", "lab_crp"} & set(candidates.columns)
+    assert "min(lab_value" not in plan(candidates)
+
+
+def test_staging_shuffles_the_labs_once(spark, odd_delivery, plan):
+    extract = Registry(spark, odd_delivery).checked("labs")
+    staged = staged_rows(extract, "labs")
+    assert len(re.findall(r"\(\d+\) Exchange", plan(staged))) == 1
+    with settings_in_force(spark, NO_MERGING):
+        split = staged_rows(extract, "labs")
+        assert rows_of(split) == rows_of(staged)
+        assert split.where("id = 'hot'").selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_only_the_results_of_the_nearest_day_are_shuffled(spark, odd_delivery, plan):
+    tree = plan(labs.admission_labs_nearest(spark, odd_delivery)).split("\n\n")[0]
+    sieve_to_labs = tree[tree.index("BroadcastHashJoin LeftSemi") :].split("Scan parquet")[0]
+    assert "Exchange" not in sieve_to_labs
+
+
+def test_a_hot_patients_transfers_are_resolved_by_many_tasks(spark, table):
+    schema = "id string, center string, admission_date date, discharge_date date"
+    hot = table([("hot", "North", day(3 * n), day(3 * n + 1)) for n in range(800)], schema)
+    persons = table([("hot", None)], "id string, death_date date")
+    with settings_in_force(spark, NO_MERGING):
+        resolved = resolve_transfers(hot, persons).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(resolved) == 800 and set(resolved["resolution"]) == {"none"}
+    assert resolved["task"].value_counts().max() < 400
+
+
+def test_spearman_never_shuffles_a_frequent_value(spark, monkeypatch):
+    df = spark.range(900).selectExpr("id", "id % 3 DIV 2 AS shots", "least(id * 7 % 900, 600) AS clipped")
+    expected = correlation.spearman(df, ["shots", "clipped"]).first()
+    rare_cells, shuffled = correlation._rare_cells, []
+    monkeypatch.setattr(correlation, "MAX_BROADCAST_RANKS", 20)
+    monkeypatch.setattr(correlation, "_rare_cells", lambda *given: shuffled.append(rare_cells(*given)) or shuffled[0])
+    with settings_in_force(spark, NO_MERGING):
+        assert correlation.spearman(df, ["shots", "clipped"]).first()[2:] == pytest.approx(expected[2:])
+    assert rows_of(shuffled[0].groupBy("variable", "value").count().select("count").distinct()) == [(1,)]

@@ -1,12 +1,15 @@
 """Delimited files, staging, the store and upserts."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
-from tests.support import day, rows_of
+from tests.support import day, note, rows_of, write_table
+from wardstat.jobs.cohort import cohort_build, cohort_csv_import, study_cohort
 from wardstat.jobs.ingest import ingest_extracts, resume_staged_extracts
-from wardstat.sources.delimited import read_delimited, write_delimited
+from wardstat.plans.protocol import Protocol
+from wardstat.sources.delimited import file_name, write_delimited
 from wardstat.sources.keyed_table import KeyedTable
 from wardstat.sources.registry import Registry
 from wardstat.sources.schemas import EXTRACTS, SCHEMAS
@@ -49,8 +52,26 @@ def leave_half_written(store: Store, name: str) -> None:
 
 def test_delimited_files_keep_text_as_it_is(spark, table, tmp_path):
     labs = table([("a", "20210601", None, text) for text in AWKWARD_TEXT], SCHEMAS["labs"])
-    write_delimited(labs, str(tmp_path), "labs")
-    assert rows_of(read_delimited(spark, str(tmp_path), "labs", multi_line=True)) == rows_of(labs)
+    path = str(tmp_path / "any name")
+    write_delimited(labs, path, "labs")
+    assert rows_of(Registry(spark, paths={"labs": path}).raw("labs")) == rows_of(labs)
+
+
+def test_the_cohort_is_the_same_from_parquet_from_text_and_from_its_export(spark, odd_delivery, tmp_path):
+    expected = rows_of(cohort_build(spark, odd_delivery, str(tmp_path / "output")))
+    assert rows_of(cohort_csv_import(spark, str(tmp_path / "output" / "exports" / "cohort"))) == expected
+    for folder, line_end in (("lf", "\n"), ("crlf", "\r\n")):
+        for name in SCHEMAS:
+            write_delimited(Registry(spark, odd_delivery).raw(name), f"{tmp_path}/{folder}/{file_name(name)}", name, line_end)
+        assert rows_of(cohort_build(spark, f"{tmp_path}/{folder}")) == expected
+
+
+def test_malformed_rows_stay_and_are_counted(spark, tmp_path, store):
+    header = FILES["admissions.txt"].splitlines()[0]
+    (tmp_path / "stays").write_text(f"{header}\na|||||1.0|3,5\nb|||||yes|\nc|||||1.5|2\nd|1\n")
+    (staged,) = ingest(Registry(spark, paths={"admissions": tmp_path / "stays"}), store, ["admissions"]).values()
+    assert rows_of(staged.table, "id", "icu", "icu_days") == [("a", 1, 3.5), ("b", None, None), ("c", None, 2), ("d", None, None)]
+    assert note(Path(store.root), "ingest") == {"admissions": {"rows_read": 4, "bad_date_rows": 0, "malformed_rows": 3}}
 
 
 def test_columns_are_found_by_the_registrys_own_headers(spark, tmp_path):
@@ -74,14 +95,13 @@ def test_ingest_types_and_deduplicates_events_only(spark, text_delivery, store):
     assert rows_of(store.load(staged_name("admissions")))[0] == ("a", None, ' H | "N" ', day(0), None, 1, 2.5)
 
 
-def test_staging_starts_over_after_a_stop_and_is_then_reused(spark, text_delivery, store):
+def test_staging_starts_over_after_a_stop_and_is_then_reused(spark, text_delivery, store, monkeypatch):
     registry = Registry(spark, text_delivery)
     ingest(registry, store, ["persons", "admissions"])
     leave_half_written(store, staged_name("conditions"))
 
     fresh = stage_extracts(registry, store)
-    for name in EXTRACTS:
-        Path(text_delivery, f"{name}.txt").write_text("no longer readable\n")
+    monkeypatch.setattr(Registry, "as_delivered", lambda *_: pytest.fail("an extract was read again"))
     reused = stage_extracts(registry, store)
     assert (fresh.action, reused.action) == ("ingested", "reused")
     for name in EXTRACTS:
@@ -99,6 +119,36 @@ def test_staging_never_mixes_runs_or_deliveries(spark, text_delivery, empty_deli
     assert start(empty_delivery) == "ingested"
 
 
+def test_jobs_share_one_ingest_until_a_file_changes(spark, odd_delivery, tmp_path, store):
+    delivery = str(shutil.copytree(odd_delivery, tmp_path / "delivery"))
+
+    def staged_at():
+        return [store.completed_at(staged_name(name)) for name in EXTRACTS]
+
+    ingest_extracts(spark, delivery, store.root)
+    first = staged_at()
+    for job in (resume_staged_extracts, cohort_build, resume_staged_extracts):
+        job(spark, delivery, store.root)
+    assert staged_at() == first
+
+    with pytest.raises(ValueError, match="other thresholds"):
+        study_cohort(spark, delivery, store.root, Protocol(min_age=65))
+    write_table(Path(delivery, "admissions.parquet"), "admissions", [])
+    with pytest.raises(ValueError, match="other files"):
+        study_cohort(spark, delivery, store.root)
+    assert cohort_build(spark, delivery, store.root).isEmpty()
+
+
+def test_only_a_store_without_a_root_ends_with_the_application(spark, store):
+    def is_removed_at_exit(folder):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).cancelDeleteOnExit(path)
+
+    store.note("anything", {})
+    assert is_removed_at_exit(Store(spark).root)
+    assert not is_removed_at_exit(store.root)
+
+
 def test_half_written_tables_are_refused(store):
     leave_half_written(store, "cohort")
     with pytest.raises(FileNotFoundError):

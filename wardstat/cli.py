@@ -58,8 +58,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.name == "protocol":
         parser.add_argument(flag, type=_threshold, nargs="+", default=[], metavar="NAME=VALUE")
+    elif parameter.name == "paths":
+        parser.add_argument(flag, type=lambda text: text.partition("=")[::2], nargs="+", default=[], metavar="TABLE=PATH")
     elif parameter.annotation is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
         parser.add_argument(flag, required=True)
     else:
@@ -88,6 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, target = options.pop("job"), options.pop("save")
     if "protocol" in options:
         options["protocol"] = dataclasses.replace(DEFAULT_PROTOCOL, **dict(options["protocol"]))
+    if "paths" in options:
+        options["paths"] = dict(options["paths"])
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardstat").setLevel(logging.INFO)
     result = job(session_builder().getOrCreate(), **options)

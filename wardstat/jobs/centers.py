@@ -66,7 +66,7 @@ def center_scorecard(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Hospitals side by side: case mix, outcomes, vaccination and laboratory coverage."""
-    candidates = Cohort.read(spark, data_dir, protocol, with_labs=True).candidates
+    candidates = Cohort.read(spark, data_dir, protocol, with_labs=True, needing=["reinfected", "icu"]).candidates
     patients = apply_exclusions(candidates, eligibility_rules(protocol, with_labs=False))
     shares = {
         "mortality_pct": "hospital_outcome = 1",

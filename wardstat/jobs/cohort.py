@@ -4,18 +4,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.operators.doses import DOSE_HISTORY
 from wardstat.operators.shaping import stack_tables
 from wardstat.plans.analysis import Analysis, age_group_members, flow_chart, with_immunisation
 from wardstat.plans.cohort import Cohort
-from wardstat.plans.imported import conform_cohort
 from wardstat.plans.protocol import DEFAULT_PROTOCOL, LABS, Protocol
 from wardstat.session import run_together
-from wardstat.sources.registry import Registry
+from wardstat.sources.csv_text import read_csv_text
+from wardstat.sources.registry import Paths, Registry
 from wardstat.sources.store import Store
 from wardstat.stages.cohort import (
+    delivery_state,
+    load_cohort,
     refresh_cohort,
+    seal_cohort,
     store_analysis_table,
     store_cohort,
+    store_imported_cohort,
     store_imputed_cohort,
     store_study_cohort,
 )
@@ -27,10 +32,11 @@ def cohort_build(
     output_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
     with_labs: bool = False,
+    paths: Paths = None,
 ) -> DataFrame:
     """Turn the extracts into the cohort: one row per eligible adult, with their latest stay."""
-    registry, store = Registry(spark, data_dir), Store(spark, output_dir)
-    return store_cohort(store, registry, protocol, with_labs=with_labs)
+    store = Store(spark, output_dir).variant(with_labs=with_labs)
+    return store_cohort(store, Registry(spark, data_dir, paths), protocol, with_labs=with_labs)
 
 
 def cohort_build_with_labs(
@@ -38,15 +44,15 @@ def cohort_build_with_labs(
     data_dir: str,
     output_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
+    paths: Paths = None,
 ) -> DataFrame:
     """Build the cohort of the patients with baseline labs, their values winsorised."""
-    return cohort_build(spark, data_dir, output_dir, protocol, with_labs=True)
+    return cohort_build(spark, data_dir, output_dir, protocol, with_labs=True, paths=paths)
 
 
 def cohort_csv_import(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """Store a cohort that exists only as CSV, so that ``study_cohort`` can carry on from it."""
-    text = spark.read.csv(csv_path, header=True, escape='"', multiLine=True)
-    return Store(spark, output_dir).save("cohort", conform_cohort(text))
+    return store_imported_cohort(Store(spark, output_dir), read_csv_text(spark, csv_path, ","))
 
 
 def cohort_impute_labs(
@@ -57,7 +63,7 @@ def cohort_impute_labs(
 ) -> DataFrame:
     """Fill the cohort's missing lab values from the other labs, and store the imputed cohort."""
     cohort = Cohort.read(spark, data_dir, protocol, with_labs=True).table
-    imputed = store_imputed_cohort(Store(spark, output_dir), cohort)
+    imputed = store_imputed_cohort(Store(spark, output_dir).variant(with_labs=True, imputed=True), cohort)
     return imputed.selectExpr("id", "cells_imputed", *LABS)
 
 
@@ -69,14 +75,16 @@ def study_cohort(
 ) -> DataFrame:
     """Correct the stored cohort for analysis, building it first if ``output_dir`` has none.
 
-    The waves before any vaccine go, and hospital and province move to a separate annex.
+    The waves before any vaccine go, and hospital and province move to a separate annex. A stored
+    cohort of another protocol, or of other files than those now in ``data_dir``, is refused.
     """
-    store = Store(spark, output_dir)
+    registry, store = Registry(spark, data_dir), Store(spark, output_dir)
+    if store.completed_at("cohort") is None and store.variant(with_labs=True).completed_at("cohort") is not None:
+        store = store.variant(with_labs=True)
     if store.completed_at("cohort") is None:
-        cohort = store.save("cohort", Cohort.read(spark, data_dir, protocol).table)
-    else:
-        cohort = store.load("cohort")
-    return store_study_cohort(store, cohort)
+        store.save("cohort", Cohort.read(spark, data_dir, protocol).table)
+        seal_cohort(store, protocol, delivery_state(registry, with_labs=False))
+    return store_study_cohort(store, load_cohort(store, registry, protocol))
 
 
 def analysis_table(
@@ -88,7 +96,7 @@ def analysis_table(
 ) -> DataFrame:
     """Make the survival model input: censored follow-up, with the longest trimmed away."""
     analysis = Analysis.read(spark, data_dir, protocol, with_labs=with_labs)
-    return store_analysis_table(Store(spark, output_dir), analysis)
+    return store_analysis_table(Store(spark, output_dir).variant(with_labs=with_labs), analysis)
 
 
 def analysis_table_with_labs(
@@ -105,7 +113,7 @@ def attrition_funnel(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """The study's flow chart: what each exclusion removes, with the lab branch off and on."""
-    candidates = Cohort.read(spark, data_dir, protocol, with_labs=True).candidates
+    candidates = Cohort.read(spark, data_dir, protocol, with_labs=True, needing=()).candidates
 
     def chart(variant: str, with_labs: bool) -> DataFrame:
         steps = flow_chart(candidates, protocol, with_labs=with_labs)
@@ -120,7 +128,7 @@ def followup_outliers(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """The patients trimmed for extreme follow-up, with the limit that applied."""
-    outliers = Analysis.read(spark, data_dir, protocol).outliers
+    outliers = Analysis.read(spark, data_dir, protocol, needing=["id"]).outliers
     return outliers.select("id", "hospital_outcome", "followup_days", "limit_days")
 
 
@@ -128,7 +136,7 @@ def immunisation_strata(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Each analysed patient's protection class, by the number and recency of their doses."""
-    patients = Analysis.read(spark, data_dir, protocol).patients
+    patients = Analysis.read(spark, data_dir, protocol, needing=["id", *DOSE_HISTORY]).patients
     return with_immunisation(patients, protocol).selectExpr(
         "id", "num_shots AS valid_doses", "days_since_dose", "immunisation AS stratum"
     )
@@ -138,7 +146,7 @@ def age_subcohorts(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Each analysed patient in every age group that could be vaccinated when they were admitted."""
-    patients = Analysis.read(spark, data_dir, protocol).patients
+    patients = Analysis.read(spark, data_dir, protocol, needing=["id"]).patients
     return age_group_members(patients, protocol).select("id", "subcohort", "age", "admission_date")
 
 

@@ -23,8 +23,9 @@ from wardstat.plans.analysis import (
     with_wave_label,
 )
 from wardstat.plans.cohort import Cohort
-from wardstat.plans.protocol import DEFAULT_PROTOCOL, EARLY_WAVE_FLAGS, STUDY_COLUMNS, Protocol
+from wardstat.plans.protocol import DEFAULT_PROTOCOL, EARLY_WAVE_FLAGS, STUDY_COLUMNS, STUDY_LABS, Protocol
 from wardstat.sources.store import Store
+from wardstat.stages.exploration import store_exploration
 from wardstat.stages.tables import store_place_tables, store_table_one, store_wave_tables
 
 _DOSE_GROUPS = ("0", "1", "2", "3+")
@@ -38,8 +39,9 @@ def table_one(
     with_labs: bool = False,
 ) -> DataFrame:
     """The baseline table by mortality: counts, medians and a significance test per variable."""
-    patients = Analysis.read(spark, data_dir, protocol, with_labs=with_labs).patients
-    return store_table_one(Store(spark, output_dir), patients)
+    described = ("sex", "icu", "history", *STUDY_LABS)
+    patients = Analysis.read(spark, data_dir, protocol, with_labs=with_labs, needing=described).patients
+    return store_table_one(Store(spark, output_dir).variant(with_labs=with_labs), patients)
 
 
 def table_one_with_labs(
@@ -59,7 +61,7 @@ def wave_tables(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Mortality and vaccination per epidemic wave and overall, as counts and percentages."""
-    patients = Analysis.read(spark, data_dir, protocol).patients
+    patients = Analysis.read(spark, data_dir, protocol, needing=()).patients
     return store_wave_tables(Store(spark, output_dir), patients)
 
 
@@ -70,7 +72,7 @@ def center_province_tables(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """Hospitals and provinces ranked by their analysed patients."""
-    patients = Analysis.read(spark, data_dir, protocol).patients
+    patients = Analysis.read(spark, data_dir, protocol, needing=()).patients
     return store_place_tables(Store(spark, output_dir), patients)
 
 
@@ -78,7 +80,7 @@ def mortality_by_wave_and_doses(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Mortality by wave and number of effective doses, to show a dose response within each wave."""
-    patients = with_wave_label(Analysis.read(spark, data_dir, protocol).patients)
+    patients = with_wave_label(Analysis.read(spark, data_dir, protocol, needing=()).patients)
     grouped = patients.withColumn("dose_group", F.expr("IF(num_shots < 3, string(num_shots), '3+')"))
     cells = crosstab(
         grouped, "dose_group", _DOSE_GROUPS, "wave", also_count={"deaths": "hospital_outcome = 1"}
@@ -92,7 +94,7 @@ def cohort_frequencies(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Frequency tables of the whole cohort's places, hospital types, reinfections and outcomes."""
-    patients = Cohort.read(spark, data_dir, protocol).patients
+    patients = Cohort.read(spark, data_dir, protocol, needing=["reinfected"]).patients
     variables = ["center", "province", "type_center", "reinfected", "hospital_outcome"]
     return frequencies(patients, variables).selectExpr(
         "variable", "value AS category", "n", "pct", "n_categories"
@@ -122,7 +124,7 @@ def followup_summary(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Follow-up time by outcome and overall, before and after trimming."""
-    patients = with_outcome_stratum(Analysis.read(spark, data_dir, protocol).by_stage)
+    patients = with_outcome_stratum(Analysis.read(spark, data_dir, protocol, needing=()).by_stage)
     summary = describe(with_overall(patients, "stratum"), "followup_days", ["stage", "stratum"])
     return summary.withColumnsRenamed({"min": "min_days", "max": "max_days"})
 
@@ -131,7 +133,7 @@ def followup_histogram(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Histograms of untrimmed follow-up time, for the deceased and for the survivors."""
-    patients = with_outcome_stratum(Analysis.read(spark, data_dir, protocol).untrimmed)
+    patients = with_outcome_stratum(Analysis.read(spark, data_dir, protocol, needing=()).untrimmed)
     return histogram(patients, "followup_days", ["stratum"])
 
 
@@ -139,7 +141,7 @@ def followup_density(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Density curves of follow-up time by outcome, before and after trimming, for violin plots."""
-    patients = with_outcome_stratum(Analysis.read(spark, data_dir, protocol).by_stage)
+    patients = with_outcome_stratum(Analysis.read(spark, data_dir, protocol, needing=()).by_stage)
     curves = kernel_density(patients, "followup_days", ["stage", "stratum"])
     return curves.withColumnRenamed("position", "grid_day")
 
@@ -148,10 +150,21 @@ def subcohort_summary(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Each age group's size, ages and admission dates, as a check before it is modelled."""
-    members = age_group_members(Analysis.read(spark, data_dir, protocol).patients, protocol)
+    members = age_group_members(Analysis.read(spark, data_dir, protocol, needing=()).patients, protocol)
     ages, admissions = summary_statistics("age"), date_statistics("admission_date")
     return members.groupBy("subcohort").agg(
         F.expr("count(*) AS patients"),
         *(F.expr(f"{ages[name]} AS {name}_age") for name in ("min", "q1", "median", "mean", "q3", "max")),
         *(F.expr(f"{sql} AS {name}_admission") for name, sql in admissions.items()),
     )
+
+
+def exploration_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    protocol: Protocol = DEFAULT_PROTOCOL,
+) -> DataFrame:
+    """Store the lab cohort's normality screen and the data of its mortality, follow-up and outlier figures."""
+    cohort = Cohort.read(spark, data_dir, protocol, with_labs=True, needing=("id", *STUDY_LABS))
+    return store_exploration(Store(spark, output_dir).variant(with_labs=True), study_patients(cohort.patients), protocol)

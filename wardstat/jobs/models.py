@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.operators.shaping import stack_tables
-from wardstat.operators.survival.concordance import concordance
+from wardstat.operators.survival.concordance import PAIR_COUNTS, concordance
 from wardstat.operators.survival.inference import coefficient_table, global_tests
 from wardstat.operators.survival.life_table import EVENT, TIME
 from wardstat.operators.survival.prediction import (
@@ -15,6 +14,7 @@ from wardstat.operators.survival.prediction import (
     survival_if,
     typical_patient,
 )
+from wardstat.operators.survival.proportionality import proportional_hazards_tests
 from wardstat.plans.analysis import Analysis
 from wardstat.plans.labels import VACCINATION_STRATA
 from wardstat.plans.models import CONFOUNDERS, Models
@@ -32,7 +32,7 @@ def cox_design_matrix(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """The analysis table as complete numeric model input; notes the rows dropped as incomplete."""
-    models = Models.read(spark, data_dir, protocol)
+    models = Models.read(spark, data_dir, protocol, also=["id"])
     offered, complete = run_together(spark, models.patients.count, models.design.count)
     Store(spark, output_dir).note(
         "design_matrix", {"rows": complete, "incomplete_rows": offered - complete}
@@ -64,7 +64,7 @@ def cox_lab_model(
 ) -> DataFrame:
     """The vaccination model further adjusted for all labs, on the patients who have them all."""
     models = Models.read(spark, data_dir, protocol, STUDY_LABS)
-    return stages.store_vaccination_model(Store(spark, output_dir), models)
+    return stages.store_vaccination_model(Store(spark, output_dir).variant(with_labs=True), models)
 
 
 def cox_refined_model(
@@ -74,7 +74,8 @@ def cox_refined_model(
     protocol: Protocol = DEFAULT_PROTOCOL,
 ) -> DataFrame:
     """The lab model refitted without its insignificant labs, which lets more patients count."""
-    store, models = Store(spark, output_dir), Models.read(spark, data_dir, protocol, STUDY_LABS)
+    store = Store(spark, output_dir).variant(with_labs=True)
+    models = Models.read(spark, data_dir, protocol, STUDY_LABS)
     full = stages.store_vaccination_model(store, models)
     refit = stages.store_refined_model(store, models, stages.refine(models, full))
     patients, deaths = refit.select("patients", "deaths").first()
@@ -89,6 +90,17 @@ def cox_refined_model(
     )
 
 
+def cox_lab_model_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    protocol: Protocol = DEFAULT_PROTOCOL,
+) -> DataFrame:
+    """The full and the refined lab model as a whole: patients used, global tests and concordance."""
+    models = Models.read(spark, data_dir, protocol, STUDY_LABS)
+    return stages.store_model_summaries(Store(spark, output_dir).variant(with_labs=True), models)
+
+
 def cox_imputed_lab_model(
     spark: SparkSession,
     data_dir: str,
@@ -97,8 +109,8 @@ def cox_imputed_lab_model(
 ) -> DataFrame:
     """The lab model on imputed values, so that patients with missing labs still count."""
     models = Models(Analysis.read_imputed(spark, data_dir, protocol).patients, protocol, STUDY_LABS)
-    coefficients = stages.store_vaccination_model(Store(spark, output_dir), models)
-    return coefficients.drop("se", "z", "p_value", "effect")
+    store = Store(spark, output_dir).variant(with_labs=True, imputed=True)
+    return stages.store_vaccination_model(store, models).drop("se", "z", "p_value", "effect")
 
 
 def cox_subcohort_models(
@@ -136,7 +148,17 @@ def cox_concordance(
     """How well the vaccination model ranks patients by risk, compared with age alone."""
     models = Models.read(spark, data_dir, protocol)
     score = F.expr(models.vaccination_fit().linear_predictor())
-    return concordance(models.design.withColumn("cox_model", score), ["cox_model", "age"])
+    pairs = concordance(models.design.withColumn("cox_model", score), ["cox_model", "age"])
+    too_many = "raise_error('more pairs than a bigint holds; the concordance operator gives them as decimals')"
+    return pairs.withColumns({n: F.expr(f"coalesce(try_cast({n} AS BIGINT), {too_many})") for n in PAIR_COUNTS})
+
+
+def cox_proportional_hazards_check(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Whether each effect in the vaccination model stays constant over follow-up, as its hazard ratio assumes."""
+    models = Models.read(spark, data_dir, protocol)
+    return proportional_hazards_tests(models.design, models.vaccination_fit())
 
 
 def cox_stratified_model(
@@ -239,34 +261,17 @@ def survival_report_imputed(
     curve. The result has one row per ``measure``: the hazard ratio of a model's term, or the
     adjusted survival or the patients at risk of a stratum on a day.
     """
-    store = Store(spark, output_dir)
+    store = Store(spark, output_dir).variant(with_labs=True, imputed=True)
     models = Models(Analysis.read_imputed(spark, data_dir, protocol).patients, protocol, STUDY_LABS)
-    full = stages.store_vaccination_model(store, models)
-    refined = stages.refine(models, full)
-
-    def ratios(analysis: str, table: DataFrame) -> DataFrame:
-        return table.selectExpr(
-            *(f"{analysis} AS analysis", "'hazard_ratio' AS measure", "term AS item"),
-            *("int(NULL) AS followup_day", "hazard_ratio AS estimate", "ci_low", "ci_high"),
-            *("p_value", "patients", "deaths"),
-        )
-
-    def daily(analysis: str, measure: str, table: DataFrame) -> DataFrame:
-        return table.selectExpr(
-            *(f"{analysis} AS analysis", f"'{measure}' AS measure", "stratum AS item"),
-            *("followup_day", f"double({measure}) AS estimate"),
-        )
-
-    group = "'group_' || subcohort"
-    parts = run_together(
-        spark,
-        lambda: ratios("'vaccination'", stages.store_refined_model(store, models, refined)),
-        lambda: ratios(group, stages.store_subcohort_models(store, refined)),
-        lambda: ratios("'immunisation'", stages.store_immunisation_model(store, refined)),
-        lambda: daily("'vaccination'", "survival", stages.store_vaccination_curves(store, refined)),
-        lambda: daily(group, "survival", stages.store_subcohort_curves(store, refined)),
-        lambda: daily("'immunisation'", "survival", stages.store_immunisation_curves(store, refined)),
-        lambda: daily("analysis", "at_risk", stages.store_risk_tables(store, refined)),
+    refined = stages.refine(models, stages.store_vaccination_model(store, models))
+    further = (
+        *(stages.store_subcohort_models, stages.store_immunisation_model, stages.store_risk_tables),
+        *(stages.store_vaccination_curves, stages.store_subcohort_curves, stages.store_immunisation_curves),
     )
+    refit = partial(stages.store_refined_model, store, models, refined)
+    run_together(spark, refit, *(partial(write, store, refined) for write in further))
     stages.store_hazard_ratio_tables(store)
-    return stack_tables([ratios("'all_labs'", full), *parts])
+    return stages.load_survival_results(store, full="all_labs", refined="vaccination").selectExpr(
+        *("analysis", "measure", "item", "followup_day", "coalesce(hazard_ratio, survival, double(at_risk)) AS estimate"),
+        *("ci_low", "ci_high", "p_value", "patients", "deaths"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.operators.doses import UNCLASSIFIED
+from wardstat.operators.doses import DOSE_HISTORY, UNCLASSIFIED
 from wardstat.operators.shaping import melt
 from wardstat.operators.survival.life_table import (
     EVENT,
@@ -26,7 +26,7 @@ def kaplan_meier_curves(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Survival curves of vaccinated and unvaccinated patients, with 95% bands."""
-    patients = Analysis.read(spark, data_dir, protocol).patients
+    patients = Analysis.read(spark, data_dir, protocol, needing=()).patients
     return kaplan_meier(life_table(patients, ["vaccinated"]), ["vaccinated"])
 
 
@@ -41,7 +41,7 @@ def log_rank_tests(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Whether survival differs by vaccination, by hospital type and by immunisation stratum."""
-    patients = with_immunisation(Analysis.read(spark, data_dir, protocol).patients, protocol)
+    patients = with_immunisation(Analysis.read(spark, data_dir, protocol, needing=DOSE_HISTORY).patients, protocol)
     groups = melt(patients, ["vaccinated", "type_center", "immunisation"], "string", [TIME, EVENT])
     compared = groups.toDF(TIME, EVENT, "grouped_by", "stratum").where(f"stratum <> '{UNCLASSIFIED}'")
     return log_rank(life_table(compared, ["grouped_by", "stratum"]), "grouped_by", "stratum")
@@ -51,7 +51,7 @@ def kaplan_meier_by_subcohort(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Survival curves by vaccination within each age group, with the group's log-rank p-value."""
-    members = age_group_members(Analysis.read(spark, data_dir, protocol).patients, protocol)
+    members = age_group_members(Analysis.read(spark, data_dir, protocol, needing=()).patients, protocol)
     keys = ["subcohort", "vaccinated"]
     table = life_table(members, keys)
     tests = log_rank(table, *keys).groupBy("subcohort").agg(F.expr("max(p_value) AS log_rank_p"))

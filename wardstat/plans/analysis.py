@@ -1,5 +1,6 @@
 """From the cohort to the analysis table, the input of every description and model."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,10 @@ class Analysis:
         protocol: Protocol = DEFAULT_PROTOCOL,
         *,
         with_labs: bool = False,
+        needing: Collection[str] | None = None,
     ) -> "Analysis":
         """The analysis of the cohort that ``Cohort.read`` finds in ``data_dir``."""
-        cohort = Cohort.read(spark, data_dir, protocol, with_labs=with_labs)
+        cohort = Cohort.read(spark, data_dir, protocol, with_labs=with_labs, needing=needing)
         return cls(study_patients(cohort.patients), protocol)
 
     @classmethod

@@ -1,6 +1,6 @@
 """From the registry's extracts to the cohort: one row per eligible adult."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,13 @@ from wardstat.sources.store import Store
 
 _CANDIDATES = "candidates"
 
+# What eligibility, the flow chart and follow-up need of every candidate.
+_ESSENTIAL = (
+    *("registered", "stay_count", "center", "province", "type_center", "matched", "has_conditions", "has_labs"),
+    *("age", "num_shots", "wave", "admission_date", "discharge_date", "death_date"),
+    *("gap_days", "hospital_outcome", "inpatient_days", "delta_days_death"),
+)
+
 
 def lab_history(registry: Registry) -> LabHistory:
     """The delivery's laboratory results."""
@@ -112,23 +119,37 @@ class Cohort:
         *,
         with_labs: bool = False,
         store: Store | None = None,
+        needing: Collection[str] | None = None,
     ) -> "Cohort":
-        """The cohort of a delivery. Given a ``store``, it is kept there for ``read`` to pick up."""
+        """The cohort of a delivery. Given a ``store``, it is kept there for ``read`` to pick up.
+
+        Without one, ``needing`` may name the only columns wanted beyond those that decide eligibility
+        and follow-up. No other is then computed, shuffled or written.
+        """
         gathered = gather_candidates(registry, protocol, with_labs=with_labs)
         if store is None:
-            return cls(scratch_table(gathered), protocol)
+            return cls(scratch_table(gathered if needing is None else arrange(gathered, [*_ESSENTIAL, *needing])), protocol)
         stored = store.save(_CANDIDATES, gathered)
         store.seal(_CANDIDATES, _gather_settings(protocol))
         return cls(stored, protocol)
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL, *, with_labs: bool = False
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        protocol: Protocol = DEFAULT_PROTOCOL,
+        *,
+        with_labs: bool = False,
+        needing: Collection[str] | None = None,
     ) -> "Cohort":
         """The cohort in ``data_dir``: a delivery, or an output folder in which one has been built."""
-        built = Store(spark, data_dir)
-        if built.completed_at(_CANDIDATES) is None:
-            return cls.build(Registry(spark, data_dir), protocol, with_labs=with_labs)
+        main = Store(spark, data_dir)
+        lab_variants = [main.variant(with_labs=True, imputed=imputed) for imputed in (False, True)]
+        stores = [*lab_variants, main] if with_labs else [main, *lab_variants]
+        built = next((store for store in stores if store.completed_at(_CANDIDATES) is not None), None)
+        if built is None:
+            return cls.build(Registry(spark, data_dir), protocol, with_labs=with_labs, needing=needing)
         if not built.is_sealed(_CANDIDATES, _gather_settings(protocol), [_CANDIDATES]):
             raise ValueError(f"the cohort in {data_dir} was built with other thresholds")
         gathered = built.load(_CANDIDATES)
@@ -150,11 +171,11 @@ class Cohort:
     def patients(self) -> DataFrame:
         """The eligible candidates, with wave and comorbidity flags and winsorised labs."""
         derived = one_hot("wave", WAVES)
-        if self.with_labs:
+        if labs := [lab for lab in LABS if lab in self._gathered.columns]:
             population = self.candidates.where("registered AND NOT center_dropped")
-            derived |= winsorised_columns(population, LABS, self.protocol.lab_central_share)
-        eligible = apply_exclusions(self.candidates, self.rules)
-        return spread_history(eligible, CONDITION_FLAGS).withColumns(derived)
+            derived |= winsorised_columns(population, labs, self.protocol.lab_central_share)
+        eligible = apply_exclusions(self.candidates, self.rules).withColumns(derived)
+        return spread_history(eligible, CONDITION_FLAGS) if "history" in eligible.columns else eligible
 
     @property
     def table(self) -> DataFrame:

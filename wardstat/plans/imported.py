@@ -1,6 +1,6 @@
 """Cohorts that were built elsewhere and come as text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardstat.operators.shaping import arrange, cast_by_rule, fill_by_pattern
@@ -11,7 +11,9 @@ from wardstat.plans.protocol import (
     STUDY_WAVE_FLAGS,
     WAVES,
 )
+from wardstat.sources.csv_text import CsvText
 from wardstat.sources.schemas import REGISTRY_HEADERS
+from wardstat.sources.store import EXPORTED_NULL, restore_exported_text
 
 # The headers that older cohort files use, and the names used here.
 OLDER_HEADERS = {
@@ -30,16 +32,32 @@ _WHOLE_NUMBERS = (
 )
 
 
-def conform_cohort(text: DataFrame) -> DataFrame:
-    """A cohort of text columns in the names, order and types of the published cohort.
+def cohort_text(csv: CsvText) -> DataFrame:
+    """The columns that the cohort knows, under their present names, with null for what is missing.
 
-    Columns that the cohort does not know are dropped. A blank comorbidity means none, and a flag
-    that nobody has may lack its column.
+    This library and R quote their headers and write null as ``NA``. Where the headers are bare, as
+    pandas writes them, null is an empty value and ``NA`` is text.
     """
-    named = arrange(text, COHORT_COLUMNS, rename=REGISTRY_HEADERS | OLDER_HEADERS)
+    renamed = REGISTRY_HEADERS | OLDER_HEADERS
+    places = {renamed.get(header, header): number for number, header in enumerate(csv.headers)}
+    missing = EXPORTED_NULL if csv.headers_are_quoted else ""
+    text = csv.rows.selectExpr(*(f"nullif(c{places[name]}, '{missing}') AS {name}" for name in COHORT_COLUMNS if name in places))
+    return restore_exported_text(text) if csv.headers_are_quoted else text
+
+
+def conform_cohort(text: DataFrame, discarded: Observation) -> DataFrame:
+    """A ``cohort_text`` in the order and types of the published cohort.
+
+    A blank comorbidity means none, and a flag that nobody has may lack its column. Per column,
+    ``discarded`` observes the cells that were not blank or ``.`` and yet could not be read.
+    """
+    filled = ", ".join(f"{name} NOT IN ('', '.') AS {name}" for name in text.columns)
+    named = text.selectExpr("*", f"struct({filled}) AS _filled")
     # pandas writes whole numbers as 3.0 once their column has a gap, so they are read as doubles.
     types = dict.fromkeys((*_WHOLE_NUMBERS, "lab_*"), "double") | {"*_date": "date"}
     typed = cast_by_rule(cast_by_rule(named, types), dict.fromkeys(_WHOLE_NUMBERS, "int"))
+    losses = (F.expr(f"count_if(_filled.{name} AND {name} IS NULL) AS {name}") for name in text.columns)
+    typed = typed.observe(discarded, *losses)
     flags = (*EARLY_WAVE_FLAGS, *STUDY_WAVE_FLAGS, *STUDY_CONDITIONS)
     complete = typed.withColumns({flag: F.lit(0) for flag in flags if flag not in typed.columns})
     return arrange(fill_by_pattern(complete, "pmhx_*"), COHORT_COLUMNS)

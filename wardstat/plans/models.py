@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.coding import recode
-from wardstat.operators.doses import UNCLASSIFIED
-from wardstat.operators.survival.cox import CoxFit, fit_cox, fit_cox_models
+from wardstat.operators.doses import DOSE_HISTORY, UNCLASSIFIED
+from wardstat.operators.survival.cox import fit_cox, fit_cox_models
 from wardstat.operators.survival.design import is_complete, with_dummies
+from wardstat.operators.survival.fits import CoxFit
 from wardstat.operators.survival.life_table import risk_table
 from wardstat.operators.survival.prediction import adjusted_curves, adjusted_curves_by_model
 from wardstat.plans.analysis import Analysis, age_group_members, with_immunisation
@@ -50,9 +51,11 @@ class Models:
         data_dir: str,
         protocol: Protocol = DEFAULT_PROTOCOL,
         labs: Sequence[str] = (),
+        also: Sequence[str] = (),
     ) -> "Models":
-        """The models of the cohort that ``Cohort.read`` finds in ``data_dir``."""
-        analysis = Analysis.read(spark, data_dir, protocol, with_labs=bool(labs))
+        """The models of the cohort that ``Cohort.read`` finds in ``data_dir``, with ``also`` further columns."""
+        needed = ("sex", "icu", "history", *DOSE_HISTORY, *labs, *also)
+        analysis = Analysis.read(spark, data_dir, protocol, with_labs=bool(labs), needing=needed)
         return cls(analysis.patients, protocol, labs)
 
     @property

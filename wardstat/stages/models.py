@@ -1,6 +1,5 @@
 """Storing the survival models, their curves and their reports."""
 
-import logging
 from collections.abc import Iterable
 from functools import partial
 
@@ -11,10 +10,12 @@ from wardstat.functions.coding import recode
 from wardstat.functions.formatting import fixed_point
 from wardstat.functions.sql import literal
 from wardstat.functions.text import rewrite_label
-from wardstat.operators.survival.cox import CoxFit
+from wardstat.operators.shaping import stack_tables
+from wardstat.operators.survival.fits import CoxFit
 from wardstat.operators.survival.inference import (
     coefficient_table,
     coefficient_tables,
+    model_summary,
     refined_terms,
 )
 from wardstat.plans.analysis import with_immunisation
@@ -23,8 +24,6 @@ from wardstat.plans.models import Models
 from wardstat.session import run_together
 from wardstat.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 _FULL_REPORT = "Table_6_Cox_Model_Report"
 _REFINED_REPORT = "Table_7_Cox_Model_Refined_Report"
 _FIRST_GROUP_TABLE = 8
@@ -36,15 +35,16 @@ _REPORT_SCHEMA = (
 _TERM_PLACE = f"array_position({literal(TERM_LABELS)}, term) AS _place"
 
 
+def _outcome(fit: CoxFit) -> dict[str, object]:
+    return {"patients": fit.patients, "deaths": fit.deaths, "converged": fit.converged, "unfitted_terms": fit.unfitted_terms}
+
+
 def _report_fit(store: Store, name: str, fit: CoxFit, **facts: object) -> None:
     """Write a fit's labelled coefficients, and a note on anything that went wrong with it."""
-    if not fit.converged:
-        log.warning("%s did not converge; a coefficient may be infinite", name)
     label = recode("term", TERM_LABELS, keep_unmapped=True).alias("variable")
     labelled = coefficient_table(store.spark, fit).select(label, "*", F.expr(_TERM_PLACE))
     store.report(name, labelled, ["_place"])
-    outcome = {"converged": fit.converged, "unfitted_terms": fit.unfitted_terms}
-    store.note(name, {"patients": fit.patients, "deaths": fit.deaths, **outcome, **facts})
+    store.note(name, _outcome(fit) | facts)
 
 
 def _store_fit(store: Store, table: str, report: str, fit: CoxFit, **facts: object) -> DataFrame:
@@ -85,8 +85,30 @@ def refine(models: Models, full: DataFrame) -> Models:
 def store_refined_model(store: Store, full: Models, refined: Models) -> DataFrame:
     """The coefficients of the refined vaccination model, its report, and the labs it lost."""
     removed = [lab for lab in full.labs if lab not in refined.labs]
-    fit = refined.vaccination_fit()
-    return _store_fit(store, "cox_refined_model", _REFINED_REPORT, fit, removed_labs=removed)
+    fit, offered = run_together(store.spark, refined.vaccination_fit, refined.patients.count)
+    facts = {"removed_labs": removed, "incomplete_rows": offered - fit.patients}
+    return _store_fit(store, "cox_refined_model", _REFINED_REPORT, fit, **facts)
+
+
+def store_model_summaries(store: Store, full: Models) -> DataFrame:
+    """The global tests and concordance of the full and the refined model, each on its own patients."""
+    spark = store.spark
+    full_fit, offered = run_together(spark, full.vaccination_fit, full.patients.count)
+    refined = refine(full, coefficient_table(spark, full_fit))
+
+    def summarise(name: str, models: Models, fit: CoxFit) -> DataFrame:
+        store.note(f"cox_summary_{name}", _outcome(fit))
+        counts = f"'{name}' AS model", "patients", "deaths", f"{offered}L - patients AS incomplete"
+        return model_summary(models.design, fit).selectExpr(*counts, "* EXCEPT (patients, deaths)")
+
+    summaries = run_together(
+        spark,
+        lambda: summarise("full", full, full_fit),
+        lambda: summarise("refined", refined, refined.vaccination_fit()),
+    )
+    stored = store.save_summary("cox_model_summaries", stack_tables(summaries))
+    store.report("Cox_Summaries", stored, ["model"])
+    return stored
 
 
 def store_subcohort_models(store: Store, models: Models) -> DataFrame:
@@ -142,6 +164,30 @@ def store_risk_tables(store: Store, models: Models) -> DataFrame:
     return stored
 
 
+def load_survival_results(store: Store, full: str, refined: str) -> DataFrame:
+    """Every stored hazard ratio, adjusted survival and number at risk of a study with labs, in one table.
+
+    ``analysis`` is the given name of the ``full`` or ``refined`` model, an age group, ``vaccination``
+    or ``immunisation``. ``measure`` names the column that holds a row's value, and ``item`` is its
+    term or stratum.
+    """
+    group = "'group_' || subcohort"
+    parts = (
+        ("cox_vaccination_model", literal(full), "hazard_ratio", "term"),
+        ("cox_refined_model", literal(refined), "hazard_ratio", "term"),
+        ("cox_subcohort_models", group, "hazard_ratio", "term"),
+        ("cox_immunisation_model", "'immunisation'", "hazard_ratio", "term"),
+        ("adjusted_curves_by_vaccination", "'vaccination'", "survival", "stratum"),
+        ("adjusted_curves_by_subcohort", group, "survival", "stratum"),
+        ("adjusted_curves_by_immunisation", "'immunisation'", "survival", "stratum"),
+        ("risk_tables", "analysis", "at_risk", "stratum"),
+    )
+    return stack_tables(
+        store.load(table).withColumns({"analysis": F.expr(analysis), "measure": F.lit(measure), "item": F.col(item)})
+        for table, analysis, measure, item in parts
+    )
+
+
 def store_hazard_ratio_tables(store: Store) -> DataFrame:
     """Reduce every report with ``Model`` in its name to a table of hazard ratios for print.
 

@@ -39,7 +39,7 @@ class Stage(NamedTuple):
         return "computed"
 
 
-def _preparation(registry: Registry, store: Store, protocol: Protocol, with_labs: bool) -> list[Stage]:
+def _preparation(registry: Registry, store: Store, protocol: Protocol, with_labs: bool, imputed: bool) -> list[Stage]:
     def trim(study: DataFrame, annex: DataFrame) -> None:
         cohort.store_analysis_table(store, Analysis(study, protocol), annex)
 
@@ -48,8 +48,8 @@ def _preparation(registry: Registry, store: Store, protocol: Protocol, with_labs
     correct = partial(cohort.store_study_cohort, store)
     return [
         Stage("cohort_build", [], ["cohort", _DOSES], build),
-        *([Stage("cohort_impute_labs", ["cohort"], ["imputed_cohort"], impute)] if with_labs else []),
-        Stage("study_cohort", ["imputed_cohort" if with_labs else "cohort"], ["study_cohort", "annex"], correct),
+        *([Stage("cohort_impute_labs", ["cohort"], ["imputed_cohort"], impute)] if imputed else []),
+        Stage("study_cohort", ["imputed_cohort" if imputed else "cohort"], ["study_cohort", "annex"], correct),
         Stage("analysis_table", ["study_cohort", "annex"], [_PATIENTS, "analysis_annex"], trim),
     ]
 
@@ -73,10 +73,12 @@ def _model_stage(store: Store, protocol: Protocol, name: str, write: Callable, *
     return Stage(name, [_PATIENTS, *further], [name], run)
 
 
-def study_phases(registry: Registry, store: Store, protocol: Protocol, with_labs: bool) -> list[list[Stage]]:
+def study_phases(
+    registry: Registry, store: Store, protocol: Protocol, with_labs: bool, imputed: bool
+) -> list[list[Stage]]:
     """The study's stages in order, in phases whose stages do not depend on each other.
 
-    With labs, their missing values are imputed, and the vaccination model is refined before the
+    With labs, whose missing values may be ``imputed``, the vaccination model is refined before the
     labs it keeps adjust all later models.
     """
 
@@ -100,7 +102,7 @@ def study_phases(registry: Registry, store: Store, protocol: Protocol, with_labs
         model("adjusted_curves_by_immunisation", models.store_immunisation_curves, _DOSES, *refined),
         model("risk_tables", models.store_risk_tables, _DOSES, *refined),
     ]
-    phases = [[stage] for stage in _preparation(registry, store, protocol, with_labs)]
+    phases = [[stage] for stage in _preparation(registry, store, protocol, with_labs, imputed)]
     if not with_labs:
         return [*phases, main_results + further_results]
     refinement = Stage(_REFINED_MODEL, [_PATIENTS, _FULL_MODEL], [_REFINED_MODEL], refine)
