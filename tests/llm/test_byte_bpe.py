@@ -8,7 +8,7 @@ import tiktoken
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import rows_of
 from wardstat.llm import byte_bpe
-from wardstat.llm.jobs import BYTE_RANKS, tokenizer_file
+from wardstat.llm.inputs import BYTE_RANKS, tokenizer_file
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 

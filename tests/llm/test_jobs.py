@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 from tests.support import assert_same_rows, rows_of
 from wardstat.llm import jobs, jobs_sql
+from wardstat.llm.inputs import read_table
 from wardstat.llm.workspace import Workspace
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, kept string"
@@ -36,7 +37,7 @@ def test_jobs_match_their_sql(spark, small_delivery, job, sql):
 
 
 def test_tokens_decode_to_the_documents(spark, small_delivery):
-    texts = rows_of(jobs.read_table(spark, small_delivery, "documents"), "doc_id", "text")
+    texts = rows_of(read_table(spark, small_delivery, "documents"), "doc_id", "text")
     digests = rows_of(jobs.byte_bpe_round_trip(spark, small_delivery), "doc_id", "decoded_sha256")
     assert digests == [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts]
 
@@ -53,7 +54,7 @@ def test_tokens_decode_to_the_documents(spark, small_delivery):
 )
 def test_jobs_cover_their_whole_table(spark, small_delivery, job, source, id):
     assert {row[id] for row in job(spark, small_delivery).collect()} == {
-        row[id] for row in jobs.read_table(spark, small_delivery, source).collect()
+        row[id] for row in read_table(spark, small_delivery, source).collect()
     }
 
 

@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import rows_of
 from wardstat.llm import word_tokenizer
 from wardstat.llm.bin_packing import best_fit_decreasing, lower_bound
-from wardstat.llm.jobs import WORD_TOKENIZER, tokenizer_file
+from wardstat.llm.inputs import WORD_TOKENIZER, tokenizer_file
 from wardstat.llm.packing import assemble_sequences, pack_documents, place_pieces
 from wardstat.llm.workspace import Workspace
 

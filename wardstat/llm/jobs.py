@@ -4,8 +4,6 @@ Where an operator's output is as large as the corpus, its job returns a digest i
 enough to compare two runs. Call the operator itself for the texts and tokens.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from wardstat.llm.chat_format import format_chats
 from wardstat.llm.embedding_dedup import link_similar_embeddings
 from wardstat.llm.html_examples import example_pages
 from wardstat.llm.html_extraction import extract_main_text, fit_block_classifier
+from wardstat.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, read_table, tokenizer_file
 from wardstat.llm.jaccard_join import link_near_duplicates
 from wardstat.llm.packing import pack_documents
 from wardstat.llm.substring_dedup import remove_repeated_windows
@@ -21,9 +20,6 @@ from wardstat.llm.suffix_dedup import remove_repeated_bytes
 from wardstat.llm.text_quality import COUNTS, judge_quality
 from wardstat.llm.url_filter import UrlRule, judge_urls
 
-BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
 # The crawl's allow list and block list.
 CRAWL_RULES = (
     UrlRule("allow", "com"),
@@ -34,15 +30,6 @@ CRAWL_RULES = (
 )
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings that an earlier document holds too."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
