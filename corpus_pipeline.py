@@ -7,8 +7,8 @@ last return the columns that they were given, extra ones included. An empty tabl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.llm.inputs import WORD_TOKENIZER, read_table, tokenizer_file
 from wardstat.llm.jaccard_join import link_near_duplicates
-from wardstat.llm.jobs import WORD_TOKENIZER, read_table, tokenizer_file
 from wardstat.llm.packing import pack_documents
 from wardstat.llm.suffix_dedup import remove_repeated_bytes
 from wardstat.llm.text_quality import judge_quality
