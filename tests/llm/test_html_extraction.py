@@ -29,6 +29,9 @@ PAGES = {
     ),
     f"<form><nav>{MENU}</nav><main><article><header><h1><a href='/f'>Floods</a></h1></header><p>{STORY}</p></article>"
     f"<div><p>{OTHER}</p></div></main></form>": f"Floods\n{STORY}",
+    f"<div class='sidebar-left'><main><article class='post comments-open'><header><h2>Floods</h2></header>{STORY}": (
+        f"Floods\n{STORY}"
+    ),
     f"<article>{f'<p>{STORY}</p>' * 5000}": "\n".join([STORY] * 5000),
     f"<nav>{MENU}</nav>": "",
     "": "",

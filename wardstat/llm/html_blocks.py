@@ -102,14 +102,17 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
             names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", given))}
         unseen = unseen or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     article = _ARTICLE if tag == "article" else _MAIN_AREA if tag == "main" or names & _ARTICLE_NAMES else 0
-    own_headline = tag == "h1" and outer.article > 0
+    own_headline = tag in _HEADINGS and outer.article > 0
+    # An element that declares itself the content outweighs a layout class, its own or a wrapper's.
+    is_content = tag == "main" or (tag == "article" and bool(names & _ARTICLE_NAMES) and not outer.furniture)
+    is_furniture = outer.furniture or tag in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES)
     return Context(
         tag,
         unseen,
-        link=(outer.link or (tag == "a" and "href" in attributes)) and not own_headline,
+        link=outer.link or (tag == "a" and "href" in attributes),
         heading=outer.heading or tag in _HEADINGS,
         prose=outer.prose or tag in _PROSE,
-        furniture=outer.furniture or tag in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES),
+        furniture=is_furniture and not is_content,
         frame=tag in ("form", "header") or "header" in names or (outer.frame and not article and not own_headline),
         article=max(outer.article, article),
     )
