@@ -25,6 +25,8 @@ from wardstat.llm.texts import BLOCK_BYTES, block_slices, flat_bytes, text_block
 from wardstat.llm.workspace import Workspace
 
 _CHUNK_ROWS = 512
+# A longer text counts as several rows of a chunk, which bounds a tile in bytes too.
+_ROW_BYTES = 4096
 _PAIRS_AT_ONCE = 1 << 18
 _MATRIX_CELLS = 1 << 22
 _VALUES_PER_LOOK = 32
@@ -66,32 +68,34 @@ def link_near_duplicates(
     with Workspace(documents.sparkSession) as workspace:
         classes = workspace.step(copy_classes(workspace.step(_sketches(texts, search))))
         representatives = classes.where("key = representative").select("key", "weight", "signature")
-        candidates = _candidate_tiles(representatives, search).join(representatives.drop("weight"), "key")
+        tiles = _candidate_tiles(classes.where("key = representative"), search)
+        candidates = tiles.join(representatives.drop("weight"), "key")
         survivors = workspace.step(map_tiles(candidates, comparison.prune, "tile long, side byte, band int, key long"))
         with_texts = survivors.join(representatives.hint("merge"), "key").join(texts.hint("merge"), "key")
         return with_groups(rows, classes, map_tiles(with_texts, comparison.verify, LINKS), "class_id", workspace)
 
 
 def _sketches(texts: DataFrame, search: JaccardSearch) -> DataFrame:
-    """For each text with a word: a 128-bit ``fingerprint`` of its shingle set, and its ``signature``."""
+    """For each text with a word: a 128-bit ``fingerprint`` of its shingles, its ``signature`` and ``bulk``."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             shingles, offsets = minhash.shingle_sets(block["text"], search.shingle_words)
-            keys, offsets = block["key"].filter(np.diff(offsets) > 0), offsets[run_heads(offsets)]
+            worded, offsets = block.select(["key", "bulk"]).filter(np.diff(offsets) > 0), offsets[run_heads(offsets)]
             fingerprints = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(offsets, offsets[1:])]
             signatures = map(bytes, minhash.signatures(shingles, offsets, search.bands * search.band_values))
-            columns = keys, pa.array(fingerprints, pa.binary()), pa.array(signatures, pa.binary())
-            yield pa.record_batch(list(columns), names=["key", "fingerprint", "signature"])
+            worded = worded.append_column("fingerprint", pa.array(fingerprints, pa.binary()))
+            yield worded.append_column("signature", pa.array(signatures, pa.binary()))
 
-    return texts.mapInArrow(sketch, "key long, fingerprint binary, signature binary")
+    sized = texts.withColumn("bulk", F.ceil(F.octet_length("text") / _ROW_BYTES))
+    return sized.mapInArrow(sketch, "key long, bulk long, fingerprint binary, signature binary")
 
 
-def _candidate_tiles(representatives: DataFrame, search: JaccardSearch) -> DataFrame:
-    bands = representatives.select("key", "signature", F.explode(F.lit(list(range(search.bands)))).alias("band"))
+def _candidate_tiles(sketches: DataFrame, search: JaccardSearch) -> DataFrame:
+    bands = sketches.withColumn("band", F.explode(F.lit(list(range(search.bands)))))
     values = F.substring("signature", F.col("band") * search.band_values + 1, search.band_values)
-    buckets = bands.select("key", "band", F.xxhash64(values).alias("bucket"))
-    return deal_tiles(buckets, ["band", "bucket"], _CHUNK_ROWS).drop("bucket")
+    buckets = bands.select("key", "band", "bulk", F.xxhash64(values).alias("bucket"))
+    return deal_tiles(buckets, ["band", "bucket"], _CHUNK_ROWS, "bulk").drop("bucket", "bulk")
 
 
 class _Comparison:

@@ -26,14 +26,16 @@ def copy_classes(rows: DataFrame) -> DataFrame:
     return with_group_summary(rows, ["fingerprint"], *summary).drop("fingerprint")
 
 
-def deal_tiles(rows: DataFrame, by: Sequence[str], chunk_rows: int) -> DataFrame:
+def deal_tiles(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str = "1") -> DataFrame:
     """Copy rows to tiles so that every two rows of a group meet in exactly one. Lone rows are dropped.
 
     A group is cut into chunks of about ``chunk_rows``, and a ``tile`` holds one chunk or two. The
-    pairs of a tile are those within ``side`` 0, or those between sides 1 and 2.
+    pairs of a tile are those within ``side`` 0, or those between sides 1 and 2. ``bulk`` says
+    for how many ordinary rows a large one counts.
     """
-    sized = with_group_summary(rows, by, F.count("*").alias("members"), having="members > 1")
-    chunks = F.ceil(F.col("members") / chunk_rows)
+    sizes = F.count("*").alias("members"), F.expr(f"sum({bulk}) AS total_bulk")
+    sized = with_group_summary(rows, by, *sizes, having="members > 1")
+    chunks = F.least("members", F.ceil(F.col("total_bulk") / chunk_rows))
     paired = sized.withColumn("own", F.pmod(F.xxhash64("key"), chunks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0), chunks - 1))
     )
