@@ -10,7 +10,7 @@ from wardstat.llm.html_examples import example_pages
 from wardstat.llm.html_extraction import extract_main_text, fit_block_classifier
 
 STORY = "The river rose overnight and the town council met at dawn to decide which of the three bridges should close."
-MORE = "By noon the water had fallen again, and the engineers found that none of the piers had moved by a measurable amount."
+MORE = "By noon the water had fallen again, and the engineers found that none of the piers had moved by any amount."
 OTHER = "This is a long remark that has nothing to do with the story but is written in whole sentences all the same."
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/s'>Sport</a></ul>"
 
@@ -24,7 +24,8 @@ PAGES = {
     f"<body class='sidebar'><div class='cookie-banner'>{OTHER}</div><div class='wrap has-sidebar'><div id='content'>"
     f"<h2>Floods</h2><p>{STORY}</p><form><p>{OTHER}</p><input><button>Go</button></form><p>{MORE}</p></div>"
     f"<aside><p>{OTHER}</p></aside></div>": f"Floods\n{STORY}\n{MORE}",
-    f"<div>{MENU}</div><div><h1>Floods</h1><p>{STORY}</p><p>{MORE}</p></div><div>{MENU}</div><div>All rights kept</div>": (
+    f"<div>{MENU}</div><div><h1>Floods</h1><p>{STORY}</p><p>{MORE}</p></div><div>{MENU}</div>"
+    "<div>All rights kept</div>": (
         f"Floods\n{STORY}\n{MORE}"
     ),
     f"<form><nav>{MENU}</nav><main><article><header><h1><a href='/f'>Floods</a></h1></header><p>{STORY}</p></article>"

@@ -50,12 +50,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     texts = [*filter(None, ODD_TEXTS), "", *("".join(chance.choices(parts, k=30)) for _ in range(300))]
     library, ours = Tokenizer.from_file(tokenizer_file(name)), word_tokenizer.WordTokenizer(tokenizer_file(name))
     for block in (chance.sample(texts, 40) for _ in range(20)):
-        assert ours.encode(pa.array(block)).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in block]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in block]
+        assert ours.encode(pa.array(block)).to_pylist() == expected
 
 
 def test_sequences_hold_every_token_once(documents):
     chance, path = random.Random(11), tokenizer_file(WORD_TOKENIZER)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(chance, 5000), *(prose(chance, chance.randrange(30)) for _ in range(200))]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(chance, 5000)]
+    texts += [prose(chance, chance.randrange(30)) for _ in range(200)]
     packed = pack_documents(documents(list(enumerate(texts))), path, capacity=64, partition_pieces=100)
     sequences = {key: np.frombuffer(ids, "<u4") for key, ids, _ in assemble_sequences(packed).collect()}
     restored, library = defaultdict(list), Tokenizer.from_file(path)

@@ -69,7 +69,8 @@ def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     unknown = len(tokens) - 1
     parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), parts), b"")
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
 
 
 class _PairTable:

@@ -19,7 +19,8 @@ _LAYOUTS = (
     "<div id='cookie-notice'><p>{blurb}</p></div><div>{menu}</div><div class='post'>{story}<div class='promo'>{inset}"
     "</div>{more}</div><div class='sidebar'>{teasers}</div><div id='comments'>{comments}</div><p>{line}</p>",
     "<div>{line}</div><div>{menu}</div><div>{story}{more}</div><div>{menu}</div><div>{line}</div>",
-    "<table><tr><td>{line}</td></tr><tr><td>{menu}</td><td>{story}{more}</td></tr></table><p>{links}</p><div>{line}</div>",
+    "<table><tr><td>{line}</td></tr><tr><td>{menu}</td><td>{story}{more}</td></tr></table>"
+    "<p>{links}</p><div>{line}</div>",
     "<nav>{links}</nav>{story}{more}<div class='comments'>{comments}</div><footer><p>{blurb}</p></footer>",
     "<div>{links}</div><div>{bare_story}</div><div>{links}</div><div>{line}</div>",
     "<article>{story}{more}</article>",

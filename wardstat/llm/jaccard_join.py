@@ -105,7 +105,9 @@ class _Comparison:
         self._search = search
         size = search.bands * search.band_values
         looks = [slice(start, min(start + _VALUES_PER_LOOK, size)) for start in range(0, size, _VALUES_PER_LOOK)]
-        self._looks = [(look, minhash.fewest_agreements(look.stop, search.threshold, search.tolerance)) for look in looks]
+        self._looks = [
+            (look, minhash.fewest_agreements(look.stop, search.threshold, search.tolerance)) for look in looks
+        ]
 
     def prune(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The members that are part of a surviving pair."""

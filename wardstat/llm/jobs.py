@@ -79,7 +79,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many others it is linked with."""
-    return link_near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")
+    linked = link_near_duplicates(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", "class_id", "n_links", "kept")
 
 
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:

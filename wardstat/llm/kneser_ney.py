@@ -254,7 +254,8 @@ def _word_tables(
     def unigrams(gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         ratio, heads, backoff = _smooth(gram, count, discounts[1], 1)
         cell = first[gram >> MODEL_SHIFT]
-        return pa.record_batch({"cell": np.r_[cell + (gram & WORD_MASK), cell[heads] + START], "n": np.r_[ratio, backoff]})
+        cells = np.concatenate([cell + (gram & WORD_MASK), cell[heads] + START])
+        return pa.record_batch({"cell": cells, "n": np.concatenate([ratio, backoff])})
 
     def contexts(gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         _, heads, backoff = _smooth(gram, count, discounts[2], min_count)

@@ -46,7 +46,9 @@ def deal_tiles(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str =
     )
 
 
-def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_tiles(
+    members: DataFrame, compare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
     """Call ``compare`` on batches of whole tiles, whose members are sorted by side and key."""
 
     def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +89,7 @@ def with_groups(rows: KeyedRows, classes: DataFrame, links: DataFrame, group: st
         "key", "weight - 1 + coalesce(gained, 0) AS n_links", "coalesce(root, representative) AS root"
     )
     verdicts = grouped.where("n_links > 0").withColumn("kept", F.expr("key = root"))
-    verdicts = workspace.result(rows.keys_to_ids(verdicts, "root").select("key", "n_links", F.col("root").alias(group), "kept"))
+    named = rows.keys_to_ids(verdicts, "root").select("key", "n_links", F.col("root").alias(group), "kept")
+    verdicts = workspace.result(named)
     alone = {"n_links": F.lit(0), group: F.col(rows.id), "kept": F.lit(True)}
     return rows.attach(verdicts).withColumns({name: F.coalesce(name, value) for name, value in alone.items()})

@@ -12,7 +12,9 @@ from wardstat.llm.texts import BYTES_PER_WORD, Words, block_slices, text_or_empt
 from wardstat.llm.workspace import Workspace
 
 
-def remove_repeated_windows(documents: DataFrame, window: int = 35, id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_windows(
+    documents: DataFrame, window: int = 35, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start anywhere else.
 
     Every occurrence goes, the first too, and so do repeats inside one document; repeated rows
@@ -49,5 +51,6 @@ def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
                 starts = words.start[words.first[row] : words.first[row + 1]] - words.offsets[row]
                 starts = np.append(starts, len(kept[row]))
                 kept[row] = without(kept[row], ((starts[span["start"]], starts[span["end"]]) for span in own))
-        results.append(pa.StructArray.from_arrays([words.counts, pa.array(kept, pa.string())], ["n_words", "kept_text"]))
+        columns = words.counts, pa.array(kept, pa.string())
+        results.append(pa.StructArray.from_arrays(columns, ["n_words", "kept_text"]))
     return pa.concat_arrays(results)

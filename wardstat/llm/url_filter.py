@@ -15,7 +15,9 @@ from wardstat.llm.texts import text_or_empty
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_HITS = pa.struct([("strict_terms", pa.list_(pa.string())), ("soft_terms", pa.list_(pa.string())), ("soft_score", "f8")])
+_HITS = pa.struct(
+    [("strict_terms", pa.list_(pa.string())), ("soft_terms", pa.list_(pa.string())), ("soft_score", "f8")]
+)
 
 
 class UrlRule(NamedTuple):
@@ -107,6 +109,8 @@ class _TermMatcher:
     def hits(self, address: str) -> tuple[list[str], list[str], float]:
         padded = f" {unquote(address).lower()} "
         matches = self._automaton.iter(padded) if len(self._automaton) else ()
-        terms = {term for last, term in matches if not (padded[last - len(term)].isalpha() or padded[last + 1].isalpha())}
+        terms = {
+            term for last, term in matches if not (padded[last - len(term)].isalpha() or padded[last + 1].isalpha())
+        }
         soft = sorted(terms - self._strict)
         return sorted(terms & self._strict), soft, sum(self._weights[term] for term in soft)
