@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     remaining = cut.where(untouched | F.col("kept_text").rlike(r"\S"))
-    return remaining.select(F.when(untouched, F.col("document")).otherwise(shortened).alias("document")).select("document.*")
+    document = F.when(untouched, F.col("document")).otherwise(shortened)
+    return remaining.select(document.alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
