@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from wardstat.jobs import (
     associations,
@@ -36,11 +37,11 @@ _THRESHOLDS = {
 }
 
 
-def all_jobs() -> dict[str, Callable]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """Every public function of the job modules, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_")
@@ -54,12 +55,17 @@ def _threshold(text: str) -> tuple[str, float]:
     return name, _THRESHOLDS[name](value)
 
 
+def _table_path(text: str) -> tuple[str, str]:
+    table, _, path = text.partition("=")
+    return table, path
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.name == "protocol":
         parser.add_argument(flag, type=_threshold, nargs="+", default=[], metavar="NAME=VALUE")
     elif parameter.name == "paths":
-        parser.add_argument(flag, type=lambda text: text.partition("=")[::2], nargs="+", default=[], metavar="TABLE=PATH")
+        parser.add_argument(flag, type=_table_path, nargs="+", default=[], metavar="TABLE=PATH")
     elif parameter.annotation is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
@@ -69,11 +75,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=int if is_number else str, default=parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="wardstat", description="Cohort and survival analytics.")
+    parser = argparse.ArgumentParser(prog="wardstat", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -84,9 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one job of the modules, and save its result or show its first rows."""
+    options = vars(build_parser(modules).parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
     if "protocol" in options:
         options["protocol"] = dataclasses.replace(DEFAULT_PROTOCOL, **dict(options["protocol"]))
