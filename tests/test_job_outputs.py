@@ -112,9 +112,11 @@ def test_every_report_holds_the_rows_of_its_table(spark, finished):
         assert_reported(f"Curves_{by.title()}", f"adjusted_curves_by_{by}", "TRUE", *daily, "survival")
         assert_reported(f"Risk_Table_{by.title()}", "risk_tables", f"analysis = '{by}'", *daily, "at_risk")
     for group in "ABCDE":
-        assert_reported(f"Curves_Group_{group}", "adjusted_curves_by_subcohort", f"subcohort = '{group}'", *daily, "survival")
+        in_group = f"subcohort = '{group}'"
+        assert_reported(f"Curves_Group_{group}", "adjusted_curves_by_subcohort", in_group, *daily, "survival")
     n, pct = store.load("wave_tables").where("category = 'Vaccinated' AND wave = 'Wave 6'").select("n", "pct").first()
-    assert report(finished, "Table_3_Vaccinated_Per_Wave").set_index("Vaccinated")["Wave 6"]["Vaccinated"] == f"{n} ({pct:.1f})"
+    printed = report(finished, "Table_3_Vaccinated_Per_Wave").set_index("Vaccinated")
+    assert printed["Wave 6"]["Vaccinated"] == f"{n} ({pct:.1f})"
 
 
 def test_variants_in_one_folder_never_replace_each_other(spark, small_delivery, tmp_path):
@@ -189,7 +191,8 @@ def test_the_imputed_report_carries_one_selection_everywhere(spark, small_delive
     selected = set(lab_terms.get_group("all_labs").query("p_value < 0.05")["item"])
     assert lab_terms.ngroups == 8
     assert all(set(terms["item"]) == selected for name, terms in lab_terms if name != "all_labs")
-    assert len(note(tmp_path / "imputed_labs", "Table_7_Cox_Model_Refined_Report")["removed_labs"]) == 22 - len(selected)
+    removed = note(tmp_path / "imputed_labs", "Table_7_Cox_Model_Refined_Report")["removed_labs"]
+    assert len(removed) == 22 - len(selected)
     curves = summary.query("measure == 'survival'").sort_values("followup_day")
     assert curves.groupby(["analysis", "item"])["estimate"].is_monotonic_decreasing.all()
     assert len(list((tmp_path / "imputed_labs" / "hazard_ratios" / "reports").iterdir())) == 8

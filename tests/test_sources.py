@@ -62,7 +62,8 @@ def test_the_cohort_is_the_same_from_parquet_from_text_and_from_its_export(spark
     assert rows_of(cohort_csv_import(spark, str(tmp_path / "output" / "exports" / "cohort"))) == expected
     for folder, line_end in (("lf", "\n"), ("crlf", "\r\n")):
         for name in SCHEMAS:
-            write_delimited(Registry(spark, odd_delivery).raw(name), f"{tmp_path}/{folder}/{file_name(name)}", name, line_end)
+            path = f"{tmp_path}/{folder}/{file_name(name)}"
+            write_delimited(Registry(spark, odd_delivery).raw(name), path, name, line_end)
         assert rows_of(cohort_build(spark, f"{tmp_path}/{folder}")) == expected
 
 
@@ -70,7 +71,8 @@ def test_malformed_rows_stay_and_are_counted(spark, tmp_path, store):
     header = FILES["admissions.txt"].splitlines()[0]
     (tmp_path / "stays").write_text(f"{header}\na|||||1.0|3,5\nb|||||yes|\nc|||||1.5|2\nd|1\n")
     (staged,) = ingest(Registry(spark, paths={"admissions": tmp_path / "stays"}), store, ["admissions"]).values()
-    assert rows_of(staged.table, "id", "icu", "icu_days") == [("a", 1, 3.5), ("b", None, None), ("c", None, 2), ("d", None, None)]
+    values = rows_of(staged.table, "id", "icu", "icu_days")
+    assert values == [("a", 1, 3.5), ("b", None, None), ("c", None, 2), ("d", None, None)]
     assert note(Path(store.root), "ingest") == {"admissions": {"rows_read": 4, "bad_date_rows": 0, "malformed_rows": 3}}
 
 

@@ -214,5 +214,6 @@ def test_a_history_of_more_flags_than_one_mask_holds(table):
     had = ["flag0", "flag63", "flag64", "flag129"]
     conditions = table([("a", name) for name in had] + [("b", "unlisted")], "id string, description string")
     histories = comorbidities.with_history(table([("a",), ("b",), ("c",)], "id string"), conditions, groups, flags)
-    spread = {row.id: [flag for flag in flags if row[flag]] for row in comorbidities.spread_history(histories, flags).collect()}
+    rows = comorbidities.spread_history(histories, flags).collect()
+    spread = {row.id: [flag for flag in flags if row[flag]] for row in rows}
     assert spread == {"a": had, "b": [], "c": []}

@@ -151,7 +151,9 @@ def test_cox_with_over_half_a_million_strata_and_days(spark):
 def test_proportional_hazards_tests_match_time_varying_covariates(spark, cohort):
     df = spark.createDataFrame(cohort).selectExpr("*", "1 AS constant")
     tests = proportional_hazards_tests(df, cox.fit_cox(df, ["constant", *TERMS])).collect()
-    expected = brute_force.drift_tests(cohort[TERMS], cohort["followup_days"], cohort["hospital_outcome"], by_hand(cohort).coef)
+    expected = brute_force.drift_tests(
+        cohort[TERMS], cohort["followup_days"], cohort["hospital_outcome"], by_hand(cohort).coef
+    )
     assert tuple(tests[0]) == ("constant", 0, None, None)
     assert [(test.term, test.dof) for test in tests[1:]] == [("age", 1), ("flag", 1), ("lab", 1), ("global", 3)]
     assert [test.statistic for test in tests[1:]] == pytest.approx(expected, rel=1e-6)

@@ -167,4 +167,5 @@ def exploration_report(
 ) -> DataFrame:
     """Store the lab cohort's normality screen and the data of its mortality, follow-up and outlier figures."""
     cohort = Cohort.read(spark, data_dir, protocol, with_labs=True, needing=("id", *STUDY_LABS))
-    return store_exploration(Store(spark, output_dir).variant(with_labs=True), study_patients(cohort.patients), protocol)
+    store = Store(spark, output_dir).variant(with_labs=True)
+    return store_exploration(store, study_patients(cohort.patients), protocol)

@@ -272,6 +272,7 @@ def survival_report_imputed(
     run_together(spark, refit, *(partial(write, store, refined) for write in further))
     stages.store_hazard_ratio_tables(store)
     return stages.load_survival_results(store, full="all_labs", refined="vaccination").selectExpr(
-        *("analysis", "measure", "item", "followup_day", "coalesce(hazard_ratio, survival, double(at_risk)) AS estimate"),
+        *("analysis", "measure", "item", "followup_day"),
+        "coalesce(hazard_ratio, survival, double(at_risk)) AS estimate",
         *("ci_low", "ci_high", "p_value", "patients", "deaths"),
     )

@@ -111,7 +111,8 @@ def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     bit = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {64 * _SIEVE_WORDS})"
     words = wanted.groupBy(F.expr(f"{bit} DIV 64 AS _word"))
     sieve = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS _bits"))
-    return rows.join(F.broadcast(sieve), F.expr(f"{bit} DIV 64 = _word AND getbit(_bits, int({bit} % 64)) = 1"), "left_semi")
+    is_set = F.expr(f"{bit} DIV 64 = _word AND getbit(_bits, int({bit} % 64)) = 1")
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
 
 
 def distinct_by_key(rows: DataFrame, key: str, summing: Sequence[str]) -> DataFrame:

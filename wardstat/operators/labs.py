@@ -148,7 +148,7 @@ def baseline_results(patients: DataFrame, history: LabHistory, *, days_after: in
     day = ["id", "sample_date"]
     return (
         salted_join(sifted(history.results(), nearest_days, day), nearest_days, day, "results")
-        .groupBy("id", "admission_date", "sample_date", "gap_days", F.expr("IF(gap_days = 0, struct(lab, lab_value), NULL)"))
+        .groupBy(*day, "admission_date", "gap_days", F.expr("IF(gap_days = 0, struct(lab, lab_value), NULL)"))
         .agg(F.expr("min(struct(lab, lab_value IS NULL, lab_value)) AS first"))
         .select("id", "admission_date", "sample_date", "gap_days", "first.lab", "first.lab_value")
     )
@@ -183,7 +183,8 @@ def nearest_per_lab(
         nearest = per_lab.agg(F.expr("min(nearness) AS nearness"), F.expr("min_by(lab_value, nearness) AS lab_value"))
     gap = "IF(nearness % 2 = 1, 1, -1) * int(nearness DIV 2)"
     return nearest.selectExpr(
-        "id", "admission_date", "lab", f"date_add(admission_date, {gap}) AS sample_date", f"{gap} AS gap_days", "lab_value"
+        *("id", "admission_date", "lab"),
+        *(f"date_add(admission_date, {gap}) AS sample_date", f"{gap} AS gap_days", "lab_value"),
     )
 
 

@@ -111,9 +111,13 @@ class _Likelihood:
     def baselines(self, best: Sequence[Evaluation]) -> list[Mapping[object, Baseline]]:
         """Each model's baselines at its evaluation."""
         index = self._index
+
+        def at_risk(part: slice) -> np.ndarray:
+            return index.leaving[part][::-1].cumsum()[::-1]
+
         return [
             {
-                stratum: Baseline(index.days[part], index.leaving[part][::-1].cumsum()[::-1], index.deaths[part], hazard)
+                stratum: Baseline(index.days[part], at_risk(part), index.deaths[part], hazard)
                 for (stratum, part), hazard in zip(strata.items(), found.cum_hazards, strict=True)
             }
             for strata, found in zip(index.strata.values(), best, strict=True)
@@ -154,7 +158,9 @@ class _Likelihood:
 def _maximise(likelihood: _Likelihood | StratumWiseLikelihood) -> list[NewtonSearch]:
     starts = likelihood.at(np.zeros_like([model.center for model in likelihood.models]))
     searches = [
-        NewtonSearch(start, identifiable_terms(start.information, magnitudes), np.sqrt(magnitudes / max(model.deaths, 1)))
+        NewtonSearch(
+            start, identifiable_terms(start.information, magnitudes), np.sqrt(magnitudes / max(model.deaths, 1))
+        )
         for start, magnitudes, model in zip(starts, likelihood.magnitudes, likelihood.models, strict=True)
     ]
     for _ in range(_MAX_PASSES):
@@ -170,7 +176,9 @@ def _maximise(likelihood: _Likelihood | StratumWiseLikelihood) -> list[NewtonSea
     return searches
 
 
-def _fit(likelihood: _Likelihood | StratumWiseLikelihood, terms: Sequence[str], stratified: bool) -> dict[object, CoxFit]:
+def _fit(
+    likelihood: _Likelihood | StratumWiseLikelihood, terms: Sequence[str], stratified: bool
+) -> dict[object, CoxFit]:
     searches, fits = _maximise(likelihood), {}
     baselines = likelihood.baselines([search.best for search in searches])
     for model, search, own in zip(likelihood.models, searches, baselines, strict=True):
@@ -224,7 +232,8 @@ def fit_cox_models(
     if not counts.num_rows:
         return {}
     index = _DayIndex(counts)
-    cells = rows.join(F.broadcast(df.sparkSession.createDataFrame(index.keys)), _SLOT).sortWithinPartitions("_slot", "_died")
+    slots = F.broadcast(df.sparkSession.createDataFrame(index.keys))
+    cells = rows.join(slots, _SLOT).sortWithinPartitions("_slot", "_died")
     with RowBlocks.cached(cells, ["2 * _slot + _died", *map(quoted, terms)], index.leaving.sum()) as blocks:
         return _fit(_Likelihood(blocks, index), terms, bool(strata))
 

@@ -64,7 +64,8 @@ class StratumWiseLikelihood:
         numbered = rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbers)), "_model")
         # The last sort key lets even a single day of a single stratum spread over many tasks.
         ranged = numbered.repartitionByRange(*_KEYS, "_day", F.spark_partition_id())
-        self._patients = materialise(ranged.sortWithinPartitions(*_KEYS, "_day").select(*_KEYS, "_day", "_died", *names))
+        in_order = ranged.sortWithinPartitions(*_KEYS, "_day")
+        self._patients = materialise(in_order.select(*_KEYS, "_day", "_died", *names))
 
     def at(self, coefs: np.ndarray) -> list[Evaluation]:
         """Evaluate every model at its row of ``coefs``. The first call must be at 0."""
@@ -99,7 +100,9 @@ class StratumWiseLikelihood:
         table = scratch_table(self._each_stratum(np.array([found.coef for found in best]), curves, schema))
         return [StoredBaselines(table.where(f"number = {number}").drop("number")) for number in range(len(best))]
 
-    def _each_stratum(self, coefs: np.ndarray, finish: Callable[[list[Stratum]], Iterable[tuple]], schema: str) -> DataFrame:
+    def _each_stratum(
+        self, coefs: np.ndarray, finish: Callable[[list[Stratum]], Iterable[tuple]], schema: str
+    ) -> DataFrame:
         """The rows that ``finish`` makes of lists of complete strata, which hold every stratum once."""
         centers = [model.center for model in self.models]
         fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
@@ -109,7 +112,8 @@ class StratumWiseLikelihood:
                 with np.errstate(all="ignore"):
                     strata = _strata_of(batch, centers, coefs)
                     # The finished rows of the inner strata ride along with the first one's sums.
-                    loads = [(tuple(strata[0][2]), list(finish(strata[1:-1]))), (tuple(strata[-1][2]), [])][: len(strata)]
+                    first, last = (tuple(strata[place][2]) for place in (0, -1))
+                    loads = [(first, list(finish(strata[1:-1]))), (last, [])][: len(strata)]
                 keys = batch.select(_KEYS).take([0, len(batch) - 1][: len(loads)])
                 yield keys.append_column("load", pa.array(map(pickle.dumps, loads), pa.binary()))
 

@@ -24,7 +24,9 @@ def baseline_curves(spark: SparkSession, fit: CoxFit, patient: np.ndarray) -> Da
     """Per stratum and day that occurs in it, the cumulative hazard and survival of ``patient``."""
     risk = np.exp(fit.coef @ (patient - fit.center))
     if isinstance(fit.baselines, StoredBaselines):
-        days = fit.baselines.table.selectExpr("string(stratum)", "inline(arrays_zip(days, at_risk, deaths, cum_hazard))")
+        days = fit.baselines.table.selectExpr(
+            "string(stratum)", "inline(arrays_zip(days, at_risk, deaths, cum_hazard))"
+        )
     else:
         rows = [
             (None if stratum is None else str(stratum), *day)

@@ -33,7 +33,8 @@ def proportional_hazards_tests(df: DataFrame, fit: CoxFit, time: str = TIME, eve
         gradient, information = drift
         extended = [*range(len(fitted)), *(len(fitted) + place for place in places)]
         scale = np.sqrt(np.abs(information.diagonal()[extended])).clip(np.finfo(float).tiny ** 0.5)
-        score, correlation = gradient[extended] / scale, information[np.ix_(extended, extended)] / np.outer(scale, scale)
+        score = gradient[extended] / scale
+        correlation = information[np.ix_(extended, extended)] / np.outer(scale, scale)
         return term, len(places), float(score @ np.linalg.lstsq(correlation, score)[0])
 
     tests = local_table(df.sparkSession, map(line, (*fit.terms, GLOBAL)), "term string, dof int, statistic double")

@@ -41,6 +41,8 @@ def with_verdict(
 def _with_person(rows: DataFrame, persons: DataFrame) -> DataFrame:
     """An empty id is an id like any other. The catch-all id's rows are spread over tasks."""
     key = F.expr("coalesce(id, '') AS _key")
-    people = persons.groupBy(key).agg(F.min(registry_date("death_date")).alias("_death"), F.lit(True).alias("_registered"))
+    people = persons.groupBy(key).agg(
+        F.min(registry_date("death_date")).alias("_death"), F.lit(True).alias("_registered")
+    )
     per_id = rows.groupBy(key).agg(F.expr("count(*) AS _rows")).join(people, "_key", "left")
     return salted_join(rows.select("*", key), per_id, ["_key"], "_rows")

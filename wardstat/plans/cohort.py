@@ -128,7 +128,8 @@ class Cohort:
         """
         gathered = gather_candidates(registry, protocol, with_labs=with_labs)
         if store is None:
-            return cls(scratch_table(gathered if needing is None else arrange(gathered, [*_ESSENTIAL, *needing])), protocol)
+            needed = gathered if needing is None else arrange(gathered, [*_ESSENTIAL, *needing])
+            return cls(scratch_table(needed), protocol)
         stored = store.save(_CANDIDATES, gathered)
         store.seal(_CANDIDATES, _gather_settings(protocol))
         return cls(stored, protocol)

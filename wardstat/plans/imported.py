@@ -41,7 +41,9 @@ def cohort_text(csv: CsvText) -> DataFrame:
     renamed = REGISTRY_HEADERS | OLDER_HEADERS
     places = {renamed.get(header, header): number for number, header in enumerate(csv.headers)}
     missing = EXPORTED_NULL if csv.headers_are_quoted else ""
-    text = csv.rows.selectExpr(*(f"nullif(c{places[name]}, '{missing}') AS {name}" for name in COHORT_COLUMNS if name in places))
+    text = csv.rows.selectExpr(
+        *(f"nullif(c{places[name]}, '{missing}') AS {name}" for name in COHORT_COLUMNS if name in places)
+    )
     return restore_exported_text(text) if csv.headers_are_quoted else text
 
 

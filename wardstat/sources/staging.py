@@ -90,7 +90,9 @@ def _is_staged(registry: Registry, store: Store, names: Sequence[str]) -> bool:
         manifest = json.loads(files.read_text(store.spark, _manifest_path(store)) or "{}")
     except json.JSONDecodeError:
         return False
-    return all(manifest.get(name) == [*registry.fingerprint(name), store.completed_at(staged_name(name))] for name in names)
+    return all(
+        manifest.get(name) == [*registry.fingerprint(name), store.completed_at(staged_name(name))] for name in names
+    )
 
 
 def stage_extracts(registry: Registry, store: Store, names: Sequence[str] = EXTRACTS) -> Staging:

@@ -50,7 +50,8 @@ def _normality(store: Store, study: DataFrame) -> DataFrame:
     as_measured = stored.where("NOT standardised")
     verdicts = sorted(as_measured.select("variable", "is_normal").collect())
     outcomes = {"normal": True, "non_normal": False, "untested": None}
-    store.note("normality", {name: [v for v, found in verdicts if found is outcome] for name, outcome in outcomes.items()})
+    lists = {name: [variable for variable, found in verdicts if found is outcome] for name, outcome in outcomes.items()}
+    store.note("normality", lists)
     return _values(as_measured, "normality", "variable", "statistic")
 
 
@@ -78,7 +79,8 @@ def _densities(store: Store, patients: DataFrame) -> DataFrame:
     curves = kernel_density(patients, "followup_days", _GROUPS).withColumnRenamed("position", "grid_day")
     stored = store.save_summary("followup_density", curves)
     for stage in _STAGES:
-        store.report(f"Chart_Violin_{stage.title()}", stored.where(f"stage = '{stage}'").drop("stage"), ["stratum", "point_no"])
+        violin = stored.where(f"stage = '{stage}'").drop("stage")
+        store.report(f"Chart_Violin_{stage.title()}", violin, ["stratum", "point_no"])
     return _values(stored, "density", "point_no", "density", at_day="grid_day")
 
 

@@ -36,7 +36,8 @@ _TERM_PLACE = f"array_position({literal(TERM_LABELS)}, term) AS _place"
 
 
 def _outcome(fit: CoxFit) -> dict[str, object]:
-    return {"patients": fit.patients, "deaths": fit.deaths, "converged": fit.converged, "unfitted_terms": fit.unfitted_terms}
+    counts = {"patients": fit.patients, "deaths": fit.deaths}
+    return counts | {"converged": fit.converged, "unfitted_terms": fit.unfitted_terms}
 
 
 def _report_fit(store: Store, name: str, fit: CoxFit, **facts: object) -> None:
