@@ -20,8 +20,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
 _SCORES = ("log_perplexity", "unigram_log_perplexity")
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# How far the upper quartile of a normal distribution lies above its median, in standard deviations.
+_QUARTILE_DEVIATIONS = 0.6745
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,9 @@ def judge_quality(
       varies more, so the band widens for a document shorter than the language's median.
     * ``kept``: the base rules hold and the perplexity is within the band.
 
-    The model knows a text by heart if the corpus has many copies of it, as with repeated rows.
-    That is for deduplication to settle, so a low perplexity rejects a document only if its words,
-    taken one by one, are also below their own band.
+    The model knows a text by heart if the corpus has many copies of it, as with repeated rows. That
+    should neither condemn prose nor excuse junk, so the model's lowest order, which copies do not
+    sway, has a band too. A document is rejected above either band, or below both.
     """
     rows = KeyedRows.of(documents, id, text)
     texts = rows.select(language=text_or_empty(language), text=text_or_empty(text))
@@ -87,23 +87,26 @@ def judge_quality(
 
 
 def _band_verdicts(scores: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles are exact on values rounded to a thousandth, of which a language has a bounded number."""
+    """The spread is taken from the upper half of a language, since copies only ever lower a perplexity.
+
+    Quartiles are exact on values rounded to a thousandth, of which a language has a bounded number.
+    """
     typical = scores.where(F.col("n_tokens") > rules.min_words).groupBy("language")
     bands = typical.agg(
         F.exp(F.median(F.round(F.log("n_tokens"), 3))).alias("median_tokens"),
-        *(F.percentile(F.round(score, 3), [0.25, 0.5, 0.75]).alias(f"{score}_quartiles") for score in _SCORES),
+        *(F.percentile(F.round(score, 3), [0.5, 0.75]).alias(f"{score}_quartiles") for score in _SCORES),
     )
 
     def band(score: str) -> tuple[Column, Column]:
-        quartiles = F.col(f"{score}_quartiles")
+        median, upper_quartile = (F.col(f"{score}_quartiles")[place] for place in range(2))
         shortness = F.sqrt(F.greatest(F.lit(1), F.col("median_tokens") / F.col("n_tokens")))
-        deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN * shortness
-        reach = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band))
-        return quartiles[1] - reach, quartiles[1] + reach
+        deviation = (upper_quartile - median) / _QUARTILE_DEVIATIONS
+        reach = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band)) * shortness
+        return median - reach, median + reach
 
     full, unigram = map(F.col, _SCORES)
-    (lower, upper), (unigram_lower, _) = map(band, _SCORES)
-    rejected = (full > upper) | ((full < lower) & (unigram < unigram_lower))
+    (lower, upper), (unigram_lower, unigram_upper) = map(band, _SCORES)
+    rejected = (full > upper) | (unigram > unigram_upper) | ((full < lower) & (unigram < unigram_lower))
     return scores.join(broadcast_if_small(bands), "language", "left").select(
         "key",
         F.exp(full).alias("perplexity"),
