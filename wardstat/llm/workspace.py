@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstat.session import fresh_folder, settings_in_force
 from wardstat.sources import files
 
-# Once a table is written, the shuffle files that led to it are of no further use.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, the shuffle files that led to it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What a task packs together depends on the order of its rows. Should a task that is run again
+    # get them in another order, Spark notices and repeats everything that read the first attempt.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 class Workspace:
@@ -38,6 +43,6 @@ class Workspace:
         return table
 
     def _write(self, df: DataFrame, folder: str) -> DataFrame:
-        with settings_in_force(self._spark, _RELEASE_SHUFFLES):
+        with settings_in_force(self._spark, _WHILE_WRITING):
             df.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(folder)
