@@ -73,12 +73,12 @@ def _compress(compressor: zstandard.ZstdCompressor, planes: list[np.ndarray]) ->
 
 
 class Inbox:
-    """The parcels that reached one bucket."""
+    """The parcels that reached one bucket, in an order that does not depend on how they arrived."""
 
     def __init__(self, bucket: int, parcels: Iterable[tuple[int, str, bytes]]):
         self.bucket = bucket
         self.payloads: dict[str, list[bytes]] = defaultdict(list)
-        for _, channel, payload in parcels:
+        for _, channel, payload in sorted(parcels):
             self.payloads[channel].append(payload)
 
     def read(self, channel: Channel, part: slice = slice(None)) -> Records:
