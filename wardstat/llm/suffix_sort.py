@@ -81,7 +81,7 @@ def _suffix_blocks(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterato
 
 
 def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float) -> np.ndarray:
-    """Strings that cut the distinct suffixes into even ranges, from about a hundred samples per range."""
+    """Strings that cut the distinct suffixes into about ``ranges`` even ones. Spark sorts the sample."""
     share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(expected, 1))
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +92,9 @@ def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float
                 chosen = strings[chance.permutation(len(strings))[:wanted]]
                 yield pa.record_batch({"string": pa.array(map(bytes, chosen), pa.binary())})
 
-    sampled = passages.mapInArrow(sample, "string binary").toArrow()["string"].to_pylist()
-    distinct = np.unique(np.array(sampled, f"S{scheme.width}"))
-    return distinct[np.arange(1, ranges) * len(distinct) // ranges] if len(distinct) else distinct
+    in_order = passages.mapInArrow(sample, "string binary").distinct().orderBy("string")
+    chosen = in_order.where(f"monotonically_increasing_id() % {_SAMPLES_PER_RANGE} = {_SAMPLES_PER_RANGE - 1}")
+    return np.unique(np.array(chosen.toArrow()["string"].to_pylist(), f"S{scheme.width}"))
 
 
 def _send_run(strings: np.ndarray, records: Records, splitters: np.ndarray) -> pa.RecordBatch:
