@@ -11,8 +11,9 @@ from tests.llm.corpus import edited, groups_of, prose, repetitive_corpus, words_
 from tests.support import rows_of
 from wardstat.llm import jaccard_join, minhash
 from wardstat.llm.components import connected_components
-from wardstat.llm.embedding_dedup import SignQuantiser, link_similar_embeddings
+from wardstat.llm.embedding_dedup import link_similar_embeddings
 from wardstat.llm.jaccard_join import link_near_duplicates
+from wardstat.llm.sign_codes import SignQuantiser
 from wardstat.llm.workspace import Workspace
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -100,9 +101,9 @@ def test_estimates_are_unbiased_and_within_their_bound():
     stored, probe = np.eye(64)[:1], np.array([[0.93, (1 - 0.93**2) ** 0.5, *[0] * 62]])
     estimates = []
     for quantiser in (SignQuantiser(seed=seed) for seed in range(400)):
-        codes, factors = quantiser.encode(stored)
-        estimates.append(quantiser.estimate(codes, factors, probe).item())
-        assert 0.6 < quantiser.lowest_estimate(0.93, factors, 64).item() < estimates[-1]
+        sides = quantiser.encode(stored), quantiser.encode(probe), 64
+        estimates.append(quantiser.estimate(*sides).item())
+        assert 0.6 < quantiser.lowest_estimate(0.93, *sides).item() < estimates[-1]
     assert np.mean(estimates) == pytest.approx(0.93, abs=0.006)
 
 

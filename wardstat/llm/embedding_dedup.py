@@ -1,13 +1,11 @@
-"""Near-duplicate embeddings, screened with one bit per dimension (Gao and Long, 2024).
+"""Near-duplicate embeddings.
 
-A unit vector is turned by a random rotation and stored as the signs of its coordinates, together
-with a correction factor: the inner product of that code with the vector itself. The code's inner
-product with another turned vector, divided by the factor, estimates their cosine without bias and
-with a known error. Only pairs that might reach the threshold are computed exactly.
+Pairs are screened on the compact codes of ``sign_codes``. Only the vectors of pairs that might
+reach the threshold are then shuffled, and their cosine is computed exactly.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,52 +13,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.arrays import run_heads
-from wardstat.llm.linking import LINKS, copy_classes, deal_tiles, map_tiles, summarise_links, with_groups
+from wardstat.llm.linking import LINKS, copy_classes, deal_tiles, map_tiles, summarise_links, tile_bounds, with_groups
 from wardstat.llm.rows import KeyedRows
+from wardstat.llm.sign_codes import Codes, SignQuantiser
 from wardstat.llm.texts import flat_bytes
 from wardstat.llm.workspace import Workspace
 
 _EXACT_CELLS = 1 << 18
 
 
-@dataclass(frozen=True)
-class SignQuantiser:
-    """Makes binary codes and bounds their error, at ``confidence`` standard deviations.
-
-    At the default, a pair exactly at the threshold is overlooked less than once in a billion times.
-    """
-
-    confidence: float = 6.0
-    seed: int = 0
-    _rotations: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
-
-    def turn(self, units: np.ndarray) -> np.ndarray:
-        """Apply the uniformly random rotation of this dimension to the rows of a matrix."""
-        size = units.shape[1]
-        if size not in self._rotations:
-            q, r = np.linalg.qr(np.random.default_rng([self.seed, size]).standard_normal((size, size)))
-            self._rotations[size] = q * np.sign(np.diag(r))
-        return units @ self._rotations[size]
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed sign bits of unit vectors, and their correction factors."""
-        turned = self.turn(units)
-        return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(units.shape[1])
-
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Unbiased cosines between the encoded vectors, by row, and other unit vectors, by column."""
-        size = units.shape[1]
-        corrected = (2.0 * np.unpackbits(codes, axis=1, count=size) - 1) / (np.sqrt(size) * factors[:, None])
-        return corrected.astype(np.float32) @ self.turn(units).astype(np.float32).T
-
-    def lowest_estimate(self, cosine: float, factors: np.ndarray, size: int) -> np.ndarray:
-        """The confidence bound below which no estimate falls whose true value is at least ``cosine``."""
-        variance = (1 - cosine**2) * np.maximum(1 / factors**2 - 1, 0) / max(size - 1, 1)
-        rounding = 4 * np.sqrt(size) * np.finfo(np.float32).eps
-        return (cosine - self.confidence * np.sqrt(variance) - rounding).astype(np.float32)
-
-
 def link_similar_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -90,21 +51,19 @@ def link_similar_embeddings(
     vectors = rows.select(label=F.col(label), vector=F.col(vector)).where(
         "label IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
     )
-
-    def link(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        bounds = [*np.flatnonzero(run_heads(tiles["tile"].to_numpy())), len(tiles)]
-        for start, end in zip(bounds, bounds[1:]):
-            yield _link_tile(tiles[start:end], threshold, quantiser)
-
+    comparison = _Comparison(threshold, quantiser)
     with Workspace(embeddings.sparkSession) as workspace:
         classes = workspace.step(copy_classes(workspace.step(_encoded(vectors, quantiser))))
-        members = deal_tiles(classes.where("key = representative"), ["label", "size"], chunk_rows)
-        links = map_tiles(members.join(vectors.drop("label").hint("merge"), "key"), link, LINKS)
+        representatives = classes.where("key = representative").drop("representative")
+        members = deal_tiles(representatives.drop("weight"), ["label", "size"], chunk_rows)
+        survivors = workspace.step(map_tiles(members, comparison.screen, "tile long, side byte, key long"))
+        with_vectors = survivors.join(representatives.hint("merge"), "key").join(vectors.hint("merge"), "key")
+        links = map_tiles(with_vectors.drop("label"), comparison.verify, LINKS)
         return with_groups(rows, classes, links, "component_id", workspace)
 
 
 def _encoded(vectors: DataFrame, quantiser: SignQuantiser) -> DataFrame:
-    """Each vector's ``size``, ``code`` and ``factor``, and a ``fingerprint`` of it and its label."""
+    """Each vector's ``size`` and codes, and a ``fingerprint`` of it and its label."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,16 +71,17 @@ def _encoded(vectors: DataFrame, quantiser: SignQuantiser) -> DataFrame:
             for size in np.unique(sizes):
                 rows = batch.filter(sizes == size)
                 units = _units(rows["vector"])
-                codes, factors = quantiser.encode(units)
+                columns = {name: rows[name] for name in ("key", "label", "size")}
+                for name, values in quantiser.encode(units)._asdict().items():
+                    columns[name] = values if values.ndim == 1 else list(map(bytes, values))
                 labels = (repr(label).encode() for label in rows["label"].to_pylist())
-                fingerprints = [xxhash.xxh3_128_digest(unit) + label for unit, label in zip(units, labels)]
-                yield pa.record_batch(
-                    {name: rows[name] for name in ("key", "label", "size")}
-                    | {"code": list(map(bytes, codes)), "factor": factors, "fingerprint": fingerprints}
-                )
-
-    label_type = vectors.schema["label"].dataType.simpleString()
-    schema = f"key long, label {label_type}, size int, code binary, factor double, fingerprint binary"
+                columns["fingerprint"] = [xxhash.xxh3_128_digest(unit) + label for unit, label in zip(units, labels)]
+                yield pa.record_batch(columns)
+
+    schema = (
+        f"key long, label {vectors.schema['label'].dataType.simpleString()}, size int,"
+        " signs binary, factor double, probe binary, low double, step double, fingerprint binary"
+    )
     return vectors.withColumn("size", F.size("vector")).mapInArrow(encode, schema)
 
 
@@ -132,17 +92,44 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _link_tile(tile: pa.RecordBatch, threshold: float, quantiser: SignQuantiser) -> pa.RecordBatch:
-    units, side = _units(tile["vector"]), tile["side"].to_numpy()
-    coded, probing = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
-    codes, factors = flat_bytes(tile["code"])[0].reshape(len(tile), -1)[coded], tile["factor"].to_numpy()[coded]
-    estimates = quantiser.estimate(codes, factors, units[probing])
-    left, right = np.nonzero(estimates >= quantiser.lowest_estimate(threshold, factors, units.shape[1])[:, None])
-    left, right = coded[left], probing[right]
-    left, right = left[left < right], right[left < right]
-    similar = np.empty(len(left), bool)
-    step = _EXACT_CELLS // units.shape[1] + 1
-    for start in range(0, len(left), step):
-        part = slice(start, start + step)
-        similar[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]]) >= threshold
-    return summarise_links(tile, left[similar], right[similar])
+@dataclass(frozen=True)
+class _Comparison:
+    """The work inside a batch of tiles: first on codes alone, then again with the vectors."""
+
+    threshold: float
+    quantiser: SignQuantiser
+
+    def screen(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The members that are part of a pair that might reach the threshold."""
+        for tile, left, right in self._doubtful_pairs(tiles):
+            yield tile.select(["tile", "side", "key"]).take(np.flatnonzero(np.bincount(np.append(left, right))))
+
+    def verify(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The links among those pairs."""
+        for tile, left, right in self._doubtful_pairs(tiles):
+            units, similar = _units(tile["vector"]), np.empty(len(left), bool)
+            step = _EXACT_CELLS // units.shape[1] + 1
+            for start in range(0, len(left), step):
+                part = slice(start, start + step)
+                similar[part] = np.einsum("ij,ij->i", units[left[part]], units[right[part]]) >= self.threshold
+            yield summarise_links(tile, left[similar], right[similar])
+
+    def _doubtful_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Each tile, with the positions of the pairs that its confidence bounds cannot rule out."""
+        bounds = tile_bounds(tiles)
+        for tile in (tiles[start:end] for start, end in zip(bounds, bounds[1:])):
+            side, size = tile["side"].to_numpy(), tile["size"][0].as_py()
+            first, second = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+            if not (len(first) and len(second)):
+                continue
+            codes = Codes(*(_as_numpy(tile[name]) for name in Codes._fields))
+            sides = codes.take(first), codes.take(second), size
+            lowest = self.quantiser.lowest_estimate(self.threshold, *sides)
+            rows, columns = np.nonzero(self.quantiser.estimate(*sides) >= lowest[:, None])
+            left, right = first[rows], second[columns]
+            yield tile, left[left < right], right[left < right]
+
+
+def _as_numpy(column: pa.Array) -> np.ndarray:
+    """Numbers as they are, and byte strings of one length as the rows of a matrix."""
+    return column.to_numpy() if pa.types.is_floating(column.type) else flat_bytes(column)[0].reshape(len(column), -1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardstat.llm import minhash
 from wardstat.llm.arrays import offsets_of, owners_of, ragged_range, run_heads, slices_within
-from wardstat.llm.linking import LINKS, copy_classes, deal_tiles, map_tiles, summarise_links, with_groups
+from wardstat.llm.linking import LINKS, copy_classes, deal_tiles, map_tiles, summarise_links, tile_bounds, with_groups
 from wardstat.llm.rows import KeyedRows
 from wardstat.llm.texts import BLOCK_BYTES, block_slices, flat_bytes, text_blocks, text_or_empty
 from wardstat.llm.workspace import Workspace
@@ -118,7 +118,7 @@ class _Comparison:
 
     def verify(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The links among the surviving pairs, a few megabytes of text at a time."""
-        bounds = _tile_bounds(tiles)
+        bounds = tile_bounds(tiles)
         for part in slices_within(np.diff(flat_bytes(tiles["text"])[1][bounds]), BLOCK_BYTES // 4):
             members = tiles[bounds[part.start] : bounds[part.stop]]
             left, right = map(np.concatenate, zip(*self._surviving_pairs(members)))
@@ -142,7 +142,7 @@ class _Comparison:
         parts = [minhash.shingle_sets(texts[part], self._search.shingle_words) for part in block_slices(texts)]
         shingles = np.concatenate([hashes for hashes, _ in parts])
         sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
-        offsets, bounds = offsets_of(sizes), _tile_bounds(tiles)
+        offsets, bounds = offsets_of(sizes), tile_bounds(tiles)
         pair_bounds = np.searchsorted(left, bounds)
         common = np.empty(len(left), np.int64)
         for first, last, start, end in zip(bounds, bounds[1:], pair_bounds, pair_bounds[1:]):
@@ -151,13 +151,9 @@ class _Comparison:
         return common / (sizes[left] + sizes[right] - common)
 
 
-def _tile_bounds(tiles: pa.RecordBatch) -> np.ndarray:
-    return np.append(np.flatnonzero(run_heads(tiles["tile"].to_numpy())), len(tiles))
-
-
 def _tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of the pairs of every tile, ordered by the left one and a bounded number at a time."""
-    bounds, side = _tile_bounds(tiles), tiles["side"].to_numpy()
+    bounds, side = tile_bounds(tiles), tiles["side"].to_numpy()
     tile, member = owners_of(np.diff(bounds)), np.arange(len(tiles))
     end = bounds[tile + 1]
     second_side = end - np.bincount(tile[side == 2], minlength=len(bounds))[tile]

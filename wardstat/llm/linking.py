@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.llm.arrays import run_heads
 from wardstat.llm.components import connected_components, local_roots
 from wardstat.llm.exchange import shuffle_partitions
 from wardstat.llm.rows import KeyedRows, with_group_summary
@@ -67,6 +68,11 @@ def map_tiles(
     return dealt.sortWithinPartitions("tile", "side", "key").mapInArrow(whole_tiles, schema)
 
 
+def tile_bounds(tiles: pa.RecordBatch) -> np.ndarray:
+    """The offsets between which each tile of a batch lies."""
+    return np.append(np.flatnonzero(run_heads(tiles["tile"].to_numpy())), len(tiles))
+
+
 def summarise_links(members: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Rows of ``LINKS`` for the links between members at the positions ``left`` and ``right``."""
     keys, node = np.unique(members["key"].to_numpy(), return_inverse=True)
