@@ -131,7 +131,7 @@ def test_immunisation_model_and_curves_leave_out_the_unclassified(run, design):
     assert_same_curves(run(models.adjusted_curves_by_immunisation), classified, "stratum")
 
 
-def test_refining_drops_insignificant_labs_and_regains_patients(run, lab_design):
+def test_refining_drops_insignificant_labs_and_regains_patients(run, ask, lab_design):
     terms = [*TERMS, *STUDY_LABS]
     complete = lab_design.dropna(subset=terms)
     full = run(models.cox_lab_model)
@@ -146,13 +146,14 @@ def test_refining_drops_insignificant_labs_and_regains_patients(run, lab_design)
     assert_same_fit(refined, lab_design.dropna(subset=kept), kept)
 
     summaries = run(models.cox_lab_model_summaries).set_index("model")
+    analysed = len(ask(cohort_sql.ANALYSIS_TABLE_WITH_LABS))
     for name, own in (("full", terms), ("refined", kept)):
         rows = lab_design.dropna(subset=own)
         expected = fit(rows, own)
         score = rows[own].astype(float) @ expected.coef
         pairs = brute_force.concordance_counts(score, rows["followup_days"], rows["hospital_outcome"])
         facts = {
-            "incomplete": len(lab_design) - len(rows),
+            "incomplete": analysed - len(rows),
             "dof": len(own),
             "lr_statistic": 2 * (expected.loglik - expected.loglik_null),
             "wald_statistic": expected.wald,
