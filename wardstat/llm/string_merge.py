@@ -91,6 +91,7 @@ def merge(runs: Sequence[FrontCodedRun], width: int) -> tuple[np.ndarray, np.nda
                 ours, theirs, at = origin[head[run]], origin[head[rival]], known
                 while at < width and tails[ours + at] == tails[theirs + at]:
                     at += 1
+                    # Strings that agree a little further are mostly equal, which one call can confirm.
                     if at == known + 4 and tails[ours + at : ours + width] == tails[theirs + at : theirs + width]:
                         at = width
                 loser_shared[node] = at
