@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.llm.spans import SPAN_LIST
+from wardstat.llm.workspace import Workspace
 
 _HALVES = ("low", "high")
 _PART = ["conv_id", "part"]
@@ -42,7 +43,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     number all stay, ordered by a hash of their content.
     """
     turns = _tidy(turns, part_turns)
-    kept = _maximal_parts(_prefix_hashes(turns))
+    kept = _maximal_parts(Workspace(turns.sparkSession).result(_prefix_hashes(turns)))
     ordered = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, "role", "text")))
     parts = turns.join(kept, _PART).groupBy(*_PART, "n_copies").agg(ordered.alias("turns"))
     return parts.select(
