@@ -51,15 +51,16 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50, id: str = "doc
         candidates = workspace.step(recurring_spans(texts, anchored.fingerprints, buckets, across_documents=True))
         passages = workspace.step(_passages(texts.join(candidates, "key"), length))
         segments = workspace.step(sort_suffixes(passages, anchored))
-        edges = sort_suffixes(segments.where("text IS NOT NULL"), AllSuffixes(length))
+        edges = workspace.step(sort_suffixes(segments.where("text IS NOT NULL"), AllSuffixes(length)))
         removed = workspace.result(_per_document(segments.where("text IS NULL").union(edges), buckets))
     marked = rows.attach(removed.withColumnRenamed("spans", "removed_spans"))
     marked = marked.withColumn("removed_spans", spans_or_none("removed_spans"))
-    # Only the texts that lose something pass through Python.
+    # Only the texts that lose something pass through Python. The cut is declared non-deterministic so
+    # that a filter on its result does not repeat it.
     whole = text_or_empty(text).cast("binary")
     affected = F.when(F.size("removed_spans") > 0, whole)
-    cut = F.arrow_udf(_cut_bytes, "kept_bytes binary, kept_text binary")(affected, "removed_spans")
-    return with_fields(marked, cut).withColumns(
+    cut = F.arrow_udf(_cut_bytes, "kept_bytes binary, kept_text binary").asNondeterministic()
+    return with_fields(marked, cut(affected, "removed_spans")).withColumns(
         {
             "kept_bytes": F.coalesce("kept_bytes", whole),
             "kept_text": F.coalesce("kept_text", "kept_bytes", whole).cast("string"),
