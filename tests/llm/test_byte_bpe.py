@@ -39,6 +39,15 @@ def test_prose_and_odd_texts(documents, ranks):
     assert_like_tiktoken(documents, texts, ranks)
 
 
+def test_every_character_splits_as_in_tiktoken(documents):
+    # These merges apply only if a character's first byte lies in one piece with the letter or digit before it.
+    merges = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    ranks = BYTES | {token: rank for rank, token in enumerate(merges, 256)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{each}1{each}" for each in characters[at : at + 8]) for at in range(0, len(characters), 8)]
+    assert_like_tiktoken(documents, texts, ranks)
+
+
 def test_ties_go_left_and_a_whole_piece_wins(documents):
     ranks = BYTES | {b"aa": 256, b"bc": 257, b"ab": 258, b"aab": 259, b"xyz": 260}
     assert_like_tiktoken(documents, ["aaa", "aaaab", "abc", "xyz", "xyzz", "a" * 301 + "b"], ranks)

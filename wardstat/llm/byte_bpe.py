@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from wardstat.llm.arrays import GOLDEN, offsets_of
 from wardstat.llm.texts import block_slices, flat_bytes, text_or_empty
@@ -22,6 +23,8 @@ from wardstat.session import share
 # The split pattern that the public byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character that Arrow's Unicode tables do not know, and on whose class regular expression engines may differ.
+_RECENT_CHARACTER = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{Cc}\p{Cf}\p{Co}]"
 _MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 _NO_RANK = np.iinfo(np.int32).max
 _EMPTY_SLOT = np.iinfo(np.uint64).max
@@ -116,6 +119,7 @@ class _Encoder:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
+        self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self._pairs = _PairTable(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._tokens = pa.array(ranks.keys(), pa.binary())
@@ -123,11 +127,18 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of a block of texts; a piece that recurs in the block is merged once."""
-        pieces = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        pieces = pa.array(map(self._split, texts.to_pylist(), recent), pa.list_(pa.string()), size=len(texts))
         coded = pieces.values.cast(pa.binary()).dictionary_encode()
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
+    def _split(self, text: str, has_recent_characters: bool) -> list[str]:
+        """``regex`` is the faster engine, but only ``tokenizers`` has the same Unicode version as tiktoken."""
+        if has_recent_characters:
+            return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
+        return self._pattern.findall(text)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         whole = pc.index_in(pieces, self._tokens)
         size_class = np.searchsorted(_MATRIX_WIDTHS, pc.binary_length(pieces).to_numpy())
