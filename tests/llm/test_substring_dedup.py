@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import prose, repetitive_corpus, words_of
 from tests.support import rows_of
+from wardstat.llm.exchange import FAN_OUT_SETTING
 from wardstat.llm.substring_dedup import remove_repeated_windows
 from wardstat.operators.joins import TASK_ROWS_SETTING
 from wardstat.session import settings_in_force
@@ -34,6 +35,12 @@ def test_copies_edits_passages_and_odd_texts(spark, documents, window):
         assert found(remove_repeated_windows(documents(rows), window)) == brute_force(rows, window)
 
 
+def test_hashes_that_travel_through_stops(spark, documents):
+    rows = repetitive_corpus(21)
+    with settings_in_force(spark, {TASK_ROWS_SETTING: "1000", FAN_OUT_SETTING: "3"}):
+        assert found(remove_repeated_windows(documents(rows), 5)) == brute_force(rows, 5)
+
+
 def test_a_very_long_text_that_repeats_itself(documents):
     chance = random.Random(3)
     refrain = prose(chance, 50)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import prose, repetitive_corpus
 from tests.support import rows_of
 from wardstat.llm import string_merge
+from wardstat.llm.exchange import FAN_OUT_SETTING
 from wardstat.llm.suffix_dedup import remove_repeated_bytes
 from wardstat.operators.joins import TASK_ROWS_SETTING
 from wardstat.session import settings_in_force
@@ -61,6 +62,12 @@ def test_texts_of_few_letters_over_many_key_ranges(spark, documents, length):
         assert found(remove_repeated_bytes(documents(rows), length)) == brute_force(rows, length)
 
 
+def test_a_sort_of_several_levels(spark, documents):
+    rows = repetitive_corpus(22)
+    with settings_in_force(spark, {TASK_ROWS_SETTING: "500", FAN_OUT_SETTING: "6"}):
+        assert found(remove_repeated_bytes(documents(rows))) == brute_force(rows, 50)
+
+
 def test_a_very_long_text_and_the_shortest_match(documents):
     long_text = prose(random.Random(2), 60_000)
     digits = "".join(map(str, range(100, 140)))

@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, repetitive_corpus, words_of
 from tests.support import rows_of
+from wardstat.llm.exchange import FAN_OUT_SETTING
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
 from wardstat.llm.text_quality import COUNTS, judge_quality, with_text_counts
 from wardstat.llm.workspace import Workspace
@@ -79,13 +80,13 @@ def test_counts(documents):
     assert rows_of(with_text_counts(documents(rows)), "doc_id", *COUNTS) == expected
 
 
-@pytest.mark.parametrize("min_count", [1, 3])
-def test_perplexities_of_seen_and_unseen_texts(spark, table, min_count):
+@pytest.mark.parametrize(("min_count", "fan_out"), [(1, "4096"), (3, "4096"), (3, "4")])
+def test_perplexities_of_seen_and_unseen_texts(spark, table, min_count, fan_out):
     chance = random.Random(14)
     corpus = {"aa": [text or "" for _, text in repetitive_corpus(15)] + ["| a -- b |"], "bb": [prose(chance, 30)]}
     seen = [(language, text) for language, texts in corpus.items() for text in texts]
     scored = seen + [(language, prose(chance, 80)) for language in ("aa", "bb", "cc")]
-    with settings_in_force(spark, {TASK_ROWS_SETTING: "200"}), Workspace(spark) as workspace:
+    with settings_in_force(spark, {TASK_ROWS_SETTING: "200", FAN_OUT_SETTING: fan_out}), Workspace(spark) as workspace:
         model = fit_language_model(table(seen, "language string, text string"), workspace, min_count=min_count)
         texts = table([(key, *row) for key, row in enumerate(scored)], "key long, language string, text string")
         found = rows_of(score_texts(texts, model))

@@ -3,23 +3,31 @@
 A Spark row costs some twenty bytes and a microsecond to shuffle, which is too much for a record per
 word of a corpus. Here a task packs all its records for one bucket into a single row, Spark shuffles
 those rows, and the receiving task gets each bucket back as NumPy columns.
+
+Buckets multiply with the corpus while a block of texts stays as it is, so in the end a parcel would
+hold a single record. A ``Route`` prevents that with further shuffles, as in a tree aggregation.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count, groupby
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.llm.arrays import run_heads
+from wardstat.llm.arrays import bucket_of, run_heads, slices_within
 from wardstat.operators.joins import task_rows
 
+FAN_OUT_SETTING = "spark.wardstat.fanOut"
 PARCELS = "bucket int, channel string, payload binary"
 
 Records = dict[str, np.ndarray]
@@ -89,6 +97,11 @@ class Inbox:
             for name, dtype in channel.columns.items()
         }
 
+    def read_in_parts(self, channel: Channel, packed_bytes: int) -> Iterator[Records]:
+        """The records of a channel, from parcels of ``packed_bytes`` in all at a time."""
+        sizes = np.array([len(payload) for payload in self.payloads[channel.name]], np.int64)
+        return (self.read(channel, part) for part in slices_within(sizes, packed_bytes))
+
     def forward(self, channel: Channel) -> pa.RecordBatch:
         """Pass a channel's parcels on unopened, to the same bucket of the next exchange."""
         payloads = self.payloads[channel.name]
@@ -122,3 +135,50 @@ def exchange(
 
     dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(each_bucket, schema)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to any number of ``buckets``, on which no sender makes more than ``fan_out`` parcels.
+
+    The buckets form groups of ``spread`` neighbours, and a sender addresses all that it has for a
+    group to one of them. There the records of many senders are combined and sent on to narrower
+    groups, until a group is one bucket. Senders choose different stops, so these are evenly loaded.
+    """
+
+    buckets: int
+    fan_out: int
+    spread: int
+
+    @classmethod
+    def to(cls, spark: SparkSession, buckets: int) -> Self:
+        """The route with the fewest stops that ``spark.wardstat.fanOut`` allows; for few buckets, none."""
+        most = int(spark.conf.get(FAN_OUT_SETTING, "4096"))
+        if most < 2:
+            raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+        shuffles = next(number for number in count(1) if most**number >= buckets)
+        fan_out = next(number for number in count(2) if number**shuffles >= buckets)
+        return cls(buckets, fan_out, fan_out ** (shuffles - 1))
+
+    def towards(self, bucket: np.ndarray) -> np.ndarray:
+        """The next stop of one sender's records, given where each is bound. Ascending buckets stay so."""
+        if self.spread == 1:
+            return bucket
+        task = TaskContext.get()
+        choice = xxhash.xxh32_intdigest(bucket.tobytes(), seed=task.partitionId() if task else 0)
+        first = bucket.astype(np.int64) // self.spread * self.spread
+        return first + choice % np.minimum(self.spread, self.buckets - first)
+
+    def by_hash(self, values: np.ndarray) -> np.ndarray:
+        """The next stop of records that are to meet all others with the same value."""
+        return self.towards(bucket_of(values, self.buckets))
+
+    def relay(self, parcels: DataFrame, send_on: Callable[[Self, Inbox], Iterable[pa.RecordBatch]]) -> DataFrame:
+        """Take parcels through all stops, at each of which ``send_on`` gets the rest of the route.
+
+        What comes out is addressed to its final bucket, ready for an ``exchange``.
+        """
+        if self.spread == 1:
+            return parcels
+        onward = replace(self, spread=self.spread // self.fan_out)
+        return onward.relay(exchange(parcels, partial(send_on, onward)), send_on)

@@ -22,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.arrays import bucket_of, mix, offsets_of, owners_of, run_heads, slices_within, sum_by_key
-from wardstat.llm.exchange import PARCELS, Channel, Inbox, bucket_count, exchange, parcels_in
+from wardstat.llm.arrays import bucket_of, mix, offsets_of, owners_of, run_heads, sum_by_key
+from wardstat.llm.exchange import PARCELS, Channel, Inbox, Route, bucket_count, exchange, parcels_in
 from wardstat.llm.texts import text_blocks
 from wardstat.llm.vocabulary import MODEL_SHIFT, START, WORD_BITS, WORD_MASK, Vocabulary, count_vocabulary, look_up
 from wardstat.llm.workspace import Workspace
@@ -34,11 +34,13 @@ _ORDERS = (3, 2, 1)
 # Surprisals are added as whole multiples of this many nats, so no sum depends on the partitioning.
 _QUANTUM = 1 / 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_PARCEL_BYTES_AT_ONCE = 2 << 20
+_QUESTION_BYTES_AT_ONCE = 2 << 20
+_COUNT_BYTES_AT_ONCE = 16 << 20
 
 _PARTIAL_COUNTS = Channel("partial counts", {"gram": "i8", "count": "i8"}, ascending=["gram"])
 _COUNTS = Channel("counts", _PARTIAL_COUNTS.columns, ascending=["gram"])
 _ENTRIES = Channel("entries", {"hash": "u8", "value": "f4"}, ascending=["hash"])
+_LOOSE_ENTRIES = Channel("loose entries", {"shard": "i4", **_ENTRIES.columns})
 _QUESTIONS = Channel("questions", {"key": "i8", "model": "i2", "w1": "i4", "w2": "i4", "w3": "i4"}, ["key", "model"])
 _ANSWERS = Channel("answers", {"key": "i8", "surprisal": "i8"}, ascending=["key"])
 _TEXTS = Channel("texts", {"key": "i8", "n_tokens": "i8", "spelling": "f4", "unigram": "f4"}, ascending=["key"])
@@ -78,14 +80,14 @@ def fit_language_model(
     spark = texts.sparkSession
     with Workspace(spark) as counting:
         vocabulary = count_vocabulary(texts, min_word_share, counting)
-        shards = bucket_count(spark, vocabulary.n_tokens / 2)
-        counts = _count_ngrams(texts, share(spark, vocabulary), shards, counting)
+        route = Route.to(spark, bucket_count(spark, vocabulary.n_tokens / 2))
+        counts = _count_ngrams(texts, share(spark, vocabulary), route, counting)
         discounts = _discounts(counts, len(vocabulary.sizes))
-        entries = (_scan(counts[n], partial(_entries, n, discounts[n], min_count, shards), PARCELS) for n in (3, 2))
+        entries = (_scan(counts[n], partial(_entries, n, discounts[n], min_count, route), PARCELS) for n in (3, 2))
         return LanguageModel(
             share(spark, _word_tables(vocabulary, counts, discounts, min_count)),
-            workspace.step(exchange(reduce(DataFrame.union, entries), _sorted_shard)),
-            _replicas(counts[3], shards),
+            workspace.step(exchange(route.relay(reduce(DataFrame.union, entries), _relay_entries), _sorted_shard)),
+            _replicas(counts[3], route.buckets),
         )
 
 
@@ -97,7 +99,12 @@ def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """
     words, replicas = model.words, model.replicas
     first_replica = offsets_of(replicas)
-    buckets = int(first_replica[-1])
+    route = Route.to(texts.sparkSession, int(first_replica[-1]))
+
+    def send_questions(onward: Route, **questions: np.ndarray) -> pa.RecordBatch:
+        shard = bucket_of(_word_pair(questions["model"], questions["w2"], questions["w3"]), len(replicas))
+        replica = first_replica[shard] + bucket_of(questions["key"], replicas[shard])
+        return _QUESTIONS.send(onward.towards(replica), **questions)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = words.value
@@ -107,37 +114,42 @@ def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             predicted = w3 != START
             unigram = -np.log(tables.probability[tables.first[models][row] + w3]) * predicted
             yield _TEXTS.send(
-                bucket_of(key, buckets),
+                route.by_hash(key),
                 key=key,
                 n_tokens=np.bincount(row, predicted),
                 spelling=n_unknown * np.log(tables.vocabulary.unknown_words[models]),
                 unigram=np.bincount(row, unigram),
             )
-            shard = bucket_of(_last_words(gram, 2), len(replicas))
-            bucket = first_replica[shard] + bucket_of(key, 1 << 30)[row] % replicas[shard]
-            yield _QUESTIONS.send(bucket, key=key[row], model=models[row], w1=w1, w2=w2, w3=w3)
+            yield send_questions(route, key=key[row], model=models[row], w1=w1, w2=w2, w3=w3)
+
+    def relay_questions(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield inbox.forward(_TEXTS)
+        for questions in inbox.read_in_parts(_QUESTIONS, _QUESTION_BYTES_AT_ONCE):
+            yield send_questions(onward, **questions)
 
     def answer(inbox: Inbox) -> Iterator[pa.RecordBatch]:
         yield inbox.forward(_TEXTS)
         stored = partial(look_up, *inbox.read(_ENTRIES).values())
-        sizes = np.array([len(payload) for payload in inbox.payloads[_QUESTIONS.name]], np.int64)
-        for part in slices_within(sizes, _PARCEL_BYTES_AT_ONCE):
-            questions = inbox.read(_QUESTIONS, part)
+        for questions in inbox.read_in_parts(_QUESTIONS, _QUESTION_BYTES_AT_ONCE):
             heads = np.flatnonzero(run_heads(key := questions.pop("key")))
             surprisal = np.add.reduceat(_surprisals(words.value, stored, **questions), heads)
-            yield _ANSWERS.send(bucket_of(key[heads], buckets), key=key[heads], surprisal=surprisal)
+            yield _ANSWERS.send(route.by_hash(key[heads]), key=key[heads], surprisal=surprisal)
 
     copies = local_table(texts.sparkSession, enumerate(owners_of(replicas).tolist()), "replica int, bucket int")
     shards = model.shards.join(F.broadcast(copies), "bucket").select("replica", "channel", "payload")
-    questions = texts.select("key", "language", "text").mapInArrow(ask, PARCELS)
+    questions = route.relay(texts.select("key", "language", "text").mapInArrow(ask, PARCELS), relay_questions)
     schema = "key long, n_tokens long, log_perplexity double, unigram_log_perplexity double"
-    return exchange(exchange(questions.union(shards), answer), _perplexities, schema)
+    return exchange(route.relay(exchange(questions.union(shards), answer), _relay_sums), _perplexities, schema)
 
 
 def _word_ids(gram: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(gram >> shift & WORD_MASK for shift in (2 * WORD_BITS, WORD_BITS, 0))
 
 
+def _word_pair(model: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return model.astype(np.int64) << MODEL_SHIFT | first.astype(np.int64) << WORD_BITS | second
+
+
 def _last_words(gram: np.ndarray, count: int) -> np.ndarray:
     """The n-gram of the same model that has only the last ``count`` words."""
     return gram & (-1 << MODEL_SHIFT | (1 << count * WORD_BITS) - 1)
@@ -152,36 +164,46 @@ def _backoff_hash(pair: np.ndarray) -> np.ndarray:
     return mix(~pair)
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, shards: int, workspace: Workspace) -> dict[int, DataFrame]:
+def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, route: Route, workspace: Workspace) -> dict[int, DataFrame]:
     """Trigram counts, and for lower orders the number of words that precede each n-gram.
 
     Each is a table of sorted parcels that hold whole contexts. A context has no more n-grams than
-    there are words, and every block sums its own first, so frequent words make no hot keys.
+    there are words, and every block and stop sums its own first, so frequent words make no hot keys.
     """
 
-    def send(grams: np.ndarray) -> pa.RecordBatch:
-        gram, count = np.unique(grams, return_counts=True)
-        return _PARTIAL_COUNTS.send(bucket_of(gram >> WORD_BITS, shards), gram=gram, count=count)
+    def send(onward: Route, gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        return _PARTIAL_COUNTS.send(onward.by_hash(gram >> WORD_BITS), gram=gram, count=count)
 
     def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             grams = vocabulary.value.trigrams(block).gram
-            yield send(grams[grams & WORD_MASK != START])
+            yield send(route, *np.unique(grams[grams & WORD_MASK != START], return_counts=True))
+
+    def send_on(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield send(onward, *_summed_counts(inbox))
 
     def add_up(order: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        gram, count = sum_by_key(*inbox.read(_PARTIAL_COUNTS).values())
+        gram, count = _summed_counts(inbox)
         yield _COUNTS.send(np.full(len(gram), inbox.bucket), gram=gram, count=count)
         if order > 1:
-            yield send(_last_words(gram, order - 1))
+            yield send(route, *np.unique(_last_words(gram, order - 1), return_counts=True))
 
     counts = {}
     parcels = texts.select("language", "text").mapInArrow(count_blocks, PARCELS)
     for order in _ORDERS:
-        table = workspace.step(exchange(parcels, partial(add_up, order)))
+        table = workspace.step(exchange(route.relay(parcels, send_on), partial(add_up, order)))
         counts[order], parcels = (table.where(F.col("channel") == each.name) for each in (_COUNTS, _PARTIAL_COUNTS))
     return counts
 
 
+def _summed_counts(inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a common context come from every sender, so they are added up as they are unpacked."""
+    gram = count = np.empty(0, np.int64)
+    for part in inbox.read_in_parts(_PARTIAL_COUNTS, _COUNT_BYTES_AT_ONCE):
+        gram, count = sum_by_key(np.append(gram, part.pop("gram")), np.append(count, part.pop("count")))
+    return gram, count
+
+
 def _scan(counts: DataFrame, visit: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
     """Call ``visit`` with the n-grams and counts of every parcel."""
 
@@ -225,7 +247,7 @@ def _smooth(gram: np.ndarray, count: np.ndarray, discounts: np.ndarray, min_coun
 
 
 def _entries(
-    order: int, discounts: np.ndarray, min_count: int, shards: int, gram: np.ndarray, count: np.ndarray
+    order: int, discounts: np.ndarray, min_count: int, route: Route, gram: np.ndarray, count: np.ndarray
 ) -> pa.RecordBatch:
     """Send ratios to the shard of their last two words, and a pair's back-off to the shard of that pair."""
     ratio, heads, backoff = _smooth(gram, count, discounts, min_count)
@@ -237,11 +259,18 @@ def _entries(
         pair = _last_words(first, 0) | w1 << WORD_BITS | w2
         parts.append((pair, _backoff_hash(pair), backoff[backoff < 1]))
     pairs, hashes, values = map(np.concatenate, zip(*parts))
-    return _ENTRIES.send(bucket_of(pairs, shards), hash=hashes, value=values)
+    shard = bucket_of(pairs, route.buckets)
+    return _LOOSE_ENTRIES.send(route.towards(shard), shard=shard, hash=hashes, value=values)
+
+
+def _relay_entries(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    entries = inbox.read(_LOOSE_ENTRIES)
+    yield _LOOSE_ENTRIES.send(onward.towards(entries["shard"]), **entries)
 
 
 def _sorted_shard(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    hashes, values = sum_by_key(*inbox.read(_ENTRIES).values())
+    entries = inbox.read(_LOOSE_ENTRIES)
+    hashes, values = sum_by_key(entries["hash"], entries["value"])
     yield _ENTRIES.send(np.full(len(hashes), inbox.bucket), hash=hashes, value=values)
 
 
@@ -288,7 +317,7 @@ def _surprisals(
     The back-off of a word pair is charged to the trigram that ends in it, not to the next one that
     it belongs to. A text's sum is the same, and everything a trigram needs lies in one shard.
     """
-    last_two = model.astype(np.int64) << MODEL_SHIFT | w2.astype(np.int64) << WORD_BITS | w3
+    last_two = _word_pair(model, w2, w3)
     occurrence, pair = pd.factorize(last_two)
     _, context, word = _word_ids(pair)
     first = tables.first[pair >> MODEL_SHIFT]
@@ -299,6 +328,12 @@ def _surprisals(
     return np.rint(np.log(factor) / -_QUANTUM).astype(np.int64)
 
 
+def _relay_sums(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    for channel in (_TEXTS, _ANSWERS):
+        sums = dict(zip(channel.columns, sum_by_key(*inbox.read(channel).values())))
+        yield channel.send(onward.by_hash(sums["key"]), **sums)
+
+
 def _perplexities(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     key, n_tokens, spelling, unigram = sum_by_key(*inbox.read(_TEXTS).values())
     _, surprisal = sum_by_key(*inbox.read(_ANSWERS).values())

@@ -1,6 +1,7 @@
 """Finding the stretches of text whose hash recurs in a corpus, as maximal spans per document."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -8,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.arrays import bucket_of, run_heads
-from wardstat.llm.exchange import PARCELS, Channel, Inbox, exchange
+from wardstat.llm.arrays import run_heads
+from wardstat.llm.exchange import PARCELS, Channel, Inbox, Records, Route, exchange
 from wardstat.llm.texts import Windows, text_blocks
 
 SPAN_LIST = "array<struct<start: int, end: int>>"
@@ -32,52 +33,58 @@ def merge_spans(key: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple
     return keys[begin >> 32], begin & _POSITION, reach - begin
 
 
-def send_spans(buckets: int, key: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+def send_spans(route: Route, key: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
     """Parcels that take spans to the bucket of their document."""
     key, start, length = merge_spans(key, start, length)
-    return SPANS.send(bucket_of(key, buckets), key=key, start=start, length=length)
+    return SPANS.send(route.by_hash(key), key=key, start=start, length=length)
 
 
-def collect_spans(parcels: DataFrame) -> DataFrame:
+def collect_spans(parcels: DataFrame, route: Route) -> DataFrame:
     """``key`` and its ordered, maximal ``spans``, for every document that was sent any."""
 
+    def send_on(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield send_spans(onward, **inbox.read(SPANS))
+
     def per_document(inbox: Inbox) -> Iterator[pa.RecordBatch]:
         key, start, length = merge_spans(**inbox.read(SPANS))
         heads = np.flatnonzero(run_heads(key))
         spans = pa.StructArray.from_arrays([start.astype("i4"), (start + length).astype("i4")], ["start", "end"])
         yield pa.record_batch({"key": key[heads], "spans": pa.ListArray.from_arrays(np.append(heads, len(key)), spans)})
 
-    return exchange(parcels, per_document, f"key long, spans {SPAN_LIST}")
+    return exchange(route.relay(parcels, send_on), per_document, f"key long, spans {SPAN_LIST}")
 
 
 def recurring_spans(
-    texts: DataFrame, windows_of: Callable[[pa.Array], Windows], buckets: int, across_documents: bool = False
+    texts: DataFrame, windows_of: Callable[[pa.Array], Windows], route: Route, across_documents: bool = False
 ) -> DataFrame:
     """The spans covered by windows whose hash occurs again, optionally only in another document.
 
-    ``texts`` has a distinct ``key`` and a ``text``. A hash that recurs inside one block is settled
-    there and sends a single witness on, so a passage in a third of all documents is no hot key.
+    ``texts`` has a distinct ``key`` and a ``text``. A hash that recurs inside one block, or at a stop
+    of the route, is settled there and sends a single witness on, so a passage in a third of all
+    documents is no hot key.
     """
 
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            hashes, row, start, length = windows_of(block["text"])
-            key = block["key"].to_numpy()[row]
-            recurs, witnesses = recurring(hashes, key if across_documents else None)
-            yield send_spans(buckets, key[recurs], start[recurs], length[recurs])
+    def settle(onward: Route | None, windows: Records) -> Iterator[pa.RecordBatch]:
+        recurs, witnesses = recurring(windows["hash"], windows["key"] if across_documents else None)
+        yield send_spans(route, *(windows[name][recurs] for name in SPANS.columns))
+        if onward:
             sent = ~recurs
             sent[witnesses] = True
-            hashes = hashes[sent]
-            bucket = bucket_of(hashes, buckets)
-            yield _WINDOWS.send(bucket, hash=hashes, key=key[sent], start=start[sent], length=length[sent])
+            windows = {name: windows.pop(name)[sent] for name in _WINDOWS.columns}
+            yield _WINDOWS.send(onward.by_hash(windows["hash"]), **windows)
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            windows = windows_of(block["text"])._asdict()
+            windows["key"] = block["key"].to_numpy()[windows.pop("row")]
+            yield from settle(route, windows)
 
-    def count(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    def count(onward: Route | None, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         yield inbox.forward(SPANS)
-        windows = inbox.read(_WINDOWS)
-        recurs, _ = recurring(windows.pop("hash"), windows["key"] if across_documents else None)
-        yield send_spans(buckets, **{name: values[recurs] for name, values in windows.items()})
+        yield from settle(onward, inbox.read(_WINDOWS))
 
-    return collect_spans(exchange(texts.select("key", "text").mapInArrow(spread, PARCELS), count))
+    parcels = route.relay(texts.select("key", "text").mapInArrow(spread, PARCELS), count)
+    return collect_spans(exchange(parcels, partial(count, None)), route)
 
 
 def recurring(hashes: np.ndarray, owner: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

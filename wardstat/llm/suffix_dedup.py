@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.exchange import PARCELS, bucket_count
+from wardstat.llm.exchange import PARCELS, Route, bucket_count
 from wardstat.llm.rows import KeyedRows, total_bytes, with_fields
 from wardstat.llm.spans import collect_spans, covered, recurring_spans, send_spans, spans_or_none, without
 from wardstat.llm.suffix_sort import sort_suffixes
@@ -46,13 +46,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50, id: str = "doc
     rank = F.coalesce(F.col(id).cast("long"), F.lit(_LAST_RANK))
     texts = rows.select(rank=rank, text=text_or_empty(text).cast("binary"))
     anchored = AnchoredSuffixes(length)
-    buckets = bucket_count(spark, anchored.expected(total_bytes(texts)))
+    route = Route.to(spark, bucket_count(spark, anchored.expected(total_bytes(texts))))
     with Workspace(spark) as workspace:
-        candidates = workspace.step(recurring_spans(texts, anchored.fingerprints, buckets, across_documents=True))
+        candidates = workspace.step(recurring_spans(texts, anchored.fingerprints, route, across_documents=True))
         passages = workspace.step(_passages(texts.join(candidates, "key"), length))
         segments = workspace.step(sort_suffixes(passages, anchored))
         edges = workspace.step(sort_suffixes(segments.where("text IS NOT NULL"), AllSuffixes(length)))
-        removed = workspace.result(_per_document(segments.where("text IS NULL").union(edges), buckets))
+        removed = workspace.result(_per_document(segments.where("text IS NULL").union(edges), route))
     marked = rows.attach(removed.withColumnRenamed("spans", "removed_spans"))
     marked = marked.withColumn("removed_spans", spans_or_none("removed_spans"))
     # Only the texts that lose something pass through Python. The cut is declared non-deterministic so
@@ -87,12 +87,12 @@ def _passages(marked: DataFrame, length: int) -> DataFrame:
     return marked.mapInArrow(extract, "key long, rank long, start long, text binary")
 
 
-def _per_document(spans: DataFrame, buckets: int) -> DataFrame:
+def _per_document(spans: DataFrame, route: Route) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield send_spans(buckets, *(column.to_numpy() for column in batch.columns))
+            yield send_spans(route, *(column.to_numpy() for column in batch.columns))
 
-    return collect_spans(spans.select("key", "start", "length").mapInArrow(send, PARCELS))
+    return collect_spans(spans.select("key", "start", "length").mapInArrow(send, PARCELS), route)
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """A distributed merge sort of suffixes, which reports the later copies of each.
 
 Tasks sort the suffixes of their passages into runs and cut them at sampled splitters. The pieces
-cross the shuffle front-coded, and each key range merges its own with a loser tree.
+cross the shuffle front-coded, and each key range merges its own with a loser tree. With very many
+ranges the sort has several levels: runs are cut coarsely, merged into longer ones, and cut again.
 
 A *passage* is a row of ``key`` and ``rank`` of its document, the ``start`` there, and the bytes in
 ``text``. A suffix is a *later copy* if an equal one occurs in a document of smaller rank.
@@ -15,8 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from wardstat.llm import string_merge
-from wardstat.llm.arrays import offsets_of
-from wardstat.llm.exchange import PARCELS, Channel, Inbox, Records, bucket_count, exchange
+from wardstat.llm.arrays import offsets_of, run_heads
+from wardstat.llm.exchange import PARCELS, Channel, Inbox, Records, Route, bucket_count, exchange
 from wardstat.llm.rows import total_bytes
 from wardstat.llm.spans import SPANS, merge_spans, send_spans
 from wardstat.llm.string_merge import FrontCodedRun, as_strings
@@ -42,15 +43,28 @@ def sort_suffixes(passages: DataFrame, scheme: Scheme) -> DataFrame:
     expected = scheme.expected(total_bytes(passages))
     ranges = bucket_count(spark, expected * _SUFFIX_WEIGHT)
     splitters = spark.sparkContext.broadcast(_splitters(passages, scheme, ranges, expected))
+    route = Route.to(spark, max(ranges, len(splitters.value) + 1))
+
+    def send(onward: Route, strings: np.ndarray, records: Records) -> Iterator[pa.RecordBatch]:
+        later = _later_copies(string_merge.shared_prefixes(strings) < scheme.width, records["rank"])
+        # Copies within a run are settled here, so a string in countless documents travels once per run.
+        yield send_spans(route, *(records[name][later] for name in SPANS.columns))
+        strings = strings[~later]
+        stop = onward.towards(np.searchsorted(splitters.value, as_strings(strings), "right"))
+        yield _send_run(strings, _take(records, ~later), stop)
 
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strings, records in _suffix_blocks(batches, scheme):
             order = np.argsort(as_strings(strings), kind="stable")
             strings, records = strings[order], _take(records, order)
-            later = _later_copies(string_merge.shared_prefixes(strings) < scheme.width, records["rank"])
-            # Copies within a run are settled here, so a string in countless documents travels once per run.
-            yield send_spans(ranges, *(records[name][later] for name in SPANS.columns))
-            yield _send_run(strings[~later], _take(records, ~later), splitters.value)
+            yield from send(route, strings, records)
+
+    def lengthen_runs(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield inbox.forward(SPANS)
+        if inbox.payloads[_RUNS.name]:
+            runs, records = _receive_runs(inbox)
+            order, _ = string_merge.merge(runs, scheme.width)
+            yield from send(onward, string_merge.decode(runs, scheme.width, order), _take(records, order))
 
     def merge_range(inbox: Inbox) -> Iterator[pa.RecordBatch]:
         yield _span_rows(**inbox.read(SPANS))
@@ -58,7 +72,7 @@ def sort_suffixes(passages: DataFrame, scheme: Scheme) -> DataFrame:
             yield from _merge_runs(*_receive_runs(inbox), scheme)
 
     schema = "key long, rank long, start long, length long, text binary"
-    return exchange(passages.mapInArrow(sort_runs, PARCELS), merge_range, schema)
+    return exchange(route.relay(passages.mapInArrow(sort_runs, PARCELS), lengthen_runs), merge_range, schema)
 
 
 def _suffix_blocks(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[tuple[np.ndarray, Records]]:
@@ -97,20 +111,19 @@ def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float
     return np.unique(np.array(chosen.toArrow()["string"].to_pylist(), f"S{scheme.width}"))
 
 
-def _send_run(strings: np.ndarray, records: Records, splitters: np.ndarray) -> pa.RecordBatch:
-    """One parcel per key range: the size of its packed records, those records, and its tails."""
-    sizes = np.diff([0, *np.searchsorted(as_strings(strings), splitters), len(strings)])
-    buckets = np.flatnonzero(sizes)
-    bounds = offsets_of(sizes[buckets])
+def _send_run(strings: np.ndarray, records: Records, bucket: np.ndarray) -> pa.RecordBatch:
+    """One parcel per bucket, which ascend: the size of its packed records, those records, and its tails."""
+    heads = np.flatnonzero(run_heads(bucket))
+    bounds = [*heads, len(bucket)]
     runs = [string_merge.front_code(strings[start:end]) for start, end in zip(bounds, bounds[1:])]
     shared = np.concatenate([np.empty(0, np.uint8), *(run.shared for run in runs)])
     rank_offset = records["rank"] - records["key"]
-    packed = _RUNS.send(np.repeat(buckets, sizes[buckets]), shared=shared, rank_offset=rank_offset, **records)
+    packed = _RUNS.send(bucket, shared=shared, rank_offset=rank_offset, **records)
     payloads = [
         len(head).to_bytes(4) + head + zstandard.compress(run.tails, 1)
         for head, run in zip(packed["payload"].to_pylist(), runs)
     ]
-    return _RUNS.wrap(buckets, payloads)
+    return _RUNS.wrap(bucket[heads], payloads)
 
 
 def _receive_runs(inbox: Inbox) -> tuple[list[FrontCodedRun], Records]:
