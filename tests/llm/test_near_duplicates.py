@@ -9,10 +9,11 @@ import pytest
 
 from tests.llm.corpus import edited, groups_of, prose, repetitive_corpus, words_of
 from tests.support import rows_of
-from wardstat.llm import jaccard_join, minhash
+from wardstat.llm import embedding_dedup, jaccard_join, minhash
 from wardstat.llm.components import connected_components
 from wardstat.llm.embedding_dedup import link_similar_embeddings
 from wardstat.llm.jaccard_join import link_near_duplicates
+from wardstat.llm.sign_bands import SignBands
 from wardstat.llm.sign_codes import SignQuantiser
 from wardstat.llm.workspace import Workspace
 
@@ -84,6 +85,26 @@ def test_vectors_around_the_threshold_over_several_tiles(table):
     assert components(table(zip(ids, vectors.tolist(), labels), VECTORS), chunk_rows=50) == groups_of(ids, links)
 
 
+def test_only_a_large_scattered_label_is_cut_into_buckets(table):
+    chance = np.random.default_rng(23)
+    scattered = chance.normal(size=(400, 32))[chance.integers(400, size=1500)] + chance.normal(0, 0.27, (1500, 32))
+    crowded = chance.normal(size=32) + chance.normal(0, 0.27, (300, 32))
+    vectors, labels = np.vstack([scattered, crowded, scattered[:20]]), np.repeat([0, 1, 2], [1500, 300, 20])
+    embeddings = table(zip(range(len(labels)), vectors.tolist(), labels.tolist()), VECTORS)
+    codes = embedding_dedup._encoded(embeddings.toDF("key", "vector", "label"), SignQuantiser())
+    assert rows_of(embedding_dedup._labels_worth_cutting(codes, SignBands(0.93), 4), "label") == [(0,)]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = np.argwhere(np.triu((units @ units.T >= 0.93) & (labels == labels[:, None]), 1)).tolist()
+    assert components(embeddings, chunk_rows=4) == groups_of(range(len(labels)), links)
+
+
+def test_a_pair_at_the_threshold_shares_buckets_as_often_as_assumed():
+    pair = SignQuantiser().encode(np.array([[1, *[0] * 63], [0.93, (1 - 0.93**2) ** 0.5, *[0] * 62]]))
+    bands = SignBands(0.93)
+    meeting = np.equal(*bands.buckets(pair, 10, 20_000)).mean()
+    assert np.log10(1 - meeting) * bands.needed(10) == pytest.approx(-9, abs=0.5)
+
+
 def test_vectors_that_link_with_nothing(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     rows = [(vector, 1) for vector in [*unusable, [1.0], [1.0, 0.0], [1.0, 0.0, 0.0]]] + [([1.0], None)] * 2

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings.
 
 Pairs are screened on the compact codes of ``sign_codes``. Only the vectors of pairs that might
-reach the threshold are then shuffled, and their cosine is computed exactly.
+reach the threshold are then shuffled, and their cosine is computed exactly. A large label is first
+cut into the buckets of ``sign_bands``, so that most of its pairs never meet.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.linking import LINKS, copy_classes, deal_tiles, map_tiles, summarise_links, tile_bounds, with_groups
-from wardstat.llm.rows import KeyedRows
+from wardstat.llm.rows import KeyedRows, with_group_summary
+from wardstat.llm.sign_bands import MAX_BITS, SignBands
 from wardstat.llm.sign_codes import Codes, SignQuantiser
 from wardstat.llm.texts import flat_bytes
 from wardstat.llm.workspace import Workspace
+from wardstat.operators.joins import broadcast_if_small
 
 _EXACT_CELLS = 1 << 18
+_GROUP = ["label", "size"]
 
 
 def link_similar_embeddings(
@@ -41,9 +45,10 @@ def link_similar_embeddings(
     * ``component_id``: the smallest id reachable by links, the row's own included;
     * ``kept``: true for exactly one row of each component, one with that id. Null ids come last.
 
-    Identical vectors are collapsed first. The rest of a label is screened in tiles of ``chunk_rows``
-    by ``chunk_rows`` spread over all tasks, so the work grows with the square of a label's size but
-    no task's memory does. Labels are meant to be clusters that multiply as the corpus grows.
+    Identical vectors are collapsed first. The rest are screened in tiles of ``chunk_rows`` by
+    ``chunk_rows`` spread over all tasks: tiles of the whole label or, where that is less work, of its
+    buckets. The buckets overlook a pair at the threshold as rarely as the codes do, once in a billion
+    times. At the default threshold the work then grows as the label's size to the power 1.2.
     """
     if not 0 <= threshold < 1:
         raise ValueError("the threshold must be at least 0 and below 1")
@@ -51,12 +56,14 @@ def link_similar_embeddings(
     vectors = rows.select(label=F.col(label), vector=F.col(vector)).where(
         "label IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
     )
-    comparison = _Comparison(threshold, quantiser)
+    comparison = _Comparison(threshold, quantiser, SignBands(threshold, seed=quantiser.seed))
     with Workspace(embeddings.sparkSession) as workspace:
         classes = workspace.step(copy_classes(workspace.step(_encoded(vectors, quantiser))))
         representatives = classes.where("key = representative").drop("representative")
-        members = deal_tiles(representatives.drop("weight"), ["label", "size"], chunk_rows)
-        survivors = workspace.step(map_tiles(members, comparison.screen, "tile long, side byte, key long"))
+        bucketed = _in_buckets(representatives.drop("weight"), comparison.bands, chunk_rows, workspace)
+        members = deal_tiles(bucketed, [*_GROUP, "band", "bucket"], chunk_rows).drop("label", "bucket")
+        screened = map_tiles(members, comparison.screen, "tile long, side byte, key long, bits int, band int")
+        survivors = workspace.step(screened)
         with_vectors = survivors.join(representatives.hint("merge"), "key").join(vectors.hint("merge"), "key")
         links = map_tiles(with_vectors.drop("label"), comparison.verify, LINKS)
         return with_groups(rows, classes, links, "component_id", workspace)
@@ -85,6 +92,44 @@ def _encoded(vectors: DataFrame, quantiser: SignQuantiser) -> DataFrame:
     return vectors.withColumn("size", F.size("vector")).mapInArrow(encode, schema)
 
 
+def _in_buckets(codes: DataFrame, bands: SignBands, chunk_rows: int, workspace: Workspace) -> DataFrame:
+    """Each vector once per ``band`` of its label, with its ``bucket`` there and the ``bits`` of a band."""
+
+    def buckets_of(rows: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(rows)
+        kinds, kind = np.unique(np.stack([batch["size"], batch["bits"]], axis=1), axis=0, return_inverse=True)
+        parts = []
+        for number, bits in enumerate(kinds[:, 1].tolist()):
+            buckets = bands.buckets(_codes_of(batch.filter(kind == number)), bits, bands.needed(bits))
+            parts.append(pa.ListArray.from_arrays(np.arange(len(buckets) + 1) * buckets.shape[1], buckets.ravel()))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(kind, kind="stable")))
+
+    worth_cutting = workspace.step(_labels_worth_cutting(codes, bands, chunk_rows))
+    if worth_cutting.isEmpty():
+        return codes.withColumns(dict.fromkeys(("bits", "band", "bucket"), F.lit(0)))
+    planned = codes.join(broadcast_if_small(worth_cutting), _GROUP, "left").fillna(0, "bits")
+    # Declared non-deterministic so that the optimiser does not repeat it in a filter before the explosion.
+    buckets = F.arrow_udf(buckets_of, "array<int>").asNondeterministic()(F.struct("size", "bits", *Codes._fields))
+    exploded = F.posexplode("buckets").alias("band", "bucket")
+    return planned.withColumn("buckets", buckets).select(*planned.columns, exploded)
+
+
+def _labels_worth_cutting(codes: DataFrame, bands: SignBands, chunk_rows: int) -> DataFrame:
+    """The labels whose vectors go to fewer tiles in buckets of ``bits`` hyperplanes than all together.
+
+    The leading signs of the codes serve as a trial band. It shows how crowded the buckets would be:
+    a tight cluster stays together in every band, and is cheaper to screen once.
+    """
+    chunks = F.ceil(F.count("*") / chunk_rows).alias("chunks")
+    sized = with_group_summary(codes.select("key", *_GROUP, "signs"), _GROUP, chunks, having="chunks > 1")
+    sized = sized.withColumn("bits", F.expr(f"int(least(ceil(log2(chunks)), {MAX_BITS}))"))
+    trial = F.expr("shiftright(bigint(conv(rpad(hex(substr(signs, 1, 4)), 8, '0'), 16, 10)), 32 - bits)")
+    crowds = sized.groupBy(*_GROUP, "chunks", "bits", trial).count().groupBy(*_GROUP, "chunks", "bits")
+    costs = crowds.agg(F.expr(f"sum(count * ceil(count / {chunk_rows})) / sum(count) AS tiles_per_band"))
+    needed = F.lit([bands.needed(bits) for bits in range(MAX_BITS + 1)])[F.col("bits")]
+    return costs.where(needed * F.col("tiles_per_band") < F.col("chunks")).select(*_GROUP, "bits")
+
+
 def _units(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, as rows of norm 1. They are scaled down first, lest a square overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -98,11 +143,13 @@ class _Comparison:
 
     threshold: float
     quantiser: SignQuantiser
+    bands: SignBands
 
     def screen(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The members that are part of a pair that might reach the threshold."""
         for tile, left, right in self._doubtful_pairs(tiles):
-            yield tile.select(["tile", "side", "key"]).take(np.flatnonzero(np.bincount(np.append(left, right))))
+            needed = np.flatnonzero(np.bincount(np.append(left, right)))
+            yield tile.select(["tile", "side", "key", "bits", "band"]).take(needed)
 
     def verify(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The links among those pairs."""
@@ -115,19 +162,26 @@ class _Comparison:
             yield summarise_links(tile, left[similar], right[similar])
 
     def _doubtful_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Each tile, with the positions of the pairs that its confidence bounds cannot rule out."""
+        """Each tile, with the positions of the pairs that meet there first and that no bound rules out."""
         bounds = tile_bounds(tiles)
         for tile in (tiles[start:end] for start, end in zip(bounds, bounds[1:])):
-            side, size = tile["side"].to_numpy(), tile["size"][0].as_py()
+            side = tile["side"].to_numpy()
+            size, bits, band = (tile[name][0].as_py() for name in ("size", "bits", "band"))
             first, second = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
             if not (len(first) and len(second)):
                 continue
-            codes = Codes(*(_as_numpy(tile[name]) for name in Codes._fields))
+            codes = _codes_of(tile)
             sides = codes.take(first), codes.take(second), size
             lowest = self.quantiser.lowest_estimate(self.threshold, *sides)
             rows, columns = np.nonzero(self.quantiser.estimate(*sides) >= lowest[:, None])
             left, right = first[rows], second[columns]
-            yield tile, left[left < right], right[left < right]
+            left, right = left[left < right], right[left < right]
+            new = self.bands.meet_first(codes, left, right, bits, band)
+            yield tile, left[new], right[new]
+
+
+def _codes_of(rows: pa.RecordBatch) -> Codes:
+    return Codes(*(_as_numpy(rows[name]) for name in Codes._fields))
 
 
 def _as_numpy(column: pa.Array) -> np.ndarray:

@@ -26,6 +26,10 @@ class Codes(NamedTuple):
     def take(self, rows: np.ndarray) -> "Codes":
         return Codes(*(column[rows] for column in self))
 
+    def turned(self) -> np.ndarray:
+        """The rotated vectors, as nearly as their probes tell."""
+        return self.low[:, None] + self.probe * self.step[:, None]
+
 
 @dataclass(frozen=True)
 class SignQuantiser:
@@ -52,8 +56,7 @@ class SignQuantiser:
         """The estimated cosines between ``stored`` vectors, by row, and ``probing`` ones, by column."""
         signs = 2.0 * np.unpackbits(stored.signs, axis=1, count=size) - 1
         corrected = signs / (np.sqrt(size) * stored.factor[:, None])
-        turned = probing.low[:, None] + probing.probe * probing.step[:, None]
-        return corrected.astype(np.float32) @ turned.astype(np.float32).T
+        return corrected.astype(np.float32) @ probing.turned().astype(np.float32).T
 
     def lowest_estimate(self, cosine: float, stored: Codes, probing: Codes, size: int) -> np.ndarray:
         """Per stored vector, the bound below which no estimate falls whose true value is at least ``cosine``."""
