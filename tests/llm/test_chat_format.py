@@ -33,6 +33,19 @@ def test_only_maximal_conversations_stay(table, part_turns):
     assert found == expected
 
 
+def test_snapshots_are_found_however_their_turns_are_numbered(table):
+    logs = {
+        1: zip([0, 1, 2, 3, 4], "abcde"),
+        2: zip([1, 2, 3], "abc"),
+        3: zip([9000, 9010], "ab"),
+        4: zip([10, 20, 30, 40, 50], "abcde"),
+        5: zip([0, 1, 2, 3], "cdab"),
+    }
+    turns = [(conv_id, turn, "user", text) for conv_id, log in logs.items() for turn, text in log]
+    formatted = format_chats(table(turns, SCHEMA), PLAIN, part_turns=2)
+    assert set(rows_of(formatted, "conv_id", "n_copies")) == {(1, 2), (5, 1)}
+
+
 def test_loss_spans_cover_the_answers(table):
     long_answer = "word " * 100_000
     turns = [(1, 0, "user", "🙂?"), (1, 1, "assistant", "Sí"), (1, 2, "user", "Go on"), (1, 3, "assistant", long_answer)]

@@ -38,9 +38,10 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     * ``text``, and ``loss_spans``: the code points to train on, which are the trained role's texts
       with their closing marker.
 
-    Rows without a ``conv_id`` are dropped and repeated rows count once. A null turn number comes
-    first, a null role reads ``unknown`` and a null text is empty. Different rows with one turn
-    number all stay, ordered by a hash of their content.
+    Conversations are compared by the order of their turns, whatever numbers those carry. Rows without
+    a ``conv_id`` are dropped and repeated rows count once. A null turn number comes first, a null role
+    reads ``unknown`` and a null text is empty. Different rows with one turn number all stay, ordered
+    by a hash of their content.
     """
     turns = _tidy(turns, part_turns)
     kept = _maximal_parts(Workspace(turns.sparkSession).result(_prefix_hashes(turns)))
@@ -70,20 +71,27 @@ def _tidy(turns: DataFrame, part_turns: int) -> DataFrame:
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For every turn, a hash of its conversation up to there, and whether that is the ``whole`` of it.
 
-    The hash rolls on by the exclusive or of a term for each turn's content and position, first
-    within each part and then from part to part. No text is shuffled.
+    The hash rolls on by the exclusive or of a term for each turn's content and its place in the whole
+    conversation, first within each part and then from part to part. It is therefore the same wherever
+    the parts are cut. No text is shuffled.
     """
     in_part = Window.partitionBy(*_PART).orderBy("turn", *_HALVES)
-    distinct = turns.select(*_PART, "turn", *_HALVES).distinct()
-    terms = distinct.withColumn("position", F.row_number().over(in_part))
-    terms = terms.withColumns({half: F.xxhash64("part", "position", half) for half in _HALVES})
-
-    parts = terms.groupBy(*_PART).agg(F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _HALVES))
     by_part = Window.partitionBy("conv_id").orderBy("part")
     earlier_parts = by_part.rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.select(
+
+    numbered = turns.select(*_PART, "turn", *_HALVES).distinct().withColumn("position", F.row_number().over(in_part))
+    sizes = numbered.groupBy(*_PART).agg(F.max("position").alias("size"))
+    places = sizes.select(
         *_PART,
+        F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("turns_before"),
         F.when(F.lead("part").over(by_part).isNull(), F.col("size")).alias("last_position"),
+    )
+    place = F.col("turns_before") + F.col("position")
+    terms = numbered.join(places, _PART).withColumns({half: F.xxhash64(place, half) for half in _HALVES})
+
+    parts = terms.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    carried = parts.select(
+        *_PART,
         *(F.coalesce(F.bit_xor(half).over(earlier_parts), F.lit(0)).alias(f"carried_{half}") for half in _HALVES),
     )
     so_far = Window.partitionBy(*_PART).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
