@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, prose, repetitive_corpus, words_of
+from tests.llm.corpus import ODD_TEXTS, edited, prose, repetitive_corpus, words_of
 from tests.support import rows_of
 from wardstat.llm.exchange import FAN_OUT_SETTING
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
@@ -113,6 +113,26 @@ def test_bands_reject_both_extremes_and_spare_copies(table):
     assert rejected == [(len(clean), False, True), (len(clean) + 1, False, False)]
 
 
+@pytest.mark.parametrize(("edits", "size"), [(0, 75), (2, 75), (2, 600)])
+def test_a_large_group_of_copies_does_not_move_the_band(table, edits, size):
+    chance = random.Random(17)
+    # Made up: random strings that no language has.
+    gibberish = " ".join(f"{chance.getrandbits(40):x}" for _ in range(200))
+    texts = [gibberish, *(prose(chance, 200) for _ in range(149))]
+    group = [edited(chance, texts[1], edits) for _ in range(size)]
+    rows = [(text, "aa") for text in texts] + [(text, "bb") for text in texts + group]
+    judged = judge_quality(table([(n, *row) for n, row in enumerate(rows)], SCHEMA))
+    logs = "ln(perplexity)", "ln(lower_perplexity)", "ln(upper_perplexity)"
+    found = rows_of(judged.selectExpr("doc_id", "kept", *logs))
+    assert len(found) == len(rows)
+    assert [doc_id for doc_id, kept, *_ in found if not kept] == [0, len(texts)]
+    alone, with_group = found[1], found[len(texts) + 1]
+    if edits:
+        assert with_group[3:] == pytest.approx(alone[3:], abs=0.25)
+    else:
+        assert with_group[2:] == pytest.approx(alone[2:])
+
+
 def test_odd_texts_repeated_and_null_ids_and_clashing_columns(table):
     fifty = " ".join(f"w{n}" for n in range(50))
     rows = [(1, text, None) for text in [*ODD_TEXTS, fifty[3:]]] + [(None, fifty, "aa")] * 2

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.arrays import mix, offsets_of
+from wardstat.llm.copies import mark_copies
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
 from wardstat.llm.rows import KeyedRows, with_fields
 from wardstat.llm.spans import recurring
@@ -64,21 +65,24 @@ def judge_quality(
     """Add the counts of ``with_text_counts``, a perplexity, and whether the document is ``kept``.
 
     * ``base_failed``: too few words, or too many repeated ones. Null and empty texts fail.
-    * ``perplexity``: under a Kneser-Ney trigram model counted from all documents of the language.
+    * ``perplexity``: under a Kneser-Ney trigram model counted from all different texts of the language.
       Null and empty language names form one language.
     * ``lower_perplexity`` and ``upper_perplexity``: the language's band. A mean over few words
       varies more, so the band widens for a document shorter than the language's median.
     * ``kept``: the base rules hold and the perplexity is within the band.
 
-    The model knows a text by heart if the corpus has many copies of it, as with repeated rows. That
-    should neither condemn prose nor excuse junk, so the model's lowest order, which copies do not
-    sway, has a band too. A document is rejected above either band, or below both.
+    Every row is judged, but equal texts count once in the model and in the bands. The model still
+    knows a text by heart if it has several near copies, so such texts do not set the bands. Nor should
+    that condemn prose or excuse junk, so the model's lowest order, which near copies hardly sway, has
+    a band too. A document is rejected above either band, or below both.
     """
     rows = KeyedRows.of(documents, id, text)
     texts = rows.select(language=text_or_empty(language), text=text_or_empty(text))
     with Workspace(documents.sparkSession) as workspace:
-        scores = score_texts(texts, fit_language_model(texts, workspace))
-        scores = workspace.step(scores.join(texts.drop("text"), "key"))
+        marks = mark_copies(texts, workspace)
+        copies = broadcast_if_small(marks.where("is_copy").select("key").hint("merge"))
+        model = fit_language_model(texts.join(copies, "key", "left_anti"), workspace)
+        scores = workspace.step(score_texts(texts, model).join(marks.hint("merge"), "key"))
         verdicts = workspace.result(_band_verdicts(scores, rules))
     counted = KeyedRows(with_text_counts(rows.table, text), rows.id, rows.key)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -90,12 +94,15 @@ def _band_verdicts(scores: DataFrame, rules: QualityRules) -> DataFrame:
     """The spread is taken from the upper half of a language, since copies only ever lower a perplexity.
 
     Quartiles are exact on values rounded to a thousandth, of which a language has a bounded number.
+    Texts with several near copies set them only in a language that has no others.
     """
-    typical = scores.where(F.col("n_tokens") > rules.min_words).groupBy("language")
-    bands = typical.agg(
+    typical = scores.where(~F.col("is_copy") & (F.col("n_tokens") > rules.min_words))
+    summary = F.struct(
         F.exp(F.median(F.round(F.log("n_tokens"), 3))).alias("median_tokens"),
         *(F.percentile(F.round(score, 3), [0.5, 0.75]).alias(f"{score}_quartiles") for score in _SCORES),
     )
+    summaries = typical.groupBy("language", "is_common").agg(summary.alias("band"))
+    bands = summaries.groupBy("language").agg(F.min_by("band", "is_common").alias("band")).select("language", "band.*")
 
     def band(score: str) -> tuple[Column, Column]:
         median, upper_quartile = (F.col(f"{score}_quartiles")[place] for place in range(2))
