@@ -100,6 +100,29 @@ def test_perplexities_of_seen_and_unseen_texts(spark, table, min_count, fan_out)
     assert sum(textbook["aa"].probability((*context, word)) for word in words) == pytest.approx(1)
 
 
+def assert_scores_match_the_textbook(spark, table, corpus, **options):
+    rows = [(language, text) for language, texts in corpus.items() for text in texts]
+    texts = table([(key, *row) for key, row in enumerate(rows)], "key long, language string, text string")
+    with Workspace(spark) as workspace:
+        found = rows_of(score_texts(texts, fit_language_model(texts, workspace, **options)))
+    textbook = {language: TextbookModel(texts, 3) for language, texts in corpus.items()}
+    for (language, text), (_, _, *scores) in zip(rows, found, strict=True):
+        assert scores == pytest.approx([textbook[language].log_perplexity(text, order) for order in (3, 1)], abs=0.004)
+
+
+def test_every_word_that_occurs_twice_is_known_however_many_there_are(spark, table):
+    chance = random.Random(18)
+    words = chance.sample([f"w{n}" for n in range(140_000)] * 2, 280_000)
+    texts = [" ".join(words[at : at + 1000]) for at in range(0, len(words), 1000)]
+    assert_scores_match_the_textbook(spark, table, {"aa": texts + [prose(chance, 200) for _ in range(30)]})
+
+
+def test_words_beyond_the_cache_are_scored_like_any_other(spark, table):
+    corpus = {name: [text or "" for _, text in repetitive_corpus(seed)] for name, seed in (("aa", 19), ("bb", 20))}
+    with settings_in_force(spark, {TASK_ROWS_SETTING: "1000"}):
+        assert_scores_match_the_textbook(spark, table, corpus, cached_words=20)
+
+
 def test_bands_reject_both_extremes_and_spare_copies(table):
     chance = random.Random(16)
     commonest = [word for word, _ in Counter(words_of(prose(chance, 5000))).most_common(9)]

@@ -8,11 +8,13 @@ where ``backoff`` is the probability that discounting and pruning set free, and
 discounted relative frequency divided by it. Both are stored in sorted hash arrays.
 
 The model grows with the corpus and is never gathered. It is cut into shards by word pair, and to
-score a text, its trigrams travel to the shards. Only what is kept per word is broadcast.
+score a text, its trigrams travel to the shards. What is kept per word is broadcast for the commonest
+words, and joined to the texts for all others.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -23,11 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.arrays import bucket_of, mix, offsets_of, owners_of, run_heads, sum_by_key
-from wardstat.llm.exchange import PARCELS, Channel, Inbox, Route, bucket_count, exchange, parcels_in
-from wardstat.llm.texts import text_blocks
-from wardstat.llm.vocabulary import MODEL_SHIFT, START, WORD_BITS, WORD_MASK, Vocabulary, count_vocabulary, look_up
+from wardstat.llm.exchange import PARCELS, Channel, Inbox, Records, Route, bucket_count, exchange, parcels_in
+from wardstat.llm.vocabulary import START, UNKNOWN, Vocabulary, count_vocabulary, encode_texts, look_up, tokens_in
 from wardstat.llm.workspace import Workspace
-from wardstat.operators.joins import local_table
+from wardstat.operators.joins import local_table, task_rows
 from wardstat.session import share
 
 _ORDERS = (3, 2, 1)
@@ -35,25 +36,31 @@ _ORDERS = (3, 2, 1)
 _QUANTUM = 1 / 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _QUESTION_BYTES_AT_ONCE = 2 << 20
-_COUNT_BYTES_AT_ONCE = 16 << 20
-
-_PARTIAL_COUNTS = Channel("partial counts", {"gram": "i8", "count": "i8"}, ascending=["gram"])
-_COUNTS = Channel("counts", _PARTIAL_COUNTS.columns, ascending=["gram"])
+_COUNT_BYTES_AT_ONCE = 4 << 20
+# A large corpus is shuffled in passes, each of which frees its disk space for the next.
+_MOST_PASSES = 3
+_FEWEST_TASKS_A_PASS = 16
+
+# An n-gram's columns, in the order by which it is sorted. One of a lower order has 0 for its first words.
+_GRAM = {"model": "i2", "w2": "i8", "w1": "i8", "w3": "i8"}
+_PARTIAL_COUNTS = Channel("partial counts", {**_GRAM, "count": "i8"}, ascending=["model", "w2"])
+_COUNTS = replace(_PARTIAL_COUNTS, name="counts")
+_TALLIES = Channel("tallies", {"cell": "i8", "n": "f8"}, ascending=["cell"])
+_LOADS = replace(_TALLIES, name="loads")
 _ENTRIES = Channel("entries", {"hash": "u8", "value": "f4"}, ascending=["hash"])
 _LOOSE_ENTRIES = Channel("loose entries", {"shard": "i4", **_ENTRIES.columns})
-_QUESTIONS = Channel("questions", {"key": "i8", "model": "i2", "w1": "i4", "w2": "i4", "w3": "i4"}, ["key", "model"])
+_QUESTIONS = Channel("questions", {"key": "i8", **_GRAM, "backed_off": "f4"}, ascending=["key", "model"])
 _ANSWERS = Channel("answers", {"key": "i8", "surprisal": "i8"}, ascending=["key"])
 _TEXTS = Channel("texts", {"key": "i8", "n_tokens": "i8", "spelling": "f4", "unigram": "f4"}, ascending=["key"])
 
 
 @dataclass(frozen=True)
 class WordTables:
-    """A vocabulary, with each word's lowest-order ``probability`` and its ``backoff`` as a context.
+    """Each cached word's lowest-order ``probability`` and its ``backoff`` as a context.
 
     Word ``w`` of model ``m`` is at ``first[m] + w``.
     """
 
-    vocabulary: Vocabulary
     first: np.ndarray
     probability: np.ndarray
     backoff: np.ndarray
@@ -61,33 +68,42 @@ class WordTables:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has one parcel of sorted hashes per shard; a busy shard has several ``replicas``."""
+    """``shards`` has one parcel of sorted hashes per shard; a busy shard has several ``replicas``.
+
+    The vocabulary's rare words have the ``probability`` and ``backoff`` that ``words`` has for cached ones.
+    """
 
+    vocabulary: Vocabulary
     words: Broadcast
     shards: DataFrame
     replicas: np.ndarray
+    workspace: Workspace
 
 
 def fit_language_model(
-    texts: DataFrame, workspace: Workspace, min_word_share: float = 1e-5, min_count: int = 3
+    texts: DataFrame, workspace: Workspace, cached_words: int = 500_000, min_count: int = 3
 ) -> LanguageModel:
     """Count the models of a table of ``language`` and ``text``. They last as long as the workspace.
 
-    Words rarer than ``min_word_share`` become one unknown token. Discounts come from all n-grams.
-    Those counted fewer than ``min_count`` times are then not stored and give their probability to
-    the back-off, which also keeps a text from being predicted by itself.
+    Words that occur once become one unknown token; ``cached_words`` bounds the broadcast and changes
+    no result. Discounts come from all n-grams. Those counted fewer than ``min_count`` times are then
+    not stored and give their probability to the back-off, which also keeps a text from being
+    predicted by itself.
     """
     spark = texts.sparkSession
     with Workspace(spark) as counting:
-        vocabulary = count_vocabulary(texts, min_word_share, counting)
+        vocabulary = count_vocabulary(texts, cached_words, counting)
         route = Route.to(spark, bucket_count(spark, vocabulary.n_tokens / 2))
-        counts = _count_ngrams(texts, share(spark, vocabulary), route, counting)
+        counts = _count_ngrams(texts, vocabulary, min_count, route, counting)
         discounts = _discounts(counts, len(vocabulary.sizes))
         entries = (_scan(counts[n], partial(_entries, n, discounts[n], min_count, route), PARCELS) for n in (3, 2))
+        cached, rare = _word_tables(vocabulary, counts, discounts, min_count, counting)
         return LanguageModel(
-            share(spark, _word_tables(vocabulary, counts, discounts, min_count)),
+            replace(vocabulary, rare=workspace.step(rare)),
+            share(spark, cached),
             workspace.step(exchange(route.relay(reduce(DataFrame.union, entries), _relay_entries), _sorted_shard)),
             _replicas(counts[3], route.buckets),
+            workspace,
         )
 
 
@@ -97,30 +113,49 @@ def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     Returns ``key``, ``n_tokens`` (the words and an end mark), ``log_perplexity``, and
     ``unigram_log_perplexity`` under the lowest order alone. All unknown words are equally likely.
     """
-    words, replicas = model.words, model.replicas
-    first_replica = offsets_of(replicas)
-    route = Route.to(texts.sparkSession, int(first_replica[-1]))
+    scores = []
+    for part in _passes(texts, model.vocabulary):
+        with Workspace(texts.sparkSession) as encoding:
+            scores.append(model.workspace.step(_score_pieces(encode_texts(part, model.vocabulary, encoding), model)))
+    return reduce(DataFrame.union, scores)
+
+
+def _passes(texts: DataFrame, vocabulary: Vocabulary) -> list[DataFrame]:
+    """The texts, dealt over the passes."""
+    tasks = vocabulary.n_tokens / task_rows(texts.sparkSession)
+    passes = min(_MOST_PASSES, max(1, math.ceil(tasks / _FEWEST_TASKS_A_PASS)))
+    return [texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number) for number in range(passes)]
+
+
+def _score_pieces(pieces: DataFrame, model: LanguageModel) -> DataFrame:
+    words, replicas, unknown_words = model.words, model.replicas, model.vocabulary.unknown_words
+    first_rare, first_replica = model.vocabulary.cached_ids.max(), offsets_of(replicas)
+    route = Route.to(pieces.sparkSession, int(first_replica[-1]))
 
     def send_questions(onward: Route, **questions: np.ndarray) -> pa.RecordBatch:
-        shard = bucket_of(_word_pair(questions["model"], questions["w2"], questions["w3"]), len(replicas))
+        shard = bucket_of(_pair_hash(questions, "w2", "w3"), len(replicas))
         replica = first_replica[shard] + bucket_of(questions["key"], replicas[shard])
         return _QUESTIONS.send(onward.towards(replica), **questions)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = words.value
-        for block in text_blocks(batches):
-            gram, row, models, n_unknown = tables.vocabulary.trigrams(block)
-            key, (w1, w2, w3) = block["key"].to_numpy(), _word_ids(gram)
-            predicted = w3 != START
-            unigram = -np.log(tables.probability[tables.first[models][row] + w3]) * predicted
+        for tokens in tokens_in(batches):
+            key, rare, is_rare = tokens.key, tokens.rare, tokens.ids >= first_rare
+            cell = np.repeat(tables.first[tokens.model], tokens.length) + np.where(is_rare, UNKNOWN, tokens.ids)
+            probability, backoff = tables.probability[cell], tables.backoff[cell]
+            probability[rare["place"]], backoff[rare["place"]] = rare["probability"], rare["backoff"]
+            end, row = tokens.trigram_ends()
+            grams = tokens.trigrams(end, row)
+            predicted = grams["w3"] != START
             yield _TEXTS.send(
                 route.by_hash(key),
                 key=key,
                 n_tokens=np.bincount(row, predicted),
-                spelling=n_unknown * np.log(tables.vocabulary.unknown_words[models]),
-                unigram=np.bincount(row, unigram),
+                spelling=np.bincount(row, grams["w3"] == UNKNOWN) * np.log(unknown_words[tokens.model]),
+                unigram=np.bincount(row, -np.log(probability[end]) * predicted),
             )
-            yield send_questions(route, key=key[row], model=models[row], w1=w1, w2=w2, w3=w3)
+            backed_off = backoff[end - 1] * probability[end] * (is_rare[end - 1] | is_rare[end])
+            yield send_questions(route, key=key[row], backed_off=backed_off, **grams)
 
     def relay_questions(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         yield inbox.forward(_TEXTS)
@@ -132,96 +167,140 @@ def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
         stored = partial(look_up, *inbox.read(_ENTRIES).values())
         for questions in inbox.read_in_parts(_QUESTIONS, _QUESTION_BYTES_AT_ONCE):
             heads = np.flatnonzero(run_heads(key := questions.pop("key")))
-            surprisal = np.add.reduceat(_surprisals(words.value, stored, **questions), heads)
+            surprisal = np.add.reduceat(_surprisals(words.value, stored, questions), heads)
             yield _ANSWERS.send(route.by_hash(key[heads]), key=key[heads], surprisal=surprisal)
 
-    copies = local_table(texts.sparkSession, enumerate(owners_of(replicas).tolist()), "replica int, bucket int")
+    copies = local_table(pieces.sparkSession, enumerate(owners_of(replicas).tolist()), "replica int, bucket int")
     shards = model.shards.join(F.broadcast(copies), "bucket").select("replica", "channel", "payload")
-    questions = route.relay(texts.select("key", "language", "text").mapInArrow(ask, PARCELS), relay_questions)
+    questions = route.relay(pieces.mapInArrow(ask, PARCELS), relay_questions)
     schema = "key long, n_tokens long, log_perplexity double, unigram_log_perplexity double"
     return exchange(route.relay(exchange(questions.union(shards), answer), _relay_sums), _perplexities, schema)
 
 
-def _word_ids(gram: np.ndarray) -> tuple[np.ndarray, ...]:
-    return tuple(gram >> shift & WORD_MASK for shift in (2 * WORD_BITS, WORD_BITS, 0))
-
-
-def _word_pair(model: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return model.astype(np.int64) << MODEL_SHIFT | first.astype(np.int64) << WORD_BITS | second
-
+def _pair_hash(grams: Records, first: str, second: str) -> np.ndarray:
+    """A hash of the model and two of the words, under which a bigram is stored."""
+    return mix(mix(mix(grams["model"]) ^ grams[first].view(np.uint64)) ^ grams[second].view(np.uint64))
 
-def _last_words(gram: np.ndarray, count: int) -> np.ndarray:
-    """The n-gram of the same model that has only the last ``count`` words."""
-    return gram & (-1 << MODEL_SHIFT | (1 << count * WORD_BITS) - 1)
 
-
-def _ratio_hash(gram: np.ndarray, order: int) -> np.ndarray:
-    """A bigram is stored like a trigram whose first word has the highest id, which no word has."""
-    return mix(gram if order == 3 else gram | WORD_MASK << 2 * WORD_BITS)
+def _trigram_hash(w1: np.ndarray, last_pair: np.ndarray) -> np.ndarray:
+    return mix(last_pair ^ w1.view(np.uint64))
 
 
 def _backoff_hash(pair: np.ndarray) -> np.ndarray:
     return mix(~pair)
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, route: Route, workspace: Workspace) -> dict[int, DataFrame]:
+def _count_ngrams(
+    texts: DataFrame, vocabulary: Vocabulary, min_count: int, route: Route, workspace: Workspace
+) -> dict[int, DataFrame]:
     """Trigram counts, and for lower orders the number of words that precede each n-gram.
 
-    Each is a table of sorted parcels that hold whole contexts. A context has no more n-grams than
-    there are words, and every block and stop sums its own first, so frequent words make no hot keys.
+    Each is a table of sorted parcels, with tallies of all n-grams. Above the lowest order, parcels hold
+    whole contexts, and only those with an n-gram to store: any other backs off entirely. A context has
+    no more n-grams than there are words, and every block and stop sums its own first, so frequent words
+    make no hot keys. A pass takes some of the middle words, and so has whole contexts of both orders.
     """
+    spark, parts = texts.sparkSession, _passes(texts.withColumn("key", F.lit(0)), vocabulary)
+    passes = len(parts)
 
-    def send(onward: Route, gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        return _PARTIAL_COUNTS.send(onward.by_hash(gram >> WORD_BITS), gram=gram, count=count)
+    def send(order: int, onward: Route, grams: Records) -> pa.RecordBatch:
+        together = _pair_hash(grams, "w1", "w2" if order > 1 else "w3")
+        return _PARTIAL_COUNTS.send(onward.by_hash(together), **grams)
 
-    def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            grams = vocabulary.value.trigrams(block).gram
-            yield send(route, *np.unique(grams[grams & WORD_MASK != START], return_counts=True))
+    def count_blocks(number: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in tokens_in(batches):
+            end, row = tokens.trigram_ends()
+            own = (tokens.ids[end - 1] % passes == number) & (tokens.ids[end] != START)
+            yield send(3, route, _summed(tokens.trigrams(end[own], row[own]) | {"count": np.ones(own.sum(), np.int64)}))
 
-    def send_on(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        yield send(onward, *_summed_counts(inbox))
+    def send_on(order: int, onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield send(order, onward, _summed_counts(inbox))
 
     def add_up(order: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        gram, count = _summed_counts(inbox)
-        yield _COUNTS.send(np.full(len(gram), inbox.bucket), gram=gram, count=count)
+        grams = _summed_counts(inbox)
+        count = grams["count"]
+        tallies = [(_TALLIES, np.bincount((grams["model"] * 4 + count - 1)[count <= 4]))]
+        if order == 3:
+            tallies.append((_LOADS, np.bincount(bucket_of(_pair_hash(grams, "w2", "w3"), route.buckets), count)))
+        for channel, n in tallies:
+            yield channel.send(np.full(np.count_nonzero(n), inbox.bucket), cell=np.flatnonzero(n), n=n[n > 0])
         if order > 1:
-            yield send(route, *np.unique(_last_words(gram, order - 1), return_counts=True))
-
-    counts = {}
-    parcels = texts.select("language", "text").mapInArrow(count_blocks, PARCELS)
-    for order in _ORDERS:
-        table = workspace.step(exchange(route.relay(parcels, send_on), partial(add_up, order)))
-        counts[order], parcels = (table.where(F.col("channel") == each.name) for each in (_COUNTS, _PARTIAL_COUNTS))
-    return counts
-
-
-def _summed_counts(inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+            shorter = {"w1" if order == 3 else "w2": np.zeros_like(count), "count": np.ones_like(count)}
+            yield send(order - 1, route, _summed(grams | shorter))
+            heads, context = _contexts(grams)
+            grams = _take(grams, (np.maximum.reduceat(count, heads) >= min_count)[context])
+        yield _COUNTS.send(np.full(len(grams["count"]), inbox.bucket), **grams)
+
+    def counted(order: int, parcels: DataFrame) -> DataFrame:
+        return exchange(route.relay(parcels, partial(send_on, order)), partial(add_up, order))
+
+    is_partial = F.col("channel") == _PARTIAL_COUNTS.name
+    pieces, higher = [], {3: [], 2: []}
+    with Workspace(spark) as encoded:
+        for part in parts:
+            with Workspace(spark) as encoding:
+                pieces.append(encoded.step(encode_texts(part, vocabulary, encoding)))
+        for number in range(passes):
+            with Workspace(spark) as passing:
+                parcels = reduce(DataFrame.union, pieces).mapInArrow(partial(count_blocks, number), PARCELS)
+                trigrams = passing.step(counted(3, parcels))
+                higher[3].append(workspace.step(trigrams.where(~is_partial)))
+                higher[2].append(workspace.step(counted(2, trigrams.where(is_partial))))
+    counts = {order: reduce(DataFrame.union, tables) for order, tables in higher.items()}
+    return counts | {1: workspace.step(counted(1, counts[2].where(is_partial)))}
+
+
+def _take(grams: Records, which: np.ndarray) -> Records:
+    return {name: column[which] for name, column in grams.items()}
+
+
+def _summed(grams: Records) -> Records:
+    """The distinct n-grams in order, with their counts added up."""
+    key = np.zeros(len(grams["count"]), np.int64)
+    for name in _GRAM:
+        width = int(grams[name].max(initial=0)) + 1
+        if (int(key.max(initial=0)) + 1) * width >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * width + grams[name]
+    order = np.argsort(key)
+    heads = np.flatnonzero(run_heads(key[order]))
+    return _take(grams, order[heads]) | {"count": np.add.reduceat(grams["count"][order], heads)}
+
+
+def _summed_counts(inbox: Inbox) -> Records:
     """The n-grams of a common context come from every sender, so they are added up as they are unpacked."""
-    gram = count = np.empty(0, np.int64)
+    grams = inbox.read(_PARTIAL_COUNTS, slice(0))
     for part in inbox.read_in_parts(_PARTIAL_COUNTS, _COUNT_BYTES_AT_ONCE):
-        gram, count = sum_by_key(np.append(gram, part.pop("gram")), np.append(count, part.pop("count")))
-    return gram, count
+        grams = _summed({name: np.append(grams.pop(name), part.pop(name)) for name in _PARTIAL_COUNTS.columns})
+    return grams
 
 
-def _scan(counts: DataFrame, visit: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """Call ``visit`` with the n-grams and counts of every parcel."""
+def _contexts(grams: Records) -> tuple[np.ndarray, np.ndarray]:
+    """The position at which each context of sorted n-grams begins, and the context of each n-gram."""
+    opens = run_heads(grams["model"]) | run_heads(grams["w1"]) | run_heads(grams["w2"])
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
+
+
+def _scan(
+    counts: DataFrame, visit: Callable[[Records], pa.RecordBatch], schema: str, channel: Channel = _COUNTS
+) -> DataFrame:
+    """Call ``visit`` with the records of every parcel of a channel."""
 
     def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, payload in parcels_in(batches):
-            yield visit(*_COUNTS.unpack(payload).values())
+            yield visit(channel.unpack(payload))
 
-    return counts.mapInArrow(each_parcel, schema)
+    return counts.where(F.col("channel") == channel.name).mapInArrow(each_parcel, schema)
 
 
-def _discounts(counts: dict[int, DataFrame], models: int) -> dict[int, np.ndarray]:
-    """For each order and model, what is taken off a count of 1, of 2, and of 3 or more."""
+def _tallies(counts: DataFrame, channel: Channel) -> DataFrame:
+    return _scan(counts, pa.record_batch, "cell long, n double", channel)
 
-    def tally(order: int, gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        cells = ((order - 1) * models + (gram >> MODEL_SHIFT)) * 4 + count - 1
-        return pa.record_batch(list(np.unique(cells[count <= 4], return_counts=True)), names=["cell", "n"])
 
-    tallies = reduce(DataFrame.union, (_scan(counts[n], partial(tally, n), "cell long, n long") for n in _ORDERS))
+def _discounts(counts: dict[int, DataFrame], models: int) -> dict[int, np.ndarray]:
+    """For each order and model, what is taken off a count of 1, of 2, and of 3 or more."""
+    by_order = (_tallies(counts[n], _TALLIES).withColumn("cell", F.col("cell") + (n - 1) * models * 4) for n in _ORDERS)
+    tallies = reduce(DataFrame.union, by_order)
     seen = _dense_sums(tallies, len(_ORDERS) * models * 4).reshape(len(_ORDERS), models, 4)
     times = np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -237,28 +316,28 @@ def _dense_sums(tallies: DataFrame, cells: int) -> np.ndarray:
     return np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), cells).astype(float)
 
 
-def _smooth(gram: np.ndarray, count: np.ndarray, discounts: np.ndarray, min_count: int) -> tuple[np.ndarray, ...]:
-    """Each n-gram's ratio, the position at which each context begins, and that context's back-off."""
-    opens = run_heads(gram >> WORD_BITS)
-    heads, context = np.flatnonzero(opens), np.cumsum(opens) - 1
-    discounted = (count - discounts[gram >> MODEL_SHIFT, np.minimum(count, 3) - 1]) * (count >= min_count)
+def _smooth(grams: Records, discounts: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram's ratio and its context's back-off, and the position at which each context begins."""
+    count, (heads, context) = grams["count"], _contexts(grams)
+    discounted = (count - discounts[grams["model"], np.minimum(count, 3) - 1]) * (count >= min_count)
     freed = np.add.reduceat(count - discounted, heads)
-    return discounted / freed[context], heads, freed / np.add.reduceat(count, heads)
-
-
-def _entries(
-    order: int, discounts: np.ndarray, min_count: int, route: Route, gram: np.ndarray, count: np.ndarray
-) -> pa.RecordBatch:
-    """Send ratios to the shard of their last two words, and a pair's back-off to the shard of that pair."""
-    ratio, heads, backoff = _smooth(gram, count, discounts, min_count)
-    stored = gram[ratio > 0]
-    parts = [(_last_words(stored, 2), _ratio_hash(stored, order), ratio[ratio > 0])]
-    if order == 3:
-        first = gram[heads[backoff < 1]]
-        w1, w2, _ = _word_ids(first)
-        pair = _last_words(first, 0) | w1 << WORD_BITS | w2
-        parts.append((pair, _backoff_hash(pair), backoff[backoff < 1]))
-    pairs, hashes, values = map(np.concatenate, zip(*parts))
+    return discounted / freed[context], (freed / np.add.reduceat(count, heads))[context], heads
+
+
+def _entries(order: int, discounts: np.ndarray, min_count: int, route: Route, grams: Records) -> pa.RecordBatch:
+    """Send ratios to the shard of their last two words, and a pair's back-off to the shard of that pair.
+
+    A shard does not know a rare word's back-off, so a bigram's ratio is stored multiplied by it.
+    """
+    ratio, backoff, heads = _smooth(grams, discounts, min_count)
+    stored = _take(grams, ratio > 0)
+    pairs = _pair_hash(stored, "w2", "w3")
+    if order == 2:
+        hashes, values = pairs, (ratio * backoff)[ratio > 0]
+    else:
+        contexts = _pair_hash(_take(grams, heads), "w1", "w2")
+        hashes = np.append(_trigram_hash(stored["w1"], pairs), _backoff_hash(contexts))
+        pairs, values = np.append(pairs, contexts), np.append(ratio[ratio > 0], backoff[heads])
     shard = bucket_of(pairs, route.buckets)
     return _LOOSE_ENTRIES.send(route.towards(shard), shard=shard, hash=hashes, value=values)
 
@@ -275,56 +354,68 @@ def _sorted_shard(inbox: Inbox) -> Iterator[pa.RecordBatch]:
 
 
 def _word_tables(
-    vocabulary: Vocabulary, counts: dict[int, DataFrame], discounts: dict[int, np.ndarray], min_count: int
-) -> WordTables:
-    """A model has one id more than it predicts, the start mark, under which its own back-off is summed."""
-    first = offsets_of(vocabulary.sizes + 1)
-
-    def unigrams(gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        ratio, heads, backoff = _smooth(gram, count, discounts[1], 1)
-        cell = first[gram >> MODEL_SHIFT]
-        cells = np.concatenate([cell + (gram & WORD_MASK), cell[heads] + START])
-        return pa.record_batch({"cell": cells, "n": np.concatenate([ratio, backoff])})
-
-    def contexts(gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        _, heads, backoff = _smooth(gram, count, discounts[2], min_count)
-        return pa.record_batch({"cell": first[gram[heads] >> MODEL_SHIFT] + _word_ids(gram[heads])[1], "n": backoff})
-
-    ratio = _dense_sums(_scan(counts[1], unigrams, "cell long, n double"), first[-1])
-    backoff = _dense_sums(_scan(counts[2], contexts, "cell long, n double"), first[-1])
-    model = owners_of(vocabulary.sizes + 1)
-    model_backoff = ratio[first[model] + START]
-    probability = np.where(model_backoff > 0, model_backoff, 1) * (ratio + 1 / vocabulary.sizes[model])
-    return WordTables(vocabulary, first, probability, np.where(backoff > 0, backoff, 1))
+    vocabulary: Vocabulary,
+    counts: dict[int, DataFrame],
+    discounts: dict[int, np.ndarray],
+    min_count: int,
+    workspace: Workspace,
+) -> tuple[WordTables, DataFrame]:
+    """Every word's ``probability`` and ``backoff``: as arrays for cached words, and as a table for rare ones."""
+
+    def tally(grams: Records) -> pa.RecordBatch:
+        """Per model: the sum of the counts, and the words counted once, twice and more often."""
+        first, count = grams["model"].astype(np.int64) * 4, grams["count"]
+        sums = sum_by_key(np.append(first, first + np.minimum(count, 3)), np.append(count, np.ones_like(count)))
+        return pa.record_batch(list(sums), names=["cell", "n"])
+
+    sums = _dense_sums(_scan(counts[1], tally, "cell long, n long"), 4 * len(vocabulary.sizes)).reshape(-1, 4)
+    total, freed = sums[:, 0], (sums[:, 1:] * discounts[1]).sum(axis=1)
+    floor = np.where(total > 0, freed / np.maximum(total, 1), 1) / vocabulary.sizes
+
+    def unigrams(grams: Records) -> pa.RecordBatch:
+        model, count = grams["model"], grams["count"]
+        probability = (count - discounts[1][model, np.minimum(count, 3) - 1]) / total[model] + floor[model]
+        return pa.record_batch({"model": model, "id": grams["w3"], "probability": probability})
+
+    def contexts(grams: Records) -> pa.RecordBatch:
+        _, backoff, heads = _smooth(grams, discounts[2], min_count)
+        return pa.record_batch({"model": grams["model"][heads], "id": grams["w2"][heads], "backoff": backoff[heads]})
+
+    words = _scan(counts[1], unigrams, "model short, id long, probability double")
+    backoffs = _scan(counts[2], contexts, "model short, id long, backoff double")
+    words = workspace.step(words.join(backoffs, ["model", "id"], "full").fillna(1.0, ["probability", "backoff"]))
+    is_cached = F.col("id") < int(vocabulary.cached_ids.max())
+    cached, first = words.where(is_cached).toArrow(), offsets_of(vocabulary.cached_ids)
+    tables = WordTables(first, np.repeat(floor, vocabulary.cached_ids), np.ones(first[-1]))
+    cell = first[cached["model"].to_numpy()] + cached["id"].to_numpy()
+    tables.probability[cell], tables.backoff[cell] = cached["probability"].to_numpy(), cached["backoff"].to_numpy()
+    return tables, vocabulary.rare.join(words.where(~is_cached).drop("model").hint("merge"), "id")
 
 
 def _replicas(trigram_counts: DataFrame, shards: int) -> np.ndarray:
     """How many copies of each shard even out the load, so that a very common word pair is no hot key."""
-
-    def load(gram: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        asked = np.bincount(bucket_of(_last_words(gram, 2), shards), count)
-        return pa.record_batch({"cell": np.flatnonzero(asked), "n": asked[asked > 0]})
-
-    loads = _dense_sums(_scan(trigram_counts, load, "cell long, n double"), shards)
+    loads = _dense_sums(_tallies(trigram_counts, _LOADS), shards)
     return np.maximum(1, np.rint(loads / max(loads.mean(), 1))).astype(np.int64)
 
 
-def _surprisals(
-    tables: WordTables, stored: Callable, model: np.ndarray, w1: np.ndarray, w2: np.ndarray, w3: np.ndarray
-) -> np.ndarray:
+def _surprisals(tables: WordTables, stored: Callable, questions: Records) -> np.ndarray:
     """Each trigram's share of its text's surprisal, in quanta.
 
     The back-off of a word pair is charged to the trigram that ends in it, not to the next one that
     it belongs to. A text's sum is the same, and everything a trigram needs lies in one shard.
+    ``backed_off`` is the middle word's back-off times the last one's probability, or 0 if both are cached.
     """
-    last_two = _word_pair(model, w2, w3)
+    backed_off = questions["backed_off"]
+    cached = np.flatnonzero(backed_off == 0)
+    first = tables.first[questions["model"][cached]]
+    context, word = first + questions["w2"][cached], first + questions["w3"][cached]
+    backed_off[cached] = tables.backoff[context] * tables.probability[word]
+    last_two = _pair_hash(questions, "w2", "w3")
     occurrence, pair = pd.factorize(last_two)
-    _, context, word = _word_ids(pair)
-    first = tables.first[pair >> MODEL_SHIFT]
-    bigram = tables.backoff[first + context] * (stored(_ratio_hash(pair, 2), 0) + tables.probability[first + word])
-    bigram[word == START] = 1
-    ratio = stored(_ratio_hash(last_two | w1.astype(np.int64) << 2 * WORD_BITS, 3), 0)
-    factor = stored(_backoff_hash(pair), 1)[occurrence] * (ratio + bigram[occurrence])
+    bigram = stored(pair, 0).astype(float)[occurrence] + backed_off
+    bigram[questions["w3"] == START] = 1
+    ratio = stored(_trigram_hash(questions["w1"], last_two), 0)
+    factor = stored(_backoff_hash(pair), 1)[occurrence] * (ratio + bigram)
     return np.rint(np.log(factor) / -_QUANTUM).astype(np.int64)
 
 

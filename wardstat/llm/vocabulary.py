@@ -1,4 +1,8 @@
-"""The words that each language's n-gram model knows, and texts as trigrams of their ids."""
+"""The words that each language's n-gram model knows, and texts as trigrams of their ids.
+
+A model knows every word that occurs twice. The commonest are broadcast, and all others are a table
+that texts are joined with. Which way a word is found makes no difference to any result.
+"""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -8,65 +12,66 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.llm.arrays import mix, offsets_of, owners_of, ragged_range
+from wardstat.llm.arrays import mix, offsets_of, owners_of, ragged_range, slices_within
+from wardstat.llm.exchange import Channel, Records, bucket_count
 from wardstat.llm.texts import Words, text_blocks
 from wardstat.llm.workspace import Workspace
+from wardstat.session import share
 
-# An n-gram is one 63-bit number: a model's number above three word ids, of which the first may be 0.
-WORD_BITS = 17
-WORD_MASK = (1 << WORD_BITS) - 1
-MODEL_SHIFT = 3 * WORD_BITS
 UNKNOWN, START, END = 0, 1, 2
 
 _FIRST_WORD = 3
+_MIN_OCCURRENCES = 2
 _OWN_MODELS = 4095
 _SPELLS_WORDS = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
+_PIECE_TOKENS = 1 << 15
+_TOKENS_AT_ONCE = 1 << 19
 
-
-class Trigrams(NamedTuple):
-    """The trigrams of a block of texts with the row of each, and every text's model and unknown words.
-
-    A text is three start marks, its words and an end mark, so its first trigram predicts nothing.
-    """
-
-    gram: np.ndarray
-    row: np.ndarray
-    model: np.ndarray
-    n_unknown: np.ndarray
+_HEADS = Channel("heads", {"key": "i8", "model": "i2", "length": "i8"}, ascending=["key"])
+_TOKENS = Channel("tokens", {"id": "i4"})
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Word ids in a sorted hash array. Model ``n`` is that of ``languages[n - 1]``; 0 pools all others.
+    """All known words. Model ``n`` is that of ``languages[n - 1]``; 0 pools all others.
 
+    ``cache`` holds the sorted hashes of the commonest words, and their ids: in model ``m`` those below
+    ``cached_ids[m]``. ``rare`` has the ``word`` hash and ``id`` of all others, from ``cached_ids.max()`` on.
     ``sizes`` counts the tokens that each model predicts, and ``unknown_words`` the distinct words
     that its unknown token stands for.
     """
 
     languages: list[str]
-    hashes: np.ndarray
-    ids: np.ndarray
+    cache: Broadcast
+    cached_ids: np.ndarray
+    rare: DataFrame
     sizes: np.ndarray
     unknown_words: np.ndarray
     n_tokens: int
 
-    def trigrams(self, block: pa.RecordBatch) -> Trigrams:
-        """Encode a block with the columns ``language`` and ``text``."""
-        model = _model_numbers(block["language"], self.languages)
-        hashes, row = _model_words(block["text"], model)
-        occurrence, distinct = pd.factorize(hashes)
-        ids = look_up(self.hashes, self.ids, distinct, UNKNOWN)[occurrence]
-        counts = np.bincount(row, minlength=len(block))
-        bounds = offsets_of(counts + 4)
-        tokens = np.full(bounds[-1], START)
-        tokens[np.arange(len(row)) + 4 * row + 3] = ids
-        tokens[bounds[1:] - 1] = END
-        grams = tokens[:-2] << 2 * WORD_BITS | tokens[1:-1] << WORD_BITS | tokens[2:]
-        grams = grams[ragged_range(bounds[:-1], counts + 2)] | np.repeat(model << MODEL_SHIFT, counts + 2)
-        return Trigrams(grams, owners_of(counts + 2), model, np.bincount(row[ids == UNKNOWN], minlength=len(block)))
+
+class Tokens(NamedTuple):
+    """Texts as ``ids`` end to end. A text is three start marks, its words and an end mark.
+
+    ``rare`` has the ``place`` of each known word that is not cached, and its row of the rare words.
+    """
+
+    key: np.ndarray
+    model: np.ndarray
+    length: np.ndarray
+    ids: np.ndarray
+    rare: Records
+
+    def trigram_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every trigram's last word, and its text. A text's first trigram predicts nothing."""
+        return ragged_range(offsets_of(self.length)[:-1] + 2, self.length - 2), owners_of(self.length - 2)
+
+    def trigrams(self, end: np.ndarray, row: np.ndarray) -> Records:
+        return {"model": self.model[row], "w1": self.ids[end - 2], "w2": self.ids[end - 1], "w3": self.ids[end]}
 
 
 def look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
@@ -77,14 +82,9 @@ def look_up(hashes: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(hashes[place] == wanted, values[place], default)
 
 
-def count_vocabulary(texts: DataFrame, min_share: float, workspace: Workspace) -> Vocabulary:
-    """Count all words of ``language`` and ``text``, and keep those frequent enough in their language.
-
-    A word is known if it occurs twice and makes up ``min_share`` of its language, so a language
-    has at most ``1 / min_share`` words however large the corpus is. That bounds what is broadcast.
-    """
-    if min_share * (WORD_MASK - _FIRST_WORD) < 1:
-        raise ValueError(f"min_share must be at least 1 / {WORD_MASK - _FIRST_WORD}")
+def count_vocabulary(texts: DataFrame, cached_words: int, workspace: Workspace) -> Vocabulary:
+    """Count all words of ``language`` and ``text``. At most ``cached_words`` of them are broadcast."""
+    spark = texts.sparkSession
     by_size = texts.groupBy("language").count().orderBy(F.desc("count"), "language")
     languages = sorted(row.language for row in by_size.limit(_OWN_MODELS).collect())
 
@@ -98,18 +98,81 @@ def count_vocabulary(texts: DataFrame, min_share: float, workspace: Workspace) -
             yield pa.record_batch({"model": owner, "word": distinct.view(np.int64), "n": np.bincount(occurrence)})
 
     partial = texts.select("language", "text").mapInArrow(count, "model long, word long, n long")
-    counts = workspace.step(partial.groupBy("model", "word").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("model").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toArrow()
-    frequent = counts.join(F.broadcast(texts.sparkSession.createDataFrame(totals)), "model").where(
-        F.col("n") >= F.greatest(F.lit(2), F.col("tokens") * min_share)
-    )
-    known = frequent.toArrow().sort_by([("model", "ascending"), ("n", "descending"), ("word", "ascending")])
-    sizes = np.bincount(known["model"].to_numpy(), minlength=len(languages) + 1)
-    words = np.bincount(totals["model"].to_numpy(), totals["words"].to_numpy(), len(sizes))
-    hashes, ids = known["word"].to_numpy().view(np.uint64), ragged_range(np.full(len(sizes), _FIRST_WORD), sizes)
+    with Workspace(spark) as counting:
+        counts = counting.step(partial.groupBy("model", "word").agg(F.sum("n").alias("n")))
+        model, n, words = (column.to_numpy() for column in counts.groupBy("model", "n").count().toArrow().columns)
+        commonest = np.argsort(-n)
+        cached_from = int(n[commonest][np.cumsum(words[commonest]) > cached_words].max(initial=0)) + 1
+        known = counts.where(F.col("n") >= _MIN_OCCURRENCES)
+        cached = known.where(F.col("n") >= cached_from).toArrow()
+        cached = cached.sort_by([("model", "ascending"), ("n", "descending"), ("word", "ascending")])
+        n_cached = np.bincount(cached["model"].to_numpy(), minlength=len(languages) + 1)
+        rare = known.where(F.col("n") < cached_from)
+        rare = workspace.step(_numbered(rare, _FIRST_WORD + int(n_cached.max()), bucket_count(spark, words.sum())))
+    hashes = cached["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    n_tokens = int(totals["tokens"].to_numpy().sum())
-    return Vocabulary(languages, hashes[order], ids[order], sizes + 2, np.maximum(words - sizes, 1), n_tokens)
+    cache = share(spark, (hashes[order], ragged_range(np.full(len(n_cached), _FIRST_WORD), n_cached)[order]))
+    n_known = np.bincount(model, words * (n >= _MIN_OCCURRENCES), len(n_cached))
+    n_unknown = np.maximum(np.bincount(model, words, len(n_cached)) - n_known, 1)
+    return Vocabulary(languages, cache, n_cached + _FIRST_WORD, rare, n_known + 2, n_unknown, int(n @ words))
+
+
+def encode_texts(texts: DataFrame, vocabulary: Vocabulary, workspace: Workspace) -> DataFrame:
+    """Pack ``key``, ``language`` and ``text`` into pieces of word ids, to be read with ``tokens_in``."""
+    languages, cache = vocabulary.languages, vocabulary.cache
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            model = _model_numbers(block["language"], languages)
+            hashes, row = _model_words(block["text"], model)
+            occurrence, distinct = pd.factorize(hashes)
+            words = look_up(*cache.value, distinct, UNKNOWN)[occurrence]
+            length = np.bincount(row, minlength=len(block)) + 4
+            ids = np.full(length.sum(), START, np.int32)
+            ids[np.arange(len(row)) + 4 * row + 3] = words
+            ids[np.cumsum(length) - 1] = END
+            piece = owners_of(np.array([part.stop - part.start for part in slices_within(length, _PIECE_TOKENS)]))
+            missed = words == UNKNOWN
+            bounds = offsets_of(np.bincount(piece[row[missed]], minlength=piece[-1] + 1))
+            yield pa.record_batch(
+                {
+                    "n_tokens": np.bincount(piece, length).astype(np.int64),
+                    "heads": _HEADS.send(piece, key=block["key"].to_numpy(), model=model, length=length)["payload"],
+                    "tokens": _TOKENS.send(np.repeat(piece, length), id=ids)["payload"],
+                    "missed": pa.ListArray.from_arrays(bounds, hashes[missed].view(np.int64)),
+                }
+            )
+
+    schema = "n_tokens long, heads binary, tokens binary, missed array<long>"
+    pieces = texts.select("key", "language", "text").mapInArrow(pack, schema)
+    pieces = workspace.step(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    missed = pieces.select("piece", F.posexplode("missed").alias("place", "word"))
+    found = missed.join(vocabulary.rare.hint("merge"), "word").drop("word")
+    rare = found.groupBy("piece").agg(F.collect_list(F.struct(*found.drop("piece").columns)).alias("rare"))
+    return pieces.drop("missed").join(rare.hint("merge"), "piece", "left").drop("piece")
+
+
+def tokens_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+    """Unpack the pieces of ``encode_texts``, several at a time."""
+    for batch in batches:
+        for part in slices_within(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE):
+            pieces = batch[part]
+            heads = [_HEADS.unpack(payload).values() for payload in pieces["heads"].to_pylist()]
+            cached = [_TOKENS.unpack(payload)["id"] for payload in pieces["tokens"].to_pylist()]
+            first_missed = offsets_of(np.array([np.count_nonzero(own == UNKNOWN) for own in cached]))
+            ids, found = np.concatenate(cached, dtype=np.int64), pieces["rare"].flatten()
+            rare = {field.name: found.field(field.name).to_numpy() for field in found.type}
+            piece = owners_of(pieces["rare"].value_lengths().fill_null(0).to_numpy())
+            rare["place"] = np.flatnonzero(ids == UNKNOWN)[first_missed[piece] + rare["place"]]
+            ids[rare["place"]] = rare["id"]
+            yield Tokens(*map(np.concatenate, zip(*heads)), ids, rare)
+
+
+def _numbered(words: DataFrame, first: int, buckets: int) -> DataFrame:
+    """Give each ``word`` an ``id`` from ``first`` on. The buckets take turns, so few ids are left out."""
+    bucket = F.pmod("word", F.lit(buckets))
+    turn = F.row_number().over(Window.partitionBy(bucket).orderBy("word")).cast("long") - 1
+    return words.select("word", (first + turn * buckets + bucket).alias("id"))
 
 
 def _model_numbers(column: pa.Array, languages: list[str]) -> np.ndarray:
