@@ -156,6 +156,16 @@ def test_a_large_group_of_copies_does_not_move_the_band(table, edits, size):
         assert with_group[2:] == pytest.approx(alone[2:])
 
 
+def test_the_band_widens_by_all_words_and_only_so_far(table):
+    chance = random.Random(21)
+    # Made up: junk of which half the words are separators.
+    separated = " | ".join(words_of(prose(chance, 101)))
+    texts = [separated, prose(chance, 100), prose(chance, 5), *(prose(chance, 200) for _ in range(40))]
+    judged = judge_quality(table([(n, text, "aa") for n, text in enumerate(texts)], SCHEMA))
+    widths = [width for _, width in rows_of(judged.selectExpr("doc_id", "ln(upper_perplexity / lower_perplexity)"))]
+    assert [width / widths[-1] for width in widths[:3]] == pytest.approx([1, math.sqrt(2), 2], abs=0.01)
+
+
 def test_odd_texts_repeated_and_null_ids_and_clashing_columns(table):
     fifty = " ".join(f"w{n}" for n in range(50))
     rows = [(1, text, None) for text in [*ODD_TEXTS, fifty[3:]]] + [(None, fifty, "aa")] * 2

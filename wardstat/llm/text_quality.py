@@ -30,13 +30,15 @@ class QualityRules:
     """The limits that a document must keep.
 
     A language's band reaches ``band_deviations`` robust standard deviations to either side of its
-    median log perplexity, and at least ``min_band`` nats.
+    median log perplexity, and at least ``min_band`` nats. For a short document it is up to
+    ``max_widening`` times as wide.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     band_deviations: float = 4.0
     min_band: float = 1.0
+    max_widening: float = 2.0
 
 
 def with_text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -68,7 +70,7 @@ def judge_quality(
     * ``perplexity``: under a Kneser-Ney trigram model counted from all different texts of the language.
       Null and empty language names form one language.
     * ``lower_perplexity`` and ``upper_perplexity``: the language's band. A mean over few words
-      varies more, so the band widens for a document shorter than the language's median.
+      varies more, so the band widens for a document whose ``n_words`` is below the language's median.
     * ``kept``: the base rules hold and the perplexity is within the band.
 
     Every row is judged, but equal texts count once in the model and in the bands. The model still
@@ -98,7 +100,7 @@ def _band_verdicts(scores: DataFrame, rules: QualityRules) -> DataFrame:
     """
     typical = scores.where(~F.col("is_copy") & (F.col("n_tokens") > rules.min_words))
     summary = F.struct(
-        F.exp(F.median(F.round(F.log("n_tokens"), 3))).alias("median_tokens"),
+        F.exp(F.median(F.round(F.log("n_words"), 3))).alias("median_words"),
         *(F.percentile(F.round(score, 3), [0.5, 0.75]).alias(f"{score}_quartiles") for score in _SCORES),
     )
     summaries = typical.groupBy("language", "is_common").agg(summary.alias("band"))
@@ -106,9 +108,10 @@ def _band_verdicts(scores: DataFrame, rules: QualityRules) -> DataFrame:
 
     def band(score: str) -> tuple[Column, Column]:
         median, upper_quartile = (F.col(f"{score}_quartiles")[place] for place in range(2))
-        shortness = F.sqrt(F.greatest(F.lit(1), F.col("median_tokens") / F.col("n_tokens")))
+        shortness = F.sqrt(F.greatest(F.lit(1), F.col("median_words") / F.greatest("n_words", F.lit(1))))
+        widening = F.least(shortness, F.lit(rules.max_widening))
         deviation = (upper_quartile - median) / _QUARTILE_DEVIATIONS
-        reach = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band)) * shortness
+        reach = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band)) * widening
         return median - reach, median + reach
 
     full, unigram = map(F.col, _SCORES)
