@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, edited, prose, repetitive_corpus, words_of
 from tests.support import rows_of
 from wardstat.llm.exchange import FAN_OUT_SETTING
+from wardstat.llm.jobs import quality_verdicts
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
 from wardstat.llm.text_quality import COUNTS, judge_quality, with_text_counts
 from wardstat.llm.workspace import Workspace
@@ -166,6 +167,18 @@ def test_the_band_widens_by_all_words_and_only_so_far(table):
     assert [width / widths[-1] for width in widths[:3]] == pytest.approx([1, math.sqrt(2), 2], abs=0.01)
 
 
+def test_every_verdict_follows_from_the_reported_columns(spark, table, tmp_path):
+    chance = random.Random(22)
+    # Made up: random strings, in enough near copies for the trigrams to know them by heart.
+    gibberish = " ".join(f"{chance.getrandbits(40):x}" for _ in range(200))
+    texts = [edited(chance, gibberish, 1) for _ in range(4)] + [prose(chance, 200) for _ in range(150)]
+    table([(n, text, "aa") for n, text in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    above = "perplexity > upper_perplexity OR unigram_perplexity > upper_unigram_perplexity"
+    below = "perplexity < lower_perplexity AND unigram_perplexity < lower_unigram_perplexity"
+    verdicts = quality_verdicts(spark, str(tmp_path)).selectExpr("kept", f"base_failed OR {above} OR ({below})")
+    assert set(rows_of(verdicts)) == {(True, False), (False, True)}
+
+
 def test_odd_texts_repeated_and_null_ids_and_clashing_columns(table):
     fifty = " ".join(f"w{n}" for n in range(50))
     rows = [(1, text, None) for text in [*ODD_TEXTS, fifty[3:]]] + [(None, fifty, "aa")] * 2

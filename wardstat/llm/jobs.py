@@ -17,7 +17,7 @@ from wardstat.llm.jaccard_join import link_near_duplicates
 from wardstat.llm.packing import pack_documents
 from wardstat.llm.substring_dedup import remove_repeated_windows
 from wardstat.llm.suffix_dedup import remove_repeated_bytes
-from wardstat.llm.text_quality import COUNTS, judge_quality
+from wardstat.llm.text_quality import COUNTS, PERPLEXITIES, judge_quality
 from wardstat.llm.url_filter import UrlRule, judge_urls
 
 # The crawl's allow list and block list.
@@ -72,9 +72,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and perplexity, and whether it is worth keeping."""
+    """Each document's counts and perplexities, and whether it is worth keeping."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity", "lower_perplexity", "upper_perplexity")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *PERPLEXITIES)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,14 @@ from wardstat.llm.workspace import Workspace
 from wardstat.operators.joins import broadcast_if_small
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+PERPLEXITIES = (
+    "perplexity",
+    "lower_perplexity",
+    "upper_perplexity",
+    "unigram_perplexity",
+    "lower_unigram_perplexity",
+    "upper_unigram_perplexity",
+)
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
@@ -71,7 +79,9 @@ def judge_quality(
       Null and empty language names form one language.
     * ``lower_perplexity`` and ``upper_perplexity``: the language's band. A mean over few words
       varies more, so the band widens for a document whose ``n_words`` is below the language's median.
-    * ``kept``: the base rules hold and the perplexity is within the band.
+    * ``unigram_perplexity``, ``lower_unigram_perplexity`` and ``upper_unigram_perplexity``: the same
+      under the model's lowest order alone.
+    * ``kept``: the base rules hold and the bands do not reject the document.
 
     Every row is judged, but equal texts count once in the model and in the bands. The model still
     knows a text by heart if it has several near copies, so such texts do not set the bands. Nor should
@@ -122,6 +132,9 @@ def _band_verdicts(scores: DataFrame, rules: QualityRules) -> DataFrame:
         F.exp(full).alias("perplexity"),
         F.exp(lower).alias("lower_perplexity"),
         F.exp(upper).alias("upper_perplexity"),
+        F.exp(unigram).alias("unigram_perplexity"),
+        F.exp(unigram_lower).alias("lower_unigram_perplexity"),
+        F.exp(unigram_upper).alias("upper_unigram_perplexity"),
         (~rejected.eqNullSafe(True)).alias("kept"),
     )
 
