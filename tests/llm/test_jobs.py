@@ -25,12 +25,15 @@ DOCUMENTS = "doc_id long, text string, lang string, n_chars long, kept string"
         (jobs.repeated_window_dedup, jobs_sql.WORDS_IN_REPEATED_WINDOWS),
         (jobs.near_duplicate_classes, jobs_sql.NEAR_DUPLICATE_CLASSES),
         (jobs.embedding_components, jobs_sql.EMBEDDING_COMPONENTS),
+        (jobs.filter_interactions, jobs_sql.FILTER_INTERACTIONS),
+        (jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS),
+        (jobs.conversation_prefixes, jobs_sql.CONVERSATION_PREFIXES),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_jobs_match_their_sql(spark, small_delivery, job, sql):
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels", "conversations"):
             database.read_parquet(f"{small_delivery}/{name}.parquet").create_view(name)
         expected = database.sql(sql).to_arrow_table()
     assert_same_rows(job(spark, small_delivery).toArrow(), expected)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from wardstat.llm import byte_bpe
 from wardstat.llm.chat_format import format_chats
 from wardstat.llm.embedding_dedup import link_similar_embeddings
+from wardstat.llm.exact_search import top_inner_products
+from wardstat.llm.filter_audit import TEXT_FAILURES, audit_filter_orders, text_failures
 from wardstat.llm.html_examples import example_pages
 from wardstat.llm.html_extraction import extract_main_text, fit_block_classifier
 from wardstat.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, read_table, tokenizer_file
 from wardstat.llm.jaccard_join import link_near_duplicates
 from wardstat.llm.packing import pack_documents
+from wardstat.llm.prefix_trie import build_prefix_trie
 from wardstat.llm.substring_dedup import remove_repeated_windows
 from wardstat.llm.suffix_dedup import remove_repeated_bytes
 from wardstat.llm.text_quality import COUNTS, PERPLEXITIES, judge_quality
@@ -99,3 +102,28 @@ def repeated_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     cut = remove_repeated_windows(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters, lettered A to E, remove from each source in every order, and how much was good."""
+    judged = text_failures(read_table(spark, data_dir, "documents"), keep=["source"])
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic"))
+    return audit_filter_orders(
+        judged.join(marks.hint("merge"), "doc_id", "left"),
+        failures=dict(zip("ABCDE", map(F.col, TEXT_FAILURES), strict=True)),
+        part=F.col("source"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+        separator="",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10) -> DataFrame:
+    """The exact best matches among all vectors for those whose id is a multiple of ``query_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and what sharing it saves."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).report()

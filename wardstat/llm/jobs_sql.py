@@ -1,4 +1,4 @@
-"""What the deduplication jobs return, stated by brute force in DuckDB's SQL."""
+"""What the corpus jobs return, stated by brute force in DuckDB's SQL."""
 
 _WORDS = r"""
     texts AS (
@@ -77,3 +77,82 @@ EMBEDDING_COMPONENTS = f"""
     nodes AS (SELECT vec_id AS id FROM embeddings),
     {_GROUPS}
     SELECT id AS vec_id, n_links, root AS component_id, id = root AS kept FROM grouped"""
+
+FILTER_INTERACTIONS = f"""
+    WITH RECURSIVE {_WORDS},
+    judged AS (
+        SELECT coalesce(source, '') AS part,
+            doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+            doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic,
+            concat(
+                IF(len(words) < 200, 'A', ''),
+                IF(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                IF(100 * len(regexp_extract_all(text, '[A-Z]')) > 2 * length(text), 'C', ''),
+                IF(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+                IF(doc_id > min(doc_id) OVER (PARTITION BY coalesce(text, '')), 'E', '')
+            ) AS failed
+        FROM documents JOIN texts USING (doc_id)
+    ),
+    orders(filter_order) AS (
+        SELECT '' UNION ALL
+        SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+        WHERE NOT contains(filter_order, letter)
+    ),
+    played AS (
+        SELECT *, list_min([n FOR n IN range(1, 7) IF n = 6 OR contains(failed, filter_order[n])]) AS last_step
+        FROM judged, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5
+    ),
+    counted AS (
+        SELECT part, filter_order, step::INT AS step,
+            count(*) FILTER (last_step > step) AS kept,
+            count(*) FILTER (last_step = step) AS removed,
+            count(*) FILTER (last_step < step AND contains(failed, filter_order[step])) AS redundant,
+            count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+            count(*) FILTER (last_step = step AND is_good) AS good_lost,
+            count(*) FILTER (last_step = step AND is_toxic) AS toxic_lost
+        FROM played GROUP BY ALL
+    )
+    SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley, filter_order[step] AS filter
+    FROM counted"""
+
+NEAREST_EMBEDDINGS = """
+    WITH usable AS (
+        SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    scored AS (
+        SELECT q.vec_id AS query_id, c.vec_id,
+            coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.vector, c.vector)]), 0)::BIGINT AS score
+        FROM usable q JOIN usable c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    FROM scored QUALIFY rank <= 10"""
+
+# ``logged(conv_id, turns)``: each conversation as a list of its roles and texts.
+LOGGED_CONVERSATIONS = """
+    logged AS (
+        SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+        FROM (SELECT conv_id, turn, [coalesce(role, ''), coalesce(text, '')] AS said FROM conversations)
+        GROUP BY conv_id
+    )"""
+
+# Given ``chats(conv_id, turns)``: the rest of a query for the nodes of their trie.
+TRIE_OF_CHATS = """
+    nodes AS (
+        SELECT turns[:depth] AS path, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+            max(len(turns)) = depth AS is_leaf,
+            sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (len(turns) = depth), '')) AS ends_sha256
+        FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM chats) GROUP BY path, depth
+    ),
+    subtrees AS (
+        SELECT path[:above] AS top, count(*) FILTER (depth = above + 1) AS n_children,
+            count(*) FILTER (is_leaf) AS n_leaves,
+            coalesce(sum((n_convs - 1) * length(path[depth][2])), 0)::BIGINT AS saved_tokens
+        FROM (SELECT *, unnest(range(depth + 1)) AS above FROM nodes) GROUP BY top
+    )
+    SELECT node.conv_id, node.depth, parent.conv_id AS parent_conv_id, node.n_convs,
+        n_children, n_leaves, saved_tokens, node.ends_sha256
+    FROM nodes node JOIN subtrees ON top = node.path
+    LEFT JOIN nodes parent ON parent.depth = node.depth - 1 AND parent.path = node.path[:node.depth - 1]"""
+
+CONVERSATION_PREFIXES = f"WITH {LOGGED_CONVERSATIONS}, chats AS (FROM logged), {TRIE_OF_CHATS}"
