@@ -2,12 +2,16 @@
 
 import csv
 import random
+import re
 
 import pytest
 
 from tests.support import rows_of
+from wardstat.jobs.ingest import delivery_quarantine
 from wardstat.session import settings_in_force
+from wardstat.sources import broken_rows, csv_text
 from wardstat.sources.csv_text import read_csv_text
+from wardstat.sources.schemas import EXTRACTS, column_types
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -58,3 +62,89 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "2.txt").write_text("x|id\n")
     with pytest.raises(ValueError, match="does not have the header"):
         read_csv_text(spark, str(tmp_path), "|")
+
+
+@pytest.mark.parametrize(("line_end", "splits"), [("\n", {}), ("\r\n", TINY_SPLITS)])
+def test_each_unclosed_quote_costs_one_flagged_row(spark, tmp_path, line_end, splits):
+    rows = [(str(n), "PCR", "1,5", False) for n in range(1000)]
+    # Each opening quote is followed by another kind of quote, most of which could be taken to close it.
+    faults = {10: ("PCR", '"12'), 100: ("PCR", '"7'), 200: ("PCR", '"'), 400: ('"PCR', "3"), 500: ("PCR", '"a""b')}
+    for number, cells in (faults | {700: ("PCR", '"x'), 701: ("PCR", '"y'), 999: ("PCR", '"end')}).items():
+        rows[number] = (str(number), *cells, True)
+    rows[300] = ("300", "PCR", '5"', False)
+    lines = ["|".join(row[:3]) for row in rows]
+    for number, cells in {450: ("PCR", "a|b"), 600: ("PCR", "\nnote"), 702: ("two\nlines", "1|2|3\n4|5|6\n")}.items():
+        rows[number], lines[number] = (str(number), *cells, False), f'{number}|"{cells[0]}"|"{cells[1]}"'
+    lines[600] = lines[600].replace('"PCR"', "PCR")
+    (tmp_path / "rows.txt").write_bytes(line_end.join(["id|x|y", *lines]).encode())
+    with settings_in_force(spark, splits):
+        assert rows_of(read_csv_text(spark, str(tmp_path / "rows.txt"), "|").rows) == sorted(rows)
+
+
+def read_from_the_top(lines, width):
+    """Each row's text and whether it has an unclosed quote, by trying ever more lines at each open one."""
+
+    def scan(text):
+        state, count = "start", 1
+        for character in text:
+            if character == '"' and state != "plain":
+                state = "closed" if state == "inside" else "inside"
+            elif state != "inside":
+                state, count = ("start", count + 1) if character == "|" else ("plain", count)
+        return state == "inside", count
+
+    def last_line(first):
+        for last in range(first + 1, len(lines)):
+            if re.match(r'(?:[^"]|"")*+"[^|]', lines[last]):
+                return None
+            is_open, count = scan("\n".join(lines[first : last + 1]))
+            if not is_open:
+                return last if count == width else None
+
+    rows, first = [], 0
+    while first < len(lines):
+        last = last_line(first) if scan(lines[first])[0] else first
+        rows.append(("\n".join(lines[first : (last or first) + 1]), last is None))
+        first = (last or first) + 1
+    return rows
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_any_jumble_of_quotes_is_read_as_from_the_top(spark, tmp_path, width):
+    chance, expected = random.Random(width), []
+    for name in ("1.txt", "2.txt"):
+        lines = ["".join(chance.choices('"""||a', k=chance.randrange(5))) for _ in range(1500)]
+        lines += ["|" * (width - 1) + '"'] * 9
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        expected += read_from_the_top(lines, width)
+    with settings_in_force(spark, TINY_SPLITS):
+        scanned = spark.read.text(str(tmp_path)).selectExpr(
+            "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+        )
+        assert rows_of(broken_rows.rejoined(scanned, broken_rows.Quoting("|"), width)) == sorted(expected)
+
+
+def test_neither_a_runaway_value_nor_the_list_of_files_grows_without_bound(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(broken_rows, "MAX_RUN_ON_BYTES", 20)
+    monkeypatch.setattr(csv_text, "_LISTED_FILES", 0)
+    (tmp_path / "1.txt").write_text('id|x\n1|"a\n' + "b" * 20 + '\nc"\n')
+    (tmp_path / "2.txt").write_text('id|x\n2|"a\nb"\n')
+    (tmp_path / "3.txt").write_text("id|x\n3|a\n")
+    assert rows_of(read_csv_text(spark, str(tmp_path), "|").rows) == [
+        ("1", '"a', True),
+        ("2", "a\nb", False),
+        ("3", "a", False),
+        ("b" * 20, None, True),
+        ('c"', None, True),
+    ]
+
+
+def test_an_unclosed_quote_sends_only_its_row_to_quarantine(spark, tmp_path):
+    bodies = {"persons": ["a|19500101|1||-1"], "labs": ["a|20210601|PCR|1,5"] * 1000}
+    bodies["labs"][10] = 'a|20210601|PCR|"see note'
+    for name in EXTRACTS:
+        (tmp_path / f"{name}.txt").write_text("\n".join(["|".join(column_types(name)), *bodies.get(name, ())]))
+    verdicts = delivery_quarantine(spark, str(tmp_path), str(tmp_path / "out")).where("source = 'labs'")
+    assert rows_of(verdicts, "verdict", "row_count") == [("accepted", 999), ("malformed_row", 1)]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/tables/validated/labs/status=quarantined")
+    assert rows_of(set_aside) == [("a", "20210601", "PCR", '"see note', "malformed_row")]

@@ -1,8 +1,8 @@
 """Reading CSV of any size in parallel, whatever its line ends, even with line breaks inside quotes.
 
 Spark's own reader either tears such rows apart or gives each file to a single task. Here files are
-read as lines, which always split. One pass finds the files in which a quoted value runs over a line
-end, and only their lines are put together again.
+read as lines, which always split. One pass finds the files in which a line ends inside quotes, and
+only their lines are put together again, by ``broken_rows``.
 """
 
 import csv
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal
-from wardstat.session import scratch_table
+from wardstat.sources.broken_rows import rejoined
+from wardstat.sources.quoting import Quoting
 
-_IN_SPLIT = "OVER (PARTITION BY file, split ORDER BY place ROWS UNBOUNDED PRECEDING)"
-_THROUGH_SPLIT = "OVER (PARTITION BY file ORDER BY split ROWS UNBOUNDED PRECEDING)"
-_BEFORE_SPLIT = "OVER (PARTITION BY file ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+# If more files than this need their lines put together, all are treated so and none is listed.
+_LISTED_FILES = 1000
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,8 @@ class CsvText:
     """A file or folder of CSV, untyped.
 
     ``rows`` has the text under header ``n`` as ``c<n>``, and ``ragged`` if a row has too few or too
-    many values. Nothing is trimmed, and only an empty value without quotes is null.
+    many values, or a quote that is never closed. Such a quote is read as text and harms no other row.
+    Nothing is trimmed, and only an empty value without quotes is null.
     """
 
     headers: list[str]
@@ -37,81 +38,29 @@ def read_csv_text(spark: SparkSession, path: str, separator: str) -> CsvText:
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
     )
-    first = lines.select("line").first()
+    first, quoting = lines.select("line").first(), Quoting(separator)
     header = first.line.removesuffix("\r") if first else ""
+    headers = next(csv.reader([header], delimiter=separator), [])
     is_header = f"line IN ({literal(header)}, {literal(header)} || char(13))"
-    runs_over = _ends_inside_quotes("line", separator)
-    per_file = lines.groupBy("file").agg(F.expr(f"any({is_header}) AS headed"), F.expr(f"any({runs_over}) AS broken"))
-    notable = per_file.where("broken OR NOT headed").collect()
-    if strangers := [row.file for row in notable if not row.headed]:
-        raise ValueError(f"{strangers[0]} does not have the header {header!r}")
-    records = lines.select("line")
+    facts = F.expr(f"any({is_header}) AS headed"), F.expr(f"any({quoting.ends_inside('line')}) AS broken")
+    per_file = lines.groupBy("file").agg(*facts)
+    notable = per_file.where("broken OR NOT headed").orderBy("headed").head(_LISTED_FILES + 1)
+    if notable and not notable[0].headed:
+        raise ValueError(f"{notable[0].file} does not have the header {header!r}")
+    is_broken = F.col("file").isin([row.file for row in notable]) | F.lit(len(notable) > _LISTED_FILES)
+    records = lines.where(~is_broken).selectExpr("line", "FALSE AS unclosed")
     if notable:
-        is_broken = F.col("file").isin([row.file for row in notable])
-        records = lines.where(~is_broken).select("line").union(_rejoined(lines.where(is_broken), separator))
-    headers = next(csv.reader([header], delimiter=separator), [])
+        records = records.union(rejoined(lines.where(is_broken), quoting, len(headers)))
     body = records.where(f"NOT {is_header} AND line NOT IN ('', char(13))")
-    return CsvText(headers, header.startswith('"'), _values(body, len(headers), separator))
-
-
-def _ends_inside_quotes(text: str, separator: str) -> str:
-    """The condition that text, read from the start of a row, stops within a quoted value.
-
-    A quote counts only at the start of a value, so a stray inch mark opens nothing.
-    """
-    mark = f"\\x{{{ord(separator):x}}}"
-    in_quotes = '"(?:[^"]++|"")*+'
-    value = f'(?:{in_quotes}"|(?!"))[^{mark}]*+'
-    pattern = f"\\A(?:{value}{mark})*+{in_quotes}\\z"
-    return f"""(contains({text}, '"') AND {text} RLIKE {literal(pattern)})"""
-
-
-def _rejoined(lines: DataFrame, separator: str) -> DataFrame:
-    """Whole rows, from lines of which some end inside quotes.
-
-    A line either passes the state "inside quotes" on, flips it, or sets it whatever it was. These
-    effects are composed within each file split and then from split to split, so no task sees more
-    than a split. The state after a line is the last one set, plus the flips since.
-    """
-    from_outside, from_inside = (_ends_inside_quotes(text, separator) for text in ("line", """('"' || line)"""))
-    effects = scratch_table(
-        lines.selectExpr("*", "monotonically_increasing_id() AS place")
-        .selectExpr("*", f"int({from_outside}) AS opens", f"int({from_inside}) AS stays_open")
-        .selectExpr("*", f"sum(int(opens > stays_open)) {_IN_SPLIT} AS flips")
-        .selectExpr("*", f"last(IF(opens = stays_open, opens - flips, NULL), TRUE) {_IN_SPLIT} AS base")
-        .drop("opens", "stays_open")
-    )
-    states = (
-        effects.groupBy("file", "split")
-        .agg(F.expr("max(flips) AS own_flips"), F.expr("max_by(base, place) AS own_base"))
-        .selectExpr("*", f"sum(own_flips) {_THROUGH_SPLIT} - own_flips AS before")
-        .selectExpr("file", "split", f"coalesce(last(own_base - before, TRUE) {_BEFORE_SPLIT}, 0) + before AS entry")
-    )
-    marked = effects.join(states, ["file", "split"]).selectExpr(
-        "file", "split", "place", "line", "entry", "pmod(coalesce(base, entry) + flips, 2) = 1 AS unfinished"
-    )
-    continues = "coalesce(lag(unfinished) OVER (PARTITION BY file, split ORDER BY place), pmod(entry, 2) = 1)"
-    marked = marked.withColumn("continues", F.expr(continues))
-    pieces = marked.where("unfinished OR continues")
-    earlier_rows = (
-        pieces.groupBy("file", "split")
-        .agg(F.expr("count_if(NOT continues) AS begun"))
-        .selectExpr("file", "split", f"sum(begun) {_THROUGH_SPLIT} - begun AS earlier")
-    )
-    whole = (
-        pieces.join(earlier_rows, ["file", "split"])
-        .selectExpr("*", f"earlier + count_if(NOT continues) {_IN_SPLIT} AS row_no")
-        .groupBy("file", "row_no")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(split, place, line))).line, char(10)) AS line"))
-    )
-    return marked.where("NOT (unfinished OR continues)").select("line").union(whole.select("line"))
+    return CsvText(headers, header.startswith('"'), _values(body, len(headers), quoting))
 
 
-def _values(records: DataFrame, width: int, separator: str) -> DataFrame:
+def _values(records: DataFrame, width: int, quoting: Quoting) -> DataFrame:
     names = [f"c{number}" for number in range(width)]
     schema = ", ".join(f"{name} string" for name in [*names, "rest"])
     # No text is U+FFFF, so a quoted empty value stays empty.
-    options = {"sep": separator, "escape": '"', "nullValue": "\uffff", "columnNameOfCorruptRecord": "rest"}
-    bare = F.expr("IF(endswith(line, char(13)), left(line, length(line) - 1), line)")
-    parsed = records.select(F.from_csv(bare, schema, options).alias("row"))
-    return parsed.selectExpr(*(f"row.{name}" for name in names), "row.rest IS NOT NULL AS ragged")
+    options = {"sep": quoting.separator, "escape": '"', "nullValue": "\uffff", "columnNameOfCorruptRecord": "rest"}
+    bare = records.withColumn("line", F.expr("IF(endswith(line, char(13)), left(line, length(line) - 1), line)"))
+    readable = F.expr(f"IF(unclosed, {quoting.with_unclosed_quote_as_text('line')}, line)")
+    parsed = bare.select("unclosed", F.from_csv(readable, schema, options).alias("row"))
+    return parsed.selectExpr(*(f"row.{name}" for name in names), "unclosed OR row.rest IS NOT NULL AS ragged")

@@ -24,7 +24,8 @@ def read_delimited(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The columns of one table as the text that was delivered, and whether each row is ``malformed``.
 
     Columns are found by their header, which may be the registry's own; others are skipped. Empty
-    text is null. A malformed row has too few or too many values, or one that its type cannot hold.
+    text is null. A malformed row has too few or too many values, a quote that is never closed, or a
+    value that its type cannot hold.
     """
     text, types = read_csv_text(spark, path, _separator(name)), column_types(name)
     places = {REGISTRY_HEADERS.get(header, header): number for number, header in enumerate(text.headers)}
