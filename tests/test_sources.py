@@ -1,5 +1,6 @@
 """Delimited files, staging, the store and upserts."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -9,6 +10,8 @@ from tests.support import day, note, rows_of, write_table
 from wardstat.jobs.cohort import cohort_build, cohort_csv_import, study_cohort
 from wardstat.jobs.ingest import ingest_extracts, resume_staged_extracts
 from wardstat.plans.protocol import Protocol
+from wardstat.session import settings_in_force
+from wardstat.sources import files
 from wardstat.sources.delimited import file_name, write_delimited
 from wardstat.sources.keyed_table import KeyedTable
 from wardstat.sources.registry import Registry
@@ -141,6 +144,59 @@ def test_jobs_share_one_ingest_until_a_file_changes(spark, odd_delivery, tmp_pat
     assert cohort_build(spark, delivery, store.root).isEmpty()
 
 
+def test_a_fingerprint_costs_the_same_calls_for_any_number_of_files(spark, tmp_path, monkeypatch):
+    for name, count in (("few", 3), ("many", 1500)):
+        for number in range(count):
+            (tmp_path / name / f"day={number % 50}").mkdir(parents=True, exist_ok=True)
+            (tmp_path / name / f"day={number % 50}" / f"{number}.txt").write_text("row")
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **given: commands.append(text) or send(text, **given))
+
+    def calls(name):
+        commands.clear()
+        files.fingerprints(spark, [str(tmp_path / name)])
+        return sum(command.startswith("c\n") for command in commands)
+
+    assert 0 < calls("few") >= calls("many")
+
+
+def test_a_fingerprint_follows_every_change_but_not_the_order_of_listing(spark, tmp_path):
+    def state():
+        (digest,) = files.fingerprints(spark, [str(tmp_path)])
+        return digest
+
+    def write(name, text, second):
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (second, second))
+
+    (tmp_path / "late").mkdir()
+    states = [state()]
+    for change in (("a", "x", 1), ("late/b", "y", 2), ("late/b", "yy", 2), ("late/b", "zz", 3)):
+        write(*change)
+        states.append(state())
+    (tmp_path / "a").rename(tmp_path / "c")
+    states.append(state())
+    assert None not in states and len(set(states)) == len(states)
+    write("_SUCCESS", "done", 4)
+    with settings_in_force(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        paths = [f"{tmp_path}/absent", f"{tmp_path}/[cl]*", str(tmp_path), f"{tmp_path}/x*"]
+        assert files.fingerprints(spark, paths) == [None, states[-1], states[-1], None]
+
+
+def test_one_replaced_file_among_many_forces_an_ingest(spark, tmp_path, store):
+    def start():
+        staging = stage_extracts(Registry(spark, paths={"doses": tmp_path / "doses"}), store, ["doses"])
+        return staging.action, staging.tables["doses"].count()
+
+    (tmp_path / "doses").mkdir()
+    for number in range(40):
+        (tmp_path / "doses" / f"{number}.txt").write_text(f"id|dose_date\n{number}|20210601\n")
+    assert [start(), start()] == [("ingested", 40), ("reused", 40)]
+    (tmp_path / "doses" / "17.txt").write_text("id|dose_date\n18|20210601\n")
+    assert [start(), start()] == [("ingested", 39), ("reused", 39)]
+
+
 def test_only_a_store_without_a_root_ends_with_the_application(spark, store):
     def is_removed_at_exit(folder):
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -1,10 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,18 +34,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """A digest of the names, sizes and times of a file or a folder's files; None if it does not exist."""
-    system, location = _locate(spark, path)
-
-    def entries(place: object) -> Iterator[tuple[str, int, int]]:
-        for entry in system.listStatus(place):
-            if entry.isDirectory():
-                yield from entries(entry.getPath())
-            else:
-                yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
-
-    return hashlib.sha256(repr(sorted(entries(location))).encode()).hexdigest() if system.exists(location) else None
+def fingerprints(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """Per file, folder or pattern, a digest of the names, sizes and times of its files; None if nothing is there.
+
+    All folders are read in one job, in which tasks hash the files and only the sums come back. So the
+    order of a listing does not matter, and the application makes no call for any file in a folder. What
+    Spark's readers skip does not count: empty files, and names that begin with a dot or an underscore.
+    """
+    facts: dict[int, tuple] = {}
+    listings = []
+    for number, path in enumerate(paths):
+        system, location = _locate(spark, path)
+        matches = system.globStatus(location) or ()
+        if len(matches) == 1 and (file := matches[0]).isFile():
+            facts[number] = file.getPath().toString(), file.getLen(), file.getModificationTime()
+        elif matches:
+            facts[number] = ()
+            listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+            listings.append(listing.selectExpr(f"{number} AS number", "path", "length", "modificationTime"))
+    if listings:
+        hashes = (f"cast(xxhash64({seed}, path, length, modificationTime) AS decimal(20))" for seed in range(2))
+        entries = reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
+        sums = entries.groupBy("number").agg(*(F.expr(f"sum({each})") for each in hashes))
+        facts |= {row.number: row[1:] for row in sums.collect()}
+    return [hashlib.sha256(repr(facts[n]).encode()).hexdigest() if n in facts else None for n in range(len(paths))]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

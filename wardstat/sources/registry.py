@@ -36,6 +36,7 @@ class Registry:
         self.spark = spark
         self.folder = folder and str(folder).rstrip("/")
         self._paths = {name: str(path).rstrip("/") for name, path in (paths or {}).items()}
+        self._fingerprints: dict[str, str | None] = {}
         self._texts: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
 
@@ -52,8 +53,10 @@ class Registry:
         return f"{self.folder}/{name + '.parquet' if name + '.parquet' in self._file_names else file_name(name)}"
 
     def fingerprint(self, *names: str) -> tuple[str | None, ...]:
-        """Per table, a value that changes when any of its files does; None if it has none."""
-        return tuple(files.fingerprint(self.spark, self.path(name)) for name in names)
+        """Per table, a digest of its files as they were when first asked for; None if it has none."""
+        unseen = [name for name in names if name not in self._fingerprints]
+        self._fingerprints.update(zip(unseen, files.fingerprints(self.spark, list(map(self.path, unseen)))))
+        return tuple(self._fingerprints[name] for name in names)
 
     def as_delivered(self, name: str) -> DataFrame:
         """A table without any conversion, and whether each of its rows is ``malformed``."""
