@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wardstat.functions.dates import registry_date
 from wardstat.functions.sql import literal, quoted
 from wardstat.functions.text import decimal_number, trimmed, usable_measurement
-from wardstat.operators.joins import broadcast_dictionary, salted_join, sifted
+from wardstat.operators.bloom import sifted
+from wardstat.operators.joins import broadcast_dictionary, salted_join
 from wardstat.operators.shaping import drop_unknown
 from wardstat.session import scratch_table
 
