@@ -7,12 +7,15 @@ import pytest
 from tests.support import TINY_LIMITS, assert_same_rows, day, duckdb_over, rows_of
 from wardstat.jobs import audits, centers, cohort, cohort_sql, labs, stays, survival
 from wardstat.operators import correlation
+from wardstat.operators.joins import TASK_ROWS_SETTING
 from wardstat.operators.transfers import resolve_transfers
 from wardstat.plans import cohort as cohort_plan
 from wardstat.plans.cohort import Cohort, gather_candidates
 from wardstat.session import scratch_table, settings_in_force
+from wardstat.sources.buckets import Bucketing
 from wardstat.sources.registry import Registry
-from wardstat.sources.staging import staged_rows
+from wardstat.sources.staging import staged_registry, staged_rows
+from wardstat.sources.store import Store
 
 NO_MERGING = TINY_LIMITS | {"spark.sql.adaptive.enabled": "false"}
 
@@ -67,14 +70,53 @@ def test_a_job_builds_only_the_columns_it_names(spark, odd_delivery, plan, monke
 
 def test_staging_shuffles_the_labs_once(spark, odd_delivery, plan):
     extract = Registry(spark, odd_delivery).checked("labs")
-    staged = staged_rows(extract, "labs")
+    staged = staged_rows(extract, "labs", Bucketing.for_tables([extract], "id"))
     assert len(re.findall(r"\(\d+\) Exchange", plan(staged))) == 1
     with settings_in_force(spark, NO_MERGING):
-        split = staged_rows(extract, "labs")
+        split = staged_rows(extract, "labs", Bucketing.for_tables([extract], "id"))
         assert rows_of(split) == rows_of(staged)
         assert split.where("id = 'hot'").selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+def test_the_cohort_is_built_from_stages_without_shuffling_them(spark, odd_delivery, tmp_path, plan):
+    folder = str(tmp_path / "a 100% odd name")
+    staged_registry(Registry(spark, odd_delivery), Store(spark, folder))
+    later = spark.newSession()
+    with settings_in_force(later, NO_MERGING):
+        reused = staged_registry(Registry(later, odd_delivery), Store(later, folder))
+        candidates = gather_candidates(reused, with_labs=True)
+        text = plan(candidates)
+        assert rows_of(candidates) == rows_of(gather_candidates(Registry(spark, odd_delivery), with_labs=True))
+    assert text.count("Bucketed: true") == 5
+    assert not re.search(r"hashpartitioning\(_?id#", text)
+    assert not spark.catalog.listTables()
+
+
+def test_a_catch_all_id_is_staged_and_read_by_many_tasks(spark, small_delivery, tmp_path, plan):
+    rows = Registry(spark, small_delivery).raw("labs")
+    catch_all, size = rows.groupBy("id").count().orderBy("count", ascending=False).first()
+    with settings_in_force(spark, NO_MERGING | {TASK_ROWS_SETTING: str(size - 1)}):
+        staged = staged_registry(Registry(spark, small_delivery), Store(spark, str(tmp_path)))
+        others, hot = staged.parts
+        tasks = hot["labs"].selectExpr("id", "spark_partition_id() AS task").toPandas()
+        assert set(tasks["id"]) == {catch_all} and tasks["task"].value_counts().max() < size / 2
+        assert not re.search(r"hashpartitioning\(_?id#", plan(gather_candidates(others, with_labs=True)))
+        assert f"Not(EqualTo(id,{catch_all}))" in plan(others["labs"])
+        found = rows_of(gather_candidates(staged, with_labs=True))
+    assert found == rows_of(gather_candidates(Registry(spark, small_delivery), with_labs=True))
+
+
+@pytest.mark.parametrize("hot_key", ["it's", None])
+def test_buckets_lose_no_row_whatever_key_is_hot(spark, table, tmp_path, hot_key):
+    rows = table([(key, 1) for key in (*"abcd", "it's", None, *[hot_key] * 50)], "id string, n int")
+    with settings_in_force(spark, TINY_LIMITS):
+        bucketing = Bucketing.for_tables([rows], "id")
+    bucketing.write(bucketing.deal(rows), str(tmp_path))
+    others, hot = bucketing.open(spark.read.parquet(str(tmp_path)), str(tmp_path))
+    assert rows_of(hot) == [(hot_key, 1)] * 51
+    assert rows_of(others.union(hot)) == rows_of(rows)
+
+
 def test_only_the_results_of_the_nearest_day_are_shuffled(spark, odd_delivery, plan):
     tree = plan(labs.admission_labs_nearest(spark, odd_delivery)).split("\n\n")[0]
     sieve_to_labs = tree[tree.index("BroadcastHashJoin LeftSemi") :].split("Scan parquet")[0]

@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.support import day, note, rows_of, write_table
-from wardstat.jobs.cohort import cohort_build, cohort_csv_import, study_cohort
+from wardstat.jobs.cohort import (
+    cohort_build,
+    cohort_csv_import,
+    cohort_impute_labs,
+    cohort_refresh_upsert,
+    study_cohort,
+)
 from wardstat.jobs.ingest import ingest_extracts, resume_staged_extracts
 from wardstat.plans.protocol import Protocol
 from wardstat.session import settings_in_force
@@ -144,6 +150,11 @@ def test_jobs_share_one_ingest_until_a_file_changes(spark, odd_delivery, tmp_pat
     assert cohort_build(spark, delivery, store.root).isEmpty()
 
 
+@pytest.mark.parametrize("job", [study_cohort, cohort_impute_labs, cohort_refresh_upsert])
+def test_later_cohort_jobs_take_a_path_per_extract(spark, odd_delivery, empty_delivery, job):
+    assert job(spark, odd_delivery, paths={"admissions": f"{empty_delivery}/admissions.parquet"}).isEmpty()
+
+
 def test_a_fingerprint_costs_the_same_calls_for_any_number_of_files(spark, tmp_path, monkeypatch):
     for name, count in (("few", 3), ("many", 1500)):
         for number in range(count):

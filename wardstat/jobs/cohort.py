@@ -60,9 +60,10 @@ def cohort_impute_labs(
     data_dir: str,
     output_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
+    paths: Paths = None,
 ) -> DataFrame:
     """Fill the cohort's missing lab values from the other labs, and store the imputed cohort."""
-    cohort = Cohort.read(spark, data_dir, protocol, with_labs=True).table
+    cohort = Cohort.read(spark, data_dir, protocol, with_labs=True, paths=paths).table
     imputed = store_imputed_cohort(Store(spark, output_dir).variant(with_labs=True, imputed=True), cohort)
     return imputed.selectExpr("id", "cells_imputed", *LABS)
 
@@ -72,17 +73,18 @@ def study_cohort(
     data_dir: str,
     output_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
+    paths: Paths = None,
 ) -> DataFrame:
     """Correct the stored cohort for analysis, building it first if ``output_dir`` has none.
 
     The waves before any vaccine go, and hospital and province move to a separate annex. A stored
     cohort of another protocol, or of other files than those now in ``data_dir``, is refused.
     """
-    registry, store = Registry(spark, data_dir), Store(spark, output_dir)
+    registry, store = Registry(spark, data_dir, paths), Store(spark, output_dir)
     if store.completed_at("cohort") is None and store.variant(with_labs=True).completed_at("cohort") is not None:
         store = store.variant(with_labs=True)
     if store.completed_at("cohort") is None:
-        store.save("cohort", Cohort.read(spark, data_dir, protocol).table)
+        store.save("cohort", Cohort.read(spark, data_dir, protocol, paths=paths).table)
         seal_cohort(store, protocol, delivery_state(registry, with_labs=False))
     return store_study_cohort(store, load_cohort(store, registry, protocol))
 
@@ -155,7 +157,8 @@ def cohort_refresh_upsert(
     data_dir: str,
     output_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
+    paths: Paths = None,
 ) -> DataFrame:
     """Merge a newer delivery into the cohort kept in ``output_dir``, and list what changed."""
-    cohort = Cohort.read(spark, data_dir, protocol).table
+    cohort = Cohort.read(spark, data_dir, protocol, paths=paths).table
     return refresh_cohort(Store(spark, output_dir), cohort)

@@ -22,7 +22,6 @@ TASK_ROWS_SETTING = "spark.wardstat.taskRows"
 
 _INLINE_KEYS = 1000
 _DICTIONARY_BYTES = 4 * 2**20
-_SIEVE_WORDS = 2**20
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -100,29 +99,3 @@ def salted_join(
     )
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt", "_shares")
-
-
-def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most rows whose ``keys`` are not among those of ``wanted``, and no other.
-
-    The wanted keys set bits in a table of fixed size, which bounds the broadcast. Beyond some tens
-    of millions of keys it fills up and lets ever more rows through.
-    """
-    bit = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {64 * _SIEVE_WORDS})"
-    words = wanted.groupBy(F.expr(f"{bit} DIV 64 AS _word"))
-    sieve = words.agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS _bits"))
-    is_set = F.expr(f"{bit} DIV 64 = _word AND getbit(_bits, int({bit} % 64)) = 1")
-    return rows.join(F.broadcast(sieve), is_set, "left_semi")
-
-
-def distinct_by_key(rows: DataFrame, key: str, summing: Sequence[str]) -> DataFrame:
-    """Each distinct row once, with the sums of ``summing``, and the rows of a ``key`` side by side.
-
-    Every row is shuffled once: by its key, or, if that key is too hot for a task, by all its columns.
-    """
-    columns, sums = rows.drop(*summing).columns, [F.sum(quoted(name)).alias(name) for name in summing]
-    sizes = rows.groupBy(quoted(key)).agg(F.expr("count(*) AS _rows")).where(f"_rows > {task_rows(rows.sparkSession)}")
-    hottest = [literal(value) for value, _ in sizes.orderBy(F.desc("_rows")).head(_INLINE_KEYS)]
-    is_hot = f"coalesce({quoted(key)} IN ({', '.join(hottest)}), {quoted(key)} IS NULL)" if hottest else "FALSE"
-    together = rows.where(f"NOT {is_hot}").repartition(quoted(key)).groupBy(*columns).agg(*sums)
-    return together.union(rows.where(is_hot).groupBy(*columns).agg(*sums)) if hottest else together

@@ -16,7 +16,7 @@ from wardstat.operators.labs import LabHistory, with_baseline_labs
 from wardstat.operators.outcomes import faulty_death, with_outcome
 from wardstat.operators.outliers import winsorised_columns
 from wardstat.operators.periods import with_wave
-from wardstat.operators.shaping import arrange
+from wardstat.operators.shaping import arrange, stack_tables
 from wardstat.operators.stays import latest_stays, link_persons, tidy_stays
 from wardstat.plans.protocol import (
     COHORT_COLUMNS,
@@ -27,7 +27,7 @@ from wardstat.plans.protocol import (
     Protocol,
 )
 from wardstat.session import scratch_table
-from wardstat.sources.registry import Registry
+from wardstat.sources.registry import Paths, Registry
 from wardstat.sources.store import Store
 
 _CANDIDATES = "candidates"
@@ -57,8 +57,11 @@ def gather_candidates(
     """Every admitted id, with all the facts that the eligibility rules and the analyses need.
 
     This is the only pass over the extracts. Each is reduced to one row per patient and shuffled by
-    ``id``, so the joins share one partitioning and cannot be skewed.
+    ``id``, so the joins share one partitioning and cannot be skewed. Staged extracts have that
+    partitioning already, and only the few summaries of their hot ids are shuffled.
     """
+    if registry.parts:
+        return stack_tables(gather_candidates(part, protocol, with_labs=with_labs) for part in registry.parts)
     rows = last_stays(registry, protocol)
     if with_labs:
         rows = with_baseline_labs(rows, lab_history(registry), LABS, days_after=protocol.lab_days_after)
@@ -143,14 +146,18 @@ class Cohort:
         *,
         with_labs: bool = False,
         needing: Collection[str] | None = None,
+        paths: Paths = None,
     ) -> "Cohort":
-        """The cohort in ``data_dir``: a delivery, or an output folder in which one has been built."""
+        """The cohort in ``data_dir``: a delivery, or an output folder in which one has been built.
+
+        Given ``paths`` for some of its tables, it is always taken for a delivery.
+        """
         main = Store(spark, data_dir)
         lab_variants = [main.variant(with_labs=True, imputed=imputed) for imputed in (False, True)]
         stores = [*lab_variants, main] if with_labs else [main, *lab_variants]
         built = next((store for store in stores if store.completed_at(_CANDIDATES) is not None), None)
-        if built is None:
-            return cls.build(Registry(spark, data_dir), protocol, with_labs=with_labs, needing=needing)
+        if built is None or paths:
+            return cls.build(Registry(spark, data_dir, paths), protocol, with_labs=with_labs, needing=needing)
         if not built.is_sealed(_CANDIDATES, _gather_settings(protocol), [_CANDIDATES]):
             raise ValueError(f"the cohort in {data_dir} was built with other thresholds")
         gathered = built.load(_CANDIDATES)

@@ -1,7 +1,7 @@
 """One delivery of the health registry: five extracts, a wave calendar and the dictionaries."""
 
 import copy
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,7 @@ class Registry:
             raise ValueError(f"no table is called {', '.join(unknown)}; choose from {', '.join(SCHEMAS)}")
         self.spark = spark
         self.folder = folder and str(folder).rstrip("/")
+        self.parts: list[Registry] = []
         self._paths = {name: str(path).rstrip("/") for name, path in (paths or {}).items()}
         self._fingerprints: dict[str, str | None] = {}
         self._texts: dict[str, DataFrame] = {}
@@ -83,8 +84,12 @@ class Registry:
     def __getitem__(self, name: str) -> DataFrame:
         return self._replaced[name] if name in self._replaced else typed(self.raw(name), name)
 
-    def replacing(self, tables: Mapping[str, DataFrame]) -> "Registry":
-        """This delivery with some typed tables taken from elsewhere, such as a staging area."""
+    def replacing(self, tables: Mapping[str, DataFrame], parts: Sequence[Mapping[str, DataFrame]] = ()) -> "Registry":
+        """This delivery with some typed tables taken from elsewhere, such as a staging area.
+
+        ``parts`` may hold the same tables once more, split into sets of patients that are best worked on apart.
+        """
         other = copy.copy(self)
         other._replaced = {**self._replaced, **tables}
+        other.parts = [self.replacing(part) for part in parts]
         return other

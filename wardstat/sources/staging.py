@@ -1,8 +1,13 @@
-"""Staging: typing and deduplicating the extracts once, so that later runs can start from tables."""
+"""Staging: typing and deduplicating the extracts once, so that later runs can start from tables.
+
+All extracts of one ingest are stored in the same buckets of ``id``, so the cohort is built from them
+without another shuffle.
+"""
 
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
@@ -11,10 +16,10 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.dates import is_blank_date
 from wardstat.functions.sql import literal
-from wardstat.operators.joins import distinct_by_key
 from wardstat.operators.shaping import stack_tables
 from wardstat.session import run_together
 from wardstat.sources import files
+from wardstat.sources.buckets import Bucketing
 from wardstat.sources.registry import Registry, typed
 from wardstat.sources.schemas import DATE_COLUMNS, EVENT_EXTRACTS, EXTRACTS
 from wardstat.sources.store import STAGED, Store
@@ -45,22 +50,22 @@ def staged_name(source: str) -> str:
     return f"{STAGED}/{source}"
 
 
-def staged_rows(checked: DataFrame, name: str) -> DataFrame:
-    """A source with real dates and each event once, beside the tallies of the rows behind it."""
+def staged_rows(checked: DataFrame, name: str, bucketing: Bucketing | None) -> DataFrame:
+    """A source with real dates, beside the tallies of the rows behind it; if dealt to buckets, with each event once."""
     dates, columns = DATE_COLUMNS.get(name, ()), checked.drop("malformed").columns
     blanks = {f"_blank_{column}": is_blank_date(column) for column in dates}
     bad_date = " OR ".join(f"({column} IS NULL AND NOT _blank_{column})" for column in dates)
     tallies = map("bigint({}) AS {}".format, ("1", bad_date or "0", "malformed"), _TALLIES)
     rows = typed(checked.withColumns(blanks), name).selectExpr(*columns, *tallies)
-    # Stored together, a patient's rows combine before later shuffles.
-    return distinct_by_key(rows, "id", summing=_TALLIES) if name in EVENT_EXTRACTS else rows
+    return bucketing.deal(rows, merging=_TALLIES if name in EVENT_EXTRACTS else ()) if bucketing else rows
 
 
-def _ingest_one(registry: Registry, store: Store, name: str) -> Ingested:
+def _ingest_one(store: Store, name: str, checked: DataFrame, bucketing: Bucketing | None) -> Ingested:
     # Counted after the shuffle, in the stage that writes, where a retried task counts only once.
     seen = Observation()
-    rows = staged_rows(registry.checked(name), name).observe(seen, *(F.sum(each).alias(each) for each in _TALLIES))
-    result = Ingested(store.save(staged_name(name), rows.drop(*_TALLIES)), *(seen.get[each] or 0 for each in _TALLIES))
+    rows = staged_rows(checked, name, bucketing).observe(seen, *(F.sum(each).alias(each) for each in _TALLIES))
+    save = partial(store.save_in_buckets, bucketing=bucketing) if bucketing else store.save
+    result = Ingested(save(staged_name(name), rows.drop(*_TALLIES)), *(seen.get[each] or 0 for each in _TALLIES))
     if result.malformed_rows:
         log.warning("%s has %d malformed rows, whose unreadable values are null", name, result.malformed_rows)
     return result
@@ -70,41 +75,60 @@ def _manifest_path(store: Store) -> str:
     return store.main.path("done", "staging.json")
 
 
+def _manifest(store: Store) -> dict:
+    """What the last complete ingest recorded: the state of its ``sources``, and their ``bucketing``."""
+    try:
+        return json.loads(files.read_text(store.spark, _manifest_path(store)) or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
+def _states(registry: Registry, store: Store, names: Sequence[str]) -> dict[str, list]:
+    sources = zip(names, registry.fingerprint(*names), strict=True)
+    return {name: [fingerprint, store.completed_at(staged_name(name))] for name, fingerprint in sources}
+
+
 def ingest(registry: Registry, store: Store, names: Sequence[str]) -> dict[str, Ingested]:
     """Stage the named sources with real dates and without repeated events.
 
     A malformed row or one with a malformed date stays, with what cannot be read as null, and is
     counted in the ``ingest`` note. Last comes a manifest of which files went into which tables.
     """
-    deliveries = registry.fingerprint(*names)
-    actions = (partial(_ingest_one, registry, store, name) for name in names)
+    # Taken first, so that a file which changes while it is read does not pass for staged.
+    registry.fingerprint(*names)
+    checked = dict(zip(names, run_together(registry.spark, *(partial(registry.checked, name) for name in names))))
+    extracts = [rows for name, rows in checked.items() if name in EXTRACTS]
+    bucketing = Bucketing.for_tables(extracts, "id") if extracts else None
+    actions = (
+        partial(_ingest_one, store, name, rows, bucketing if name in EXTRACTS else None)
+        for name, rows in checked.items()
+    )
     results = dict(zip(names, run_together(registry.spark, *actions), strict=True))
     store.main.note("ingest", {name: dict(zip(_TALLIES, result[1:], strict=True)) for name, result in results.items()})
-    manifest = {name: [source, store.completed_at(staged_name(name))] for name, source in zip(names, deliveries)}
+    manifest = {"sources": _states(registry, store, names), "bucketing": bucketing and asdict(bucketing)}
     files.write_text(store.spark, _manifest_path(store), json.dumps(manifest))
     return results
 
 
-def _is_staged(registry: Registry, store: Store, names: Sequence[str]) -> bool:
-    try:
-        manifest = json.loads(files.read_text(store.spark, _manifest_path(store)) or "{}")
-    except json.JSONDecodeError:
-        return False
-    return all(
-        manifest.get(name) == [*registry.fingerprint(name), store.completed_at(staged_name(name))] for name in names
-    )
-
-
 def stage_extracts(registry: Registry, store: Store, names: Sequence[str] = EXTRACTS) -> Staging:
     """Reuse the named extracts if the last ingest, by any job, completed them; else ingest them all.
 
     Tables of different runs are never mixed, and none is reused once a file behind it has changed.
     """
-    if _is_staged(registry, store, names):
+    recorded = _manifest(store).get("sources", {})
+    if all(recorded.get(name) == state for name, state in _states(registry, store, names).items()):
         return Staging({name: store.load(staged_name(name)) for name in names}, "reused")
     return Staging({name: result.table for name, result in ingest(registry, store, names).items()}, "ingested")
 
 
+def staged_registry(registry: Registry, store: Store, names: Sequence[str] = EXTRACTS) -> Registry:
+    """The delivery with the named extracts staged, and split into the ``parts`` that their buckets allow."""
+    tables = stage_extracts(registry, store, names).tables
+    bucketing = Bucketing(**_manifest(store)["bucketing"])
+    opened = (store.open_buckets(staged_name(name), table, bucketing) for name, table in tables.items())
+    return registry.replacing(tables, parts=[dict(zip(tables, part)) for part in zip(*opened)])
+
+
 def staged_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``source``, its ``rows_staged`` and distinct ``patients``, null if it has no ids."""
     return stack_tables(

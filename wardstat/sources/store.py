@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from wardstat.functions.sql import literal, quoted
 from wardstat.session import fresh_folder
 from wardstat.sources import files
+from wardstat.sources.buckets import Bucketing
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +87,17 @@ class Store:
         log.info("wrote %s", folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def save_in_buckets(self, name: str, dealt: DataFrame, bucketing: Bucketing) -> DataFrame:
+        """Like ``save``, for rows that ``bucketing`` has dealt."""
+        folder = self._table_folder(name)
+        bucketing.write(dealt, folder)
+        log.info("wrote %s in %d buckets", folder, bucketing.buckets)
+        return self.spark.read.schema(dealt.schema).parquet(folder)
+
+    def open_buckets(self, name: str, stored: DataFrame, bucketing: Bucketing) -> list[DataFrame]:
+        """The ``stored`` rows of ``save_in_buckets``, in the parts of ``Bucketing.open``."""
+        return bucketing.open(stored, self._table_folder(name))
+
     def save_summary(self, name: str, summary: DataFrame) -> DataFrame:
         """Like ``save``, for a table of results whose size does not depend on the data: one file."""
         return self.save(name, summary.coalesce(1)).coalesce(1)
