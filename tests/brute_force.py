@@ -76,6 +76,23 @@ def cumulative_hazard(risk, time, died, days) -> np.ndarray:
     return np.array([sum(step for t, step in steps.items() if t <= day) for day in days])
 
 
+def hazard_errors(x, time, died, strata, coef) -> dict[tuple, tuple[float, float]]:
+    """Per stratum and time, the cumulative hazard at x = 0 and its standard error, from every single risk set."""
+    x, time, died, strata = np.asarray(x, float), np.asarray(time), np.asarray(died) == 1, np.asarray(strata)
+    risk, covariance, found = np.exp(x @ coef), np.linalg.inv(efron(x, time, died, strata, coef)[2]), {}
+    for stratum in np.unique(strata):
+        hazard, variance, slope = 0.0, 0.0, np.zeros(len(coef))
+        for t in np.unique(time[strata == stratum]):
+            at_risk = (strata == stratum) & (time >= t)
+            dying = at_risk & died & (time == t)
+            for k in range(dying.sum()):
+                weights = risk * (at_risk - k / dying.sum() * dying)
+                hazard, variance = hazard + 1 / weights.sum(), variance + 1 / weights.sum() ** 2
+                slope = slope + weights @ x / weights.sum() ** 2
+            found[stratum, t] = hazard, np.sqrt(variance + slope @ covariance @ slope)
+    return found
+
+
 def concordance_counts(score, time, died) -> tuple[int, int, int]:
     """The concordant, discordant and tied pairs, by looking at each pair."""
     score, time, died = np.asarray(score), np.asarray(time), np.asarray(died) == 1

@@ -116,6 +116,20 @@ def test_stratified_model_and_what_it_predicts(run, design):
         np.testing.assert_allclose(curve["cum_hazard"], hazard, rtol=1e-7)
 
 
+def test_limits_of_both_stratified_models(run, design):
+    limits = run(models.cox_survival_limits).set_index(["analysis", "stratum", "followup_day"]).sort_index()
+    classified = design[design["stratum"] != "Unclassified"]
+    for analysis, rows, strata in (("vaccination", design, "vaccination"), ("immunisation", classified, "stratum")):
+        terms = rows[list(CONFOUNDERS)].assign(age=rows["age"] - rows["age"].mean())
+        coef = fit(rows, CONFOUNDERS, strata).coef
+        errors = brute_force.hazard_errors(terms, rows["followup_days"], rows["hospital_outcome"], rows[strata], coef)
+        hazard, se = np.array(list(errors.values())).T
+        survival, spread = np.exp(-hazard), np.exp(1.959964 * se)
+        expected = [hazard, se, survival, survival * se, survival / spread, np.minimum(survival * spread, 1)]
+        assert list(limits.loc[analysis].index) == list(errors)
+        np.testing.assert_allclose(limits.loc[analysis].T, expected, rtol=1e-6)
+
+
 def test_each_age_group_has_its_own_model_and_curves(run, ask, design):
     reports, curves = run(models.cox_subcohort_models), run(models.adjusted_curves_by_subcohort)
     members = design.merge(ask(cohort_sql.AGE_SUBCOHORTS)[["id", "subcohort"]])

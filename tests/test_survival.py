@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.support import rows_of
 from wardstat.operators.ranks import Tally
-from wardstat.operators.survival import cox, inference, prediction
+from wardstat.operators.survival import adjusted, cox, inference, prediction
 from wardstat.operators.survival.concordance import concordance, count_pairs
 from wardstat.operators.survival.design import with_dummies
 from wardstat.operators.survival.efron import tie_sums
@@ -192,7 +192,7 @@ def test_one_failing_group_leaves_the_others_alone(table, trial, caplog):
 def test_predictions_match_the_definition(spark, cohort):
     df, days = spark.createDataFrame(cohort), range(15)
     fits = cox.fit_cox_models(df, TERMS, "site", strata="ward")
-    curves = prediction.adjusted_curves_by_model(df, fits, "site", days).toPandas()
+    curves = adjusted.adjusted_curves_by_model(df, fits, "site", days).toPandas()
     for site, members in cohort.groupby("site"):
         risk = np.exp((members[TERMS] - members[TERMS].mean()) @ by_hand(members, strata="ward").coef)
         baselines = prediction.baseline_curves(spark, fits[site], fits[site].center).toPandas()

@@ -176,6 +176,17 @@ def cox_baseline_curves(
     return baseline_curves(spark, fit, typical_patient(fit, ["age"]))
 
 
+def cox_survival_limits(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Standard errors and 95% limits of the model curves by vaccination and by immunisation.
+
+    They describe a patient of mean age with every other term 0, and allow for the uncertainty of the
+    coefficients as well as that of the baseline hazard.
+    """
+    return Models.read(spark, data_dir, protocol).survival_limits().drop("at_risk", "deaths")
+
+
 def cox_patient_risk(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL, day: int = 30
 ) -> DataFrame:

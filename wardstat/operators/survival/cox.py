@@ -3,7 +3,7 @@
 The likelihood depends on the patients only through weighted sums of 1, x and xx' per stratum, day
 and outcome. Each Newton step is one pass in which executors add those up from cached blocks. No
 patient is ever collected, and several models can share the same passes. While the sums are few they
-are evaluated together; beyond that, ``many_strata`` evaluates each stratum on the executors.
+are evaluated together; beyond that, ``time_ranges`` forms the risk sets on the executors.
 """
 
 import logging
@@ -20,11 +20,11 @@ from wardstat.functions.sql import quoted
 from wardstat.operators.blocks import RowBlocks, Summary
 from wardstat.operators.survival.day_sums import products_by_run
 from wardstat.operators.survival.design import is_complete
-from wardstat.operators.survival.efron import risk_sets
+from wardstat.operators.survival.efron import hazard_steps, risk_sets
 from wardstat.operators.survival.fits import Baseline, CoxFit, ModelRows
 from wardstat.operators.survival.life_table import EVENT, TIME
-from wardstat.operators.survival.many_strata import StratumWiseLikelihood
 from wardstat.operators.survival.newton import Evaluation, NewtonSearch, identifiable_terms
+from wardstat.operators.survival.ranged_likelihood import RangedLikelihood
 
 log = logging.getLogger(__name__)
 
@@ -108,18 +108,17 @@ class _Likelihood:
             for name, span, center in zip(index.strata, index.spans, index.centers, strict=True)
         ]
 
-    def baselines(self, best: Sequence[Evaluation]) -> list[Mapping[object, Baseline]]:
+    def baselines(self, best: Sequence[Evaluation], stratified: bool) -> list[Mapping[object, Baseline]]:
         """Each model's baselines at its evaluation."""
         index = self._index
 
-        def at_risk(part: slice) -> np.ndarray:
-            return index.leaving[part][::-1].cumsum()[::-1]
+        def baseline(part: slice, sums: np.ndarray) -> Baseline:
+            with np.errstate(all="ignore"):
+                running = [steps.cumsum(axis=0) for steps in hazard_steps(sums, index.deaths[part])]
+            return Baseline(index.days[part], index.leaving[part][::-1].cumsum()[::-1], index.deaths[part], *running)
 
         return [
-            {
-                stratum: Baseline(index.days[part], at_risk(part), index.deaths[part], hazard)
-                for (stratum, part), hazard in zip(strata.items(), found.cum_hazards, strict=True)
-            }
+            dict(zip(strata if stratified else [None], map(baseline, strata.values(), found.day_sums), strict=True))
             for strata, found in zip(index.strata.values(), best, strict=True)
         ]
 
@@ -149,13 +148,13 @@ class _Likelihood:
                 float(coef @ dead - sum(stratum.log_weight for stratum in own)),
                 dead - squares[0, 1:],
                 squares[1:, 1:] - sum(stratum.mean_products for stratum in own),
-                [stratum.cum_hazard for stratum in own],
+                [sums[part, :, 0] for part in strata.values()],
             )
-            for coef, dead, squares, own in zip(coefs, self._death_totals, exposed, sets, strict=True)
+            for coef, dead, squares, own, strata in zip(coefs, self._death_totals, exposed, sets, index.strata.values())
         ]
 
 
-def _maximise(likelihood: _Likelihood | StratumWiseLikelihood) -> list[NewtonSearch]:
+def _maximise(likelihood: _Likelihood | RangedLikelihood) -> list[NewtonSearch]:
     starts = likelihood.at(np.zeros_like([model.center for model in likelihood.models]))
     searches = [
         NewtonSearch(
@@ -177,10 +176,10 @@ def _maximise(likelihood: _Likelihood | StratumWiseLikelihood) -> list[NewtonSea
 
 
 def _fit(
-    likelihood: _Likelihood | StratumWiseLikelihood, terms: Sequence[str], stratified: bool
+    likelihood: _Likelihood | RangedLikelihood, terms: Sequence[str], stratified: bool
 ) -> dict[object, CoxFit]:
     searches, fits = _maximise(likelihood), {}
-    baselines = likelihood.baselines([search.best for search in searches])
+    baselines = likelihood.baselines([search.best for search in searches], stratified)
     for model, search, own in zip(likelihood.models, searches, baselines, strict=True):
         if not search.converged:
             log.warning("the Cox model %r on %s did not converge; a coefficient may be infinite", model.name, terms)
@@ -198,7 +197,7 @@ def _fit(
             wald_statistic=float(coef @ search.best.information @ coef),
             score_statistic=search.score_statistic,
             converged=search.converged,
-            baselines=own if stratified else {None: own[0]},
+            baselines=own,
         )
     return fits
 
@@ -228,7 +227,7 @@ def fit_cox_models(
     )
     counts = _day_counts(rows, terms)
     if counts is None:
-        return _fit(StratumWiseLikelihood(rows, terms), terms, bool(strata))
+        return _fit(RangedLikelihood(rows, terms), terms, bool(strata))
     if not counts.num_rows:
         return {}
     index = _DayIndex(counts)

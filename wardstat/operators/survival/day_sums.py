@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wardstat.operators.survival.efron import RiskSets, risk_sets
+from wardstat.operators.survival.efron import Likelihood, risk_sets
 
 
 def products_by_run(labels: np.ndarray, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -58,15 +58,7 @@ class DaySums(NamedTuple):
     def at_risk(self) -> np.ndarray:
         return self.totals[::-1, :, 0].sum(axis=1).cumsum()[::-1].astype(np.int64)
 
-    def risk_sets(self, weights: np.ndarray | None = None) -> RiskSets:
-        return risk_sets(self.moments[:, :, 0], self.deaths, weights)
-
-    def likelihood(self, coef: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log-likelihood at the ``coef`` of these sums, its gradient and the information.
-
-        ``weights`` multiply what each day contributes.
-        """
-        sets = self.risk_sets(weights)
-        dead = (np.ones(len(self.days)) if weights is None else weights) @ self.totals[:, 1, 1:]
-        exposed = np.tensordot(sets.exposure, self.moments)
-        return coef @ dead - sets.log_weight, dead - exposed[0, 1:], exposed[1:, 1:] - sets.mean_products
+    def likelihood(self, coef: np.ndarray, weights: np.ndarray) -> Likelihood:
+        """The likelihood at the ``coef`` of these sums, where ``weights`` multiply what each day contributes."""
+        sets = risk_sets(self.moments[:, :, 0], self.deaths, weights)
+        return sets.likelihood(coef, weights @ self.totals[:, 1, 1:], np.tensordot(sets.exposure, self.moments))

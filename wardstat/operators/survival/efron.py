@@ -13,21 +13,43 @@ import numpy as np
 _DIRECT_TERMS = 64
 
 
+class Likelihood(NamedTuple):
+    """A partial log-likelihood with its derivatives, and per term the size of the sums behind its information."""
+
+    loglik: float
+    gradient: np.ndarray
+    information: np.ndarray
+    magnitudes: np.ndarray
+
+    def flat(self) -> np.ndarray:
+        """All numbers end to end, so that likelihoods can be added as vectors."""
+        return np.concatenate([[self.loglik], self.gradient, self.magnitudes, self.information.ravel()])
+
+    @classmethod
+    def from_flat(cls, numbers: np.ndarray, terms: int) -> "Likelihood":
+        loglik, gradient, magnitudes, information = np.split(numbers, 1 + terms * np.arange(3))
+        return cls(loglik.item(), gradient, information.reshape(terms, terms), magnitudes)
+
+
 class RiskSets(NamedTuple):
     """What the risk sets of one stratum contribute to the likelihood and its derivatives.
 
     Attributes:
         log_weight: The sum of the logarithms of all risk sets' weights.
-        cum_hazard: The cumulative baseline hazard through each day.
         exposure: Per day, the hazard that a censored and a dying patient have been exposed to.
         mean_products: The sum over all risk sets of the outer product of their mean covariates.
     """
 
     log_weight: float
-    cum_hazard: np.ndarray
     exposure: np.ndarray
     mean_products: np.ndarray
 
+    def likelihood(self, coef: np.ndarray, dead: np.ndarray, exposed: np.ndarray) -> Likelihood:
+        """``dead`` sums x over the dying, and ``exposed`` exposure times ``w * vv'`` over all, with ``v = [1, *x]``."""
+        squares = exposed[1:, 1:]
+        loglik = float(coef @ dead - self.log_weight)
+        return Likelihood(loglik, dead - exposed[0, 1:], squares - self.mean_products, squares.diagonal())
+
 
 def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sums of ln(c + j), 1/(c + j) and 1/(c + j)^2 over j from 1 to ``deaths``.
@@ -35,7 +57,7 @@ def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     The first terms are added directly and the rest by the Euler-Maclaurin midpoint formula, whose
     error is below 1e-12 from there on.
     """
-    j = np.arange(1, _DIRECT_TERMS + 1)
+    j = np.arange(1, min(deaths.max(initial=0), _DIRECT_TERMS) + 1)
     terms, present = c[:, None] + j, j <= deaths[:, None]
     width = np.maximum(deaths - _DIRECT_TERMS, 0)
     low = c + _DIRECT_TERMS + 0.5
@@ -55,19 +77,36 @@ def tie_sums(c: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     )
 
 
+def _fatal_days(sums: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which days have deaths; for those, the sums of who outlives them and who dies, the deaths, the unit and c."""
+    outliving = sums[:, 0].copy()
+    outliving[:-1] += sums.sum(axis=1)[:0:-1].cumsum(axis=0)[::-1]
+    fatal = deaths > 0
+    alive, dying, count = outliving[fatal], sums[fatal, 1], deaths[fatal]
+    unit = dying[:, 0] / count
+    return fatal, alive, dying, count, unit, alive[:, 0] / unit
+
+
+def hazard_steps(sums: np.ndarray, deaths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per day, the step of the baseline hazard, its variance, and how fast it falls with each coefficient.
+
+    For risk sets of weight F and weighted covariates G, these are the sums of 1/F, 1/F^2 and G/F^2.
+    """
+    fatal, alive, dying, count, unit, c = _fatal_days(sums, deaths)
+    _, inverses, squares = tie_sums(c, count)
+    hazard, variance, slope = np.zeros(len(sums)), np.zeros(len(sums)), np.zeros_like(sums[:, 0, 1:])
+    hazard[fatal], variance[fatal] = inverses / unit, squares / unit**2
+    slope[fatal] = ((alive[:, 1:].T * squares + dying[:, 1:].T * (inverses - c * squares) / count) / unit**2).T
+    return hazard, variance, slope
+
+
 def risk_sets(sums: np.ndarray, deaths: np.ndarray, weights: np.ndarray | None = None) -> RiskSets:
     """Evaluate one stratum whose days are in ascending order.
 
     ``sums[day, died]`` totals ``w * [1, *covariates]`` over the patients who leave on that day
     censored (0) or dead (1), w being their relative risk. ``weights`` multiply each day's part.
     """
-    outliving = sums[:, 0].copy()
-    outliving[:-1] += sums.sum(axis=1)[:0:-1].cumsum(axis=0)[::-1]
-    fatal = deaths > 0
-    alive, dying, count = outliving[fatal], sums[fatal, 1], deaths[fatal]
-
-    unit = dying[:, 0] / count
-    c = alive[:, 0] / unit
+    fatal, alive, dying, count, unit, c = _fatal_days(sums, deaths)
     logs, inverses, squares = tie_sums(c, count)
     # The living hold the share c/(c + j) of risk set j; these are its sum and its sum of squares.
     share, share_squared = c * inverses, c * c * squares
@@ -89,4 +128,4 @@ def risk_sets(sums: np.ndarray, deaths: np.ndarray, weights: np.ndarray | None =
     mean_products = (
         (dying_mean.T * count) @ dying_mean + mixed + mixed.T + (contrast.T * share_squared) @ contrast
     )
-    return RiskSets(log_weights.sum(), cum_hazard, exposure, mean_products)
+    return RiskSets(log_weights.sum(), exposure, mean_products)

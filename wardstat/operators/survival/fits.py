@@ -1,12 +1,18 @@
 """What fitting a Cox model gives."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstat.functions.sql import literal, quoted
+from wardstat.operators.joins import local_table
+
+_DAY_TYPES = {"int64": "bigint", "float32": "float", "float64": "double"}
 
 
 class ModelRows(NamedTuple):
@@ -19,18 +25,50 @@ class ModelRows(NamedTuple):
 
 
 class Baseline(NamedTuple):
-    """One stratum's days, with the cumulative hazard of a patient at the model's ``center``."""
+    """One stratum's days, with the cumulative hazard of a patient at the model's ``center``.
+
+    ``variance`` is that of the hazard if the coefficients were known, and ``slope`` says how fast the
+    hazard falls as each of them rises.
+    """
 
     days: np.ndarray
     at_risk: np.ndarray
     deaths: np.ndarray
     cum_hazard: np.ndarray
+    variance: np.ndarray
+    slope: np.ndarray
 
     def through(self, days: np.ndarray | int) -> np.ndarray:
         """The cumulative hazard on any days."""
         return np.append(0, self.cum_hazard)[np.searchsorted(self.days, days, side="right")]
 
 
+class StoredBaselines(Mapping):
+    """Baselines that stay a ``table`` with one row per stratum and day. Looking one up fetches that one."""
+
+    def __init__(self, compute: Callable[[], DataFrame]):
+        self._compute = compute
+
+    @cached_property
+    def table(self) -> DataFrame:
+        return self._compute()
+
+    def rows_of(self, stratum: object) -> DataFrame:
+        return self.table.where(F.col("stratum").eqNullSafe(stratum))
+
+    def __getitem__(self, stratum: object) -> Baseline:
+        days = self.rows_of(stratum).drop("stratum").toArrow().sort_by("day")
+        if not days.num_rows:
+            raise KeyError(stratum)
+        return Baseline(*map(np.array, days.to_pydict().values()))
+
+    def __iter__(self) -> Iterator[object]:
+        return (row.stratum for row in self.table.select("stratum").distinct().orderBy("stratum").toLocalIterator())
+
+    def __len__(self) -> int:
+        return self.table.select("stratum").distinct().count()
+
+
 @dataclass(frozen=True)
 class CoxFit:
     """A fitted model. A term that is not ``fitted`` has the coefficient 0.
@@ -58,6 +96,29 @@ class CoxFit:
         """The terms that are constant, or follow from earlier ones."""
         return [term for term, fitted in zip(self.terms, self.fitted, strict=True) if not fitted]
 
+    def baseline_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``stratum``, as text, and ``day``, with the other fields of ``Baseline``."""
+        if isinstance(self.baselines, StoredBaselines):
+            return self.baselines.table.withColumn("stratum", F.col("stratum").cast("string"))
+        rows = [
+            (None if stratum is None else str(stratum), *day)
+            for stratum, baseline in self.baselines.items()
+            for day in zip(*(column.tolist() for column in baseline), strict=True)
+        ]
+        days = next((baseline.days.dtype.name for baseline in self.baselines.values()), "int32")
+        schema = (
+            f"stratum string, day {_DAY_TYPES.get(days, 'int')}, at_risk bigint, deaths bigint,"
+            " cum_hazard double, variance double, slope array<double>"
+        )
+        return local_table(spark, rows, schema)
+
+    def hazard_through(self, stratum: object, day: float) -> float | None:
+        """The cumulative hazard at the center on any day; None for a stratum that had nobody."""
+        if isinstance(self.baselines, StoredBaselines):
+            reached = F.expr(f"max(IF(day <= {literal(day)}, cum_hazard, 0))")
+            return self.baselines.rows_of(stratum).agg(reached).first()[0]
+        return self.baselines[stratum].through(day) if stratum in self.baselines else None
+
     def linear_predictor(self, origin: np.ndarray | None = None) -> str:
         """The SQL for a row's log hazard ratio against a patient at ``origin``, or the center."""
         origin = self.center if origin is None else origin

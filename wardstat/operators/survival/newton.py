@@ -10,13 +10,13 @@ _FLAT = 1e-9
 
 
 class Evaluation(NamedTuple):
-    """The partial log-likelihood at ``coef``, its derivatives, and each stratum's hazard."""
+    """The partial log-likelihood at ``coef``, its derivatives, and any strata's sums per day."""
 
     coef: np.ndarray
     loglik: float
     gradient: np.ndarray
     information: np.ndarray
-    cum_hazards: list[np.ndarray]
+    day_sums: list[np.ndarray]
 
 
 def identifiable_terms(information: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:

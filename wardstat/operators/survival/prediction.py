@@ -1,18 +1,14 @@
-"""What a stratified Cox fit predicts: for a chosen patient, for each patient, for a population."""
+"""What a Cox fit predicts for a chosen patient, and for each patient."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.functions.sql import literal, quoted
-from wardstat.operators.blocks import RowBlocks, Summary
-from wardstat.operators.joins import local_table
-from wardstat.operators.survival.design import is_complete
+from wardstat.functions.distributions import Z_95
+from wardstat.functions.sql import literal
 from wardstat.operators.survival.fits import CoxFit
-from wardstat.operators.survival.many_strata import StoredBaselines
 
 
 def typical_patient(fit: CoxFit, at_mean: Sequence[str]) -> np.ndarray:
@@ -22,20 +18,36 @@ def typical_patient(fit: CoxFit, at_mean: Sequence[str]) -> np.ndarray:
 
 def baseline_curves(spark: SparkSession, fit: CoxFit, patient: np.ndarray) -> DataFrame:
     """Per stratum and day that occurs in it, the cumulative hazard and survival of ``patient``."""
-    risk = np.exp(fit.coef @ (patient - fit.center))
-    if isinstance(fit.baselines, StoredBaselines):
-        days = fit.baselines.table.selectExpr(
-            "string(stratum)", "inline(arrays_zip(days, at_risk, deaths, cum_hazard))"
+    curves = curves_with_limits(spark, fit, patient)
+    return curves.select("stratum", "followup_day", "at_risk", "deaths", "cum_hazard", "survival")
+
+
+def curves_with_limits(spark: SparkSession, fit: CoxFit, patient: np.ndarray, z: float = Z_95) -> DataFrame:
+    """The ``baseline_curves`` with standard errors, and with limits ``z`` of those from the log survival.
+
+    The variance is that of the hazard's steps plus, by the delta method, what the uncertainty of the
+    coefficients adds (Tsiatis, 1981). It is 0 before a stratum's first death.
+    """
+    offset = patient - fit.center
+    risk = literal(np.exp(fit.coef @ offset))
+    weighted = f"transform({literal(fit.covariance)}, row -> {_dot('row', 'slope')})"
+    return (
+        fit.baseline_table(spark)
+        .withColumn("slope", F.expr(f"zip_with(slope, {literal(offset)}, (own, shift) -> own - shift * cum_hazard)"))
+        .selectExpr(
+            *("stratum", "day AS followup_day", "at_risk", "deaths", f"{risk} * cum_hazard AS cum_hazard"),
+            f"{risk} * sqrt(variance + {_dot('slope', weighted)}) AS cum_hazard_se",
         )
-    else:
-        rows = [
-            (None if stratum is None else str(stratum), *day)
-            for stratum, baseline in fit.baselines.items()
-            for day in zip(*baseline, strict=True)
-        ]
-        days = local_table(spark, rows, "stratum string, days int, at_risk bigint, deaths bigint, cum_hazard double")
-    curves = days.withColumnRenamed("days", "followup_day").withColumn("cum_hazard", F.col("cum_hazard") * float(risk))
-    return curves.selectExpr("*", "exp(-cum_hazard) AS survival")
+        .selectExpr(
+            *("*", "exp(-cum_hazard) AS survival", "exp(-cum_hazard) * cum_hazard_se AS survival_se"),
+            f"exp(-cum_hazard - {literal(z)} * cum_hazard_se) AS ci_low",
+            f"least(exp(-cum_hazard + {literal(z)} * cum_hazard_se), 1) AS ci_high",
+        )
+    )
+
+
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, product) -> total + product)"
 
 
 def relative_risk(fit: CoxFit, patient: np.ndarray) -> Column:
@@ -45,52 +57,4 @@ def relative_risk(fit: CoxFit, patient: np.ndarray) -> Column:
 
 def survival_if(fit: CoxFit, stratum: object, day: int) -> Column:
     """Each row's survival through ``day`` if it were in ``stratum``; null if that had nobody."""
-    baseline = fit.baselines.get(stratum)
-    hazard = None if baseline is None else baseline.through(day)
-    return F.expr(f"exp(-double({literal(hazard)}) * exp({fit.linear_predictor()}))")
-
-
-def _survival_sums(block: np.ndarray, models: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Summary:
-    """Per model, its rows' summed survival under each of its cumulative hazards."""
-    sums = []
-    for number, (center, coef, hazards) in enumerate(models):
-        own = block[block[:, 0] == number, 1:]
-        risks, counts = np.unique(np.exp((own - center) @ coef), return_counts=True)
-        sums.append(counts @ np.exp(-np.outer(risks, hazards)))
-    return tuple(sums)
-
-
-def adjusted_curves_by_model(
-    df: DataFrame, fits: Mapping[object, CoxFit], by: str | None, days: Sequence[int]
-) -> DataFrame:
-    """The ``adjusted_curves`` of each group of ``by`` under its own fit, all from one pass.
-
-    ``fits`` are those of ``fit_cox_models``. The group is given as text in the column ``model``.
-    """
-    schema = "model string, stratum string, followup_day int, survival double"
-    if not fits:
-        return local_table(df.sparkSession, [], schema)
-    terms = next(iter(fits.values())).terms
-    grids = [np.array([own.through(np.array(days)) for own in fit.baselines.values()]) for fit in fits.values()]
-    # Survival under a hazard of 0 is 1, so the first sum of each model counts its patients.
-    hazards = [np.unique(np.append(0, grid)) for grid in grids]
-    models = [(fit.center, fit.coef, levels) for fit, levels in zip(fits.values(), hazards, strict=True)]
-    number = f"array_position({literal(fits)}, {quoted(by)}) - 1" if by else "0"
-    blocks = RowBlocks.of(df.where(is_complete(terms)), [number, *map(quoted, terms)])
-    sums = blocks.reduce(partial(_survival_sums, models=models))
-
-    rows = []
-    for (model, fit), grid, levels, total in zip(fits.items(), grids, hazards, sums or ()):
-        # The running minimum only removes rounding noise.
-        survival = np.minimum.accumulate(total / total[0])[np.searchsorted(levels, grid)]
-        for stratum, curve in zip(fit.baselines, survival, strict=True):
-            rows += [(str(model), str(stratum), *point) for point in zip(days, curve, strict=True)]
-    return local_table(df.sparkSession, rows, schema)
-
-
-def adjusted_curves(df: DataFrame, fit: CoxFit, days: Sequence[int]) -> DataFrame:
-    """Per stratum and day, the mean survival of all complete rows if they were in that stratum.
-
-    Every curve describes the same patients, so differences in case mix cannot separate them.
-    """
-    return adjusted_curves_by_model(df, {None: fit}, None, days).drop("model")
+    return F.expr(f"exp(-double({literal(fit.hazard_through(stratum, day))}) * exp({fit.linear_predictor()}))")

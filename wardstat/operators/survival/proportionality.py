@@ -2,25 +2,32 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardstat.functions.distributions import chi_squared_p_value
 from wardstat.functions.sql import quoted
 from wardstat.operators.blocks import RowBlocks
-from wardstat.operators.joins import local_table
+from wardstat.operators.joins import local_table, salted_join
+from wardstat.operators.ranks import Tally
+from wardstat.operators.survival import cox
 from wardstat.operators.survival.day_sums import DaySums
 from wardstat.operators.survival.design import is_complete
+from wardstat.operators.survival.efron import Likelihood
 from wardstat.operators.survival.fits import CoxFit
 from wardstat.operators.survival.life_table import EVENT, TIME
+from wardstat.operators.survival.time_ranges import TimeRanges
 
 GLOBAL = "global"
 
+_POWERS = range(3)
+
 
 def proportional_hazards_tests(df: DataFrame, fit: CoxFit, time: str = TIME, event: str = EVENT) -> DataFrame:
     """Per ``term`` of an unstratified fit, and for all together as ``global``: a score test of drift.
 
     The alternative lets a coefficient change in proportion to one minus the Kaplan-Meier survival
-    just before each day. All tests come from one pass, which sums the patients per day. An unfitted
-    term, or deaths on only one day, give no ``statistic``.
+    just before each day. All tests come from one pass, which sums the patients per day, or per range
+    of times if those are too many. An unfitted term, or deaths on only one day, give no ``statistic``.
     """
     fitted = [term for term in fit.terms if term not in fit.unfitted_terms]
     tested = {term: [place] for place, term in enumerate(fitted)} | {GLOBAL: list(range(len(fitted)))}
@@ -42,10 +49,26 @@ def proportional_hazards_tests(df: DataFrame, fit: CoxFit, time: str = TIME, eve
 
 
 def _drift_score(df: DataFrame, fit: CoxFit, time: str, event: str) -> tuple[np.ndarray, np.ndarray] | None:
-    """The gradient and information of the fitted coefficients followed by their drifts, at no drift."""
+    """The gradient and information of the fitted coefficients followed by their drifts, at no drift.
+
+    Both are made of three likelihoods, in which each day counts as the 0th, 1st and 2nd power of its weight.
+    """
+    terms = [term for term in fit.terms if term not in fit.unfitted_terms]
     center, coef = fit.center[fit.fitted], fit.coef[fit.fitted]
-    columns = [quoted(time), f"int({quoted(event)} = 1)", *map(quoted, np.compress(fit.fitted, fit.terms))]
-    summary = RowBlocks.of(df.where(is_complete([*fit.terms, time, event])), columns).reduce(
+    rows = df.where(is_complete([*fit.terms, time, event])).selectExpr(
+        f"{quoted(time)} AS _day", f"int({quoted(event)} = 1) AS _died", *map(quoted, terms)
+    )
+    most_days = cox.MAX_SUMMARY_NUMBERS // (2 * (len(terms) + 1) ** 2)
+    has_few_days = rows.select("_day").distinct().limit(most_days + 1).count() <= most_days
+    found = _from_day_sums(rows, center, coef) if has_few_days else _from_time_ranges(rows, center, coef)
+    if found is None:
+        return None
+    plain, mixed, squared = (each.information for each in found)
+    return np.concatenate([found[0].gradient, found[1].gradient]), np.block([[plain, mixed], [mixed, squared]])
+
+
+def _from_day_sums(rows: DataFrame, center: np.ndarray, coef: np.ndarray) -> list[Likelihood] | None:
+    summary = RowBlocks.of(rows, list(map(quoted, rows.columns))).reduce(
         lambda block: tuple(DaySums.of(block[:, 0], block[:, 1], block[:, 2:] - center, coef)),
         lambda left, right: tuple(DaySums.merged(left, right)),
     )
@@ -53,5 +76,24 @@ def _drift_score(df: DataFrame, fit: CoxFit, time: str, event: str) -> tuple[np.
     if np.count_nonzero(sums.deaths) < 2:
         return None
     elapsed = 1 - np.append(1, np.cumprod(1 - sums.deaths / sums.at_risk)[:-1])
-    (_, gradient, plain), (_, drift, mixed), (_, _, squared) = (sums.likelihood(coef, elapsed**n) for n in range(3))
-    return np.concatenate([gradient, drift]), np.block([[plain, mixed], [mixed, squared]])
+    return [sums.likelihood(coef, elapsed**power) for power in _POWERS]
+
+
+def _from_time_ranges(rows: DataFrame, center: np.ndarray, coef: np.ndarray) -> list[Likelihood] | None:
+    """The Kaplan-Meier curve is two running totals over the times, and its weights join the patients."""
+    counts = rows.groupBy(F.lit(0).alias("curve"), F.col("_day").alias("value"))
+    times = Tally.store(counts.agg(F.expr("count(*) AS n"), F.expr("sum(_died) AS deaths")))
+    patients, fatal_times = times.rows.selectExpr("sum(n)", "count_if(deaths > 0)").first()
+    if fatal_times < 2:
+        return None
+    # Only at the last time can everyone die, and that step comes before no other.
+    step = "coalesce(log1p(-deaths / (n_total - n_through + n)), 0) AS step"
+    steps = Tally.store(times.running_totals(["curve"]).selectExpr("curve", "value", "n", step))
+    weights = steps.running_totals(["curve"], ["step"]).selectExpr(
+        "value AS _day", "n AS _rows", "-expm1(step_through - step) AS _weight"
+    )
+    weighted = salted_join(rows, weights, ["_day"], "_rows").selectExpr("*", "0 AS _number", "0 AS _stratum")
+    (totals,) = TimeRanges(weighted, rows.columns[2:], center[None], patients).totals(
+        coef[None], lambda stretch: np.concatenate([stretch.likelihood(coef, power).flat() for power in _POWERS])
+    )
+    return [Likelihood.from_flat(numbers, len(coef)) for numbers in np.split(totals, len(_POWERS))]

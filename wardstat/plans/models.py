@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.coding import recode
 from wardstat.operators.doses import DOSE_HISTORY, UNCLASSIFIED
+from wardstat.operators.shaping import stack_tables
+from wardstat.operators.survival.adjusted import adjusted_curves, adjusted_curves_by_model
 from wardstat.operators.survival.cox import fit_cox, fit_cox_models
 from wardstat.operators.survival.design import is_complete, with_dummies
 from wardstat.operators.survival.fits import CoxFit
 from wardstat.operators.survival.life_table import risk_table
-from wardstat.operators.survival.prediction import adjusted_curves, adjusted_curves_by_model
+from wardstat.operators.survival.prediction import curves_with_limits, typical_patient
 from wardstat.plans.analysis import Analysis, age_group_members, with_immunisation
 from wardstat.plans.labels import VACCINATION_STRATA
 from wardstat.plans.protocol import DEFAULT_PROTOCOL, STUDY_CONDITIONS, Protocol
+from wardstat.session import run_together
 
 # County hospitals and unprotected patients are the baselines.
 _CENTER_TERMS = {"type_regional": "Regional Hospital", "type_specialized": "Specialized Hospital"}
@@ -84,6 +87,19 @@ class Models:
         """Shared effects, with one baseline hazard for the vaccinated and one for the others."""
         return fit_cox(self.design, self.adjusters, strata="vaccination")
 
+    def stratified_immunisation_fit(self) -> CoxFit:
+        """Shared effects among the classified patients, with one baseline hazard per immunisation stratum."""
+        return fit_cox(self._classified, self.adjusters, strata="immunisation")
+
+    def survival_limits(self) -> DataFrame:
+        """Per stratified ``analysis``, the curves and limits of a patient of mean age with every other term 0."""
+        spark = self.patients.sparkSession
+        fits = run_together(spark, self.stratified_fit, self.stratified_immunisation_fit)
+        return stack_tables(
+            curves_with_limits(spark, fit, typical_patient(fit, ["age"])).selectExpr(f"'{name}' AS analysis", "*")
+            for name, fit in zip(("vaccination", "immunisation"), fits, strict=True)
+        )
+
     def vaccination_curves(self) -> DataFrame:
         """The cohort's expected survival if everyone were vaccinated, and if nobody were."""
         return adjusted_curves(self.design, self.stratified_fit(), self.days)
@@ -97,9 +113,7 @@ class Models:
 
     def immunisation_curves(self) -> DataFrame:
         """The classified patients' expected survival under each immunisation stratum."""
-        classified = self._classified
-        fit = fit_cox(classified, self.adjusters, strata="immunisation")
-        return adjusted_curves(classified, fit, self.days)
+        return adjusted_curves(self._classified, self.stratified_immunisation_fit(), self.days)
 
     def risk_tables(self) -> DataFrame:
         """The modelled patients at risk every ten days, by vaccination and by immunisation."""
