@@ -16,6 +16,7 @@ from wardstat.jobs import (
     ingest,
     labs,
     models,
+    profiles,
     stays,
     study,
     survival,
@@ -27,7 +28,7 @@ from wardstat.streaming import labs as arriving_labs
 
 _MODULES = (
     *(study, ingest, audits, stays, labs, centers, cohort),
-    *(descriptive, associations, survival, models),
+    *(descriptive, profiles, associations, survival, models),
     *(admissions, doses, arriving_labs),
 )
 _THRESHOLDS = {

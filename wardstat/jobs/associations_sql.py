@@ -33,6 +33,26 @@ def contingency_tables(pairs: str) -> str:
         LEFT JOIN tested USING (a, b)"""
 
 
+def rank_correlations(cells: str) -> str:
+    """Spearman's correlation of every two variables of a table of ``id``, ``variable`` and ``value``."""
+    return f"""
+        WITH pairs AS (
+            SELECT l.variable AS a, r.variable AS b, l.value AS x, r.value AS y, x + y IS NOT NULL AS known
+            FROM {cells} l JOIN {cells} r USING (id) WHERE a < b
+        ),
+        ranked AS (
+            SELECT a, b, known,
+                2 * rank() OVER (PARTITION BY a, b, known ORDER BY x)
+                    + count(*) OVER (PARTITION BY a, b, known, x) AS x_rank,
+                2 * rank() OVER (PARTITION BY a, b, known ORDER BY y)
+                    + count(*) OVER (PARTITION BY a, b, known, y) AS y_rank
+            FROM pairs
+        )
+        SELECT a AS variable_a, b AS variable_b, count(*) FILTER (known) AS n,
+            nullif(corr(x_rank, y_rank) FILTER (known), 'NaN') AS rho
+        FROM ranked GROUP BY a, b"""
+
+
 def fisher_p(cell: str, row: str, column: str, total: str) -> str:
     """The two-sided exact test of a 2x2 table, summed over all tables with its margins."""
 
@@ -90,22 +110,8 @@ FISHER_EXACT_BY_CENTER = f"""
 
 SPEARMAN_MATRIX = f"""
     WITH patients AS MATERIALIZED ({with_blank_row(STUDY_COHORT_WITH_LABS)}),
-    cells AS ({long_form("patients", NUMERIC, "DOUBLE")}),
-    pairs AS (
-        SELECT l.variable AS a, r.variable AS b, l.value AS x, r.value AS y, x + y IS NOT NULL AS known
-        FROM cells l JOIN cells r USING (id) WHERE a < b
-    ),
-    ranked AS (
-        SELECT a, b, known,
-            2 * rank() OVER (PARTITION BY a, b, known ORDER BY x)
-                + count(*) OVER (PARTITION BY a, b, known, x) AS x_rank,
-            2 * rank() OVER (PARTITION BY a, b, known ORDER BY y)
-                + count(*) OVER (PARTITION BY a, b, known, y) AS y_rank
-        FROM pairs
-    )
-    SELECT a AS variable_a, b AS variable_b, count(*) FILTER (known) AS n,
-        nullif(corr(x_rank, y_rank) FILTER (known), 'NaN') AS rho
-    FROM ranked GROUP BY a, b"""
+    cells AS ({long_form("patients", NUMERIC, "DOUBLE")})
+    FROM ({rank_correlations("cells")})"""
 
 NORMALITY_SCREEN = f"""
     WITH patients AS MATERIALIZED ({with_blank_row(STUDY_COHORT_WITH_LABS)}),

@@ -128,4 +128,6 @@ ANNEX_COLUMNS = ("id", "center", "province")
 
 # The variables that are described and tested.
 CATEGORICAL = ("sex", "type_center", "vaccinated", "icu", *STUDY_WAVE_FLAGS, *STUDY_CONDITIONS)
-NUMERIC = ("age", "num_shots", "inpatient_days", "delta_days_death", *STUDY_LABS)
+_MEASURED = ("age", "num_shots", "inpatient_days", "delta_days_death")
+NUMERIC = (*_MEASURED, *STUDY_LABS)
+COHORT_NUMERIC = (*_MEASURED, *LABS)
