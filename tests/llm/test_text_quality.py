@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from tests.support import rows_of
 from wardstat.llm.exchange import FAN_OUT_SETTING
 from wardstat.llm.jobs import quality_verdicts
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
-from wardstat.llm.text_quality import COUNTS, judge_quality, with_text_counts
+from wardstat.llm.text_quality import COUNTS, judge_quality
 from wardstat.llm.workspace import Workspace
 from wardstat.operators.joins import TASK_ROWS_SETTING
 from wardstat.session import settings_in_force
@@ -31,26 +32,22 @@ def plain_counts(text):
 class TextbookModel:
     """Interpolated modified Kneser-Ney for one language, from dictionaries."""
 
-    def __init__(self, texts, min_count):
-        counts = Counter(word for text in texts for word in self.words(text))
-        self.known = {word for word, count in counts.items() if count >= 2}
-        self.unknown_words = max(len(counts) - len(self.known), 1)
+    def __init__(self, texts, min_count, originals=None):
         grams = Counter(gram for text in texts for gram in self.trigrams(text))
-        self.shares = {}
+        support = grams if originals is None else Counter(gram for text in originals for gram in self.trigrams(text))
+        self.shares = {(): {}}
         for order in (3, 2, 1):
             discounts, followers = self.discounts(Counter(grams.values())), defaultdict(dict)
             for gram, count in grams.items():
-                followers[gram[:-1]][gram[-1]] = count
+                is_stored = "|" not in gram and (support[gram] >= min_count if order > 1 else count >= 2)
+                followers[gram[:-1]][gram[-1]] = count, is_stored
             for context, own in followers.items():
-                total = sum(own.values())
-                stored = {word: count for word, count in own.items() if order == 1 or count >= min_count}
+                total = sum(count for count, _ in own.values())
+                stored = {word: count for word, (count, is_stored) in own.items() if is_stored}
                 self.shares[context] = {word: (n - discounts[min(n, 3) - 1]) / total for word, n in stored.items()}
-            grams = Counter(gram[1:] for gram in grams)
+            grams, support = (Counter(gram[1:] for gram in counted) for counted in (grams, support))
         self.backoffs = {context: 1 - sum(own.values()) for context, own in self.shares.items()}
-
-    @staticmethod
-    def words(text):
-        return [word for word in words_of(text) if any(c.isalnum() or not c.isascii() for c in word)]
+        self.known = set(self.shares[()])
 
     @staticmethod
     def discounts(seen):
@@ -61,44 +58,46 @@ class TextbookModel:
                 return estimates
         return 0.5, 1.0, 1.5
 
-    def trigrams(self, text):
-        tokens = ["<s>", "<s>", *(word if word in self.known else "<?>" for word in self.words(text)), "</s>"]
+    @staticmethod
+    def trigrams(text):
+        words = ("|" if {word[0], word[-1]} & set("#*$%&|<>") else word for word in words_of(text))
+        tokens = ["", "", *words, "", ""]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram):
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + 2)
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + 1)
         return self.shares.get(gram[:-1], {}).get(gram[-1], 0) + self.backoffs.get(gram[:-1], 1) * lower
 
-    def log_perplexity(self, text, order):
-        grams = self.trigrams(text)
-        spelling = sum(gram[-1] == "<?>" for gram in grams) * math.log(self.unknown_words)
-        return (spelling - sum(math.log(self.probability(gram[-order:])) for gram in grams)) / len(grams)
+    def log_perplexity(self, text):
+        return -statistics.fmean(math.log(self.probability(gram)) for gram in self.trigrams(text))
 
 
 def test_counts(documents):
     rows = repetitive_corpus(13) + [(-99, "a#\n\na#\n a#\na#\r\n \n \n<é>"), (-98, prose(random.Random(0), 100_000))]
     expected = sorted((doc_id, *plain_counts(text)) for doc_id, text in rows)
-    assert rows_of(with_text_counts(documents(rows)), "doc_id", *COUNTS) == expected
+    assert rows_of(judge_quality(documents(rows).selectExpr("*", "'aa' AS lang")), "doc_id", *COUNTS) == expected
 
 
 @pytest.mark.parametrize(("min_count", "fan_out"), [(1, "4096"), (3, "4096"), (3, "4")])
 def test_perplexities_of_seen_and_unseen_texts(spark, table, min_count, fan_out):
     chance = random.Random(14)
-    corpus = {"aa": [text or "" for _, text in repetitive_corpus(15)] + ["| a -- b |"], "bb": [prose(chance, 30)]}
+    corpus = {"aa": [text or "" for _, text in repetitive_corpus(15)] + ["| a -- b% <c"] * 3, "bb": [prose(chance, 30)]}
     seen = [(language, text) for language, texts in corpus.items() for text in texts]
     scored = seen + [(language, prose(chance, 80)) for language in ("aa", "bb", "cc")]
     with settings_in_force(spark, {TASK_ROWS_SETTING: "200", FAN_OUT_SETTING: fan_out}), Workspace(spark) as workspace:
         model = fit_language_model(table(seen, "language string, text string"), workspace, min_count=min_count)
         texts = table([(key, *row) for key, row in enumerate(scored)], "key long, language string, text string")
         found = rows_of(score_texts(texts, model))
-    assert model.replicas.max() > 1
+    assert model.copies and model.sharding.passes > 1
     textbook = {language: TextbookModel(corpus.get(language, []), min_count) for language in ("aa", "bb", "cc")}
-    for (language, text), (_, n_tokens, *scores) in zip(scored, found, strict=True):
+    for (language, text), (_, n_tokens, score) in zip(scored, found, strict=True):
         assert n_tokens == len(textbook[language].trigrams(text))
-        assert scores == pytest.approx([textbook[language].log_perplexity(text, order) for order in (3, 1)], abs=0.004)
+        assert score == pytest.approx(textbook[language].log_perplexity(text), abs=0.003)
     context = textbook["aa"].trigrams(seen[0][1])[2][1:]
-    words = textbook["aa"].known | {"<?>", "</s>"}
-    assert sum(textbook["aa"].probability((*context, word)) for word in words) == pytest.approx(1)
+    words = {gram[-1] for text in corpus["aa"] for gram in TextbookModel.trigrams(text)}
+    # At the lowest order, all unknown words are one.
+    counted_again = (len(words - textbook["aa"].known) - 1) * textbook["aa"].probability((*context, "unknown"))
+    assert sum(textbook["aa"].probability((*context, word)) for word in words) - counted_again == pytest.approx(1)
 
 
 def assert_scores_match_the_textbook(spark, table, corpus, **options):
@@ -107,21 +106,21 @@ def assert_scores_match_the_textbook(spark, table, corpus, **options):
     with Workspace(spark) as workspace:
         found = rows_of(score_texts(texts, fit_language_model(texts, workspace, **options)))
     textbook = {language: TextbookModel(texts, 3) for language, texts in corpus.items()}
-    for (language, text), (_, _, *scores) in zip(rows, found, strict=True):
-        assert scores == pytest.approx([textbook[language].log_perplexity(text, order) for order in (3, 1)], abs=0.004)
+    for (language, text), (_, _, score) in zip(rows, found, strict=True):
+        assert score == pytest.approx(textbook[language].log_perplexity(text), abs=0.003)
 
 
-def test_every_word_that_occurs_twice_is_known_however_many_there_are(spark, table):
+def test_every_word_that_follows_two_others_is_known_however_many_there_are(spark, table):
     chance = random.Random(18)
     words = chance.sample([f"w{n}" for n in range(140_000)] * 2, 280_000)
     texts = [" ".join(words[at : at + 1000]) for at in range(0, len(words), 1000)]
     assert_scores_match_the_textbook(spark, table, {"aa": texts + [prose(chance, 200) for _ in range(30)]})
 
 
-def test_words_beyond_the_cache_are_scored_like_any_other(spark, table):
+def test_words_without_a_rank_are_scored_like_any_other(spark, table):
     corpus = {name: [text or "" for _, text in repetitive_corpus(seed)] for name, seed in (("aa", 19), ("bb", 20))}
     with settings_in_force(spark, {TASK_ROWS_SETTING: "1000"}):
-        assert_scores_match_the_textbook(spark, table, corpus, cached_words=20)
+        assert_scores_match_the_textbook(spark, table, corpus, ranked_words=20)
 
 
 def test_bands_reject_both_extremes_and_spare_copies(table):
@@ -167,18 +166,44 @@ def test_the_band_widens_by_all_words_and_only_so_far(table):
     assert [width / widths[-1] for width in widths[:3]] == pytest.approx([1, math.sqrt(2), 2], abs=0.01)
 
 
-def test_every_verdict_follows_from_the_reported_columns(spark, table, tmp_path):
+def test_bands_and_verdicts_match_their_definition(spark, table, tmp_path):
     chance = random.Random(22)
-    # Made up: random strings, in enough near copies for the trigrams to know them by heart.
+
+    # Made up junk: random strings in several near copies, words of symbols, and nothing but the commonest words.
+    def symbols(words):
+        return " ".join("".join(chance.choices("!#$+-/=?@^_|~", k=chance.randint(1, 6))) for _ in range(words))
+
     gibberish = " ".join(f"{chance.getrandbits(40):x}" for _ in range(200))
-    texts = [edited(chance, gibberish, 1) for _ in range(4)] + [prose(chance, 200) for _ in range(150)]
+    commonest = [word for word, _ in Counter(words_of(prose(chance, 5000))).most_common(9)]
+    junk = [gibberish, symbols(500), f"{prose(chance, 60)} {symbols(2000)}", " ".join(chance.choices(commonest, k=150))]
+    originals = [*junk, "too short", *(prose(chance, chance.randint(50, 400)) for _ in range(150))]
+    different = originals + [edited(chance, text, 1) for text in (gibberish, max(originals[5:], key=len)) * 4]
+    texts = [*different, different[9], different[0]]
     table([(n, text, "aa") for n, text in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    above = "perplexity > upper_perplexity OR unigram_perplexity > upper_unigram_perplexity"
-    below = "perplexity < lower_perplexity AND unigram_perplexity < lower_unigram_perplexity"
-    verdicts = quality_verdicts(spark, str(tmp_path)).selectExpr("kept", f"base_failed OR {above} OR ({below})")
-    assert set(rows_of(verdicts)) == {(True, False), (False, True)}
-
 
+    model = TextbookModel(different, 3, originals)
+    typical = [text for text in originals if text != "too short"]
+    _, median, upper = statistics.quantiles(map(model.log_perplexity, typical), method="inclusive")
+    median_words = statistics.median(len(words_of(text)) for text in typical)
+    verdicts = sorted(quality_verdicts(spark, str(tmp_path)).collect())
+    for text, row in zip(texts, verdicts, strict=True):
+        reach = max(4 * (upper - median) / 0.6745, 1) * min(max(median_words / row.n_words, 1) ** 0.5, 2)
+        score, limits = model.log_perplexity(text), (row.lower_perplexity, row.upper_perplexity)
+        assert list(map(math.log, (row.perplexity, *limits))) == pytest.approx(
+            [score, median - reach, median + reach], abs=0.02
+        )
+        assert row.kept == (text != "too short" and abs(score - median) <= reach)
+    assert [row.doc_id for row in verdicts if not row.kept] == [0, 1, 2, 3, 4, 155, 157, 159, 161, 164]
+    assert verdicts[3].perplexity < verdicts[3].lower_perplexity
+
+
+def test_each_of_thousands_of_languages_has_its_own_model(spark, table):
+    chance = random.Random(23)
+    corpus = {f"language {n}": [" ".join(chance.choices("abc", k=chance.randrange(30)))] for n in range(5000)}
+    assert_scores_match_the_textbook(spark, table, corpus)
+
+
+@pytest.mark.usefixtures("any_size")
 def test_odd_texts_repeated_and_null_ids_and_clashing_columns(table):
     fifty = " ".join(f"w{n}" for n in range(50))
     rows = [(1, text, None) for text in [*ODD_TEXTS, fifty[3:]]] + [(None, fifty, "aa")] * 2

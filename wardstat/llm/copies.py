@@ -1,52 +1,38 @@
 """Which texts are copies of others, so that a text's popularity does not pass for its language's habits."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.arrays import mix, offsets_of, run_heads
-from wardstat.llm.texts import Words, text_blocks
-from wardstat.llm.workspace import Workspace
+from wardstat.llm.texts import Words
+
+SKETCH = "digest binary, minima array<long>"
 
 _SHINGLE_WORDS = 5
 _MINIMA = 16
 
 
-def mark_copies(texts: DataFrame, workspace: Workspace) -> DataFrame:
-    """For each ``key`` of a ``language`` and ``text``: its ``language``, ``n_words`` and two marks.
+def sketch(words: Words) -> dict[str, pa.Array]:
+    """A digest of each text, and a MinHash of its five-word shingles."""
+    hashes, row, _, _ = words.windows(_SHINGLE_WORDS, whole_if_shorter=True)
+    hashes, heads = mix(hashes), np.flatnonzero(run_heads(row))
+    minima = np.stack([np.minimum.reduceat(hashes * odd, heads) for odd in mix(np.arange(_MINIMA)) | 1], axis=1)
+    digests = [xxhash.xxh3_128_digest(text) for text in np.split(words.data, words.offsets[1:-1])]
+    lists = pa.ListArray.from_arrays(offsets_of((words.counts > 0) * _MINIMA), minima.ravel().view(np.int64))
+    return {"digest": pa.array(digests, pa.binary()), "minima": lists}
+
+
+def different_texts(sketches: DataFrame) -> DataFrame:
+    """One row per ``language`` and ``digest``, with the smallest ``key`` of its ``n_rows``.
 
-    * ``is_copy``: a smaller key has the same language and text.
-    * ``is_common``: half or more of its five-word shingles, as estimated by MinHash, are in at least
-      three different texts of the language. That is enough for a model to learn them by heart.
-      Null for a copy.
+    A text ``is_original`` unless half or more of its shingles, as estimated by MinHash, are in texts of
+    its language with smaller keys. So one of a group of near copies is.
     """
-    schema = "key long, language string, digest long, n_words long, minima array<long>"
-    with Workspace(texts.sparkSession) as sketching:
-        sketches = sketching.step(texts.withColumn("digest", F.xxhash64("text")).mapInArrow(_sketch, schema))
-        distinct = sketches.groupBy("language", "digest").agg(
-            F.min("key").alias("key"), F.first("minima").alias("minima")
-        )
-        shingles = distinct.select("key", "language", F.explode("minima").alias("minimum"))
-        holders = shingles.groupBy(F.xxhash64("language", "minimum")).agg(
-            F.count("*").alias("n"), F.array_distinct(F.array(F.min("key"), F.max("key"))).alias("keys")
-        )
-        own = holders.where("n <= 2").select(F.explode("keys").alias("key"), F.lit(1).alias("own"))
-        marks = own.union(distinct.select("key", F.lit(0))).groupBy("key")
-        marks = marks.agg((2 * F.sum("own") <= _MINIMA).alias("is_common"))
-        marked = sketches.select("key", "language", "n_words").join(marks.hint("merge"), "key", "left")
-        return workspace.step(marked.withColumn("is_copy", F.col("is_common").isNull()))
-
-
-def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    multipliers = mix(np.arange(_MINIMA)) | 1
-    for block in text_blocks(batches):
-        words = Words(block["text"])
-        hashes, row, _, _ = words.windows(_SHINGLE_WORDS, whole_if_shorter=True)
-        hashes, heads = mix(hashes), np.flatnonzero(run_heads(row))
-        minima = np.stack([np.minimum.reduceat(hashes * multiplier, heads) for multiplier in multipliers], axis=1)
-        lists = pa.ListArray.from_arrays(offsets_of((words.counts > 0) * _MINIMA), minima.ravel().view(np.int64))
-        kept = {name: block[name] for name in ("key", "language", "digest")}
-        yield pa.record_batch({**kept, "n_words": words.counts, "minima": lists})
+    holders = sketches.select("key", "language", F.explode("minima").alias("minimum"))
+    firsts = holders.groupBy(F.xxhash64("language", "minimum")).agg(F.min("key").alias("key"))
+    originals = firsts.groupBy("key").agg((2 * F.count("*") > _MINIMA).alias("is_original"))
+    texts = sketches.groupBy("language", "digest").agg(F.min("key").alias("key"), F.count("*").alias("n_rows"))
+    return texts.join(originals.hint("merge"), "key", "left").fillna({"is_original": False})

@@ -2,431 +2,246 @@
 
 One model per language is counted over the whole corpus. At every order
 
-    p(word | context) = backoff(context) * (ratio(context, word) + p(word | shorter context))
+    p(word | context) = share(context, word) + backoff(context) * p(word | shorter context)
 
-where ``backoff`` is the probability that discounting and pruning set free, and ``ratio`` is the
-discounted relative frequency divided by it. Both are stored in sorted hash arrays.
+where ``share`` is the discounted relative frequency, and ``backoff`` what discounting and pruning set free.
+The *weight* of an n-gram is the logarithm of what its share multiplies the probability by, plus that of its
+back-off as a context. The log probability of a text is then the sum of the weights of its n-grams.
 
-The model grows with the corpus and is never gathered. It is cut into shards by word pair, and to
-score a text, its trigrams travel to the shards. What is kept per word is broadcast for the commonest
-words, and joined to the texts for all others.
+The model grows with the corpus and is never gathered. Its weights are sorted hash arrays in shards, and to
+score a text, its trigrams travel to the shards.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.arrays import bucket_of, mix, offsets_of, owners_of, run_heads, sum_by_key
-from wardstat.llm.exchange import PARCELS, Channel, Inbox, Records, Route, bucket_count, exchange, parcels_in
-from wardstat.llm.vocabulary import START, UNKNOWN, Vocabulary, count_vocabulary, encode_texts, look_up, tokens_in
+from wardstat.llm.arrays import bucket_of, mix, offsets_of, run_heads, sum_by_key
+from wardstat.llm.exchange import PARCELS, Channel, Inbox, Route, exchange
+from wardstat.llm.ngram_counts import count_ngrams
+from wardstat.llm.rows import total_bytes
+from wardstat.llm.texts import BYTES_PER_WORD
+from wardstat.llm.trigrams import WORDS, Sharding, pair_hash, trigram_hash
 from wardstat.llm.workspace import Workspace
-from wardstat.operators.joins import local_table, task_rows
-from wardstat.session import share
-
-_ORDERS = (3, 2, 1)
-# Surprisals are added as whole multiples of this many nats, so no sum depends on the partitioning.
-_QUANTUM = 1 / 256
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_QUESTION_BYTES_AT_ONCE = 2 << 20
-_COUNT_BYTES_AT_ONCE = 4 << 20
-# A large corpus is shuffled in passes, each of which frees its disk space for the next.
-_MOST_PASSES = 3
-_FEWEST_TASKS_A_PASS = 16
-
-# An n-gram's columns, in the order by which it is sorted. One of a lower order has 0 for its first words.
-_GRAM = {"model": "i2", "w2": "i8", "w1": "i8", "w3": "i8"}
-_PARTIAL_COUNTS = Channel("partial counts", {**_GRAM, "count": "i8"}, ascending=["model", "w2"])
-_COUNTS = replace(_PARTIAL_COUNTS, name="counts")
-_TALLIES = Channel("tallies", {"cell": "i8", "n": "f8"}, ascending=["cell"])
-_LOADS = replace(_TALLIES, name="loads")
-_ENTRIES = Channel("entries", {"hash": "u8", "value": "f4"}, ascending=["hash"])
-_LOOSE_ENTRIES = Channel("loose entries", {"shard": "i4", **_ENTRIES.columns})
-_QUESTIONS = Channel("questions", {"key": "i8", **_GRAM, "backed_off": "f4"}, ascending=["key", "model"])
-_ANSWERS = Channel("answers", {"key": "i8", "surprisal": "i8"}, ascending=["key"])
-_TEXTS = Channel("texts", {"key": "i8", "n_tokens": "i8", "spelling": "f4", "unigram": "f4"}, ascending=["key"])
+from wardstat.operators.joins import broadcast_if_small, local_table
 
+# Weights are whole multiples of this many nats, so no sum depends on the partitioning.
+_QUANTUM = 2.0**-10
+_FALLBACK_DISCOUNTS = "array(0.5D, 1D, 1.5D)"
+_MIN_WORD_COUNT = 2
+_DISCOUNTED = "IF(is_barred = 0, count - discounts[int(least(count, 3)) - 1], 0)"
+_MAX_BUSY_SHARDS = 10_000
+_PACKED_BYTES_AT_ONCE = 2 << 20
 
-@dataclass(frozen=True)
-class WordTables:
-    """Each cached word's lowest-order ``probability`` and its ``backoff`` as a context.
-
-    Word ``w`` of model ``m`` is at ``first[m] + w``.
-    """
-
-    first: np.ndarray
-    probability: np.ndarray
-    backoff: np.ndarray
+_WEIGHTS = Channel("weights", {"hash": "u8", "weight": "i4"}, ascending=["hash"])
+_QUESTIONS = Channel("questions", {"key": "i8", **WORDS}, ascending=["key"])
+_ANSWERS = Channel("answers", {"key": "i8", "n_tokens": "i8", "weight": "i8"}, ascending=["key"])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has one parcel of sorted hashes per shard; a busy shard has several ``replicas``.
+    """``shards`` has one parcel of sorted hashes and weights per shard; the split words' are in ``word_weights``.
 
-    The vocabulary's rare words have the ``probability`` and ``backoff`` that ``words`` has for cached ones.
+    ``floors`` has the probability of an unknown word in each language. ``copies`` says how many further
+    copies share the load of each busy shard, so that a very common word pair is no hot key.
     """
 
-    vocabulary: Vocabulary
-    words: Broadcast
+    sharding: Sharding
     shards: DataFrame
-    replicas: np.ndarray
+    word_weights: np.ndarray
+    floors: DataFrame
+    copies: dict[int, int]
     workspace: Workspace
 
 
 def fit_language_model(
-    texts: DataFrame, workspace: Workspace, cached_words: int = 500_000, min_count: int = 3
+    texts: DataFrame, workspace: Workspace, min_count: int = 3, n_words: int | None = None, ranked_words: int = 65536
 ) -> LanguageModel:
     """Count the models of a table of ``language`` and ``text``. They last as long as the workspace.
 
-    Words that occur once become one unknown token; ``cached_words`` bounds the broadcast and changes
-    no result. Discounts come from all n-grams. Those counted fewer than ``min_count`` times are then
-    not stored and give their probability to the back-off, which also keeps a text from being
-    predicted by itself.
+    Counts and discounts come from all n-grams of all texts. Pairs and trigrams counted under ``min_count``
+    times, and words that follow only one word, are then not stored and give their probability to the
+    back-off. That keeps a text from being predicted by itself. If the table has ``is_original``, only those
+    texts count towards ``min_count``, so a text is not predicted by its own near copies either. Markup is
+    never stored, and so scores as an unknown word however much of it the corpus holds.
+
+    ``n_words`` saves measuring the table. It and ``ranked_words`` affect speed only.
     """
-    spark = texts.sparkSession
-    with Workspace(spark) as counting:
-        vocabulary = count_vocabulary(texts, cached_words, counting)
-        route = Route.to(spark, bucket_count(spark, vocabulary.n_tokens / 2))
-        counts = _count_ngrams(texts, vocabulary, min_count, route, counting)
-        discounts = _discounts(counts, len(vocabulary.sizes))
-        entries = (_scan(counts[n], partial(_entries, n, discounts[n], min_count, route), PARCELS) for n in (3, 2))
-        cached, rare = _word_tables(vocabulary, counts, discounts, min_count, counting)
-        return LanguageModel(
-            replace(vocabulary, rare=workspace.step(rare)),
-            share(spark, cached),
-            workspace.step(exchange(route.relay(reduce(DataFrame.union, entries), _relay_entries), _sorted_shard)),
-            _replicas(counts[3], route.buckets),
-            workspace,
+    is_original = F.col("is_original") if "is_original" in texts.columns else F.lit(True)
+    texts = texts.select(F.xxhash64("language").alias("language"), "text", is_original.alias("is_original"))
+    n_words = total_bytes(texts) // BYTES_PER_WORD if n_words is None else n_words
+    sharding = Sharding.plan(texts, n_words, ranked_words)
+    with Workspace(texts.sparkSession) as smoothing:
+        counts = count_ngrams(texts, sharding, min_count, smoothing)
+        floors, weights = _smooth(counts, min_count, smoothing)
+        in_quanta = weights.select("shard", "gram", F.expr(f"int(rint(weight / {_QUANTUM}D)) AS weight"))
+        is_split = F.col("gram").between(0, sharding.split - 1)
+        shards = in_quanta.where(~is_split).groupBy("shard").applyInArrow(_sorted_shard, PARCELS)
+        rank, weight = (column.to_numpy() for column in in_quanta.where(is_split).drop("shard").toArrow().columns)
+        word_weights = np.bincount(rank, weight, sharding.split).astype(np.int64)
+        copies = _copies(counts, n_words / sharding.shards)
+        return LanguageModel(sharding, workspace.step(shards), word_weights, workspace.step(floors), copies, workspace)
+
+
+def _smooth(counts: DataFrame, min_count: int, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each language's ``floor``, and the ``weight`` of every ``gram`` in up to two rows."""
+    word = "order", "language", "shard", "gram", "is_barred"
+    sums = (F.sum(name).alias(name) for name in ("count", "total"))
+    with Workspace(counts.sparkSession) as summing:
+        words = summing.step(counts.where("order = 1").groupBy(*word).agg(*sums))
+        tallies = counts.where("order < 0").selectExpr("-order AS order", "language", "count", "total")
+        discounts = workspace.step(_discounts(tallies.union(words.selectExpr("order", "language", "count", "1"))))
+        is_known = f"(count >= {_MIN_WORD_COUNT} AND is_barred = 0)"
+        discounted = words.join(broadcast_if_small(discounts), ["order", "language"]).withColumn(
+            "kept", F.expr(f"IF({is_known}, {_DISCOUNTED}, 0)")
         )
+        floor = F.expr(f"(1 - sum(kept) / sum(count)) / (count_if({is_known}) + 1) AS floor")
+        languages = workspace.step(discounted.groupBy("language").agg(F.sum("count").alias("out_of"), floor))
+        needed = discounted.where(f"{is_known} OR total >= {min_count}").join(broadcast_if_small(languages), "language")
+        lower = workspace.step(_interpolated(needed.selectExpr("*", "kept / out_of AS share", "floor AS backed_off")))
+
+    weights = [lower]
+    settings = broadcast_if_small(discounts.join(languages.drop("out_of"), "language"))
+    for order in (2, 3):
+        grams = counts.where(f"order = {order}").join(settings, ["order", "language"])
+        contexts, lower = _next_order(grams.withColumn("kept", F.expr(_DISCOUNTED)), lower, workspace)
+        weights += [contexts.withColumn("weight", F.log("backoff")), lower]
+    parts = (table.select("shard", "gram", "weight").where("weight <> 0") for table in weights)
+    return languages.select("language", "floor"), reduce(DataFrame.union, parts)
+
+
+def _discounts(tallies: DataFrame) -> DataFrame:
+    """For each order and language, the ``discounts`` from a count of 1, of 2, and of 3 or more."""
+    seen = [[f"sum(IF(order = {order} AND count = {n}, total, 0))" for n in range(1, 5)] for order in range(1, 4)]
+    by_order = ", ".join(f"{order}, array({', '.join(sums)})" for order, sums in enumerate(seen, 1))
+    scale = "try_divide(seen[0], seen[0] + 2 * seen[1])"
+    estimates = ", ".join(f"{n} - {n + 1} * {scale} * try_divide(seen[{n}], seen[{n - 1}])" for n in range(1, 4))
+    usable = " AND ".join(f"estimates[{n - 1}] > 0 AND estimates[{n - 1}] < {n}" for n in range(1, 4))
+    return (
+        tallies.groupBy("language")
+        .agg(F.expr(f"map({by_order}) AS orders"))
+        .selectExpr("language", "explode(orders) AS (order, seen)")
+        .selectExpr("*", f"array({estimates}) AS estimates")
+        .selectExpr("order", "language", f"IF({usable}, estimates, {_FALLBACK_DISCOUNTS}) AS discounts")
+    )
+
+
+def _next_order(grams: DataFrame, lower: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The ``backoff`` of each lower n-gram that is a context, and this order's own probabilities."""
+    spent = grams.where("kept > 0").groupBy(F.col("context").alias("gram")).agg(F.sum("kept").alias("spent"))
+    contexts = workspace.step(
+        spent.join(lower.hint("merge"), "gram").selectExpr("shard", "gram", "total", "1 - spent / total AS backoff")
+    )
+    of_context = contexts.selectExpr("gram AS context", "total AS out_of", "backoff").hint("merge")
+    shares = grams.join(of_context, "context", "left").selectExpr(
+        *("shard", "gram", "shorter", "total", "floor"),
+        *("float(coalesce(kept / out_of, 0)) AS share", "float(coalesce(backoff, 1)) AS backoff"),
+    )
+    both = shares.join(lower.selectExpr("gram AS shorter", "probability AS below").hint("merge"), "shorter", "left")
+    both = both.withColumn("backed_off", F.expr("backoff * coalesce(below, floor)"))
+    return contexts, workspace.step(_interpolated(both))
+
+
+def _interpolated(grams: DataFrame) -> DataFrame:
+    sums = "float(share + backed_off) AS probability", "float(log1p(share / backed_off)) AS weight"
+    return grams.selectExpr("shard", "gram", "total", *sums)
+
+
+def _sorted_shard(rows: pa.Table) -> pa.Table:
+    hashes, weight = sum_by_key(mix(rows["gram"].to_numpy()), rows["weight"].to_numpy())
+    return pa.table(_WEIGHTS.send(np.full(len(hashes), rows["shard"][0].as_py()), hash=hashes, weight=weight))
+
+
+def _copies(counts: DataFrame, mean_load: float) -> dict[int, int]:
+    """Only frequent pairs can make a shard busy, and they all have a row."""
+    loads = counts.where("order = 2").groupBy("shard").agg(F.floor(F.sum("total") / max(mean_load, 1)).alias("copies"))
+    return dict(sorted(loads.where("copies > 0").orderBy(F.desc("copies")).head(_MAX_BUSY_SHARDS)))
+
+
+class _SortedWeights:
+    """Hashes are spread evenly, so their first bits tell where in a sorted array to start looking."""
+
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray):
+        self._hashes, self._weights = np.append(hashes, ~np.uint64(0)), np.append(weights, 0)
+        self._shift = np.uint64(63 - len(hashes).bit_length())
+        sizes = np.bincount((hashes >> self._shift).view(np.int64), minlength=2 << len(hashes).bit_length())
+        self._starts = offsets_of(sizes)
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        wanted = mix(grams)
+        place = self._starts[(wanted >> self._shift).view(np.int64)]
+        short = np.flatnonzero(self._hashes[place] < wanted)
+        while len(short):
+            place[short] += 1
+            short = short[self._hashes[place[short]] < wanted[short]]
+        return self._weights[place] * (self._hashes[place] == wanted)
 
 
 def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each distinct ``key`` of a ``language`` and ``text``: how surprising the text is, per token.
+    """For each distinct ``key`` of a ``language`` and ``text``: ``n_tokens`` and the ``log_perplexity`` per token.
 
-    Returns ``key``, ``n_tokens`` (the words and an end mark), ``log_perplexity``, and
-    ``unigram_log_perplexity`` under the lowest order alone. All unknown words are equally likely.
+    The tokens are all words, whatever they consist of, and two end marks. In a language that the model
+    has not seen, every token is the unknown word and is certain.
     """
-    scores = []
-    for part in _passes(texts, model.vocabulary):
-        with Workspace(texts.sparkSession) as encoding:
-            scores.append(model.workspace.step(_score_pieces(encode_texts(part, model.vocabulary, encoding), model)))
-    return reduce(DataFrame.union, scores)
-
+    texts, passes = texts.select("key", F.xxhash64("language").alias("language"), "text"), model.sharding.passes
+    parts = (texts.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number) for number in range(passes))
+    sums = reduce(DataFrame.union, (model.workspace.step(_summed_weights(part, model)) for part in parts))
+    floors = texts.drop("text").join(broadcast_if_small(model.floors), "language", "left")
+    surprisal = f"-ln(coalesce(floor, 1)) - weight * {_QUANTUM}D / n_tokens AS log_perplexity"
+    return floors.join(sums.hint("merge"), "key").selectExpr("key", "n_tokens", surprisal)
 
-def _passes(texts: DataFrame, vocabulary: Vocabulary) -> list[DataFrame]:
-    """The texts, dealt over the passes."""
-    tasks = vocabulary.n_tokens / task_rows(texts.sparkSession)
-    passes = min(_MOST_PASSES, max(1, math.ceil(tasks / _FEWEST_TASKS_A_PASS)))
-    return [texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number) for number in range(passes)]
 
-
-def _score_pieces(pieces: DataFrame, model: LanguageModel) -> DataFrame:
-    words, replicas, unknown_words = model.words, model.replicas, model.vocabulary.unknown_words
-    first_rare, first_replica = model.vocabulary.cached_ids.max(), offsets_of(replicas)
-    route = Route.to(pieces.sparkSession, int(first_replica[-1]))
+def _summed_weights(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    spark, sharding, word_weights = texts.sparkSession, model.sharding, model.word_weights
+    busy, copies = np.array([*model.copies.items(), (sharding.shards, 0)]).T
+    first_copy = sharding.shards + offsets_of(copies)
+    route = Route.to(spark, int(first_copy[-1]))
 
     def send_questions(onward: Route, **questions: np.ndarray) -> pa.RecordBatch:
-        shard = bucket_of(_pair_hash(questions, "w2", "w3"), len(replicas))
-        replica = first_replica[shard] + bucket_of(questions["key"], replicas[shard])
-        return _QUESTIONS.send(onward.towards(replica), **questions)
+        shard = sharding.shard_of(questions)
+        crowded = np.flatnonzero(np.isin(shard, busy))
+        place = np.searchsorted(busy, shard[crowded])
+        copy = bucket_of(questions["key"][crowded], copies[place] + 1)
+        shard[crowded] = np.where(copy > 0, first_copy[place] + copy - 1, busy[place])
+        return _QUESTIONS.send(onward.towards(shard), **questions)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = words.value
-        for tokens in tokens_in(batches):
-            key, rare, is_rare = tokens.key, tokens.rare, tokens.ids >= first_rare
-            cell = np.repeat(tables.first[tokens.model], tokens.length) + np.where(is_rare, UNKNOWN, tokens.ids)
-            probability, backoff = tables.probability[cell], tables.backoff[cell]
-            probability[rare["place"]], backoff[rare["place"]] = rare["probability"], rare["backoff"]
-            end, row = tokens.trigram_ends()
-            grams = tokens.trigrams(end, row)
-            predicted = grams["w3"] != START
-            yield _TEXTS.send(
-                route.by_hash(key),
-                key=key,
-                n_tokens=np.bincount(row, predicted),
-                spelling=np.bincount(row, grams["w3"] == UNKNOWN) * np.log(unknown_words[tokens.model]),
-                unigram=np.bincount(row, -np.log(probability[end]) * predicted),
-            )
-            backed_off = backoff[end - 1] * probability[end] * (is_rare[end - 1] | is_rare[end])
-            yield send_questions(route, key=key[row], backed_off=backed_off, **grams)
+        return (send_questions(route, **grams) for grams in sharding.trigrams(batches))
 
     def relay_questions(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        yield inbox.forward(_TEXTS)
-        for questions in inbox.read_in_parts(_QUESTIONS, _QUESTION_BYTES_AT_ONCE):
-            yield send_questions(onward, **questions)
+        return (send_questions(onward, **part) for part in inbox.read_in_parts(_QUESTIONS, _PACKED_BYTES_AT_ONCE))
 
     def answer(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        yield inbox.forward(_TEXTS)
-        stored = partial(look_up, *inbox.read(_ENTRIES).values())
-        for questions in inbox.read_in_parts(_QUESTIONS, _QUESTION_BYTES_AT_ONCE):
-            heads = np.flatnonzero(run_heads(key := questions.pop("key")))
-            surprisal = np.add.reduceat(_surprisals(words.value, stored, questions), heads)
-            yield _ANSWERS.send(route.by_hash(key[heads]), key=key[heads], surprisal=surprisal)
-
-    copies = local_table(pieces.sparkSession, enumerate(owners_of(replicas).tolist()), "replica int, bucket int")
-    shards = model.shards.join(F.broadcast(copies), "bucket").select("replica", "channel", "payload")
-    questions = route.relay(pieces.mapInArrow(ask, PARCELS), relay_questions)
-    schema = "key long, n_tokens long, log_perplexity double, unigram_log_perplexity double"
-    return exchange(route.relay(exchange(questions.union(shards), answer), _relay_sums), _perplexities, schema)
-
-
-def _pair_hash(grams: Records, first: str, second: str) -> np.ndarray:
-    """A hash of the model and two of the words, under which a bigram is stored."""
-    return mix(mix(mix(grams["model"]) ^ grams[first].view(np.uint64)) ^ grams[second].view(np.uint64))
-
-
-def _trigram_hash(w1: np.ndarray, last_pair: np.ndarray) -> np.ndarray:
-    return mix(last_pair ^ w1.view(np.uint64))
-
-
-def _backoff_hash(pair: np.ndarray) -> np.ndarray:
-    return mix(~pair)
-
-
-def _count_ngrams(
-    texts: DataFrame, vocabulary: Vocabulary, min_count: int, route: Route, workspace: Workspace
-) -> dict[int, DataFrame]:
-    """Trigram counts, and for lower orders the number of words that precede each n-gram.
-
-    Each is a table of sorted parcels, with tallies of all n-grams. Above the lowest order, parcels hold
-    whole contexts, and only those with an n-gram to store: any other backs off entirely. A context has
-    no more n-grams than there are words, and every block and stop sums its own first, so frequent words
-    make no hot keys. A pass takes some of the middle words, and so has whole contexts of both orders.
-    """
-    spark, parts = texts.sparkSession, _passes(texts.withColumn("key", F.lit(0)), vocabulary)
-    passes = len(parts)
-
-    def send(order: int, onward: Route, grams: Records) -> pa.RecordBatch:
-        together = _pair_hash(grams, "w1", "w2" if order > 1 else "w3")
-        return _PARTIAL_COUNTS.send(onward.by_hash(together), **grams)
-
-    def count_blocks(number: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in tokens_in(batches):
-            end, row = tokens.trigram_ends()
-            own = (tokens.ids[end - 1] % passes == number) & (tokens.ids[end] != START)
-            yield send(3, route, _summed(tokens.trigrams(end[own], row[own]) | {"count": np.ones(own.sum(), np.int64)}))
-
-    def send_on(order: int, onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        yield send(order, onward, _summed_counts(inbox))
-
-    def add_up(order: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-        grams = _summed_counts(inbox)
-        count = grams["count"]
-        tallies = [(_TALLIES, np.bincount((grams["model"] * 4 + count - 1)[count <= 4]))]
-        if order == 3:
-            tallies.append((_LOADS, np.bincount(bucket_of(_pair_hash(grams, "w2", "w3"), route.buckets), count)))
-        for channel, n in tallies:
-            yield channel.send(np.full(np.count_nonzero(n), inbox.bucket), cell=np.flatnonzero(n), n=n[n > 0])
-        if order > 1:
-            shorter = {"w1" if order == 3 else "w2": np.zeros_like(count), "count": np.ones_like(count)}
-            yield send(order - 1, route, _summed(grams | shorter))
-            heads, context = _contexts(grams)
-            grams = _take(grams, (np.maximum.reduceat(count, heads) >= min_count)[context])
-        yield _COUNTS.send(np.full(len(grams["count"]), inbox.bucket), **grams)
-
-    def counted(order: int, parcels: DataFrame) -> DataFrame:
-        return exchange(route.relay(parcels, partial(send_on, order)), partial(add_up, order))
-
-    is_partial = F.col("channel") == _PARTIAL_COUNTS.name
-    pieces, higher = [], {3: [], 2: []}
-    with Workspace(spark) as encoded:
-        for part in parts:
-            with Workspace(spark) as encoding:
-                pieces.append(encoded.step(encode_texts(part, vocabulary, encoding)))
-        for number in range(passes):
-            with Workspace(spark) as passing:
-                parcels = reduce(DataFrame.union, pieces).mapInArrow(partial(count_blocks, number), PARCELS)
-                trigrams = passing.step(counted(3, parcels))
-                higher[3].append(workspace.step(trigrams.where(~is_partial)))
-                higher[2].append(workspace.step(counted(2, trigrams.where(is_partial))))
-    counts = {order: reduce(DataFrame.union, tables) for order, tables in higher.items()}
-    return counts | {1: workspace.step(counted(1, counts[2].where(is_partial)))}
-
-
-def _take(grams: Records, which: np.ndarray) -> Records:
-    return {name: column[which] for name, column in grams.items()}
-
-
-def _summed(grams: Records) -> Records:
-    """The distinct n-grams in order, with their counts added up."""
-    key = np.zeros(len(grams["count"]), np.int64)
-    for name in _GRAM:
-        width = int(grams[name].max(initial=0)) + 1
-        if (int(key.max(initial=0)) + 1) * width >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * width + grams[name]
-    order = np.argsort(key)
-    heads = np.flatnonzero(run_heads(key[order]))
-    return _take(grams, order[heads]) | {"count": np.add.reduceat(grams["count"][order], heads)}
-
-
-def _summed_counts(inbox: Inbox) -> Records:
-    """The n-grams of a common context come from every sender, so they are added up as they are unpacked."""
-    grams = inbox.read(_PARTIAL_COUNTS, slice(0))
-    for part in inbox.read_in_parts(_PARTIAL_COUNTS, _COUNT_BYTES_AT_ONCE):
-        grams = _summed({name: np.append(grams.pop(name), part.pop(name)) for name in _PARTIAL_COUNTS.columns})
-    return grams
-
-
-def _contexts(grams: Records) -> tuple[np.ndarray, np.ndarray]:
-    """The position at which each context of sorted n-grams begins, and the context of each n-gram."""
-    opens = run_heads(grams["model"]) | run_heads(grams["w1"]) | run_heads(grams["w2"])
-    return np.flatnonzero(opens), np.cumsum(opens) - 1
-
-
-def _scan(
-    counts: DataFrame, visit: Callable[[Records], pa.RecordBatch], schema: str, channel: Channel = _COUNTS
-) -> DataFrame:
-    """Call ``visit`` with the records of every parcel of a channel."""
-
-    def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, payload in parcels_in(batches):
-            yield visit(channel.unpack(payload))
-
-    return counts.where(F.col("channel") == channel.name).mapInArrow(each_parcel, schema)
-
-
-def _tallies(counts: DataFrame, channel: Channel) -> DataFrame:
-    return _scan(counts, pa.record_batch, "cell long, n double", channel)
-
-
-def _discounts(counts: dict[int, DataFrame], models: int) -> dict[int, np.ndarray]:
-    """For each order and model, what is taken off a count of 1, of 2, and of 3 or more."""
-    by_order = (_tallies(counts[n], _TALLIES).withColumn("cell", F.col("cell") + (n - 1) * models * 4) for n in _ORDERS)
-    tallies = reduce(DataFrame.union, by_order)
-    seen = _dense_sums(tallies, len(_ORDERS) * models * 4).reshape(len(_ORDERS), models, 4)
-    times = np.arange(1, 4)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scale = seen[..., :1] / (seen[..., :1] + 2 * seen[..., 1:2])
-        discounts = times - (times + 1) * scale * seen[..., 1:] / seen[..., :3]
-    usable = ((discounts > 0) & (discounts < times)).all(axis=-1, keepdims=True)
-    return dict(enumerate(np.where(usable, discounts, _FALLBACK_DISCOUNTS), start=1))
-
-
-def _dense_sums(tallies: DataFrame, cells: int) -> np.ndarray:
-    """The sum of ``n`` for each ``cell`` in ``range(cells)``."""
-    sums = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), cells).astype(float)
-
-
-def _smooth(grams: Records, discounts: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each n-gram's ratio and its context's back-off, and the position at which each context begins."""
-    count, (heads, context) = grams["count"], _contexts(grams)
-    discounted = (count - discounts[grams["model"], np.minimum(count, 3) - 1]) * (count >= min_count)
-    freed = np.add.reduceat(count - discounted, heads)
-    return discounted / freed[context], (freed / np.add.reduceat(count, heads))[context], heads
-
-
-def _entries(order: int, discounts: np.ndarray, min_count: int, route: Route, grams: Records) -> pa.RecordBatch:
-    """Send ratios to the shard of their last two words, and a pair's back-off to the shard of that pair.
-
-    A shard does not know a rare word's back-off, so a bigram's ratio is stored multiplied by it.
-    """
-    ratio, backoff, heads = _smooth(grams, discounts, min_count)
-    stored = _take(grams, ratio > 0)
-    pairs = _pair_hash(stored, "w2", "w3")
-    if order == 2:
-        hashes, values = pairs, (ratio * backoff)[ratio > 0]
-    else:
-        contexts = _pair_hash(_take(grams, heads), "w1", "w2")
-        hashes = np.append(_trigram_hash(stored["w1"], pairs), _backoff_hash(contexts))
-        pairs, values = np.append(pairs, contexts), np.append(ratio[ratio > 0], backoff[heads])
-    shard = bucket_of(pairs, route.buckets)
-    return _LOOSE_ENTRIES.send(route.towards(shard), shard=shard, hash=hashes, value=values)
-
-
-def _relay_entries(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    entries = inbox.read(_LOOSE_ENTRIES)
-    yield _LOOSE_ENTRIES.send(onward.towards(entries["shard"]), **entries)
-
-
-def _sorted_shard(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    entries = inbox.read(_LOOSE_ENTRIES)
-    hashes, values = sum_by_key(entries["hash"], entries["value"])
-    yield _ENTRIES.send(np.full(len(hashes), inbox.bucket), hash=hashes, value=values)
-
-
-def _word_tables(
-    vocabulary: Vocabulary,
-    counts: dict[int, DataFrame],
-    discounts: dict[int, np.ndarray],
-    min_count: int,
-    workspace: Workspace,
-) -> tuple[WordTables, DataFrame]:
-    """Every word's ``probability`` and ``backoff``: as arrays for cached words, and as a table for rare ones."""
-
-    def tally(grams: Records) -> pa.RecordBatch:
-        """Per model: the sum of the counts, and the words counted once, twice and more often."""
-        first, count = grams["model"].astype(np.int64) * 4, grams["count"]
-        sums = sum_by_key(np.append(first, first + np.minimum(count, 3)), np.append(count, np.ones_like(count)))
-        return pa.record_batch(list(sums), names=["cell", "n"])
-
-    sums = _dense_sums(_scan(counts[1], tally, "cell long, n long"), 4 * len(vocabulary.sizes)).reshape(-1, 4)
-    total, freed = sums[:, 0], (sums[:, 1:] * discounts[1]).sum(axis=1)
-    floor = np.where(total > 0, freed / np.maximum(total, 1), 1) / vocabulary.sizes
-
-    def unigrams(grams: Records) -> pa.RecordBatch:
-        model, count = grams["model"], grams["count"]
-        probability = (count - discounts[1][model, np.minimum(count, 3) - 1]) / total[model] + floor[model]
-        return pa.record_batch({"model": model, "id": grams["w3"], "probability": probability})
-
-    def contexts(grams: Records) -> pa.RecordBatch:
-        _, backoff, heads = _smooth(grams, discounts[2], min_count)
-        return pa.record_batch({"model": grams["model"][heads], "id": grams["w2"][heads], "backoff": backoff[heads]})
-
-    words = _scan(counts[1], unigrams, "model short, id long, probability double")
-    backoffs = _scan(counts[2], contexts, "model short, id long, backoff double")
-    words = workspace.step(words.join(backoffs, ["model", "id"], "full").fillna(1.0, ["probability", "backoff"]))
-    is_cached = F.col("id") < int(vocabulary.cached_ids.max())
-    cached, first = words.where(is_cached).toArrow(), offsets_of(vocabulary.cached_ids)
-    tables = WordTables(first, np.repeat(floor, vocabulary.cached_ids), np.ones(first[-1]))
-    cell = first[cached["model"].to_numpy()] + cached["id"].to_numpy()
-    tables.probability[cell], tables.backoff[cell] = cached["probability"].to_numpy(), cached["backoff"].to_numpy()
-    return tables, vocabulary.rare.join(words.where(~is_cached).drop("model").hint("merge"), "id")
-
-
-def _replicas(trigram_counts: DataFrame, shards: int) -> np.ndarray:
-    """How many copies of each shard even out the load, so that a very common word pair is no hot key."""
-    loads = _dense_sums(_tallies(trigram_counts, _LOADS), shards)
-    return np.maximum(1, np.rint(loads / max(loads.mean(), 1))).astype(np.int64)
-
-
-def _surprisals(tables: WordTables, stored: Callable, questions: Records) -> np.ndarray:
-    """Each trigram's share of its text's surprisal, in quanta.
-
-    The back-off of a word pair is charged to the trigram that ends in it, not to the next one that
-    it belongs to. A text's sum is the same, and everything a trigram needs lies in one shard.
-    ``backed_off`` is the middle word's back-off times the last one's probability, or 0 if both are cached.
-    """
-    backed_off = questions["backed_off"]
-    cached = np.flatnonzero(backed_off == 0)
-    first = tables.first[questions["model"][cached]]
-    context, word = first + questions["w2"][cached], first + questions["w3"][cached]
-    backed_off[cached] = tables.backoff[context] * tables.probability[word]
-    last_two = _pair_hash(questions, "w2", "w3")
-    occurrence, pair = pd.factorize(last_two)
-    bigram = stored(pair, 0).astype(float)[occurrence] + backed_off
-    bigram[questions["w3"] == START] = 1
-    ratio = stored(_trigram_hash(questions["w1"], last_two), 0)
-    factor = stored(_backoff_hash(pair), 1)[occurrence] * (ratio + bigram)
-    return np.rint(np.log(factor) / -_QUANTUM).astype(np.int64)
-
-
-def _relay_sums(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    for channel in (_TEXTS, _ANSWERS):
-        sums = dict(zip(channel.columns, sum_by_key(*inbox.read(channel).values())))
-        yield channel.send(onward.by_hash(sums["key"]), **sums)
-
-
-def _perplexities(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    key, n_tokens, spelling, unigram = sum_by_key(*inbox.read(_TEXTS).values())
-    _, surprisal = sum_by_key(*inbox.read(_ANSWERS).values())
-    full, lowest = (surprisal * _QUANTUM + spelling) / n_tokens, (unigram.astype(float) + spelling) / n_tokens
-    yield pa.record_batch({"key": key, "n_tokens": n_tokens, "log_perplexity": full, "unigram_log_perplexity": lowest})
+        stored, parts = _SortedWeights(*inbox.read(_WEIGHTS).values()), []
+        for questions in inbox.read_in_parts(_QUESTIONS, _PACKED_BYTES_AT_ONCE):
+            key, w1, w2, w3 = questions.values()
+            pair, is_split = pair_hash(w2, w3), w2 < sharding.split
+            weight = stored[pair] + stored[trigram_hash(w1, pair)]
+            weight[is_split] += word_weights[w2[is_split]]
+            weight[~is_split] += stored[w2[~is_split]]
+            heads = np.flatnonzero(run_heads(key))
+            parts.append((key[heads], np.diff(heads, append=len(key)), np.add.reduceat(weight, heads)))
+        if parts:
+            yield _send_sums(route, *map(np.concatenate, zip(*parts)))
+
+    def relay_sums(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield _send_sums(onward, *inbox.read(_ANSWERS).values())
+
+    def add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(sum_by_key(*inbox.read(_ANSWERS).values())), names=list(_ANSWERS.columns))
+
+    further = local_table(spark, zip(busy, first_copy, first_copy[1:] - 1), "bucket int, first int, last int")
+    buckets = "explode(IF(first IS NULL, array(bucket), array_append(sequence(first, last), bucket)))"
+    shards = model.shards.join(F.broadcast(further), "bucket", "left").selectExpr(buckets, "channel", "payload")
+    answers = exchange(route.relay(texts.mapInArrow(ask, PARCELS), relay_questions).union(shards), answer)
+    return exchange(route.relay(answers, relay_sums), add_up, "key long, n_tokens long, weight long")
+
+
+def _send_sums(route: Route, *columns: np.ndarray) -> pa.RecordBatch:
+    sums = dict(zip(_ANSWERS.columns, sum_by_key(*columns)))
+    return _ANSWERS.send(route.by_hash(sums["key"]), **sums)

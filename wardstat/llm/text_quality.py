@@ -1,34 +1,27 @@
 """Judging documents by simple counts and by their perplexity among others of their language."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.arrays import mix, offsets_of
-from wardstat.llm.copies import mark_copies
+from wardstat.llm.copies import SKETCH, different_texts, sketch
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
-from wardstat.llm.rows import KeyedRows, with_fields
+from wardstat.llm.rows import KeyedRows
 from wardstat.llm.spans import recurring
-from wardstat.llm.texts import Words, block_slices, text_or_empty
+from wardstat.llm.texts import CACHED_BYTES, Words, text_blocks, text_or_empty
+from wardstat.llm.trigrams import IS_SYMBOL
 from wardstat.llm.workspace import Workspace
-from wardstat.operators.joins import broadcast_if_small
+from wardstat.operators.joins import broadcast_if_small, broadcast_rows, salted_join
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-PERPLEXITIES = (
-    "perplexity",
-    "lower_perplexity",
-    "upper_perplexity",
-    "unigram_perplexity",
-    "lower_unigram_perplexity",
-    "upper_unigram_perplexity",
-)
-
-_IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+PERPLEXITIES = ("perplexity", "lower_perplexity", "upper_perplexity")
+
 _REPEAT_WORDS = 3
-_SCORES = ("log_perplexity", "unigram_log_perplexity")
 # How far the upper quartile of a normal distribution lies above its median, in standard deviations.
 _QUARTILE_DEVIATIONS = 0.6745
 
@@ -49,22 +42,6 @@ class QualityRules:
     max_widening: float = 2.0
 
 
-def with_text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Add counts of each text, all 0 for a null or empty one. Words are split at ASCII white space.
-
-    * ``n_words``, and ``word_chars``: the code points in them;
-    * ``n_symbols``: the characters among ``#*$%&|<>``;
-    * ``n_dup_lines``: the lines with a word that equal an earlier line;
-    * ``n_repeat_words``: the words in any three consecutive words that occur twice in the text.
-    """
-
-    def counts_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_counts(texts[part]) for part in block_slices(texts)])
-
-    schema = ", ".join(f"{name} long" for name in COUNTS)
-    return with_fields(documents, F.arrow_udf(counts_of, schema)(text_or_empty(text)))
-
-
 def judge_quality(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),
@@ -72,76 +49,80 @@ def judge_quality(
     text: str = "text",
     language: str = "lang",
 ) -> DataFrame:
-    """Add the counts of ``with_text_counts``, a perplexity, and whether the document is ``kept``.
-
-    * ``base_failed``: too few words, or too many repeated ones. Null and empty texts fail.
-    * ``perplexity``: under a Kneser-Ney trigram model counted from all different texts of the language.
-      Null and empty language names form one language.
-    * ``lower_perplexity`` and ``upper_perplexity``: the language's band. A mean over few words
-      varies more, so the band widens for a document whose ``n_words`` is below the language's median.
-    * ``unigram_perplexity``, ``lower_unigram_perplexity`` and ``upper_unigram_perplexity``: the same
-      under the model's lowest order alone.
-    * ``kept``: the base rules hold and the bands do not reject the document.
-
-    Every row is judged, but equal texts count once in the model and in the bands. The model still
-    knows a text by heart if it has several near copies, so such texts do not set the bands. Nor should
-    that condemn prose or excuse junk, so the model's lowest order, which near copies hardly sway, has
-    a band too. A document is rejected above either band, or below both.
+    """Add counts, a perplexity, and whether the document is ``kept``. Words are split at ASCII white space.
+
+    * ``n_words``, and ``word_chars``: the code points in them;
+    * ``n_symbols``: the characters among ``#*$%&|<>``;
+    * ``n_dup_lines``: the lines with a word that equal an earlier line;
+    * ``n_repeat_words``: the words in any three consecutive words that occur twice in the text;
+    * ``base_failed``: too few words, or too many repeated ones. Null and empty texts count 0 and fail;
+    * ``perplexity``: of all its words, under a Kneser-Ney trigram model counted from all different texts
+      of the language. Every language has its own, and null and empty names are one language;
+    * ``lower_perplexity`` and ``upper_perplexity``: the language's band, null if all its texts fail the base
+      rules. A mean over few words varies more, so the band widens for a document shorter than the median;
+    * ``kept``: the base rules hold and the perplexity lies within the band.
+
+    Every row is judged, repeated ones too, but equal texts count once. Near copies do not make an n-gram
+    known to the model and do not set the band, so a text is judged alike however often it was copied.
     """
     rows = KeyedRows.of(documents, id, text)
     texts = rows.select(language=text_or_empty(language), text=text_or_empty(text))
+    fails = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
+    schema = f"key long, language string, {', '.join(f'{name} long' for name in COUNTS)}, {SKETCH}"
     with Workspace(documents.sparkSession) as workspace:
-        marks = mark_copies(texts, workspace)
-        copies = broadcast_if_small(marks.where("is_copy").select("key").hint("merge"))
-        model = fit_language_model(texts.join(copies, "key", "left_anti"), workspace)
-        scores = workspace.step(score_texts(texts, model).join(marks.hint("merge"), "key"))
-        verdicts = workspace.result(_band_verdicts(scores, rules))
-    counted = KeyedRows(with_text_counts(rows.table, text), rows.id, rows.key)
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    judged = counted.attach(verdicts).withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-    return judged.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
-
-
-def _band_verdicts(scores: DataFrame, rules: QualityRules) -> DataFrame:
-    """The spread is taken from the upper half of a language, since copies only ever lower a perplexity.
+        measured = workspace.step(texts.mapInArrow(_measure, schema).withColumn("base_failed", fails))
+        different = workspace.step(different_texts(measured))
+        standing = measured.join(different.drop("language", "digest").hint("merge"), "key", "left")
+        each_once = _without_copies(texts, standing, workspace)
+        model = fit_language_model(each_once, workspace, n_words=measured.agg(F.sum("n_words")).first()[0] or 0)
+        scores = workspace.step(score_texts(each_once, model).join(standing.drop("minima"), "key"))
+        judged = salted_join(measured, _with_bands(scores, rules).hint("merge"), ["language", "digest"], "n_rows")
+        kept = F.expr("NOT base_failed AND perplexity BETWEEN lower_perplexity AND upper_perplexity AS kept")
+        return rows.attach(workspace.result(judged.select("key", *COUNTS, "base_failed", *PERPLEXITIES, kept)))
+
+
+def _without_copies(texts: DataFrame, standing: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each different text with ``is_original``. They are read in several passes, so a shuffled join is stored."""
+    others = standing.where("NOT is_original <=> TRUE").select("key", F.isnull("is_original").alias("is_copy"))
+    others = workspace.step(others)
+    are_few = others.count() <= broadcast_rows(texts.sparkSession)
+    marked = texts.join(others.hint("broadcast" if are_few else "merge"), "key", "left")
+    each_once = marked.where("NOT is_copy <=> TRUE").selectExpr("* EXCEPT (is_copy)", "is_copy IS NULL AS is_original")
+    return each_once if are_few else workspace.step(each_once)
+
+
+def _with_bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
+    """The spread is taken from the upper half of a language, since shared passages only ever lower a perplexity.
 
     Quartiles are exact on values rounded to a thousandth, of which a language has a bounded number.
-    Texts with several near copies set them only in a language that has no others.
+    Near copies set them only in a language where no original passes the base rules.
     """
-    typical = scores.where(~F.col("is_copy") & (F.col("n_tokens") > rules.min_words))
     summary = F.struct(
-        F.exp(F.median(F.round(F.log("n_words"), 3))).alias("median_words"),
-        *(F.percentile(F.round(score, 3), [0.5, 0.75]).alias(f"{score}_quartiles") for score in _SCORES),
-    )
-    summaries = typical.groupBy("language", "is_common").agg(summary.alias("band"))
-    bands = summaries.groupBy("language").agg(F.min_by("band", "is_common").alias("band")).select("language", "band.*")
-
-    def band(score: str) -> tuple[Column, Column]:
-        median, upper_quartile = (F.col(f"{score}_quartiles")[place] for place in range(2))
-        shortness = F.sqrt(F.greatest(F.lit(1), F.col("median_words") / F.greatest("n_words", F.lit(1))))
-        widening = F.least(shortness, F.lit(rules.max_widening))
-        deviation = (upper_quartile - median) / _QUARTILE_DEVIATIONS
-        reach = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band)) * widening
-        return median - reach, median + reach
-
-    full, unigram = map(F.col, _SCORES)
-    (lower, upper), (unigram_lower, unigram_upper) = map(band, _SCORES)
-    rejected = (full > upper) | (unigram > unigram_upper) | ((full < lower) & (unigram < unigram_lower))
-    return scores.join(broadcast_if_small(bands), "language", "left").select(
-        "key",
-        F.exp(full).alias("perplexity"),
-        F.exp(lower).alias("lower_perplexity"),
-        F.exp(upper).alias("upper_perplexity"),
-        F.exp(unigram).alias("unigram_perplexity"),
-        F.exp(unigram_lower).alias("lower_unigram_perplexity"),
-        F.exp(unigram_upper).alias("upper_unigram_perplexity"),
-        (~rejected.eqNullSafe(True)).alias("kept"),
+        F.exp(F.median(F.round(F.log(F.greatest("n_words", F.lit(1))), 3))).alias("median_words"),
+        F.percentile(F.round("log_perplexity", 3), [0.5, 0.75]).alias("quartiles"),
     )
+    summaries = scores.where("NOT base_failed").groupBy("language", "is_original").agg(summary.alias("band"))
+    bands = summaries.groupBy("language").agg(F.max_by("band", "is_original").alias("band"))
+
+    median, upper_quartile = (F.col("band.quartiles")[place] for place in range(2))
+    shortness = F.sqrt(F.greatest(F.lit(1), F.col("band.median_words") / F.greatest("n_words", F.lit(1))))
+    deviation = (upper_quartile - median) / _QUARTILE_DEVIATIONS
+    reach = F.greatest(rules.band_deviations * deviation, F.lit(rules.min_band))
+    reach *= F.least(shortness, F.lit(rules.max_widening))
+    logs = F.col("log_perplexity"), median - reach, median + reach
+    perplexities = (F.exp(log).alias(name) for log, name in zip(logs, PERPLEXITIES, strict=True))
+    banded = scores.join(broadcast_if_small(bands), "language", "left")
+    return banded.select("language", "digest", "n_rows", *perplexities)
+
 
+def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, CACHED_BYTES):
+        words = Words(block["text"])
+        counts = dict(zip(COUNTS, _counts(block["text"], words), strict=True))
+        yield pa.record_batch({"key": block["key"], "language": block["language"], **counts, **sketch(words)})
 
-def _counts(texts: pa.Array) -> pa.Array:
-    words = Words(texts)
 
+def _counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
     def per_text(is_counted: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(is_counted), bounds))
 
@@ -151,11 +132,10 @@ def _counts(texts: pa.Array) -> pa.Array:
     in_repeat = np.zeros(len(words.start), bool)
     in_repeat[repeats[:, None] + np.arange(_REPEAT_WORDS)] = True
     line_lists = ([line for line in text.split(b"\n") if line.strip()] for text in texts.cast(pa.binary()).to_pylist())
-    columns = (
+    return (
         words.counts,
         word_bytes - per_text(words.data & 0xC0 == 0x80, words.offsets),
-        per_text(_IS_SYMBOL[words.data], words.offsets),
+        per_text(IS_SYMBOL[words.data], words.offsets),
         np.array([len(lines) - len(set(lines)) for lines in line_lists]),
         per_text(in_repeat, words.first),
     )
-    return pa.StructArray.from_arrays(columns, COUNTS)

@@ -1,6 +1,7 @@
 """Blocks of texts as flat byte arrays, with their words and word windows as hashes."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from wardstat.llm.arrays import GOLDEN, mix, owners_of, ragged_range, slices_within
 
 BLOCK_BYTES = 4 << 20
+# The arrays of so small a block stay in the processor's cache.
+CACHED_BYTES = 256 << 10
 BYTES_PER_WORD = 5
 
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -79,6 +82,7 @@ class Words:
         self.first = np.searchsorted(self.start, self.offsets)
         self.counts = np.diff(self.first)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
         octets, length = octets_at(self.data), self.end - self.start
@@ -101,7 +105,7 @@ class Words:
         row, at = owners_of(counts), ragged_range(self.first[:-1], counts)
         length = widths[row]
         sums = np.zeros(len(self.start) + 1, np.uint64)
-        np.cumsum(self.hashes() * _powers(_BASE, len(self.start)), out=sums[1:])
+        np.cumsum(self.hashes * _powers(_BASE, len(self.start)), out=sums[1:])
         hashes = (sums[at + length] - sums[at]) * _powers(_INVERSE_BASE, len(self.start))[at]
         return Windows(hashes, row, at - self.first[row], length)
 
