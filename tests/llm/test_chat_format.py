@@ -46,6 +46,18 @@ def test_snapshots_are_found_however_their_turns_are_numbered(table):
     assert set(rows_of(formatted, "conv_id", "n_copies")) == {(1, 2), (5, 1)}
 
 
+@pytest.mark.parametrize(("first", "step"), [(0, 1), (4095, 1), (10_000, 10_000), (1_700_000_000_000, 1500), (-3, 2)])
+def test_renumbering_turns_in_order_changes_no_row(table, first, step):
+    logs = {1: "ab", 2: "cdefghi", 3: "cde", 4: "ab"}
+    turns = [(conv_id, first + step * n, "user", text) for conv_id, log in logs.items() for n, text in enumerate(log)]
+    assert rows_of(format_chats(table(turns, SCHEMA), ChatTemplate("", ":", ""), part_turns=3).drop("loss_spans")) == [
+        (1, 0, 2, 2, "user:auser:b"),
+        (2, 0, 3, 1, "user:cuser:duser:e"),
+        (2, 1, 3, 1, "user:fuser:guser:h"),
+        (2, 2, 1, 1, "user:i"),
+    ]
+
+
 def test_loss_spans_cover_the_answers(table):
     long_answer = "word " * 100_000
     turns = [(1, 0, "user", "🙂?"), (1, 1, "assistant", "Sí"), (1, 2, "user", "Go on"), (1, 3, "assistant", long_answer)]

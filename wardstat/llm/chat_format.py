@@ -13,7 +13,9 @@ from wardstat.llm.spans import SPAN_LIST
 from wardstat.llm.workspace import Workspace
 
 _HALVES = ("low", "high")
-_PART = ["conv_id", "part"]
+_STRETCH = ["conv_id", "stretch"]
+# So many turn numbers of a conversation are worked on together. It affects no result.
+_STRETCH_TURNS = 4096
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,10 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     """Render the conversations that are not the beginning of a longer one.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Of identical
-    conversations the one with the smallest id stays. The result has one row per conversation, but a
-    new ``part`` begins every ``part_turns`` turn numbers, so that an endless one fits no single task:
+    conversations the one with the smallest id stays. The result has one row per conversation. Only one
+    with more than ``part_turns`` turns goes on in further parts of that many, so that no row is endless:
 
-    * ``conv_id``, ``part`` and the part's ``n_turns``;
+    * ``conv_id``, the ``part`` from 0, and the part's ``n_turns``;
     * ``n_copies``: how many logged conversations are identical to this one, itself included;
     * ``text``, and ``loss_spans``: the code points to train on, which are the trained role's texts
       with their closing marker.
@@ -43,12 +45,22 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     reads ``unknown`` and a null text is empty. Different rows with one turn number all stay, ordered
     by a hash of their content.
     """
-    turns = _tidy(turns, part_turns)
-    kept = _maximal_parts(Workspace(turns.sparkSession).result(_prefix_hashes(turns)))
-    ordered = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, "role", "text")))
-    parts = turns.join(kept, _PART).groupBy(*_PART, "n_copies").agg(ordered.alias("turns"))
+    turns = _tidy(turns)
+    kept = _maximal_stretches(Workspace(turns.sparkSession).result(_prefix_hashes(turns)))
+    ordered = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, "role", "text"))).alias("turns")
+    stretches = turns.join(kept, _STRETCH).groupBy(*kept.columns).agg(ordered)
+    is_whole = F.col("is_alone") & (F.col("n_turns") <= part_turns)
+    regrouped = (
+        stretches.where(~is_whole)
+        .selectExpr("conv_id", "n_copies", "turns_before", "posexplode(turns)")
+        .selectExpr("conv_id", f"(turns_before + pos) DIV {part_turns} AS part", "n_copies", "col.*")
+        .groupBy("conv_id", "part", "n_copies")
+        .agg(ordered)
+    )
+    parts = stretches.where(is_whole).selectExpr("conv_id", "0L AS part", "n_copies", "turns").union(regrouped)
     return parts.select(
-        *_PART,
+        "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join(F.transform("turns", lambda turn: F.concat(*_render(turn, template))), "").alias("text"),
@@ -56,11 +68,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
 
 
-def _tidy(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns without nulls, each with its part and two halves of a 128-bit hash of its content."""
+def _tidy(turns: DataFrame) -> DataFrame:
+    """The turns without nulls, each with its stretch and two halves of a 128-bit hash of its content."""
     tidy = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part"),
+        F.floor(F.greatest("turn", F.lit(0)) / _STRETCH_TURNS).alias("stretch"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -72,44 +84,47 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For every turn, a hash of its conversation up to there, and whether that is the ``whole`` of it.
 
     The hash rolls on by the exclusive or of a term for each turn's content and its place in the whole
-    conversation, first within each part and then from part to part. It is therefore the same wherever
-    the parts are cut. No text is shuffled.
+    conversation, first within each stretch and then from one to the next. It is therefore the same wherever
+    the stretches are cut. No text is shuffled.
     """
-    in_part = Window.partitionBy(*_PART).orderBy("turn", *_HALVES)
-    by_part = Window.partitionBy("conv_id").orderBy("part")
-    earlier_parts = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("turn", *_HALVES)
+    by_stretch = Window.partitionBy("conv_id").orderBy("stretch")
+    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
 
-    numbered = turns.select(*_PART, "turn", *_HALVES).distinct().withColumn("position", F.row_number().over(in_part))
-    sizes = numbered.groupBy(*_PART).agg(F.max("position").alias("size"))
+    distinct = turns.select(*_STRETCH, "turn", *_HALVES).distinct()
+    numbered = distinct.withColumn("position", F.row_number().over(in_stretch))
+    sizes = numbered.groupBy(*_STRETCH).agg(F.max("position").alias("size"))
     places = sizes.select(
-        *_PART,
-        F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("turns_before"),
-        F.when(F.lead("part").over(by_part).isNull(), F.col("size")).alias("last_position"),
+        *_STRETCH,
+        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("turns_before"),
+        F.when(F.lead("stretch").over(by_stretch).isNull(), F.col("size")).alias("last_position"),
     )
     place = F.col("turns_before") + F.col("position")
-    terms = numbered.join(places, _PART).withColumns({half: F.xxhash64(place, half) for half in _HALVES})
+    terms = numbered.join(places, _STRETCH).withColumns({half: F.xxhash64(place, half) for half in _HALVES})
 
-    parts = terms.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-    carried = parts.select(
-        *_PART,
-        *(F.coalesce(F.bit_xor(half).over(earlier_parts), F.lit(0)).alias(f"carried_{half}") for half in _HALVES),
+    stretches = terms.groupBy(*_STRETCH).agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    carried = stretches.select(
+        *_STRETCH,
+        *(F.coalesce(F.bit_xor(half).over(earlier), F.lit(0)).alias(f"carried_{half}") for half in _HALVES),
     )
-    so_far = Window.partitionBy(*_PART).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return terms.join(carried, _PART).select(
-        *_PART,
+    so_far = Window.partitionBy(*_STRETCH).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return terms.join(carried, _STRETCH).select(
+        *_STRETCH,
         "position",
+        "turns_before",
         F.col("position").eqNullSafe(F.col("last_position")).alias("whole"),
         *(F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"carried_{half}")).alias(half) for half in _HALVES),
     )
 
 
-def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+def _maximal_stretches(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join are aggregated first, so a common opening turn is a single row."""
-    conversations = prefixes.where("whole").groupBy(*_HALVES)
-    distinct = conversations.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    facts = "min(conv_id) AS conv_id", "count(*) AS n_copies", "min(turns_before + position) AS n_turns"
+    distinct = prefixes.where("whole").groupBy(*_HALVES).agg(*map(F.expr, facts))
     continued = prefixes.where(~F.col("whole")).select(*_HALVES).distinct()
-    maximal = distinct.join(continued, list(_HALVES), "left_anti").select("conv_id", "n_copies")
-    return prefixes.where(F.col("position") == 1).select(*_PART).join(maximal, "conv_id")
+    maximal = distinct.join(continued, list(_HALVES), "left_anti").drop(*_HALVES)
+    stretches = prefixes.groupBy(*_STRETCH, "turns_before").agg(F.expr("any(whole) AND turns_before = 0 AS is_alone"))
+    return stretches.join(maximal, "conv_id")
 
 
 def _render(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:
