@@ -21,7 +21,8 @@ from wardstat.llm.prefix_trie import build_prefix_trie
 from wardstat.llm.substring_dedup import remove_repeated_windows
 from wardstat.llm.suffix_dedup import remove_repeated_bytes
 from wardstat.llm.text_quality import COUNTS, PERPLEXITIES, judge_quality
-from wardstat.llm.url_filter import UrlRule, judge_urls
+from wardstat.llm.url_filter import judge_urls
+from wardstat.llm.url_rules import UrlRule
 
 # The crawl's allow list and block list.
 CRAWL_RULES = (

@@ -2,16 +2,16 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.rows import with_fields
 from wardstat.llm.texts import text_or_empty
+from wardstat.llm.url_rules import UrlRule, with_longest_rule
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -20,14 +20,6 @@ _HITS = pa.struct(
 )
 
 
-class UrlRule(NamedTuple):
-    """A verdict for a host and its subdomains, on every path that starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-
 @dataclass(frozen=True)
 class UrlVocabulary:
     """Terms that condemn an address by themselves, and weighted ones that do so only together."""
@@ -53,13 +45,16 @@ SPAM_VOCABULARY = UrlVocabulary(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = SPAM_VOCABULARY, url: str = "url"
+    pages: DataFrame,
+    rules: DataFrame | Sequence[UrlRule] = (),
+    vocabulary: UrlVocabulary = SPAM_VOCABULARY,
+    url: str = "url",
 ) -> DataFrame:
-    """Add a ``verdict``, ``allow`` or ``block``, and the evidence for it. Nothing is shuffled.
+    """Add a ``verdict``, ``allow`` or ``block``, and the evidence for it.
 
     * ``host`` follows the first ``://``, with A to Z in lower case, and ``path`` follows the host.
       Both are empty for a null address or one without ``://``.
-    * ``rule`` is the longest rule that fits, or null; of equally long ones, the first given.
+    * ``rule`` is the longest rule that fits, or null. ``rules`` may be a table of any size; see ``url_rules``.
     * ``strict_terms`` and ``soft_terms`` are the distinct terms in the whole address, after
       percent-decoding and in any case, that no letter adjoins. ``soft_score`` adds their weights.
 
@@ -78,23 +73,13 @@ def judge_urls(
         F.regexp_extract(address, _HOST_AND_PATH, 2).alias("path"),
     )
     hits = F.arrow_udf(hits_of, "strict_terms array<string>, soft_terms array<string>, soft_score double")(address)
-    judged = with_fields(with_fields(with_fields(pages, hits), parts), _longest_rule(rules))
+    judged = with_longest_rule(with_fields(with_fields(pages, hits), parts), rules)
     condemned = (F.size("strict_terms") > 0) | (
         (F.size("soft_terms") >= vocabulary.min_soft_terms) & (F.col("soft_score") >= vocabulary.min_soft_score)
     )
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(condemned, "block").otherwise("allow")))
 
 
-def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    def if_it_fits(rule: UrlRule) -> Column:
-        on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        outcome = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        return F.when(on_host & F.col("path").startswith(rule.path), outcome)
-
-    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
 class _TermMatcher:
     """Finds all terms of a vocabulary in one scan of an address."""
 
