@@ -12,7 +12,7 @@ from tests.support import rows_of
 from wardstat.llm import embedding_dedup, jaccard_join, minhash
 from wardstat.llm.components import connected_components
 from wardstat.llm.embedding_dedup import link_similar_embeddings
-from wardstat.llm.jaccard_join import link_near_duplicates
+from wardstat.llm.jaccard_join import group_near_duplicates, link_near_duplicates
 from wardstat.llm.sign_bands import SignBands
 from wardstat.llm.sign_codes import SignQuantiser
 from wardstat.llm.workspace import Workspace
@@ -45,7 +45,26 @@ def test_texts_with_a_large_class_cut_into_tiles(documents, monkeypatch):
         chain.append(edited(chance, chain[-1], 1))
     texts = [*chain, *(edited(chance, template, chance.randint(0, 3)) for _ in range(120))]
     rows = repetitive_corpus(7) + list(enumerate([*texts, long_text, edited(chance, long_text, 50)], 10**13))
-    assert classes(documents(rows)) == similar_texts(rows)
+    expected = similar_texts(rows)
+    assert classes(documents(rows)) == expected
+    without_links = rows_of(group_near_duplicates(documents(rows)), "doc_id", "class_id", "kept")
+    assert without_links == [(doc_id, root, kept) for doc_id, _, root, kept in expected]
+
+
+def test_grouping_a_class_twice_as_large_is_twice_the_work(documents, monkeypatch):
+    def counted(members, *arguments):
+        work[-1] += members.count()
+        return map_tiles(members, *arguments)
+
+    work, map_tiles, chance = [], jaccard_join.map_tiles, random.Random(9)
+    monkeypatch.setattr(jaccard_join, "_CHUNK_ROWS", 16)
+    monkeypatch.setattr(jaccard_join, "map_tiles", counted)
+    template = prose(chance, 200)
+    for size in (300, 600):
+        work.append(0)
+        grouped = group_near_duplicates(documents([(n, edited(chance, template, 1)) for n in range(size)]))
+        assert rows_of(grouped, "class_id") == [(0,)] * size
+    assert work[1] < 2.3 * work[0]
 
 
 def test_the_threshold_itself_links(documents):

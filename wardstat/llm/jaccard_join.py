@@ -19,11 +19,22 @@ from pyspark.sql import functions as F
 
 from wardstat.llm import minhash
 from wardstat.llm.arrays import offsets_of, owners_of, ragged_range, run_heads, slices_within
-from wardstat.llm.linking import LINKS, copy_classes, deal_tiles, map_tiles, summarise_links, tile_bounds, with_groups
-from wardstat.llm.rows import KeyedRows
+from wardstat.llm.components import connected_components
+from wardstat.llm.linking import (
+    LINKS,
+    copy_classes,
+    deal_chunks,
+    deal_tiles,
+    map_tiles,
+    summarise_links,
+    tile_bounds,
+    with_groups,
+)
+from wardstat.llm.rows import KeyedRows, with_group_summary
 from wardstat.llm.texts import BLOCK_BYTES, block_slices, flat_bytes, text_blocks, text_or_empty
 from wardstat.llm.workspace import Workspace
 
+_BUCKET = ("band", "bucket")
 _CHUNK_ROWS = 512
 # A longer text counts as several rows of a chunk, which bounds a tile in bytes too.
 _ROW_BYTES = 4096
@@ -60,19 +71,58 @@ def link_near_duplicates(
     * ``kept``: true for exactly one row of each class, one with that id. Null ids come last.
 
     A class of many *different* texts is compared pair by pair to count its links, in bounded tiles
-    spread over all tasks. No pair is ever stored or shuffled.
+    spread over all tasks. No pair is ever stored or shuffled. Use ``group_near_duplicates`` if the
+    counts are of no interest.
     """
-    rows = KeyedRows.of(documents, id, text)
-    texts = rows.select(text=text_or_empty(text))
-    comparison = _Comparison(search)
     with Workspace(documents.sparkSession) as workspace:
-        classes = workspace.step(copy_classes(workspace.step(_sketches(texts, search))))
-        representatives = classes.where("key = representative").select("key", "weight", "signature")
-        tiles = _candidate_tiles(classes.where("key = representative"), search)
-        candidates = tiles.join(representatives.drop("weight"), "key")
-        survivors = workspace.step(map_tiles(candidates, comparison.prune, "tile long, side byte, band int, key long"))
-        with_texts = survivors.join(representatives.hint("merge"), "key").join(texts.hint("merge"), "key")
-        return with_groups(rows, classes, map_tiles(with_texts, comparison.verify, LINKS), "class_id", workspace)
+        join = _SelfJoin(KeyedRows.of(documents, id, text), text, search, workspace)
+        return join.classes(join.links(deal_tiles(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk")))
+
+
+def group_near_duplicates(
+    documents: DataFrame, search: JaccardSearch = JaccardSearch(), id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The ``class_id`` and ``kept`` of ``link_near_duplicates``, at a cost in proportion to a class's size.
+
+    A crowded bucket is first compared only within its chunks, which connects nearly all of a large class.
+    Then its remaining pairs are compared too, except those that both belong to its largest class already.
+    """
+    with Workspace(documents.sparkSession) as workspace:
+        join = _SelfJoin(KeyedRows.of(documents, id, text), text, search, workspace)
+        chunks = workspace.step(deal_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
+        links, crowded = join.links(chunks), chunks.where("is_cut").select(*join.buckets.columns)
+        if crowded.isEmpty():
+            return join.classes(links).drop("n_links")
+        links = workspace.step(links)
+        roots = connected_components(links.where("parent < key").select("key", "parent"), workspace)
+        rooted = crowded.join(roots.hint("merge"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        sized = workspace.step(with_group_summary(rooted, [*_BUCKET, "root"], F.count("*").alias("size")))
+        marked = workspace.step(with_group_summary(sized, _BUCKET, F.max(F.struct("size", "root")).alias("largest")))
+        remaining = deal_tiles(marked, _BUCKET, _CHUNK_ROWS, "bulk", settled="root = largest.root")
+        return join.classes(links.union(join.links(remaining))).drop("n_links")
+
+
+class _SelfJoin:
+    """The sketches of a table. ``buckets`` has each different text once per ``band``, with its ``bucket`` there."""
+
+    def __init__(self, rows: KeyedRows, text: str, search: JaccardSearch, workspace: Workspace):
+        self._rows, self._texts = rows, rows.select(text=text_or_empty(text))
+        self._comparison, self._workspace = _Comparison(search), workspace
+        self._copies = workspace.step(copy_classes(workspace.step(_sketches(self._texts, search))))
+        self._different = self._copies.where("key = representative")
+        bands = self._different.withColumn("band", F.explode(F.lit(list(range(search.bands)))))
+        values = F.substring("signature", F.col("band") * search.band_values + 1, search.band_values)
+        self.buckets = bands.select("key", "band", "bulk", F.xxhash64(values).alias("bucket"))
+
+    def links(self, tiles: DataFrame) -> DataFrame:
+        signed = self._different.select("key", "weight", "signature")
+        candidates = tiles.select("tile", "side", "band", "key").join(signed.drop("weight"), "key")
+        pruned = map_tiles(candidates, self._comparison.prune, "tile long, side byte, band int, key long")
+        survivors = self._workspace.step(pruned).join(signed.hint("merge"), "key")
+        return map_tiles(survivors.join(self._texts.hint("merge"), "key"), self._comparison.verify, LINKS)
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        return with_groups(self._rows, self._copies, links, "class_id", self._workspace)
 
 
 def _sketches(texts: DataFrame, search: JaccardSearch) -> DataFrame:
@@ -91,13 +141,6 @@ def _sketches(texts: DataFrame, search: JaccardSearch) -> DataFrame:
     return sized.mapInArrow(sketch, "key long, bulk long, fingerprint binary, signature binary")
 
 
-def _candidate_tiles(sketches: DataFrame, search: JaccardSearch) -> DataFrame:
-    bands = sketches.withColumn("band", F.explode(F.lit(list(range(search.bands)))))
-    values = F.substring("signature", F.col("band") * search.band_values + 1, search.band_values)
-    buckets = bands.select("key", "band", "bulk", F.xxhash64(values).alias("bucket"))
-    return deal_tiles(buckets, ["band", "bucket"], _CHUNK_ROWS, "bulk").drop("bucket", "bulk")
-
-
 class _Comparison:
     """The work inside a batch of tiles: first on signatures alone, then again with the texts."""
 

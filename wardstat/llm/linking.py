@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.arrays import run_heads
@@ -27,19 +27,17 @@ def copy_classes(rows: DataFrame) -> DataFrame:
     return with_group_summary(rows, ["fingerprint"], *summary).drop("fingerprint")
 
 
-def deal_tiles(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str = "1") -> DataFrame:
+def deal_tiles(
+    rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str = "1", settled: str = "FALSE"
+) -> DataFrame:
     """Copy rows to tiles so that every two rows of a group meet in exactly one. Lone rows are dropped.
 
     A group is cut into chunks of about ``chunk_rows``, and a ``tile`` holds one chunk or two. The
     pairs of a tile are those within ``side`` 0, or those between sides 1 and 2. ``bulk`` says
-    for how many ordinary rows a large one counts.
+    for how many ordinary rows a large one counts. Rows that are ``settled`` do not meet each other.
     """
-    sizes = F.count("*").alias("members"), F.expr(f"sum({bulk}) AS total_bulk")
-    sized = with_group_summary(rows, by, *sizes, having="members > 1")
-    chunks = F.least("members", F.ceil(F.col("total_bulk") / chunk_rows))
-    paired = sized.withColumn("own", F.pmod(F.xxhash64("key"), chunks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), chunks - 1))
-    )
+    partners = F.expr(f"explode(sequence(0, open_chunks + IF({settled}, 0, settled_chunks) - 1))")
+    paired = _in_chunks(rows, by, chunk_rows, bulk, settled).where("open_chunks > 0").withColumn("other", partners)
     return paired.select(
         F.xxhash64(*by, F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
         F.expr("tinyint(CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END)").alias("side"),
@@ -47,6 +45,26 @@ def deal_tiles(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str =
     )
 
 
+def deal_chunks(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str = "1") -> DataFrame:
+    """Only the tiles of single chunks, so no row is copied. ``is_cut`` marks the groups with several chunks."""
+    return _in_chunks(rows, by, chunk_rows, bulk, "FALSE").select(
+        F.xxhash64(*by, "own").alias("tile"), F.expr("0Y AS side"), F.expr("open_chunks > 1 AS is_cut"), *rows.columns
+    )
+
+
+def _in_chunks(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str, settled: str) -> DataFrame:
+    """Each row's ``own`` chunk. A group's ``open_chunks`` come before its ``settled_chunks``."""
+
+    def chunks(kind: str) -> Column:
+        return F.expr(f"least(count_if({kind}), ceil(sum(IF({kind}, {bulk}, 0)) / {chunk_rows}))")
+
+    sizes = chunks(f"NOT ({settled})").alias("open_chunks"), chunks(settled).alias("settled_chunks")
+    sized = with_group_summary(rows, by, F.count("*").alias("members"), *sizes, having="members > 1")
+    draw = f"xxhash64(key, {', '.join(by)})"
+    own = f"IF({settled}, open_chunks + pmod({draw}, settled_chunks), pmod({draw}, open_chunks))"
+    return sized.withColumn("own", F.expr(own))
+
+
 def map_tiles(
     members: DataFrame, compare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
