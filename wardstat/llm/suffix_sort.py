@@ -3,17 +3,22 @@
 Tasks sort the suffixes of their passages into runs and cut them at sampled splitters. The pieces
 cross the shuffle front-coded, and each key range merges its own with a loser tree. With very many
 ranges the sort has several levels: runs are cut coarsely, merged into longer ones, and cut again.
+Only the coarsest splitters, fewer than ``spark.wardstat.fanOut``, are sent to every task. The finer ones
+stay a table, and are shuffled to the stops that need them.
 
 A *passage* is a row of ``key`` and ``rank`` of its document, the ``start`` there, and the bytes in
 ``text``. A suffix is a *later copy* if an equal one occurs in a document of smaller rank.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardstat.llm import string_merge
 from wardstat.llm.arrays import offsets_of, run_heads
@@ -23,8 +28,10 @@ from wardstat.llm.spans import SPANS, merge_spans, send_spans
 from wardstat.llm.string_merge import FrontCodedRun, as_strings
 from wardstat.llm.suffixes import AllSuffixes, AnchoredSuffixes
 from wardstat.llm.texts import text_blocks
+from wardstat.operators.ranks import Tally
 
 _RUNS = Channel("runs", {"shared": "u1", "key": "i8", "rank_offset": "i8", "start": "i4", "length": "u1"})
+_CUTS = "cuts"
 _RUN_SUFFIXES = 150_000
 _SAMPLES_PER_RANGE = 96
 # A suffix takes the memory of about this many ordinary records.
@@ -42,37 +49,55 @@ def sort_suffixes(passages: DataFrame, scheme: Scheme) -> DataFrame:
     spark = passages.sparkSession
     expected = scheme.expected(total_bytes(passages))
     ranges = bucket_count(spark, expected * _SUFFIX_WEIGHT)
-    splitters = spark.sparkContext.broadcast(_splitters(passages, scheme, ranges, expected))
-    route = Route.to(spark, max(ranges, len(splitters.value) + 1))
+    splitters = _splitters(passages, scheme, ranges, expected)
+    route = Route.to(spark, max(ranges, splitters.size + 1))
+    numbered = splitters.running_totals(["sort"]).selectExpr("value", "n_through AS range")
+    coarsest = numbered.where(f"range % {route.spread} = 0").toArrow()["value"].to_pylist()
 
-    def send(onward: Route, strings: np.ndarray, records: Records) -> Iterator[pa.RecordBatch]:
+    def send(onward: Route, first: int, cuts: bytes, strings: np.ndarray, records: Records) -> Iterator[pa.RecordBatch]:
+        """Cut a run that belongs to the ranges from ``first`` on into one piece per group of the onward route."""
         later = _later_copies(string_merge.shared_prefixes(strings) < scheme.width, records["rank"])
         # Copies within a run are settled here, so a string in countless documents travels once per run.
         yield send_spans(route, *(records[name][later] for name in SPANS.columns))
         strings = strings[~later]
-        stop = onward.towards(np.searchsorted(splitters.value, as_strings(strings), "right"))
-        yield _send_run(strings, _take(records, ~later), stop)
+        group = np.searchsorted(np.sort(np.frombuffer(cuts, f"S{scheme.width}")), as_strings(strings), "right")
+        yield _send_run(strings, _take(records, ~later), onward.towards(first + group * onward.spread))
 
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strings, records in _suffix_blocks(batches, scheme):
             order = np.argsort(as_strings(strings), kind="stable")
             strings, records = strings[order], _take(records, order)
-            yield from send(route, strings, records)
+            yield from send(route, 0, b"".join(coarsest), strings, records)
 
     def lengthen_runs(onward: Route, inbox: Inbox) -> Iterator[pa.RecordBatch]:
         yield inbox.forward(SPANS)
         if inbox.payloads[_RUNS.name]:
             runs, records = _receive_runs(inbox)
             order, _ = string_merge.merge(runs, scheme.width)
-            yield from send(onward, string_merge.decode(runs, scheme.width, order), _take(records, order))
+            first = inbox.bucket - inbox.bucket % (onward.spread * onward.fan_out)
+            strings = string_merge.decode(runs, scheme.width, order)
+            yield from send(onward, first, b"".join(inbox.payloads[_CUTS]), strings, _take(records, order))
 
     def merge_range(inbox: Inbox) -> Iterator[pa.RecordBatch]:
         yield _span_rows(**inbox.read(SPANS))
         if inbox.payloads[_RUNS.name]:
             yield from _merge_runs(*_receive_runs(inbox), scheme)
 
-    schema = "key long, rank long, start long, length long, text binary"
-    return exchange(route.relay(passages.mapInArrow(sort_runs, PARCELS), lengthen_runs), merge_range, schema)
+    parcels, onward = passages.mapInArrow(sort_runs, PARCELS), route
+    while onward.spread > 1:
+        onward = replace(onward, spread=onward.spread // onward.fan_out)
+        parcels = exchange(parcels.union(_cuts_for_stops(numbered, onward)), partial(lengthen_runs, onward))
+    return exchange(parcels, merge_range, "key long, rank long, start long, length long, text binary")
+
+
+def _cuts_for_stops(splitters: DataFrame, onward: Route) -> DataFrame:
+    """A parcel for every bucket, with the splitters by which a stop there divides its group of ranges."""
+    size = onward.spread * onward.fan_out
+    inner = splitters.where(f"range % {onward.spread} = 0 AND range % {size} > 0")
+    cuts = F.expr("unhex(array_join(collect_list(hex(value)), '')) AS cuts")
+    groups = inner.groupBy(F.expr(f"int(range - range % {size}) AS first")).agg(cuts)
+    stops = f"explode(sequence(first, least(first + {size}, {onward.buckets}) - 1))"
+    return groups.selectExpr(stops, f"'{_CUTS}'", "cuts")
 
 
 def _suffix_blocks(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[tuple[np.ndarray, Records]]:
@@ -94,7 +119,7 @@ def _suffix_blocks(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterato
         yield gathered()
 
 
-def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float) -> np.ndarray:
+def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float) -> Tally:
     """Strings that cut the distinct suffixes into about ``ranges`` even ones. Spark sorts the sample."""
     share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(expected, 1))
 
@@ -108,7 +133,7 @@ def _splitters(passages: DataFrame, scheme: Scheme, ranges: int, expected: float
 
     in_order = passages.mapInArrow(sample, "string binary").distinct().orderBy("string")
     chosen = in_order.where(f"monotonically_increasing_id() % {_SAMPLES_PER_RANGE} = {_SAMPLES_PER_RANGE - 1}")
-    return np.unique(np.array(chosen.toArrow()["string"].to_pylist(), f"S{scheme.width}"))
+    return Tally.store(chosen.selectExpr("0 AS sort", "string AS value", "1 AS n"))
 
 
 def _send_run(strings: np.ndarray, records: Records, bucket: np.ndarray) -> pa.RecordBatch:
