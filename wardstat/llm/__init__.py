@@ -5,7 +5,8 @@ Nothing else in the library depends on this package. Its operators share these r
 * Columns that an operator does not read pass through, unless it changes the grain of the table.
   An input column named like an output column is replaced.
 * A null text counts as empty, and an empty table gives an empty result with the usual columns.
-* Every row is a document of its own, even if its id is null or repeated.
+* Every row is a document of its own, even if its id is null or repeated. Operators that compare or
+  pack documents need integer ids, and refuse any others.
 * Texts are processed whole. A task holds a few megabytes of them at a time, or one longer text.
 * Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its tasks.
 """

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardstat.session import materialise
 
@@ -46,6 +47,8 @@ class KeyedRows:
 
         Null ids then come last, and rows with one id are ordered by a hash of ``content``.
         """
+        if not isinstance(kind := df.select(id).schema[0].dataType, IntegralType):
+            raise TypeError(f"the id column {id} must hold integers, not {kind.simpleString()}; number the rows first")
         count, distinct_ids = df.agg(F.count("*"), F.count_distinct(id)).first()
         if count == distinct_ids:
             return cls(df, id, id)
