@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.inputs import WORD_TOKENIZER, read_table, tokenizer_file
-from wardstat.llm.jaccard_join import link_near_duplicates
+from wardstat.llm.jaccard_join import group_near_duplicates
 from wardstat.llm.packing import pack_documents
 from wardstat.llm.suffix_dedup import remove_repeated_bytes
 from wardstat.llm.text_quality import judge_quality
@@ -16,7 +16,10 @@ from wardstat.llm.workspace import Workspace
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules. Null, empty and very short texts go."""
+    """Keep the documents that pass the quality rules. Null, empty and very short texts go.
+
+    Repeated rows all stay or all go.
+    """
     return judge_quality(_shielded(docs, "lang")).where("kept").select("document.*")
 
 
@@ -25,13 +28,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts resemble nothing, and stay.
     """
-    return link_near_duplicates(_shielded(docs)).where("kept").select("document.*")
+    return group_near_duplicates(_shielded(docs)).where("kept").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document holds too, and recount ``n_chars``.
 
     A document that the cuts leave without a word goes. One without cuts, even a null one, is unchanged.
+    Repeated rows have the same id, so neither is earlier and they are cut alike.
     """
     cut = remove_repeated_bytes(_shielded(docs))
     untouched = F.col("n_removed") == 0
@@ -44,7 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its tokens and its place. A null text is one end token."""
+    """One row per piece of a document, with its tokens and its place. A null text is one end token.
+
+    Repeated rows are each packed.
+    """
     return pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
 
 
