@@ -1,5 +1,6 @@
 """Streaming jobs: late rows, repeats across batches, restarts and replayed batches."""
 
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
 from itertools import count
@@ -10,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import day, day_text, rows_of, write_delivery, write_table
 from wardstat.sources.keyed_table import KeyedTable
-from wardstat.streaming import admissions, doses, labs
+from wardstat.sources.store import Store
+from wardstat.streaming import admissions, doses, labs, ledger
 
 
 @pytest.fixture
@@ -117,6 +119,41 @@ def test_matches_are_found_whichever_side_comes_first(spark, deliver, folders, d
     ]
 
 
+def test_a_ledger_merges_its_folders_and_survives_a_torn_manifest(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_FOLDERS_A_MONTH", 2)
+    batches = [[(number, day(0)), (number // 2, day(40)), (None, day(1))] for number in range(6)] + [[]]
+    kept = ledger.Ledger(Store(spark, str(tmp_path)), "kept", table([], "id int, day date"), "day")
+    for number, rows in enumerate(batches):
+        kept.append(table(rows, "id int, day date"), number)
+        if number == 4:
+            (tmp_path / "tables/kept/_manifests/4.json").write_text('{"2021')
+            (tmp_path / "tables/kept/_manifests/.4.json.crc").unlink()
+            assert kept.read().count() == len({row for earlier in batches[:4] for row in earlier})
+            kept.append(table(rows, "id int, day date"), number)
+    assert Counter(rows_of(kept.read())) == Counter({row for rows in batches for row in rows})
+    assert len({Path(file).parent for file in kept.read().inputFiles()}) <= 2 * 2
+
+
+def test_thousands_of_batches_leave_few_folders_and_rewrite_each_row_a_few_times():
+    sizes, rewritten = [], 0
+    for _ in range(5000):
+        sizes.append(1)
+        if len(sizes) > ledger.MAX_FOLDERS_A_MONTH:
+            kept = ledger.folders_to_keep(sizes)
+            sizes[kept:] = [sum(sizes[kept:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= ledger.MAX_FOLDERS_A_MONTH
+    assert rewritten < 8 * 5000
+
+
+def test_a_late_row_brings_only_its_own_key_along(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id DIV 4 AS patient", "id AS result", "DATE '2021-06-01' AS day")
+    kept, seen = ledger.Ledger(Store(spark, str(tmp_path)), "kept", rows, "day"), []
+    kept.append(rows.where("result <> 9"), 0)
+    kept.append(rows.where("result IN (9, 100)"), 1, ["patient", "day"], lambda own, _: seen.append(own))
+    assert rows_of(seen[0], "result", "new") == [(8, False), (9, True), (10, False), (11, False)]
+
+
 def test_nothing_has_arrived_yet(spark, folders, dictionaries):
     for name in ("admissions", "doses", "labs"):
         Path(folders["inbox"], name).mkdir(parents=True)

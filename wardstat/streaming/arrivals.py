@@ -66,8 +66,9 @@ def upsert_stream(updates: DataFrame, table: KeyedTable) -> DataFrame:
 def summarise_ledger(ledger: Ledger, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Bring a ledger and a keyed summary of it up to date, and return the summary.
 
-    ``changes`` gets the rows of the days that a batch added to, and gives the summary's rows anew
-    for every key that has a ``new`` one.
+    ``changes`` gets all rows of the summary's keys that a batch added to, and gives the summary's rows
+    anew for every key that has a ``new`` one.
     """
-    catch_up(table.store, {ledger.name: ledger.writer(lambda rows, batch: table.upsert(changes(rows), batch))})
+    writer = ledger.writer(table.keys, lambda rows, batch: table.upsert(changes(rows), batch))
+    catch_up(table.store, {ledger.name: writer})
     return _rows_so_far(table, changes(ledger.read().withColumn("new", F.lit(False))))
