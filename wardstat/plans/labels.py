@@ -18,7 +18,7 @@ _CONDITIONS = {
     "pmhx_activecancer": "Active Cancer",
     "pmhx_asthma": "Asthma",
     "pmhx_chf": "Congestive Heart Failure",
-    "pmhx_chronicliver": "Chronic Liver",
+    "pmhx_chronicliver": "Chronic Liver Disease",
     "pmhx_ckd": "Chronic Kidney Disease",
     "pmhx_copd": "COPD",
     "pmhx_dementia": "Dementia",
@@ -40,7 +40,7 @@ _LABS = {
     "lab_glucose": ("Glucose", "mg/dL"),
     "lab_hct": ("Hematocrit", "%"),
     "lab_hemoglobin": ("Hemoglobin", "g/dL"),
-    "lab_inr": ("Normalized Prothrombin Time - INR", "-"),
+    "lab_inr": ("INR", "ratio"),
     "lab_ldh": ("Lactate Dehydrogenase", "U/L"),
     "lab_leukocyte": ("Leukocyte Count", "x10^3/µL"),
     "lab_lymphocyte": ("Lymphocyte Count", "x10^3/µL"),
@@ -56,20 +56,18 @@ _LABS = {
     "lab_urea": ("Urea", "mg/dL"),
 }
 
-_CONDITION_LABELS = {flag: f"Preexisting Condition {name}" for flag, name in _CONDITIONS.items()}
-
 # Row headings of descriptive tables.
 VARIABLE_LABELS = {
     "sex": "Sex",
     "age": "Age",
-    "num_shots": "Vaccine Doses Administered",
-    "type_center": "Medical Center Type",
-    "vaccinated": "Vaccination Status",
-    "icu": "ICU Stay",
-    "inpatient_days": "Inpatient Days",
-    "followup_days": "Followup Days",
+    "num_shots": "Effective Doses",
+    "type_center": "Kind of Hospital",
+    "vaccinated": "Vaccinated at Admission",
+    "icu": "Intensive Care",
+    "inpatient_days": "Days in Hospital",
+    "followup_days": "Days Followed",
     **WAVE_LABELS,
-    **_CONDITION_LABELS,
+    **_CONDITIONS,
     **{lab: f"{name} ({unit})" for lab, (name, unit) in _LABS.items()},
 }
 
@@ -78,12 +76,12 @@ TERM_LABELS = {
     "vaccinated": "Vaccinated",
     "protected": "Protected",
     "incomplete": "Incomplete",
-    "sex": "Sex Female",
+    "sex": "Female",
     "age": "Age",
-    "type_regional": "Medical Center Type Regional",
-    "type_specialized": "Medical Center Type Specialty",
-    "icu": "ICU Stay",
-    **_CONDITION_LABELS,
+    "type_regional": "Regional Hospital",
+    "type_specialized": "Specialized Hospital",
+    "icu": "Intensive Care",
+    **_CONDITIONS,
     **{lab: name for lab, (name, _) in _LABS.items()},
 }
 
