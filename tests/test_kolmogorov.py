@@ -55,11 +55,11 @@ def test_small_samples_match_exact_arithmetic(n):
 
 def test_the_formulas_agree_where_their_regions_meet():
     for z in np.linspace(0.2, 2, 19):
-        exact, series = (way(z / math.sqrt(5000), 5000) for way in (kolmogorov.within_by_matrix, kolmogorov.within_by_series))
-        assert 1 - series == pytest.approx(1 - exact, rel=1e-6)
+        test = z / math.sqrt(5000), 5000
+        assert 1 - kolmogorov.within_by_series(*test) == pytest.approx(1 - kolmogorov.within_by_matrix(*test), 1e-6)
     for z in (2, 3, 4.3):
-        gap = z / math.sqrt(2_000_000)
-        assert kolmogorov.one_sided_by_series(gap, 2_000_000) == pytest.approx(kolmogorov.one_sided_by_sum(gap, 2_000_000), 1e-6, 0)
+        test = z / math.sqrt(2_000_000), 2_000_000
+        assert kolmogorov.one_sided_by_series(*test) == pytest.approx(kolmogorov.one_sided_by_sum(*test), 1e-6, 0)
     for n in (17, 5000, 5001, 10**6, 10**12):
         below, above = (kolmogorov_tail((2 + step) / math.sqrt(n), n) for step in (-1e-12, 1e-12))
         assert below == pytest.approx(above, rel=1e-6)
@@ -96,6 +96,7 @@ def test_every_hospital_and_variable_is_screened(spark, small_delivery):
         if values.nunique() <= standardised:
             assert (statistic, p_value, is_normal) == (None, None, None)
             continue
-        assert statistic == pytest.approx(gap_to_normal((values - values.mean()) / values.std() if standardised else values))
+        tested = (values - values.mean()) / values.std() if standardised else values
+        assert statistic == pytest.approx(gap_to_normal(tested))
         assert is_normal == (p_value > 0.05)
         assert n > 15 or p_value == pytest.approx(by_fractions(statistic, n), 1e-6, 0)

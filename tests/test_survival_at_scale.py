@@ -95,7 +95,8 @@ def test_ranges_are_bounded_and_their_patients_never_shuffled_again(spark, crowd
 
 def test_one_stratum_with_a_million_distinct_times(spark):
     frame = patients(1_000_000, 1, seed=2).sort_values("followup_days", ascending=False)
-    with settings_in_force(spark, {TASK_ROWS_SETTING: "300000", "spark.sql.execution.arrow.localRelationThreshold": "0"}):
+    settings = {TASK_ROWS_SETTING: "300000", "spark.sql.execution.arrow.localRelationThreshold": "0"}
+    with settings_in_force(spark, settings):
         df = spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
         fit = cox.fit_cox(df, ["dose"])
         curve = prediction.baseline_curves(spark, fit, np.zeros(1)).toArrow().sort_by("followup_day")

@@ -57,7 +57,8 @@ PROFILE_MEASURES = f"""
             FROM profiled SEMI JOIN numbers ON variable = column_name
         UNION ALL SELECT 'skewness', column_name, '', skewness, 20
             FROM profiled SEMI JOIN numbers ON variable = column_name
-        UNION ALL SELECT 'imbalance', variable, '', 1 + sum(share * ln(share)) / nullif(ln(nullif(count(share), 0)), 0), 0.5
+        UNION ALL SELECT 'imbalance', variable, '',
+            1 + sum(share * ln(share)) / nullif(ln(nullif(count(share), 0)), 0), 0.5
             FROM shares GROUP BY variable
         UNION ALL SELECT 'association', variable_a, variable_b, rho, 0.5 FROM ({rank_correlations("numbers")})
         UNION ALL SELECT 'association', a, b, sqrt(chi2 / (n * (shorter_side - 1))), 0.5

@@ -10,7 +10,7 @@ from wardstat.operators.joins import salted_join
 
 
 def repeated_records(df: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
-    """Once each, the values of ``columns`` that several rows share, with their ``group_size`` and smallest ``first_id``."""
+    """The values of ``columns`` that several rows share, with their ``group_size`` and smallest ``first_id``."""
     facts = F.expr("count(*) AS group_size"), F.expr(f"min({quoted(key)}) AS first_id")
     return df.groupBy(*map(quoted, columns)).agg(*facts).where("group_size > 1")
 

@@ -57,8 +57,8 @@ def associations(df: DataFrame, ranges: Ranges, categorical: Sequence[str], key:
     ``cramers_v``, for which a number counts as its bin.
     """
     mixed = [pair for pair in combinations(sorted([*ranges, *categorical]), 2) if not set(pair) <= set(ranges)]
-    parts = [local_table(df.sparkSession, [], "variable_a string, variable_b string, n long, method string, strength double")]
-    pair = "variable_a", "variable_b", "n"
+    schema = "variable_a string, variable_b string, n long, method string, strength double"
+    parts, pair = [local_table(df.sparkSession, [], schema)], ("variable_a", "variable_b", "n")
     if len(ranges) > 1:
         parts.append(spearman(df, list(ranges), key).selectExpr(*pair, "'spearman' AS method", "rho AS strength"))
     if mixed:

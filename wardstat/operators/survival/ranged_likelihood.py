@@ -60,8 +60,8 @@ class RangedLikelihood:
         steps = Tally.store(self._ranges.map(coefs, steps_of, schema + ", ".join(f"{name} double" for name in summed)))
         return scratch_table(
             steps.running_totals(["number", "stratum"], summed).selectExpr(
-                *("number", "stratum" if stratified else "string(NULL) AS stratum", "value AS day", "at_risk", "deaths"),
-                *("hazard_through AS cum_hazard", "variance_through AS variance"),
+                *("number", "stratum" if stratified else "string(NULL) AS stratum", "value AS day"),
+                *("at_risk", "deaths", "hazard_through AS cum_hazard", "variance_through AS variance"),
                 f"array({', '.join(f'{name}_through' for name in slopes)}) AS slope",
             )
         )

@@ -62,7 +62,7 @@ class Stretch:
 
 
 class TimeRanges:
-    """Stored patients with a model's ``_number``, ``_stratum``, ``_day``, ``_died``, the day's ``_weight`` and terms."""
+    """Patients with a model's ``_number``, ``_stratum``, ``_day``, ``_died``, the day's ``_weight`` and terms."""
 
     def __init__(self, rows: DataFrame, terms: Sequence[str], centers: np.ndarray, patients: int):
         spark = rows.sparkSession
@@ -118,15 +118,16 @@ def _edges(patients: DataFrame) -> DataFrame:
     ends = patients.groupBy("_range").agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
     both = ends.selectExpr("_range", "stack(2, FALSE, first, TRUE, last) AS (is_last, slot)")
     marked = both.selectExpr("*", "min(_range) OVER (PARTITION BY slot) < _range AS began_earlier")
-    return marked.selectExpr("_range", "is_last", "slot.*", "any(began_earlier) OVER (PARTITION BY _range) AS began_earlier")
+    at_either_end = "any(began_earlier) OVER (PARTITION BY _range) AS began_earlier"
+    return marked.selectExpr("_range", "is_last", "slot.*", at_either_end)
 
 
 def _carries(offers: DataFrame, edges: DataFrame) -> DataFrame:
     """A range offers its sums at its first slot, and takes at its last one what later ranges offer."""
 
     def offered(name: str, *keys: str) -> str:
-        later_first = f"PARTITION BY cell, {', '.join(keys)} ORDER BY _range DESC, is_last DESC ROWS UNBOUNDED PRECEDING"
-        return f"sum(IF(is_last, 0, {name})) OVER ({later_first}) AS {name}"
+        later_first = "ORDER BY _range DESC, is_last DESC ROWS UNBOUNDED PRECEDING"
+        return f"sum(IF(is_last, 0, {name})) OVER (PARTITION BY cell, {', '.join(keys)} {later_first}) AS {name}"
 
     sums = offered("later", *_SLOT[:2]), offered("tied", *_SLOT)
     return offers.join(edges, "_range").selectExpr("_range", "cell", "is_last", "began_earlier", *sums).where("is_last")

@@ -40,7 +40,8 @@ def rejoined(lines: DataFrame, quoting: Quoting, width: int) -> DataFrame:
     )
     text = F.expr("array_join(sort_array(collect_list(struct(number, line))).line, char(10)) AS line")
     whole = placed.where("first IS NOT NULL").groupBy("file", "first").agg(text)
-    return placed.where("first IS NULL").selectExpr("line", "opens AS unclosed").union(whole.selectExpr("line", "FALSE"))
+    single = placed.where("first IS NULL").selectExpr("line", "opens AS unclosed")
+    return single.union(whole.selectExpr("line", "FALSE"))
 
 
 def _with_running_sums(lines: DataFrame, quoting: Quoting, width: int) -> DataFrame:

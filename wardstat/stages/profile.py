@@ -27,6 +27,7 @@ ALERT_LIMITS = {
 }
 
 _MEASURE_KEY = ("measure", "column_a", "column_b")
+_PAIR = ("variable_a", "variable_b")
 
 
 def store_repeated_records(store: Store, name: str, patients: DataFrame) -> tuple[DataFrame, int]:
@@ -63,7 +64,7 @@ def store_profile(
     )
     pairs, *_ = run_together(
         store.spark,
-        lambda: _publish(store, "associations", associations(patients, ranges, categorical), ["variable_a", "variable_b"]),
+        lambda: _publish(store, "associations", associations(patients, ranges, categorical), _PAIR),
         lambda: _publish(store, "histograms", histograms(table, ranges), ["variable", "bin_no"]),
         partial(_publish, store, "overview", overview, []),
     )
@@ -75,8 +76,10 @@ def store_profile(
         .union(pairs.selectExpr("'association'", "variable_a", "variable_b", "strength"))
     )
     limit = f"map_from_arrays({literal(limits)}, {literal(limits.values())})[measure]"
-    stored = store.save_summary("profile_measures", measures.selectExpr("*", f"(abs(value) > {limit}) <=> TRUE AS alert"))
-    store.report("Profile_Alerts", stored.where("alert").selectExpr(*_MEASURE_KEY, "value", f"{limit} AS limit"), _MEASURE_KEY)
+    judged = measures.selectExpr("*", f"(abs(value) > {limit}) <=> TRUE AS alert")
+    stored = store.save_summary("profile_measures", judged)
+    alerts = stored.where("alert").selectExpr(*_MEASURE_KEY, "value", f"{limit} AS limit")
+    store.report("Profile_Alerts", alerts, _MEASURE_KEY)
     return stored
 
 
