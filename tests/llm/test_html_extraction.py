@@ -1,20 +1,38 @@
 """Main-text extraction. All pages are made up for the tests."""
 
+import re
+from html import unescape
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wardstat.llm.decision_tree import grow, predict
-from wardstat.llm.html_blocks import text_blocks_of
+from wardstat.llm.html_blocks import read_page
 from wardstat.llm.html_examples import example_pages
 from wardstat.llm.html_extraction import extract_main_text, fit_block_classifier
+from wardstat.llm.inputs import read_table
+from wardstat.llm.jobs import page_main_texts
 
 STORY = "The river rose overnight and the town council met at dawn to decide which of the three bridges should close."
 MORE = "By noon the water had fallen again, and the engineers found that none of the piers had moved by any amount."
 OTHER = "This is a long remark that has nothing to do with the story but is written in whole sentences all the same."
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/s'>Sport</a></ul>"
+BODY, TEXT = f"<h1>Floods</h1><p>{STORY}</p><p>{MORE}</p>", f"Floods\n{STORY}\n{MORE}"
+WIDGET = "<div class='elementor-widget-container'><p>{}</p></div>"
 
 PAGES = {
+    f"{MENU}<div class='content-sidebar-wrap'><article>{BODY}</article><div class='sidebar'><p>{OTHER}": TEXT,
+    f"<div class='site right-sidebar'><nav>{MENU}</nav><article>{BODY}</article></div>": TEXT,
+    f"<div class='widget Blog'><div class='post'>{BODY}</div></div><div class='widget Profile'><p>{OTHER}</div>": TEXT,
+    f"<form id='page'><div>{MENU}</div><div>{BODY}</div></form>": TEXT,
+    f"<main><article><h1>Floods</h1>{WIDGET.format(STORY)}{WIDGET.format(MORE)}</article></main>": TEXT,
+    f"<main>{BODY}</main><article><h3>Also read</h3><p>{OTHER}</p></article>": TEXT,
+    f"<article><h1>Floods</h1><p>{STORY}</p><section id='social-impact'><p>{MORE}</p></section></article>": TEXT,
+    f"<article>{BODY}<div id='disqus_thread'>{f'<p>{OTHER}</p>' * 9}</div></article>": TEXT,
+    f"<div>{BODY}<h2>Comments</h2>{f'<p>{OTHER}</p>' * 9}</div>": TEXT,
+    "<div>" * 20_000 + BODY: TEXT,
     f"<html><head><title>Floods</title><style>p{{}}</style><script>x='</p>'</script></head><body><header><h1>Daily</h1>"
     f"</header><nav>{MENU}</nav><!-- <p>no</p> --><div class='ad'>{OTHER}</div><article><h1>Floods &amp; bridges</h1>"
     f"<p><b>{STORY}<br><p>Why?</p><div class='adSlot'>{OTHER}</div><p>See <a href='/m'>the map</a>.</p></article>"
@@ -50,12 +68,43 @@ def test_pages_of_other_layouts(table, classifier):
     assert [text for _, text in rows_of(pages, "n", "text")] == list(PAGES.values())
 
 
+def error_rate(pages, classifier):
+    """The share of all blocks that are wrongly kept or dropped."""
+    extracted = extract_main_text(pages, classifier).collect()
+    wrong = sum(len(set(page.text.split("\n")) ^ set(page.main_text.split("\n"))) for page in extracted)
+    return wrong / sum(len(read_page(page.html).blocks) for page in extracted)
+
+
 def test_held_out_accuracy(spark):
     pages = example_pages(spark, per_layout=60)
     held_out = "xxhash64(html) % 2 = 0"
-    extracted = extract_main_text(pages.where(held_out), fit_block_classifier(pages.where(f"NOT {held_out}"))).collect()
-    wrong = sum(len(set(page.text.split("\n")) ^ set(page.main_text.split("\n"))) for page in extracted)
-    assert wrong < 0.02 * sum(len(text_blocks_of(page.html)) for page in extracted)
+    assert error_rate(pages.where(held_out), fit_block_classifier(pages.where(f"NOT {held_out}"))) < 0.02
+
+
+def test_accuracy_on_whole_layouts_held_out_with_and_without_their_names(spark):
+    pages, rates = example_pages(spark), []
+    for fold in (f"layout % 6 = {number}" for number in range(6)):
+        unseen, tree = pages.where(fold), fit_block_classifier(pages.where(f"NOT {fold}"))
+        nameless = unseen.withColumn("html", F.regexp_replace("html", " (class|id)='[^']*'", ""))
+        rates.append((error_rate(unseen, tree), error_rate(nameless, tree)))
+    assert (np.mean(rates, axis=0) < 0.08).all(), np.mean(rates, axis=0)
+
+
+def test_words_and_links_decide_where_markup_says_nothing(table, classifier):
+    links = "<a href='/'>Home</a> <a href='/n'>News</a>"
+    flat = "".join(f"<div>{block}</div>" for block in (links, STORY, MORE, links, "All rights kept"))
+    assert extract_main_text(table([(flat,)], "html string"), classifier).first().text == f"{STORY}\n{MORE}"
+
+
+def test_the_sample_pages_match_cutting_out_their_article(spark, medium_delivery):
+    def article(html):
+        parts = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", html, re.DOTALL)[1])
+        lines = (" ".join(unescape(re.sub(r"</?b>|<br>", " ", part)).split()) for part in parts)
+        return "\n".join(filter(None, lines))
+
+    pages = rows_of(read_table(spark, medium_delivery, "pages"), "page_id", "html")
+    found = rows_of(page_main_texts(spark, medium_delivery), "page_id", "text")
+    assert found == [(page_id, article(html)) for page_id, html in pages]
 
 
 @pytest.mark.parametrize(
@@ -66,15 +115,16 @@ def test_held_out_accuracy(spark):
         ("<p>a<script>1<2</script>b<span hidden>c</span><svg><title>d</title></svg>", ["ab"]),
         ("<![weird[ x ]]>a < b<![if IE]>", ["a < b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
     ],
-    ids=["references", "breaks", "unseen", "malformed", "nested"],
+    ids=["references", "breaks", "unseen", "malformed", "nested", "long references"],
 )
 def test_blocks(html, blocks):
-    assert [block.text for block in text_blocks_of(html)] == blocks
+    assert [block.text for block in read_page(html).blocks] == blocks
 
 
 def test_link_density_counts_words():
-    (block,) = text_blocks_of("<p>one <a href='/'>two three</a> <a name='x'>four</a>")
+    (block,) = read_page("<p>one <a href='/'>two three</a> <a name='x'>four</a>").blocks
     assert (block.words, block.link_density) == (4, 0.5)
 
 

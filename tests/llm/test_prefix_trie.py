@@ -90,7 +90,8 @@ def test_nulls_repeats_turnless_conversations_and_clashing_columns(table):
 
 def test_tied_turns_have_one_order_and_sizes_may_be_given(table):
     rows = [("x", 0, "user", "a", 5), ("x", 0, "user", "b", 5), ("y", 7, "user", "b", 5), ("y", 7, "user", "a", 5)]
-    trie = build_prefix_trie(table(rows, "conv_id string, turn int, role string, text string, n int"), tokens=F.col("n"))
+    turns = table(rows, "conv_id string, turn int, role string, text string, n int")
+    trie = build_prefix_trie(turns, tokens=F.col("n"))
     assert rows_of(trie.nodes, "depth", "conv_id", "n_convs", "saved_tokens") == [
         (0, "x", 2, 10),
         (1, "x", 2, 10),

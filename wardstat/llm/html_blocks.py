@@ -1,24 +1,13 @@
-"""Flattening a web page into text blocks with shallow features (Kohlschütter et al., 2010)."""
+"""Flattening a web page into text blocks (Kohlschütter et al., 2010)."""
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "heading",
-    "prose_element",
-    "in_furniture",
-    "in_article",
-    "beside_article",
-)
-
 # HTML elements by what they mean for the flow of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby "
@@ -32,37 +21,69 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("blockquote dd dt li p pre".split())
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
-# Elements, ARIA roles and words of class names that mark a page's furniture, or its article.
+# Elements, and words of ARIA roles, classes and ids, by how sure a sign of a page's furniture they are.
 _FURNITURE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
+    "navbar navigation popup replies reply sponsored".split()
+)
+_BESIDE_ELEMENTS = frozenset(("form", "header"))
+_BESIDE_NAMES = frozenset(
+    "alert disclaimer header newsletter notice pager pagination promo related sidebar signup sponsor subscribe "
+    "toolbar".split()
 )
-_ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
+_DOUBTFUL_NAMES = frozenset(("share", "social", "widget"))
+# Words by which an element declares itself the content.
+_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the page and does not name the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-_MAIN_AREA, _ARTICLE = 1, 2
 
+class Hint(IntEnum):
+    """How strongly markup suggests that an element is not part of the story."""
+
+    NONE = 0
+    DOUBTFUL = 1
+    BESIDE = 2
+    FURNITURE = 3
 
-class Context(NamedTuple):
-    """What the open elements say about the text inside them.
 
-    ``frame`` marks a header or a form. Unlike other furniture, these may wrap a whole article.
-    """
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element that is not inline, and holds the page's blocks from ``start`` up to ``end``."""
 
+    tag: str = ""
+    parent: "Element | None" = field(default=None, repr=False)
+    hint: Hint = Hint.NONE
+    is_declared: bool = False
+    start: int = 0
+    end: int = 0
+
+    def total(self, running_sums: Sequence[float]) -> float:
+        return running_sums[self.end] - running_sums[self.start]
+
+    def lineage(self) -> Iterator["Element"]:
+        """This element and all around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class Context(NamedTuple):
+    """What the open elements say about the text inside them. ``heading`` is a rank, or 0."""
+
+    element: Element
     tag: str = ""
     unseen: bool = False
     link: bool = False
-    heading: bool = False
+    heading: int = 0
     prose: bool = False
-    furniture: bool = False
-    frame: bool = False
-    article: int = 0
 
 
 class Block(NamedTuple):
@@ -72,51 +93,48 @@ class Block(NamedTuple):
     context: Context
 
 
-def text_blocks_of(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\ufeff"))
-    reader.close()
-    return reader.blocks
+class Page(NamedTuple):
+    """The visible blocks in order, and the elements that hold any, each after its parent."""
+
+    blocks: list[Block]
+    elements: list[Element]
 
 
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The values of ``FEATURES`` for each block of one page."""
-    marked = max((block.context.article for block in blocks if not block.context.furniture), default=0)
-    edge = Block("", 0, 0.0, Context())
-    rows = []
-    for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        context = block.context
-        shallow = (value for each in (block, previous, following) for value in (each.words, each.link_density))
-        place = context.furniture or context.frame, 0 < marked == context.article, context.article < marked
-        rows.append((*shallow, context.heading, context.prose, *place))
-    return rows
+def read_page(html: str) -> Page:
+    """Flatten a page, with references decoded and white space collapsed."""
+    reader = _BlockReader()
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
+    reader.close()
+    root, *others = reader.elements
+    return Page(reader.blocks, [root, *(each for each in others if each.start < each.end)])
 
 
-def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+def _element(tag: str, attributes: dict[str, str | None], parent: Element, start: int) -> Element:
     names: set[str] = set()
-    unseen = outer.unseen or tag in _UNSEEN
     if attributes and tag not in ("html", "body"):
-        given = " ".join(attributes.get(name) or "" for name in ("class", "role", "itemprop"))
-        if tag not in _HEADINGS:
-            given += f" {attributes.get('id') or ''}"
-        if tag not in _INLINE:
-            names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", given))}
-        unseen = unseen or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    article = _ARTICLE if tag == "article" else _MAIN_AREA if tag == "main" or names & _ARTICLE_NAMES else 0
-    own_headline = tag in _HEADINGS and outer.article > 0
-    # An element that declares itself the content outweighs a layout class, its own or a wrapper's.
-    is_content = tag == "main" or (tag == "article" and bool(names & _ARTICLE_NAMES) and not outer.furniture)
-    is_furniture = outer.furniture or tag in _FURNITURE_ELEMENTS or bool(names & _FURNITURE_NAMES)
+        naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+        given = " ".join(attributes.get(name) or "" for name in naming)
+        names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", given))}
+    if tag == "main" or (tag == "article" and names & _CONTENT_NAMES):
+        hint = Hint.NONE
+    elif tag in _FURNITURE_ELEMENTS or names & _FURNITURE_NAMES:
+        hint = Hint.FURNITURE
+    elif tag in _BESIDE_ELEMENTS or names & _BESIDE_NAMES:
+        hint = Hint.BESIDE
+    else:
+        hint = Hint.DOUBTFUL if names & _DOUBTFUL_NAMES else Hint.NONE
+    return Element(tag, parent, hint, tag in _CONTENT_NAMES or bool(names & _CONTENT_NAMES), start)
+
+
+def _enter(outer: Context, element: Element, tag: str, attributes: dict[str, str | None]) -> Context:
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     return Context(
+        element,
         tag,
-        unseen,
+        unseen=outer.unseen or tag in _UNSEEN or bool(is_hidden and tag not in ("html", "body")),
         link=outer.link or (tag == "a" and "href" in attributes),
-        heading=outer.heading or tag in _HEADINGS,
+        heading=int(tag[1]) if tag in _HEADINGS else outer.heading,
         prose=outer.prose or tag in _PROSE,
-        furniture=is_furniture and not is_content,
-        frame=tag in ("form", "header") or "header" in names or (outer.frame and not article and not own_headline),
-        article=max(outer.article, article),
     )
 
 
@@ -126,7 +144,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [Context()]
+        self.elements = [Element()]
+        self._stack = [Context(self.elements[0])]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_words = 0
@@ -144,7 +163,10 @@ class _BlockReader(HTMLParser):
         if tag in _CLOSED_BY_SIBLING and self._stack[-1].tag == tag:
             self._leave(tag)
         if tag not in _VOID:
-            self._stack.append(_enter(self._stack[-1], tag, dict(attrs)))
+            outer, attributes = self._stack[-1], dict(attrs)
+            if divides := self._divides(tag):
+                self.elements.append(_element(tag, attributes, outer.element, len(self.blocks)))
+            self._stack.append(_enter(outer, self.elements[-1] if divides else outer.element, tag, attributes))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -170,6 +192,8 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        for context in self._stack:
+            context.element.end = len(self.blocks)
 
     def _divides(self, tag: str) -> bool:
         return tag not in _INLINE and tag not in _UNSEEN and not self._stack[-1].unseen
@@ -178,7 +202,12 @@ class _BlockReader(HTMLParser):
         """Close the innermost open element of this kind, with all that were left open inside it."""
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
-            self._open[self._stack.pop().tag] -= 1
+            closed = self._stack.pop()
+            self._open[closed.tag] -= 1
+            if closed.element is not self._stack[-1].element:
+                if not closed.unseen:
+                    self._end_block()
+                closed.element.end = len(self.blocks)
 
     def _end_block(self) -> None:
         if self._context and (words := "".join(self._pieces).split()):

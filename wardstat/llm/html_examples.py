@@ -4,36 +4,68 @@ The pages are made up. Only the shape of a block matters to the classifier, so t
 """
 
 import random
+import re
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.operators.joins import local_table
 
-# From fully semantic markup to none at all. ``story`` is the main text; ``inset`` interrupts it.
-_LAYOUTS = (
-    "<header>{line}<nav>{menu}</nav></header><div>{blurb}</div><article>{story}<aside>{inset}</aside>{more}</article>"
+# ``story`` and ``more`` are the main text.
+_SEMANTIC_LAYOUTS = (
+    "<header>{line}<nav>{menu}</nav></header><div>{blurb}</div><article>{story}<aside>{teasers}</aside>{more}</article>"
     "<div>{comments}</div><footer>{line}</footer>",
     "<nav>{menu}</nav><div class='ad'>{blurb}</div><main><article>{story}{more}<section class='comments'>{comments}"
     "</section></article><div>{teasers}</div></main><form>{blurb}</form><div>{line}</div>",
-    "<div id='cookie-notice'><p>{blurb}</p></div><div>{menu}</div><div class='post'>{story}<div class='promo'>{inset}"
+    "<div id='cookie-notice'><p>{blurb}</p></div><div>{menu}</div><div class='post'>{story}<div class='promo'>{teasers}"
     "</div>{more}</div><div class='sidebar'>{teasers}</div><div id='comments'>{comments}</div><p>{line}</p>",
+    "<nav>{links}</nav>{story}{more}<div class='comments'>{comments}</div><footer><p>{blurb}</p></footer>",
+    "<article>{story}{more}</article>",
+    "<nav>{menu}</nav><div class='banner'>{line}</div><article>{brief}</article><footer>{line}</footer>",
+    "<div>{links}</div><main>{more}<div class='share'>{links}</div>{more}</main>",
+    "<header><h1>{line}</h1>{menu}</header><main>{story}<form><p>{blurb}</p></form>{more}</main>{cards}",
+    "<header>{links}</header><main><article><header>{headline}<div>{byline}</div></header>{more}</article>"
+    "{cards}</main>",
+    "<div>{menu}</div><main>{story}<div class='social'>{links}</div>{more}{cards}</main><div>{line}</div>",
+    "<div>{links}</div><article>{story}<h2>Comments</h2>{remarks}</article><div class='widget'>{blurb}</div>",
+    "<div>{menu}</div>{headline}<div class='entry'>{more}{more}</div><div>{blurb}</div><div>{links}</div>",
+)
+_MISLEADING_LAYOUTS = (
+    "<div class='sidebar-layout'><div>{menu}</div><article>{story}</article><div class='sidebar'>{teasers}</div></div>",
+    "<div class='widget'>{menu}</div><div class='widget'>{story}{more}</div><div class='widget'>{teasers}</div>",
+    "<form><div>{links}</div><div>{story}{more}</div><div>{links}</div><div>{line}</div></form>",
+    "<article>{headline}<div class='widget'>{more}</div><div class='widget'>{more}</div>"
+    "<div class='widget'>{links}</div></article><div>{line}</div>",
+    "<main>{headline}<div class='widget'>{more}</div><div class='text-widget'>{bare_story}</div></main>",
+    "<div>{menu}</div><main>{story}<section id='social-history'>{more}</section>{more}</main><div>{line}</div>",
+    "<div class='menu-closed'><div class='content'>{menu}</div><div>{story}{more}</div><div>{comments}</div></div>",
+)
+_BARE_LAYOUTS = (
     "<div>{line}</div><div>{menu}</div><div>{story}{more}</div><div>{menu}</div><div>{line}</div>",
     "<table><tr><td>{line}</td></tr><tr><td>{menu}</td><td>{story}{more}</td></tr></table>"
     "<p>{links}</p><div>{line}</div>",
-    "<nav>{links}</nav>{story}{more}<div class='comments'>{comments}</div><footer><p>{blurb}</p></footer>",
     "<div>{links}</div><div>{bare_story}</div><div>{links}</div><div>{line}</div>",
-    "<article>{story}{more}</article>",
-    "<div>{links}</div><main>{more}<div class='share'>{links}</div>{more}</main>",
+    "{menu}{story}{more}<p>{links}</p><div>{line}</div>",
+    "<div>{links}</div><div>{story}{more}<h3>2 replies</h3>{remarks}</div>{teasers}",
     "{story}{more}",
 )
+LAYOUTS = _SEMANTIC_LAYOUTS + _MISLEADING_LAYOUTS + _BARE_LAYOUTS
+
+
+def without_names(html: str) -> str:
+    """A page of these layouts with its classes and ids removed."""
+    return re.sub(r" (?:class|id)='[^']*'", "", html)
 
 
-def example_pages(spark: SparkSession, per_layout: int = 30) -> DataFrame:
-    """``html`` and its ``main_text``, for every layout in ``per_layout`` variants of differing lengths."""
+def example_pages(spark: SparkSession, per_layout: int = 32) -> DataFrame:
+    """The ``layout``, ``html`` and ``main_text`` of variants of differing lengths; every fourth has no names."""
     chance = random.Random(0)
-    pages = [_Page(chance).fill(layout) for layout in _LAYOUTS for _ in range(per_layout)]
-    return local_table(spark, pages, "html string, main_text string")
+    pages = [
+        (number, *_Page(chance).fill(layout if variant % 4 else without_names(layout)))
+        for number, layout in enumerate(LAYOUTS)
+        for variant in range(per_layout)
+    ]
+    return local_table(spark, pages, "layout int, html string, main_text string")
 
 
 class _Page:
@@ -53,7 +85,12 @@ class _Page:
         several = range(self._chance.randint(2, 5))
         match slot:
             case "story":
-                return f"<h1>{self._told(1, 12)}</h1>{self['more']}"
+                return self["headline"] + self["more"]
+            case "headline":
+                forms = "<h1>{}</h1>", "<h2>{}</h2>", "<h1><a href='/'>{}</a></h1>"
+                return self._chance.choices(forms, (6, 1, 1))[0].format(self._told(1, 12))
+            case "brief":
+                return f"{self['headline']}<p>{self._told(1, 12)}</p>"
             case "more":
                 parts = "".join(self._story_part() for _ in several)
                 return parts if self._marked else f"{parts}<p>{self._told(5, 90)}</p>"
@@ -63,10 +100,17 @@ class _Page:
                 return "<ul>" + "".join(f"<li>{self._link(3)}</li>" for _ in several) + "</ul>"
             case "links":
                 return " | ".join(self._link(3) for _ in several)
-            case "teasers" | "inset":
+            case "cards":
+                heads = (self._chance.choice([self._link(9), self._words(2, 9)]) for _ in several[1:])
+                return "".join(f"<article><h3>{head}</h3><p>{self._words(5, 40)}</p></article>" for head in heads)
+            case "teasers":
                 return "".join(f"<h3>{self._link(9)}</h3><p>{self._words(5, 50)}</p>" for _ in several)
             case "comments":
-                return "".join(f"<div>{self._words(2, 5)}</div><p>{self._words(2, 90)}</p>" for _ in several)
+                return "".join(f"<div><div>{self['byline']}</div><p>{self._words(2, 60)}</p></div>" for _ in several)
+            case "remarks":
+                return "".join(f"<p>{self._words(2, 90)}</p>" for _ in several)
+            case "byline":
+                return f"{self._link(2)} {self._words(1, 3)}"
             case "blurb":
                 return self._words(4, 60)
             case "line":

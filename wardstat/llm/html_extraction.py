@@ -8,30 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.decision_tree import Split, grow, predict
-from wardstat.llm.html_blocks import FEATURES, Block, block_features, text_blocks_of
+from wardstat.llm.html_blocks import Page, read_page
+from wardstat.llm.html_features import FEATURES, block_features
 from wardstat.llm.texts import block_slices, text_or_empty
 
 
-def fit_block_classifier(labelled: DataFrame, max_pages: int = 2000, max_depth: int = 8) -> Split | bool:
+def fit_block_classifier(
+    labelled: DataFrame, max_pages: int = 2000, max_depth: int = 12, min_leaf: int = 20
+) -> Split | bool:
     """Learn which blocks to keep from pages with ``html`` and their ``main_text``, one block per line.
 
-    At most ``max_pages`` pages, chosen by a hash of their markup, are fetched for the fit. Null
-    reads as empty, and without any block to learn from, the tree keeps everything.
+    At most ``max_pages`` pages, chosen by a hash of their markup, are fetched for the fit, and every
+    leaf rests on ``min_leaf`` blocks. Null reads as empty, and without any block the tree keeps everything.
     """
     sample = labelled.select(text_or_empty("html").alias("html"), text_or_empty("main_text").alias("main_text"))
     pages, labels = [], []
     for html, main_text in sample.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).collect():
-        pages.append(text_blocks_of(html))
+        pages.append(read_page(html))
         wanted = set(main_text.split("\n"))
-        labels.extend(block.text in wanted for block in pages[-1])
-    return grow(_feature_matrix(pages), np.array(labels, bool), max_depth)
+        labels.extend(block.text in wanted for block in pages[-1].blocks)
+    return grow(_feature_matrix(pages), np.array(labels, bool), max_depth, min_leaf)
 
 
 def extract_main_text(pages: DataFrame, classifier: Split | bool, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks that the classifier keeps, in page order, one per line.
 
-    The tree sees the words and link density of a block and of its two neighbours, and what kind of
-    element it lies in. Scripts, styles, controls and hidden elements never form blocks. Unclosed and
+    The tree sees the words and link density of a block and of its two neighbours, and the hints of
+    ``html_features``. Scripts, styles, controls and hidden elements never form blocks. Unclosed and
     stray tags are tolerated. A null or empty page, or one with nothing worth keeping, gives an empty
     text. Each row is handled by itself, so nothing is shuffled.
     """
@@ -43,11 +46,11 @@ def extract_main_text(pages: DataFrame, classifier: Split | bool, html: str = "h
 
 
 def _main_texts(markup: pa.Array, classifier: Split | bool) -> pa.Array:
-    pages = [text_blocks_of(html) for html in markup.to_pylist()]
+    pages = [read_page(html) for html in markup.to_pylist()]
     verdicts = iter(predict(classifier, _feature_matrix(pages)).tolist())
-    kept = (compress(blocks, list(islice(verdicts, len(blocks)))) for blocks in pages)
+    kept = (compress(blocks, list(islice(verdicts, len(blocks)))) for blocks, _ in pages)
     return pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
 
 
-def _feature_matrix(pages: list[list[Block]]) -> np.ndarray:
-    return np.array([row for blocks in pages for row in block_features(blocks)], float).reshape(-1, len(FEATURES))
+def _feature_matrix(pages: list[Page]) -> np.ndarray:
+    return np.array([row for page in pages for row in block_features(page)], float).reshape(-1, len(FEATURES))
