@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from wardstat.llm.arrays import mix, offsets_of
 from wardstat.llm.copies import SKETCH, different_texts, sketch
 from wardstat.llm.kneser_ney import fit_language_model, score_texts
 from wardstat.llm.rows import KeyedRows
-from wardstat.llm.spans import recurring
 from wardstat.llm.texts import CACHED_BYTES, Words, text_blocks, text_or_empty
 from wardstat.llm.trigrams import IS_SYMBOL
 from wardstat.llm.workspace import Workspace
@@ -128,7 +128,7 @@ def _counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
 
     word_bytes = np.diff(offsets_of(words.end - words.start)[words.first])
     hashes, row, start, _ = words.windows(_REPEAT_WORDS)
-    repeats = (words.first[row] + start)[recurring(hashes ^ mix(np.arange(len(texts)))[row])[0]]
+    repeats = (words.first[row] + start)[pd.Index(hashes ^ mix(np.arange(len(texts)))[row]).duplicated(False)]
     in_repeat = np.zeros(len(words.start), bool)
     in_repeat[repeats[:, None] + np.arange(_REPEAT_WORDS)] = True
     line_lists = ([line for line in text.split(b"\n") if line.strip()] for text in texts.cast(pa.binary()).to_pylist())

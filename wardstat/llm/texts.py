@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wardstat.llm.arrays import GOLDEN, mix, owners_of, ragged_range, slices_within
 
 BLOCK_BYTES = 4 << 20
-# The arrays of so small a block stay in the processor's cache.
-CACHED_BYTES = 256 << 10
+# Most arrays of so small a block stay in the processor's cache.
+CACHED_BYTES = 1 << 20
 BYTES_PER_WORD = 5
 
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
