@@ -196,8 +196,10 @@ def test_a_fingerprint_follows_every_change_but_not_the_order_of_listing(spark,
 
 
 def test_one_replaced_file_among_many_forces_an_ingest(spark, tmp_path, store):
+    registry = Registry(spark, paths={"doses": tmp_path / "doses"})
+
     def start():
-        staging = stage_extracts(Registry(spark, paths={"doses": tmp_path / "doses"}), store, ["doses"])
+        staging = stage_extracts(registry, store, ["doses"])
         return staging.action, staging.tables["doses"].count()
 
     (tmp_path / "doses").mkdir()

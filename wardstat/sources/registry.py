@@ -54,10 +54,17 @@ class Registry:
         return f"{self.folder}/{name + '.parquet' if name + '.parquet' in self._file_names else file_name(name)}"
 
     def fingerprint(self, *names: str) -> tuple[str | None, ...]:
-        """Per table, a digest of its files as they were when first asked for; None if it has none."""
-        unseen = [name for name in names if name not in self._fingerprints]
-        self._fingerprints.update(zip(unseen, files.fingerprints(self.spark, list(map(self.path, unseen)))))
-        return tuple(self._fingerprints[name] for name in names)
+        """Per table, a value that changes when any of its files does; None if it has none."""
+        return tuple(map(self.pinned(*names)._fingerprints.get, names))
+
+    def pinned(self, *names: str) -> "Registry":
+        """This delivery with the fingerprints of some tables fixed as they are now, so that a job lists them once."""
+        other, unseen = copy.copy(self), [name for name in names if name not in self._fingerprints]
+        found = files.fingerprints(self.spark, list(map(other.path, unseen)))
+        other._fingerprints = self._fingerprints | dict(zip(unseen, found, strict=True))
+        # A text is opened anew, as it may have changed since it was last read.
+        other._texts = {name: text for name, text in self._texts.items() if name not in unseen}
+        return other
 
     def as_delivered(self, name: str) -> DataFrame:
         """A table without any conversion, and whether each of its rows is ``malformed``."""

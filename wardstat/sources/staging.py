@@ -94,8 +94,8 @@ def ingest(registry: Registry, store: Store, names: Sequence[str]) -> dict[str,
     A malformed row or one with a malformed date stays, with what cannot be read as null, and is
     counted in the ``ingest`` note. Last comes a manifest of which files went into which tables.
     """
-    # Taken first, so that a file which changes while it is read does not pass for staged.
-    registry.fingerprint(*names)
+    # Pinned first, so that a file which changes while it is read does not pass for staged.
+    registry = registry.pinned(*names)
     checked = dict(zip(names, run_together(registry.spark, *(partial(registry.checked, name) for name in names))))
     extracts = [rows for name, rows in checked.items() if name in EXTRACTS]
     bucketing = Bucketing.for_tables(extracts, "id") if extracts else None
@@ -115,7 +115,7 @@ def stage_extracts(registry: Registry, store: Store, names: Sequence[str] = EXTR
 
     Tables of different runs are never mixed, and none is reused once a file behind it has changed.
     """
-    recorded = _manifest(store).get("sources", {})
+    registry, recorded = registry.pinned(*names), _manifest(store).get("sources", {})
     if all(recorded.get(name) == state for name, state in _states(registry, store, names).items()):
         return Staging({name: store.load(staged_name(name)) for name in names}, "reused")
     return Staging({name: result.table for name, result in ingest(registry, store, names).items()}, "ingested")
