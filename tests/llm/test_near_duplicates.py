@@ -51,7 +51,8 @@ def test_texts_with_a_large_class_cut_into_tiles(documents, monkeypatch):
     assert without_links == [(doc_id, root, kept) for doc_id, _, root, kept in expected]
 
 
-def test_grouping_a_class_twice_as_large_is_twice_the_work(documents, monkeypatch):
+@pytest.mark.parametrize("operator", [group_near_duplicates, link_near_duplicates])
+def test_a_class_twice_as_large_is_twice_the_work(documents, monkeypatch, operator):
     def counted(members, *arguments):
         work[-1] += members.count()
         return map_tiles(members, *arguments)
@@ -62,9 +63,9 @@ def test_grouping_a_class_twice_as_large_is_twice_the_work(documents, monkeypatc
     template = prose(chance, 200)
     for size in (300, 600):
         work.append(0)
-        grouped = group_near_duplicates(documents([(n, edited(chance, template, 1)) for n in range(size)]))
+        grouped = operator(documents([(n, edited(chance, template, 1 if n > 3 else 3)) for n in range(size)]))
         assert rows_of(grouped, "class_id") == [(0,)] * size
-    assert work[1] < 2.3 * work[0]
+    assert 0 < work[1] < 2.3 * work[0]
 
 
 def test_the_threshold_itself_links(documents):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardstat.llm import minhash
 from wardstat.llm.arrays import offsets_of, owners_of, ragged_range, run_heads, slices_within
+from wardstat.llm.cliques import find_cliques
 from wardstat.llm.components import connected_components
 from wardstat.llm.linking import (
     LINKS,
@@ -35,6 +36,7 @@ from wardstat.llm.texts import BLOCK_BYTES, block_slices, flat_bytes, text_block
 from wardstat.llm.workspace import Workspace
 
 _BUCKET = ("band", "bucket")
+_MEMBER = {"tile": "long", "side": "byte", "band": "int", "key": "long", "root": "long"}
 _CHUNK_ROWS = 512
 # A longer text counts as several rows of a chunk, which bounds a tile in bytes too.
 _ROW_BYTES = 4096
@@ -70,13 +72,19 @@ def link_near_duplicates(
     * ``class_id``: the smallest id reachable by links, the document's own included;
     * ``kept``: true for exactly one row of each class, one with that id. Null ids come last.
 
-    A class of many *different* texts is compared pair by pair to count its links, in bounded tiles
-    spread over all tasks. No pair is ever stored or shuffled. Use ``group_near_duplicates`` if the
-    counts are of no interest.
+    In a large class, the links within a clique (see ``cliques``) are counted without comparing anything.
+    Only its other texts are compared with the whole class, in bounded tiles spread over all tasks. No pair
+    is ever stored or shuffled. ``group_near_duplicates`` saves that too, if the counts are of no interest.
     """
     with Workspace(documents.sparkSession) as workspace:
         join = _SelfJoin(KeyedRows.of(documents, id, text), text, search, workspace)
-        return join.classes(join.links(deal_tiles(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk")))
+        members = workspace.step(deal_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
+        crowded = members.where("is_cut")
+        if crowded.isEmpty():
+            return join.classes(join.links(members))
+        cliques = find_cliques(crowded, _BUCKET, join.texts, search.threshold, search.shingle_words, workspace)
+        within = cliques.selectExpr("key", "clique AS parent", "clique_weight - weight AS n_links")
+        return join.classes(within.union(join.links_across(members, cliques.selectExpr("key", "clique AS root"))))
 
 
 def group_near_duplicates(
@@ -85,41 +93,49 @@ def group_near_duplicates(
     """The ``class_id`` and ``kept`` of ``link_near_duplicates``, at a cost in proportion to a class's size.
 
     A crowded bucket is first compared only within its chunks, which connects nearly all of a large class.
-    Then its remaining pairs are compared too, except those that both belong to its largest class already.
+    Then its remaining pairs are compared too, except those that are connected already.
     """
     with Workspace(documents.sparkSession) as workspace:
         join = _SelfJoin(KeyedRows.of(documents, id, text), text, search, workspace)
         chunks = workspace.step(deal_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
-        links, crowded = join.links(chunks), chunks.where("is_cut").select(*join.buckets.columns)
-        if crowded.isEmpty():
-            return join.classes(links).drop("n_links")
-        links = workspace.step(links)
-        roots = connected_components(links.where("parent < key").select("key", "parent"), workspace)
-        rooted = crowded.join(roots.hint("merge"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        sized = workspace.step(with_group_summary(rooted, [*_BUCKET, "root"], F.count("*").alias("size")))
-        marked = workspace.step(with_group_summary(sized, _BUCKET, F.max(F.struct("size", "root")).alias("largest")))
-        remaining = deal_tiles(marked, _BUCKET, _CHUNK_ROWS, "bulk", settled="root = largest.root")
-        return join.classes(links.union(join.links(remaining))).drop("n_links")
+        links, crowded = join.links(chunks), chunks.where("is_cut")
+        if not crowded.isEmpty():
+            links = workspace.step(links)
+            roots = connected_components(links.where("parent < key").select("key", "parent"), workspace)
+            links = links.union(join.links_across(crowded, roots))
+        return join.classes(links).drop("n_links")
 
 
 class _SelfJoin:
     """The sketches of a table. ``buckets`` has each different text once per ``band``, with its ``bucket`` there."""
 
     def __init__(self, rows: KeyedRows, text: str, search: JaccardSearch, workspace: Workspace):
-        self._rows, self._texts = rows, rows.select(text=text_or_empty(text))
+        self._rows, self.texts = rows, rows.select(text=text_or_empty(text))
         self._comparison, self._workspace = _Comparison(search), workspace
-        self._copies = workspace.step(copy_classes(workspace.step(_sketches(self._texts, search))))
+        self._copies = workspace.step(copy_classes(workspace.step(_sketches(self.texts, search))))
         self._different = self._copies.where("key = representative")
         bands = self._different.withColumn("band", F.explode(F.lit(list(range(search.bands)))))
         values = F.substring("signature", F.col("band") * search.band_values + 1, search.band_values)
-        self.buckets = bands.select("key", "band", "bulk", F.xxhash64(values).alias("bucket"))
-
-    def links(self, tiles: DataFrame) -> DataFrame:
-        signed = self._different.select("key", "weight", "signature")
-        candidates = tiles.select("tile", "side", "band", "key").join(signed.drop("weight"), "key")
-        pruned = map_tiles(candidates, self._comparison.prune, "tile long, side byte, band int, key long")
-        survivors = self._workspace.step(pruned).join(signed.hint("merge"), "key")
-        return map_tiles(survivors.join(self._texts.hint("merge"), "key"), self._comparison.verify, LINKS)
+        self.buckets = bands.select("key", "weight", "band", "bulk", F.xxhash64(values).alias("bucket"))
+
+    def links(self, tiles: DataFrame, root: str = "key") -> DataFrame:
+        """The links in some tiles, but none between two texts with the same ``root``."""
+        signed, schema = self._different.select("key", "weight", "signature"), ", ".join(map(" ".join, _MEMBER.items()))
+        candidates = tiles.withColumn("root", F.col(root)).select(*_MEMBER).join(signed.drop("weight"), "key")
+        survivors = self._workspace.step(map_tiles(candidates, self._comparison.prune, schema))
+        with_texts = survivors.join(signed.hint("merge"), "key").join(self.texts.hint("merge"), "key")
+        return map_tiles(with_texts, self._comparison.verify, LINKS)
+
+    def links_across(self, members: DataFrame, roots: DataFrame) -> DataFrame:
+        """The links in whole buckets between texts with different ``roots``; an unlisted text is its own.
+
+        The texts of a bucket's commonest root are not even dealt to common tiles.
+        """
+        rooted = members.select(*self.buckets.columns).join(roots.hint("merge"), "key", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "key"))
+        sized = self._workspace.step(with_group_summary(rooted, [*_BUCKET, "root"], F.count("*").alias("size")))
+        marked = self._workspace.step(with_group_summary(sized, _BUCKET, F.max(F.struct("size", "root")).alias("most")))
+        return self.links(deal_tiles(marked, _BUCKET, _CHUNK_ROWS, "bulk", settled="root = most.root"), "root")
 
     def classes(self, links: DataFrame) -> DataFrame:
         return with_groups(self._rows, self._copies, links, "class_id", self._workspace)
@@ -157,7 +173,7 @@ class _Comparison:
         needed = np.zeros(len(tiles), bool)
         for left, right in self._surviving_pairs(tiles):
             needed[left] = needed[right] = True
-        yield tiles.select(["tile", "side", "band", "key"]).filter(needed)
+        yield tiles.select(list(_MEMBER)).filter(needed)
 
     def verify(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The links among the surviving pairs, a few megabytes of text at a time."""
@@ -169,10 +185,11 @@ class _Comparison:
             yield summarise_links(members, left[similar], right[similar])
 
     def _surviving_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        signatures = flat_bytes(tiles["signature"])[0].reshape(len(tiles), -1)
+        signatures, root = flat_bytes(tiles["signature"])[0].reshape(len(tiles), -1), tiles["root"].to_numpy()
         bands = [pd.factorize(_row_numbers(part))[0] for part in np.split(signatures, self._search.bands, axis=1)]
         for left, right in _tile_pairs(tiles):
-            left, right = _first_meetings(left, right, tiles["band"].to_numpy(), bands)
+            apart = root[left] != root[right]
+            left, right = _first_meetings(left[apart], right[apart], tiles["band"].to_numpy(), bands)
             agreeing = np.zeros(len(left), np.int32)
             for look, fewest in self._looks:
                 agreeing += (signatures[left, look] == signatures[right, look]).sum(axis=1, dtype=np.uint8)
