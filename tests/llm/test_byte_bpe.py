@@ -1,5 +1,6 @@
 """Byte-level BPE against tiktoken, and its round trip."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,8 +8,8 @@ import tiktoken
 
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import rows_of
-from wardstat.llm import byte_bpe
-from wardstat.llm.inputs import BYTE_RANKS, tokenizer_file
+from wardstat.llm import byte_bpe, jobs
+from wardstat.llm.inputs import BYTE_RANKS, read_table, tokenizer_file
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -39,6 +40,15 @@ def test_prose_and_odd_texts(documents, ranks):
     assert_like_tiktoken(documents, texts, ranks)
 
 
+def test_the_job_reports_the_digests_of_tiktokens_ids(spark, small_delivery, ranks):
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = []
+    for doc_id, text in rows_of(read_table(spark, small_delivery, "documents"), "doc_id", "text"):
+        ids = library.encode_ordinary(text)
+        expected.append((doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()))
+    assert rows_of(jobs.byte_bpe_round_trip(spark, small_delivery), "doc_id", "n_tokens", "ids_sha256") == expected
+
+
 def test_every_character_splits_as_in_tiktoken(documents):
     # These merges apply only if a character's first byte lies in one piece with the letter or digit before it.
     merges = [bytes([first, second]) for first in b"a1" for second in range(256)]

@@ -2,17 +2,20 @@
 
 import hashlib
 import random
+from itertools import batched
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 from tests.support import assert_same_rows, rows_of
 from wardstat.llm import jobs, jobs_sql
-from wardstat.llm.inputs import read_table
+from wardstat.llm.inputs import WORD_TOKENIZER, read_table, tokenizer_file
 from wardstat.llm.workspace import Workspace
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, kept string"
@@ -87,6 +90,28 @@ def test_stages_take_nulls_and_repeated_rows(spark, table, stage):
     assert [n for (n,) in rows_of(stage(spark, docs, ""), "doc_id")] == expected
 
 
+def test_the_pipeline_packs_exactly_what_is_worth_keeping(spark, table, tmp_path):
+    chance = random.Random(18)
+    kept = dict(enumerate([*(prose(chance, 200) for _ in range(40)), prose(chance, 3000)]))
+    # Made up: a very long text, whose words are too varied to count as repeated.
+    long_text = " ".join(f"w{chance.randrange(5000)}" for _ in range(200_000))
+    rows = [(n, text, "aa") for n, text in (kept | {50: kept[3], 51: "too short"}).items()] + [(60, long_text, "bb")]
+    table([(*row, 0, None) for row in rows], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), []
+    for doc_id, text in (kept | {60: long_text}).items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected += [(doc_id, n, np.array(piece, "<u4").tobytes()) for n, piece in enumerate(batched(ids, 2048))]
+    assert rows_of(pieces, "doc_id", "piece", "ids") == expected
+    assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
+
+
+def test_ids_that_are_not_integers_are_refused(spark, table):
+    for _, stage in corpus_pipeline.STAGES:
+        with pytest.raises(TypeError, match="must hold integers"):
+            stage(spark, table([("a", "text", "aa")], "doc_id string, text string, lang string"), "")
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, table, tmp_path):
     table([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id") == []
