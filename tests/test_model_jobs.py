@@ -1,12 +1,14 @@
 """The jobs that SQL cannot state: models against brute force, estimates against exact answers."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.support import duckdb_over
-from wardstat.jobs import audits, cohort, cohort_sql, common_sql, labs, models, models_sql
+from wardstat.jobs import audits, cohort, cohort_sql, common_sql, labs, models, models_sql, sensitivity
 from wardstat.plans.models import CONFOUNDERS
 from wardstat.plans.protocol import LABS, STUDY_LABS
 
@@ -63,9 +65,9 @@ def assert_same_fit(report, rows, terms):
     np.testing.assert_allclose(found["ci_low"], np.exp(expected.coef - 1.959964 * expected.se), rtol=1e-6)
 
 
-def modelled_survival(rows, strata) -> dict[str, np.ndarray]:
+def modelled_survival(rows, strata, terms=CONFOUNDERS) -> dict[str, np.ndarray]:
     """Per stratum, every patient's survival through each day."""
-    risk = np.exp(rows[list(CONFOUNDERS)] @ fit(rows, CONFOUNDERS, strata).coef)
+    risk = np.exp(rows[list(terms)] @ fit(rows, terms, strata).coef)
     hazards = {
         name: brute_force.cumulative_hazard(risk[own.index], own["followup_days"], own["hospital_outcome"], DAYS)
         for name, own in rows.groupby(strata)
@@ -73,9 +75,9 @@ def modelled_survival(rows, strata) -> dict[str, np.ndarray]:
     return {name: np.exp(-np.outer(risk, hazard)) for name, hazard in hazards.items()}
 
 
-def assert_same_curves(curves, rows, strata):
+def assert_same_curves(curves, rows, strata, terms=CONFOUNDERS):
     found = curves.pivot(index="followup_day", columns="stratum", values="survival")
-    expected = pd.DataFrame({name: s.mean(axis=0) for name, s in modelled_survival(rows, strata).items()})
+    expected = pd.DataFrame({name: s.mean(axis=0) for name, s in modelled_survival(rows, strata, terms).items()})
     assert list(found.columns) == list(expected.columns)
     np.testing.assert_allclose(found, expected, rtol=1e-7)
 
@@ -145,6 +147,21 @@ def test_immunisation_model_and_curves_leave_out_the_unclassified(run, design):
     assert_same_curves(run(models.adjusted_curves_by_immunisation), classified, "stratum")
 
 
+def test_hospitals_as_strata_alone_and_by_week(run, ask, design):
+    rows = design.merge(ask(f"SELECT id, center, yearweek(admission_date) AS week FROM ({cohort_sql.COHORT})"))
+    curves = run(sensitivity.adjusted_curves_by_center).rename(columns={"center": "stratum"})
+    terms = [term for term in TERMS if not term.startswith("type_")]
+    assert_same_curves(curves, rows, "center", terms)
+    expected = fit(rows.assign(peers=rows.groupby(["center", "week"]).ngroup()), terms, "peers")
+    np.testing.assert_allclose(run(sensitivity.cox_matched_model)[["coef", "se"]].T, expected[:2], rtol=1e-6)
+
+
+def test_untied_deaths_come_before_the_survivors_of_their_day(run, design):
+    order = [int(hashlib.md5(patient.encode()).hexdigest()[:8], 16) / 2**33 for patient in design["id"]]
+    timed = design.assign(followup_days=design["followup_days"] + np.where(design["hospital_outcome"], order, 0.75))
+    assert_same_fit(run(sensitivity.cox_untied_model), timed, TERMS)
+
+
 def test_refining_drops_insignificant_labs_and_regains_patients(run, ask, lab_design):
     terms = [*TERMS, *STUDY_LABS]
     complete = lab_design.dropna(subset=terms)

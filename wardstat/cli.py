@@ -17,6 +17,7 @@ from wardstat.jobs import (
     labs,
     models,
     profiles,
+    sensitivity,
     stays,
     study,
     survival,
@@ -28,7 +29,7 @@ from wardstat.streaming import labs as arriving_labs
 
 _MODULES = (
     *(study, ingest, audits, stays, labs, centers, cohort),
-    *(descriptive, profiles, associations, survival, models),
+    *(descriptive, profiles, associations, survival, models, sensitivity),
     *(admissions, doses, arriving_labs),
 )
 _THRESHOLDS = {

@@ -22,32 +22,40 @@ CENTER_COVERAGE_GATE = f"""
         2 * count(*) FILTER (id NOT IN (SELECT id FROM conditions)) > count(*) AS dropped
     FROM ({LATEST_STAY_PER_PATIENT}) WHERE center IS NOT NULL GROUP BY center, province"""
 
-_CANDIDATES = f"""
-    SELECT s.*, type_center, matched, dropped, {AGE} AS age, {wave_of("admission_date")} AS wave,
-        death_date - discharge_date AS gap,
-        coalesce(gap <= 30, FALSE)::INT AS hospital_outcome,
-        (death_date - admission_date)::INT AS delta_days_death,
-        if(hospital_outcome = 1, delta_days_death, discharge_date - admission_date)::INT
-            AS inpatient_days
-    FROM ({LATEST_STAY_PER_PATIENT}) s
-    LEFT JOIN ({CENTER_TYPE_MATCH}) USING (center)
-    LEFT JOIN (SELECT center, dropped FROM ({CENTER_COVERAGE_GATE})) USING (center)"""
-
-COHORT = f"""
-    SELECT id, sex, age, center, province, type_center,
-        (SELECT count(*) FROM ({DOSES}) d WHERE d.id = c.id AND admission_date - dose_date > 14)::INT
-            AS num_shots,
-        icu, reinfected, inpatient_days, admission_date, discharge_date,
-        hospital_outcome, death_date, delta_days_death,
-        {each("(wave = '{0}')::INT AS wave_{0}", WAVES)}, {each("{0}", STUDY_CONDITIONS)}
-    FROM ({_CANDIDATES}) c JOIN ({COMORBIDITY_FLAGS}) USING (id)
-    WHERE matched AND NOT dropped AND (gap IS NULL OR gap >= -365)
-        AND age >= 18 AND inpatient_days >= 0"""
+
+def _candidates(outcome_days: int = 30) -> str:
+    return f"""
+        SELECT s.*, type_center, matched, dropped, {AGE} AS age, {wave_of("admission_date")} AS wave,
+            death_date - discharge_date AS gap,
+            coalesce(gap <= {outcome_days}, FALSE)::INT AS hospital_outcome,
+            (death_date - admission_date)::INT AS delta_days_death,
+            if(hospital_outcome = 1, delta_days_death, discharge_date - admission_date)::INT
+                AS inpatient_days
+        FROM ({LATEST_STAY_PER_PATIENT}) s
+        LEFT JOIN ({CENTER_TYPE_MATCH}) USING (center)
+        LEFT JOIN (SELECT center, dropped FROM ({CENTER_COVERAGE_GATE})) USING (center)"""
+
+
+def cohort_under(dose_lag_days: int = 14, outcome_days: int = 30) -> str:
+    """The cohort for other values of two thresholds."""
+    return f"""
+        SELECT id, sex, age, center, province, type_center,
+            (SELECT count(*) FROM ({DOSES}) d WHERE d.id = c.id AND admission_date - dose_date > {dose_lag_days})::INT
+                AS num_shots,
+            icu, reinfected, inpatient_days, admission_date, discharge_date,
+            hospital_outcome, death_date, delta_days_death,
+            {each("(wave = '{0}')::INT AS wave_{0}", WAVES)}, {each("{0}", STUDY_CONDITIONS)}
+        FROM ({_candidates(outcome_days)}) c JOIN ({COMORBIDITY_FLAGS}) USING (id)
+        WHERE matched AND NOT dropped AND (gap IS NULL OR gap >= -365)
+            AND age >= 18 AND inpatient_days >= 0"""
+
+
+COHORT = cohort_under()
 
 COHORT_WITH_LABS = f"""
     WITH covered AS MATERIALIZED (
         SELECT * FROM ({ADMISSION_LABS_WIDE})
-        WHERE id NOT IN (SELECT id FROM ({_CANDIDATES}) WHERE dropped)
+        WHERE id NOT IN (SELECT id FROM ({_candidates()}) WHERE dropped)
     ),
     cells AS (SELECT * FROM ({long_form("covered", LABS, "DOUBLE")}) WHERE value IS NOT NULL),
     clipped AS (
@@ -122,7 +130,7 @@ ATTRITION_FUNNEL = f"""
                 WHEN center IS NULL OR NOT matched THEN 8
                 WHEN wave IN ('1', '2') THEN 9
             END AS step
-        FROM ({_CANDIDATES}), variants
+        FROM ({_candidates()}), variants
     ),
     exits AS (
         SELECT variant, coalesce(step, if(followup_days < round(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstat.functions.coding import recode
 from wardstat.operators.doses import DOSE_HISTORY, UNCLASSIFIED
@@ -11,7 +12,7 @@ from wardstat.operators.survival.adjusted import adjusted_curves, adjusted_curve
 from wardstat.operators.survival.cox import fit_cox, fit_cox_models
 from wardstat.operators.survival.design import is_complete, with_dummies
 from wardstat.operators.survival.fits import CoxFit
-from wardstat.operators.survival.life_table import risk_table
+from wardstat.operators.survival.life_table import EVENT, TIME, risk_table
 from wardstat.operators.survival.prediction import curves_with_limits, typical_patient
 from wardstat.plans.analysis import Analysis, age_group_members, with_immunisation
 from wardstat.plans.labels import VACCINATION_STRATA
@@ -70,10 +71,25 @@ class Models:
         strata = with_immunisation(self.design, self.protocol)
         return strata.where(f"immunisation <> '{UNCLASSIFIED}'")
 
+    @property
+    def _terms_within_center(self) -> list[str]:
+        return ["vaccinated", *(term for term in self.adjusters if term not in _CENTER_TERMS)]
+
     def vaccination_fit(self) -> CoxFit:
         """The effect of any effective dose on the hazard of death."""
         return fit_cox(self.design, ("vaccinated", *self.adjusters))
 
+    def matched_fit(self) -> CoxFit:
+        """The vaccination model with a baseline hazard for each hospital and week of admission."""
+        matched = self.design.withColumn("peers", F.expr("trunc(admission_date, 'week') || ' ' || center"))
+        return fit_cox(matched, self._terms_within_center, strata="peers")
+
+    def untied_fit(self) -> CoxFit:
+        """The vaccination model with each death at a time of day drawn from the ``id``. Survivors last their day."""
+        time_of_day = f"IF({EVENT} = 1, double(conv(left(md5(id), 8), 16, 10)), {2**32}) / {2**32 + 1}"
+        timed = self.design.withColumn("followup", F.expr(f"{TIME} + {time_of_day}"))
+        return fit_cox(timed, ("vaccinated", *self.adjusters), time="followup")
+
     def subcohort_fits(self) -> dict[str, CoxFit]:
         """The vaccination model fitted within each age group, all in the same passes."""
         return fit_cox_models(self._age_groups, ("vaccinated", *self.adjusters), "subcohort")
@@ -104,6 +120,11 @@ class Models:
         """The cohort's expected survival if everyone were vaccinated, and if nobody were."""
         return adjusted_curves(self.design, self.stratified_fit(), self.days)
 
+    def center_curves(self) -> DataFrame:
+        """The cohort's expected survival under each hospital's baseline hazard."""
+        fit = fit_cox(self.design, self._terms_within_center, strata="center")
+        return adjusted_curves(self.design, fit, self.days)
+
     def subcohort_curves(self) -> DataFrame:
         """The ``vaccination_curves`` of each age group under its own model."""
         members = self._age_groups

@@ -1,5 +1,7 @@
 """The registry's text format: UTF-8 with a header, quoted where needed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,19 +54,24 @@ def _conversions(name: str) -> dict[str, Column]:
     return {column: F.expr(convert(column, kind)) for column, kind in column_types(name).items() if kind != "string"}
 
 
-def write_delimited(raw: DataFrame, path: str, name: str, line_end: str = "\n") -> None:
-    """Write one table in the registry's format, one file per task; the path must not exist yet.
-
-    The lines are spelt out here because Spark's CSV writer would also rewrite line breaks inside values.
-    One more file holds just the header, so that an empty table has one too.
-    """
+def delimited_line(columns: Sequence[str], name: str) -> Column:
+    """A row of one table as text. Spark's CSV writer would also rewrite line breaks inside values."""
 
     def value(column: str) -> Column:
         text = F.coalesce(F.col(column).cast("string"), F.lit(""))
         in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike(f'[{_separator(name)}"\r\n]'), in_quotes).otherwise(text)
 
-    header, line = _separator(name).join(raw.columns), F.concat_ws(_separator(name), *map(value, raw.columns))
+    return F.concat_ws(_separator(name), *map(value, columns))
+
+
+def write_delimited(raw: DataFrame, path: str, name: str, line_end: str = "\n", line: Column | None = None) -> None:
+    """Write one table in the registry's format, one file per task; the path must not exist yet.
+
+    Each row is its ``delimited_line`` unless another ``line`` is given. One more file holds just the
+    header, so that an empty table has one too.
+    """
+    header, line = _separator(name).join(raw.columns), delimited_line(raw.columns, name) if line is None else line
     headed = raw.select(F.posexplode(F.array(F.lit(header), line)))
     lines = headed.where(f"pos = 1 OR monotonically_increasing_id() % {_IDS_PER_TASK} = 0")
     lines.select("col").write.text(path, lineSep=line_end)
