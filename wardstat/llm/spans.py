@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.arrays import run_heads
+from wardstat.llm.arrays import bucket_of, run_heads
 from wardstat.llm.exchange import PARCELS, Channel, Inbox, Records, Route, exchange
 from wardstat.llm.texts import Windows, text_blocks
 
 SPAN_LIST = "array<struct<start: int, end: int>>"
 SPANS = Channel("spans", {"key": "i8", "start": "i4", "length": "i4"}, ascending=["key"])
 
-_WINDOWS = Channel("windows", {"hash": "u8", "key": "i8", "start": "i4", "length": "i4"}, ascending=["key"])
+_WINDOWS = Channel("windows", {"hash": "u8", "home": "i4", **SPANS.columns}, ascending=["key"])
 _POSITION = (1 << 32) - 1
 
 
@@ -55,13 +55,18 @@ def collect_spans(parcels: DataFrame, route: Route) -> DataFrame:
 
 
 def recurring_spans(
-    texts: DataFrame, windows_of: Callable[[pa.Array], Windows], route: Route, across_documents: bool = False
+    texts: DataFrame,
+    windows_of: Callable[[pa.Array], Windows],
+    route: Route,
+    across_documents: bool = False,
+    second_hashes: Callable[[pa.Array], np.ndarray] | None = None,
 ) -> DataFrame:
     """The spans covered by windows whose hash occurs again, optionally only in another document.
 
     ``texts`` has a distinct ``key`` and a ``text``. A hash that recurs inside one block, or at a stop
     of the route, is settled there and sends a single witness on, so a passage in a third of all
-    documents is no hot key.
+    documents is no hot key. ``second_hashes`` may give each window an independent hash, which then
+    picks its bucket. A window can so be mistaken only for one of its bucket, however large the corpus.
     """
 
     def settle(onward: Route | None, windows: Records) -> Iterator[pa.RecordBatch]:
@@ -71,12 +76,14 @@ def recurring_spans(
             sent = ~recurs
             sent[witnesses] = True
             windows = {name: windows.pop(name)[sent] for name in _WINDOWS.columns}
-            yield _WINDOWS.send(onward.by_hash(windows["hash"]), **windows)
+            yield _WINDOWS.send(onward.towards(windows["home"]), **windows)
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             windows = windows_of(block["text"])._asdict()
             windows["key"] = block["key"].to_numpy()[windows.pop("row")]
+            dealt_by = second_hashes(block["text"]) if second_hashes else windows["hash"]
+            windows["home"] = bucket_of(dealt_by, route.buckets).astype(np.int32)
             yield from settle(route, windows)
 
     def count(onward: Route | None, inbox: Inbox) -> Iterator[pa.RecordBatch]:

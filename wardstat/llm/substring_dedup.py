@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.llm.arrays import GOLDEN
 from wardstat.llm.exchange import Route, bucket_count
 from wardstat.llm.rows import KeyedRows, total_bytes, with_fields
 from wardstat.llm.spans import covered, recurring_spans, spans_or_none, without
@@ -24,8 +25,8 @@ def remove_repeated_windows(
     * ``removed_spans``: the maximal removed intervals, as word positions with an exclusive end;
     * ``kept_text``: the text without those words and the white space that follows them.
 
-    Windows are compared by 64-bit Rabin-Karp hashes, so among ``n`` windows each has a chance of
-    about ``n / 2**64`` to be removed in error. The hashes are shuffled at some 11 bytes each: once,
+    Windows are dealt to buckets by one 64-bit Rabin-Karp hash and compared by another, so in a corpus of
+    any size about one in 10**13 is removed in error. They are shuffled at some 11 bytes each: once,
     or twice for a corpus beyond 40 GB. The texts are shuffled once, to meet their spans.
     """
     if window < 1:
@@ -34,7 +35,13 @@ def remove_repeated_windows(
     rows = KeyedRows.of(documents, id, text)
     texts = rows.select(text=text_or_empty(text))
     route = Route.to(spark, bucket_count(spark, total_bytes(texts) / BYTES_PER_WORD))
-    spans = Workspace(spark).result(recurring_spans(texts, lambda block: Words(block).windows(window), route))
+    recurring = recurring_spans(
+        texts,
+        lambda block: Words(block).windows(window),
+        route,
+        second_hashes=lambda block: Words(block).windows(window, base=int(GOLDEN)).hash,
+    )
+    spans = Workspace(spark).result(recurring)
     marked = rows.attach(spans.withColumnRenamed("spans", "removed_spans"))
     marked = marked.withColumn("removed_spans", spans_or_none("removed_spans"))
     cut = F.arrow_udf(_cut_words, "n_words long, kept_text string")(text_or_empty(text), "removed_spans")

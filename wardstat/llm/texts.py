@@ -21,7 +21,6 @@ BYTES_PER_WORD = 5
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _SHORT_WORD = 32
 _BASE = 0xD1342543DE82EF95
-_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
 def text_or_empty(column: str) -> Column:
@@ -95,8 +94,8 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.start[word] : self.end[word]])
         return hashes
 
-    def windows(self, width: int, whole_if_shorter: bool = False) -> Windows:
-        """The Rabin-Karp hash of every ``width`` consecutive words of one text.
+    def windows(self, width: int, whole_if_shorter: bool = False, base: int = _BASE) -> Windows:
+        """The Rabin-Karp hash of every ``width`` consecutive words of one text, to an odd ``base``.
 
         With ``whole_if_shorter``, a text with fewer words, but at least one, is a window by itself.
         """
@@ -105,8 +104,8 @@ class Words:
         row, at = owners_of(counts), ragged_range(self.first[:-1], counts)
         length = widths[row]
         sums = np.zeros(len(self.start) + 1, np.uint64)
-        np.cumsum(self.hashes * _powers(_BASE, len(self.start)), out=sums[1:])
-        hashes = (sums[at + length] - sums[at]) * _powers(_INVERSE_BASE, len(self.start))[at]
+        np.cumsum(self.hashes * _powers(base, len(self.start)), out=sums[1:])
+        hashes = (sums[at + length] - sums[at]) * _powers(pow(base, -1, 1 << 64), len(self.start))[at]
         return Windows(hashes, row, at - self.first[row], length)
 
 
