@@ -35,12 +35,14 @@ class TextbookModel:
     def __init__(self, texts, min_count, originals=None):
         grams = Counter(gram for text in texts for gram in self.trigrams(text))
         support = grams if originals is None else Counter(gram for text in originals for gram in self.trigrams(text))
+        pairs = Counter(gram[1:] for gram in grams.elements())
+        quoted = {part for gram, count in grams.items() if 2 * count > pairs[gram[1:]] for part in (gram, gram[1:])}
         self.shares = {(): {}}
         for order in (3, 2, 1):
             discounts, followers = self.discounts(Counter(grams.values())), defaultdict(dict)
             for gram, count in grams.items():
-                is_stored = "|" not in gram and (support[gram] >= min_count if order > 1 else count >= 2)
-                followers[gram[:-1]][gram[-1]] = count, is_stored
+                is_common = support[gram] >= min_count if order > 1 else count >= 2
+                followers[gram[:-1]][gram[-1]] = count, is_common and "|" not in gram and gram not in quoted
             for context, own in followers.items():
                 total = sum(count for count, _ in own.values())
                 stored = {word: count for word, (count, is_stored) in own.items() if is_stored}
@@ -156,6 +158,14 @@ def test_a_large_group_of_copies_does_not_move_the_band(table, edits, size):
         assert with_group[2:] == pytest.approx(alone[2:])
 
 
+def test_heavily_edited_copies_and_a_passage_in_many_texts_are_not_known_by_heart(table):
+    chance = random.Random(24)
+    template, passage = prose(chance, 300), prose(chance, 80)
+    texts = [prose(chance, 300) for _ in range(300)] + [edited(chance, template, 25) for _ in range(60)]
+    texts += [f"{prose(chance, 100)} {passage}" for _ in range(60)]
+    assert judge_quality(table([(n, text, "aa") for n, text in enumerate(texts)], SCHEMA)).where("NOT kept").isEmpty()
+
+
 def test_the_band_widens_by_all_words_and_only_so_far(table):
     chance = random.Random(21)
     # Made up: junk of which half the words are separators.

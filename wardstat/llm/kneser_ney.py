@@ -64,11 +64,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the models of a table of ``language`` and ``text``. They last as long as the workspace.
 
-    Counts and discounts come from all n-grams of all texts. Pairs and trigrams counted under ``min_count``
-    times, and words that follow only one word, are then not stored and give their probability to the
-    back-off. That keeps a text from being predicted by itself. If the table has ``is_original``, only those
-    texts count towards ``min_count``, so a text is not predicted by its own near copies either. Markup is
-    never stored, and so scores as an unknown word however much of it the corpus holds.
+    Counts and discounts come from all n-grams of all texts. The model is to judge these same texts, so what
+    would only teach it to recite them is not stored, and gives its probability to the back-off:
+
+    * pairs and trigrams counted under ``min_count`` times, and words that follow only one word. If the
+      table has ``is_original``, only those texts count towards ``min_count``;
+    * a pair that follows one and the same word more often than not, and that trigram. This marks a fixed
+      passage, however many edited copies of it there are;
+    * anything with markup, which therefore scores as an unknown word.
 
     ``n_words`` saves measuring the table. It and ``ranked_words`` affect speed only.
     """

@@ -30,9 +30,9 @@ def count_ngrams(texts: DataFrame, sharding: Sharding, min_support: int, workspa
     A row of ``order`` 1, 2 or 3 has the hash of its ``gram``, of its ``context`` and of the ``shorter`` gram
     that it ends in. Its ``count`` is of occurrences at order 3 and of different preceding words below that,
     and ``total`` sums the counts of the next order that have it as their context. Rows of order 1 are partial
-    sums. An n-gram that holds markup ``is_barred`` from the model, and so is a pair whose count in the original
-    texts is under ``min_support``. Trigrams and pairs that occur less often than that in those texts have no row.
-    A row of order -2 or -3 gives the ``total`` of all n-grams, barred or not, with a ``count`` of 1 to 4.
+    sums. A word or pair that ``fit_language_model`` does not store ``is_barred``. Such a trigram has no row,
+    and nor has a pair that the original texts hold under ``min_support`` times. A row of order -2 or -3
+    gives the ``total`` of all n-grams, stored or not, with a ``count`` of 1 to 4.
     """
     route = Route.to(texts.sparkSession, sharding.shards)
 
@@ -80,19 +80,19 @@ def _rows_of_shard(sharding: Sharding, min_support: int, inbox: Inbox) -> Iterat
     language, w1, w2, w3, count, support = _received(inbox).values()
     last_pair, first_pair = pair_hash(w2, w3), pair_hash(w1, w2)
     markup = sharding.markup_ids(language)
+    pairs = _Groups(last_pair)
+    one, preceded, total = pairs.member, pairs.sum(), pairs.sum(count)
+    is_quoted = 2 * count > total[pairs.group]
     ends_in_markup = (w2 == markup) | (w3 == markup)
     yield _tally(3, language, count)
     grams = {"gram": trigram_hash(w1, last_pair), "context": first_pair, "shorter": last_pair, "count": count}
-    is_barred = ends_in_markup | (w1 == markup)
-    yield _rows(3, support >= min_support, language=language, shard=inbox.bucket, is_barred=is_barred, **grams)
+    is_stored = (support >= min_support) & ~(is_quoted | ends_in_markup | (w1 == markup))
+    yield _rows(3, is_stored, language=language, shard=inbox.bucket, **grams)
 
-    pairs = _Groups(last_pair)
-    one, preceded = pairs.member, pairs.sum()
     yield _tally(2, language[one], preceded)
-    grams = {"gram": pairs.keys, "context": w2[one], "shorter": w3[one]}
-    is_barred = ends_in_markup[one] | (pairs.sum(support > 0) < min_support)
-    counts = {"count": preceded, "total": pairs.sum(count), "is_barred": is_barred}
-    yield _rows(2, pairs.sum(support) >= min_support, language=language[one], shard=inbox.bucket, **grams, **counts)
+    grams = {"gram": pairs.keys, "context": w2[one], "shorter": w3[one], "count": preceded, "total": total}
+    grams["is_barred"] = (pairs.sum(is_quoted) > 0) | ends_in_markup[one] | (pairs.sum(support > 0) < min_support)
+    yield _rows(2, pairs.sum(support) >= min_support, language=language[one], shard=inbox.bucket, **grams)
 
     # A pair is in only one shard as the end of a trigram, and as the start of one whose middle word is not split.
     ends = one[w3[one] < sharding.split]
