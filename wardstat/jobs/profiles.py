@@ -13,7 +13,7 @@ from wardstat.sources.store import Store
 from wardstat.stages.profile import store_profile, store_repeated_records
 
 
-def _lab_cohort(spark: SparkSession, data_dir: str, protocol: Protocol, paths: Paths) -> DataFrame:
+def _lab_cohort(spark: SparkSession, data_dir: str | None, protocol: Protocol, paths: Paths) -> DataFrame:
     """The cohort with labs, from the first vaccinated wave on."""
     cohort = Cohort.read(spark, data_dir, protocol, with_labs=True, paths=paths).table
     return cohort.where(VACCINE_ERA.keep).drop(*EARLY_WAVE_FLAGS)
@@ -51,7 +51,7 @@ def cohort_duplicate_rows(
 
 def profile_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     output_dir: str | None = None,
     protocol: Protocol = DEFAULT_PROTOCOL,
     paths: Paths = None,

@@ -141,7 +141,7 @@ class Cohort:
     def read(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | None,
         protocol: Protocol = DEFAULT_PROTOCOL,
         *,
         with_labs: bool = False,
