@@ -39,6 +39,7 @@ def components(df, **options):
 
 def test_texts_with_a_large_class_cut_into_tiles(documents, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_CHUNK_ROWS", 16)
+    monkeypatch.setattr(jaccard_join, "_CHUNKS_WORTH_A_CLIQUE", 2)
     chance = random.Random(6)
     template, chain, long_text = prose(chance, 150), [prose(chance, 100)], prose(chance, 30_000)
     for _ in range(30):

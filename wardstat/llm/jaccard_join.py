@@ -24,9 +24,11 @@ from wardstat.llm.components import connected_components
 from wardstat.llm.linking import (
     LINKS,
     copy_classes,
-    deal_chunks,
     deal_tiles,
+    in_chunks,
     map_tiles,
+    paired_chunks,
+    single_chunks,
     summarise_links,
     tile_bounds,
     with_groups,
@@ -38,6 +40,8 @@ from wardstat.llm.workspace import Workspace
 _BUCKET = ("band", "bucket")
 _MEMBER = {"tile": "long", "side": "byte", "band": "int", "key": "long", "root": "long"}
 _CHUNK_ROWS = 512
+# Up to so many chunks in a bucket, pairing them all is quicker than looking for a clique.
+_CHUNKS_WORTH_A_CLIQUE = 8
 # A longer text counts as several rows of a chunk, which bounds a tile in bytes too.
 _ROW_BYTES = 4096
 _PAIRS_AT_ONCE = 1 << 18
@@ -78,10 +82,10 @@ def link_near_duplicates(
     """
     with Workspace(documents.sparkSession) as workspace:
         join = _SelfJoin(KeyedRows.of(documents, id, text), text, search, workspace)
-        members = workspace.step(deal_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
-        crowded = members.where("is_cut")
+        members = workspace.step(in_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
+        crowded = members.where(f"open_chunks > {_CHUNKS_WORTH_A_CLIQUE}")
         if crowded.isEmpty():
-            return join.classes(join.links(members))
+            return join.classes(join.links(paired_chunks(members, _BUCKET)))
         cliques = find_cliques(crowded, _BUCKET, join.texts, search.threshold, search.shingle_words, workspace)
         within = cliques.selectExpr("key", "clique AS parent", "clique_weight - weight AS n_links")
         return join.classes(within.union(join.links_across(members, cliques.selectExpr("key", "clique AS root"))))
@@ -97,8 +101,8 @@ def group_near_duplicates(
     """
     with Workspace(documents.sparkSession) as workspace:
         join = _SelfJoin(KeyedRows.of(documents, id, text), text, search, workspace)
-        chunks = workspace.step(deal_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
-        links, crowded = join.links(chunks), chunks.where("is_cut")
+        chunks = workspace.step(in_chunks(join.buckets, _BUCKET, _CHUNK_ROWS, "bulk"))
+        links, crowded = join.links(single_chunks(chunks, _BUCKET)), chunks.where("open_chunks > 1")
         if not crowded.isEmpty():
             links = workspace.step(links)
             roots = connected_components(links.where("parent < key").select("key", "parent"), workspace)

@@ -36,24 +36,28 @@ def deal_tiles(
     pairs of a tile are those within ``side`` 0, or those between sides 1 and 2. ``bulk`` says
     for how many ordinary rows a large one counts. Rows that are ``settled`` do not meet each other.
     """
-    partners = F.expr(f"explode(sequence(0, open_chunks + IF({settled}, 0, settled_chunks) - 1))")
-    paired = _in_chunks(rows, by, chunk_rows, bulk, settled).where("open_chunks > 0").withColumn("other", partners)
-    return paired.select(
+    return paired_chunks(in_chunks(rows, by, chunk_rows, bulk, settled), by).select("tile", "side", *rows.columns)
+
+
+def paired_chunks(chunked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``tile`` and ``side`` of ``deal_tiles`` for rows that are ``in_chunks``."""
+    partners = F.expr("explode(sequence(0, open_chunks + IF(own < open_chunks, settled_chunks, 0) - 1))")
+    return chunked.where("open_chunks > 0").withColumn("other", partners).select(
         F.xxhash64(*by, F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
         F.expr("tinyint(CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END)").alias("side"),
-        *rows.columns,
+        *chunked.columns,
     )
 
 
-def deal_chunks(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str = "1") -> DataFrame:
-    """Only the tiles of single chunks, so no row is copied. ``is_cut`` marks the groups with several chunks."""
-    return _in_chunks(rows, by, chunk_rows, bulk, "FALSE").select(
-        F.xxhash64(*by, "own").alias("tile"), F.expr("0Y AS side"), F.expr("open_chunks > 1 AS is_cut"), *rows.columns
-    )
+def single_chunks(chunked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Only the tiles that hold one chunk, so no row is copied."""
+    return chunked.select(F.xxhash64(*by, "own").alias("tile"), F.expr("0Y AS side"), "*")
 
 
-def _in_chunks(rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str, settled: str) -> DataFrame:
-    """Each row's ``own`` chunk. A group's ``open_chunks`` come before its ``settled_chunks``."""
+def in_chunks(
+    rows: DataFrame, by: Sequence[str], chunk_rows: int, bulk: str = "1", settled: str = "FALSE"
+) -> DataFrame:
+    """Each row's ``own`` chunk, unless it is alone. A group's ``open_chunks`` precede its ``settled_chunks``."""
 
     def chunks(kind: str) -> Column:
         return F.expr(f"least(count_if({kind}), ceil(sum(IF({kind}, {bulk}, 0)) / {chunk_rows}))")
