@@ -1,5 +1,6 @@
 """Time-to-event analysis of right-censored follow-up, measured in whole days.
 
 Whole days are what makes these estimators scale: rows are summed per day before they are shuffled,
-and the number of days does not grow with the number of patients.
+and the number of days does not grow with the number of patients. Cox models also take finer times,
+through ``time_ranges``.
 """

@@ -18,10 +18,11 @@ from wardstat.functions.sql import literal, quoted
 from wardstat.operators.joins import broadcast_if_small, local_table
 from wardstat.operators.shaping import stack_tables
 from wardstat.operators.survival.design import is_complete
-from wardstat.operators.survival.fits import CoxFit
+from wardstat.operators.survival.fits import CoxFit, StoredBaselines
 
 _BLOCKS_PER_LOG_UNIT = 8
 _ORDERS = 13
+_FEW_STRATA = 20
 _SO_FAR = "OVER (PARTITION BY number, stratum ORDER BY followup_day ROWS UNBOUNDED PRECEDING)"
 
 
@@ -50,7 +51,7 @@ def adjusted_curves_by_model(
     )
     # Beyond this x survival is 0 in double precision, while its powers would overflow.
     products = (
-        _hazards_on(baselines, sorted(set(days)))
+        _hazards_on(baselines, sorted(set(days)), spread=any(map(_has_many_strata, fits.values())))
         .join(broadcast_if_small(risk_blocks(df, fits, by)), "number")
         .withColumn("x", F.expr("least(cum_hazard * risk, 800)"))
     )
@@ -84,13 +85,19 @@ def risk_blocks(df: DataFrame, fits: Mapping[object, CoxFit], by: str | None) ->
     )
 
 
-def _hazards_on(baselines: DataFrame, days: Sequence[int]) -> DataFrame:
+def _has_many_strata(fit: CoxFit) -> bool:
+    return isinstance(fit.baselines, StoredBaselines) or len(fit.baselines) > _FEW_STRATA
+
+
+def _hazards_on(baselines: DataFrame, days: Sequence[int], spread: bool) -> DataFrame:
     """Every stratum's ``cum_hazard`` on each of some ascending days. Finer times are merged before the shuffle."""
     first_day_after = F.expr(f"size(filter({literal(days)}, wanted -> wanted < day)) AS place")
     steps = baselines.groupBy("number", "stratum", first_day_after).agg(F.max("cum_hazard").alias("cum_hazard"))
+    if spread:
+        # Each row is about to meet every block, which Spark cannot tell from its size.
+        steps = steps.repartition(baselines.sparkSession.sparkContext.defaultParallelism, "number", "stratum")
     return (
-        steps.repartition(baselines.sparkSession.sparkContext.defaultParallelism, "number", "stratum")
-        .groupBy("number", "stratum")
+        steps.groupBy("number", "stratum")
         .agg(F.expr("map_from_entries(collect_list(struct(place, cum_hazard))) AS steps"))
         .selectExpr("*", f"posexplode({literal(days)}) AS (place, followup_day)")
         .selectExpr("number", "stratum", "followup_day", "coalesce(steps[place], 0) AS reached")

@@ -13,6 +13,8 @@ from wardstat.functions.sql import literal, quoted
 from wardstat.operators.joins import local_table
 
 _DAY_TYPES = {"int64": "bigint", "float32": "float", "float64": "double"}
+# So few rows are put in one partition, where no later step needs a shuffle.
+_FEW_DAYS = 10_000
 
 
 class ModelRows(NamedTuple):
@@ -110,7 +112,8 @@ class CoxFit:
             f"stratum string, day {_DAY_TYPES.get(days, 'int')}, at_risk bigint, deaths bigint,"
             " cum_hazard double, variance double, slope array<double>"
         )
-        return local_table(spark, rows, schema)
+        table = local_table(spark, rows, schema)
+        return table.coalesce(1) if len(rows) <= _FEW_DAYS else table
 
     def hazard_through(self, stratum: object, day: float) -> float | None:
         """The cumulative hazard at the center on any day; None for a stratum that had nobody."""
