@@ -93,6 +93,32 @@ def hazard_errors(x, time, died, strata, coef) -> dict[tuple, tuple[float, float
     return found
 
 
+def kaplan_meier(time, died) -> np.ndarray:
+    """A row per distinct time: it, the patients at risk, survival and Greenwood's error."""
+    time, died = np.asarray(time), np.asarray(died)
+    rows, survival, greenwood = [], 1.0, 0.0
+    for now in np.unique(time):
+        at_risk, deaths = (time >= now).sum(), died[time == now].sum()
+        survival *= 1 - deaths / at_risk
+        greenwood += deaths / (at_risk * (at_risk - deaths)) if deaths < at_risk else np.nan
+        rows.append((now, at_risk, survival, survival * np.sqrt(greenwood)))
+    return np.array(rows)
+
+
+def log_rank(stratum, time, died, peers) -> tuple[np.ndarray, float, int]:
+    """The expected deaths of the strata in their order, the statistic and its degrees of freedom."""
+    stratum, time, died, peers = map(np.asarray, (stratum, time, died, peers))
+    member = (stratum[:, None] == np.unique(stratum)).astype(float)
+    expected, covariance = np.zeros(member.shape[1]), np.zeros((member.shape[1],) * 2)
+    for group, now in set(zip(peers[died == 1], time[died == 1])):
+        at_risk = (peers == group) & (time >= now)
+        size, deaths, shares = at_risk.sum(), died[at_risk & (time == now)].sum(), member[at_risk].mean(axis=0)
+        expected += deaths * shares
+        covariance += deaths * (size - deaths) / max(size - 1, 1) * (np.diag(shares) - np.outer(shares, shares))
+    excess = died @ member - expected
+    return expected, excess @ np.linalg.pinv(covariance, 1e-10) @ excess, np.linalg.matrix_rank(covariance, 1e-9)
+
+
 def concordance_counts(score, time, died) -> tuple[int, int, int]:
     """The concordant, discordant and tied pairs, by looking at each pair."""
     score, time, died = np.asarray(score), np.asarray(time), np.asarray(died) == 1

@@ -1,5 +1,7 @@
 """Jobs on survival as observed, without a model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,26 @@ def log_rank_tests(
 ) -> DataFrame:
     """Whether survival differs by vaccination, by hospital type and by immunisation stratum."""
     patients = with_immunisation(Analysis.read(spark, data_dir, protocol, needing=DOSE_HISTORY).patients, protocol)
-    groups = melt(patients, ["vaccinated", "type_center", "immunisation"], "string", [TIME, EVENT])
-    compared = groups.toDF(TIME, EVENT, "grouped_by", "stratum").where(f"stratum <> '{UNCLASSIFIED}'")
-    return log_rank(life_table(compared, ["grouped_by", "stratum"]), "grouped_by", "stratum")
+    return _log_rank_by(patients, ["vaccinated", "type_center", "immunisation"])
+
+
+def log_rank_matched(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Whether survival differs by vaccination and immunisation among patients of the same hospital and week.
+
+    The vaccinated were admitted later, when the virus and its treatment had changed. This test cannot mistake
+    that for an effect, and needs no model.
+    """
+    patients = with_immunisation(Analysis.read(spark, data_dir, protocol, needing=DOSE_HISTORY).patients, protocol)
+    dated = patients.withColumn("week", F.trunc("admission_date", "week"))
+    return _log_rank_by(dated, ["vaccinated", "immunisation"], within=["center", "week"])
+
+
+def _log_rank_by(patients: DataFrame, variables: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    groups = melt(patients, variables, "string", [TIME, EVENT, *within])
+    compared = groups.toDF(TIME, EVENT, *within, "grouped_by", "stratum").where(f"stratum <> '{UNCLASSIFIED}'")
+    return log_rank(life_table(compared, ["grouped_by", "stratum", *within]), "grouped_by", "stratum", within)
 
 
 def kaplan_meier_by_subcohort(

@@ -1,6 +1,6 @@
 """The results of the ``survival`` jobs, stated in DuckDB's SQL."""
 
-from wardstat.jobs.cohort_sql import AGE_SUBCOHORTS, ANALYSIS_TABLE, IMMUNISATION_STRATA
+from wardstat.jobs.cohort_sql import AGE_SUBCOHORTS, ANALYSIS_TABLE, COHORT, IMMUNISATION_STRATA
 from wardstat.jobs.common_sql import chi_squared_p
 
 
@@ -26,8 +26,8 @@ def _curves(patients: str, keys: str) -> str:
         FROM steps"""
 
 
-def _log_rank(members: str) -> str:
-    """The log-rank test of up to three strata per ``grouped_by``, with its inverse written out."""
+def _log_rank(members: str, peers: str = "grouped_by") -> str:
+    """The log-rank test of up to three strata per ``grouped_by`` among ``peers``, with its inverse written out."""
     return f"""
         WITH strata AS (
             SELECT grouped_by, stratum, count(*) AS patients,
@@ -35,14 +35,14 @@ def _log_rank(members: str) -> str:
             FROM {members} GROUP BY ALL
         ),
         death_days AS (
-            SELECT grouped_by, followup_days AS death_day, count(*) AS dying
+            SELECT {peers}, followup_days AS death_day, count(*) AS dying
             FROM {members} WHERE hospital_outcome = 1 GROUP BY ALL
         ),
         risks AS (
             SELECT grouped_by, stratum, dying, count(*) AS at_risk,
-                sum(count(*)) OVER (PARTITION BY grouped_by, death_day) AS everyone
-            FROM {members} JOIN death_days USING (grouped_by) WHERE followup_days >= death_day
-            GROUP BY grouped_by, stratum, death_day, dying
+                sum(count(*)) OVER (PARTITION BY {peers}, death_day) AS everyone
+            FROM {members} JOIN death_days USING ({peers}) WHERE followup_days >= death_day
+            GROUP BY {peers}, stratum, death_day, dying
         ),
         moments AS (
             SELECT grouped_by, stratum, patients, observed,
@@ -99,6 +99,18 @@ LOG_RANK_TESTS = f"""
     )
     SELECT * FROM ({_log_rank("members")})"""
 
+LOG_RANK_MATCHED = f"""
+    WITH members AS MATERIALIZED (
+        SELECT * FROM (
+            SELECT unnest(['vaccinated', 'immunisation']) AS grouped_by,
+                unnest([a.vaccinated::VARCHAR, i.stratum]) AS stratum,
+                c.center, date_trunc('week', c.admission_date) AS monday, a.followup_days, a.hospital_outcome
+            FROM ({ANALYSIS_TABLE}) a JOIN ({IMMUNISATION_STRATA}) i USING (id) JOIN ({COHORT}) c USING (id)
+        )
+        WHERE stratum <> 'Unclassified'
+    )
+    SELECT * FROM ({_log_rank("members", peers="grouped_by, center, monday")})"""
+
 KAPLAN_MEIER_BY_SUBCOHORT = f"""
     WITH members AS MATERIALIZED (
         SELECT subcohort, subcohort AS grouped_by, vaccinated, vaccinated AS stratum,

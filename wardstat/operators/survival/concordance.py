@@ -8,9 +8,10 @@ comparable pair belongs to one split: the levels that agree above that digit, wi
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardstat.functions.sql import quoted
-from wardstat.operators.joins import local_table
+from wardstat.operators.joins import local_table, salted_join
 from wardstat.operators.ranks import Tally
 from wardstat.operators.shaping import melt
 from wardstat.operators.survival.life_table import EVENT, TIME
@@ -23,8 +24,10 @@ def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str =
 
     A death is compared with everyone followed longer or censored on the same day, and the pair is
     concordant if the death has the higher score. ``c_index`` counts a tie as half. The counts are
-    decimals, since billions of patients have more pairs than a bigint holds.
+    decimals, since billions of patients have more pairs than a bigint holds. Times may be fractions.
     """
+    if not isinstance(df.schema[time].dataType, IntegralType):
+        df, time = _with_time_rank(df, time), "_rank"
     day = quoted(time)
     first, last = df.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").collect()[0]
     digits = (2 * (last - first) + 1).bit_length()
@@ -41,6 +44,15 @@ def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str =
     return count_pairs(splits, scores)
 
 
+def _with_time_rank(df: DataFrame, time: str) -> DataFrame:
+    """The rows that have a time, with its ``_rank`` among the distinct ones. Only their order matters."""
+    known = df.dropna(subset=[time])
+    counts = known.groupBy(F.lit(0).alias("curve"), F.expr(f"{quoted(time)} AS value")).count()
+    ranks = Tally.store(counts.withColumn("n", F.lit(1))).running_totals(["curve"])
+    ranked = ranks.selectExpr(f"value AS {quoted(time)}", "n_through AS _rank", "count AS _rows")
+    return salted_join(known, ranked, [time], "_rows")
+
+
 def count_pairs(splits: Tally, scores: list[str]) -> DataFrame:
     """The result of ``concordance`` from the ``deaths`` and their ``n`` partners per split and score value."""
     pairs = (

@@ -1,33 +1,40 @@
-"""Life tables, Kaplan-Meier curves and numbers at risk."""
+"""Life tables, Kaplan-Meier curves and numbers at risk.
+
+Numbers at risk and curves are running totals over a group's times. Those may be so fine that every patient
+has their own, and are then summed in ranges, so that no task holds a whole group.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.distributions import Z_95
 from wardstat.functions.sql import literal, quoted
+from wardstat.operators.ranks import Tally
 
 TIME = "followup_days"
 EVENT = "hospital_outcome"
 
 
 def life_table(df: DataFrame, by: Sequence[str], time: str = TIME, event: str = EVENT) -> DataFrame:
-    """Per group and ``followup_day`` that occurs: ``at_risk``, ``deaths`` and ``censored``."""
-    keys = list(map(quoted, by))
-    from_the_end = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY followup_day DESC)"
-    return (
+    """Per group and ``followup_day`` that occurs: ``at_risk``, ``deaths`` and ``censored``.
+
+    Rows without a time or an event are left out. A null key is a group like any other, and without any
+    key all rows are one group. The patients are read once, however often the result is.
+    """
+    counts = (
         df.dropna(subset=[time, event])
-        .groupBy(*keys, F.expr(f"{quoted(time)} AS followup_day"))
-        .agg(F.expr("count(*) AS leaving"), F.expr(f"count_if({quoted(event)} = 1) AS deaths"))
-        .selectExpr(
-            *keys,
-            "followup_day",
-            f"sum(leaving) {from_the_end} AS at_risk",
-            "deaths",
-            "leaving - deaths AS censored",
-        )
+        .groupBy(_curve(by), F.expr(f"{quoted(time)} AS value"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"count_if({quoted(event)} = 1) AS deaths"))
     )
+    return Tally.store(counts).running_totals(["curve"]).selectExpr(
+        "curve.*", "value AS followup_day", "n_total - n_through + n AS at_risk", "deaths", "n - deaths AS censored"
+    )
+
+
+def _curve(by: Sequence[str]) -> Column:
+    return F.struct(*map(quoted, by)).alias("curve")
 
 
 def kaplan_meier(table: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -35,44 +42,46 @@ def kaplan_meier(table: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Where everyone at risk dies, survival is 0 and has neither error nor band.
     """
-    so_far = Window.partitionBy(*by).orderBy("followup_day")
-    greenwood = F.expr("try_divide(deaths, double(at_risk) * (at_risk - deaths))")
-    curves = table.withColumns(
-        {
-            "survival": F.product(F.expr("(at_risk - deaths) / at_risk")).over(so_far),
-            "_spread": F.sqrt(F.sum(greenwood).over(so_far)),
-        }
+    # Decimals add up alike in any order, so a curve cannot rise by rounding where two ranges meet.
+    steps = table.select(
+        _curve(by),
+        F.struct("*").alias("row"),
+        F.expr("followup_day AS value"),
+        F.expr("CAST(IF(deaths < at_risk, log1p(-deaths / at_risk), 0) AS DECIMAL(28, 26)) AS step"),
+        F.expr("IF(deaths < at_risk, deaths / at_risk / (at_risk - deaths), 0) AS greenwood"),
+    )
+    curves = Tally(steps, table.count()).running_totals(["curve"], ["step", "greenwood"]).selectExpr(
+        "row",
+        "IF(row.deaths < row.at_risk, exp(step_through), 0) AS survival",
+        "IF(row.deaths < row.at_risk, sqrt(greenwood_through), NULL) AS spread",
     )
     return curves.selectExpr(
-        "* EXCEPT (_spread)",
-        "IF(deaths < at_risk, survival * _spread, NULL) AS se",
-        f"IF(deaths < at_risk, survival * exp(-{Z_95}D * _spread), NULL) AS ci_low",
-        f"IF(deaths < at_risk, least(survival * exp({Z_95}D * _spread), 1), NULL) AS ci_high",
+        *("row.*", "survival", "survival * spread AS se"),
+        f"survival * exp(-{Z_95}D * spread) AS ci_low",
+        f"IF(spread IS NULL, NULL, least(survival * exp({Z_95}D * spread), 1)) AS ci_high",
     )
 
 
 def survival_at(
-    curves: DataFrame, by: Sequence[str], landmarks: Mapping[str, int | None]
+    curves: DataFrame, by: Sequence[str], landmarks: Mapping[str, float | None]
 ) -> DataFrame:
     """Read ``kaplan_meier`` curves on named days; None stands for each group's last day."""
-    last_day = f"max(followup_day) OVER (PARTITION BY {', '.join(map(quoted, by))})"
     days = ", ".join(
-        f"{literal(name)}, {'last_day' if day is None else day}" for name, day in landmarks.items()
+        f"struct({literal(name)} AS landmark, {literal(day)} AS _day)" for name, day in landmarks.items()
     )
-    estimates = "struct(survival, se, ci_low, ci_high)"
-    latest = f"max_by({estimates}, IF(followup_day <= day, followup_day, NULL))"
+    is_reached = "(_day IS NULL OR followup_day <= _day)"
+    latest = f"max_by(struct(survival, se, ci_low, ci_high), IF({is_reached}, followup_day, NULL))"
     before_any = "struct(1D AS survival, 0D AS se, 1D AS ci_low, 1D AS ci_high)"
     return (
-        curves.selectExpr("*", f"{last_day} AS last_day")
-        .selectExpr("*", f"stack({len(landmarks)}, {days}) AS (landmark, day)")
-        .groupBy(*by, "landmark", "day")
+        curves.selectExpr("*", f"inline(array({days}))")
+        .groupBy(*map(quoted, by), "landmark", "_day")
         .agg(
-            F.expr("max(IF(followup_day >= day, at_risk, 0)) AS at_risk"),
-            F.expr("sum(IF(followup_day <= day, deaths, 0)) AS deaths_so_far"),
+            F.expr("coalesce(_day, max(followup_day)) AS followup_day"),
+            F.expr("IF(_day IS NULL, min(at_risk), max(IF(followup_day >= _day, at_risk, 0))) AS at_risk"),
+            F.expr(f"sum(IF({is_reached}, deaths, 0)) AS deaths_so_far"),
             F.expr(f"coalesce({latest}, {before_any}) AS estimates"),
         )
-        .selectExpr("* EXCEPT (estimates)", "estimates.*")
-        .withColumnRenamed("day", "followup_day")
+        .selectExpr("* EXCEPT (_day, estimates)", "estimates.*")
     )
 
 

@@ -1,65 +1,116 @@
-"""The log-rank test of whether survival differs between groups."""
+"""The log-rank test of whether survival differs between groups.
+
+The test is made of sums over the times: each stratum's expected deaths, and their covariance. A long life
+table is therefore cut into ranges of times. All that a range needs to know of later ones is how many patients
+of each stratum they hold, and it gets those as one more row per stratum, as if they were censored at its end.
+"""
+
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardstat.functions.distributions import chi_squared_p_value
 from wardstat.functions.sql import quoted
+from wardstat.operators.joins import task_rows
+from wardstat.session import materialise
+
+_SUMS = ("patients", "observed", "expected", "rivalry")
+_PER_STRATUM = "comparison string, stratum string, patients bigint, observed bigint, expected double"
+_MOMENTS = f"{_PER_STRATUM}, rival string, rivalry double"
+_RESULT = f"{_PER_STRATUM}, statistic double, dof int"
+# The eigenvalues of the correlation matrix lie between 0 and 2. One below this is 0 but for rounding.
+_ZERO = 1e-12
+
+
+def log_rank(table: DataFrame, comparison: str, stratum: str, within: Sequence[str] = ()) -> DataFrame:
+    """Test the strata within each comparison against each other, given their ``life_table``.
+
+    One row per comparison and stratum, both as text, with its ``observed`` and ``expected`` deaths.
+    ``statistic``, ``dof`` and ``p_value`` repeat within a comparison. A null stratum takes no part.
+
+    ``within`` names further keys of the life table, and patients then compete only with those who agree
+    on all of them, nulls included. ``dof`` counts only the contrasts that such peers can tell apart.
+    """
+    counts = table.where(f"{quoted(stratum)} IS NOT NULL").selectExpr(
+        f"string({quoted(comparison)}) AS comparison",
+        f"to_json(struct({', '.join(map(quoted, within))})) AS peers",
+        f"string({quoted(stratum)}) AS stratum",
+        *("FALSE AS is_later", "followup_day", "deaths", "deaths + censored AS leaving"),
+    )
+    ranges = math.ceil(_grid_cells(counts) / task_rows(table.sparkSession))
+    if ranges <= 1:
+        tests = counts.groupBy("comparison").applyInPandas(lambda own: _test(_moments(own)), _RESULT)
+    else:
+        moments = in_time_ranges(counts, ranges).groupBy("comparison", "range").applyInPandas(_moments, _MOMENTS)
+        summed = moments.groupBy("comparison", "stratum", "rival").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        tests = summed.groupBy("comparison").applyInPandas(_test, _RESULT)
+    return tests.withColumn("p_value", chi_squared_p_value("statistic", "dof")).toDF(
+        comparison, stratum, *tests.columns[2:], "p_value"
+    )
+
 
-_RESULT = (
-    "comparison string, stratum string, patients bigint, observed bigint, expected double,"
-    " statistic double, dof int"
-)
+def _grid_cells(counts: DataFrame) -> int:
+    """At most how many numbers at risk there are, one per time and stratum."""
+    sizes = counts.groupBy("comparison").agg(F.expr("count(*) AS times"), F.expr("count(DISTINCT stratum) AS strata"))
+    return sizes.selectExpr("coalesce(sum(times) * max(strata), 0)").collect()[0][0]
 
 
-def _compare(table: pd.DataFrame) -> pd.DataFrame:
-    """The test of one comparison, from its life table: at most one row per day and stratum."""
-    grid = table.pivot(index="followup_day", columns="stratum", values=["deaths", "censored"])
-    strata = grid["deaths"].columns
-    deaths, censored = (grid[name].fillna(0).to_numpy(float) for name in ("deaths", "censored"))
-    at_risk = (deaths + censored)[::-1].cumsum(axis=0)[::-1]
+def in_time_ranges(counts: DataFrame, ranges: int) -> DataFrame:
+    """The counts with their ``range``, and in each range rows that are ``is_later`` for the peers who outlast it."""
+    # Range boundaries come from a sample, so the ranges are stored before they are read twice.
+    dealt = counts.repartitionByRange(ranges, "comparison", "peers", "followup_day")
+    ranged = materialise(dealt.withColumn("range", F.spark_partition_id()))
+    totals = ranged.groupBy("comparison", "peers", "stratum", "range").agg(
+        F.expr("min(followup_day) AS followup_day"), F.expr("sum(leaving) AS own")
+    )
+    of_stratum = "PARTITION BY comparison, peers, stratum ORDER BY range"
+    outlasting = totals.selectExpr(
+        "*",
+        f"sum(own) OVER ({of_stratum} DESC) AS leaving",
+        f"coalesce(lag(range) OVER ({of_stratum}), min(range) OVER (PARTITION BY comparison, peers)) AS since",
+    )
+    carried = outlasting.where("since < range").selectExpr(
+        *("comparison", "peers", "stratum", "TRUE AS is_later", "followup_day", "0L AS deaths", "leaving"),
+        "explode(sequence(since, range - 1)) AS range",
+    )
+    return ranged.unionByName(carried)
+
+
+def _moments(counts: pd.DataFrame) -> pd.DataFrame:
+    """One comparison's sums over some times, per stratum and ``rival``. Their ``rivalry`` is minus their covariance."""
+    grid = counts.pivot(index=["peers", "is_later", "followup_day"], columns="stratum", values=["deaths", "leaving"])
+    grid = grid.fillna(0).astype(float).sort_index(ascending=False)
+    strata, deaths = grid["deaths"].columns, grid["deaths"].to_numpy()
+    at_risk = grid["leaving"].groupby("peers").cumsum().to_numpy()
     everyone, dying = at_risk.sum(axis=1), deaths.sum(axis=1)
     shares = at_risk / everyone[:, None]
     weights = dying * (everyone - dying) / np.maximum(everyone - 1, 1)
-
-    covariance = -(shares.T * weights) @ shares
-    np.fill_diagonal(covariance, weights @ (shares * (1 - shares)))
-    expected = dying @ shares
-    # The excesses add up to 0, so the largest stratum is redundant; one with no variance is silent.
-    free = [i for i in np.argsort(covariance.diagonal()) if covariance[i, i] > 0][:-1]
-    excess = (deaths.sum(axis=0) - expected)[free]
-    statistic = excess @ np.linalg.solve(covariance[np.ix_(free, free)], excess) if free else None
-    return pd.DataFrame(
+    own = pd.DataFrame(
         {
-            "comparison": table["comparison"].iloc[0],
+            "comparison": counts["comparison"].iloc[0],
             "stratum": strata,
-            "patients": at_risk[0].astype(np.int64),
+            "patients": grid["leaving"].xs(False, level="is_later").sum().to_numpy(np.int64),
             "observed": deaths.sum(axis=0).astype(np.int64),
-            "expected": expected,
-            "statistic": statistic,
-            "dof": len(free),
+            "expected": dying @ shares,
         }
     )
+    pairs = own.loc[own.index.repeat(len(strata))]
+    return pairs.assign(rival=np.tile(strata, len(strata)), rivalry=((shares.T * weights) @ shares).ravel())
 
 
-def log_rank(table: DataFrame, comparison: str, stratum: str) -> DataFrame:
-    """Test the strata within each comparison against each other, given their ``life_table``.
-
-    One row per comparison and stratum, both as text, with its ``observed`` and ``expected`` deaths.
-    ``statistic``, ``dof`` and ``p_value`` repeat within a comparison.
-    """
-    counts = table.selectExpr(
-        f"string({quoted(comparison)}) AS comparison",
-        f"string({quoted(stratum)}) AS stratum",
-        "followup_day",
-        "deaths",
-        "censored",
-    )
-    return (
-        counts.where("stratum IS NOT NULL")
-        .groupBy("comparison")
-        .applyInPandas(_compare, _RESULT)
-        .withColumn("p_value", chi_squared_p_value("statistic", "dof"))
-        .withColumnsRenamed({"comparison": comparison, "stratum": stratum})
-    )
+def _test(moments: pd.DataFrame) -> pd.DataFrame:
+    """The quadratic form of one comparison's excess deaths in the generalised inverse of their covariance."""
+    own = moments[moments["stratum"] == moments["rival"]].drop(columns=["rival", "rivalry"])
+    pairs = moments.pivot(index="stratum", columns="rival", values="rivalry").loc[own["stratum"], own["stratum"]]
+    rivalry = pairs.fillna(0).to_numpy() * (1 - np.eye(len(own)))
+    # The excesses add up to 0, which gives the variances. A stratum with none is silent.
+    variance = rivalry.sum(axis=1)
+    scale = np.sqrt(np.where(variance > 0, variance, 1))
+    sizes, directions = np.linalg.eigh((np.diag(variance) - rivalry) / np.outer(scale, scale))
+    is_free = sizes > _ZERO
+    excess = (own["observed"] - own["expected"]).to_numpy() / scale @ directions[:, is_free]
+    return own.assign(statistic=excess @ (excess / sizes[is_free]) if is_free.any() else None, dof=is_free.sum())
