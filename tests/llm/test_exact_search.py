@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import rows_of
-from wardstat.llm import exact_search
+from wardstat.llm import exact_search, voronoi
 from wardstat.llm.exact_search import top_inner_products
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -52,14 +52,21 @@ def test_any_shape_of_data_matches_brute_force(table, monkeypatch, shape):
     assert rows_of(found) == brute_force(rows[:500], rows)
 
 
-def test_bounds_keep_clusters_apart_and_tiles_stay_small(table, monkeypatch):
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """Gathers the number, the queries and the candidates of every tile of a search."""
+
     def measured(*arguments):
         members = deal_to_tiles(*arguments)
-        tiles.extend(members.groupBy("tile").pivot("is_query", [True, False]).count().fillna(0).collect())
+        sizes.extend(members.groupBy("tile").pivot("is_query", [True, False]).count().fillna(0).collect())
         return members
 
-    tiles, deal_to_tiles = [], exact_search.deal_to_tiles
+    sizes, deal_to_tiles = [], exact_search.deal_to_tiles
     monkeypatch.setattr(exact_search, "deal_to_tiles", measured)
+    return sizes
+
+
+def test_bounds_keep_clusters_apart_and_tiles_stay_small(table, tiles):
     points = clustered(np.random.default_rng(8), 3000, 30, 0.01)
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
@@ -69,6 +76,25 @@ def test_bounds_keep_clusters_apart_and_tiles_stay_small(table, monkeypatch):
     assert max(max(tile[1:]) for tile in tiles) < 150
 
 
+@pytest.mark.parametrize("skip_own_id", [True, False])
+def test_copies_of_a_vector_cost_no_more_than_their_number(table, tiles, skip_own_id):
+    rows = [*((vec_id, [0.5, -0.25]) for vec_id in [*range(600, 0, -1), 1, 1, 3]), (700, [0.75, 0.0])]
+    embeddings = table(rows, VECTORS)
+    found = top_inner_products(embeddings, embeddings, k=4, skip_own_id=skip_own_id)
+    assert rows_of(found) == brute_force(rows, rows, 4, skip_own_id)
+    assert sum(queries * candidates for _, queries, candidates in tiles) < 10 * len(rows)
+
+
+def test_no_point_is_nearer_than_the_wall_of_its_cell():
+    points = clustered(np.random.default_rng(3), 800, 6, 0.3)
+    pivots = np.vstack([voronoi.choose_pivots(points, 20), points[0], points[0] + 1e-9])
+    away = voronoi.distances(points, pivots)
+    walls = voronoi.wall_distances(away, pivots)
+    assert (walls[:, away.argmin(axis=1)] <= voronoi.distances(points, points) + voronoi.SLACK).all()
+    by_triangles = (away - away.min(axis=1, keepdims=True)) / 2
+    assert walls.mean() > 1.1 * by_triangles.mean()
+
+
 @pytest.mark.parametrize(("k", "skip_own_id"), [(2, True), (3, False), (40, True)])
 def test_odd_vectors(table, k, skip_own_id):
     vectors = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e-9, -1e-9], [2.0], [1.0] * 300]

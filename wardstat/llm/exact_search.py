@@ -3,6 +3,7 @@
 Queries and candidates are placed in the cells of the same pivots. Neighbouring cells of queries form
 groups, and a candidate is copied only to the groups that the bounds of ``voronoi`` leave in need of it.
 A group is solved in *tiles* of bounded size, so a crowded cell on either side spreads over many tasks.
+No bound can tell copies of a vector apart, so only the few of them that can win a tie are candidates at all.
 Where vectors have no clusters the bounds exclude little, and the tiles amount to a blocked product.
 """
 
@@ -26,6 +27,7 @@ from wardstat.operators.joins import local_table
 _SAMPLE_PER_PIVOT = 16
 _CHUNK_ROWS = 1024
 _LONG = np.iinfo(np.int64)
+_EXACT_IN_DOUBLES = 2**52
 # A tile orders its hits by ``rounded`` first, which matters only for scores beyond the range of a long.
 _HITS = np.dtype([("row", "i8"), ("id", "i8"), ("score", "i8"), ("rounded", "f8")])
 
@@ -58,10 +60,11 @@ def top_inner_products(
         raise ValueError("k, max_pivots and tile_rows must be at least 1")
     spark = candidates.sparkSession
     queries, candidates = (_usable(side, id, vector, scale) for side in (queries, candidates))
-    space = _Space.fit(candidates, scale, max_pivots)
-    if space is None:
-        return local_table(spark, [], "query_id long, rank int, vec_id long, score long")
     with Workspace(spark) as workspace:
+        candidates = workspace.step(_first_copies(candidates, k + skip_own_id))
+        space = _Space.fit(candidates, scale, max_pivots)
+        if space is None:
+            return local_table(spark, [], "query_id long, rank int, vec_id long, score long")
         queries = workspace.step(space.place(queries, are_queries=True))
         candidates = workspace.step(space.place(candidates, are_queries=False))
         radii = _sure_radii(space, candidates, k + skip_own_id)
@@ -83,6 +86,15 @@ def _usable(rows: DataFrame, id: str, vector: str, scale: float) -> DataFrame:
     return measured.where("id IS NOT NULL AND length < double('inf')")
 
 
+def _first_copies(candidates: DataFrame, needed: int) -> DataFrame:
+    """The rows with the ``needed`` smallest ids of each vector. Any other copy ranks behind them for every query.
+
+    Spark applies a limit on a rank before the shuffle, so a task sends only a few rows of a common vector.
+    """
+    place = F.expr("dense_rank() OVER (PARTITION BY xxhash64(vector), vector ORDER BY id)")
+    return candidates.withColumn("place", place).where(f"place <= {needed}").drop("place")
+
+
 @dataclass(frozen=True)
 class _Space:
     """How vectors become integers and points, and the pivots among those points."""
@@ -211,7 +223,8 @@ class _TileSearch:
         radius = (away + self.radii).min(axis=1)
         full_score = np.maximum(np.linalg.norm(grid, axis=1) * self.space.longest, 1)
         best, to_beat = np.empty(0, _HITS), np.full(len(grid), -np.inf)
-        bounds = [chunk.least_distances(away) for chunk in chunks]
+        walls = voronoi.wall_distances(away, self.space.pivots)
+        bounds = [chunk.least_distances(away, walls) for chunk in chunks]
         for number in np.argsort([bound.mean() for bound in bounds]):
             rows = np.flatnonzero(bounds[number] <= radius + SLACK)
             hits = chunks[number].hits(grid[rows], ids[rows] if self.skip_own_id else None, to_beat[rows], self.k)
@@ -234,13 +247,12 @@ class _Chunk:
         self._cell, self._inner, self._outer = cell[heads], distance[heads], np.maximum.reduceat(distance, heads)
         by_id = by_cell.sort_by("id")
         self._ids, self._grid = by_id["id"].to_numpy(), space.integers(by_id["vector"])
-        self._longest = np.linalg.norm(self._grid, axis=1).max()
+        self._lengths = np.linalg.norm(self._grid, axis=1)
 
-    def least_distances(self, away: np.ndarray) -> np.ndarray:
-        """How near its rings and cell walls let any candidate be to queries that lie ``away`` from the pivots."""
+    def least_distances(self, away: np.ndarray, walls: np.ndarray) -> np.ndarray:
+        """How near its rings and cell ``walls`` let any candidate be to queries that lie ``away`` from the pivots."""
         own = away[:, self._cell]
-        behind_wall = (own - away.min(axis=1, keepdims=True)) / 2
-        return np.maximum(np.maximum(own - self._outer, self._inner - own), behind_wall).min(axis=1)
+        return np.maximum(np.maximum(own - self._outer, self._inner - own), walls[:, self._cell]).min(axis=1)
 
     def hits(self, queries: np.ndarray, skipped_ids: np.ndarray | None, to_beat: np.ndarray, k: int) -> np.ndarray:
         """For each query, under ``2 * k`` candidates, among them its best ``k`` that reach ``to_beat``."""
@@ -262,8 +274,13 @@ class _Chunk:
         return hits
 
     def _scores(self, queries: np.ndarray) -> np.ndarray:
-        """Doubles add integers exactly up to 2^53. Longer vectors are multiplied as Python's integers."""
-        if np.linalg.norm(queries, axis=1).max(initial=0) * self._longest < 2**52:
-            return queries @ self._grid.T
-        whole = np.frompyfunc(int, 1, 1)
-        return whole(queries) @ whole(self._grid).T
+        """Doubles add integers exactly up to 2^53. Only pairs that may go beyond use Python's integers."""
+        scores, lengths = queries @ self._grid.T, np.linalg.norm(queries, axis=1)
+        doubtful = np.flatnonzero(lengths * self._lengths.max() >= _EXACT_IN_DOUBLES)
+        if len(doubtful):
+            whole = np.frompyfunc(int, 1, 1)
+            scores, grid = scores.astype(object), whole(self._grid)
+            for row in doubtful:
+                is_beyond = lengths[row] * self._lengths >= _EXACT_IN_DOUBLES
+                scores[row, is_beyond] = grid[is_beyond] @ whole(queries[row])
+        return scores

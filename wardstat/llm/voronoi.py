@@ -40,6 +40,15 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(_squares(points)[:, None] + _squares(pivots) - 2 * points @ pivots.T, 0))
 
 
+def wall_distances(away: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """How far at least points that lie ``away`` from the pivots are from every cell.
+
+    A cell lies beyond the plane that runs midway between its pivot and the point's own.
+    """
+    apart = distances(pivots[away.argmin(axis=1)], pivots)
+    return (away**2 - away.min(axis=1, keepdims=True) ** 2) / (2 * (apart + SLACK))
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """At most ``count`` different pivots: points far from each other, then moved to the middle of their cells."""
     chosen, gaps = [0], distances(sample, sample[:1])[:, 0]
