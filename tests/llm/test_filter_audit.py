@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import repetitive_corpus, words_of
 from tests.support import rows_of
 from wardstat.llm.filter_audit import TEXT_FAILURES, audit_filter_orders, text_failures
+from wardstat.session import settings_in_force
 
 
 def played(documents, filters):
@@ -90,3 +91,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(table):
     assert judged.columns == ["doc_id", "words", "_work0", *TEXT_FAILURES]
     copies = [(1, False), (1, False), (2, True), (None, False), (None, False), (None, True)]
     assert rows_of(judged, "doc_id", "is_copy", "words", "_work0") == [(*row, "x", "z") for row in copies]
+
+
+def test_many_parts_are_folded_by_many_tasks(spark):
+    number = F.col("id")
+    failures = {"even": number % 2 == 0, "large": number > 500}
+    with settings_in_force(spark, {"spark.sql.shuffle.partitions": "8"}):
+        audit = audit_filter_orders(spark.range(1000), failures, part=number % 101)
+        parts_by_task = audit.groupBy(F.spark_partition_id()).agg(F.count_distinct("part").alias("parts")).toPandas()
+    assert parts_by_task["parts"].sum() == 101 and parts_by_task["parts"].max() < 30

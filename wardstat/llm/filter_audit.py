@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.sql import quoted
+from wardstat.llm.exchange import shuffle_partitions
 from wardstat.llm.rows import unused_name
 from wardstat.llm.texts import text_or_empty
 from wardstat.llm.workspace import Workspace
@@ -101,7 +102,9 @@ def audit_filter_orders(
     cells = rows.groupBy(F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask.alias("mask")).agg(
         F.count("*").alias("size"), F.array(*map(F.count_if, losses.values())).cast("array<long>").alias("marked")
     )
-    parts = cells.groupBy("part").agg(F.collect_list(F.struct("mask", "size", "marked")).alias("cells"))
+    # A cell is tiny but costly to fold, so Spark must not merge the partitions by their size.
+    spread = cells.repartition(shuffle_partitions(rows.sparkSession), "part")
+    parts = spread.groupBy("part").agg(F.collect_list(F.struct("mask", "size", "marked")).alias("cells"))
 
     fold = _OrderFold(list(failures), list(losses))
     totals = parts.select("part", fold.total(F.col("cells")).alias("steps"))
