@@ -8,6 +8,7 @@ from tests.support import TINY_LIMITS, assert_same_rows, day, duckdb_over, rows_
 from wardstat.jobs import audits, centers, cohort, cohort_sql, labs, stays, survival
 from wardstat.operators import correlation
 from wardstat.operators.joins import TASK_ROWS_SETTING
+from wardstat.operators.stays import link_every_stay, link_persons
 from wardstat.operators.transfers import resolve_transfers
 from wardstat.plans import cohort as cohort_plan
 from wardstat.plans.cohort import Cohort, gather_candidates
@@ -133,6 +134,17 @@ def test_a_hot_patients_transfers_are_resolved_by_many_tasks(spark, table):
     assert resolved["task"].value_counts().max() < 400
 
 
+def test_a_hot_patients_stays_are_linked_by_many_tasks(spark, table):
+    patients = [*["hot"] * 800, "cold", "unregistered", None]
+    admitted = table([(patient, day(0)) for patient in patients], "id string, admission_date date")
+    demographics = [(patient, 1, day(-9000), None) for patient in ("hot", "cold", "never admitted")]
+    persons = table(demographics, "id string, sex int, birth_date date, death_date date")
+    with settings_in_force(spark, NO_MERGING):
+        linked = link_every_stay(admitted.repartition(8), persons)
+        assert linked.selectExpr("spark_partition_id() AS task").toPandas()["task"].value_counts().max() < 400
+        assert rows_of(linked) == rows_of(link_persons(admitted, persons))
+
+
 def test_spearman_never_shuffles_a_frequent_value(spark, monkeypatch):
     df = spark.range(900).selectExpr("id", "id % 3 DIV 2 AS shots", "least(id * 7 % 900, 600) AS clipped")
     expected = correlation.spearman(df, ["shots", "clipped"]).first()

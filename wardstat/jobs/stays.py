@@ -9,7 +9,7 @@ from wardstat.operators.doses import with_doses
 from wardstat.operators.outcomes import faulty_death, with_followup, with_outcome
 from wardstat.operators.periods import UNKNOWN_WAVE, with_wave
 from wardstat.operators.shaping import drop_unknown, preview
-from wardstat.operators.stays import admission_days, link_persons, repeated_stays, tidy_stays
+from wardstat.operators.stays import admission_days, link_every_stay, link_persons, repeated_stays, tidy_stays
 from wardstat.operators.transfers import resolve_transfers
 from wardstat.plans.cohort import last_stays
 from wardstat.plans.protocol import CONDITION_FLAGS, DEFAULT_PROTOCOL, WAVES, Protocol
@@ -25,7 +25,7 @@ _LINKED_COLUMNS = (
 def linked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay of a registered patient, with demographics, province and age at admission."""
     registry = Registry(spark, data_dir)
-    linked = link_persons(tidy_stays(registry["admissions"]), registry["persons"])
+    linked = link_every_stay(tidy_stays(registry["admissions"]), registry["persons"])
     return with_province(linked, registry["center_provinces"]).selectExpr(*_LINKED_COLUMNS, "age")
 
 

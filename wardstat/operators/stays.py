@@ -9,11 +9,12 @@ from wardstat.functions.coding import indicator
 from wardstat.functions.dates import age_in_years
 from wardstat.functions.sql import quoted
 from wardstat.functions.text import trimmed
-from wardstat.operators.joins import salted_join
+from wardstat.operators.joins import salted_join, task_rows
 from wardstat.operators.shaping import drop_unknown
 
 # The columns of a stay, in the order that decides which of a patient's stays is the latest.
 STAY_COLUMNS = ("admission_date", "discharge_date", "center", "icu", "icu_days")
+_DEMOGRAPHICS = ("sex", "birth_date", "death_date")
 
 
 def tidy_stays(admissions: DataFrame) -> DataFrame:
@@ -33,8 +34,19 @@ def link_persons(stays: DataFrame, persons: DataFrame, *, keep_unlinked: bool =
     and ``registered`` is true on the linked ones and null on the others.
     """
     marker = ["TRUE AS registered"] if keep_unlinked else []
-    demographics = persons.selectExpr("id", "sex", "birth_date", "death_date", *marker)
-    linked = stays.join(demographics, "id", "left" if keep_unlinked else "inner")
+    demographics = persons.selectExpr("id", *_DEMOGRAPHICS, *marker)
+    return _with_age(stays.join(demographics, "id", "left" if keep_unlinked else "inner"))
+
+
+def link_every_stay(stays: DataFrame, persons: DataFrame) -> DataFrame:
+    """Like ``link_persons``, for stays of which a catch-all id may hold any share. Those are joined by many tasks."""
+    if stays.count() <= task_rows(stays.sparkSession):
+        return link_persons(stays, persons)
+    admitted = stays.groupBy("id").agg(F.expr("count(*) AS _stays")).join(persons.select("id", *_DEMOGRAPHICS), "id")
+    return _with_age(salted_join(stays, admitted, ["id"], "_stays").drop("_stays"))
+
+
+def _with_age(linked: DataFrame) -> DataFrame:
     return linked.withColumn("age", age_in_years("birth_date", "admission_date"))
 
 
