@@ -127,6 +127,27 @@ def concordance_counts(score, time, died) -> tuple[int, int, int]:
     return int((lead > 0).sum()), int((lead < 0).sum()), int((lead == 0).sum())
 
 
+def concordance_influence(score, time, died) -> tuple[float, np.ndarray]:
+    """The index, and how fast it changes with each patient's weight, by nudging one weight at a time."""
+    score, time, died = np.asarray(score), np.asarray(time), np.asarray(died) == 1
+    comparable = died[:, None] & ((time > time[:, None]) | ((time == time[:, None]) & ~died))
+    right = comparable * (np.sign(score[:, None] - score) + 1) / 2
+
+    def index(weights):
+        return (weights @ right @ weights) / (weights @ comparable @ weights)
+
+    nudges = 1e-3 * np.eye(len(score))
+    return index(np.ones(len(score))), np.array([(index(1 + nudge) - index(1 - nudge)) / 2e-3 for nudge in nudges])
+
+
+def restricted_mean(time, died, horizon) -> tuple[float, float]:
+    """The area under the Kaplan-Meier curve up to a horizon, strip by strip, and its error."""
+    now, at_risk, survival, _ = kaplan_meier(time, died).T
+    deaths = np.array([np.sum(died[time == each]) for each in now])
+    tails = (survival * np.diff(np.minimum(now, horizon), append=horizon))[::-1].cumsum()[::-1]
+    return min(now[0], horizon) + tails[0], np.sqrt(tails**2 @ (deaths / at_risk / np.maximum(at_risk - deaths, 1)))
+
+
 def _ridge_predictions(x, y, x_new):
     centred, target = x - x.mean(axis=0), y - y.mean()
     gram = centred.T @ centred

@@ -3,6 +3,8 @@
 All patients are made up.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,6 +15,8 @@ from tests.support import TINY_LIMITS, rows_of
 from wardstat.operators.joins import TASK_ROWS_SETTING
 from wardstat.operators.survival import log_rank as log_ranks
 from wardstat.operators.survival.concordance import concordance
+from wardstat.operators.survival.concordance_errors import concordance_errors
+from wardstat.operators.survival.curve_summaries import restricted_means
 from wardstat.operators.survival.life_table import EVENT, TIME, kaplan_meier, life_table, survival_at
 from wardstat.operators.survival.log_rank import log_rank
 from wardstat.session import settings_in_force
@@ -53,6 +57,15 @@ def test_curves_wherever_ranges_cut_them(spark, trial, any_size):
         np.testing.assert_allclose(landmarks, [between, expected[-1, :3]], rtol=1e-12)
 
 
+def test_restricted_means_before_within_and_after_the_curves(spark, trial, any_size):
+    curves = kaplan_meier(life_table(spark.createDataFrame(trial), ["arm"]), ["arm"])
+    found = restricted_means(curves, ["arm"], [0, 3.5, 12.5, 200]).collect()
+    assert len(found) == 16
+    for row in found:
+        own = trial[trial["arm"] == row.arm]
+        assert (row.mean_days, row.se) == pytest.approx(brute_force.restricted_mean(own[TIME], own[EVENT], row.horizon))
+
+
 def test_one_curve_of_everyone_with_a_time_and_an_event(table):
     rows = [(0.5, 1), (0.5, 0), (2.0, 0), (3.0, 0), (None, 1), (float("nan"), 1), (1.0, None)]
     curve = kaplan_meier(life_table(table(rows, f"{TIME} double, {EVENT} int"), []), [])
@@ -100,6 +113,18 @@ def test_concordance_on_fractions_of_days(spark, trial, any_size):
     assert (found.concordant, found.discordant, found.tied) == expected
 
 
+def test_concordance_errors_and_the_gain_of_one_score_over_another(spark, trial, any_size):
+    scored = trial.assign(coarse=-trial["ward"])
+    coarse, fine = concordance_errors(spark.createDataFrame(scored), ["coarse", "score"]).collect()
+    (base, base_influence), (index, influence) = (
+        brute_force.concordance_influence(scored[name], scored[TIME], scored[EVENT]) for name in ("coarse", "score")
+    )
+    assert (coarse.c_index, coarse.se) == pytest.approx((base, np.linalg.norm(base_influence)))
+    assert (fine.c_index, fine.se) == pytest.approx((index, np.linalg.norm(influence)))
+    assert (fine.gain, fine.gain_se) == pytest.approx((index - base, np.linalg.norm(influence - base_influence)))
+    assert fine.p_value == pytest.approx(math.erfc(abs(fine.gain) / fine.gain_se / math.sqrt(2)))
+
+
 def test_a_million_distinct_times(spark):
     frame = patients(1_000_000, seed=2).sort_values(TIME)
     settings = {TASK_ROWS_SETTING: "250000", "spark.sql.execution.arrow.localRelationThreshold": "0"}

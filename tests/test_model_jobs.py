@@ -94,9 +94,12 @@ def test_vaccination_model_with_its_tests_and_concordance(run, design):
 
     pairs = run(models.cox_concordance).set_index("score_name")[["concordant", "discordant", "tied"]]
     scores = {"age": design["age"], "cox_model": (design[TERMS] @ expected.coef).round(10)}
+    errors = run(models.cox_concordance_errors).set_index("score_name")
     for name, score in scores.items():
         counts = brute_force.concordance_counts(score, design["followup_days"], design["hospital_outcome"])
         assert tuple(pairs.loc[name]) == counts
+        assert errors.loc[name, "c_index"] == pytest.approx((counts[0] + counts[2] / 2) / sum(counts))
+    assert 0 < errors.loc["cox_model", "gain_se"] < errors["se"].sum()
 
 
 def test_stratified_model_and_what_it_predicts(run, design):

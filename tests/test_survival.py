@@ -9,6 +9,8 @@ from tests.support import rows_of
 from wardstat.operators.ranks import Tally
 from wardstat.operators.survival import adjusted, cox, inference, prediction
 from wardstat.operators.survival.concordance import concordance, count_pairs
+from wardstat.operators.survival.concordance_errors import concordance_errors
+from wardstat.operators.survival.curve_summaries import death_quantiles, restricted_means
 from wardstat.operators.survival.design import with_dummies
 from wardstat.operators.survival.efron import tie_sums
 from wardstat.operators.survival.life_table import kaplan_meier, life_table, risk_table, survival_at
@@ -80,6 +82,27 @@ def test_landmarks_and_numbers_at_risk(trial):
     assert rows_of(at_risk) == [(0, 0, 21), (0, 10, 15), (0, 30, 4), (1, 0, 21), (1, 10, 8), (1, 30, 0)]
 
 
+def test_means_and_medians_on_the_trial(trial):
+    curves = kaplan_meier(life_table(trial, ["x"]), ["x"])
+    means = rows_of(restricted_means(curves, ["x"], [35]), "x", "mean_days", "se")
+    np.testing.assert_allclose(means, [(0, 23.29, 2.83), (1, 8.67, 1.38)], atol=0.005)
+    assert rows_of(death_quantiles(curves, ["x"])) == [(0, 50, 23, 16, None), (1, 50, 8, 4, 12)]
+
+
+def test_quantiles_where_a_curve_rests_at_the_level_or_never_gets_there(table):
+    curve = kaplan_meier(life_table(table([(0, 2, 1), (0, 3, 1), (0, 9, 1), (0, 20, 0)], PATIENTS), []), [])
+    days = rows_of(death_quantiles(curve, [], [40, 50, 75, 80]), "dead_pct", "followup_day")
+    assert days == [(40, 3), (50, 6), (75, 9), (80, None)]
+
+
+def test_concordance_error_on_the_trial_and_without_pairs(trial):
+    found = concordance_errors(trial, ["x"]).first()
+    assert (found.c_index, found.se) == pytest.approx((0.69, 0.041), abs=5e-4)
+    assert (found.gain, found.gain_se, found.p_value) == (0, 0, None)
+    for without_pairs in ("hospital_outcome = 0", "x > 1"):
+        assert rows_of(concordance_errors(trial.where(without_pairs), ["x"])) == [("x", *[None] * 7)]
+
+
 def test_log_rank_on_the_trial_and_without_information(table, trial):
     gone_before_any_death = table([(2, 0, 0)], PATIENTS)
     comparisons = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.operators.survival.concordance import PAIR_COUNTS, concordance
+from wardstat.operators.survival.concordance_errors import concordance_errors
 from wardstat.operators.survival.inference import coefficient_table, global_tests
 from wardstat.operators.survival.life_table import EVENT, TIME
 from wardstat.operators.survival.prediction import (
@@ -153,6 +154,18 @@ def cox_concordance(
     return pairs.withColumns({n: F.expr(f"coalesce(try_cast({n} AS BIGINT), {too_many})") for n in PAIR_COUNTS})
 
 
+def cox_concordance_errors(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Harrell's C of age and of the vaccination model with 95% limits, and whether the model ranks better.
+
+    The coefficients count as given. They were fitted to the same patients, which flatters a small cohort's model.
+    """
+    models = Models.read(spark, data_dir, protocol)
+    score = F.expr(models.vaccination_fit().linear_predictor())
+    return concordance_errors(models.design.withColumn("cox_model", score), ["age", "cox_model"])
+
+
 def cox_proportional_hazards_check(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:

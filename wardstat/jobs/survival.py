@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstat.operators.doses import DOSE_HISTORY, UNCLASSIFIED
 from wardstat.operators.shaping import melt
+from wardstat.operators.survival.curve_summaries import death_quantiles, restricted_means
 from wardstat.operators.survival.life_table import (
     EVENT,
     TIME,
@@ -22,6 +23,9 @@ from wardstat.sources.store import Store
 from wardstat.stages.models import store_risk_tables
 
 _LANDMARKS = {"day_0": 0, "day_50": 50, "last_day": None}
+_AGE_AND_VACCINATION = ("subcohort", "vaccinated")
+_HORIZONS = (7, 30, 60)
+_DEAD_PERCENTS = (5, 10, 25, 50)
 
 
 def kaplan_meier_curves(
@@ -70,14 +74,35 @@ def kaplan_meier_by_subcohort(
     spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Survival curves by vaccination within each age group, with the group's log-rank p-value."""
-    members = age_group_members(Analysis.read(spark, data_dir, protocol, needing=()).patients, protocol)
-    keys = ["subcohort", "vaccinated"]
-    table = life_table(members, keys)
+    table, keys = _age_group_table(spark, data_dir, protocol), _AGE_AND_VACCINATION
     tests = log_rank(table, *keys).groupBy("subcohort").agg(F.expr("max(p_value) AS log_rank_p"))
     # The tests have one row per age group of the protocol, which bounds the broadcast.
     return kaplan_meier(table, keys).join(F.broadcast(tests), "subcohort", "left")
 
 
+def restricted_mean_survival(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """How many of their first 7, 30 and 60 days patients live on average, by age group and vaccination."""
+    return restricted_means(_age_group_curves(spark, data_dir, protocol), _AGE_AND_VACCINATION, _HORIZONS)
+
+
+def survival_quantiles(
+    spark: SparkSession, data_dir: str, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """The days by which 5, 10, 25 and 50 in 100 patients have died, by age group and vaccination."""
+    return death_quantiles(_age_group_curves(spark, data_dir, protocol), _AGE_AND_VACCINATION, _DEAD_PERCENTS)
+
+
+def _age_group_table(spark: SparkSession, data_dir: str, protocol: Protocol) -> DataFrame:
+    members = age_group_members(Analysis.read(spark, data_dir, protocol, needing=()).patients, protocol)
+    return life_table(members, _AGE_AND_VACCINATION)
+
+
+def _age_group_curves(spark: SparkSession, data_dir: str, protocol: Protocol) -> DataFrame:
+    return kaplan_meier(_age_group_table(spark, data_dir, protocol), _AGE_AND_VACCINATION)
+
+
 def risk_tables(
     spark: SparkSession,
     data_dir: str,

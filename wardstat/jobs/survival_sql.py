@@ -123,6 +123,43 @@ KAPLAN_MEIER_BY_SUBCOHORT = f"""
         FROM ({_log_rank("members")}) GROUP BY grouped_by
     ) USING (subcohort)"""
 
+_AGE_GROUP_CURVES = _curves(
+    f"(SELECT subcohort, vaccinated, followup_days, hospital_outcome"
+    f" FROM ({ANALYSIS_TABLE}) JOIN ({AGE_SUBCOHORTS}) USING (id))",
+    "subcohort, vaccinated",
+)
+
+RESTRICTED_MEAN_SURVIVAL = f"""
+    WITH strips AS (
+        SELECT *, survival * greatest(least(lead(followup_day) OVER in_order, horizon) - followup_day, 0) AS area
+        FROM (SELECT *, unnest([7, 30, 60]) AS horizon FROM ({_AGE_GROUP_CURVES}))
+        WINDOW in_order AS (PARTITION BY subcohort, vaccinated, horizon ORDER BY followup_day)
+    ),
+    tails AS (
+        SELECT *, sum(area) OVER (PARTITION BY subcohort, vaccinated, horizon ORDER BY followup_day DESC) AS tail
+        FROM strips
+    ),
+    means AS (
+        SELECT subcohort, vaccinated, horizon, least(min(followup_day), horizon) + sum(area) AS mean_days,
+            sqrt(coalesce(sum(tail * tail * deaths / (at_risk * nullif(at_risk - deaths, 0))), 0)) AS se
+        FROM tails GROUP BY subcohort, vaccinated, horizon
+    )
+    SELECT *, mean_days - 1.959964 * se AS ci_low, mean_days + 1.959964 * se AS ci_high FROM means"""
+
+
+def _day_reached(curve: str) -> str:
+    at, below = (
+        f"min(k.followup_day) FILTER (round(100 * k.{curve}, 9) {relation} 100 - dead_pct)" for relation in ("<=", "<")
+    )
+    return f"({at} + coalesce({below}, {at})) / 2"
+
+
+SURVIVAL_QUANTILES = f"""
+    SELECT subcohort, vaccinated, dead_pct, {_day_reached("survival")} AS followup_day,
+        {_day_reached("ci_low")} AS ci_low, {_day_reached("ci_high")} AS ci_high
+    FROM (SELECT *, unnest([5, 10, 25, 50]) AS dead_pct FROM ({_AGE_GROUP_CURVES})) k
+    GROUP BY subcohort, vaccinated, dead_pct"""
+
 RISK_TABLES = f"""
     WITH members AS (
         SELECT unnest(['vaccination', 'immunisation']) AS analysis,

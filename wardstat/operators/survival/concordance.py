@@ -6,6 +6,8 @@ comparable pair belongs to one split: the levels that agree above that digit, wi
 0 side and its partner on the 1 side. Within a split, counting pairs by score is a running total.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -17,6 +19,7 @@ from wardstat.operators.shaping import melt
 from wardstat.operators.survival.life_table import EVENT, TIME
 
 PAIR_COUNTS = ("comparable", "concordant", "discordant", "tied")
+SPLIT = ("variable", "digit", "above")
 
 
 def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str = EVENT) -> DataFrame:
@@ -26,22 +29,29 @@ def concordance(df: DataFrame, scores: list[str], time: str = TIME, event: str =
     concordant if the death has the higher score. ``c_index`` counts a tie as half. The counts are
     decimals, since billions of patients have more pairs than a bigint holds. Times may be fractions.
     """
+    sides = in_splits(df, scores, time, event).groupBy(*SPLIT, "value")
+    counts = sides.agg(F.expr("count_if(NOT is_partner) AS deaths"), F.expr("count_if(is_partner) AS n"))
+    return count_pairs(Tally.store(counts), scores)
+
+
+def in_splits(df: DataFrame, scores: list[str], time: str, event: str, keep: Sequence[str] = ()) -> DataFrame:
+    """A row per patient, score and ``SPLIT`` in which they are a death or one that ``is_partner``.
+
+    It has the score's ``value``, the patient's ``level`` and the ``keep`` columns.
+    """
     if not isinstance(df.schema[time].dataType, IntegralType):
         df, time = _with_time_rank(df, time), "_rank"
     day = quoted(time)
     first, last = df.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").collect()[0]
     digits = (2 * (last - first) + 1).bit_length()
     level = F.expr(f"2 * (bigint({day}) - ({first})) + int({quoted(event)} <> 1)")
-    splits = Tally.store(
-        melt(df.withColumn("level", level), scores, "double", ["level"])
-        .dropna()
+    return (
+        melt(df.withColumn("level", level), scores, "double", ["level", *keep])
+        .dropna(subset=["level", "value"])
         .selectExpr("*", f"explode(sequence(0, {digits - 1})) AS digit")
-        .selectExpr("*", "getbit(level, digit) = 1 AS is_partner")
+        .selectExpr("*", "shiftright(level, digit + 1) AS above", "getbit(level, digit) = 1 AS is_partner")
         .where("is_partner OR level % 2 = 0")
-        .groupBy("variable", "digit", F.expr("shiftright(level, digit + 1) AS above"), "value")
-        .agg(F.expr("count_if(NOT is_partner) AS deaths"), F.expr("count_if(is_partner) AS n"))
     )
-    return count_pairs(splits, scores)
 
 
 def _with_time_rank(df: DataFrame, time: str) -> DataFrame:
@@ -56,7 +66,7 @@ def _with_time_rank(df: DataFrame, time: str) -> DataFrame:
 def count_pairs(splits: Tally, scores: list[str]) -> DataFrame:
     """The result of ``concordance`` from the ``deaths`` and their ``n`` partners per split and score value."""
     pairs = (
-        splits.running_totals(["variable", "digit", "above"])
+        splits.running_totals(SPLIT)
         .groupBy("variable")
         .agg(
             F.expr("sum(CAST(deaths AS DECIMAL(19)) * n_total) AS comparable"),
