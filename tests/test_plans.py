@@ -107,6 +107,13 @@ def test_a_catch_all_id_is_staged_and_read_by_many_tasks(spark, small_delivery,
     assert found == rows_of(gather_candidates(Registry(spark, small_delivery), with_labs=True))
 
 
+def test_a_sampled_census_misses_no_key_just_over_the_limit(spark):
+    just_over = spark.range(20 * 20_001).selectExpr("id % 20 AS key")
+    well_under = spark.range(20 * 14_000).selectExpr("20 + id % 20 AS key")
+    with settings_in_force(spark, {TASK_ROWS_SETTING: "20000"}):
+        assert sorted(Bucketing.for_tables([just_over, well_under], "key").hot) == list(range(20))
+
+
 @pytest.mark.parametrize("hot_key", ["it's", None])
 def test_buckets_lose_no_row_whatever_key_is_hot(spark, table, tmp_path, hot_key):
     rows = table([(key, 1) for key in (*"abcd", "it's", None, *[hot_key] * 50)], "id string, n int")

@@ -29,6 +29,8 @@ _MAX_BUCKETS = 100_000
 _MAX_HOT_KEYS = 1000
 # A key that just fills a task is seen this often in the census, which sizes it to within some 2%.
 _SIGHTINGS = 2000
+# A key counts as hot unless the census puts it this many standard errors below a task's limit.
+_MARGIN = 5
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class Bucketing:
         most = task_rows(keys.sparkSession)
         share = min(1.0, _SIGHTINGS / most)
         sizes = keys.sample(share, seed=0).groupBy("key").agg(F.expr(f"count(*) / {literal(share)} AS size"))
-        classes = sizes.groupBy(F.expr(f"IF(size > {most}, struct(key), NULL) AS hot")).agg(F.sum("size").alias("size"))
+        safe = literal(most * (1 - _MARGIN * math.sqrt((1 - share) / _SIGHTINGS)))
+        classes = sizes.groupBy(F.expr(f"IF(size > {safe}, struct(key), NULL) AS hot")).agg(F.sum("size").alias("size"))
         census = classes.orderBy(F.expr("hot IS NOT NULL"), F.desc("size")).head(_MAX_HOT_KEYS + 1)
         hot = [row.hot.key for row in census if row.hot]
         return cls.for_rows(keys.sparkSession, key, sum(row.size for row in census if not row.hot), hot)
