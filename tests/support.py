@@ -1,9 +1,11 @@
 """Helpers shared by the tests."""
 
 import datetime
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,18 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, with every step's columns."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task(df: DataFrame) -> int:
+    """The most rows that one task gives."""
+    return df.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"].value_counts().max()
+
+
 def report(folder: Path, name: str) -> pd.DataFrame:
     """A stored report, as text."""
     (file,) = (folder / "reports" / name).glob("*.csv")

@@ -6,9 +6,9 @@ import re
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from wardstat.jobs.ingest import delivery_quarantine
-from wardstat.session import settings_in_force
+from wardstat.session import scratch_table, settings_in_force
 from wardstat.sources import broken_rows, csv_text
 from wardstat.sources.csv_text import read_csv_text
 from wardstat.sources.schemas import EXTRACTS, column_types
@@ -148,3 +148,15 @@ def test_an_unclosed_quote_sends_only_its_row_to_quarantine(spark, tmp_path):
     assert rows_of(verdicts, "verdict", "row_count") == [("accepted", 999), ("malformed_row", 1)]
     set_aside = spark.read.parquet(f"{tmp_path}/out/tables/validated/labs/status=quarantined")
     assert rows_of(set_aside) == [("a", "20210601", "PCR", '"see note', "malformed_row")]
+
+
+def test_lines_are_numbered_across_batches_without_being_shuffled(spark, tmp_path, monkeypatch):
+    rows = [(str(n), "two\nlines" if n % 7 == 0 else "plain", False) for n in range(300)]
+    lines = [f'{n}|"{text}"' if "\n" in text else f"{n}|{text}" for n, text, _ in rows]
+    (tmp_path / "rows.txt").write_text("\n".join(["id|x", *lines, 'last|"open']))
+    stored = []
+    monkeypatch.setattr(broken_rows, "scratch_table", lambda df, **how: stored.append(df) or scratch_table(df, **how))
+    with settings_in_force(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert rows_of(read_csv_text(spark, str(tmp_path), "|").rows) == sorted([*rows, ("last", '"open', True)])
+    (with_text,) = (df for df in stored if "line" in df.columns)
+    assert not re.search("Exchange|Sort", plan_of(with_text))
