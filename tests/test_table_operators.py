@@ -104,3 +104,12 @@ def test_block_sums_merge_through_a_tree_of_many_tasks(spark):
     assert np.array_equal(products, matrix.T @ matrix)
     assert np.array_equal(products, after_losing_the_cache)
     assert RowBlocks.of(numbers.limit(0), ["id"]).reduce(lambda block: (block.sum(axis=0),)) is None
+
+
+def test_cached_blocks_travel_in_small_cells_and_lose_nothing(spark):
+    numbers = spark.range(0, 90_000, numPartitions=2)
+    with RowBlocks.cached(numbers, ["id % 2", "id / 4", "nullif(id % 3, 0)"], rows=90_000) as blocks:
+        (longest,) = blocks._source.selectExpr("max(length(payload))").first()
+        (sums,) = blocks.reduce(lambda block: (np.append(np.nansum(block, axis=0), np.isnan(block).sum()),))
+    assert longest * int(spark.conf.get("spark.sql.inMemoryColumnarStorage.batchSize")) < 16 << 20
+    assert sums.tolist() == [45_000, 89_999 * 90_000 / 8, 90_000, 30_000]
