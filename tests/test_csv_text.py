@@ -57,6 +57,19 @@ def test_stray_quotes_and_ragged_rows_harm_no_other_row(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("separator", ["|", "§"])
+def test_lines_without_quotes_need_no_parser_and_read_the_same(spark, tmp_path, monkeypatch, separator):
+    chance, mark = random.Random(4), separator.encode()
+    pieces = [mark, mark, mark, b"a", "é".encode(), b" ", b"\t", b"\r", b"\\", b"#", b"\0"]
+    lines = [mark.join([b"id", b"x", b"y"]), *(b"".join(chance.choices(pieces, k=n % 9)) for n in range(900))]
+    (tmp_path / "rows.txt").write_bytes(b"\n".join(lines))
+    with monkeypatch.context() as patch:
+        patch.setattr(csv_text.F, "from_csv", lambda _, schema, __: csv_text.F.lit(None).cast(f"struct<{schema}>"))
+        cut = rows_of(read_csv_text(spark, str(tmp_path), separator).rows)
+    monkeypatch.setattr(csv_text, "_CUT_COLUMNS", 0, raising=False)
+    assert cut == rows_of(read_csv_text(spark, str(tmp_path), separator).rows)
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "1.txt").write_text("id|x\n")
     (tmp_path / "2.txt").write_text("x|id\n")
