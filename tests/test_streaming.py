@@ -6,10 +6,13 @@ from functools import partial
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import day, day_text, rows_of, write_delivery, write_table
+from tests.support import day, day_text, plan_of, rows_of, write_delivery, write_table
+from wardstat.operators.joins import TASK_ROWS_SETTING
+from wardstat.session import settings_in_force
 from wardstat.sources.keyed_table import KeyedTable
 from wardstat.sources.store import Store
 from wardstat.streaming import admissions, doses, labs, ledger
@@ -119,6 +122,17 @@ def test_matches_are_found_whichever_side_comes_first(spark, deliver, folders, d
     ]
 
 
+def test_any_number_of_labs_is_matched_without_collecting_their_names(table):
+    names = [f"lab_{n:03d}" for n in range(130)]
+    entries = [(patient, day(0), day(0), None, False) for patient in ("a", "old", None)]
+    entries += [("a", None, day(0), name, True) for name in names]
+    entries += [(patient, None, day(0), names[64], patient != "old") for patient in ("old", "b", None, None)]
+    schema = "id string, admission_date date, sample_date date, lab string, new boolean"
+    matches = labs._changed_matches(table(entries, schema))
+    assert rows_of(matches) == [("a", day(0), [day(0)], 130, names), (None, day(0), [day(0)], 2, [names[64]])]
+    assert "collect_set(lab" not in plan_of(matches)
+
+
 def test_a_ledger_merges_its_folders_and_survives_a_torn_manifest(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_FOLDERS_A_MONTH", 2)
     batches = [[(number, day(0)), (number // 2, day(40)), (None, day(1))] for number in range(6)] + [[]]
