@@ -168,6 +168,26 @@ def test_a_late_row_brings_only_its_own_key_along(spark, tmp_path):
     assert rows_of(seen[0], "result", "new") == [(8, False), (9, True), (10, False), (11, False)]
 
 
+def test_a_ledger_deals_even_one_crowded_day_to_tasks_of_bounded_size(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id", "date_add(DATE '2021-06-01', int(greatest(id % 40 - 20, 0))) AS day")
+    kept = ledger.Ledger(Store(spark, str(tmp_path)), "kept", rows, "day")
+    with settings_in_force(spark, {TASK_ROWS_SETTING: "3000"}):
+        kept.append(rows.where("id < 30000").union(rows.where("id < 100")), 0)
+        kept.append(rows.where("id >= 29000"), 1)
+    assert rows_of(kept.read()) == rows_of(rows)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 3000
+
+
+def test_the_hints_of_a_ledger_change_no_row(spark, table, tmp_path):
+    rows = [(patient, day(0), lab) for lab in ("listed", "unlisted", None, "late") for patient in ("a", None)]
+    first, second = (table(part, "id string, day date, lab string") for part in (rows[:6], rows * 2))
+    hints = {"event": ["id", "day"], "labels": {"lab": ["late", "listed"]}}
+    kept = ledger.Ledger(Store(spark, str(tmp_path)), "kept", first, "day", **hints)
+    kept.append(first, 0)
+    kept.append(second, 1)
+    assert Counter(rows_of(kept.read())) == Counter(rows)
+
+
 def test_nothing_has_arrived_yet(spark, folders, dictionaries):
     for name in ("admissions", "doses", "labs"):
         Path(folders["inbox"], name).mkdir(parents=True)
