@@ -136,3 +136,16 @@ def test_blocks_of_risk_lose_no_precision_at_any_hazard(spark):
     found = curve.toPandas()["survival"]
     np.testing.assert_allclose(found, np.exp(-np.outer(np.exp(scores), hazards)).mean(axis=0), rtol=0, atol=1e-13)
     assert found[0] == 1 and found.is_monotonic_decreasing
+
+
+def test_a_range_stays_small_however_many_patients_a_core_has(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    terms = [f"x{n}" for n in range(19)]
+    slots = "0 AS _number", "0 AS _stratum", "id AS _day", "1 AS _died", "1D AS _weight"
+    rows = spark.range(0, 120_000, numPartitions=1).selectExpr(*slots, *(f"id % 2 AS {term}" for term in terms))
+    with settings_in_force(spark, {"spark.sql.shuffle.partitions": "1"}):
+        ranges = TimeRanges(rows, terms, np.zeros((1, 19)), 120_000)
+        held = ranges.map(np.zeros((1, 19)), lambda own: ({"bytes": [each.sums.nbytes]} for each in own), "bytes long")
+        most, total = held.selectExpr("max(bytes)", "sum(bytes)").first()
+    assert most <= 8 << 20
+    assert total == 120_000 * 2 * 20 * 8

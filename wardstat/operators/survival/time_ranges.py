@@ -27,7 +27,8 @@ from wardstat.session import scratch_table
 from wardstat.sources.buckets import Bucketing
 
 _SLOT = ("_number", "_stratum", "_day")
-_NUMBERS_PER_RANGE = 4_000_000
+# Evaluating a range takes some twenty arrays of its size at once, so this allows a task about 80 MB.
+_NUMBERS_PER_RANGE = 500_000
 
 
 class Stretch:
