@@ -21,3 +21,10 @@ def test_repeats_are_dropped_in_tasks_of_bounded_size(history):
     results = history.distinct_results()
     assert results.count() == 60_000
     assert largest_task(results) <= 5000
+
+
+def test_baseline_results_are_picked_in_tasks_of_bounded_size(spark, history):
+    patients = spark.range(3000).selectExpr("string(id)", "date_add(DATE '2021-06-01', int(id % 2))")
+    results = labs.baseline_results(patients.toDF("id", "admission_date"), history)
+    assert results.count() == 60_000
+    assert largest_task(results) <= 5000
