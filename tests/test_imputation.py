@@ -67,3 +67,12 @@ def test_constant_and_barely_observed_columns(spark):
     values[:, 1] = np.where(np.isnan(values[:, 1]), np.nan, 0.7)
     filled, _, _ = impute(spark, values)
     np.testing.assert_allclose(filled, brute_force.impute(values)[0], rtol=1e-4, atol=1e-6)
+
+
+def test_patients_with_a_single_result_get_the_sequential_result_too(spark):
+    whole, values = correlated_labs(400, 0.3, 0.1)
+    values[:120] = np.where(np.arange(120)[:, None] % 7 == np.arange(5), whole[:120], np.nan)
+    expected, sweeps = brute_force.impute(values)
+    filled, _, imputer = impute(spark, values)
+    assert imputer.sweeps == sweeps
+    assert np.abs((filled - expected) / np.nanstd(values, axis=0)).max() < 1e-4
